@@ -1,12 +1,13 @@
 """Typed values from the text cells of an extract.
 
-Every function maps a column name, or any SQL expression, to a Spark SQL expression for `selectExpr` or `expr`. A whole
-extract is thus typed by one call into Spark. A cell that is missing, or not wholly of the expected form, reads as null
+Everything here maps a column name, or any SQL expression, to a Spark SQL expression for `selectExpr` or `expr`, so a
+whole extract is typed by one call into Spark. A cell that is missing, or not wholly of the expected form, reads as null
 and never raises an error. Nothing is trimmed.
 """
 
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 
 # The spellings that stand for "no value" in the files.
 MISSING_SPELLINGS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
@@ -15,19 +16,30 @@ MISSING_SPELLINGS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
 UNKNOWN_PLACE = "Sem Informação"
 UNKNOWN_AGENCY = "Sem informação"
 
-# The written forms of an agency code, an amount, a day/month/year date and an hour:minute time.
-CODE_FORM = r"^-?[0-9]{1,9}\z"
-AMOUNT_FORM = r"^-?[0-9]{1,12}([,.][0-9]{1,2})?\z"
-DATE_FORM = r"^([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
-TIME_FORM = r"^([01]?[0-9]|2[0-3]):[0-5]?[0-9]\z"
+# The written forms of an agency code, an amount, an hour:minute time and a real day as day/month/year.
+CODE_PATTERN = r"-?\d{1,9}"
+AMOUNT_PATTERN = r"-?\d{1,12}(?:[,.]\d\d?)?"
+TIME_PATTERN = r"(?:[01]?\d|2[0-3]):[0-5]?\d"
+_DAY_OF_ANY_YEAR = r"(?:0?[1-9]|1\d|2[0-8])/(?:0?[1-9]|1[0-2])|(?:29|30)/(?:0?[13-9]|1[0-2])|31/(?:0?[13578]|1[02])"
+_MULTIPLE_OF_FOUR = r"(?:0[48]|[2468][048]|[13579][26])"
+DATE_PATTERN = rf"(?:{_DAY_OF_ANY_YEAR})/(?!0000)\d{{4}}|29/0?2/(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
 
 AMOUNT_TYPE = "decimal(14,2)"
 
-_ACCENTED_CAPITALS = "".join(
-    letter for letter in map(chr, range(0xC0, 0x180)) if letter.isupper() and not unicodedata.is_normalized("NFD", letter)
-)
-_PLAIN_CAPITALS = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED_CAPITALS)
-_ACCENTS = "".join(sorted({unicodedata.normalize("NFD", letter)[1] for letter in _ACCENTED_CAPITALS}))
+
+@dataclass(frozen=True)
+class Form:
+    """A kind of cell: the test that text `matches` it, and how to `convert` text that does.
+
+    Keeping the two apart lets a job filter on the one and then apply the other, and so pay for each once.
+    """
+
+    matches: Callable[[str], str]
+    convert: Callable[[str], str]
+
+    def __call__(self, cell: str) -> str:
+        """The cell's value if it is of this form, else null."""
+        return f"IF({self.matches(cell)}, {self.convert(cell)}, NULL)"
 
 
 def quoted(value: str) -> str:
@@ -35,69 +47,82 @@ def quoted(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def is_missing(cell: str) -> str:
-    """True for null and for the missing spellings; never null itself."""
-    return f"(array_contains(array({', '.join(map(quoted, MISSING_SPELLINGS))}), {cell}) IS NOT FALSE)"
-
+def quoted_list(values: Iterable[str]) -> str:
+    """`values` as SQL string literals, separated by commas."""
+    return ", ".join(map(quoted, values))
 
-def text(cell: str) -> str:
-    """The cell unchanged."""
-    return f"IF({is_missing(cell)}, NULL, {cell})"
 
+def is_missing(cell: str) -> str:
+    """True for null and for the missing spellings; never null itself."""
+    short = f"octet_length({cell}) <= {max(map(len, MISSING_SPELLINGS))}"
+    return f"(({short} AND {_position(cell, MISSING_SPELLINGS)} > 0) IS NOT FALSE)"
 
-def short_text(cell: str, max_length: int) -> str:
-    """The cell unchanged, if it has at most `max_length` characters."""
-    return f"IF(length({cell}) > {max_length} OR {is_missing(cell)}, NULL, {cell})"
 
+def flag(cell: str, true_spelling: str) -> str:
+    """True for exactly `true_spelling` and false for anything else, null included."""
+    return f"({cell} <=> {quoted(true_spelling)})"
 
-def process_id(cell: str) -> str:
-    """The name of a trip. Files pad it differently, so an all-digit id loses its leading zeros; it stays text."""
-    return rf"IF({is_missing(cell)}, NULL, regexp_replace({cell}, r'^0+(?=[0-9]+\z)', ''))"
 
+def place(role: str) -> str:
+    """The (cidade, estado, pais) of a role such as `origem_ida`. Abroad there is no state; city and country are due."""
+    city, state, country = f"cidade_{role}", f"uf_{role}", f"pais_{role}"
+    parts = f"named_struct('cidade', {city}, 'estado', {text(state)}, 'pais', {country})"
+    return f"IF({is_missing(city)} OR {is_missing(country)}, NULL, {parts})"
 
-def code(cell: str) -> str:
-    """An agency code, as an integer."""
-    return f"IF({cell} RLIKE r'{CODE_FORM}', CAST({cell} AS int), NULL)"
 
+def timestamp(date_cell: str, time_cell: str) -> str:
+    """A readable date and time as one wall-clock timestamp, whatever the session's zone; null if either is missing."""
+    moment = f"try_cast(concat({_iso_date(date_cell)}, ' ', {time_cell}) AS timestamp_ntz)"
+    return f"IF({is_missing(date_cell)} OR {is_missing(time_cell)}, NULL, {moment})"
 
-def amount(cell: str) -> str:
-    """An amount such as `1234,56`, as an exact decimal. Thousands separators are not accepted."""
-    return f"IF({cell} RLIKE r'{AMOUNT_FORM}', CAST(replace({cell}, ',', '.') AS {AMOUNT_TYPE}), NULL)"
 
+def text_up_to(max_length: int) -> Form:
+    """Text of at most `max_length` characters."""
+    return Form(lambda cell: f"(octet_length({cell}) <= {max_length} OR length({cell}) <= {max_length})", str)
 
-def date(cell: str) -> str:
-    """A real calendar day written as day/month/year."""
-    return f"try_cast({_iso_date(cell)} AS date)"
 
+def enum(usual_spellings: Mapping[str, str], ignoring: str = "") -> Form:
+    """One of the members that `usual_spellings` has as keys.
 
-def time_of_day(cell: str) -> str:
-    """A time up to 23:59, still as text."""
-    return f"IF({cell} RLIKE r'{TIME_FORM}', {cell}, NULL)"
+    Text stands for a member if it equals it in upper case, without accents and the `ignoring` marks, and with `_` for
+    each space. The usual spellings are merely recognised faster.
+    """
+    decomposed = {c: unicodedata.normalize("NFD", c) for c in map(chr, range(0xC0, 0x180)) if c.isupper()}
+    accented = {letter: parts for letter, parts in decomposed.items() if parts != letter}
+    dropped = "".join(sorted({parts[1] for parts in accented.values()})) + ignoring
+    tables = quoted_list([" " + "".join(accented) + dropped, "_" + "".join(parts[0] for parts in accented.values())])
 
+    def position(cell: str) -> str:
+        usual = _position(cell, usual_spellings.values())
+        return f"IF({usual} > 0, {usual}, {_position(f'translate(upper({cell}), {tables})', usual_spellings)})"
 
-def timestamp(date_cell: str, time_cell: str) -> str:
-    """A date and a time as one wall-clock timestamp, whatever the session's time zone."""
-    return f"try_cast(concat({_iso_date(date_cell)}, ' ', {time_of_day(time_cell)}) AS timestamp_ntz)"
+    members = f"array({quoted_list(usual_spellings)})"
+    return Form(lambda cell: f"({position(cell)} > 0)", lambda cell: f"get({members}, {position(cell)} - 1)")
 
 
-def flag(cell: str, true_spelling: str) -> str:
-    """True for exactly `true_spelling` and false for anything else, null included."""
-    return f"({cell} <=> {quoted(true_spelling)})"
+def _position(cell: str, spellings: Iterable[str]) -> str:
+    """Where the cell is among `spellings`, from 1, or 0. This compiles to far less code than an `IN` list."""
+    return f"find_in_set({cell}, {quoted(','.join(spellings))})"
 
 
-def token(cell: str, known: Iterable[str], ignoring: str = "") -> str:
-    """One of the `known` enum members: upper case, no accents, `_` for each space, without the `ignoring` marks."""
-    source, replacement = quoted(f" {_ACCENTED_CAPITALS}{_ACCENTS}{ignoring}"), quoted(f"_{_PLAIN_CAPITALS}")
-    members = ", ".join(f"{quoted(member)}, {quoted(member)}" for member in known)
-    return f"try_element_at(map({members}), translate(upper({cell}), {source}, {replacement}))"
+def _written_as(pattern: str) -> Callable[[str], str]:
+    return lambda cell: rf"({cell} RLIKE r'^(?:{pattern})\z')"
 
 
-def place(role: str) -> str:
-    """The (cidade, estado, pais) of a role such as `origem_ida`. Abroad there is no state; city and country are due."""
-    city, state, country = f"cidade_{role}", f"uf_{role}", f"pais_{role}"
-    parts = f"named_struct('cidade', {city}, 'estado', {text(state)}, 'pais', {country})"
-    return f"IF({is_missing(city)} OR {is_missing(country)}, NULL, {parts})"
+def _is_present(cell: str) -> str:
+    return f"(NOT {is_missing(cell)})"
 
 
 def _iso_date(cell: str) -> str:
-    return f"IF({cell} RLIKE r'{DATE_FORM}', regexp_replace({cell}, r'{DATE_FORM}', '$3-$2-$1'), NULL)"
+    month = f"substring_index(substring_index({cell}, '/', 2), '/', -1)"
+    return f"concat(substring_index({cell}, '/', -1), '-', {month}, '-', substring_index({cell}, '/', 1))"
+
+
+text = Form(_is_present, str)
+# The name of a trip. Files pad it differently, so an all-digit id loses its leading zeros; it stays text.
+process_id = Form(_is_present, lambda cell: rf"regexp_extract({cell}, r'(?s)^(?:0+(?=\d++\z))?+(.*)', 1)")
+code = Form(_written_as(CODE_PATTERN), lambda cell: f"try_cast({cell} AS int)")
+# An exact decimal from text such as `1234,56`. Thousands separators are not accepted.
+amount = Form(_written_as(AMOUNT_PATTERN), lambda cell: f"try_cast(replace({cell}, ',', '.') AS {AMOUNT_TYPE})")
+date = Form(_written_as(DATE_PATTERN), lambda cell: f"try_cast({_iso_date(cell)} AS date)")
+time_of_day = Form(_written_as(TIME_PATTERN), str)

@@ -1,16 +1,16 @@
 """Python values as Spark constants.
 
-A long array or map travels as one string, which Spark splits once while it plans the query.
+A long array travels as one string, which Spark splits once while it plans the query.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# The ASCII record and unit separators, which values must not contain.
-_BETWEEN, _WITHIN = "\x1e", "\x1f"
+# The ASCII record separator, which values must not contain.
+_BETWEEN = "\x1e"
 
 
 def string_array(values: Iterable[str]) -> Column:
@@ -23,12 +23,6 @@ def long_array(values: Iterable[int]) -> Column:
     return string_array(str(int(value)) for value in values).cast("array<bigint>")
 
 
-def string_map(entries: Mapping[str, str]) -> Column:
-    """A constant, non-empty `map<string,string>`."""
-    listed = _BETWEEN.join(key + _WITHIN + value for key, value in entries.items())
-    return F.str_to_map(F.lit(listed), F.lit(_BETWEEN), F.lit(_WITHIN))
-
-
 def one_row(spark: SparkSession, values: Iterable[object], schema: str) -> DataFrame:
     """A few figures as a DataFrame of one row, without the Python task that `createDataFrame` would start."""
     fields = zip(values, StructType.fromDDL(schema), strict=True)

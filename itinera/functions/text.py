@@ -6,15 +6,13 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from itinera.functions.literals import string_map
-
 # Markup within one line; links, mentions and the ampersand entity; a word between white space; a term.
 MARKUP = r"<[^>\n]*+>"
 LINKS = r"&amp;|(?:https?://|@)[^ \t\n\r]*+"
 WORD = r"[^ \t\n\r]++"
 TERM = r"[\p{L}\p{N}_]{2,}+"
 
-# Latin-1 characters decompose into at most one character, except the three fractions.
+# Latin-1 characters decompose into exactly one character, except the three fractions.
 _ONE_TO_ONE = r"\x00-\xBB\xBF-\xFF"
 _END_OF_ALPHABETS = 0x20000
 
@@ -22,14 +20,19 @@ _END_OF_ALPHABETS = 0x20000
 def drop_accents(text: Column) -> Column:
     """The compatibility decomposition of `text` without its marks: `ç` gives `c`, `º` gives `o`, `ﬁ` gives `fi`.
 
-    Latin-1 text, which is nearly all, takes one `translate`. Only the rest is looked up character by character.
+    Latin-1 text, which is nearly all, takes one `translate`. Only the rest is searched for ligatures and loose marks.
     """
-    simple, general = _decompositions()
-    pieces = F.regexp_extract_all(text, F.lit(f"(?s)[{_ONE_TO_ONE}]++|."), 0)
-    table = string_map(general)
-    expanded = F.array_join(F.transform(pieces, lambda piece: F.coalesce(F.try_element_at(table, piece), piece)), "")
-    prepared = F.when(text.rlike(f"[^{_ONE_TO_ONE}]"), expanded).otherwise(text)
-    return F.translate(prepared, "".join(simple), "".join(simple.values()))
+    single = {character: plain for character, plain in _decompositions().items() if len(plain) == 1}
+    table = F.lit("".join(f"\n{c}\t{plain}" for c, plain in _decompositions().items() if len(plain) > 1))
+
+    def spelt_out(piece: Column) -> Column:
+        heading = F.concat(F.lit("\n"), piece, F.lit("\t"))
+        entry = F.substring_index(F.call_function("substring_index", table, heading, F.lit(-1)), "\n", 1)
+        return F.when(entry == "", piece).otherwise(entry)
+
+    pieces = F.regexp_extract_all(text, F.lit(rf"[{_ONE_TO_ONE}]++|\P{{M}}"), 0)
+    prepared = F.when(text.rlike(f"[^{_ONE_TO_ONE}]"), F.array_join(F.transform(pieces, spelt_out), "")).otherwise(text)
+    return F.translate(prepared, "".join(single), "".join(single.values()))
 
 
 def fold(text: Column) -> Column:
@@ -57,12 +60,9 @@ def terms(text: str) -> Column:
 
 
 @cache
-def _decompositions() -> tuple[dict[str, str], dict[str, str]]:
-    """What each decomposable character becomes: for the one-to-one part of Latin-1, and for all others."""
-    characters = list(map(chr, range(_END_OF_ALPHABETS)))
-    marks = {character: "" for character in characters if unicodedata.category(character).startswith("M")}
-    simple, general = {}, {}
-    for character in filter(unicodedata.decomposition, characters):
-        plain = "".join(part for part in unicodedata.normalize("NFKD", character) if part not in marks)
-        (simple if character <= "\xff" and len(plain) == 1 else general)[character] = plain
-    return simple, marks | general
+def _decompositions() -> dict[str, str]:
+    """What each character that has a decomposition becomes."""
+    return {
+        character: "".join(c for c in unicodedata.normalize("NFKD", character) if unicodedata.category(c)[0] != "M")
+        for character in filter(unicodedata.decomposition, map(chr, range(_END_OF_ALPHABETS)))
+    }

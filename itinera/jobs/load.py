@@ -1,10 +1,11 @@
 """Loading the four extracts into the ten linked tables.
 
-Every extract row is either stored or quarantined with a reason. The load commits in three stages, and a run on the
-same warehouse carries on after the last stage that was committed.
+Every extract row is either stored or quarantined with a reason. Ids are worked out first and follow from the extracts
+alone, so the tables can then be written side by side. They are committed in three stages, and a run on the same
+warehouse carries on after the last stage that was committed.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -16,11 +17,10 @@ from itinera.operators.joins import Link, lookup_all, measured, union_all
 from itinera.operators.ranking import with_sequence
 from itinera.operators.travel import quality, screening, storage
 from itinera.operators.travel.agencies import agency_conflicts
-from itinera.operators.travel.records import PART_LAYOUTS
+from itinera.operators.travel.records import SOURCE_LAYOUTS
 from itinera.operators.travel.tables import DraftTables, TravelTables
 from itinera.schema import AGENCIES, PARENT_AGENCIES, PLACES, POSTS, ROLES, SERVANTS, TABLES, TRIP_PARTS, TRIPS, Table
-from itinera.session import side_by_side
-from itinera.sources.scratch import cached
+from itinera.session import in_background, side_by_side
 from itinera.sources.warehouse import Change, Warehouse
 
 STAGES = {
@@ -28,7 +28,6 @@ STAGES = {
     "trips": (PARENT_AGENCIES, AGENCIES, POSTS, ROLES, SERVANTS, TRIPS),
     "trip parts": TRIP_PARTS,
 }
-LOAD_MARK = "load"
 CONFLICTS_TABLE = "agency_conflicts"
 FINDINGS_TABLE = "load_findings"
 
@@ -51,22 +50,25 @@ def load_extracts(
     extracts are not mistaken for a restart. For `serial_ids`, see `DraftTables`.
     """
     request = {"label": label, "serial_ids": serial_ids, "tables": sorted(table.name for table in tables)}
-    fresh = {"request": request, "loaded_at": datetime.now().isoformat(), "stages": []}
-    progress = warehouse.snapshot().marks.get(LOAD_MARK, fresh)
-    if progress["request"] != request:
-        raise ValueError(f"{warehouse.root} already holds a different load: {progress['request']}")
-
-    load = _Load(DraftTables(extracts, serial_ids), datetime.fromisoformat(progress["loaded_at"]))
-    stages = {stage: due for stage, members in STAGES.items() if (due := [t for t in members if t in tables])}
-    for stage, due in stages.items():
-        if stage in progress["stages"]:
-            continue
-        with warehouse.change() as change:
-            side_by_side(warehouse.spark, load.writes(change, due))
-            progress["stages"].append(stage)
-            if validate and len(progress["stages"]) == len(stages):
-                change.replace(FINDINGS_TABLE, quality.findings(TravelTables(change.read), list(tables)))
-            change.marks[LOAD_MARK] = progress
+    marks = warehouse.snapshot().marks
+    stages = {f"load {stage}": due for stage, members in STAGES.items() if (due := [t for t in members if t in tables])}
+    earlier = [marks[f"load {stage}"] for stage in STAGES if f"load {stage}" in marks]
+    run = earlier[0] if earlier else {"request": request, "loaded_at": datetime.now().isoformat()}
+    if run["request"] != request:
+        raise ValueError(f"{warehouse.root} already holds a different load: {run['request']}")
+
+    changes = {stage: warehouse.begin() for stage in stages if stage not in marks}
+    pending = [table for stage in changes for table in stages[stage]]
+    load = _Load(DraftTables(extracts, serial_ids), pending, datetime.fromisoformat(run["loaded_at"]))
+    with in_background(warehouse.spark, [partial(load.write, c, stages[s]) for s, c in changes.items()]) as writes:
+        for (stage, change), write in zip(changes.items(), writes):
+            write.result()
+            if validate and write is writes[-1]:
+                committed = warehouse.snapshot()
+                stored = TravelTables(lambda name: (change if TABLES[name] in stages[stage] else committed).read(name))
+                change.replace(FINDINGS_TABLE, quality.findings(stored, list(tables)))
+            change.marks[stage] = run
+            warehouse.commit(change)
     return TravelTables(warehouse.snapshot().read)
 
 
@@ -85,53 +87,45 @@ def table_totals(tables: TravelTables) -> DataFrame:
 
 
 class _Load:
-    """Turns draft tables into stored ones by replacing natural keys with ids."""
+    """Writes draft `tables` as stored ones, with ids in place of natural keys."""
 
-    def __init__(self, draft: DraftTables, loaded_at: datetime):
+    def __init__(self, draft: DraftTables, tables: list[Table], loaded_at: datetime):
         self._draft = draft
         self._loaded_at = loaded_at
-        # Per table that others point to, the frame that holds its ids; each is worked out once per run.
-        self._ids: dict[str, DataFrame] = {}
-
-    def writes(self, change: Change, tables: list[Table]) -> list[Callable[[], None]]:
-        """The writes of one stage. They do not depend on each other."""
         involved = {table.name for table in tables} | {key.target for table in tables for key in table.foreign_keys}
-        missing = [name for name in (*_LOOKUP_TABLES, TRIPS.name) if name in involved and name not in self._ids]
-        self._ids.update(zip(missing, side_by_side(change.spark, [partial(self._number, name) for name in missing])))
+        numbered = [name for name in (*_LOOKUP_TABLES, TRIPS.name) if name in involved]
+        spark = next(iter(draft.extracts.values())).sparkSession
+        self._ids = dict(zip(numbered, side_by_side(spark, [partial(self._number, name) for name in numbered])))
 
-        writes = [partial(self._write_parts if t in TRIP_PARTS else self._write_table, change, t) for t in tables]
-        if TRIPS in tables:
-            writes.append(lambda: change.append(TRIP.quarantine_table, screening.rejected_rows(self._screen(TRIP))))
+    def write(self, change: Change, tables: list[Table]) -> None:
+        """Write the tables of one stage, with their quarantines and conflicts."""
+        writes = [partial(self._write_table, change, table) for table in tables]
         if AGENCIES in tables or PARENT_AGENCIES in tables:
             writes.append(lambda: change.replace(CONFLICTS_TABLE, agency_conflicts(self._draft.extracts)))
-        return writes
+        side_by_side(change.spark, writes)
 
     def _number(self, name: str) -> DataFrame:
         if name == TRIPS.name:
             return screening.process_index(self._draft.extracts[TRIP], self._draft.serial_ids)
         return measured(self._draft.numbered(name))
 
-    def _screen(self, layout: Layout) -> DataFrame:
-        return screening.screen(self._draft.extracts[layout], layout, self._ids[TRIPS.name])
-
     def _write_table(self, change: Change, table: Table) -> None:
         if table.name in _LOOKUP_TABLES:
-            rows = self._ids[table.name]
+            self._insert(change, table, self._ids[table.name].withColumn("id", F.col("number")))
+        elif table.name in SOURCE_LAYOUTS:
+            self._write_screened(change, table, SOURCE_LAYOUTS[table.name])
         else:
-            rows = self._draft.numbered(table.name) if table is TRIPS else self._draft[table.name]
-        self._insert(change, table, rows)
+            self._insert(change, table, self._draft[table.name])
 
-    def _write_parts(self, change: Change, table: Table) -> None:
-        layout = PART_LAYOUTS[table.name]
-        with cached(self._screen(layout)) as screened:
-            rows = screening.accepted_parts(screened, layout)
-            self._insert(change, table, with_sequence(rows, ["row_id"], "number") if self._draft.serial_ids else rows)
-            change.append(layout.quarantine_table, screening.rejected_rows(screened))
+    def _write_screened(self, change: Change, table: Table, layout: Layout) -> None:
+        accepted, rejected = screening.split(self._draft.extracts[layout], layout, self._ids[TRIPS.name])
+        if self._draft.serial_ids and table in TRIP_PARTS:
+            accepted = with_sequence(accepted, ["row_id"], "id")
+        store = partial(self._insert, change, table, accepted)
+        side_by_side(change.spark, [store, partial(change.append, layout.quarantine_table, rejected)])
 
     def _insert(self, change: Change, table: Table, rows: DataFrame) -> None:
-        keys = [key for key in table.foreign_keys if key.target in _LOOKUP_TABLES]
-        links = [Link(self._ids[k.target].selectExpr(f"id AS {k.name}", f"number AS _{k.name}"), [k.name]) for k in keys]
-        ids = {key.name: F.col(f"_{key.name}") for key in keys}
-        if "number" in rows.columns:
-            ids["id"] = F.col("number")
-        storage.insert(change, table, lookup_all(rows, links, ["row_id"]).withColumns(ids), self._loaded_at)
+        targets = {key.name: self._ids[key.target] for key in table.foreign_keys if key.target in _LOOKUP_TABLES}
+        links = [Link(ids.selectExpr(f"id AS {key}", f"number AS _{key}"), [key]) for key, ids in targets.items()]
+        linked = lookup_all(rows, links, ["row_id"]).withColumns({key: F.col(f"_{key}") for key in targets})
+        storage.insert(change, table, linked, self._loaded_at)

@@ -1,8 +1,7 @@
 """The four raw extracts: their columns in file order, and what makes a row *sound*, that is, fit to be stored."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -10,24 +9,23 @@ from itinera.functions import cells
 from itinera.schema import MAX_TEXT_LENGTH, PAYMENT_TYPES, STATUSES, TRANSPORTS
 
 
-@dataclass(frozen=True)
-class Form:
-    """How a kind of cell is read, and the rule that a cell breaks if it is present but reads as null."""
+class Kind(NamedTuple):
+    """The form of a field, and the rule that a cell breaks if it is present but not of that form."""
 
-    read: Callable[[str], str]
+    form: cells.Form
     rule: str | None = None
 
 
-TEXT = Form(cells.text)
-PROCESS_ID = Form(cells.process_id)
-SHORT_TEXT = Form(partial(cells.short_text, max_length=MAX_TEXT_LENGTH), "too_long")
-CODE = Form(cells.code, "unreadable")
-AMOUNT = Form(cells.amount, "unreadable")
-DATE = Form(cells.date, "unreadable")
-TIME = Form(cells.time_of_day, "unreadable")
-STATUS = Form(partial(cells.token, known=STATUSES), "unknown_token")
-TRANSPORT = Form(partial(cells.token, known=TRANSPORTS), "unknown_token")
-PAYMENT_TYPE = Form(partial(cells.token, known=PAYMENT_TYPES, ignoring=":"), "unknown_token")
+TEXT = Kind(cells.text)
+PROCESS_ID = Kind(cells.process_id)
+SHORT_TEXT = Kind(cells.text_up_to(MAX_TEXT_LENGTH), "too_long")
+CODE = Kind(cells.code, "unreadable")
+AMOUNT = Kind(cells.amount, "unreadable")
+DATE = Kind(cells.date, "unreadable")
+TIME = Kind(cells.time_of_day, "unreadable")
+STATUS = Kind(cells.enum(STATUSES), "unknown_token")
+TRANSPORT = Kind(cells.enum(TRANSPORTS), "unknown_token")
+PAYMENT_TYPE = Kind(cells.enum(PAYMENT_TYPES, ignoring=":"), "unknown_token")
 
 
 @dataclass(frozen=True)
@@ -35,27 +33,29 @@ class Field:
     """One column of an extract. A field with a `partner` is only checked where the partner is present too."""
 
     name: str
-    form: Form = TEXT
+    kind: Kind = TEXT
     required: bool = False
     partner: str | None = None
 
     @property
     def value(self) -> str:
-        """SQL for the typed value."""
-        return self.form.read(self.name)
+        """SQL for the typed value in a sound row."""
+        value = self.kind.form.convert(self.name)
+        return value if self.required else f"IF({cells.is_missing(self.name)}, NULL, {value})"
 
     @property
     def passes(self) -> str:
-        """SQL that is true if the cell can be stored."""
+        """SQL that is true if the cell can be stored; never null."""
+        matches = self.kind.form.matches(self.name)
         if self.required:
-            return f"{self.value} IS NOT NULL" if self.form.rule else f"NOT {cells.is_missing(self.name)}"
+            return f"({self.name} IS NOT NULL AND {matches})"
         excused = [cells.is_missing(name) for name in (self.name, self.partner) if name]
-        return f"({' OR '.join(excused)} OR {self.value} IS NOT NULL)"
+        return f"({' OR '.join(excused)} OR {matches})"
 
     @property
     def broken_rule(self) -> str:
         """SQL for the name of the rule that the cell breaks, or null."""
-        rule = f"IF({cells.is_missing(self.name)}, 'missing', '{self.form.rule}')" if self.form.rule else "'missing'"
+        rule = f"IF({cells.is_missing(self.name)}, 'missing', '{self.kind.rule}')" if self.kind.rule else "'missing'"
         return f"IF({self.passes}, NULL, {rule})"
 
 
@@ -85,7 +85,7 @@ class Layout:
 
     @property
     def checked_fields(self) -> list[Field]:
-        return [field for field in self.fields if field.required or field.form.rule]
+        return [field for field in self.fields if field.required or field.kind.rule]
 
     @property
     def is_sound(self) -> str:
@@ -93,7 +93,7 @@ class Layout:
         return "(" + " AND ".join(field.passes for field in self.checked_fields) + ")"
 
     def value(self, name: str) -> str:
-        """SQL for the typed value of the named field."""
+        """SQL for the typed value of the named field in a sound row."""
         return self.fields[self.names.index(name)].value
 
 

@@ -15,17 +15,26 @@ MAX_SALTS = 1024
 
 @dataclass(frozen=True)
 class Link:
-    """A table with one row per value of the `key` columns, which have the same names and types on both sides."""
+    """A table with one row per value of the `key` columns, which have the same names and types on both sides.
+
+    `size` is its size in bytes, for callers who have counted it and so know better than Spark's statistic.
+    """
 
     table: DataFrame
     key: Sequence[str]
     how: str = "left"
+    size: int | None = None
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size statistic: measured for files, and an upper estimate after aggregations and joins."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size statistic for `rows` is within the session's broadcast threshold."""
+def is_small(rows: DataFrame, size: int | None = None) -> bool:
+    """Whether `rows`, by their known `size` or else the estimated one, are within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return (estimated_bytes(rows) if size is None else size) <= threshold
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -50,7 +59,7 @@ def lookup_all(rows: DataFrame, links: Sequence[Link], spread: Sequence[str]) ->
     finds the hot values, null among them. Their rows get a salt derived from `spread`, which a retried task repeats,
     and only their rows of the table are copied to every salt. Struct keys compare null fields as equal.
     """
-    small = [is_small(link.table) for link in links]
+    small = [is_small(link.table, link.size) for link in links]
     large = [link for link, fits in zip(links, small) if not fits]
     salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
     for link, hot in zip(large, _hot_keys(rows, large, 1 / salts)):

@@ -34,7 +34,8 @@ def urgent_words(trip_extract: DataFrame, drop_links: bool = False) -> DataFrame
 
 def tokens_of(documents: DataFrame, key: str) -> DataFrame:
     """One (key, word_no, token) row per element of `words`, numbered from 1."""
-    exploded = documents.selectExpr(key, "posexplode(words) AS (position, token)")
+    # Before a plain `posexplode`, Spark adds a filter for empty arrays, and so computes `words` three times.
+    exploded = documents.selectExpr(key, "posexplode_outer(words) AS (position, token)").dropna(subset="token")
     return exploded.selectExpr(key, "position + 1 AS word_no", "token")
 
 

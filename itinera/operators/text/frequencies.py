@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from itinera.functions.text import split_words
 from itinera.operators.ranking import top_k, top_k_per_group
+from itinera.operators.text.cleaning import tokens_of
 
 
 def top_words(documents: DataFrame, k: int = 20) -> DataFrame:
@@ -26,8 +27,7 @@ def word_cloud(documents: DataFrame, k: int = 800) -> DataFrame:
 
 def top_words_per_group(documents: DataFrame, group: str, k: int = 10) -> DataFrame:
     """(group, rank, word, occurrences) of the `k` most frequent `words` in each group."""
-    words = documents.select(group, F.explode("words").alias("word"))
-    counts = words.groupBy(group, "word").agg(F.count("*").alias("occurrences"))
+    counts = tokens_of(documents, group).groupBy(group, "token").count().toDF(group, "word", "occurrences")
     ranked = top_k_per_group(counts, group, [F.desc("occurrences"), "word"], k)
     return ranked.select(group, "rank", "word", "occurrences")
 

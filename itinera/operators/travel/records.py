@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 
 from itinera.functions import cells
 from itinera.layouts import LEG, PAYMENT, TICKET, TRIP, Layout
-from itinera.schema import DECLARED_TOTALS, LEGS, PAYMENTS, TICKETS
+from itinera.schema import DECLARED_TOTALS, LEGS, PAYMENTS, TICKETS, TRIPS
 
 PROCESS = cells.process_id("id_processo")
 IS_URGENT = cells.flag("urgente", "SIM")
 
-# The extract behind each table of trip parts.
-PART_LAYOUTS = {TICKETS.name: TICKET, LEGS.name: LEG, PAYMENTS.name: PAYMENT}
+# The tables that have one row per accepted extract row, each with its extract.
+SOURCE_LAYOUTS = {TRIPS.name: TRIP, TICKETS.name: TICKET, LEGS.name: LEG, PAYMENTS.name: PAYMENT}
 
 _PART_COLUMNS = {
     TICKET: {
@@ -57,23 +57,28 @@ def with_servant(trip_extract: DataFrame) -> DataFrame:
     return with_agency.selectExpr("*", f"{servant} AS servidor_id").drop("_agency")
 
 
-def trip_versions(trip_extract: DataFrame) -> DataFrame:
-    """Every sound trip row. A trip that was published again has several."""
-    return with_servant(trip_extract.where(TRIP.is_sound)).selectExpr(
-        f"{PROCESS} AS id_processo",
+def typed_trips(sound_rows: DataFrame, *extra: str) -> DataFrame:
+    """Trip rows that are known to be sound, with any `extra` SQL columns."""
+    return with_servant(sound_rows).selectExpr(
         "row_id",
         "pcdp AS numero_proposta",
         f"{IS_URGENT} AS urgente",
         "servidor_id",
         *(
             f"{TRIP.value(name)} AS {name}"
-            for name in ("situacao", "justificativa_urgencia", "data_inicio", "data_fim", "motivo")
+            for name in ("id_processo", "situacao", "justificativa_urgencia", "data_inicio", "data_fim", "motivo")
         ),
         *(f"{cells.amount(name)} AS {name}" for name in DECLARED_TOTALS),
+        *extra,
     )
 
 
-def typed_parts(sound_rows: DataFrame, layout: Layout, trip_key: str = PROCESS) -> DataFrame:
+def trip_versions(trip_extract: DataFrame) -> DataFrame:
+    """Every sound trip row. A trip that was published again has several."""
+    return typed_trips(trip_extract.where(TRIP.is_sound))
+
+
+def typed_parts(sound_rows: DataFrame, layout: Layout, trip_key: str) -> DataFrame:
     """Ticket, leg or payment rows that are known to be sound. `trip_key` is the SQL for their `viagem_id`."""
     return sound_rows.selectExpr(
         "row_id AS id",
@@ -86,4 +91,4 @@ def typed_parts(sound_rows: DataFrame, layout: Layout, trip_key: str = PROCESS)
 
 def sound_parts(extract: DataFrame, layout: Layout) -> DataFrame:
     """Every sound ticket, leg or payment, whatever its trip."""
-    return typed_parts(extract.where(layout.is_sound), layout)
+    return typed_parts(extract.where(layout.is_sound), layout, layout.value("id_processo"))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera.layouts import TRIP, Layout
-from itinera.operators.joins import lookup
+from itinera.operators.joins import is_small, lookup
 from itinera.operators.ranking import with_sequence
-from itinera.operators.travel.records import PROCESS, typed_parts
+from itinera.operators.travel.records import PROCESS, typed_parts, typed_trips
 from itinera.sources.scratch import staged
 
 
@@ -40,11 +40,19 @@ def screen(extract: DataFrame, layout: Layout, processes: DataFrame) -> DataFram
     return linked.selectExpr(*extract.columns, "process", "viagem_id", reason)
 
 
-def accepted_parts(screened: DataFrame, layout: Layout) -> DataFrame:
-    """The screened tickets, legs or payments that are to be stored, typed and linked to their trip."""
-    return typed_parts(screened.where("reason IS NULL"), layout, trip_key="viagem_id")
+def accepted_rows(screened: DataFrame, layout: Layout) -> DataFrame:
+    """The screened rows that are to be stored, typed, with their `id` and for trip parts that of their trip."""
+    accepted = screened.where("reason IS NULL")
+    return typed_trips(accepted, "viagem_id AS id") if layout is TRIP else typed_parts(accepted, layout, "viagem_id")
 
 
 def rejected_rows(screened: DataFrame) -> DataFrame:
     """The screened rows for the quarantine: their raw values, `process` and `reason`."""
     return screened.where("reason IS NOT NULL").drop("viagem_id")
+
+
+def split(extract: DataFrame, layout: Layout, processes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `accepted_rows` and the `rejected_rows`. If screening takes a shuffle, it is done once for both."""
+    screened = screen(extract, layout, processes)
+    screened = screened if is_small(processes) else staged(screened)
+    return accepted_rows(screened, layout), rejected_rows(screened)

@@ -94,7 +94,7 @@ class DraftTables(TravelTables):
             case TRIPS.name:
                 versions = records.trip_versions(self.extracts[TRIP])
                 return last_per_key(versions, ["id_processo"], "row_id").selectExpr("id_processo AS id", "*")
-        layout = records.PART_LAYOUTS[name]
+        layout = records.SOURCE_LAYOUTS[name]
         return records.sound_parts(self.extracts[layout], layout)
 
     def _place_mentions(self) -> DataFrame:

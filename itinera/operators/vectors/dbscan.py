@@ -122,11 +122,10 @@ def _links(flagged: DataFrame, cores: Points, radius: float) -> DataFrame:
 
 def _numbered_clusters(links: DataFrame) -> DataFrame:
     """(id, is_core, cluster) for the core and border points."""
-    components = staged(connected_components(links.where("is_edge").select("id", "node")))
-    placed = lookup(links.where("NOT is_edge"), components, "node", spread="id")
-    placed = placed.selectExpr("id", "is_core", "coalesce(component, node) AS component")
+    components, placed = connected_components(links.where("is_edge").select("id", "node")), links.where("NOT is_edge")
     # A node is the smallest id that goes by it, so a component is named by its smallest core id.
-    numbered = with_sequence(placed.where("id = component").select("component"), ["component"], "cluster", start=0)
-    numbers = staged(numbered.selectExpr("component", "int(cluster) AS cluster"))
-    labelled = lookup(placed, numbers, "component", spread="id")
-    return labelled.groupBy("id", "is_core").agg(F.min("cluster").alias("cluster"))
+    founders = placed.where("id = node").select("node").join(components, "node", "left_anti").toDF("component")
+    numbers = with_sequence(founders, ["component"], "cluster", start=0)
+    named = lookup(placed, components, "node", spread="id").withColumn("component", F.coalesce("component", "node"))
+    labelled = lookup(named, numbers, "component", spread="id")
+    return labelled.groupBy("id", "is_core").agg(F.expr("int(min(cluster)) AS cluster"))

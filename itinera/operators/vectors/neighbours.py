@@ -44,7 +44,7 @@ def nearest_neighbours(points: Points, k: int = NEIGHBOURS, recall: float | None
     twins = top_k_per_group(points.rows.selectExpr("doc_id", "vector", FINGERPRINT), "_twins", ["doc_id"], k)
     members = checkpointed(twins.selectExpr("doc_id AS id", "vector", "1L AS weight", "rank = 1 AS searches"))
     return (
-        points.label_rows(_neighbour_lists(points, members, k, recall, seed))
+        points.label_rows(_neighbour_lists(points, members, k, recall, seed).hint("merge"), label_bytes=16 * k)
         .selectExpr("doc_id", "posexplode(arrays_zip(neighbour_ids, distances)) AS (place, entry)")
         .selectExpr("doc_id", "place + 1 AS rank", "entry.neighbour_ids AS neighbour_id", "entry.distances AS distance")
     )

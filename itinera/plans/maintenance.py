@@ -22,7 +22,7 @@ def assign_serial_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Number trips and payments 1 to n in file order, as a database would, and link them by these numbers."""
     extracts = read_extracts(spark, folder, TRIP, PAYMENT)
     screened = screening.screen(extracts[PAYMENT], PAYMENT, screening.process_index(extracts[TRIP], serial_ids=True))
-    payments = checkpointed(screening.accepted_parts(screened, PAYMENT).select("row_id", "viagem_id"))
+    payments = checkpointed(screening.accepted_rows(screened, PAYMENT).select("row_id", "viagem_id"))
     return with_sequence(payments, ["row_id"], "id").select("row_id", "id", "viagem_id")
 
 

@@ -8,19 +8,24 @@ from dataclasses import dataclass
 
 from itinera.functions.cells import AMOUNT_TYPE
 
-# The members of the three enums: trip status, means of transport and payment type.
-STATUSES = ("REALIZADA", "NAO_REALIZADA")
-TRANSPORTS = (
-    "AEREO",
-    "RODOVIARIO",
-    "FLUVIAL",
-    "VEICULO_PROPRIO",
-    "VEICULO_OFICIAL",
-    "MARITIMO",
-    "FERROVIARIO",
-    "INVALIDO",
-)
-PAYMENT_TYPES = ("PASSAGEM", "DIARIAS", "SERVICO_CORRELATO_SEGURO", "RESTITUICAO")
+# The members of the three enums (trip status, means of transport, payment type), each as the files usually spell it.
+STATUSES = {"REALIZADA": "Realizada", "NAO_REALIZADA": "Não realizada"}
+TRANSPORTS = {
+    "AEREO": "Aéreo",
+    "RODOVIARIO": "Rodoviário",
+    "FLUVIAL": "Fluvial",
+    "VEICULO_PROPRIO": "Veículo Próprio",
+    "VEICULO_OFICIAL": "Veículo Oficial",
+    "MARITIMO": "Marítimo",
+    "FERROVIARIO": "Ferroviário",
+    "INVALIDO": "Inválido",
+}
+PAYMENT_TYPES = {
+    "PASSAGEM": "PASSAGEM",
+    "DIARIAS": "DIÁRIAS",
+    "SERVICO_CORRELATO_SEGURO": "Serviço correlato: seguro",
+    "RESTITUICAO": "RESTITUIÇÃO",
+}
 
 # The totals that a trip declares, each with the type of the payments that should add up to it.
 DECLARED_TOTALS = {
@@ -79,7 +84,7 @@ _CODE = Attribute("codigo", "int", required=True, unique=True)
 _NAME = Attribute("nome", "string", required=True)
 _AGENCY = Attribute("orgao_id", "int", required=True, target="orgao_subordinado")
 _TRIP = Attribute("viagem_id", "bigint", required=True, target="viagem")
-_TRANSPORT = Attribute("meio_transporte", "string", members=TRANSPORTS)
+_TRANSPORT = Attribute("meio_transporte", "string", members=tuple(TRANSPORTS))
 # Audit columns: the extract row that a stored row came from, and whether a write-time rule has altered it.
 _SOURCE_ROW = Attribute("row_id", "bigint")
 _CHANGED = Attribute("changed", "boolean", required=True, default="false")
@@ -119,7 +124,7 @@ TRIPS = Table(
         CREATED_AT,
         Attribute("id_processo", "string", required=True, unique=True),
         Attribute("numero_proposta", "string", required=True),
-        Attribute("situacao", "string", required=True, members=STATUSES),
+        Attribute("situacao", "string", required=True, members=tuple(STATUSES)),
         Attribute("urgente", "boolean", required=True, default="false"),
         Attribute("justificativa_urgencia", "string", max_length=MAX_TEXT_LENGTH),
         Attribute("servidor_id", "bigint", required=True, target="servidor"),
@@ -171,7 +176,7 @@ PAYMENTS = Table(
         CREATED_AT,
         _TRIP,
         Attribute("orgao_pagador_id", "int", required=True, target="orgao_subordinado"),
-        Attribute("tipo_pagamento", "string", members=PAYMENT_TYPES),
+        Attribute("tipo_pagamento", "string", members=tuple(PAYMENT_TYPES)),
         Attribute("valor", AMOUNT_TYPE, required=True, default="0"),
         _SOURCE_ROW,
         _CHANGED,

@@ -1,7 +1,8 @@
 """Starting a session, and submitting independent actions to it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,12 +27,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run a handful of independent Spark actions at once, so that none leaves the cluster idle for the others.
-
-    Results come in the order given. All actions end before the first failure, if any, is raised.
-    """
+@contextmanager
+def in_background(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Iterator[list[Future[T]]]:
+    """Start a handful of independent Spark actions at once. The block is only left when all of them have ended."""
     actions = list(actions)
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """The results of independent Spark actions, run at once so that none leaves the cluster idle for the others."""
+    with in_background(spark, actions) as futures:
+        return [future.result() for future in futures]

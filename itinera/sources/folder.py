@@ -3,23 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from itinera.layouts import LAYOUTS, Layout
-from itinera.session import side_by_side
+
+SCHEMAS = {
+    **{layout.table: ", ".join(["row_id bigint", *(f"{name} string" for name in layout.names)]) for layout in LAYOUTS},
+    "extract_files": "file_id bigint, file_name string, layout string, received_at timestamp_ntz, content binary",
+    "fee_requests": "request_id bigint, id_passagem bigint, percentual int, requested_at timestamp_ntz",
+    "delete_requests": "request_id bigint, id_processo string, requested_at timestamp_ntz",
+    "phrase_corpus": "doc_id bigint, text string",
+    "phrase_vectors": "doc_id bigint, phrase string, vector array<double>, theme int",
+    "stop_lists": "word string, list_name string",
+    "tag_lexicon": "token string, tag string",
+    "lemma_lexicon": "token string, word_class string, lemma string",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The named table as a batch."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def read_extracts(spark: SparkSession, folder: str, *layouts: Layout) -> dict[Layout, DataFrame]:
     """The given extracts, or all four."""
-    layouts = layouts or LAYOUTS
-    reads = [lambda name=layout.table: read_table(spark, folder, name) for layout in layouts]
-    return dict(zip(layouts, side_by_side(spark, reads)))
+    return {layout: read_table(spark, folder, layout.table) for layout in layouts or LAYOUTS}
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The named table as a stream of its files, present and future."""
-    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark ignores a file that arrives with a modification time a week behind the newest.
+    reader = reader.option("maxFileAge", "36500d")
     # A file stream refuses the plain path of a single file but accepts a pattern that matches it.
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")

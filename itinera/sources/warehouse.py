@@ -2,13 +2,16 @@
 
 Spark writes every change to a new folder. A commit then adds a small JSON listing of the folders that make up each
 table, and readers follow the newest listing. A job that stops anywhere therefore leaves all of its change or none,
-and replacing a table removes no file. A warehouse takes one writing job at a time.
+and replacing a table removes no file. One application writes to a warehouse at a time; within it, changes to
+different tables may overlap.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from functools import reduce
 from typing import Any
 
@@ -22,6 +25,8 @@ from itinera.sources.scratch import new_folder
 # Upserts are kept beside the table they change, and are folded into one when there are more than this.
 MAX_UPSERT_FOLDERS = 16
 
+_COMMITTING = threading.Lock()
+
 
 class Snapshot:
     """The tables, and the progress marks of restartable jobs, as one commit left them."""
@@ -29,7 +34,6 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: str, listing: dict[str, Any]):
         self.spark = spark
         self.root = root
-        self.version: int = listing["version"]
         self.tables: dict[str, dict[str, Any]] = listing["tables"]
         self.marks: dict[str, Any] = listing["marks"]
 
@@ -64,6 +68,10 @@ class Snapshot:
 class Change(Snapshot):
     """A commit in the making. It reads its own writes, and different tables may be written side by side."""
 
+    def __init__(self, spark: SparkSession, root: str, listing: dict[str, Any]):
+        super().__init__(spark, root, deepcopy(listing))
+        self._base = listing
+
     def create(self, name: str, schema: StructType) -> None:
         """Declare an empty table, unless there is one of that name."""
         self.tables.setdefault(name, {"schema": schema.jsonValue(), "folders": [], "upserts": []})
@@ -93,6 +101,16 @@ class Change(Snapshot):
         """Publish files of another format, which `write` puts into the folder it is given, in place of earlier ones."""
         self.tables[name] = {"folders": [self._write(name, write)], "upserts": []}
 
+    def applied_to(self, listing: dict[str, Any]) -> dict[str, Any]:
+        """The listing that follows `listing` once this change is made."""
+        following = {**deepcopy(listing), "version": listing["version"] + 1}
+        for section, entries in (("tables", self.tables), ("marks", self.marks)):
+            for name in (name for name in entries if entries[name] != self._base[section].get(name)):
+                if listing[section].get(name) != self._base[section].get(name):
+                    raise RuntimeError(f"Another job changed {name} in {self.root} meanwhile; nothing was committed.")
+                following[section][name] = entries[name]
+        return following
+
     def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
         schema = StructType.fromJson(self.tables[name]["schema"])
         return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
@@ -120,12 +138,21 @@ class Warehouse:
         """The named table as of the newest commit."""
         return self.snapshot().read(name)
 
+    def begin(self) -> Change:
+        """Start a change on top of the newest commit. Nothing of it is visible until it is committed."""
+        return Change(self.spark, self.root, self._newest_listing())
+
+    def commit(self, change: Change) -> None:
+        """Make a change visible, unless one of the tables or marks that it sets has been changed since it began."""
+        with _COMMITTING:
+            self._add_listing(change.applied_to(self._newest_listing()))
+
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Commit everything that the block writes, or nothing if it fails."""
-        change = Change(self.spark, self.root, self._newest_listing())
+        change = self.begin()
         yield change
-        self._commit({"version": change.version + 1, "tables": change.tables, "marks": change.marks})
+        self.commit(change)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by many appends or upserts as one folder."""
@@ -151,7 +178,7 @@ class Warehouse:
         finally:
             stream.close()
 
-    def _commit(self, listing: dict[str, Any]) -> None:
+    def _add_listing(self, listing: dict[str, Any]) -> None:
         draft = self._path(f"{self.root}/_commits/{uuid.uuid4().hex}.draft")
         final = self._path(f"{self.root}/_commits/{listing['version']:012d}.json")
         stream = self._files.create(draft, False)
@@ -160,4 +187,4 @@ class Warehouse:
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
-            raise RuntimeError(f"Another job committed to {self.root} in the meantime; nothing was changed.")
+            raise RuntimeError(f"Another application is writing to {self.root}; nothing was committed.")

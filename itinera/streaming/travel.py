@@ -65,20 +65,16 @@ def load_tickets(ticket_extract: DataFrame, trip_extract: DataFrame, sink: Sink)
     processes = screening.process_index(trip_extract)
 
     def write(batch: DataFrame, change: Change) -> None:
-        with cached(screening.screen(batch, TICKET, processes)) as screened:
-            tickets = with_write_rules(screening.accepted_parts(screened, TICKET), TICKETS)
-            daily = tickets.selectExpr(
-                "date(data_hora_emissao) AS issue_date",
-                "1L AS tickets",
-                "valor AS total_valor",
-                "taxa_servico AS total_taxa",
-            )
-            writes = [
-                lambda: change.append(ACCEPTED_TICKETS, tickets),
-                lambda: change.append(TICKET.quarantine_table, screening.rejected_rows(screened)),
-                lambda: add_to_totals(change, DAILY_TICKET_TOTALS, daily, ["issue_date"]),
-            ]
-            side_by_side(change.spark, writes)
+        accepted, rejected = screening.split(batch, TICKET, processes)
+        tickets = with_write_rules(accepted, TICKETS)
+        amounts = "valor AS total_valor", "taxa_servico AS total_taxa"
+        daily = tickets.selectExpr("date(data_hora_emissao) AS issue_date", "1L AS tickets", *amounts)
+        writes = [
+            lambda: change.append(ACCEPTED_TICKETS, tickets),
+            lambda: change.append(TICKET.quarantine_table, rejected),
+            lambda: add_to_totals(change, DAILY_TICKET_TOTALS, daily, ["issue_date"]),
+        ]
+        side_by_side(change.spark, writes)
 
     return sink.start(ACCEPTED_TICKETS, ticket_extract, write)
 
