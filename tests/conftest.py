@@ -66,3 +66,17 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
 def no_broadcast(configure) -> None:
     """Make every table count as large, so that the paths for large data run."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def small_tiles(monkeypatch) -> None:
+    """Shrink cells and tiles, so that a few hundred points are cut up as billions would be."""
+    for name, value in {
+        "tiles.MIN_SIDE": 40,
+        "tiles.MAX_SIDE": 40,
+        "neighbours.EXACT_CELL_SIZE": 12,
+        "neighbours.APPROXIMATE_CELL_SIZE": 12,
+        "neighbours.GROUP_SIZE": 30,
+        "dbscan.CELL_SIZE": 12,
+    }.items():
+        monkeypatch.setattr(f"itinera.operators.vectors.{name}", value)
