@@ -1,29 +1,37 @@
-"""Python values as Spark constants.
+"""Python values as Spark constants."""
 
-A long array travels as one string, which Spark splits once while it plans the query.
-"""
+from collections.abc import Iterable, Mapping
+from typing import Any
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# The ASCII record separator, which values must not contain.
-_BETWEEN = "\x1e"
+from itinera.functions.cells import quoted
+
+
+def word_array(words: Iterable[str]) -> str:
+    """SQL for a constant, non-empty array of strings without spaces. However long, it is parsed as one literal."""
+    return f"split({quoted(' '.join(words))}, ' ')"
+
+
+def long_array(values: Iterable[int]) -> str:
+    """SQL for a constant, non-empty `array<bigint>`."""
+    return f"CAST({word_array(str(int(value)) for value in values)} AS array<bigint>)"
 
 
-def string_array(values: Iterable[str]) -> Column:
-    """A constant, non-empty `array<string>`."""
-    return F.split(F.lit(_BETWEEN.join(values)), _BETWEEN)
+def arrow_schema(declaration: str) -> pa.Schema:
+    """The Arrow form of a schema string."""
+    return to_arrow_schema(StructType.fromDDL(declaration))
 
 
-def long_array(values: Iterable[int]) -> Column:
-    """A constant, non-empty `array<bigint>`."""
-    return string_array(str(int(value)) for value in values).cast("array<bigint>")
+def small_table(spark: SparkSession, columns: Mapping[str, Any]) -> DataFrame:
+    """Model-sized arrays as a DataFrame of one partition."""
+    return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
 
 def one_row(spark: SparkSession, values: Iterable[object], schema: str) -> DataFrame:
-    """A few figures as a DataFrame of one row, without the Python task that `createDataFrame` would start."""
-    fields = zip(values, StructType.fromDDL(schema), strict=True)
-    return spark.range(0, 1, 1, 1).select(*(F.lit(value).cast(f.dataType).alias(f.name) for value, f in fields))
+    """A few figures as a DataFrame of one row."""
+    fields = zip(arrow_schema(schema), values, strict=True)
+    return small_table(spark, {field.name: pa.array([value], field.type) for field, value in fields})

@@ -12,6 +12,9 @@ LINKS = r"&amp;|(?:https?://|@)[^ \t\n\r]*+"
 WORD = r"[^ \t\n\r]++"
 TERM = r"[\p{L}\p{N}_]{2,}+"
 
+# Cleaned text looks like this, and can be split at its spaces several times faster.
+_ONLY_PLAIN_TERMS = r"^[a-z]{2,}+(?: [a-z]{2,}+)*+\z"
+
 # Latin-1 characters decompose into exactly one character, except the three fractions.
 _ONE_TO_ONE = r"\x00-\xBB\xBF-\xFF"
 _END_OF_ALPHABETS = 0x20000
@@ -56,7 +59,8 @@ def split_words(text: str) -> Column:
 
 def terms(text: str) -> Column:
     """The lower-cased runs of two or more letters, digits or underscores."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
+    general = F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
+    return F.when(F.col(text).rlike(_ONLY_PLAIN_TERMS), F.split(text, " ")).otherwise(general)
 
 
 @cache

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera.layouts import TRIP, Layout
-from itinera.operators.joins import Link, lookup_all, measured, union_all
+from itinera.operators.joins import Link, lookup_all, union_all
 from itinera.operators.ranking import with_sequence
+from itinera.operators.sizing import measured
 from itinera.operators.travel import quality, screening, storage
 from itinera.operators.travel.agencies import agency_conflicts
 from itinera.operators.travel.records import SOURCE_LAYOUTS

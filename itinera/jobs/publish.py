@@ -30,12 +30,14 @@ def publish_reports(tables: TravelTables, warehouse: Warehouse, classic: bool =
 
     Returns the published rows of all five as (report, rank, label, detail, measure).
     """
+    spend, urgency, travellers = (
+        partial(report, classic=classic)
+        for report in (reports.top_agencies_by_spend, reports.top_agencies_by_urgency, reports.top_travellers)
+    )
     standard = {
-        "top_agencies_by_spend": _Report(partial(reports.top_agencies_by_spend, classic=classic), "gasto_total", "orgao"),
-        "top_agencies_by_urgency": _Report(
-            partial(reports.top_agencies_by_urgency, classic=classic), "total_urgencias", "orgao"
-        ),
-        "top_travellers": _Report(partial(reports.top_travellers, classic=classic), "qtd_viagens", "nome", "orgao"),
+        "top_agencies_by_spend": _Report(spend, "gasto_total", "orgao"),
+        "top_agencies_by_urgency": _Report(urgency, "total_urgencias", "orgao"),
+        "top_travellers": _Report(travellers, "qtd_viagens", "nome", "orgao"),
         "top_destinations": _Report(reports.top_destinations, "quantidade", "destino"),
         "average_fare_to": _Report(reports.average_fares, "media" if classic else "media_corrigida", rank="1"),
     }

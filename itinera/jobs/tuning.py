@@ -4,11 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from itinera.functions.literals import one_row
+from itinera.functions.literals import one_row, small_table
 from itinera.jobs.themes import METHODS, SCORES, Method, embedded
 from itinera.operators.joins import union_all
 from itinera.operators.sampling import SEED
-from itinera.operators.text.tfidf import cluster_count_range
 from itinera.operators.vectors import profiles
 from itinera.operators.vectors.bisecting import fit_bisection
 from itinera.operators.vectors.dbscan import dbscan
@@ -49,8 +48,8 @@ def recommend_settings(documents: DataFrame, seed: int = SEED) -> DataFrame:
 
     def elbow() -> tuple:
         models = fit_kmeans_range(points, ks, seed, SWEEP_ITERATIONS)
-        curve = spark.createDataFrame([(model.k, model.inertia) for model in models], "k int, inertia double")
-        return bend(curve, "k", "inertia") or (None, None)
+        curve = {"k": ks, "inertia": [model.inertia for model in models]}
+        return bend(small_table(spark, curve), "k", "inertia") if ks else (None, None)
 
     def knee() -> tuple:
         # Twins would put the bend at 0, and a radius of 0 finds nothing but them.
@@ -85,8 +84,6 @@ def compare_methods(points: Points, warehouse: Warehouse, seed: int = SEED) -> D
 
 def _points_and_candidates(documents: DataFrame, seed: int) -> tuple[Points, list[int]]:
     """The embedded documents, and the numbers of clusters worth trying: at least 2 and below the distinct vectors."""
-    steps = [lambda: embedded(documents, seed)[1], lambda: cluster_count_range(documents).first()]
-    points, estimate = side_by_side(documents.sparkSession, steps)
-    if estimate.t is None:
-        return points, []
-    return points, list(range(max(estimate.min_k, 2), min(estimate.max_k + 1, points.count)))
+    embedding, points = embedded(documents, seed)
+    _, least, most = embedding.shape.cluster_counts()
+    return points, list(range(max(least, 2), min(most + 1, points.count))) if most else []

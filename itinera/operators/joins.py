@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itinera.sources.scratch import staged
+from itinera.operators.sizing import is_small
 
 # At most this many keys count as hot, and each is spread over at most this many shuffle keys.
 MAX_SALTS = 1024
@@ -26,22 +26,6 @@ class Link:
     size: int | None = None
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size statistic: measured for files, and an upper estimate after aggregations and joins."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def is_small(rows: DataFrame, size: int | None = None) -> bool:
-    """Whether `rows`, by their known `size` or else the estimated one, are within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return (estimated_bytes(rows) if size is None else size) <= threshold
-
-
-def measured(rows: DataFrame) -> DataFrame:
-    """`rows` with a usable size. Spark takes an aggregate to be as large as its input until it has been written."""
-    return rows if is_small(rows) else staged(rows)
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

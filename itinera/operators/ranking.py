@@ -51,4 +51,4 @@ def with_sequence(rows: DataFrame, order: Order, name: str, start: int = 1) -> D
     for number, size, first_row in ranges:
         sizes[number], first_rows[number] = size, first_row
     shifts = [first - first_row for first, first_row in zip(accumulate(sizes, initial=start), first_rows)]
-    return ranged.withColumn(name, F.col("_row") + long_array(shifts)[F.col("_range")]).drop("_range", "_row")
+    return ranged.withColumn(name, F.expr(f"_row + {long_array(shifts)}[_range]")).drop("_range", "_row")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from itinera.functions import cells
 from itinera.functions.text import plain_words
 from itinera.operators.joins import Link, lookup, lookup_all
+from itinera.operators.sizing import fanned_out
 from itinera.operators.travel.records import IS_URGENT
 
 # A stop list up to this long becomes a set inside the query plan; a longer one is joined.
@@ -29,7 +30,9 @@ def urgent_words(trip_extract: DataFrame, drop_links: bool = False) -> DataFrame
     """(row_id, orgao_id, words) for every urgent row, sound or not; `words` is null without a justification."""
     words = plain_words(F.expr(cells.text("justificativa_urgencia")), drop_links)
     agency = F.expr(cells.code("orgao_solicitante"))
-    return trip_extract.where(IS_URGENT).select("row_id", agency.alias("orgao_id"), words.alias("words"))
+    urgent = trip_extract.where(IS_URGENT)
+    urgent = urgent if urgent.isStreaming else fanned_out(urgent, "row_id")
+    return urgent.select("row_id", agency.alias("orgao_id"), words.alias("words"))
 
 
 def tokens_of(documents: DataFrame, key: str) -> DataFrame:

@@ -12,9 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from itinera.functions.literals import small_table
 from itinera.operators.blocks import added_up, as_lists, as_matrix, fold, row_slices
 from itinera.operators.sampling import SEED
-from itinera.operators.text.tfidf import TfidfModel
+from itinera.operators.sizing import fanned_out
+from itinera.operators.text.tfidf import Shape, TfidfModel
 from itinera.sources.scratch import checkpointed
 
 DIMENSIONS = 50
@@ -44,7 +46,7 @@ class LsaModel:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as a table of (term, factor, loadings), to be stored."""
-        return spark.createDataFrame(pa.table({**self.tfidf.columns(), "loadings": as_lists(self.components)}))
+        return small_table(spark, {**self.tfidf.columns(), "loadings": as_lists(self.components)})
 
     def embed(self, documents: DataFrame) -> DataFrame:
         """Add each document's `vector`: of unit length, or all zeros if the model knows none of its terms."""
@@ -89,36 +91,40 @@ class LsaModel:
 
 @dataclass(frozen=True)
 class Embedding:
-    """A model, the `documents` it was fitted on with their `vector`, and the `explained_variance` per component."""
+    """A model, and of the `documents` it was fitted on: their `vector`s, matrix `shape` and `explained_variance`."""
 
     model: LsaModel
     documents: DataFrame
+    shape: Shape
     explained_variance: DataFrame
 
 
 def fit_embedding(documents: DataFrame, dimensions: int = DIMENSIONS, seed: int = SEED) -> Embedding:
-    """Fit TF-IDF and LSA on all of `documents`, which have a `text`, and embed them."""
+    """Fit TF-IDF and LSA on all of `documents`, which have a `doc_id` and a `text`, and embed them."""
+    documents = fanned_out(documents, "doc_id")
     tfidf = TfidfModel.fit(documents)
     weighted = checkpointed(tfidf.transform(documents))
     width = len(tfidf.terms)
-    components, singular_values, ratios = np.zeros((width, dimensions)), np.zeros(0), np.zeros(0)
+    components = np.zeros((width, dimensions))
     if width:
         sparse = weighted.select("term_indices", "weights")
-        squares, axes, (column_sums, square_sum, n) = _leading_eigenpairs(sparse, width, dimensions, seed)
+        squares, axes, (column_sums, square_sum, n, non_zeros) = _leading_eigenpairs(sparse, width, dimensions, seed)
         strong = squares >= squares[0] * NEGLIGIBLE_SINGULAR_VALUE**2
         squares, axes = squares[strong], axes[:, strong]
         signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(squares))])
         components[:, : len(squares)] = axes * signs
         mean = column_sums / n
-        singular_values, ratios = np.sqrt(squares), (squares / n - (mean @ axes) ** 2) / (square_sum / n - mean @ mean)
+        ratios = (squares / n - (mean @ axes) ** 2) / (square_sum / n - mean @ mean)
+    else:
+        squares, ratios, n, non_zeros = np.zeros(0), np.zeros(0), weighted.count(), 0
     explained = {
         "component": np.arange(1, len(ratios) + 1, dtype=np.int32),
-        "singular_value": singular_values,
+        "singular_value": np.sqrt(squares),
         "variance_ratio": ratios,
         "cumulative_ratio": ratios.cumsum(),
     }
-    model = LsaModel(tfidf, components)
-    return Embedding(model, model.project(weighted), documents.sparkSession.createDataFrame(pa.table(explained)))
+    model, shape = LsaModel(tfidf, components), Shape(n, width, non_zeros)
+    return Embedding(model, model.project(weighted), shape, small_table(documents.sparkSession, explained))
 
 
 def _leading_eigenpairs(sparse: DataFrame, width: int, count: int, seed: int) -> tuple[np.ndarray, np.ndarray, list]:
@@ -142,7 +148,7 @@ def _leading_eigenpairs(sparse: DataFrame, width: int, count: int, seed: int) ->
 
 
 def _gram_times(sparse: DataFrame, width: int, basis: np.ndarray | None) -> tuple:
-    """One pass for XᵀX, or XᵀX times `basis`, and for the column sums, sum of squares and number of rows of X."""
+    """One pass for XᵀX, or XᵀX times `basis`, and for the column sums, sum of squares, rows and non-zeros of X."""
 
     def summarise(batch: pa.RecordBatch) -> tuple:
         product = np.zeros((width, width if basis is None else basis.shape[1]))
@@ -153,7 +159,7 @@ def _gram_times(sparse: DataFrame, width: int, basis: np.ndarray | None) -> tupl
             dense[rows, columns] = values
             product += dense.T @ (dense if basis is None else dense @ basis)
         _, columns, values = _entries(batch["term_indices"], batch["weights"])
-        return product, np.bincount(columns, values, width), values @ values, len(batch)
+        return product, np.bincount(columns, values, width), values @ values, len(batch), len(values)
 
     return fold(sparse, summarise, added_up)
 

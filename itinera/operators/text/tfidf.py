@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from itinera.functions import cells
-from itinera.functions.literals import string_array
+from itinera.functions.literals import small_table, word_array
 from itinera.functions.text import terms
 from itinera.operators.text.frequencies import word_counts
 
@@ -37,18 +38,27 @@ def vocabulary(documents: DataFrame, n_documents: int, shares: tuple[float, floa
     return indexed.selectExpr("word AS term", "term_index", "texts AS df", "occurrences")
 
 
-def cluster_count_range(documents: DataFrame) -> DataFrame:
-    """One row with the shape of the document-term matrix and the numbers of clusters worth trying.
+class Shape(NamedTuple):
+    """The size of a document-term matrix; `non_zeros` counts the pairs of a document and a term that it holds."""
 
-    The sparser the matrix, the more clusters: t = documents * terms / non-zeros (Can and Ozkarahan, 1990), and the
-    range runs from t / 2 to 3 t.
-    """
-    n_documents = documents.count()
-    shape = vocabulary(documents, n_documents).selectExpr(
-        f"{n_documents}L AS n_documents", "count(*) AS n_terms", "coalesce(sum(df), 0) AS non_zeros"
-    )
-    estimate = shape.selectExpr("*", "(n_documents * n_terms) div nullif(non_zeros, 0) AS t")
-    return estimate.selectExpr("*", "t div 2 AS min_k", "3 * t AS max_k")
+    n_documents: int
+    n_terms: int
+    non_zeros: int
+
+    @classmethod
+    def of(cls, documents: DataFrame) -> "Shape":
+        n_documents = documents.count()
+        return cls(n_documents, *vocabulary(documents, n_documents).selectExpr("count(*)", "nvl(sum(df), 0)").first())
+
+    def cluster_counts(self) -> tuple[int, int, int] | tuple[None, None, None]:
+        """The likely number of clusters t, and the least and most worth trying: t / 2 and 3 t.
+
+        The sparser the matrix, the more clusters: t = documents * terms / non-zeros (Can and Ozkarahan, 1990).
+        """
+        if not self.non_zeros:
+            return None, None, None
+        likely = self.n_documents * self.n_terms // self.non_zeros
+        return likely, likely // 2, 3 * likely
 
 
 @dataclass(frozen=True)
@@ -77,7 +87,7 @@ class TfidfModel:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as a table of (term, factor), to be stored."""
-        return spark.createDataFrame(pa.table(self.columns()))
+        return small_table(spark, self.columns())
 
     def transform(self, documents: DataFrame) -> DataFrame:
         """Add each document's sparse row, without a shuffle: `term_indices`, `term_counts`, unit-length `weights`."""
@@ -99,13 +109,11 @@ class TfidfModel:
 
     def matrix(self, documents: DataFrame) -> DataFrame:
         """One (doc_id, term, term_count, weight) row per document and fitted term that it holds."""
-        return (
-            self.transform(documents)
-            .selectExpr("doc_id", "inline(arrays_zip(term_indices, term_counts, weights))")
-            .withColumn("term", string_array(self._never_empty()[0])[F.col("term_indices")])
-            .selectExpr("doc_id", "term", "bigint(term_counts) AS term_count", "weights AS weight")
-        )
+        entry = "inline(arrays_zip(term_indices, term_counts, weights)) AS (position, count, weight)"
+        term = f"{word_array(self._never_empty()[0])}[position] AS term"
+        entries = self.transform(documents).selectExpr("doc_id", entry)
+        return entries.selectExpr("doc_id", term, "bigint(count) AS term_count", "weight")
 
     def _never_empty(self) -> tuple[list[str], np.ndarray]:
-        """MLlib refuses an empty vocabulary, so a space, which is never a term, stands in for it."""
-        return (self.terms, self.factors) if self.terms else ([" "], np.ones(1))
+        """MLlib refuses an empty vocabulary, so a dash, which is never a term, stands in for it."""
+        return (self.terms, self.factors) if self.terms else (["-"], np.ones(1))

@@ -46,7 +46,8 @@ def parent_mentions(extracts: Mapping[Layout, DataFrame]) -> DataFrame:
 def agencies(extracts: Mapping[Layout, DataFrame]) -> DataFrame:
     """One row per code that has a name: its smallest name, and the smallest parent that comes with that name."""
     choice = F.expr("min(struct(nome, orgao_superior IS NULL, orgao_superior)) AS choice")
-    return _named_agencies(extracts).groupBy("codigo").agg(choice).select("codigo", "choice.nome", "choice.orgao_superior")
+    chosen = _named_agencies(extracts).groupBy("codigo").agg(choice)
+    return chosen.select("codigo", "choice.nome", "choice.orgao_superior")
 
 
 def parent_agencies(extracts: Mapping[Layout, DataFrame]) -> DataFrame:

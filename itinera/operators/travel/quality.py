@@ -1,8 +1,10 @@
 """Data quality as queries. Parquet enforces no constraint, so these report what a database would refuse."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itinera.functions import cells
@@ -33,7 +35,7 @@ def profile(extract: DataFrame, layout: Layout) -> DataFrame:
         "count(value) AS distinct_count",
         "max(length(value)) AS max_length",
     )
-    name = f"array({', '.join(map(cells.quoted, layout.names))})[position] AS column_name"
+    name = f"array({cells.quoted_list(layout.names)})[position] AS column_name"
     by_column = values.groupBy("position").agg(*map(F.expr, measures))
     return by_column.selectExpr(f"'{layout.table}' AS table_name", name, "* EXCEPT (position)")
 
@@ -55,82 +57,88 @@ def contested_keys(extracts: Mapping[Layout, DataFrame]) -> DataFrame:
 
 def findings(tables: TravelTables, checked: Sequence[Table]) -> DataFrame:
     """One row per constraint of the `checked` tables: (table_name, column_name, rule, checked, violations)."""
-    parts = [domain_findings(tables, checked), unique_findings(tables, checked)]
-    return union_all(parts + [foreign_key_findings(tables, checked)] if _foreign_keys(checked) else parts)
-
-
-def domain_findings(tables: TravelTables, checked: Sequence[Table]) -> DataFrame:
-    """Not-null, enum and length rules, in one pass over each table and with no shuffle of its rows."""
-
-    def check(table: Table) -> DataFrame:
-        rules = []
-        for column in table.attributes:
-            if column.required:
-                rules.append((column.name, "not_null", f"{column.name} IS NULL"))
-            if column.members:
-                rules.append((column.name, "enum", f"{column.name} NOT IN ({', '.join(map(cells.quoted, column.members))})"))
-            if column.max_length:
-                rules.append((column.name, "length", f"length({column.name}) > {column.max_length}"))
-        counts = ", ".join(f"count_if({broken})" for _, _, broken in rules)
-        listed = ", ".join(f"'{name}', '{rule}', checked, counts[{n}]" for n, (name, rule, _) in enumerate(rules))
-        totals = tables[table.name].selectExpr("count(*) AS checked", f"array({counts}) AS counts")
-        return totals.selectExpr(
-            f"'{table.name}' AS table_name", f"stack({len(rules)}, {listed}) AS (column_name, rule, checked, violations)"
-        )
-
-    return union_all(map(check, checked))
+    domains = [domain_findings(tables[table.name], table) for table in checked]
+    return union_all([*domains, unique_findings(tables, checked), foreign_key_findings(tables, checked)])
+
+
+def domain_findings(rows: DataFrame, table: Table) -> DataFrame:
+    """Not-null, enum and length rules, in one pass and with no shuffle of the rows."""
+    rules = {}
+    for column in table.attributes:
+        if column.required:
+            rules[column.name, "not_null"] = f"{column.name} IS NULL"
+        if column.members:
+            rules[column.name, "enum"] = f"{column.name} NOT IN ({cells.quoted_list(column.members)})"
+        if column.max_length:
+            rules[column.name, "length"] = f"length({column.name}) > {column.max_length}"
+    counts = ", ".join(f"count_if({broken})" for broken in rules.values())
+    listed = ", ".join(f"{cells.quoted_list(rule)}, checked, counts[{n}]" for n, rule in enumerate(rules))
+    return rows.selectExpr("count(*) AS checked", f"array({counts}) AS counts").selectExpr(
+        f"'{table.name}' AS table_name", f"stack({len(rules)}, {listed}) AS (column_name, rule, checked, violations)"
+    )
 
 
 def unique_findings(tables: TravelTables, checked: Sequence[Table]) -> DataFrame:
     """Primary and unique keys. Every row beyond the first with the same value is a violation."""
-    keys = [(table.name, column.name) for table in checked for column in table.attributes if column.unique]
-    values = union_all(
-        tables[table].selectExpr(f"{n} AS position", f"string({column}) AS value") for n, (table, column) in enumerate(keys)
-    )
-    counted = values.dropna().groupBy("position", "value").count()
-    return _per_constraint(counted.selectExpr("position", "count AS checked", "count - 1 AS violations"), keys, "unique")
+    keys = [_Key(table.name, column.name) for table in checked for column in table.attributes if column.unique]
+    counts = [rows.withColumn("violations", F.col("checked") - 1) for rows in _value_counts(tables, keys).values()]
+    return _per_constraint(tables[checked[0].name].sparkSession, counts, keys, "unique")
 
 
 def foreign_key_findings(tables: TravelTables, checked: Sequence[Table]) -> DataFrame:
     """Foreign keys between the `checked` tables. Null passes uncounted; a violation is a row whose target is absent.
 
-    Keys are counted before the join, so a dominant key is one row, and all constraints share that one join.
+    Keys are counted before they meet their targets, so a dominant key is one row.
     """
-    keys = _foreign_keys(checked)
-
-    def pointers(table: str) -> DataFrame:
-        own = [f"{n}, '{target}', {_comparable(column)}" for n, (name, column, target) in enumerate(keys) if name == table]
-        return tables[table].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (position, target, value)")
-
-    def present(target: str) -> DataFrame:
-        return tables[target].selectExpr(f"'{target}' AS target", f"{_comparable(TABLES[target].key)} AS value", "true AS found")
-
-    used = union_all(map(pointers, dict.fromkeys(table for table, _, _ in keys))).dropna()
-    available = union_all(map(present, dict.fromkeys(target for _, _, target in keys))).distinct()
-    matched = used.groupBy("position", "target", "value").count().join(available, ["target", "value"], "left")
-    counts = matched.selectExpr("position", "count AS checked", "IF(found, 0, count) AS violations")
-    return _per_constraint(counts, [(table, column) for table, column, _ in keys], "foreign_key")
-
-
-def _foreign_keys(checked: Sequence[Table]) -> list[tuple[str, str, str]]:
-    names = {table.name for table in checked}
-    return [(table.name, key.name, key.target) for table in checked for key in table.foreign_keys if key.target in names]
-
-
-def _comparable(key: str) -> str:
-    """A key of any type as text that is equal exactly where the keys are."""
-    return f"IF({key} IS NULL, NULL, to_json(array({key})))"
-
-
-def _per_constraint(counts: DataFrame, keys: Sequence[tuple[str, str]], rule: str) -> DataFrame:
-    """Add up (position, checked, violations) for each (table, column) in `keys`, including those with no rows."""
-    zeros = counts.sparkSession.range(0, len(keys), 1, 1).selectExpr("int(id)", "0L", "0L")
-    totals = counts.union(zeros).groupBy("position").agg(*(F.sum(name).alias(name) for name in ("checked", "violations")))
-    table_names, column_names = (", ".join(map(cells.quoted, names)) for names in zip(*keys))
-    return totals.selectExpr(
-        f"array({table_names})[position] AS table_name",
-        f"array({column_names})[position] AS column_name",
-        f"'{rule}' AS rule",
-        "checked",
-        "violations",
+    names = [table.name for table in checked]
+    keys = [_Key(t.name, key.name, key.target) for t in checked for key in t.foreign_keys if key.target in names]
+    targets = [_Key(name, TABLES[name].key, name) for name in dict.fromkeys(key.target for key in keys)]
+    present = _value_counts(tables, targets)
+    counts = [
+        used.join(present[kind].selectExpr("target", "value", "true AS found"), ["target", "value"], "left")
+        .withColumn("violations", F.expr("IF(found, 0, checked)"))
+        for kind, used in _value_counts(tables, keys).items()
+    ]
+    return _per_constraint(tables[names[0]].sparkSession, counts, keys, "foreign_key")
+
+
+class _Key(NamedTuple):
+    table: str
+    column: str
+    target: str = ""
+
+
+def _value_counts(tables: TravelTables, keys: Sequence[_Key]) -> dict[str, DataFrame]:
+    """(position, target, value, checked): how often each of `keys` has each value. Keys of one type share a shuffle."""
+    entries = defaultdict(lambda: defaultdict(list))
+    for position, key in enumerate(keys):
+        kind = dict(tables[key.table].dtypes)[key.column]
+        entries[kind][key.table].append(f"{position}, '{key.target}', {key.column}")
+
+    def stacked(table: str, columns: list[str]) -> DataFrame:
+        return tables[table].selectExpr(f"stack({len(columns)}, {', '.join(columns)}) AS (position, target, value)")
+
+    return {
+        kind: union_all(stacked(*entry) for entry in by_table.items())
+        .where("value IS NOT NULL")
+        .groupBy("position", "target", "value")
+        .agg(F.count("*").alias("checked"))
+        for kind, by_table in entries.items()
+    }
+
+
+def _per_constraint(spark: SparkSession, counts: list[DataFrame], keys: Sequence[_Key], rule: str) -> DataFrame:
+    """Add up (position, checked, violations) for each of `keys`, including those with no rows."""
+    zeros = spark.range(0, len(keys), 1, 1).selectExpr("int(id) AS position", "0L AS checked", "0L AS violations")
+    return (
+        union_all([zeros, *(rows.select(zeros.columns) for rows in counts)])
+        .groupBy("position")
+        .agg(F.sum("checked").alias("checked"), F.sum("violations").alias("violations"))
+        .selectExpr(
+            f"array({cells.quoted_list(key.table for key in keys)})[position] AS table_name",
+            f"array({cells.quoted_list(key.column for key in keys)})[position] AS column_name",
+            f"'{rule}' AS rule",
+            "checked",
+            "violations",
+        )
     )

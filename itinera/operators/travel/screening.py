@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera.layouts import TRIP, Layout
-from itinera.operators.joins import is_small, lookup
+from itinera.operators.joins import lookup
 from itinera.operators.ranking import with_sequence
+from itinera.operators.sizing import is_small
 from itinera.operators.travel.records import PROCESS, typed_parts, typed_trips
 from itinera.sources.scratch import staged
 

@@ -51,7 +51,8 @@ def with_write_rules(rows: DataFrame, table: Table) -> DataFrame:
     if table.name not in WRITE_RULES:
         return rows
     changed = breaks_write_rules(table) | F.col("changed") if "changed" in rows.columns else breaks_write_rules(table)
-    return rows.withColumns({"changed": changed, **{name: rule(name) for name, rule in WRITE_RULES[table.name].items()}})
+    values = {name: rule(name) for name, rule in WRITE_RULES[table.name].items()}
+    return rows.withColumns({**values, "changed": changed})
 
 
 def storable(change: Change, table: Table, rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:

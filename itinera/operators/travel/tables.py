@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from itinera.functions import cells
 from itinera.layouts import TRIP, Layout
-from itinera.operators.joins import Link, lookup_all, measured, union_all
+from itinera.operators.joins import Link, lookup_all, union_all
 from itinera.operators.ranking import last_per_key, with_sequence
+from itinera.operators.sizing import measured
 from itinera.operators.travel import records
 from itinera.operators.travel.agencies import agencies, parent_agencies
 from itinera.schema import AGENCIES, PARENT_AGENCIES, PLACES, POSTS, ROLES, SERVANTS, TRIPS

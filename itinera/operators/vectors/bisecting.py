@@ -2,11 +2,12 @@
 
 MLlib's `BisectingKMeans` splits level by level and by size, which gives other clusters. Splitting one cluster after
 another would read the data hundreds of times. But how a cluster splits depends on its own points alone, so a whole
-tree of likely splits is started on a sample and then fitted to all points at once. The exact inertias decide
+tree of likely splits is started on a sketch and then fitted to all points at once. The exact inertias decide
 afterwards which splits the one-at-a-time process takes, and the tree grows on wherever that process needs more.
 """
 
 import heapq
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,14 +16,17 @@ from pyspark.sql import functions as F
 
 from itinera.operators.blocks import Block, Columns, with_computed
 from itinera.operators.sampling import SEED
-from itinera.operators.vectors.clustering import Clustering, Moments, moments_under, reassign
+from itinera.operators.vectors.clustering import Clustering, Moments, reassign, sketch
 from itinera.operators.vectors.distances import Ruler, paired_distances
-from itinera.operators.vectors.kmeans import MAX_ITERATIONS, TOLERANCE, starting_centres
+from itinera.operators.vectors.kmeans import MAX_ITERATIONS, starting_centres
 from itinera.operators.vectors.points import Points, draw
+from itinera.sources.scratch import cached
 
 CLUSTERS = 42
 
-# Splits start on a sample of about this many points in all, and no fewer than the second number per leaf.
+# The tree has settled when at most this share of the rows would take the other side of any of their many splits.
+TOLERANCE = 0.01
+# Splits start on a sketch or sample of about this many points in all, and no fewer than the second number per leaf.
 SAMPLE_SIZE, MIN_LEAF_SAMPLE = 2048, 96
 # For every split that is still needed, this many are prepared.
 SPARE = 1.3
@@ -85,17 +89,19 @@ def fit_bisection(
     points: Points, k: int = CLUSTERS, seed: int = SEED, max_iterations: int = MAX_ITERATIONS
 ) -> Bisection:
     """Split until there are `k` clusters or distinct vectors run out. Any smaller number can be cut from the result."""
-    tree = Tree({})
     if not points.count:
-        return Bisection(tree, {}, [])
-    nodes = tree.node_moments(moments_under(points, tree.leaf_of, 1))
-    for growth in range(2 * k):
-        order, unsplit = _greedy_order(tree, nodes, k)
-        if not unsplit:
-            return Bisection(tree, nodes, order)
-        wanted = int(SPARE * (k - 1 - order.index(unsplit[0]))) + 1
-        started = _start_splits(_sample_leaves(points, tree, nodes, unsplit, seed + growth), wanted, seed + growth)
-        tree, nodes = _fit_splits(points, tree, started, max_iterations)
+        return Bisection(Tree({}), {}, [])
+    with cached(points.distinct):
+        small = sketch(points, SAMPLE_SIZE, seed).moments
+        tree, samples, missing = Tree({}), {"": (small.mean, small.weight)}, k - 1
+        for growth in range(2 * k):
+            started = _start_splits(samples, math.ceil(SPARE * missing), seed + growth)
+            tree, nodes = _fit_splits(points, tree, started, max_iterations)
+            order, unsplit = _greedy_order(tree, nodes, k)
+            if not unsplit:
+                return Bisection(tree, nodes, order)
+            samples = _sample_leaves(points, tree, nodes, unsplit, seed + growth)
+            missing = k - 1 - order.index(unsplit[0])
     raise RuntimeError("The vectors are too close to each other to be split any further")
 
 

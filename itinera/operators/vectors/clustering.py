@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from itinera.functions.literals import small_table
 from itinera.operators.blocks import Block, Columns, as_block, as_lists, as_matrix, fold, with_computed
 from itinera.operators.vectors.distances import Ruler, paired_distances
 from itinera.operators.vectors.points import Points, draw
@@ -153,7 +154,7 @@ class Clustering:
             "inertia": self.moments.inertia,
             "centre": as_lists(self.moments.mean),
         }
-        return spark.createDataFrame(pa.table(columns))
+        return small_table(spark, columns)
 
 
 def with_gap(points: Points, ruler: Ruler) -> DataFrame:

@@ -70,7 +70,7 @@ def dbscan(points: Points, radius: float = RADIUS, min_neighbours: int = MIN_NEI
     """
     counts = neighbour_counts(points, radius, enough=min_neighbours)
     flags = counts.selectExpr("id", f"neighbours >= {min_neighbours} AS is_core")
-    flagged = checkpointed(points.distinct.join(flags, "id"))
+    flagged = checkpointed(points.distinct.join(flags.hint("merge"), "id"))
     cores = flagged.where("is_core")
     count, weight = cores.selectExpr("count(*)", "sum(weight)").first()
     if not count:

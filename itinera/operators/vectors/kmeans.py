@@ -15,6 +15,7 @@ from itinera.operators.sampling import SEED
 from itinera.operators.vectors.clustering import Clustering, Moments, group_means, reassign, sketch, with_gap
 from itinera.operators.vectors.distances import Ruler
 from itinera.operators.vectors.points import Points
+from itinera.sources.scratch import cached
 
 CLUSTERS = 52
 MAX_ITERATIONS = 200
@@ -35,8 +36,16 @@ def fit_kmeans_range(
     """One independent fit per k, each from the best of `starts` starts on the sketch."""
     if not points.count or not ks:
         return [Clustering.empty() for _ in ks]
-    summary = sketch(points, max(SKETCH_SIZE, 8 * max(ks)), seed).moments
-    rulers = {k: Ruler(starting_centres(summary.mean, summary.weight, k, default_rng([seed, k]), starts)) for k in ks}
+    with cached(points.distinct):
+        small = sketch(points, max(SKETCH_SIZE, 8 * max(ks)), seed).moments
+        centres = {k: starting_centres(small.mean, small.weight, k, default_rng([seed, k]), starts) for k in ks}
+        fits = _lloyd(points, centres, max_iterations)
+    return [fits[k] for k in ks]
+
+
+def _lloyd(points: Points, centres: dict[int, np.ndarray], max_iterations: int) -> dict[int, Clustering]:
+    """Run all models on all points. A fit is final once the pass after it shows that it has settled."""
+    rulers = {k: Ruler(start) for k, start in centres.items()}
     fits: dict[int, Clustering] = {}
     for _ in range(max_iterations):
         steps = [(fits[k].rule if k in fits else None, each.nearest, len(each.targets)) for k, each in rulers.items()]
@@ -48,7 +57,7 @@ def fit_kmeans_range(
                 rulers[k] = Ruler(_next_centres(points, moments))
         if not rulers:
             break
-    return [fits[k] for k in ks]
+    return fits
 
 
 def starting_centres(vectors: np.ndarray, weights: np.ndarray, k: int, rng: Generator, starts: int) -> np.ndarray:

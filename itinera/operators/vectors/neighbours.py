@@ -44,7 +44,7 @@ def nearest_neighbours(points: Points, k: int = NEIGHBOURS, recall: float | None
     twins = top_k_per_group(points.rows.selectExpr("doc_id", "vector", FINGERPRINT), "_twins", ["doc_id"], k)
     members = checkpointed(twins.selectExpr("doc_id AS id", "vector", "1L AS weight", "rank = 1 AS searches"))
     return (
-        points.label_rows(_neighbour_lists(points, members, k, recall, seed).hint("merge"), label_bytes=16 * k)
+        points.label_rows(_neighbour_lists(points, members, k, recall, seed), label_bytes=16 * k)
         .selectExpr("doc_id", "posexplode(arrays_zip(neighbour_ids, distances)) AS (place, entry)")
         .selectExpr("doc_id", "place + 1 AS rank", "entry.neighbour_ids AS neighbour_id", "entry.distances AS distance")
     )
@@ -66,7 +66,9 @@ def _neighbour_lists(points: Points, members: DataFrame, k: int, recall: float |
     if not points.count:
         return members.sparkSession.createDataFrame([], _LISTS)
     if recall is None:
-        cells, max_pivots = Cells.measure(members, sample_pivots(points, EXACT_CELL_SIZE, seed=seed)), None
+        pivots = sample_pivots(points, EXACT_CELL_SIZE, seed=seed)
+        # A crowd close around a pivot gets a ring of its own, which the isolated points can then pass by.
+        cells, max_pivots = Cells.measure(members, pivots, edges=(np.sqrt(pivots.var(axis=0).sum()) / 8,)), None
     else:
         cells = Cells.measure(members, _centred(points, sample_pivots(points, APPROXIMATE_CELL_SIZE, seed=seed)))
         max_pivots = _pivots_for_recall(points, members, cells, k, recall, seed)
@@ -128,7 +130,7 @@ def _route(members: DataFrame, cells: Cells, k: int, max_pivots: int | None) ->
         return group.drop_columns("part").append_column("radius", pa.array(radii)).append_column("visits", routes)
 
     located = members.withColumn("cell", cell_of("vector"))
-    part = F.pmod(F.xxhash64("id"), long_array(cells.sizes // GROUP_SIZE + 1)[F.col("cell").cast("int")])
+    part = F.expr(f"pmod(xxhash64(id), {long_array(cells.sizes // GROUP_SIZE + 1)}[int(cell)])")
     schema = f"{declaration(located)}, radius double, visits array<bigint>"
     return located.withColumn("part", part).groupBy("cell", "part").applyInArrow(route, schema)
 

@@ -10,14 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itinera.operators.blocks import Block, as_block
-from itinera.operators.joins import Link, estimated_bytes, lookup_all
+from itinera.operators.joins import Link, lookup_all
 from itinera.operators.sampling import uniform
+from itinera.operators.sizing import fanned_out
 from itinera.sources.scratch import checkpointed
 
-# Spark would pack an input below this size into a task or two, but passes over points are bound by arithmetic.
-SMALL_INPUT_BYTES = 2**24
-BYTES_PER_TASK = 2**17
-
 # 128 bits that stand for a vector in joins, in place of its 400 bytes.
 FINGERPRINT = "named_struct('a', xxhash64(vector), 'b', xxhash64(1, vector)) AS _twins"
 
@@ -46,15 +43,12 @@ class Points:
     def of(cls, rows: DataFrame, *apart_by: str) -> "Points":
         """Collapse twins, except those that differ in an `apart_by` column."""
         twins = rows.groupBy(*apart_by, "vector").agg(F.min("doc_id").alias("id"), F.count("*").alias("weight"))
-        size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-        if 2 * BYTES_PER_TASK <= size < SMALL_INPUT_BYTES:
-            twins = twins.repartition(min(size // BYTES_PER_TASK, cores), "id")
-        distinct = checkpointed(twins)
+        distinct = checkpointed(fanned_out(twins, "id"))
         return cls(rows, distinct, *distinct.selectExpr("count(*)", "coalesce(sum(weight), 0)").first())
 
     def label_rows(self, labels: DataFrame, label_bytes: int = 16) -> DataFrame:
         """`rows` with the columns, of about `label_bytes`, that `labels` gives to the `id` of their point, or nulls."""
-        by_vector = self.distinct.selectExpr("id", FINGERPRINT).join(labels, "id").drop("id")
+        by_vector = self.distinct.selectExpr("id", FINGERPRINT).join(labels.hint("merge"), "id").drop("id")
         link = Link(by_vector, ["_twins"], size=self.count * (16 + label_bytes))
         return lookup_all(self.rows.selectExpr("*", FINGERPRINT), [link], ["doc_id"]).drop("_twins")
 

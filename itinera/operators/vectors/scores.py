@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from itinera.functions.literals import one_row
 from itinera.operators.blocks import Block, Columns
-from itinera.operators.joins import lookup, measured
+from itinera.operators.joins import lookup
 from itinera.operators.sampling import SEED
+from itinera.operators.sizing import measured
 from itinera.operators.vectors.centres import cluster_centres
 from itinera.operators.vectors.distances import Ruler
 from itinera.operators.vectors.points import Points

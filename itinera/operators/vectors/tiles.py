@@ -13,10 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from itinera.functions.literals import long_array
+from itinera.functions.literals import arrow_schema, long_array
 from itinera.operators.blocks import Block, Columns, as_block, row_slices, take
 from itinera.operators.vectors.distances import Ruler
 
@@ -25,7 +23,7 @@ Kernel = Callable[[Block, Block, Ruler], Columns]
 
 # Points per side of a tile. Small tiles keep all cores busy on little data; large ones shuffle less per pair.
 MIN_SIDE, MAX_SIDE = 1024, 16384
-PAIRS_PER_TASK, TILES_PER_TASK, MAX_TASKS = 2**32, 1024, 2**20
+PAIRS_PER_TASK, TILES_PER_TASK, MAX_TASKS = 2**29, 1024, 2**20
 
 
 def tile_side(spark: SparkSession, pairs: float) -> int:
@@ -52,32 +50,29 @@ def compare_in_cells(
     busy = (visitor_counts > 0) & (member_counts > 0)
     rows, columns = -(-visitor_counts // side) * busy, -(-member_counts // side) * busy
 
-    def placed(points: DataFrame, own: str, own_parts: np.ndarray, other: str, other_parts: np.ndarray) -> DataFrame:
-        parts, copies = (long_array(counts)[F.col("cell").cast("int")] for counts in (own_parts, other_parts))
-        in_part = points.where(parts > 0).withColumn(own, F.pmod(F.xxhash64("id"), parts))
-        return in_part.withColumn(other, F.explode(F.sequence(F.lit(0), copies - 1)))
-
     visitor_columns, member_columns = visitors.columns, members.columns
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    reported = arrow_schema(schema)
 
     def compare(tile: pa.Table) -> pa.Table:
         guests = tile.select(visitor_columns).filter(tile["_visiting"])
         hosts = tile.select(member_columns).filter(pc.invert(tile["_visiting"]))
         if not len(guests) or not len(hosts):
-            return arrow_schema.empty_table()
+            return reported.empty_table()
         guests, hosts = as_block(guests), as_block(hosts.sort_by("id"))
         ruler = Ruler(hosts.vector)
         reports = (kernel(take(guests, piece), hosts, ruler) for piece in row_slices(len(guests.id), len(hosts.id)))
-        return pa.concat_tables(pa.table(report, schema=arrow_schema) for report in reports)
+        return pa.concat_tables(pa.table(report, schema=reported) for report in reports)
 
-    visiting = placed(visitors, "_row", rows, "_column", columns).withColumn("_visiting", F.lit(True))
-    hosting = placed(members, "_column", columns, "_row", rows).withColumn("_visiting", F.lit(False))
-    tiles = int(rows @ columns)
-    wanted = max(spark.sparkContext.defaultParallelism, pairs / PAIRS_PER_TASK, tiles / TILES_PER_TASK)
-    tasks = max(int(min(wanted, tiles, MAX_TASKS)), 1)
-    keys = ("cell", "_row", "_column")
-    both = visiting.unionByName(hosting, allowMissingColumns=True)
-    return both.repartition(tasks, *keys).groupBy(*keys).applyInArrow(compare, schema)
+    visiting = _in_tiles(visitors, "_row", rows, "_column", columns).selectExpr("*", "true AS _visiting")
+    hosting = _in_tiles(members, "_column", columns, "_row", rows).selectExpr("*", "false AS _visiting")
+    tiles = rows * columns
+    wanted = max(spark.sparkContext.defaultParallelism, pairs / PAIRS_PER_TASK, tiles.sum() / TILES_PER_TASK)
+    tasks = max(int(min(wanted, tiles.sum(), MAX_TASKS)), 1)
+    # Tiles are dealt out in turn. With only a few per task, hashing would leave some tasks several times as busy.
+    number = f"{_per_cell(tiles.cumsum() - tiles)} + _row * {_per_cell(columns)} + _column AS _tile"
+    both = visiting.unionByName(hosting, allowMissingColumns=True).selectExpr("*", number)
+    dealt = both.selectExpr("*", f"int(_tile % {tasks}) AS _task").repartitionById(tasks, "_task")
+    return dealt.groupBy("_task", "_tile").applyInArrow(compare, schema)
 
 
 def compare_all(
@@ -86,3 +81,14 @@ def compare_all(
     """`compare_in_cells` with everything in one cell, for questions whose exact answer depends on every distance."""
     sides = (points.withColumn("cell", F.lit(0)) for points in (visitors, members))
     return compare_in_cells(*sides, np.array([visitor_count]), np.array([member_count]), kernel, schema)
+
+
+def _per_cell(values: np.ndarray) -> str:
+    return f"{long_array(values)}[int(cell)]"
+
+
+def _in_tiles(points: DataFrame, own: str, own_parts: np.ndarray, other: str, other_parts: np.ndarray) -> DataFrame:
+    """Put each point into one part of its own side of the cell, and copy it to every part of the other side."""
+    part = f"pmod(xxhash64(id), {_per_cell(own_parts)}) AS {own}"
+    copies = f"explode(sequence(0L, {_per_cell(other_parts - 1)})) AS {other}"
+    return points.where(f"{_per_cell(own_parts)} > 0").selectExpr("*", part, copies)

@@ -1,9 +1,8 @@
 """Neighbours and clusters of stored vectors, and themes of the corpus from text to described clusters."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from itinera.functions.literals import long_array, string_array
+from itinera.functions.literals import long_array, word_array
 from itinera.jobs import themes, tuning
 from itinera.jobs.mining import urgent_corpus
 from itinera.layouts import PAYMENT, TRIP
@@ -56,8 +55,8 @@ def bisecting_kmeans_vectors(spark: SparkSession, folder: str, target: str | Non
     """The vectors in 42 clusters made by splitting the loosest, each with its path. The centres are stored."""
     points, k = read_points(spark, folder), bisecting.CLUSTERS
     bisection = bisecting.fit_bisection(points, k)
-    path = string_array(bisection.paths(k))[F.col("cluster")].alias("split_path")
-    return _stored(bisection.cut(k), spark, target).assign(points.rows).select("doc_id", "cluster", path)
+    path = f"{word_array(bisection.paths(k))}[cluster] AS split_path"
+    return _stored(bisection.cut(k), spark, target).assign(points.rows).selectExpr("doc_id", "cluster", path)
 
 
 def dbscan_vectors(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -82,8 +81,8 @@ def approx_ward(spark: SparkSession, folder: str) -> DataFrame:
     """The vectors in 57 clusters of Ward quality, for sets too large for the exact hierarchy."""
     points = read_points(spark, folder)
     model = ward.fit_approximate_ward(points)
-    size = long_array(model.moments.weight)[F.col("cluster")]
-    return model.assign(points.rows).select("doc_id", "cluster", size.alias("cluster_size"))
+    size = f"{long_array(model.moments.weight if model.k else [0])}[cluster] AS cluster_size"
+    return model.assign(points.rows).selectExpr("doc_id", "cluster", size)
 
 
 def compare_clusterings(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -4,7 +4,8 @@ from itinera.plans.common_sql import POINTS, distance
 
 _PAIRS = f"""{POINTS},
 pairs AS (
-    SELECT a.doc_id, b.doc_id AS neighbour_id, {distance("a.vector", "b.vector")} AS distance FROM points a, points b)"""
+    SELECT a.doc_id, b.doc_id AS neighbour_id, {distance("a.vector", "b.vector")} AS distance
+    FROM points a, points b)"""
 
 NEAREST_NEIGHBOURS_SQL = f"""
 WITH {_PAIRS}

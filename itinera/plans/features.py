@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from itinera.functions.literals import one_row
 from itinera.operators.text import tfidf as weighting
 from itinera.operators.text.lsa import fit_embedding
 from itinera.operators.text.tfidf import TfidfModel, documents_of
@@ -22,7 +23,9 @@ def vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def estimate_k_range(spark: SparkSession, folder: str) -> DataFrame:
     """The shape of the document-term matrix, and the range of cluster counts worth trying."""
-    return weighting.cluster_count_range(read_documents(spark, folder))
+    shape = weighting.Shape.of(read_documents(spark, folder))
+    schema = ", ".join(f"{name} bigint" for name in (*shape._fields, "t", "min_k", "max_k"))
+    return one_row(spark, (*shape, *shape.cluster_counts()), schema)
 
 
 def tfidf(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,16 @@
 """What the queries of `reports` return, in DuckDB's SQL."""
 
-from itinera.plans.common_sql import AGENCIES, LEGS, PAYMENTS, POSTS_AND_SERVANTS, TICKETS, TRIPS, amount, label, present
+from itinera.plans.common_sql import (
+    AGENCIES,
+    LEGS,
+    PAYMENTS,
+    POSTS_AND_SERVANTS,
+    TICKETS,
+    TRIPS,
+    amount,
+    label,
+    present,
+)
 
 _TABLES = f"WITH {TRIPS}, {TICKETS}, {PAYMENTS}, {AGENCIES}"
 _PAID_BY = "FROM payments p JOIN agencies a ON a.codigo = p.payer JOIN trips v USING (process)"

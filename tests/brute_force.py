@@ -134,6 +134,7 @@ def calinski_harabasz(vectors: np.ndarray, labels: np.ndarray) -> float:
 
 def davies_bouldin(vectors: np.ndarray, labels: np.ndarray) -> float:
     centres = means(vectors, labels)
-    scatters = [distances([centre], vectors[labels == label]).mean() for centre, label in zip(centres, np.unique(labels))]
+    groups = [vectors[labels == label] for label in np.unique(labels)]
+    scatters = [distances([centre], group).mean() for centre, group in zip(centres, groups)]
     gaps = distances(centres, centres)
     return (np.add.outer(scatters, scatters) / np.where(gaps == 0, np.inf, gaps)).max(axis=1).mean()

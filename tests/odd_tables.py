@@ -29,7 +29,7 @@ TRIPS = [
     trip("0R-7", urgente="Sim", nome="Ângelo", cargo="NA", funcao="-1", valor_diarias="1.234,56", valor_devolucao="0"),
     trip("2022999999000041007244", urgente="SIM", justificativa_urgencia="2022", orgao_solicitante="x", funcao="Chefe"),
     trip("8", urgente="SIM", justificativa_urgencia="n/a", orgao_solicitante=None, cargo="Técnico"),
-    trip("9", urgente="SIM", justificativa_urgencia="NAN de", orgao_solicitante="012", nome_orgao_solicitante="órgão a"),
+    trip("9", urgente="SIM", justificativa_urgencia="NAN de", orgao_solicitante="012", nome_orgao_solicitante="órgão"),
     trip("10", orgao_solicitante="-1", nome_orgao_solicitante="", orgao_superior="-1", data_inicio="29/2/2024"),
     trip("11", orgao_superior="7", nome_orgao_superior="Sem informação", data_inicio="1/8/2022", motivo="é" * 1000),
     trip("12", motivo="é" * 1001, nome="Só aqui", nome_orgao_superior="Outro nome"),
@@ -75,8 +75,9 @@ PAYMENTS = [
 ]
 FEE_REQUESTS = [(1, 1, 20, 1), (1, 1, 20, 1), (3, 1, 150, 2), (2, 1, 30, 2), (4, 1, None, 3), (5, 5, -250, 1)]
 FEE_REQUESTS += [(6, None, 10, 1), (7, 17, 10, 1), (8, 999, 10, 1), (9, 13, 2_000_000_000, 1), (10, 15, 33, 1)]
-TEXTS = [None, "", "nan", "NA", " ", "a", ' aa "bb";\r\ncc\r', "Aa  bb\tbb ", "aa ação €", "justificativa_urgencia_viagem"]
+TEXTS = [None, "", "nan", "NA", " ", "a", ' aa "bb";\r\ncc\r', "Aa  bb\tbb ", "aa ação €"]
 TEXTS += ["aa bb bb"] * 3 + ["aa cc reuniao", "aa cc dd x_1 42", "#prazo\\", "reunioes curto"]
+TEXTS += ["justificativa_urgencia_viagem"]
 STOP_LISTS = [("de", "a"), ("Às", "a"), (" ", "b"), (None, "b"), ("Em bora", "b"), ("de", "b")]
 STOP_LISTS += [("missão", "dominio"), ("ver", "dominio"), ("", "dominio"), ("d'água\\", "dominio")]
 

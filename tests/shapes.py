@@ -21,4 +21,5 @@ def spirals(seed: int = 0) -> np.ndarray:
     """Two long, thin, intertwined chains, with noise between them and one remote outlier."""
     rng, turn = np.random.default_rng(seed), np.sqrt(np.linspace(4, 120, 200))
     arm = np.column_stack([turn * np.cos(turn), turn * np.sin(turn)])
-    return rng.permutation(np.vstack([arm, -arm, rng.uniform(-12, 12, (25, 2)), [[1e5, 0]]])) + rng.normal(0, 0.01, (426, 2))
+    points = rng.permutation(np.vstack([arm, -arm, rng.uniform(-12, 12, (25, 2)), [[1e5, 0]]]))
+    return points + rng.normal(0, 0.01, points.shape)

@@ -52,7 +52,8 @@ def test_bisecting_always_splits_the_loosest_cluster(spark, medium_folder, vecto
     assert len(split) == 41 and not split & set(paths)
     inertias = {path: brute_force.inertia(vectors[np.char.startswith(paths, path)]) for path in split | set(paths)}
     assert max(inertias[path] for path in paths) <= min(inertias[path] for path in split)
-    assert brute_force.inertia(vectors, labels) <= 1.05 * brute_force.typical_inertia(brute_force.bisecting, vectors, 42)
+    typical = brute_force.typical_inertia(brute_force.bisecting, vectors, 42)
+    assert brute_force.inertia(vectors, labels) <= 1.05 * typical
 
 
 def test_exact_and_approximate_ward_against_one_merge_at_a_time(spark, medium_folder, vectors, monkeypatch):

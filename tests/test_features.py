@@ -4,7 +4,7 @@ import pytest
 
 from itinera.operators.text import lsa
 from itinera.operators.text.lsa import LsaModel, fit_embedding
-from itinera.operators.text.tfidf import TfidfModel, cluster_count_range, vocabulary
+from itinera.operators.text.tfidf import Shape, TfidfModel, vocabulary
 from itinera.plans.evaluation import cluster_top_terms
 from itinera.plans.features import lsa_explained_variance, lsa_vectors, read_documents
 from tests import brute_force
@@ -20,7 +20,8 @@ def test_weights_worked_out_by_hand(spark):
     model = TfidfModel.fit(documents, shares=(0.5, 0.75))
     assert model.terms == ["bb", "cc"] and model.factors == pytest.approx([1.223144, 1.510826], abs=1e-6)
     weights = tuples(model.matrix(documents).selectExpr("doc_id", "term", "term_count", "round(weight, 6)"))
-    assert weights == [(0, "bb", 2, 1), (1, "bb", 1, 1), (2, "bb", 1, 0.629228), (2, "cc", 1, 0.777221), (3, "cc", 1, 1)]
+    mixed = [(2, "bb", 1, 0.629228), (2, "cc", 1, 0.777221)]
+    assert weights == [(0, "bb", 2, 1), (1, "bb", 1, 1), *mixed, (3, "cc", 1, 1)]
 
 
 def test_both_frequency_bounds_are_inclusive_and_exact(spark):
@@ -63,7 +64,7 @@ def test_a_corpus_without_terms(spark):
     embedding = fit_embedding(documents)
     assert (column(embedding.documents, "vector") == np.zeros((2, 50))).all() and embedding.explained_variance.isEmpty()
     assert embedding.model.tfidf.matrix(documents).isEmpty()
-    assert tuples(cluster_count_range(documents)) == [(2, 0, 0, None, None, None)]
+    assert embedding.shape == Shape.of(documents) == (2, 0, 0) and embedding.shape.cluster_counts() == (None,) * 3
 
 
 def test_top_terms_are_those_of_the_projected_centres(spark, medium_folder):

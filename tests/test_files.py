@@ -35,7 +35,8 @@ def test_delivered_files_are_read_as_a_plain_parser_reads_them(spark, medium_fol
 def test_scrambled_files_are_taken_in_once_with_every_record_accounted_for(spark, warehouse):
     # The files are made up for the test, out of the pieces that trouble a parser.
     rng = random.Random(5)
-    pieces = ["", "a", "é ", "NA", '"NA"', '""', '"x;y"', '"a""b"', '"l\r\nm\n"', 'a"b', '"a"b"', "\r", "\x85", '"', "\\"]
+    pieces = ["", "a", "é ", "NA", '"NA"', '""', '"x;y"', '"a""b"', '"l\r\nm\n"', 'a"b', '"a"b"']
+    pieces += ["\r", "\x85", '"', "\\"]
 
     def line() -> str:
         fields = rng.choices(pieces, k=rng.choice([0, 9, 10, 10, 10, 11]))
@@ -77,8 +78,8 @@ def test_a_split_csv_file_keeps_its_order(spark, configure, tmp_path):
 
 
 def test_the_corpus_file_loses_nothing(spark, tmp_path):
-    kept = [" a ", " ", '"', 'a""b', "x;y", "a\nb", "a\r\nb", "\r", "\n", "\\", '\\"', "#c", "ação", CORPUS_HEADER, "\t"]
-    kept += ["a\x00b", "palavra " * 20_000]
+    kept = [" a ", " ", '"', 'a""b', "x;y", "a\nb", "a\r\nb", "\r", "\n", "\\", '\\"', "#c", "ação", "\t"]
+    kept += [CORPUS_HEADER, "a\x00b", "palavra " * 20_000]
     write_corpus(frame(spark, text=[*kept, "€😀", "nan", "", None]).coalesce(1), str(tmp_path / "corpus"))
     assert tuples(read_corpus(spark, str(tmp_path / "corpus"))) == list(enumerate([*kept, "??"], start=1))
     [written] = (tmp_path / "corpus").glob("*.csv")

@@ -78,7 +78,8 @@ def test_a_stopped_load_carries_on_without_redoing_committed_stages(extracts, lo
     finished = warehouse.snapshot()
     assert all(finished.tables[name] == entry for name, entry in stopped.tables.items())
     for name in TABLES:
-        assert tuples(finished.read(name).drop("data_hora_criacao")) == tuples(loaded.read(name).drop("data_hora_criacao"))
+        restarted, unbroken = (tuples(source.read(name).drop("data_hora_criacao")) for source in (finished, loaded))
+        assert restarted == unbroken
     assert len({finished.read(name).first().data_hora_criacao for name in ("local", "pagamento")}) == 1
 
     load_extracts(extracts, warehouse, serial_ids=True)

@@ -49,7 +49,8 @@ def test_approximate_neighbours_have_true_distances_and_high_recall(spark, mediu
 def test_the_distance_curve(spark, neighbour):
     vectors = crowds()
     expected = np.sort(np.sort(brute_force.distances(vectors, vectors))[:, neighbour])
-    np.testing.assert_allclose(column(distance_curve(points_of(spark, vectors), neighbour), "distance", "rank"), expected)
+    curve = distance_curve(points_of(spark, vectors), neighbour)
+    np.testing.assert_allclose(column(curve, "distance", "rank"), expected)
 
 
 def test_a_single_point_has_no_distance_curve(spark):

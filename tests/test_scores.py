@@ -4,7 +4,6 @@ import pytest
 
 from itinera.operators.vectors import centres, profiles, silhouette
 from itinera.operators.vectors.kmeans import fit_kmeans_range
-from itinera.operators.vectors.points import Points
 from itinera.operators.vectors.scores import score_labelling
 from itinera.operators.vectors.selection import bend, score_models
 from itinera.plans import evaluation

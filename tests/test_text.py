@@ -48,7 +48,8 @@ def test_stop_words_go_whether_their_list_is_inlined_or_joined(spark, monkeypatc
 
 
 def test_no_dominant_phrase_is_lost_among_many_rare_ones(spark):
-    documents = spark.range(0, 20_000, 1, 5).selectExpr("IF(id % 200 = 0, 'just', IF(id < 99, 'nearly', string(id))) text")
+    text = "IF(id % 200 = 0, 'just', IF(id < 99, 'nearly', string(id))) AS text"
+    documents = spark.range(0, 20_000, 1, 5).selectExpr(text)
     assert tuples(dominant_phrases(documents)) == [("just", 100, 20_000)]
 
 

@@ -53,7 +53,8 @@ def test_a_corpus_of_nothing_but_noise_has_no_scores(spark, odd_folder, warehous
 
 
 @pytest.mark.parametrize(
-    ("query", "plain"), [(clustering.kmeans_sweep, brute_force.kmeans), (clustering.bisecting_sweep, brute_force.bisecting)]
+    ("query", "plain"),
+    [(clustering.kmeans_sweep, brute_force.kmeans), (clustering.bisecting_sweep, brute_force.bisecting)],
 )
 def test_a_sweep_covers_the_estimated_range(spark, small_folder, query, plain):
     rows, estimate = query(spark, small_folder).collect(), estimate_k_range(spark, small_folder).first()
@@ -68,7 +69,8 @@ def test_a_sweep_covers_the_estimated_range(spark, small_folder, query, plain):
 
 def test_recommended_settings_lie_on_their_curves(spark, small_folder):
     advice = clustering.choose_elbow_and_radius(spark, small_folder).first()
-    estimate, vectors = estimate_k_range(spark, small_folder).first(), column(lsa_vectors(spark, small_folder), "vector")
+    estimate = estimate_k_range(spark, small_folder).first()
+    vectors = column(lsa_vectors(spark, small_folder), "vector")
     nearest = np.sort(brute_force.distances(vectors, vectors))[:, 1]
     assert estimate.min_k < advice.k < estimate.max_k and 0 < advice.radius < nearest.max()
     assert advice.share_within_radius == pytest.approx((nearest <= advice.radius + 1e-12).mean())
