@@ -52,10 +52,9 @@ def quoted_list(values: Iterable[str]) -> str:
     return ", ".join(map(quoted, values))
 
 
-def is_missing(cell: str) -> str:
-    """True for null and for the missing spellings; never null itself."""
-    short = f"octet_length({cell}) <= {max(map(len, MISSING_SPELLINGS))}"
-    return f"(({short} AND {_position(cell, MISSING_SPELLINGS)} > 0) IS NOT FALSE)"
+def is_present(cell: str) -> str:
+    """False for null and for the missing spellings; never null itself."""
+    return f"({_position(cell, MISSING_SPELLINGS)} <=> 0)"
 
 
 def flag(cell: str, true_spelling: str) -> str:
@@ -67,13 +66,13 @@ def place(role: str) -> str:
     """The (cidade, estado, pais) of a role such as `origem_ida`. Abroad there is no state; city and country are due."""
     city, state, country = f"cidade_{role}", f"uf_{role}", f"pais_{role}"
     parts = f"named_struct('cidade', {city}, 'estado', {text(state)}, 'pais', {country})"
-    return f"IF({is_missing(city)} OR {is_missing(country)}, NULL, {parts})"
+    return f"IF({is_present(city)} AND {is_present(country)}, {parts}, NULL)"
 
 
 def timestamp(date_cell: str, time_cell: str) -> str:
     """A readable date and time as one wall-clock timestamp, whatever the session's zone; null if either is missing."""
     moment = f"try_cast(concat({_iso_date(date_cell)}, ' ', {time_cell}) AS timestamp_ntz)"
-    return f"IF({is_missing(date_cell)} OR {is_missing(time_cell)}, NULL, {moment})"
+    return f"IF({is_present(date_cell)} AND {is_present(time_cell)}, {moment}, NULL)"
 
 
 def text_up_to(max_length: int) -> Form:
@@ -101,7 +100,10 @@ def enum(usual_spellings: Mapping[str, str], ignoring: str = "") -> Form:
 
 
 def _position(cell: str, spellings: Iterable[str]) -> str:
-    """Where the cell is among `spellings`, from 1, or 0. This compiles to far less code than an `IN` list."""
+    """Where the cell is among `spellings`, from 1, or 0.
+
+    `IN` lists would make the code that Spark generates for a whole extract too long for the JVM to compile.
+    """
     return f"find_in_set({cell}, {quoted(','.join(spellings))})"
 
 
@@ -109,18 +111,14 @@ def _written_as(pattern: str) -> Callable[[str], str]:
     return lambda cell: rf"({cell} RLIKE r'^(?:{pattern})\z')"
 
 
-def _is_present(cell: str) -> str:
-    return f"(NOT {is_missing(cell)})"
-
-
 def _iso_date(cell: str) -> str:
     month = f"substring_index(substring_index({cell}, '/', 2), '/', -1)"
     return f"concat(substring_index({cell}, '/', -1), '-', {month}, '-', substring_index({cell}, '/', 1))"
 
 
-text = Form(_is_present, str)
+text = Form(is_present, str)
 # The name of a trip. Files pad it differently, so an all-digit id loses its leading zeros; it stays text.
-process_id = Form(_is_present, lambda cell: rf"regexp_extract({cell}, r'(?s)^(?:0+(?=\d++\z))?+(.*)', 1)")
+process_id = Form(is_present, lambda cell: rf"regexp_extract({cell}, r'(?s)^(?:0+(?=\d++\z))?+(.*)', 1)")
 code = Form(_written_as(CODE_PATTERN), lambda cell: f"try_cast({cell} AS int)")
 # An exact decimal from text such as `1234,56`. Thousands separators are not accepted.
 amount = Form(_written_as(AMOUNT_PATTERN), lambda cell: f"try_cast(replace({cell}, ',', '.') AS {AMOUNT_TYPE})")

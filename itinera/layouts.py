@@ -41,7 +41,7 @@ class Field:
     def value(self) -> str:
         """SQL for the typed value in a sound row."""
         value = self.kind.form.convert(self.name)
-        return value if self.required else f"IF({cells.is_missing(self.name)}, NULL, {value})"
+        return value if self.required else f"IF({cells.is_present(self.name)}, {value}, NULL)"
 
     @property
     def passes(self) -> str:
@@ -49,13 +49,13 @@ class Field:
         matches = self.kind.form.matches(self.name)
         if self.required:
             return f"({self.name} IS NOT NULL AND {matches})"
-        excused = [cells.is_missing(name) for name in (self.name, self.partner) if name]
+        excused = [f"NOT {cells.is_present(name)}" for name in (self.name, self.partner) if name]
         return f"({' OR '.join(excused)} OR {matches})"
 
     @property
     def broken_rule(self) -> str:
         """SQL for the name of the rule that the cell breaks, or null."""
-        rule = f"IF({cells.is_missing(self.name)}, 'missing', '{self.kind.rule}')" if self.kind.rule else "'missing'"
+        rule = f"IF({cells.is_present(self.name)}, '{self.kind.rule}', 'missing')" if self.kind.rule else "'missing'"
         return f"IF({self.passes}, NULL, {rule})"
 
 

@@ -25,7 +25,7 @@ MAX_TERMS = 2**18
 
 def documents_of(rows: DataFrame, column: str = "text") -> DataFrame:
     """The rows whose `column` is not missing, with that column named `text`."""
-    return rows.where(f"NOT {cells.is_missing(column)}").withColumnRenamed(column, "text")
+    return rows.where(cells.is_present(column)).withColumnRenamed(column, "text")
 
 
 def vocabulary(documents: DataFrame, n_documents: int, shares: tuple[float, float] = SHARES) -> DataFrame:

@@ -47,7 +47,7 @@ def with_servant(trip_extract: DataFrame) -> DataFrame:
 
     def linked(name: str) -> str:
         key = f"named_struct('nome', {name}, 'orgao_id', _agency)"
-        return f"IF(_agency IS NULL OR {cells.is_missing(name)}, NULL, {key})"
+        return f"IF(_agency IS NOT NULL AND {cells.is_present(name)}, {key}, NULL)"
 
     servant = f"""named_struct(
         'cpf', {cells.text("cpf")}, 'nome', {cells.text("nome")},

@@ -37,7 +37,7 @@ def read_corpus_texts(spark: SparkSession, path: str) -> DataFrame:
     """The `text` of each record of a corpus file or folder, without the missing ones."""
     # A fixed record separator keeps the parser from rewriting carriage returns inside quotes.
     records = spark.read.schema("text string").options(**DIALECT, multiLine=True, lineSep="\n").csv(path)
-    return records.where(f"NOT {cells.is_missing('text')}")
+    return records.where(cells.is_present("text"))
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
