@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from itinera.operators.text.tfidf import documents_of
 from itinera.operators.travel.tables import TravelTables
 from itinera.operators.vectors.dbscan import MIN_NEIGHBOURS, RADIUS
 from itinera.schema import TABLES
-from itinera.session import build_session
+from itinera.session import build_session, side_by_side
 from itinera.sources.csv_files import read_corpus, read_extract_csv
 from itinera.sources.jdbc import Database
 from itinera.sources.warehouse import Warehouse
@@ -32,17 +33,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the four extracts into ten linked tables; run again to carry on after a stop."""
-    paths = {layout: getattr(options, f"{layout.kind}s") for layout in _LOAD_ORDER}
-
-    def read(layout: Layout) -> DataFrame:
-        if options.format == "parquet":
-            return spark.read.parquet(paths[layout])
-        return read_extract_csv(spark, paths[layout], layout, multi_line=not options.no_line_breaks)
-
-    warehouse, extracts = Warehouse(spark, options.target), {layout: read(layout) for layout in paths}
+    reads = [partial(_extract, spark, options, layout) for layout in _LOAD_ORDER]
+    warehouse, extracts = Warehouse(spark, options.target), dict(zip(_LOAD_ORDER, side_by_side(spark, reads)))
     if options.write_rules:
         maintenance.enable_write_rules(warehouse)
-    tables = load_extracts(extracts, warehouse, label=" ".join(paths.values()), serial_ids=options.serial_ids)
+    label = " ".join([options.payments, options.tickets, options.legs, options.trips])
+    tables = load_extracts(extracts, warehouse, label=label, serial_ids=options.serial_ids)
     warehouse.read(FINDINGS_TABLE).where("violations > 0").show(100, truncate=False)
     return table_totals(tables)
 
@@ -64,8 +60,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _mine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn the justifications of urgent trips into a cleaned corpus with its word and phrase counts."""
-    read = spark.read.parquet
-    trips = read(options.trips) if options.format == "parquet" else read_extract_csv(spark, options.trips, TRIP)
+    read, trips = spark.read.parquet, _extract(spark, options, TRIP)
     stop_lists = read(options.stop_lists) if options.stop_lists else default_stop_lists(spark)
     lexicon = Lexicon(*map(read, options.lexicon)) if options.lexicon else None
     warehouse = Warehouse(spark, options.target)
@@ -95,6 +90,11 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return Warehouse(spark, options.warehouse).read(options.table)
 
 
+def _extract(spark: SparkSession, options: argparse.Namespace, layout: Layout) -> DataFrame:
+    path = getattr(options, f"{layout.kind}s")
+    return spark.read.parquet(path) if options.format == "parquet" else read_extract_csv(spark, path, layout)
+
+
 def _documents(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.format == "parquet":
         documents = documents_of(spark.read.parquet(options.corpus)).select("doc_id", "text")
@@ -120,7 +120,6 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load, *(f"{layout.kind}s" for layout in _LOAD_ORDER), "target")
     load.add_argument("--serial-ids", action="store_true", help="number rows 1 to n, at the cost of a sort per table")
     load.add_argument("--write-rules", action="store_true", help="zero negative amounts and null unknown places")
-    load.add_argument("--no-line-breaks", action="store_true", help="no CSV field holds one, so files can be split")
 
     command(_report, "warehouse").add_argument("--corrected", action="store_true", help="drop the classic counting")
     command(_export, "warehouse", "url")

@@ -52,8 +52,9 @@ def recommend_settings(documents: DataFrame, seed: int = SEED) -> DataFrame:
         return bend(small_table(spark, curve), "k", "inertia") if ks else (None, None)
 
     def knee() -> tuple:
-        # Twins would put the bend at 0, and a radius of 0 finds nothing but them.
-        found = bend(distance_curve(points).where("distance > 0"), "rank", "distance")
+        # Twins would put the bend at 0 and outliers near the very end, so it is sought in the nearer half of the rest.
+        apart = distance_curve(points).where("distance > 0")
+        found = bend(apart.where(f"rank <= {points.weight - apart.count() // 2}"), "rank", "distance")
         return (found.distance, found.rank / points.weight) if found else (None, None)
 
     by_inertia, by_density = side_by_side(spark, [elbow, knee])

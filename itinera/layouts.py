@@ -3,8 +3,6 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql.types import StringType, StructField, StructType
-
 from itinera.functions import cells
 from itinera.schema import MAX_TEXT_LENGTH, PAYMENT_TYPES, STATUSES, TRANSPORTS
 
@@ -79,10 +77,6 @@ class Layout:
     def names(self) -> list[str]:
         return [field.name for field in self.fields]
 
-    @property
-    def text_schema(self) -> StructType:
-        return StructType([StructField(name, StringType()) for name in self.names])
-
     @property
     def checked_fields(self) -> list[Field]:
         return [field for field in self.fields if field.required or field.kind.rule]

@@ -12,6 +12,7 @@ from itinera.operators.text.stopwords import merge_stop_lists
 from itinera.operators.vectors.points import with_valid_vector
 from itinera.plans.evaluation import CENTRES_TABLE, store_theme_centres
 from itinera.schema import TICKETS
+from itinera.session import side_by_side
 from itinera.sources.folder import read_extracts, read_table, stream_table
 from itinera.sources.warehouse import Warehouse
 from itinera.streaming import text, travel
@@ -28,10 +29,11 @@ def stream_extract_files(spark: SparkSession, folder: str, target: str | None =
 
 
 def stream_upsert_trips(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Keep the trips current while new and republished ones arrive."""
-    warehouse = Warehouse(spark, target)
-    travel.keep_trips_current(stream_table(spark, folder, TRIP.table), Sink(warehouse)).awaitTermination()
-    return warehouse.read(travel.CURRENT_TRIPS)
+    """Keep the trips current while new and republished ones arrive, and quarantine the unsound rows."""
+    sink, trips = Sink(Warehouse(spark, target)), stream_table(spark, folder, TRIP.table)
+    queries = travel.keep_trips_current(trips, sink), travel.quarantine_unsound_rows(trips, TRIP, sink)
+    side_by_side(spark, [query.awaitTermination for query in queries])
+    return sink.warehouse.read(travel.CURRENT_TRIPS)
 
 
 def stream_load_tickets(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -3,50 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itinera.functions import cells
-from itinera.layouts import Layout
-from itinera.operators.ranking import with_sequence
+from itinera.functions import cells, csv
+from itinera.layouts import Field, Layout
+from itinera.sources.csv_records import read_records
 from itinera.sources.scratch import staged
 
 # The dialect of all these files: Latin-1, separated by semicolons, with a header, and a doubled quote for a quote.
 DIALECT = {"encoding": "ISO-8859-1", "sep": ";", "header": True, "quote": '"', "escape": '"'}
+# These keep Spark from trimming values and from rewriting the line breaks inside them.
+VERBATIM = {"quoteAll": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}
 CORPUS_HEADER = "justificativa_urgencia_viagem"
 
 
-def read_extract_csv(spark: SparkSession, path: str, layout: Layout, multi_line: bool = True) -> DataFrame:
-    """Read the files at `path` by column position, numbering their records as `row_id` in order of file and line.
+def read_extract_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Read the files at `path` by column position, whatever their headers say. `row_id` ascends with file and line.
 
-    A record with too few or too many fields keeps its text in `malformed_record` and has no values, so the load
-    quarantines it. A quoted line break hides where records start, so each file is read by one task; for files known
-    to have none, `multi_line=False` lets Spark split them. The text is parsed once and kept as Parquet.
+    A record with too few or too many fields, or cut off inside quotes, keeps its text in `malformed_record` and has no
+    values, so the load quarantines it. The text is parsed once and kept as Parquet.
     """
-    reader = spark.read.schema(layout.text_schema.add("malformed_record", "string"))
-    records = reader.options(**DIALECT, multiLine=multi_line, columnNameOfCorruptRecord="malformed_record").csv(path)
-    values = (f"IF(malformed_record IS NULL, {name}, NULL) AS {name}" for name in layout.names)
-    return staged(_in_file_order(records, "row_id").selectExpr("row_id", *values, "malformed_record"))
+    split = read_records(spark, path).selectExpr("*", f"{csv.fields('record')} AS fields")
+    fits = f"size(fields) = {len(layout.fields)}"
+    judged = split.selectExpr("position", f"IF({fits}, fields, NULL) AS fields", f"IF({fits}, NULL, record) AS record")
+    columns = (f"{cells.text(f'fields[{n}]')} AS {name}" for n, name in enumerate(layout.names))
+    return staged(judged.selectExpr("position AS row_id", *columns, "record AS malformed_record"))
 
 
 def write_corpus(documents: DataFrame, path: str) -> None:
     """Write each non-empty `text` to the new folder `path`. Characters outside Latin-1 become `?`; all else is kept."""
     latin = F.regexp_replace("text", r"[^\x00-\xFF]", "?").alias(CORPUS_HEADER)
-    verbatim = {"quoteAll": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}
-    documents.where("text <> ''").select(latin).write.options(**DIALECT, **verbatim).csv(path)
+    documents.where("text <> ''").select(latin).write.options(**DIALECT, **VERBATIM).csv(path)
 
 
 def read_corpus_texts(spark: SparkSession, path: str) -> DataFrame:
-    """The `text` of each record of a corpus file or folder, without the missing ones."""
-    # A fixed record separator keeps the parser from rewriting carriage returns inside quotes.
-    records = spark.read.schema("text string").options(**DIALECT, multiLine=True, lineSep="\n").csv(path)
+    """Each `text` that `write_corpus` wrote, except those that read as missing. Its files are one task's worth each."""
+    records = spark.read.schema("text string").options(**DIALECT, **VERBATIM, multiLine=True).csv(path)
     return records.where(cells.is_present("text"))
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """The corpus as (doc_id, text), numbered in order of file and line."""
-    return _in_file_order(read_corpus_texts(spark, path), "doc_id").select("doc_id", "text")
-
-
-def _in_file_order(records: DataFrame, name: str) -> DataFrame:
-    # One task reads each block of a file from start to end, so the generated id ascends with the line.
-    position = ("_metadata.file_path AS _file", "_metadata.file_block_start AS _block")
-    located = records.selectExpr("*", *position).withColumn("_line", F.monotonically_increasing_id())
-    return with_sequence(staged(located), ["_file", "_block", "_line"], name).drop("_file", "_block", "_line")
+    """One-column corpus files of any size and origin as (doc_id, text), without the missing texts."""
+    rows = read_extract_csv(spark, path, Layout("corpus", (Field("text"),)))
+    if malformed := rows.where("malformed_record IS NOT NULL").first():
+        raise ValueError(f"The corpus must have one column, but not so at position {malformed.row_id} of {path}")
+    return rows.where("text IS NOT NULL").selectExpr("row_id AS doc_id", "text")

@@ -1,20 +1,11 @@
-"""Extract files that arrive as rows of a table or stream: (file_id, layout, content).
-
-Spark's CSV reader cannot read a column that holds many records, and does not notice a file that was cut off inside
-quotes. Two regular expressions do both inside the JVM.
-"""
+"""Extract files that arrive as rows of a table or stream: (file_id, layout, content)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itinera.functions import cells
+from itinera.functions import cells, csv
 from itinera.layouts import LAYOUTS, Layout
 
-# Quantifiers are possessive, so matching takes linear time and no stack however long a field is.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^;\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:;{_FIELD})*+)(?:\r?\n|\z)"
-
 
 def split_records(files: DataFrame) -> DataFrame:
     """One row per record after the header: file_id, layout, record_no, record, fields and `well_formed`.
@@ -23,19 +14,15 @@ def split_records(files: DataFrame) -> DataFrame:
     wrong or the file ends inside its quotes. `files` must hold each file once.
     """
     widths = "map(" + ", ".join(f"'{layout.kind}', {len(layout.fields)}" for layout in LAYOUTS) + ")"
-    lines = f"array_remove(regexp_extract_all(decode(content, 'ISO-8859-1'), r'{_RECORD}', 1), '')"
-    records = (
+    records = csv.records("decode(content, 'ISO-8859-1')")
+    return (
         known_files(files)
-        .selectExpr("file_id", "layout", f"posexplode({lines}) AS (record_no, record)")
+        .selectExpr("file_id", "layout", f"posexplode({records}) AS (record_no, record)")
         .where("record_no > 0")
-    )
-    # Every field is matched with the separator after it. A quote left open swallows the added last one.
-    fields = rf"regexp_extract_all(concat(record, ';'), r'\G({_FIELD});', 1) AS fields"
-    complete = "length(array_join(fields, ';')) = length(record)"
-    return (
-        records.repartition("file_id", "record_no")
-        .selectExpr("*", fields)
-        .selectExpr("*", f"size(fields) = {widths}[layout] AND {complete} AS well_formed")
+        # From here on, the records of one large file are spread over all tasks.
+        .repartition("file_id", "record_no")
+        .selectExpr("*", f"{csv.fields('record')} AS fields")
+        .selectExpr("*", f"size(fields) = {widths}[layout] AS well_formed")
     )
 
 
@@ -45,13 +32,10 @@ def known_files(files: DataFrame) -> DataFrame:
 
 
 def named_fields(records: DataFrame, layout: Layout) -> DataFrame:
-    """The well-formed records of one layout, with a string column per field: unquoted, untrimmed, null if missing."""
-    inside = rf"""replace(regexp_extract(field, r'^"({_INSIDE_QUOTES})"', 1), '""', '"')"""
-    after = rf"""regexp_replace(field, r'^"{_INSIDE_QUOTES}"', '')"""
-    unquoted = f"transform(fields, field -> concat({inside}, {after})) AS texts"
-    chosen = records.where(f"well_formed AND layout = '{layout.kind}'").selectExpr("file_id", "record_no", unquoted)
-    values = (f"{cells.text(f'texts[{position}]')} AS {name}" for position, name in enumerate(layout.names))
-    return chosen.selectExpr("file_id", "record_no", *values)
+    """The well-formed records of one layout, with a string column per field."""
+    chosen = records.where(f"well_formed AND layout = '{layout.kind}'")
+    columns = (f"{cells.text(f'fields[{position}]')} AS {name}" for position, name in enumerate(layout.names))
+    return chosen.selectExpr("file_id", "record_no", *columns)
 
 
 def malformed_records(records: DataFrame) -> DataFrame:

@@ -40,6 +40,10 @@ class Sink:
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.warehouse.root}/_streams/{name}").start()
 
+    def mirror(self, table: str, groups: DataFrame, key: Sequence[str]) -> StreamingQuery:
+        """Keep a streaming aggregation in a table, writing only the groups that each batch changes."""
+        return self.start(table, groups, lambda changed, change: change.upsert(table, changed, key), "update")
+
 
 def add_to_totals(change: Change, table: str, increments: DataFrame, key: Sequence[str]) -> None:
     """Add `increments` to a small table of sums, one row per `key`, in the same commit as the rows they stem from."""

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from itinera.functions.money import at_least_zero
 from itinera.jobs.intake import append_files
 from itinera.jobs.maintenance import TRACKED_TRIP_COLUMNS, apply_fees, winning_fee_requests
-from itinera.layouts import PAYMENT, TICKET, TRIP
+from itinera.layouts import PAYMENT, TICKET, Layout
 from itinera.operators.ranking import last_per_key
 from itinera.operators.travel import screening
 from itinera.operators.travel.records import PROCESS, sound_parts, trip_versions
@@ -43,21 +43,17 @@ def take_in_files(files: DataFrame, sink: Sink) -> StreamingQuery:
 
 
 def keep_trips_current(trip_extract: DataFrame, sink: Sink) -> StreamingQuery:
-    """Keep each process's last sound row and its number of `versions` in `current_trips`; quarantine unsound rows."""
+    """Keep each process's last sound row and its number of sound `versions`. A batch writes just the trips it has."""
+    versions = trip_versions(trip_extract).select("id_processo", "row_id", *TRACKED_TRIP_COLUMNS)
+    current = last_per_key(versions, ["id_processo"], "row_id", F.count("*").alias("versions"))
+    return sink.mirror(CURRENT_TRIPS, current, ["id_processo"])
 
-    def write(batch: DataFrame, change: Change) -> None:
-        versions = trip_versions(batch).selectExpr("id_processo", "row_id", *TRACKED_TRIP_COLUMNS, "1L AS versions")
-        change.create(CURRENT_TRIPS, versions.schema)
-        touched = change.read(CURRENT_TRIPS).join(versions.select("id_processo").distinct(), "id_processo", "left_semi")
-        merged = last_per_key(versions.unionByName(touched), ["id_processo"], "row_id", F.expr("sum(versions) AS seen"))
-        unsound = batch.where(f"NOT {TRIP.is_sound}").selectExpr("*", f"{PROCESS} AS process", "'unsound' AS reason")
-        writes = [
-            lambda: change.upsert(CURRENT_TRIPS, merged.withColumn("versions", F.col("seen")), ["id_processo"]),
-            lambda: change.append(TRIP.quarantine_table, unsound),
-        ]
-        side_by_side(change.spark, writes)
 
-    return sink.start(CURRENT_TRIPS, trip_extract, write)
+def quarantine_unsound_rows(extract: DataFrame, layout: Layout, sink: Sink) -> StreamingQuery:
+    """Append the rows that the other streams pass over to the extract's quarantine."""
+    unsound = extract.where(f"NOT {layout.is_sound}").selectExpr("*", f"{PROCESS} AS process", "'unsound' AS reason")
+    table = layout.quarantine_table
+    return sink.start(table, unsound, lambda rows, change: change.append(table, rows))
 
 
 def load_tickets(ticket_extract: DataFrame, trip_extract: DataFrame, sink: Sink) -> StreamingQuery:
@@ -88,7 +84,7 @@ def total_agency_spend(payment_extract: DataFrame, sink: Sink) -> StreamingQuery
         F.sum(at_least_zero("valor")).alias("total_valor"),
     )
     totals = sound_parts(payment_extract, PAYMENT).groupBy(*key).agg(*measures)
-    return sink.start(AGENCY_SPEND, totals, lambda changed, change: change.upsert(AGENCY_SPEND, changed, key), "update")
+    return sink.mirror(AGENCY_SPEND, totals, key)
 
 
 def total_urgent_spend(trip_extract: DataFrame, payment_extract: DataFrame, sink: Sink) -> StreamingQuery:

@@ -8,7 +8,8 @@ import pytest
 from itinera.jobs import intake
 from itinera.layouts import LAYOUTS, PAYMENT
 from itinera.plans.loading import read_extract_files
-from itinera.sources.csv_files import CORPUS_HEADER, read_corpus, read_extract_csv, write_corpus
+from itinera.sources.csv_files import CORPUS_HEADER, read_corpus, read_corpus_texts, read_extract_csv, write_corpus
+from itinera.sources.csv_records import LINES_PER_FILE
 from itinera.sources.jdbc import Database
 from tests import brute_force
 from tests.rows import frame, tuples
@@ -32,18 +33,22 @@ def test_delivered_files_are_read_as_a_plain_parser_reads_them(spark, medium_fol
     assert set(fields) == expected and len(fields) == len(expected) > 0
 
 
-def test_scrambled_files_are_taken_in_once_with_every_record_accounted_for(spark, warehouse):
-    # The files are made up for the test, out of the pieces that trouble a parser.
+def scrambled_files(count: int, max_lines: int) -> list[str]:
+    """Files that are made up for the tests, out of the pieces that trouble a parser."""
     rng = random.Random(5)
     pieces = ["", "a", "é ", "NA", '"NA"', '""', '"x;y"', '"a""b"', '"l\r\nm\n"', 'a"b', '"a"b"']
-    pieces += ["\r", "\x85", '"', "\\"]
+    pieces += ["\rx", "\x85", '"', "\\", '"\n\n;\n"']
 
     def line() -> str:
         fields = rng.choices(pieces, k=rng.choice([0, 9, 10, 10, 10, 11]))
         return ";".join(fields) + rng.choice(["\n", "\r\n", ""])
 
-    contents = ["".join(line() for _ in range(rng.randrange(6))) for _ in range(400)]
-    contents += ['h\n"' + 'ab""\n' * 50_000 + '"' + ";" * 9, "h\n" + ";" * 10 + '"cut', "h\n" + ";" * 9 + '"cut""']
+    contents = ["".join(line() for _ in range(rng.randrange(max_lines))) for _ in range(count)]
+    return [*contents, "\n\r\nh\n" + ";" * 10 + '"cut', "h\n" + ";" * 9 + '"cut""']
+
+
+def test_scrambled_files_are_taken_in_once_with_every_record_accounted_for(spark, warehouse):
+    contents = [*scrambled_files(400, 6), 'h\n"' + 'ab""\n' * 50_000 + '"' + ";" * 9]
     files = [{"file_id": n, "layout": "payment", "content": text.encode("latin-1")} for n, text in enumerate(contents)]
     delivered = [*files, *files[:5], {"file_id": -1, "layout": "other", "content": b"h\nx"}]
     for _ in range(2):
@@ -57,31 +62,36 @@ def test_scrambled_files_are_taken_in_once_with_every_record_accounted_for(spark
     assert warehouse.read(intake.MALFORMED_TABLE).count() == sum(entry[3] for entry in log)
 
 
-def test_extract_csv_is_read_by_position_in_file_order(spark, tmp_path):
-    rest = ";" * 8
-    (tmp_path / "b.csv").write_bytes(f'Cabeçalho\r\n3;" ""q"";\nx"{rest}\r\nshort;row\r\n'.encode("latin-1"))
-    (tmp_path / "a.csv").write_bytes(f"other ;header\n1;Órgão{rest}\n\n2;{rest}\n".encode("latin-1"))
-    rows = read_extract_csv(spark, str(tmp_path), PAYMENT)
-    assert tuples(rows.selectExpr("row_id", "id_processo", "pcdp", "malformed_record IS NOT NULL")) == [
-        (1, "1", "Órgão", False),
-        (2, "2", None, False),
-        (3, "3", ' "q";\nx', False),
-        (4, None, None, True),
+@pytest.mark.parametrize("block_bytes", ["150", "128MB"])
+def test_extract_files_are_read_alike_however_they_are_cut_into_blocks(spark, configure, tmp_path, block_bytes):
+    configure("spark.sql.files.maxPartitionBytes", block_bytes)
+    contents = [*scrambled_files(6, 120), 'h\n"' + 'ab""\n' * 200 + '"' + ";" * 9]
+    for number, text in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode("latin-1"))
+    expected = [
+        [None if value in brute_force.MISSING else value for value in record] if len(record or ()) == 10 else None
+        for text in contents
+        for record in brute_force.csv_records(text)[1:]
     ]
+    rows = tuples(read_extract_csv(spark, str(tmp_path), PAYMENT))
+    assert [values if malformed is None else None for _, *values, malformed in rows] == expected
+    assert rows[-1][0] == (len(contents) - 1) * LINES_PER_FILE + 2
 
 
-def test_a_split_csv_file_keeps_its_order(spark, configure, tmp_path):
-    configure("spark.sql.files.maxPartitionBytes", "2000")
-    (tmp_path / "a.csv").write_text("header\n" + "".join(f"{n};;;;;;;;;\n" for n in range(1, 1001)))
-    rows = read_extract_csv(spark, str(tmp_path), PAYMENT, multi_line=False)
-    assert tuples(rows.select("row_id", "id_processo")) == [(n, str(n)) for n in range(1, 1001)]
+def test_a_corpus_from_elsewhere_may_be_unquoted_but_must_have_one_column(spark, tmp_path):
+    (tmp_path / "good.csv").write_bytes(b"texto\r\nprazo curto\r\nnan\r\nreuniao\r\n")
+    assert tuples(read_corpus(spark, str(tmp_path / "good.csv"))) == [(2, "prazo curto"), (4, "reuniao")]
+    (tmp_path / "bad.csv").write_bytes(b"id;texto\n1;prazo\n")
+    with pytest.raises(ValueError, match="one column"):
+        read_corpus(spark, str(tmp_path / "bad.csv"))
 
 
 def test_the_corpus_file_loses_nothing(spark, tmp_path):
     kept = [" a ", " ", '"', 'a""b', "x;y", "a\nb", "a\r\nb", "\r", "\n", "\\", '\\"', "#c", "ação", "\t"]
     kept += [CORPUS_HEADER, "a\x00b", "palavra " * 20_000]
     write_corpus(frame(spark, text=[*kept, "€😀", "nan", "", None]).coalesce(1), str(tmp_path / "corpus"))
-    assert tuples(read_corpus(spark, str(tmp_path / "corpus"))) == list(enumerate([*kept, "??"], start=1))
+    assert [text for _, text in tuples(read_corpus(spark, str(tmp_path / "corpus")))] == [*kept, "??"]
+    assert [row.text for row in read_corpus_texts(spark, str(tmp_path / "corpus")).collect()] == [*kept, "??"]
     [written] = (tmp_path / "corpus").glob("*.csv")
     assert written.read_bytes().splitlines()[0].strip(b'"') == CORPUS_HEADER.encode()
     assert "ação".encode("latin-1") in written.read_bytes()
