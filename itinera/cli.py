@@ -14,6 +14,7 @@ from itinera.operators.sampling import SEED, exact_samples
 from itinera.operators.text.cleaning import Lexicon
 from itinera.operators.text.stopwords import default_stop_lists
 from itinera.operators.text.tfidf import documents_of
+from itinera.operators.travel import views
 from itinera.operators.travel.tables import TravelTables
 from itinera.operators.vectors.dbscan import MIN_NEIGHBOURS, RADIUS
 from itinera.schema import TABLES
@@ -43,6 +44,30 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return table_totals(tables)
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge a later trip extract into the loaded trips."""
+    warehouse, delivery = Warehouse(spark, options.warehouse), _extract(spark, options, TRIP)
+    if options.format == "csv":
+        # Positions start anew in every file, and a later delivery has to come after all that is stored.
+        last_stored = warehouse.read("viagem").selectExpr("coalesce(max(row_id), 0)").first()[0]
+        delivery = delivery.withColumn("row_id", delivery.row_id + last_stored)
+    return maintenance.merge_trips(warehouse, delivery).groupBy("outcome").count()
+
+
+def _delete(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Delete the trips that a Parquet table names in id_processo, with their tickets, legs and payments."""
+    warehouse = Warehouse(spark, options.warehouse)
+    maintenance.delete_trips(warehouse, spark.read.parquet(options.requests))
+    return table_totals(TravelTables(warehouse.snapshot().read))
+
+
+def _fees(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Set service fees by a Parquet table of (request_id, id_passagem, percentual, requested_at)."""
+    warehouse = Warehouse(spark, options.warehouse)
+    maintenance.set_service_fees(warehouse, spark.read.parquet(options.requests))
+    return warehouse.read("passagem").selectExpr("count(*) AS tickets", "sum(taxa_servico) AS total_fees")
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish the five standard reports on the loaded tables."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -85,9 +110,20 @@ def _sweep(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return tuning.sweep_cluster_counts(_documents(spark, options), options.method, options.seed)
 
 
-def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Print the first rows of a stored table."""
-    return Warehouse(spark, options.warehouse).read(options.table)
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a Spark SQL query over the stored tables, the two trip detail views and the payment lookup."""
+    stored = Warehouse(spark, options.warehouse).snapshot()
+    stored.register_views()
+    tables = TravelTables(stored.read)
+    routines = {
+        views.CLASSIC_DETAILS_VIEW: partial(views.register_trip_details, classic=True),
+        views.DETAILS_VIEW: views.register_trip_details,
+        views.PAYMENTS_FUNCTION: views.register_trip_payments,
+    }
+    for name, register in routines.items():
+        if name in options.query.lower():
+            register(tables)
+    return spark.sql(options.query)
 
 
 def _extract(spark: SparkSession, options: argparse.Namespace, layout: Layout) -> DataFrame:
@@ -123,7 +159,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_report, "warehouse").add_argument("--corrected", action="store_true", help="drop the classic counting")
     command(_export, "warehouse", "url")
-    command(_show, "warehouse", "table")
+    command(_sql, "warehouse", "query")
+    merge = command(_merge, "trips", "warehouse")
+    command(_delete, "requests", "warehouse")
+    command(_fees, "requests", "warehouse")
 
     mine = command(_mine, "trips", "target")
     mine.add_argument("--stop-lists", help="a Parquet table of (word, list_name)")
@@ -139,6 +178,6 @@ def _parser() -> argparse.ArgumentParser:
     for clustering in (find, sweep):
         clustering.add_argument("--sample", type=int, help="use only this many random documents")
         clustering.add_argument("--seed", type=int, default=SEED)
-    for reader in (load, mine, find, sweep):
+    for reader in (load, merge, mine, find, sweep):
         reader.add_argument("--format", choices=["csv", "parquet"], default="csv")
     return parser

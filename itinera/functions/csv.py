@@ -5,8 +5,6 @@ quote. Spark's own parser cannot read a column that holds many records, cannot s
 quoted line breaks, and does not notice a file that was cut off inside quotes.
 """
 
-from itinera.functions import cells
-
 # Quantifiers are possessive, so matching takes linear time and no stack however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _BARE = r"(?:[^;\r\n]++|\r(?!\n))*+"

@@ -66,7 +66,7 @@ def domain_findings(rows: DataFrame, table: Table) -> DataFrame:
     rules = {}
     for column in table.attributes:
         if column.required:
-            rules[column.name, "not_null"] = f"{column.name} IS NULL"
+            rules[column.name, "not_null"] = f"{column.name} IS NULL AND NOT {column.null_excused}"
         if column.members:
             rules[column.name, "enum"] = f"{column.name} NOT IN ({cells.quoted_list(column.members)})"
         if column.max_length:

@@ -52,6 +52,11 @@ def rejected_rows(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NOT NULL").drop("viagem_id")
 
 
+def unsound_rows(extract: DataFrame, layout: Layout) -> DataFrame:
+    """Those of the `rejected_rows` that can be told without looking at other rows. Works on streams."""
+    return extract.where(f"NOT {layout.is_sound}").selectExpr("*", f"{PROCESS} AS process", "'unsound' AS reason")
+
+
 def split(extract: DataFrame, layout: Layout, processes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The `accepted_rows` and the `rejected_rows`. If screening takes a shuffle, it is done once for both."""
     screened = screen(extract, layout, processes)

@@ -15,8 +15,9 @@ MAX_SHARED_CENTRES = 8192
 
 def cluster_centres(rows: DataFrame) -> DataFrame:
     """(cluster, cluster_size, centre): the mean `vector` of each `cluster`. That of equal vectors is exact."""
+    # Before a plain `posexplode`, Spark adds a filter for empty arrays, and so computes `vector` twice.
     return (
-        rows.selectExpr("cluster", "posexplode(vector) AS (axis, x)")
+        rows.selectExpr("cluster", "posexplode_outer(vector) AS (axis, x)")
         .groupBy("cluster", "axis")
         .agg(F.expr("count(*) AS size"), F.expr("IF(min(x) = max(x), min(x), avg(x)) AS x"))
         .groupBy("cluster")

@@ -6,17 +6,17 @@ can be all. The approximate search caps the visits instead.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itinera.functions.literals import long_array
-from itinera.operators.blocks import Block, Columns, as_block, as_matrix, declaration, fold, grouped_lists, row_slices
+from itinera.operators.blocks import Block, Columns, as_block, fold, grouped_lists, row_slices
 from itinera.operators.ranking import top_k_per_group, with_sequence
 from itinera.operators.sampling import SEED
-from itinera.operators.vectors.cells import Cells, sample_pivots, visit_cells
+from itinera.operators.vectors.cells import Cells, route_from_home, sample_pivots, visit_cells, wide_cells
 from itinera.operators.vectors.clustering import moments_under
 from itinera.operators.vectors.distances import Ruler, smallest_per_row, where
 from itinera.operators.vectors.points import FINGERPRINT, Points, draw
@@ -24,10 +24,10 @@ from itinera.sources.scratch import checkpointed
 
 NEIGHBOURS = 99
 
-# The least mean number of points per cell. An exact search may visit every cell, so it wants them large.
-EXACT_CELL_SIZE, APPROXIMATE_CELL_SIZE = 1024, 128
-# A point takes its radius from at most about this many points of its cell, and lists are merged for this many at once.
-GROUP_SIZE = 2048
+# The least mean number of points per cell of the approximate search.
+APPROXIMATE_CELL_SIZE = 128
+# One task merges the lists of about this many points at once.
+MERGE_GROUP_SIZE = 2048
 # The number of points, with and without twins, on which the approximate search measures its recall.
 TRIAL_POINTS = 256
 
@@ -66,75 +66,76 @@ def _neighbour_lists(points: Points, members: DataFrame, k: int, recall: float |
     if not points.count:
         return members.sparkSession.createDataFrame([], _LISTS)
     if recall is None:
-        pivots = sample_pivots(points, EXACT_CELL_SIZE, seed=seed)
-        # A crowd close around a pivot gets a ring of its own, which the isolated points can then pass by.
-        cells, max_pivots = Cells.measure(members, pivots, edges=(np.sqrt(pivots.var(axis=0).sum()) / 8,)), None
+        cells, max_pivots = wide_cells(members, points, seed), None
     else:
         cells = Cells.measure(members, _centred(points, sample_pivots(points, APPROXIMATE_CELL_SIZE, seed=seed)))
         max_pivots = _pivots_for_recall(points, members, cells, k, recall, seed)
-    routed = checkpointed(_route(members, cells, k, max_pivots))
-
-    def nearest_in_tile(visitors: Block, hosts: Block, ruler: Ruler) -> Columns:
-        squares, slack = ruler.squares(visitors.vector)
-        limits = visitors.radius[:, None] ** 2
-        crowded = np.count_nonzero(squares <= limits, axis=1) > k
-        if crowded.any():
-            limits[crowded] = np.partition(squares[crowded], k - 1, axis=1)[:, [k - 1]]
-        rows, columns = where(squares <= limits + slack)
-        return _best_lists(visitors.id[rows], hosts.id[columns], ruler.exact(visitors.vector, rows, columns), k)
+    routed = route_from_home(members, cells, partial(_route, cells=cells, k=k, max_pivots=max_pivots))
+    visitors, hosts = routed.select("id", "vector", "radius", "visits"), routed.select("cell", "id", "vector")
+    candidates = visit_cells(cells, visitors, hosts, partial(_candidates_in_tile, k=k), _LISTS)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = []
-        for batch in batches:
-            lists = pa.concat_batches([*best, batch.select(["id", "neighbour_ids", "distances"])])
-            ids = np.repeat(lists["id"].to_numpy(), lists["distances"].value_lengths().to_numpy())
-            entries = (lists[name].flatten().to_numpy() for name in ("neighbour_ids", "distances"))
-            best = [pa.record_batch(_best_lists(ids, *entries, k), schema=lists.schema)]
-        yield from best
+        yield pa.record_batch(_merged_lists(batches, k))
+
+    groups = max(points.count // MERGE_GROUP_SIZE, members.sparkSession.sparkContext.defaultParallelism)
+    return candidates.withColumn("group", F.pmod(F.xxhash64("id"), groups)).groupBy("group").applyInArrow(merge, _LISTS)
+
+
+def _route(block: Block, cells: Cells, k: int, max_pivots: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Give each searching point a radius that holds at least `k` members, and the cells within it."""
+    searching, radii = np.flatnonzero(block.searches), np.full(len(block.id), np.inf)
+    if not len(searching):
+        return radii, searching, searching
+    vectors = block.vector[searching]
+    if len(block.id) >= k:
+        radii[searching] = _kth_distance(vectors, Ruler(block.vector), k)
+    elif max_pivots is not None:
+        max_pivots = max(max_pivots, _pivots_holding(cells, vectors, k))
+    rows, visited, _ = cells.in_reach(vectors, radii[searching], max_pivots)
+    return radii, searching[rows], visited
+
+
+def _candidates_in_tile(visitors: Block, members: Block, ruler: Ruler, k: int) -> Columns:
+    """Each visitor's nearest `k` members within its radius, and any that tie with the last, in no order."""
+    squares, slack = ruler.squares(visitors.vector)
+    limits = visitors.radius[:, None] ** 2
+    rows, columns = where(squares <= limits + slack)
+    crowded = np.bincount(rows, minlength=len(limits)) > k
+    if crowded.any():
+        limits[crowded] = np.partition(squares[crowded], k - 1, axis=1)[:, [k - 1]]
+        rows, columns = where(squares <= limits + slack)
+    return _as_lists(visitors.id, rows, members.id[columns], ruler.exact(visitors.vector, rows, columns))
+
+
+def _merged_lists(batches: Iterator[pa.RecordBatch], k: int) -> Columns:
+    """The best `k` of all candidates of each point. Only one batch and the best so far are held at a time."""
+    ids, neighbour_ids, distances = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0)
+    for batch in batches:
+        ids = np.append(ids, np.repeat(batch["id"].to_numpy(), batch["distances"].value_lengths().to_numpy()))
+        neighbour_ids = np.append(neighbour_ids, batch["neighbour_ids"].flatten().to_numpy())
+        distances = np.append(distances, batch["distances"].flatten().to_numpy())
+        order = np.argsort(ids, kind="stable")
+        per_point = np.split(order, np.flatnonzero(ids[order[1:]] != ids[order[:-1]]) + 1)
+        kept = np.concatenate([own[_up_to_kth(distances[own], k)] for own in per_point])
+        ids, neighbour_ids, distances = ids[kept], neighbour_ids[kept], distances[kept]
+    best = smallest_per_row(ids, distances, neighbour_ids, k)
+    return _as_lists(*np.unique(ids[best], return_inverse=True), neighbour_ids[best], distances[best])
 
-    visitors, hosts = routed.select("id", "vector", "radius", "visits"), routed.select("cell", "id", "vector")
-    partial = visit_cells(cells, visitors, hosts, nearest_in_tile, _LISTS)
-    groups = max(points.count // GROUP_SIZE, members.sparkSession.sparkContext.defaultParallelism)
-    return partial.withColumn("group", F.pmod(F.xxhash64("id"), groups)).groupBy("group").applyInArrow(merge, _LISTS)
 
+def _up_to_kth(values: np.ndarray, k: int) -> np.ndarray:
+    return values <= (np.partition(values, k - 1)[k - 1] if len(values) > k else np.inf)
 
-def _best_lists(ids: np.ndarray, neighbour_ids: np.ndarray, distances: np.ndarray, k: int) -> Columns:
-    best = smallest_per_row(ids, distances, neighbour_ids, k)
-    owners, rows = np.unique(ids[best], return_inverse=True)
+
+def _as_lists(ids: np.ndarray, rows: np.ndarray, neighbour_ids: np.ndarray, distances: np.ndarray) -> Columns:
+    """Entries that are sorted by row as one pair of lists per row that has any."""
+    used, rows = np.unique(rows, return_inverse=True)
     return {
-        "id": owners,
-        "neighbour_ids": grouped_lists(rows, neighbour_ids[best], len(owners)),
-        "distances": grouped_lists(rows, distances[best], len(owners)),
+        "id": ids[used],
+        "neighbour_ids": grouped_lists(rows, neighbour_ids, len(used)),
+        "distances": grouped_lists(rows, distances, len(used)),
     }
 
 
-def _route(members: DataFrame, cells: Cells, k: int, max_pivots: int | None) -> DataFrame:
-    """Add each member's `cell`, a `radius` that holds at least `k` members and the cells it `visits` if it searches."""
-
-    @F.arrow_udf("bigint")
-    def cell_of(vectors: pa.Array) -> pa.Array:
-        return pa.array(cells.rings.locate(as_matrix(vectors))[0])
-
-    def route(group: pa.Table) -> pa.Table:
-        block = as_block(group)
-        searching = np.flatnonzero(block.searches)
-        radii, rows, visits = np.full(len(group), np.inf), searching, searching
-        if len(searching):
-            vectors, cap = block.vector[searching], max_pivots
-            if len(group) >= k:
-                radii[searching] = _kth_distance(vectors, Ruler(block.vector), k)
-            elif cap is not None:
-                cap = max(cap, _pivots_holding(cells, vectors, k))
-            rows, visits, _ = cells.in_reach(vectors, radii[searching], cap)
-        routes = grouped_lists(searching[rows], visits, len(group))
-        return group.drop_columns("part").append_column("radius", pa.array(radii)).append_column("visits", routes)
-
-    located = members.withColumn("cell", cell_of("vector"))
-    part = F.expr(f"pmod(xxhash64(id), {long_array(cells.sizes // GROUP_SIZE + 1)}[int(cell)])")
-    schema = f"{declaration(located)}, radius double, visits array<bigint>"
-    return located.withColumn("part", part).groupBy("cell", "part").applyInArrow(route, schema)
-
-
 def _kth_distance(vectors: np.ndarray, ruler: Ruler, k: int) -> np.ndarray:
     """An upper bound on each vector's distance to its `k`-th nearest target."""
     pieces = (ruler.squares(vectors[rows]) for rows in row_slices(len(vectors), len(ruler.targets)))

@@ -46,11 +46,16 @@ LOAD_TIME = "load time"
 
 @dataclass(frozen=True)
 class Attribute:
-    """A stored column. `default` is SQL or `LOAD_TIME`; `target` names the table whose key a foreign key holds."""
+    """A stored column.
+
+    `default` is SQL or `LOAD_TIME`, and `target` names the table whose key a foreign key holds. A `required` column may
+    still be null in the rows for which the SQL in `null_excused` is true.
+    """
 
     name: str
     type: str
     required: bool = False
+    null_excused: str = "false"
     unique: bool = False
     default: str = "NULL"
     target: str | None = None
@@ -94,9 +99,9 @@ PLACES = Table(
     (
         _ID,
         CREATED_AT,
-        Attribute("cidade", "string", required=True),
+        Attribute("cidade", "string", required=True, null_excused="changed"),
         Attribute("estado", "string"),
-        Attribute("pais", "string", required=True),
+        Attribute("pais", "string", required=True, null_excused="changed"),
         _CHANGED,
     ),
 )

@@ -39,6 +39,8 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The table's rows, with its upserts applied."""
+        if name not in self.tables:
+            raise KeyError(f"{self.root} has no table {name}, only {sorted(self.tables)}")
         entry = self.tables[name]
         rows = self._scan(entry, entry["folders"])
         if not entry["upserts"]:
@@ -47,6 +49,11 @@ class Snapshot:
         replaced = newest.select(F.struct(*entry["key"]).alias("_key"))
         return rows.join(replaced, F.struct(*entry["key"]) == F.col("_key"), "left_anti").unionByName(newest)
 
+    def register_views(self) -> None:
+        """Make every table available to Spark SQL under its name."""
+        for name in (name for name, entry in self.tables.items() if "schema" in entry):
+            self.read(name).createOrReplaceTempView(name)
+
     def paths(self, name: str) -> list[str]:
         """Where the files of a table or export lie, for other tools. Upserts are not among them."""
         return [f"{self.root}/{folder}" for folder in self.tables[name]["folders"]]
@@ -112,8 +119,10 @@ class Change(Snapshot):
         return following
 
     def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
+        """`rows` with the table's columns and types; a column that they lack is null."""
+        given = {column: f"`{column}`" for column in rows.columns}
+        types = {f.name: f.dataType.simpleString() for f in StructType.fromJson(self.tables[name]["schema"])}
+        return rows.selectExpr(*(f"CAST({given.get(c, 'NULL')} AS {kind}) AS `{c}`" for c, kind in types.items()))
 
     def _write(self, name: str, write: Callable[[str], None]) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"

@@ -14,7 +14,7 @@ from itinera.jobs.maintenance import TRACKED_TRIP_COLUMNS, apply_fees, winning_f
 from itinera.layouts import PAYMENT, TICKET, Layout
 from itinera.operators.ranking import last_per_key
 from itinera.operators.travel import screening
-from itinera.operators.travel.records import PROCESS, sound_parts, trip_versions
+from itinera.operators.travel.records import sound_parts, trip_versions
 from itinera.operators.travel.storage import with_write_rules
 from itinera.schema import TICKETS
 from itinera.session import side_by_side
@@ -51,9 +51,8 @@ def keep_trips_current(trip_extract: DataFrame, sink: Sink) -> StreamingQuery:
 
 def quarantine_unsound_rows(extract: DataFrame, layout: Layout, sink: Sink) -> StreamingQuery:
     """Append the rows that the other streams pass over to the extract's quarantine."""
-    unsound = extract.where(f"NOT {layout.is_sound}").selectExpr("*", f"{PROCESS} AS process", "'unsound' AS reason")
     table = layout.quarantine_table
-    return sink.start(table, unsound, lambda rows, change: change.append(table, rows))
+    return sink.start(table, screening.unsound_rows(extract, layout), lambda rows, change: change.append(table, rows))
 
 
 def load_tickets(ticket_extract: DataFrame, trip_extract: DataFrame, sink: Sink) -> StreamingQuery:

@@ -73,9 +73,10 @@ def small_tiles(monkeypatch) -> None:
     for name, value in {
         "tiles.MIN_SIDE": 40,
         "tiles.MAX_SIDE": 40,
-        "neighbours.EXACT_CELL_SIZE": 12,
+        "cells.WIDE_CELL_SIZE": 12,
         "neighbours.APPROXIMATE_CELL_SIZE": 12,
-        "neighbours.GROUP_SIZE": 30,
+        "cells.GROUP_SIZE": 30,
+        "ward.MAX_UNINDEXED": 120,
         "dbscan.CELL_SIZE": 12,
     }.items():
         monkeypatch.setattr(f"itinera.operators.vectors.{name}", value)

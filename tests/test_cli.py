@@ -10,9 +10,10 @@ from itinera.jobs.load import table_totals
 from itinera.jobs.mining import CORPUS_FILE
 from itinera.operators.travel.tables import TravelTables
 from itinera.plans.loading_sql import TABLE_TOTALS_SQL
+from itinera.plans.maintenance_sql import ROWS_AFTER_DELETION_SQL
 from itinera.plans.reports_sql import SPEND_PER_TICKET_SQL
 from itinera.sources.jdbc import Database
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, run_sql
 from tests.rows import tuples
 
 
@@ -27,7 +28,7 @@ def files(small_folder, tmp_path) -> list[str]:
     return list(map(str, paths))
 
 
-def test_load_report_and_export(spark, small_folder, files, warehouse):
+def test_load_report_export_and_maintain(spark, small_folder, files, warehouse, capsys):
     main(["load", *files, warehouse.root])
     assert_matches_sql(table_totals(TravelTables(warehouse.read)), TABLE_TOTALS_SQL, small_folder)
     main(["report", warehouse.root])
@@ -36,11 +37,19 @@ def test_load_report_and_export(spark, small_folder, files, warehouse):
     main(["export", warehouse.root, url])
     assert tuples(Database(spark, url).read("viagem", trips.columns, "id")) == tuples(trips)
 
+    main(["merge", files[-1], warehouse.root])
+    assert f"|unchanged|{trips.count():5}|" in capsys.readouterr().out
+    main(["fees", f"{small_folder}/fee_requests.parquet", warehouse.root])
+    main(["delete", f"{small_folder}/delete_requests.parquet", warehouse.root])
+    main(["sql", warehouse.root, "SELECT count(*) AS remaining FROM viagens_servidores_corrigida"])
+    remaining = run_sql(ROWS_AFTER_DELETION_SQL, small_folder)["table_name"].to_pylist().count("passagem")
+    assert f"|remaining|\n+---------+\n|{remaining:9}|" in capsys.readouterr().out
+
 
 def test_mine_then_find_themes_in_a_sample_of_the_corpus_file(spark, files, warehouse, capsys):
     main(["mine", files[-1], warehouse.root])
     [corpus] = warehouse.snapshot().paths(CORPUS_FILE)
     main(["themes", corpus, warehouse.root, "--method", "ward", "--k", "5", "--sample", "120"])
     assert tuples(warehouse.read("themes").selectExpr("count(*)", "sum(cluster_size)")) == [(5, 120)]
-    main(["--rows", "3", "show", warehouse.root, "first_phrases"])
+    main(["--rows", "3", "sql", warehouse.root, "SELECT * FROM first_phrases"])
     assert "only showing top 3 rows" in capsys.readouterr().out
