@@ -22,14 +22,14 @@ def records_table(layout: Layout) -> str:
 def take_in_files(files: DataFrame, warehouse: Warehouse) -> None:
     """Store each `file_id` once, however often it was delivered and however often this runs."""
     with warehouse.change() as change:
-        fresh = files.select("file_id", "layout", "content").dropDuplicates(["file_id"])
-        if LOG_TABLE in change.tables:
-            fresh = fresh.join(change.read(LOG_TABLE), "file_id", "left_anti")
-        append_files(fresh, change)
+        append_new_files(files, change)
 
 
-def append_files(files: DataFrame, change: Change) -> None:
-    """Add files that are known to be new and distinct."""
+def append_new_files(delivered: DataFrame, change: Change) -> None:
+    """Add one copy of each file that the log does not list yet."""
+    files = delivered.select("file_id", "layout", "content").dropDuplicates(["file_id"])
+    if LOG_TABLE in change.tables:
+        files = files.join(change.read(LOG_TABLE), "file_id", "left_anti")
     with cached(deliveries.split_records(files)) as records:
         additions = {
             **{records_table(layout): deliveries.named_fields(records, layout) for layout in LAYOUTS},

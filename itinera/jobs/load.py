@@ -95,8 +95,7 @@ class _Load:
         self._loaded_at = loaded_at
         involved = {table.name for table in tables} | {key.target for table in tables for key in table.foreign_keys}
         numbered = [name for name in (*_LOOKUP_TABLES, TRIPS.name) if name in involved]
-        spark = next(iter(draft.extracts.values())).sparkSession
-        self._ids = dict(zip(numbered, side_by_side(spark, [partial(self._number, name) for name in numbered])))
+        self._ids = dict(zip(numbered, side_by_side(draft.spark, [partial(self._number, name) for name in numbered])))
 
     def write(self, change: Change, tables: list[Table]) -> None:
         """Write the tables of one stage, with their quarantines and conflicts."""

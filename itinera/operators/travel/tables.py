@@ -1,6 +1,6 @@
 """The ten travel tables, as stored or straight from the extracts. Reports and checks run on either."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from itinera.operators.sizing import measured
 from itinera.operators.travel import records
 from itinera.operators.travel.agencies import agencies, parent_agencies
 from itinera.schema import AGENCIES, PARENT_AGENCIES, PLACES, POSTS, ROLES, SERVANTS, TRIPS
+from itinera.session import side_by_side
+from itinera.sources.scratch import staged
 
 # The columns that say what a row of each lookup table is.
 DESCRIPTIONS = {
@@ -36,9 +38,6 @@ class TravelTables:
             self._frames[name] = self._read(name)
         return self._frames[name]
 
-    def __setitem__(self, name: str, rows: DataFrame) -> None:
-        self._frames[name] = rows
-
     def follow(self, rows: DataFrame, target: str, spread: str, **keys: str) -> DataFrame:
         """For each `name=key`, add a struct `name` that describes the row of `target` which `key` points to, or null.
 
@@ -68,6 +67,7 @@ class DraftTables(TravelTables):
     def __init__(self, extracts: Mapping[Layout, DataFrame], serial_ids: bool = False):
         super().__init__(self._derive)
         self.extracts = extracts
+        self.spark = next(iter(extracts.values())).sparkSession
         self.serial_ids = serial_ids
 
     def follow(self, rows: DataFrame, target: str, spread: str, **keys: str) -> DataFrame:
@@ -80,6 +80,11 @@ class DraftTables(TravelTables):
             return with_sequence(self[name], ["row_id", "id"] if name == PLACES.name else ["row_id"], "number")
         return self[name].withColumn("number", F.col("row_id"))
 
+    def stage(self, *names: str, without: Sequence[str] = ()) -> None:
+        """Work these tables out once, `without` some columns, because several queries are going to read them."""
+        copies = side_by_side(self.spark, [lambda name=name: staged(self[name].drop(*without)) for name in names])
+        self._frames.update(zip(names, copies))
+
     def _derive(self, name: str) -> DataFrame:
         match name:
             case PLACES.name:

@@ -117,7 +117,8 @@ def _links(flagged: DataFrame, cores: Points, radius: float) -> DataFrame:
     routed = checkpointed(with_computed(flagged, route, "cell bigint, node bigint, visits array<bigint>"))
     members = routed.where("is_core").select("id", "vector", "cell", "node")
     found = visit_cells(cells, routed.drop("weight"), members, link_in_tile, "id bigint, is_core boolean, node bigint")
-    return found.selectExpr("*", "is_core AS is_edge").union(members.selectExpr("id", "true", "node", "false"))
+    own_nodes = members.selectExpr("id", "true", "node", "false")
+    return found.distinct().selectExpr("*", "is_core AS is_edge").union(own_nodes)
 
 
 def _numbered_clusters(links: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ Kernel = Callable[[Block, Block, Ruler], Columns]
 
 # Points per side of a tile. Small tiles keep all cores busy on little data; large ones shuffle less per pair.
 MIN_SIDE, MAX_SIDE = 1024, 16384
-PAIRS_PER_TASK, TILES_PER_TASK, MAX_TASKS = 2**29, 1024, 2**20
+PAIRS_PER_TASK, TILES_PER_TASK, MAX_TASKS = 2**27, 1024, 2**17
 
 
 def tile_side(spark: SparkSession, pairs: float) -> int:

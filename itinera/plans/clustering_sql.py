@@ -1,6 +1,7 @@
 """What the exact queries of `clustering` return, by brute force in DuckDB's SQL. Meant for small tables only."""
 
-from itinera.plans.common_sql import POINTS, distance
+from itinera.plans.common_sql import PAYMENTS, POINTS, TRIPS, distance
+from itinera.plans.text_sql import URGENT_CORPUS_SQL
 
 _PAIRS = f"""{POINTS},
 pairs AS (
@@ -35,3 +36,9 @@ numbered AS (
 SELECT doc_id, coalesce(min(number), -1)::INTEGER AS cluster,
     CASE WHEN count(*) >= 99 THEN 'core' WHEN min(number) IS NULL THEN 'noise' ELSE 'border' END AS kind
 FROM near LEFT JOIN numbered USING (neighbour_id) GROUP BY doc_id"""
+
+# The columns of `urgency_themes_with_spend` that do not depend on the clusters.
+PRICED_TEXTS_SQL = f"""
+WITH {TRIPS}, {PAYMENTS}
+SELECT process AS id_processo, text, coalesce(sum(paid), 0)::DOUBLE AS paid
+FROM trips JOIN ({URGENT_CORPUS_SQL}) USING (row_id) LEFT JOIN payments USING (process) GROUP BY ALL"""

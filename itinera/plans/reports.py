@@ -10,13 +10,17 @@ from itinera.jobs.publish import publish_reports
 from itinera.layouts import PAYMENT, TICKET, TRIP, Layout
 from itinera.operators.travel import reports, views
 from itinera.operators.travel.tables import DraftTables
+from itinera.schema import DECLARED_TOTALS
 from itinera.sources.folder import read_extracts, read_table
 from itinera.sources.warehouse import Warehouse
 
 
 def publish_travel_reports(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Publish the five standard reports and the trip detail view, and list the rows of the reports."""
-    return publish_reports(_tables(spark, folder, TRIP, TICKET, PAYMENT), Warehouse(spark, target))
+    """Publish the five standard reports and the trip detail view from one load, and list the rows of the reports."""
+    tables = _tables(spark, folder, TRIP, TICKET, PAYMENT)
+    unused = ["justificativa_urgencia", "motivo", *DECLARED_TOTALS]
+    tables.stage("viagem", "passagem", "pagamento", "orgao_subordinado", without=unused)
+    return publish_reports(tables, Warehouse(spark, target))
 
 
 def top_agencies_by_spend(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from itinera.jobs.intake import LOG_TABLE
 from itinera.jobs.load import load_extracts
+from itinera.jobs.maintenance import winning_fee_requests
 from itinera.layouts import PAYMENT, TICKET, TRIP
 from itinera.operators.text.stopwords import merge_stop_lists
 from itinera.operators.vectors.points import with_valid_vector
@@ -67,7 +68,7 @@ def stream_fee_requests(spark: SparkSession, folder: str, target: str | None = N
     travel.apply_fee_requests(stream_table(spark, folder, "fee_requests"), Sink(warehouse)).awaitTermination()
     stored = warehouse.snapshot()
     fees = stored.read(TICKETS.name).selectExpr("row_id AS id_passagem", "double(taxa_servico) AS taxa_servico")
-    return stored.read(travel.FEE_REQUESTS).drop("percentual").join(fees, "id_passagem")
+    return winning_fee_requests(stored.read(travel.FEE_REQUESTS)).drop("percentual").join(fees, "id_passagem")
 
 
 def stream_urgent_word_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 """Travel records as they arrive.
 
 Rows may come months late and in any order, and all of them count, so no stream has a watermark. Every result is a sum
-or a maximum and is therefore the same for any order and batching.
+or a maximum and is therefore the same for any order and batching. Repeated deliveries are removed batch by batch
+against the stored table: a streaming `dropDuplicates` would send all copies of one delivery to a single task.
 """
 
 from pyspark.sql import DataFrame
@@ -9,16 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from itinera.functions.money import at_least_zero
-from itinera.jobs.intake import append_files
+from itinera.jobs.intake import append_new_files
 from itinera.jobs.maintenance import TRACKED_TRIP_COLUMNS, apply_fees, winning_fee_requests
 from itinera.layouts import PAYMENT, TICKET, Layout
+from itinera.operators.joins import lookup
 from itinera.operators.ranking import last_per_key
 from itinera.operators.travel import screening
 from itinera.operators.travel.records import sound_parts, trip_versions
 from itinera.operators.travel.storage import with_write_rules
 from itinera.schema import TICKETS
 from itinera.session import side_by_side
-from itinera.sources.scratch import cached, staged
+from itinera.sources.scratch import cached
 from itinera.sources.warehouse import Change
 from itinera.streaming.sink import Sink, add_to_totals
 
@@ -29,17 +31,12 @@ AGENCY_SPEND = "agency_spend"
 TRIP_URGENCY = "trip_urgency"
 HELD_PAYMENTS = "held_payments"
 URGENT_SPEND = "urgent_spend"
-FEE_REQUESTS = "winning_fee_requests"
+FEE_REQUESTS = "fee_requests"
 
 
 def take_in_files(files: DataFrame, sink: Sink) -> StreamingQuery:
-    """Store delivered files as `itinera.jobs.intake` does. State holds just the ids of the files seen."""
-
-    def write(batch: DataFrame, change: Change) -> None:
-        with cached(batch):
-            append_files(batch, change)
-
-    return sink.start("files", files.select("file_id", "layout", "content").dropDuplicates(["file_id"]), write)
+    """Store delivered files as `itinera.jobs.intake` does, ignoring a file that comes again however late."""
+    return sink.start("files", files, append_new_files)
 
 
 def keep_trips_current(trip_extract: DataFrame, sink: Sink) -> StreamingQuery:
@@ -115,12 +112,13 @@ def total_urgent_spend(trip_extract: DataFrame, payment_extract: DataFrame, sink
 def apply_fee_requests(requests: DataFrame, sink: Sink) -> StreamingQuery:
     """Set the fees of the warehouse's stored tickets by their latest request, ignoring requests that come again."""
 
-    def write(changed: DataFrame, change: Change) -> None:
-        winners = staged(changed)
-        change.upsert(FEE_REQUESTS, winners, ["id_passagem"])
-        apply_fees(change, winners)
+    def write(batch: DataFrame, change: Change) -> None:
+        change.upsert(FEE_REQUESTS, batch.distinct(), ["request_id"])
+        touched = batch.select("id_passagem").distinct()
+        competing = lookup(change.read(FEE_REQUESTS), touched, "id_passagem", spread="request_id", how="inner")
+        apply_fees(change, winning_fee_requests(competing))
 
-    return sink.start(FEE_REQUESTS, winning_fee_requests(requests.dropDuplicates(["request_id"])), write, "update")
+    return sink.start(FEE_REQUESTS, requests, write)
 
 
 def _update_urgent_spend(change: Change, trips: DataFrame, sums: DataFrame) -> None:

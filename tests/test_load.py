@@ -53,9 +53,10 @@ def test_only_agency_codes_are_left_dangling_and_they_are_reported(loaded):
 
 
 def test_findings_notice_each_kind_of_broken_constraint(loaded):
-    tables = TravelTables(loaded.read)
+    trips = loaded.read("viagem")
     broken = {"situacao": F.lit("TALVEZ"), "motivo": F.lit("x" * 1001), "numero_proposta": F.lit(None)}
-    tables["viagem"] = tables["viagem"].where("id > 1").union(tables["viagem"].where("id = 2").withColumns(broken))
+    damaged = trips.where("id > 1").union(trips.where("id = 2").withColumns(broken))
+    tables = TravelTables({"viagem": damaged, "pagamento": loaded.read("pagamento")}.get)
     found = quality.findings(tables, [TRIPS, PAYMENTS]).where("violations > 0")
     assert tuples(found.select("column_name", "rule", "violations")) == [
         ("id", "unique", 1),

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,16 +11,15 @@ from itinera.layouts import PAYMENT, TRIP
 from itinera.plans import streams, streams_sql
 from itinera.plans.evaluation import store_theme_centres
 from itinera.sources.warehouse import Warehouse
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
 from tests.rows import extract_table, payment, trip, tuples, write_tables
 
-FILE_LOG_SQL = """SELECT file_id::BIGINT AS file_id, 'payment' AS layout, n::BIGINT AS records, n::BIGINT AS malformed
-    FROM (VALUES (1, 1), (2, 0)) log(file_id, n)"""
+FILE_LOG = pa.table({"file_id": [1, 2], "layout": ["payment"] * 2, "records": [1, 0], "malformed": [1, 0]})
 
-# Per query: its SQL, the tables that arrive as streams, and a table of single rows with its final number of rows.
+# Per query: its result or the SQL for it, the tables that arrive as streams, and a table with its final size.
 STREAMS = [
-    (streams.stream_extract_files, FILE_LOG_SQL, ["extract_files"], ("malformed_records", 1)),
+    (streams.stream_extract_files, FILE_LOG, ["extract_files"], ("malformed_records", 1)),
     (streams.stream_upsert_trips, streams_sql.CURRENT_TRIPS_SQL, ["trip_extract"], ("trip_quarantine", 5)),
     (streams.stream_load_tickets, streams_sql.DAILY_TICKET_TOTALS_SQL, ["ticket_extract"], ("accepted_tickets", 8)),
     (streams.stream_agency_spend, streams_sql.AGENCY_SPEND_SQL, ["payment_extract"], None),
@@ -35,8 +35,8 @@ def deliver(folder: Path, name: str, number: int, rows) -> None:
     pq.write_table(rows, folder / f"{name}.parquet" / f"{number}.parquet")
 
 
-@pytest.mark.parametrize(("query", "statement", "arriving", "stored"), STREAMS, ids=[s[0].__name__ for s in STREAMS])
-def test_late_rows_and_stops_change_nothing(spark, odd_folder, tmp_path, warehouse, query, statement, arriving, stored):
+@pytest.mark.parametrize(("query", "expected", "arriving", "stored"), STREAMS, ids=[s[0].__name__ for s in STREAMS])
+def test_late_rows_and_stops_change_nothing(spark, odd_folder, tmp_path, warehouse, query, expected, arriving, stored):
     tables = odd_tables()
     folder = write_tables(tmp_path, {name: rows for name, rows in tables.items() if name not in arriving})
     if query is streams.stream_theme_assignment:
@@ -61,7 +61,8 @@ def test_late_rows_and_stops_change_nothing(spark, odd_folder, tmp_path, warehou
     for name in arriving:
         deliver(tmp_path, name, 1, tables[name][::2])
 
-    assert_matches_sql(query(spark, folder, warehouse.root), statement, folder)
+    result = query(spark, folder, warehouse.root).toArrow()
+    assert_same_rows(result, run_sql(expected, folder) if isinstance(expected, str) else expected)
     assert stored is None or warehouse.read(stored[0]).count() == stored[1]
 
 

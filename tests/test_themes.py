@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from itinera.jobs.themes import find_dense_themes
-from itinera.plans import clustering, common_sql, text_sql
+from itinera.plans import clustering
+from itinera.plans.clustering_sql import PRICED_TEXTS_SQL
 from itinera.plans.features import estimate_k_range, lsa_vectors, read_documents
 from tests import brute_force
 from tests.comparison import assert_matches_sql
@@ -88,10 +89,7 @@ def test_compared_scores_describe_the_stored_assignments(spark, medium_folder, w
 
 def test_urgency_themes_account_for_all_that_was_paid(spark, small_folder, warehouse):
     result = clustering.urgency_themes_with_spend(spark, small_folder, warehouse.root)
-    priced = f"""WITH {common_sql.TRIPS}, {common_sql.PAYMENTS}
-        SELECT process AS id_processo, text, coalesce(sum(paid), 0)::DOUBLE AS paid
-        FROM trips JOIN ({text_sql.URGENT_CORPUS_SQL}) USING (row_id) LEFT JOIN payments USING (process) GROUP BY ALL"""
-    assert_matches_sql(result.select("id_processo", "text", "paid"), priced, small_folder)
+    assert_matches_sql(result.select("id_processo", "text", "paid"), PRICED_TEXTS_SQL, small_folder)
     trips = result.toPandas()
     assert sorted(set(trips.cluster)) == list(range(52)) and trips.groupby("text").cluster.nunique().max() == 1
     np.testing.assert_allclose(trips.cluster_paid, trips.groupby("cluster").paid.transform("sum"))
