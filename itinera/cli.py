@@ -10,6 +10,7 @@ from itinera.jobs import maintenance, mining, themes, tuning
 from itinera.jobs.load import FINDINGS_TABLE, load_extracts, table_totals
 from itinera.jobs.publish import publish_reports
 from itinera.layouts import LEG, PAYMENT, TICKET, TRIP, Layout
+from itinera.operators.joins import union_all
 from itinera.operators.sampling import SEED, exact_samples
 from itinera.operators.text.cleaning import Lexicon
 from itinera.operators.text.stopwords import default_stop_lists
@@ -49,7 +50,8 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse, delivery = Warehouse(spark, options.warehouse), _extract(spark, options, TRIP)
     if options.format == "csv":
         # Positions start anew in every file, and a later delivery has to come after all that is stored.
-        last_stored = warehouse.read("viagem").selectExpr("coalesce(max(row_id), 0)").first()[0]
+        earlier = union_all(warehouse.read(name).select("row_id") for name in ("viagem", TRIP.quarantine_table))
+        last_stored = earlier.selectExpr("coalesce(max(row_id), 0)").first()[0]
         delivery = delivery.withColumn("row_id", delivery.row_id + last_stored)
     return maintenance.merge_trips(warehouse, delivery).groupBy("outcome").count()
 

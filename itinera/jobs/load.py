@@ -24,10 +24,11 @@ from itinera.schema import AGENCIES, PARENT_AGENCIES, PLACES, POSTS, ROLES, SERV
 from itinera.session import in_background, side_by_side
 from itinera.sources.warehouse import Change, Warehouse
 
+# Each stage leaves a warehouse mark of its name when it commits.
 STAGES = {
-    "places": (PLACES,),
-    "trips": (PARENT_AGENCIES, AGENCIES, POSTS, ROLES, SERVANTS, TRIPS),
-    "trip parts": TRIP_PARTS,
+    "load places": (PLACES,),
+    "load trips": (PARENT_AGENCIES, AGENCIES, POSTS, ROLES, SERVANTS, TRIPS),
+    "load trip parts": TRIP_PARTS,
 }
 CONFLICTS_TABLE = "agency_conflicts"
 FINDINGS_TABLE = "load_findings"
@@ -52,24 +53,24 @@ def load_extracts(
     """
     request = {"label": label, "serial_ids": serial_ids, "tables": sorted(table.name for table in tables)}
     marks = warehouse.snapshot().marks
-    stages = {f"load {stage}": due for stage, members in STAGES.items() if (due := [t for t in members if t in tables])}
-    earlier = [marks[f"load {stage}"] for stage in STAGES if f"load {stage}" in marks]
+    earlier = [marks[stage] for stage in STAGES if stage in marks]
     run = earlier[0] if earlier else {"request": request, "loaded_at": datetime.now().isoformat()}
     if run["request"] != request:
         raise ValueError(f"{warehouse.root} already holds a different load: {run['request']}")
 
-    changes = {stage: warehouse.begin() for stage in stages if stage not in marks}
-    pending = [table for stage in changes for table in stages[stage]]
-    load = _Load(DraftTables(extracts, serial_ids), pending, datetime.fromisoformat(run["loaded_at"]))
-    with in_background(warehouse.spark, [partial(load.write, c, stages[s]) for s, c in changes.items()]) as writes:
-        for (stage, change), write in zip(changes.items(), writes):
+    wanted = {stage: [table for table in members if table in tables] for stage, members in STAGES.items()}
+    due = {stage: members for stage, members in wanted.items() if members and stage not in marks}
+    changes = {stage: warehouse.begin() for stage in due}
+    pending = [table for members in due.values() for table in members]
+    writer = _TableWriter(DraftTables(extracts, serial_ids), pending, datetime.fromisoformat(run["loaded_at"]))
+    writes = [partial(writer.write, changes[stage], due[stage]) for stage in due]
+    with in_background(warehouse.spark, writes) as running:
+        for stage, write in zip(due, running):
             write.result()
-            if validate and write is writes[-1]:
-                committed = warehouse.snapshot()
-                stored = TravelTables(lambda name: (change if TABLES[name] in stages[stage] else committed).read(name))
-                change.replace(FINDINGS_TABLE, quality.findings(stored, list(tables)))
-            change.marks[stage] = run
-            warehouse.commit(change)
+            if validate and write is running[-1]:
+                _validate(warehouse, changes[stage], due[stage], tables)
+            changes[stage].marks[stage] = run
+            warehouse.commit(changes[stage])
     return TravelTables(warehouse.snapshot().read)
 
 
@@ -87,7 +88,14 @@ def table_totals(tables: TravelTables) -> DataFrame:
     return union_all(map(totals, TABLES.values()))
 
 
-class _Load:
+def _validate(warehouse: Warehouse, last: Change, uncommitted: list[Table], tables: Collection[Table]) -> None:
+    """Add the findings on all `tables` to the last stage, which holds the `uncommitted` ones."""
+    committed = warehouse.snapshot()
+    stored = TravelTables(lambda name: (last if TABLES[name] in uncommitted else committed).read(name))
+    last.replace(FINDINGS_TABLE, quality.findings(stored, list(tables)))
+
+
+class _TableWriter:
     """Writes draft `tables` as stored ones, with ids in place of natural keys."""
 
     def __init__(self, draft: DraftTables, tables: list[Table], loaded_at: datetime):

@@ -29,4 +29,7 @@ def fanned_out(rows: DataFrame, key: str) -> DataFrame:
     """Ahead of heavy work per row, spread rows that Spark would give to only a few cores. Large ones stay put."""
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(size // HEAVY_BYTES_PER_TASK, cores)
-    return rows.repartition(tasks, key) if tasks >= 2 * (size // SCAN_BYTES_PER_TASK + 1) else rows
+    if tasks < 2 * (size // SCAN_BYTES_PER_TASK + 1):
+        return rows
+    # Shuffled rows arrive in any order, and sums of doubles depend on it.
+    return rows.repartition(tasks, key).sortWithinPartitions(key)

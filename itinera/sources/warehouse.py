@@ -138,6 +138,7 @@ class Warehouse:
         self.root = root.rstrip("/") if root else new_folder(spark, "warehouse")
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._seen_version: int | None = None
 
     def snapshot(self) -> Snapshot:
         """The newest commit. Tables read from one snapshot agree with each other."""
@@ -176,12 +177,21 @@ class Warehouse:
         folders = {f"{path.getParent().getName()}/{path.getName()}" for path in found}
         return sorted(f"{self.root}/{folder}" for folder in folders - used)
 
+    def _listing_path(self, version: int) -> Any:
+        return self._path(f"{self.root}/_commits/{version:012d}.json")
+
     def _newest_listing(self) -> dict[str, Any]:
-        # Matches come sorted by name, which is by version.
-        commits = self._files.globStatus(self._path(f"{self.root}/_commits/*.json"))
-        if not commits:
+        # A stream commits for years, so the folder is listed only once and then followed from the last version seen.
+        version = self._seen_version
+        if version is None:
+            commits = self._files.globStatus(self._path(f"{self.root}/_commits/*.json"))
+            version = int(commits[len(commits) - 1].getPath().getName().removesuffix(".json")) if commits else 0
+        while self._files.exists(self._listing_path(version + 1)):
+            version += 1
+        self._seen_version = version
+        if not version:
             return {"version": 0, "tables": {}, "marks": {}}
-        stream = self._files.open(commits[len(commits) - 1].getPath())
+        stream = self._files.open(self._listing_path(version))
         try:
             return json.loads(stream.readAllBytes())
         finally:
@@ -189,7 +199,7 @@ class Warehouse:
 
     def _add_listing(self, listing: dict[str, Any]) -> None:
         draft = self._path(f"{self.root}/_commits/{uuid.uuid4().hex}.draft")
-        final = self._path(f"{self.root}/_commits/{listing['version']:012d}.json")
+        final = self._listing_path(listing["version"])
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(listing).encode())
