@@ -43,12 +43,6 @@ METHODS = {
 }
 
 
-def embedded(documents: DataFrame, seed: int = SEED) -> tuple[Embedding, Points]:
-    """Fit an embedding on (doc_id, text) rows, and give their vectors as points."""
-    embedding = fit_embedding(documents, seed=seed)
-    return embedding, Points.of(staged(embedding.documents))
-
-
 def find_themes(
     documents: DataFrame, warehouse: Warehouse, method: str = "kmeans", k: int | None = None, seed: int = SEED
 ) -> DataFrame:
@@ -75,7 +69,8 @@ def find_dense_themes(
     Commits `lsa_model`, `explained_variance`, `distance_curve`, `assignments`, `themes` (sizes), `noise_summary`,
     `first_phrases`, `sample_phrases` and `scores`, for which noise is one more cluster.
     """
-    embedding, points = embedded(documents, seed)
+    embedding = fit_embedding(documents, seed=seed)
+    points = embedding.points()
     with warehouse.change() as change:
         searches = {
             "assignments": lambda: dbscan(points, radius, min_neighbours),
@@ -111,7 +106,8 @@ def price_urgency_themes(tables: TravelTables, corpus: DataFrame, warehouse: War
 
 
 def _write_themes(documents: DataFrame, change: Change, method: Method, k: int | None, seed: int) -> None:
-    embedding, points = embedded(documents, seed)
+    embedding = fit_embedding(documents, seed=seed)
+    points = embedding.points()
     model = method.fit(points, k or method.k, seed)
 
     def themes() -> DataFrame:

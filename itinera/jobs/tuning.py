@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from itinera.functions.literals import one_row, small_table
-from itinera.jobs.themes import METHODS, SCORES, Method, embedded
+from itinera.jobs.themes import METHODS, SCORES, Method
 from itinera.operators.joins import union_all
 from itinera.operators.sampling import SEED
+from itinera.operators.text.lsa import fit_embedding
 from itinera.operators.vectors import profiles
 from itinera.operators.vectors.bisecting import fit_bisection
 from itinera.operators.vectors.dbscan import dbscan
@@ -85,6 +86,6 @@ def compare_methods(points: Points, warehouse: Warehouse, seed: int = SEED) -> D
 
 def _points_and_candidates(documents: DataFrame, seed: int) -> tuple[Points, list[int]]:
     """The embedded documents, and the numbers of clusters worth trying: at least 2 and below the distinct vectors."""
-    embedding, points = embedded(documents, seed)
-    _, least, most = embedding.shape.cluster_counts()
+    embedding = fit_embedding(documents, seed=seed)
+    points, (_, least, most) = embedding.points(), embedding.shape.cluster_counts()
     return points, list(range(max(least, 2), min(most + 1, points.count))) if most else []

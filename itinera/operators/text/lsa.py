@@ -17,6 +17,7 @@ from itinera.operators.blocks import added_up, as_lists, as_matrix, fold, row_sl
 from itinera.operators.sampling import SEED
 from itinera.operators.sizing import fanned_out
 from itinera.operators.text.tfidf import Shape, TfidfModel
+from itinera.operators.vectors.points import Points
 from itinera.sources.scratch import checkpointed
 
 DIMENSIONS = 50
@@ -91,13 +92,24 @@ class LsaModel:
 
 @dataclass(frozen=True)
 class Embedding:
-    """A model, and of the `documents` it was fitted on: their `vector`s, matrix `shape` and `explained_variance`."""
+    """A model, and the corpus it was fitted on: its sparse `weighted` rows, `shape` and `explained_variance`."""
 
     model: LsaModel
-    documents: DataFrame
+    weighted: DataFrame
     shape: Shape
     explained_variance: DataFrame
 
+    @property
+    def documents(self) -> DataFrame:
+        """The documents with their `vector`."""
+        return self.model.project(self.weighted)
+
+    def points(self) -> Points:
+        """The documents as points. Copies are collapsed while they are still sparse, a fraction of a vector's size."""
+        copies = self.weighted.groupBy("term_indices", "weights")
+        groups = copies.agg(F.expr("min(doc_id) AS id"), F.expr("count(*) AS weight"))
+        return Points.of_groups(self.documents, self.model.project(groups))
+
 
 def fit_embedding(documents: DataFrame, dimensions: int = DIMENSIONS, seed: int = SEED) -> Embedding:
     """Fit TF-IDF and LSA on all of `documents`, which have a `doc_id` and a `text`, and embed them."""
@@ -124,7 +136,7 @@ def fit_embedding(documents: DataFrame, dimensions: int = DIMENSIONS, seed: int
         "cumulative_ratio": ratios.cumsum(),
     }
     model, shape = LsaModel(tfidf, components), Shape(n, width, non_zeros)
-    return Embedding(model, model.project(weighted), shape, small_table(documents.sparkSession, explained))
+    return Embedding(model, weighted, shape, small_table(documents.sparkSession, explained))
 
 
 def _leading_eigenpairs(sparse: DataFrame, width: int, count: int, seed: int) -> tuple[np.ndarray, np.ndarray, list]:

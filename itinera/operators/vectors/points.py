@@ -42,7 +42,12 @@ class Points:
     @classmethod
     def of(cls, rows: DataFrame, *apart_by: str) -> "Points":
         """Collapse twins, except those that differ in an `apart_by` column."""
-        twins = rows.groupBy(*apart_by, "vector").agg(F.min("doc_id").alias("id"), F.count("*").alias("weight"))
+        return cls.of_groups(rows, rows.selectExpr("*", "doc_id AS id", "1L AS weight"), *apart_by)
+
+    @classmethod
+    def of_groups(cls, rows: DataFrame, groups: DataFrame, *apart_by: str) -> "Points":
+        """The same without reading `rows`, from (id, vector, weight) `groups` in which some twins are collapsed."""
+        twins = groups.groupBy(*apart_by, "vector").agg(F.expr("min(id) AS id"), F.expr("sum(weight) AS weight"))
         distinct = checkpointed(fanned_out(twins, "id"))
         return cls(rows, distinct, *distinct.selectExpr("count(*)", "coalesce(sum(weight), 0)").first())
 

@@ -84,7 +84,9 @@ def compare_all(
 
 
 def _per_cell(values: np.ndarray) -> str:
-    return f"{long_array(values)}[int(cell)]"
+    """SQL for `values[cell]`; a formula where they are evenly spaced, as for very many equal cells."""
+    steps = np.unique(np.diff(values))
+    return f"({values[0]}L + cell * {steps.sum()}L)" if len(steps) <= 1 else f"{long_array(values)}[int(cell)]"
 
 
 def _in_tiles(points: DataFrame, own: str, own_parts: np.ndarray, other: str, other_parts: np.ndarray) -> DataFrame:
