@@ -25,7 +25,7 @@ from itinera.sources.scratch import checkpointed
 NEIGHBOURS = 99
 
 # The least mean number of points per cell of the approximate search.
-APPROXIMATE_CELL_SIZE = 128
+APPROXIMATE_CELL_SIZE = 1024
 # One task merges the lists of about this many points at once.
 MERGE_GROUP_SIZE = 2048
 # The number of points, with and without twins, on which the approximate search measures its recall.
