@@ -9,7 +9,8 @@ from itinera.operators.text.cleaning import Lexicon, corpus_of, urgent_words
 from itinera.operators.text.stopwords import merge_stop_lists
 from itinera.session import side_by_side
 from itinera.sources.csv_files import write_corpus
-from itinera.sources.warehouse import Warehouse
+from itinera.sources.scratch import checkpointed
+from itinera.sources.warehouse import Change, Warehouse
 
 CORPUS_TABLE = "corpus"
 CORPUS_FILE = "corpus_csv"
@@ -31,11 +32,16 @@ def publish_corpus(corpus: DataFrame, warehouse: Warehouse) -> DataFrame:
     with warehouse.change() as change:
         change.replace(CORPUS_TABLE, corpus)
         stored = change.read(CORPUS_TABLE)
-        summaries = {
-            "top_words": frequencies.top_words(stored),
-            "top_phrases": frequencies.top_phrases(stored),
-            "word_cloud": frequencies.word_cloud(stored),
-        }
-        writes = [partial(change.replace, name, rows) for name, rows in summaries.items()]
-        side_by_side(warehouse.spark, [*writes, partial(change.export, CORPUS_FILE, partial(write_corpus, stored))])
+        writes = [
+            partial(change.export, CORPUS_FILE, partial(write_corpus, stored)),
+            partial(change.replace, "top_phrases", frequencies.top_phrases(stored)),
+            partial(_write_word_counts, stored, change),
+        ]
+        side_by_side(warehouse.spark, writes)
     return stored
+
+
+def _write_word_counts(corpus: DataFrame, change: Change) -> None:
+    ranked = checkpointed(frequencies.top_words(corpus, frequencies.CLOUD_WORDS))
+    change.replace("word_cloud", frequencies.word_cloud(ranked))
+    change.replace("top_words", ranked.where(f"rank <= {frequencies.TOP_WORDS}"))

@@ -14,6 +14,9 @@ from itinera.operators.travel.records import IS_URGENT
 # A stop list up to this long becomes a set inside the query plan; a longer one is joined.
 MAX_INLINE_STOPWORDS = 10_000
 
+# Texts that say nothing; `nan` is what careless exports make of a null.
+NO_CONTENT = ("", "nan")
+
 # The first letter of a grammatical tag, and the word class it stands for. Any other word is a noun.
 WORD_CLASSES = {"J": "adjective", "V": "verb", "R": "adverb"}
 
@@ -68,12 +71,14 @@ def corpus_of(documents: DataFrame, key: str, stopwords: DataFrame, lexicon: Lex
     content = without_stopwords(documents, key, stopwords)
     if lexicon:
         content = _in_order(with_lemmas(tokens_of(content, key), key, lexicon), key, "lemma", "words")
-    return with_content(content.select(key, F.array_join("words", " ").alias("text")))
+    # A filter here would be pushed below the cleaning, which would then be done twice.
+    texts = f"array_except(array(array_join(words, ' ')), array({cells.quoted_list(NO_CONTENT)}, NULL))"
+    return content.selectExpr(key, f"explode({texts}) AS text")
 
 
 def with_content(documents: DataFrame) -> DataFrame:
-    """The documents whose `text` is neither null, empty nor `nan`, which is what careless exports make of a null."""
-    return documents.where("text NOT IN ('', 'nan')")
+    """The documents whose `text` is neither null, empty nor `nan`."""
+    return documents.where(f"text NOT IN ({cells.quoted_list(NO_CONTENT)})")
 
 
 def _in_order(tokens: DataFrame, key: str, column: str, name: str) -> DataFrame:

@@ -7,22 +7,24 @@ from itinera.functions.text import split_words
 from itinera.operators.ranking import top_k, top_k_per_group
 from itinera.operators.text.cleaning import tokens_of
 
+TOP_WORDS, TOP_PHRASES, CLOUD_WORDS = 20, 10, 800
 
-def top_words(documents: DataFrame, k: int = 20) -> DataFrame:
+
+def top_words(documents: DataFrame, k: int = TOP_WORDS) -> DataFrame:
     """(rank, word, occurrences) of the `k` most frequent words of `text`; ties go by word."""
     counts = documents.select(F.explode(split_words("text")).alias("word")).groupBy("word").count()
     return top_k(counts.toDF("word", "occurrences"), [F.desc("occurrences"), "word"], k)
 
 
-def top_phrases(documents: DataFrame, k: int = 10) -> DataFrame:
+def top_phrases(documents: DataFrame, k: int = TOP_PHRASES) -> DataFrame:
     """(rank, phrase, occurrences) of the `k` most frequent whole texts; ties go by phrase."""
     return top_k(documents.groupBy("text").count().toDF("phrase", "occurrences"), [F.desc("occurrences"), "phrase"], k)
 
 
-def word_cloud(documents: DataFrame, k: int = 800) -> DataFrame:
-    """(word, occurrences, weight) of the `k` most frequent words, weighted relative to the first."""
+def word_cloud(ranked: DataFrame) -> DataFrame:
+    """(word, occurrences, weight) from `top_words`, weighted relative to the first."""
     largest = F.first("occurrences").over(Window.orderBy("rank"))
-    return top_words(documents, k).select("word", "occurrences", (F.col("occurrences") / largest).alias("weight"))
+    return ranked.select("word", "occurrences", (F.col("occurrences") / largest).alias("weight"))
 
 
 def top_words_per_group(documents: DataFrame, group: str, k: int = 10) -> DataFrame:

@@ -68,7 +68,7 @@ def phrase_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_cloud_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The 800 words of the word cloud with their relative sizes."""
-    return frequencies.word_cloud(_corpus(spark, folder))
+    return frequencies.word_cloud(frequencies.top_words(_corpus(spark, folder), frequencies.CLOUD_WORDS))
 
 
 def approx_frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
