@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from itinera.functions.literals import one_row
 from itinera.operators.joins import lookup
 from itinera.operators.sampling import SEED
-from itinera.operators.text.lsa import Embedding, fit_embedding
+from itinera.operators.text.lsa import Embedding, LsaModel, fit_embedding
 from itinera.operators.travel.tables import TravelTables
 from itinera.operators.vectors import bisecting, kmeans, profiles, ward
+from itinera.operators.vectors.centres import nearest_centre
 from itinera.operators.vectors.clustering import Clustering
 from itinera.operators.vectors.dbscan import MIN_NEIGHBOURS, RADIUS, dbscan
 from itinera.operators.vectors.neighbours import distance_curve
@@ -87,6 +88,17 @@ def find_dense_themes(
     return lookup(assigned, change.read("themes"), "cluster", spread="doc_id")
 
 
+def assign_to_stored_themes(documents: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Give new (doc_id, text) rows the nearest of the themes that `find_themes` stored, without fitting again.
+
+    Adds `vector`, `cluster`, the `distance` to its centre, and its `top_terms`.
+    """
+    stored = warehouse.snapshot()
+    themes = stored.read("themes")
+    assigned = nearest_centre(LsaModel.from_table(stored.read("lsa_model")).embed(documents), themes)
+    return lookup(assigned, themes.select("cluster", "top_terms"), "cluster", spread="doc_id")
+
+
 def price_urgency_themes(tables: TravelTables, corpus: DataFrame, warehouse: Warehouse, seed: int = SEED) -> DataFrame:
     """Cluster the trips that have a (row_id, text) in `corpus` by k-means, and add up what was paid for each theme.
 

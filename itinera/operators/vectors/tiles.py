@@ -58,7 +58,8 @@ def compare_in_cells(
         hosts = tile.select(member_columns).filter(pc.invert(tile["_visiting"]))
         if not len(guests) or not len(hosts):
             return reported.empty_table()
-        guests, hosts = as_block(guests), as_block(hosts.sort_by("id"))
+        # Rows arrive in any order. Sorted, a retried task reports exactly what the lost one had partly handed on.
+        guests, hosts = as_block(guests.sort_by("id")), as_block(hosts.sort_by("id"))
         ruler = Ruler(hosts.vector)
         reports = (kernel(take(guests, piece), hosts, ruler) for piece in row_slices(len(guests.id), len(hosts.id)))
         return pa.concat_tables(pa.table(report, schema=reported) for report in reports)

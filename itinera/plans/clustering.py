@@ -11,7 +11,7 @@ from itinera.operators.vectors import bisecting, dbscan, neighbours, profiles, w
 from itinera.operators.vectors.clustering import Clustering
 from itinera.operators.vectors.kmeans import fit_kmeans
 from itinera.operators.vectors.points import Points, with_valid_vector
-from itinera.plans.features import read_documents
+from itinera.plans.features import read_documents, read_new_phrases
 from itinera.plans.text import read_lexicon
 from itinera.sources.folder import read_extracts, read_table
 from itinera.sources.scratch import staged
@@ -111,6 +111,15 @@ def dbscan_themes(spark: SparkSession, folder: str, target: str | None = None) -
     return assigned.selectExpr("doc_id", "vector", "kind = 'core' AS is_core", "cluster", "cluster_size")
 
 
+def themes_of_new_phrases(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Sort the phrases of the vector table into the corpus's stored themes, which are found first if there are none."""
+    warehouse = Warehouse(spark, target)
+    if "themes" not in warehouse.snapshot().tables:
+        themes.find_themes(read_documents(spark, folder), warehouse)
+    assigned = themes.assign_to_stored_themes(read_new_phrases(spark, folder), warehouse)
+    return assigned.select("doc_id", "cluster", "distance", "top_terms")
+
+
 def urgency_themes_with_spend(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """From raw extracts to themes of urgency, with what was paid for each trip and each theme."""
     extracts = read_extracts(spark, folder, TRIP, PAYMENT)

@@ -15,6 +15,11 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return documents_of(read_table(spark, folder, "phrase_corpus"))
 
 
+def read_new_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of the vector table, which are no part of the corpus, as (doc_id, text)."""
+    return documents_of(read_table(spark, folder, "phrase_vectors").select("doc_id", "phrase"), "phrase")
+
+
 def vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """The terms that 1% to 90% of the documents hold, with their index and counts."""
     documents = read_documents(spark, folder)
@@ -38,8 +43,7 @@ def tfidf_new_documents(spark: SparkSession, folder: str, target: str | None = N
     """Store a fit on the corpus, and weight the phrases of the vector table with the stored fit."""
     with Warehouse(spark, target).change() as change:
         change.replace("tfidf_model", TfidfModel.fit(read_documents(spark, folder)).to_table(spark))
-    phrases = documents_of(read_table(spark, folder, "phrase_vectors").select("doc_id", "phrase"), "phrase")
-    return TfidfModel.from_table(change.read("tfidf_model")).matrix(phrases).drop("term_count")
+    return TfidfModel.from_table(change.read("tfidf_model")).matrix(read_new_phrases(spark, folder)).drop("term_count")
 
 
 def lsa_vectors(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ Where a report comes twice, the plain name keeps the classic counting rules of t
 
 from pyspark.sql import DataFrame, SparkSession
 
+from itinera.jobs.load import load_extracts
 from itinera.jobs.publish import publish_reports
 from itinera.layouts import PAYMENT, TICKET, TRIP, Layout
 from itinera.operators.travel import reports, views
@@ -23,6 +24,12 @@ def publish_travel_reports(spark: SparkSession, folder: str, target: str | None
     return publish_reports(tables, Warehouse(spark, target))
 
 
+def load_and_publish_reports(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The same reports from the ten stored tables, which are loaded first unless `target` already holds them."""
+    warehouse = Warehouse(spark, target)
+    return publish_reports(load_extracts(read_extracts(spark, folder), warehouse, label=folder), warehouse)
+
+
 def top_agencies_by_spend(spark: SparkSession, folder: str) -> DataFrame:
     """The ten agencies that spent most, counting a payment once per ticket of its trip."""
     return reports.top_agencies_by_spend(_tables(spark, folder, TRIP, TICKET, PAYMENT), classic=True)

@@ -1,9 +1,12 @@
+from itertools import product
+
 import numpy as np
 import pytest
 
 from itinera.operators.vectors.cells import Cells
 from itinera.operators.vectors.dbscan import core_points, dbscan
 from itinera.operators.vectors.neighbours import distance_curve, nearest_neighbours
+from itinera.operators.vectors.tiles import compare_all
 from itinera.plans.clustering import approx_nearest_neighbours, read_points
 from tests import brute_force
 from tests.rows import column, points_of, tuples
@@ -57,6 +60,21 @@ def test_a_single_point_has_no_distance_curve(spark):
     assert distance_curve(points_of(spark, [[1, 2]])).isEmpty()
 
 
+def test_tiles_are_bounded_cover_each_pair_once_and_ignore_arrival_order(spark):
+    points = points_of(spark, np.c_[range(200)]).distinct
+
+    def meetings(visitors, members, ruler):
+        return {"visitors": [visitors.id], "members": [members.id]}
+
+    schema = "visitors array<bigint>, members array<bigint>"
+    tiles, reordered = (
+        tuples(compare_all(rows, rows, 200, 200, meetings, schema))
+        for rows in (points, points.orderBy("id", ascending=False).checkpoint())
+    )
+    assert tiles == reordered and max(len(side) for tile in tiles for side in tile) < 60
+    assert sorted(pair for tile in tiles for pair in product(*tile)) == list(product(range(200), repeat=2))
+
+
 def test_cells_spare_most_comparisons_and_lose_no_neighbour(spark):
     vectors = brute_force.unit_rows(np.random.default_rng(0).normal(size=(2000, 50)))
     vectors[1000:] = vectors[:1000] + 0.01

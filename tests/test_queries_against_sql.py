@@ -50,6 +50,7 @@ QUERIES = [
     (maintenance.nullify_unknown_places, maintenance_sql.NULLIFIED_PLACES_SQL),
     (maintenance.merge_new_places, maintenance_sql.MERGED_PLACES_SQL),
     (reports.publish_travel_reports, reports_sql.PUBLISHED_REPORTS_SQL),
+    (reports.load_and_publish_reports, reports_sql.PUBLISHED_REPORTS_SQL),
     (reports.top_agencies_by_spend, reports_sql.SPEND_PER_TICKET_SQL),
     (reports.top_agencies_by_spend_corrected, reports_sql.SPEND_SQL),
     (reports.top_agencies_by_urgency, reports_sql.URGENT_PAYMENT_COUNTS_SQL),

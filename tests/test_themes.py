@@ -1,12 +1,14 @@
 """The jobs that go all the way from text to described clusters."""
 
+import re
+
 import numpy as np
 import pytest
 
 from itinera.jobs.themes import find_dense_themes
 from itinera.plans import clustering
 from itinera.plans.clustering_sql import PRICED_TEXTS_SQL
-from itinera.plans.features import estimate_k_range, lsa_vectors, read_documents
+from itinera.plans.features import estimate_k_range, lsa_vectors, read_documents, read_new_phrases
 from tests import brute_force
 from tests.comparison import assert_matches_sql
 from tests.rows import column, tuples
@@ -37,6 +39,17 @@ def test_themes_are_sized_described_and_scored(spark, small_folder, warehouse, q
     assert column(first, "phrase", "cluster").tolist() == [texts[labels == cluster][0] for cluster in range(k)]
 
 
+def test_new_phrases_go_to_the_nearest_stored_theme(spark, small_folder, warehouse):
+    assigned = clustering.themes_of_new_phrases(spark, small_folder, warehouse.root)
+    model = {term: factor * np.array(loadings) for term, factor, loadings in warehouse.read("lsa_model").collect()}
+    texts = column(read_new_phrases(spark, small_folder), "text")
+    sums = [sum((model.get(term, 0) for term in re.findall(r"\w\w+", text.lower())), np.zeros(50)) for text in texts]
+    centres = column(warehouse.read("themes"), "centre", "cluster")
+    distances = brute_force.distances(brute_force.unit_rows(np.array(sums)), centres)
+    assert (column(assigned, "cluster") == distances.argmin(axis=1)).all()
+    np.testing.assert_allclose(column(assigned, "distance"), distances.min(axis=1), atol=1e-9)
+
+
 def test_dense_themes_follow_from_their_vectors(spark, medium_folder, warehouse):
     result = tuples(clustering.dbscan_themes(spark, medium_folder, warehouse.root))
     _, vectors, is_core, labels, sizes = map(np.array, zip(*result))
