@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from itinera.layouts import LAYOUTS, Layout
 from itinera.session import side_by_side
 from itinera.sources import deliveries
-from itinera.sources.scratch import cached
+from itinera.sources.scratch import staged
 from itinera.sources.warehouse import Change, Warehouse
 
 LOG_TABLE = "file_log"
@@ -30,10 +30,10 @@ def append_new_files(delivered: DataFrame, change: Change) -> None:
     files = delivered.select("file_id", "layout", "content").dropDuplicates(["file_id"])
     if LOG_TABLE in change.tables:
         files = files.join(change.read(LOG_TABLE), "file_id", "left_anti")
-    with cached(deliveries.split_records(files)) as records:
-        additions = {
-            **{records_table(layout): deliveries.named_fields(records, layout) for layout in LAYOUTS},
-            MALFORMED_TABLE: deliveries.malformed_records(records),
-            LOG_TABLE: deliveries.file_log(files, records),
-        }
-        side_by_side(files.sparkSession, [partial(change.append, name, rows) for name, rows in additions.items()])
+    records = staged(deliveries.split_records(files))
+    additions = {
+        **{records_table(layout): deliveries.named_fields(records, layout) for layout in LAYOUTS},
+        MALFORMED_TABLE: deliveries.malformed_records(records),
+        LOG_TABLE: deliveries.file_log(files, records),
+    }
+    side_by_side(change.spark, [partial(change.append, name, rows) for name, rows in additions.items()])

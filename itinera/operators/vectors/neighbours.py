@@ -89,7 +89,11 @@ def _route(block: Block, cells: Cells, k: int, max_pivots: int | None) -> tuple[
     vectors = block.vector[searching]
     if len(block.id) >= k:
         radii[searching] = _kth_distance(vectors, Ruler(block.vector), k)
-    elif max_pivots is not None:
+    elif max_pivots is None:
+        # There are too few cellmates, but any cell with enough members bounds the radius too.
+        rows, visited, farthest = cells.in_reach(vectors, radii[searching])
+        np.minimum.at(radii, searching[rows], np.where(cells.sizes[visited] >= k, farthest, np.inf))
+    else:
         max_pivots = max(max_pivots, _pivots_holding(cells, vectors, k))
     rows, visited, _ = cells.in_reach(vectors, radii[searching], max_pivots)
     return radii, searching[rows], visited

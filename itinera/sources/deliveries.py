@@ -8,7 +8,7 @@ from itinera.layouts import LAYOUTS, Layout
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """One row per record after the header: file_id, layout, record_no, record, fields and `well_formed`.
+    """One row per record after the header: file_id, layout, record_no, fields, `well_formed`, and else its `record`.
 
     Empty lines are skipped and files of unknown layouts ignored. A record is malformed if its number of fields is
     wrong or the file ends inside its quotes. `files` must hold each file once.
@@ -23,6 +23,7 @@ def split_records(files: DataFrame) -> DataFrame:
         .repartition("file_id", "record_no")
         .selectExpr("*", f"{csv.fields('record')} AS fields")
         .selectExpr("*", f"size(fields) = {widths}[layout] AS well_formed")
+        .withColumn("record", F.expr("IF(well_formed, NULL, record)"))
     )
 
 

@@ -20,7 +20,7 @@ from itinera.operators.travel.records import sound_parts, trip_versions
 from itinera.operators.travel.storage import with_write_rules
 from itinera.schema import TICKETS
 from itinera.session import side_by_side
-from itinera.sources.scratch import cached
+from itinera.sources.scratch import staged
 from itinera.sources.warehouse import Change
 from itinera.streaming.sink import Sink, add_to_totals
 
@@ -101,10 +101,7 @@ def total_urgent_spend(trip_extract: DataFrame, payment_extract: DataFrame, sink
             F.count("*").alias("payments"),
             F.sum("valor").alias("paid"),
         )
-        with cached(condensed):
-            news = condensed.where("orgao_pagador_id IS NULL").select(trips.columns)
-            sums = condensed.where("orgao_pagador_id IS NOT NULL").drop("row_id", "urgent")
-            _update_urgent_spend(change, news, sums)
+        _update_urgent_spend(change, staged(condensed))
 
     return sink.start(URGENT_SPEND, trips.unionByName(payments, allowMissingColumns=True), write)
 
@@ -121,10 +118,15 @@ def apply_fee_requests(requests: DataFrame, sink: Sink) -> StreamingQuery:
     return sink.start(FEE_REQUESTS, requests, write)
 
 
-def _update_urgent_spend(change: Change, trips: DataFrame, sums: DataFrame) -> None:
+def _update_urgent_spend(change: Change, batch: DataFrame) -> None:
+    trips = batch.where("orgao_pagador_id IS NULL").select("viagem_id", "row_id", "urgent")
+    sums = batch.where("orgao_pagador_id IS NOT NULL").drop("row_id", "urgent")
     change.create(TRIP_URGENCY, trips.schema)
     change.create(HELD_PAYMENTS, sums.schema)
-    known, held = change.read(TRIP_URGENCY), change.read(HELD_PAYMENTS)
+    # The stored tables are cut down to the batch's trips first. For a small batch, that takes no shuffle of them.
+    known = change.read(TRIP_URGENCY).join(batch.select("viagem_id").distinct(), "viagem_id", "left_semi")
+    held = change.read(HELD_PAYMENTS).join(trips.select("viagem_id"), "viagem_id", "left_semi")
+
     earlier = known.toDF("viagem_id", "earlier_row", "was_urgent")
     newer = trips.join(earlier, "viagem_id", "left").where("earlier_row IS NULL OR row_id > earlier_row")
     flips = newer.selectExpr("viagem_id", "urgent - coalesce(was_urgent, 0) AS factor").where("factor <> 0")
