@@ -13,14 +13,17 @@ from itinera.plans.common_sql import (
 )
 
 _TABLES = f"WITH {TRIPS}, {TICKETS}, {PAYMENTS}, {AGENCIES}"
-_PAID_BY = "FROM payments p JOIN agencies a ON a.codigo = p.payer JOIN trips v USING (process)"
+_PAID = """(
+    SELECT process, a.nome, paid, urgent, coalesce(ticket_count, 0) AS ticket_count
+    FROM payments p JOIN agencies a ON a.codigo = p.payer JOIN trips USING (process)
+    LEFT JOIN (SELECT process, count(*) AS ticket_count FROM tickets GROUP BY process) USING (process))"""
 
 
-def _top_agencies(name: str, measure: str, rest: str, kind: str = "BIGINT") -> str:
+def _top_agencies(name: str, measure: str, rows: str, kind: str = "BIGINT") -> str:
     return f"""{_TABLES}
-    SELECT row_number() OVER (ORDER BY {measure} DESC, a.nome)::INTEGER AS rank, upper(a.nome) AS orgao,
+    SELECT row_number() OVER (ORDER BY {measure} DESC, nome)::INTEGER AS rank, upper(nome) AS orgao,
         {measure}::{kind} AS {name}
-    {_PAID_BY} {rest} GROUP BY a.nome HAVING {measure} > 0 QUALIFY rank <= 10"""
+    FROM {rows} GROUP BY nome HAVING {measure} > 0 QUALIFY rank <= 10"""
 
 
 def _top_travellers(measure: str) -> str:
@@ -59,11 +62,11 @@ _DESTINATIONS = " UNION ALL ".join(
     for role in ("destino_ida", "destino_volta")
 )
 
-SPEND_PER_TICKET_SQL = _top_agencies("gasto_total", "sum(paid)", "JOIN tickets USING (process)", "DOUBLE")
-SPEND_SQL = _top_agencies("gasto_total", "sum(paid)", "WHERE process IN (SELECT process FROM tickets)", "DOUBLE")
-URGENT_PAYMENT_COUNTS_SQL = _top_agencies("total_urgencias", "count(*)", "WHERE urgent")
+SPEND_PER_TICKET_SQL = _top_agencies("gasto_total", "sum(paid * ticket_count)", _PAID, "DOUBLE")
+SPEND_SQL = _top_agencies("gasto_total", "sum(paid)", f"{_PAID} WHERE ticket_count > 0", "DOUBLE")
+URGENT_PAYMENT_COUNTS_SQL = _top_agencies("total_urgencias", "count(*)", f"{_PAID} WHERE urgent")
 URGENT_TICKET_COUNTS_SQL = _top_agencies(
-    "total_urgencias", "count(DISTINCT t.row_id)", "JOIN tickets t USING (process) WHERE urgent"
+    "total_urgencias", "sum(ticket_count)", f"(SELECT DISTINCT process, nome, ticket_count FROM {_PAID} WHERE urgent)"
 )
 TRAVELLERS_BY_TICKETS_SQL = _top_travellers("count(*)")
 TRAVELLERS_BY_TRIPS_SQL = _top_travellers("count(DISTINCT process)")
