@@ -16,12 +16,12 @@ from itinera.layouts import TRIP, Layout
 from itinera.operators.joins import Link, lookup_all, union_all
 from itinera.operators.ranking import with_sequence
 from itinera.operators.sizing import measured
-from itinera.operators.travel import quality, screening, storage
-from itinera.operators.travel.agencies import agency_conflicts
+from itinera.operators.travel import agencies, quality, screening, storage
 from itinera.operators.travel.records import SOURCE_LAYOUTS
 from itinera.operators.travel.tables import DraftTables, TravelTables
 from itinera.schema import AGENCIES, PARENT_AGENCIES, PLACES, POSTS, ROLES, SERVANTS, TABLES, TRIP_PARTS, TRIPS, Table
 from itinera.session import in_background, side_by_side
+from itinera.sources.scratch import staged
 from itinera.sources.warehouse import Change, Warehouse
 
 # Each stage leaves a warehouse mark of its name when it commits.
@@ -34,6 +34,7 @@ CONFLICTS_TABLE = "agency_conflicts"
 FINDINGS_TABLE = "load_findings"
 
 _LOOKUP_TABLES = (PLACES.name, POSTS.name, ROLES.name, SERVANTS.name)
+_AGENCY_TABLES = {PARENT_AGENCIES: agencies.parent_agencies, AGENCIES: agencies.agencies}
 
 
 def load_extracts(
@@ -107,9 +108,9 @@ class _TableWriter:
 
     def write(self, change: Change, tables: list[Table]) -> None:
         """Write the tables of one stage, with their quarantines and conflicts."""
-        writes = [partial(self._write_table, change, table) for table in tables]
-        if AGENCIES in tables or PARENT_AGENCIES in tables:
-            writes.append(lambda: change.replace(CONFLICTS_TABLE, agency_conflicts(self._draft.extracts)))
+        writes = [partial(self._write_table, change, table) for table in tables if table not in _AGENCY_TABLES]
+        if agency_tables := [table for table in tables if table in _AGENCY_TABLES]:
+            writes.append(partial(self._write_agencies, change, agency_tables))
         side_by_side(change.spark, writes)
 
     def _number(self, name: str) -> DataFrame:
@@ -120,10 +121,16 @@ class _TableWriter:
     def _write_table(self, change: Change, table: Table) -> None:
         if table.name in _LOOKUP_TABLES:
             self._insert(change, table, self._ids[table.name].withColumn("id", F.col("number")))
-        elif table.name in SOURCE_LAYOUTS:
-            self._write_screened(change, table, SOURCE_LAYOUTS[table.name])
         else:
-            self._insert(change, table, self._draft[table.name])
+            self._write_screened(change, table, SOURCE_LAYOUTS[table.name])
+
+    def _write_agencies(self, change: Change, tables: list[Table]) -> None:
+        layouts = [layout for layout in agencies.PARENT_COLUMNS if layout in self._draft.extracts]
+        passes = [partial(staged, agencies.agency_columns(self._draft.extracts[layout], layout)) for layout in layouts]
+        condensed = dict(zip(layouts, side_by_side(change.spark, passes)))
+        writes = [partial(self._insert, change, table, _AGENCY_TABLES[table](condensed)) for table in tables]
+        conflicts = partial(change.replace, CONFLICTS_TABLE, agencies.agency_conflicts(condensed))
+        side_by_side(change.spark, [*writes, conflicts])
 
     def _write_screened(self, change: Change, table: Table, layout: Layout) -> None:
         accepted, rejected = screening.split(self._draft.extracts[layout], layout, self._ids[TRIPS.name])

@@ -21,6 +21,12 @@ ROLE_COLUMNS = (
 )
 
 
+def agency_columns(extract: DataFrame, layout: Layout) -> DataFrame:
+    """The distinct values of the extract's agency columns: tiny, and as good as the extract for all else here."""
+    roles = [column for source, *columns in ROLE_COLUMNS if source is layout for column in columns]
+    return extract.select(*PARENT_COLUMNS[layout], *roles).distinct()
+
+
 def agency_mentions(extracts: Mapping[Layout, DataFrame]) -> DataFrame:
     """(codigo, nome, orgao_superior) for each way in which any row, sound or not, writes an agency."""
     written = union_all(
