@@ -100,7 +100,8 @@ def _themes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Group a cleaned corpus into scored and described themes."""
     documents, warehouse = _documents(spark, options), Warehouse(spark, options.target)
     if options.method == "dbscan":
-        themes.find_dense_themes(documents, warehouse, options.radius, options.min_neighbours, options.seed)
+        density = options.radius, options.min_neighbours
+        themes.find_dense_themes(documents, warehouse, *density, options.seed, options.curve_recall)
     else:
         themes.find_themes(documents, warehouse, options.method, options.k, options.seed)
     warehouse.read("scores").show()
@@ -176,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     find.add_argument("--k", type=int, help="the number of themes, if not the method's usual one")
     find.add_argument("--radius", type=float, default=RADIUS)
     find.add_argument("--min-neighbours", type=int, default=MIN_NEIGHBOURS)
+    find.add_argument("--curve-recall", type=float, help="approximate the distance curve of dbscan, such as 0.99")
     sweep.add_argument("--method", choices=["kmeans", "bisecting"], default="kmeans")
     for clustering in (find, sweep):
         clustering.add_argument("--sample", type=int, help="use only this many random documents")

@@ -64,18 +64,20 @@ def find_dense_themes(
     radius: float = RADIUS,
     min_neighbours: int = MIN_NEIGHBOURS,
     seed: int = SEED,
+    curve_recall: float | None = None,
 ) -> DataFrame:
     """Find the dense groups of near-identical texts; returns all rows with vector, cluster, kind and cluster_size.
 
     Commits `lsa_model`, `explained_variance`, `distance_curve`, `assignments`, `themes` (sizes), `noise_summary`,
-    `first_phrases`, `sample_phrases` and `scores`, for which noise is one more cluster.
+    `first_phrases`, `sample_phrases` and `scores`, for which noise is one more cluster. The curve is the one step
+    whose time can grow quadratically; `curve_recall` makes it approximate and leaves the clusters exact.
     """
     embedding = fit_embedding(documents, seed=seed)
     points = embedding.points()
     with warehouse.change() as change:
         searches = {
             "assignments": lambda: dbscan(points, radius, min_neighbours),
-            "distance_curve": lambda: distance_curve(points),
+            "distance_curve": lambda: distance_curve(points, recall=curve_recall),
         }
         _write_all(change, searches | _model_tables(embedding))
         assigned = change.read("assignments")

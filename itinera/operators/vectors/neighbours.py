@@ -50,12 +50,15 @@ def nearest_neighbours(points: Points, k: int = NEIGHBOURS, recall: float | None
     )
 
 
-def distance_curve(points: Points, neighbour: int = 1) -> DataFrame:
-    """(rank, distance): for all rows in ascending order, the distance to their `neighbour`-th nearest other row."""
+def distance_curve(points: Points, neighbour: int = 1, recall: float | None = None) -> DataFrame:
+    """(rank, distance): for all rows in ascending order, the distance to their `neighbour`-th nearest other row.
+
+    With `recall`, the search is that of `nearest_neighbours`, and some distances come out too large.
+    """
     k = neighbour + 1
     copies = points.distinct.selectExpr("*", f"explode(sequence(1L, least(weight, {k}))) AS copy")
     members = copies.selectExpr("id", "vector", "1L AS weight", f"copy = 1 AND weight < {k} AS searches")
-    lists = points.distinct.join(_neighbour_lists(points, members, k, None, SEED), "id", "left")
+    lists = points.distinct.join(_neighbour_lists(points, members, k, recall, SEED), "id", "left")
     distances = lists.selectExpr("id", f"IF(weight < {k}, get(distances, {neighbour}), 0D) AS distance")
     rows = points.label_rows(distances).select("distance", "doc_id").dropna()
     return with_sequence(checkpointed(rows), ["distance", "doc_id"], "rank").select("rank", "distance")

@@ -56,6 +56,13 @@ def test_the_distance_curve(spark, neighbour):
     np.testing.assert_allclose(column(curve, "distance", "rank"), expected)
 
 
+def test_an_approximate_distance_curve_lies_just_above_the_exact_one(spark):
+    vectors = crowds()
+    exact = np.sort(np.sort(brute_force.distances(vectors, vectors))[:, 1])
+    curve = column(distance_curve(points_of(spark, vectors), recall=0.99), "distance", "rank")
+    assert (curve >= exact - 1e-12).all() and curve.sum() < 1.02 * exact.sum()
+
+
 def test_a_single_point_has_no_distance_curve(spark):
     assert distance_curve(points_of(spark, [[1, 2]])).isEmpty()
 
