@@ -1,6 +1,7 @@
 """Connected components of a graph that is given as a DataFrame of edges."""
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,8 @@ from pyspark.sql import functions as F
 from itinera.operators.joins import lookup
 from itinera.sources.scratch import staged
 
-# A graph with up to this many edges, a megabyte or two, is solved in a single task.
-MAX_LOCAL_EDGES = 100_000
-MAX_PASSES = 200
+# A task contracts this many Arrow batches of edges at a time, a million edges by default.
+BATCHES_AT_ONCE = 100
 
 
 def local_components(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -33,24 +33,38 @@ def local_components(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, n
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the two bigint columns of `edges`, except the smallest of each component.
 
-    That smallest node names the component. Large graphs are reshaped into stars by the alternating algorithm of
-    Kiveris et al. (2014), which needs few passes even for a long chain.
+    That smallest node names the component. Each task first contracts the edges it holds, which leaves
+    `star_components` only what is connected across tasks.
     """
-    edges, signature = _as_stored(edges.toDF("a", "b"))
-    if signature[0] <= MAX_LOCAL_EDGES:
-        return edges.coalesce(1).mapInArrow(_solve_locally, "node bigint, component bigint")
-    for _ in range(MAX_PASSES):
-        previous = signature
-        edges, signature = _as_stored(_small_star(_as_stored(_large_star(edges))[0]))
-        if signature == previous:
-            return edges.toDF("node", "component")
-    raise RuntimeError(f"Connected components did not converge in {MAX_PASSES} passes")
+    nearby = _oriented(edges).hint("rebalance", "low")
+    return star_components(nearby.mapInArrow(_contract, "node bigint, root bigint"))
 
 
-def _as_stored(edges: DataFrame) -> tuple[DataFrame, tuple[int, int]]:
-    """The distinct edges as (high, low), written out, with their number and a checksum."""
-    stored = staged(edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
-    return stored, tuple(stored.selectExpr("count(*)", "bit_xor(xxhash64(high, low))").first())
+def star_components(edges: DataFrame) -> DataFrame:
+    """As `connected_components`, by joins and aggregations alone.
+
+    The graph is reshaped into stars by the alternating algorithm of Kiveris et al. (2014), which always converges and
+    needs few passes even for a long chain.
+    """
+    edges = _stored(edges)
+    while not _are_stars(edges):
+        edges = _stored(_small_star(_stored(_large_star(edges))))
+    return edges.toDF("node", "component")
+
+
+def _oriented(edges: DataFrame) -> DataFrame:
+    return edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+
+
+def _stored(edges: DataFrame) -> DataFrame:
+    return staged(_oriented(edges).distinct())
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has no other neighbour."""
+    ends = edges.selectExpr("posexplode(array(low, high)) AS (is_high, node)")
+    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
+    return degrees.where("is_high = 1 AND degree > 1").count() == 0
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -65,8 +79,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return around.selectExpr("IF(low = smallest, high, low) AS a", "smallest AS b")
 
 
-def _solve_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        edges = pa.Table.from_batches(batches)
-        nodes, components = local_components(edges["high"].to_numpy(), edges["low"].to_numpy())
-        yield pa.record_batch({"node": nodes, "component": components})
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in batched(batches, BATCHES_AT_ONCE):
+        edges = pa.Table.from_batches(some)
+        nodes, roots = local_components(edges["high"].to_numpy(), edges["low"].to_numpy())
+        yield pa.record_batch({"node": nodes, "root": roots})
