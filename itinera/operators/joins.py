@@ -1,5 +1,6 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -12,6 +13,9 @@ from itinera.operators.sizing import is_small
 # At most this many keys count as hot, and each is spread over at most this many shuffle keys.
 MAX_SALTS = 1024
 
+# A key filter has at most this many 64-bit words, some 8 MB as a broadcast table, however many keys it holds.
+FILTER_WORDS = 2**18
+
 
 @dataclass(frozen=True)
 class Link:
@@ -54,6 +58,33 @@ def lookup_all(rows: DataFrame, links: Sequence[Link], spread: Sequence[str]) ->
     return rows
 
 
+def split_by_keys(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling `rows`, part them into those whose `key` may be in `table` and those whose key surely is not.
+
+    The test is a blocked Bloom filter of fixed size. With very many keys it fills up and puts all rows in the first part.
+    """
+    word, bits = (f"{name}_{uuid.uuid4().hex}" for name in ("word", "bits"))
+    digest = f"xxhash64(`{key}`)"
+    place = F.expr(f"pmod(shiftright({digest}, 18), {FILTER_WORDS})")
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12)))
+    words = table.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits))
+    probed = rows.join(F.broadcast(words), place == F.col(word), "left")
+    likely = F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
+    return probed.where(likely).drop(word, bits), probed.where(~likely).drop(word, bits)
+
+
+def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A left or inner join of wide `rows`, in which no key is hot, to a stored `table` that matches few of them.
+
+    Only the rows that may have a match are shuffled. For a left join `rows` is read twice, so it should be a scan.
+    """
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    likely, others = split_by_keys(rows, table, key)
+    joined = likely.join(table, key, how)
+    return joined.unionByName(others, allowMissingColumns=True) if how == "left" else joined
+
+
 def _key_hash(link: Link) -> str:
     return f"xxhash64({', '.join(f'`{name}`' for name in link.key)})"
 

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from itinera.operators import blocks, components
-from itinera.operators.joins import lookup
+from itinera.operators.joins import lookup, sparse_lookup, split_by_keys
 from itinera.operators.ranking import last_per_key, top_k, top_k_per_group, with_sequence
 from itinera.operators.sampling import exact_samples
 from itinera.session import side_by_side
@@ -65,12 +65,26 @@ def test_samples_are_exact_even_and_repeatable(spark):
     assert exact_samples(rows, "id", [9999]).count() == 5000
 
 
-@pytest.mark.parametrize("max_local_edges", [0, 10_000])
-def test_components_of_chains_and_stars(spark, monkeypatch, max_local_edges):
-    monkeypatch.setattr(components, "MAX_LOCAL_EDGES", max_local_edges)
+@pytest.mark.parametrize("filter_words", [1, 2**18])
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_sparse_lookup_equals_a_join_even_when_its_filter_is_full(spark, no_broadcast, monkeypatch, filter_words, how):
+    monkeypatch.setattr("itinera.operators.joins.FILTER_WORDS", filter_words)
+    rows = spark.range(3000).selectExpr("nullif(id, 7) AS key", "id AS word")
+    table = spark.range(0, 4000, 20).selectExpr("id AS key", "-id AS bits")
+    assert set(sparse_lookup(rows, table, "key", how).collect()) == set(rows.join(table, "key", how).collect())
+
+
+def test_the_key_filter_lets_few_strangers_through(spark):
+    likely, others = split_by_keys(spark.range(30_000), spark.range(0, 30_000, 20), "id")
+    assert 1500 <= likely.count() < 1510 and likely.count() + others.count() == 30_000
+
+
+@pytest.mark.parametrize("find", [components.connected_components, components.star_components])
+def test_components_of_chains_and_stars_that_lie_in_many_partitions(spark, configure, find):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     chain = np.random.default_rng(1).permutation(60).tolist()
     edges = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 200)), (-5, 300), (300, -5), (400, 400)]
-    found = components.connected_components(frame(spark, **dict(zip("ab", zip(*edges)))))
+    found = find(frame(spark, **dict(zip("ab", zip(*edges)))))
     assert tuples(found) == [*((n, 0) for n in range(1, 60)), *((n, 100) for n in range(101, 200)), (300, -5)]
 
 
