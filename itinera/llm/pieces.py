@@ -60,7 +60,11 @@ class PieceCodec:
         if model.adds_space:
             first_visible = np.searchsorted(offsets, starts[starts < ends], "right") - 1
             starts[starts < ends] += model.opens_word[ids[first_visible]]
-        return pa.array([_as_text(raw[start:end]) for start, end in zip(starts.tolist(), ends.tolist())], pa.string())
+        # Bytes on either side of a control id never make one character.
+        controls = offsets[:-1][np.diff(offsets) == 0]
+        inner = map(slice, np.searchsorted(controls, starts), np.searchsorted(controls, ends))
+        cuts = ([start, *controls[within], end] for start, within, end in zip(starts, inner, ends))
+        return pa.array(["".join(_as_text(raw[low:high]) for low, high in pairwise(row)) for row in cuts], pa.string())
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         return pa.concat_arrays([self._segment(part) for part in chunks(words, INDEX_BYTES)])
