@@ -92,7 +92,7 @@ def fit_bisection(
     if not points.count:
         return Bisection(Tree({}), {}, [])
     with cached(points.distinct):
-        small = sketch(points, SAMPLE_SIZE, seed).moments
+        small = sketch(points, SAMPLE_SIZE, k, seed).moments
         tree, samples, missing = Tree({}), {"": (small.mean, small.weight)}, k - 1
         for growth in range(2 * k):
             started = _start_splits(samples, math.ceil(SPARE * missing), seed + growth)

@@ -3,12 +3,15 @@
 All of these have a size that depends on the number of clusters, never on the number of points.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.random import Generator, default_rng
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,9 @@ from itinera.operators.vectors.points import Points, draw
 # Gives each row of a matrix the index of its group.
 Rule = Callable[[np.ndarray], np.ndarray]
 
+# A sketch is fine enough once k centres leave at least this share of the inertia against which it was drawn.
+SETTLED_SHARE = 0.8
+
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -166,17 +172,40 @@ def with_gap(points: Points, ruler: Ruler) -> DataFrame:
     return with_computed(points.distinct, measure, "gap double")
 
 
-def sketch(points: Points, size: int, seed: int) -> Clustering:
-    """Summarise all points as at most about `size` small clusters.
+def spread_seeds(ruler: Ruler, weights: np.ndarray, k: int, rng: Generator) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): draw a few by squared distance, and keep the most useful."""
+    seeds, squares, odds = [], np.inf, weights
+    for _ in range(k):
+        candidates = rng.choice(len(odds), 2 + int(math.log(k)) if seeds else 1, p=odds / odds.sum())
+        outcomes = np.minimum(squares, ruler.distances(ruler.targets[candidates]) ** 2)
+        best = (outcomes @ weights).argmin()
+        seeds.append(candidates[best])
+        squares = outcomes[best]
+        odds = weights * (squares + np.finfo(float).tiny)
+    return ruler.targets[seeds]
+
+
+def sketch(points: Points, size: int, k: int, seed: int) -> Clustering:
+    """Summarise all points as about `size` small clusters, from which `k` good ones can be put together.
 
     As in k-means|| (Bahmani et al., 2012), half of the seeds are drawn in proportion to their squared distance from
-    the other half, so that small and remote groups are represented too.
+    the other half. Such a draw finds every group that holds a fair share of the inertia, but far outliers can hide
+    nearer ones from it. That shows as `k` centres doing much better than all the first seeds did. Those centres then
+    join the first seeds and the draw is repeated, once for every scale of outliers.
     """
-    first = Ruler(draw(points.distinct, points.balanced_chance(size / 2), seed).vector)
-    moments = moments_under(points, first.nearest, len(first.targets))
-    total = float((moments.inertia + moments.weight * paired_distances(moments.mean, first.targets) ** 2).sum())
-    remote = total and draw(with_gap(points, first), F.expr("weight * gap * gap") * (size / 2 / total), seed + 1)
-    if not remote:
-        return Clustering.of(first.nearest, moments)
-    seeds = Ruler(np.vstack([first.targets, remote.vector]))
-    return Clustering.of(seeds.nearest, moments_under(points, seeds.nearest, len(seeds.targets)))
+    base = draw(points.distinct, points.balanced_chance(size / 2), seed).vector
+    for attempt in count(seed + 1):
+        first = Ruler(base)
+        moments = moments_under(points, first.nearest, len(base))
+        total = float((moments.inertia + moments.weight * paired_distances(moments.mean, base) ** 2).sum())
+        remote = total and draw(with_gap(points, first), F.expr("weight * gap * gap") * (size / 2 / total), attempt)
+        if not remote:
+            return Clustering.of(first.nearest, moments)
+        seeds = Ruler(np.vstack([base, remote.vector]))
+        small = Clustering.of(seeds.nearest, moments_under(points, seeds.nearest, len(seeds.targets)))
+        means, weights = small.moments.mean, small.moments.weight
+        centres = spread_seeds(Ruler(means), weights, min(k, small.k), default_rng(attempt))
+        left = small.inertia + weights @ paired_distances(means, centres[Ruler(centres).nearest(means)]) ** 2
+        if not small.inertia or left >= SETTLED_SHARE * moments.inertia.sum():
+            return small
+        base = np.vstack([base, centres])

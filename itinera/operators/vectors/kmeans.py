@@ -4,7 +4,6 @@ MLlib's `KMeans` ignores weights when it seeds and reads the data anew for every
 sketch, and each pass of Lloyd's algorithm over the data serves every k that has not settled yet.
 """
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,7 +11,15 @@ from numpy.random import Generator, default_rng
 
 from itinera.operators.blocks import as_matrix
 from itinera.operators.sampling import SEED
-from itinera.operators.vectors.clustering import Clustering, Moments, group_means, reassign, sketch, with_gap
+from itinera.operators.vectors.clustering import (
+    Clustering,
+    Moments,
+    group_means,
+    reassign,
+    sketch,
+    spread_seeds,
+    with_gap,
+)
 from itinera.operators.vectors.distances import Ruler
 from itinera.operators.vectors.points import Points
 from itinera.sources.scratch import cached
@@ -37,7 +44,7 @@ def fit_kmeans_range(
     if not points.count or not ks:
         return [Clustering.empty() for _ in ks]
     with cached(points.distinct):
-        small = sketch(points, max(SKETCH_SIZE, 8 * max(ks)), seed).moments
+        small = sketch(points, max(SKETCH_SIZE, 8 * max(ks)), max(ks), seed).moments
         centres = {k: starting_centres(small.mean, small.weight, k, default_rng([seed, k]), starts) for k in ks}
         fits = _lloyd(points, centres, max_iterations)
     return [fits[k] for k in ks]
@@ -65,23 +72,10 @@ def starting_centres(vectors: np.ndarray, weights: np.ndarray, k: int, rng: Gene
     if len(vectors) <= k:
         return vectors
     ruler = Ruler(vectors)
-    fits = (_settle(ruler, weights, _spread_seeds(ruler, weights, k, rng)) for _ in range(starts))
+    fits = (_settle(ruler, weights, spread_seeds(ruler, weights, k, rng)) for _ in range(starts))
     return min(fits, key=lambda fit: fit[0])[1]
 
 
-def _spread_seeds(ruler: Ruler, weights: np.ndarray, k: int, rng: Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): draw a few by squared distance, and keep the most useful."""
-    seeds, squares, odds = [], np.inf, weights
-    for _ in range(k):
-        candidates = rng.choice(len(odds), 2 + int(math.log(k)) if seeds else 1, p=odds / odds.sum())
-        outcomes = np.minimum(squares, ruler.distances(ruler.targets[candidates]) ** 2)
-        best = (outcomes @ weights).argmin()
-        seeds.append(candidates[best])
-        squares = outcomes[best]
-        odds = weights * (squares + np.finfo(float).tiny)
-    return ruler.targets[seeds]
-
-
 def _settle(ruler: Ruler, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
     """Lloyd's algorithm on the ruler's targets; returns the inertia and the centres."""
     labels = None

@@ -76,7 +76,6 @@ def small_tiles(monkeypatch) -> None:
         "cells.WIDE_CELL_SIZE": 12,
         "neighbours.APPROXIMATE_CELL_SIZE": 12,
         "cells.GROUP_SIZE": 30,
-        "ward.MAX_UNINDEXED": 120,
         "dbscan.CELL_SIZE": 12,
     }.items():
         monkeypatch.setattr(f"itinera.operators.vectors.{name}", value)
