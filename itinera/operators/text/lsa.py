@@ -22,9 +22,12 @@ from itinera.sources.scratch import checkpointed
 
 DIMENSIONS = 50
 
-# Up to this many terms, XᵀX is formed whole in one pass. Beyond, it is only ever multiplied by a thin matrix.
-MAX_DENSE_TERMS = 2048
-MAX_PASSES = 300
+# A pass multiplies XᵀX by as many directions as make this many numbers, but by at least twice as many as are wanted.
+NUMBERS_PER_PASS = 2**22
+
+# An axis has settled when its residual is this small beside its eigenvalue. That leaves dot products of documents within
+# a thousandth of the exact ones, unless the last eigenvalue and the next are equal to about four digits.
+RESIDUAL = 1e-7
 
 # Relative to the largest, a singular value below the first is noise. A length or weight below the second is zero.
 NEGLIGIBLE_SINGULAR_VALUE = 1e-6
@@ -140,36 +143,41 @@ def fit_embedding(documents: DataFrame, dimensions: int = DIMENSIONS, seed: int
 
 
 def _leading_eigenpairs(sparse: DataFrame, width: int, count: int, seed: int) -> tuple[np.ndarray, np.ndarray, list]:
-    """The largest eigenvalues of XᵀX, their eigenvectors as columns, and the totals of `_gram_times`."""
-    if width <= MAX_DENSE_TERMS:
-        gram, *totals = _gram_times(sparse, width, None)
-        values, vectors = np.linalg.eigh(gram)
-        return values[::-1][:count], vectors[:, ::-1][:, :count], totals
-
-    # Subspace iteration. The spare directions make the wanted ones converge in few passes.
-    image = np.random.default_rng(seed).standard_normal((width, min(3 * count, width)))
-    for _ in range(MAX_PASSES):
-        basis = np.linalg.qr(image).Q
-        image, *totals = _gram_times(sparse, width, basis)
+    """The largest eigenvalues of XᵀX, their eigenvectors as columns, and the totals of `_gram_times`.
+
+    This is block Lanczos with thick restarts (Wu and Simon, 2000): each pass widens the basis by the residuals of its
+    best vectors. The wanted eigenvalues can only grow and are bounded, so stopping also when they grow no more makes
+    it end on any spectrum. For a small vocabulary the first block spans all directions, and one pass is exact.
+    """
+    block = min(max(NUMBERS_PER_PASS // width, 2 * count), width)
+    directions = np.random.default_rng(seed).standard_normal((width, block))
+    basis, image, captured = np.empty((width, 0)), np.empty((width, 0)), 0.0
+    while True:
+        fresh = np.linalg.qr(np.hstack([basis, directions])).Q[:, basis.shape[1] :]
+        product, *totals = _gram_times(sparse, fresh)
+        basis, image = np.hstack([basis, fresh]), np.hstack([image, product])
         values, rotation = np.linalg.eigh(basis.T @ image)
-        values, rotation = values[::-1][:count], rotation[:, ::-1][:, :count]
-        residuals = np.linalg.norm(image @ rotation - basis @ rotation * values, axis=0)
-        if (residuals <= 1e-7 * values + 1e-13 * values[0]).all():
-            return values, basis @ rotation, totals
-    raise RuntimeError(f"The singular vectors did not converge in {MAX_PASSES} passes")
+        values, rotation = values[::-1][: 2 * block], rotation[:, ::-1][:, : 2 * block]
+        basis, image = basis @ rotation, image @ rotation
+        directions, wanted = (image - basis * values)[:, :block], values[:count]
+        settled = np.linalg.norm(directions[:, :count], axis=0) <= RESIDUAL * wanted + 1e-13 * values[0]
+        if settled.all() or wanted.sum() <= captured:
+            return wanted, basis[:, :count], totals
+        captured = wanted.sum()
 
 
-def _gram_times(sparse: DataFrame, width: int, basis: np.ndarray | None) -> tuple:
-    """One pass for XᵀX, or XᵀX times `basis`, and for the column sums, sum of squares, rows and non-zeros of X."""
+def _gram_times(sparse: DataFrame, basis: np.ndarray) -> tuple:
+    """One pass for XᵀX times `basis`, and for the column sums, sum of squares, rows and non-zeros of X."""
+    width = len(basis)
 
     def summarise(batch: pa.RecordBatch) -> tuple:
-        product = np.zeros((width, width if basis is None else basis.shape[1]))
+        product = np.zeros(basis.shape)
         # Every term is in a fixed share of the documents, so X is dense enough for matrix products to pay.
         for piece in (batch[rows] for rows in row_slices(len(batch), width)):
             rows, columns, values = _entries(piece["term_indices"], piece["weights"])
             dense = np.zeros((len(piece), width))
             dense[rows, columns] = values
-            product += dense.T @ (dense if basis is None else dense @ basis)
+            product += np.linalg.multi_dot([dense.T, dense, basis])
         _, columns, values = _entries(batch["term_indices"], batch["weights"])
         return product, np.bincount(columns, values, width), values @ values, len(batch), len(values)
 

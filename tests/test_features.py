@@ -30,9 +30,21 @@ def test_both_frequency_bounds_are_inclusive_and_exact(spark):
     assert tuples(vocabulary(corpus(spark, texts), 700)) == [("least", 0, 7, 7), ("most", 1, 630, 630)]
 
 
-@pytest.mark.parametrize("max_dense_terms", [10, 2048])
-def test_vectors_agree_with_a_full_svd(spark, medium_folder, warehouse, monkeypatch, max_dense_terms):
-    monkeypatch.setattr(lsa, "MAX_DENSE_TERMS", max_dense_terms)
+def test_the_solver_ends_on_many_terms_with_a_flat_spectrum(spark):
+    rng = np.random.default_rng(1)
+    texts = [" ".join(f"t{term}" for term in rng.choice(2600, 200, replace=False)) for _ in range(400)]
+    terms, matrix = brute_force.tfidf(texts)
+    expected = brute_force.unit_rows(matrix @ np.linalg.svd(matrix, full_matrices=False).Vh[:50].T)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(lsa, "NUMBERS_PER_PASS", 1)
+        vectors = column(lsa.fit_embedding(frame(spark, doc_id=range(400), text=texts)).documents, "vector")
+    assert len(terms) > 2048
+    np.testing.assert_allclose(vectors @ vectors.T, expected @ expected.T, atol=1e-3)
+
+
+@pytest.mark.parametrize("numbers_per_pass", [1, lsa.NUMBERS_PER_PASS])
+def test_vectors_agree_with_a_full_svd(spark, medium_folder, warehouse, monkeypatch, numbers_per_pass):
+    monkeypatch.setattr(lsa, "NUMBERS_PER_PASS", numbers_per_pass)
     documents = read_documents(spark, medium_folder)
     texts = column(documents, "text")
     _, matrix = brute_force.tfidf(texts)
