@@ -3,16 +3,18 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itinera.functions.literals import one_row
+from itinera.functions.literals import arrow_schema, one_row, small_table
 from itinera.operators.joins import lookup
 from itinera.operators.sampling import SEED
 from itinera.operators.text.lsa import Embedding, LsaModel, fit_embedding
 from itinera.operators.travel.tables import TravelTables
 from itinera.operators.vectors import bisecting, kmeans, profiles, ward
-from itinera.operators.vectors.centres import nearest_centre
+from itinera.operators.vectors.centres import cluster_centres, nearest_centre
 from itinera.operators.vectors.clustering import Clustering
 from itinera.operators.vectors.dbscan import MIN_NEIGHBOURS, RADIUS, dbscan
 from itinera.operators.vectors.neighbours import distance_curve
@@ -90,6 +92,28 @@ def find_dense_themes(
     return lookup(assigned, change.read("themes"), "cluster", spread="doc_id")
 
 
+def find_theme_tree(documents: DataFrame, warehouse: Warehouse, k: int | None = None, seed: int = SEED) -> DataFrame:
+    """Group all (doc_id, text) rows into `k` themes by exact Ward linkage, with every broader grouping above them.
+
+    Returns what `find_themes` does and `path`, a document's group when 1, 2, ... `k` are left; if distinct vectors run
+    out, the finest cut repeats. Commits the same tables and `theme_tree`, which for each `level` from 1 lists every
+    group with its `parent` one level up, its size, centre and top terms.
+    """
+    embedding, depth = fit_embedding(documents, seed=seed), k or ward.CLUSTERS
+    with warehouse.change() as change:
+        change.replace("assignments", ward.ward(embedding.points(), depth))
+        assigned = change.read("assignments")
+        tree = staged(_with_top_terms(_theme_tree(cluster_centres(assigned), depth), embedding.model))
+        descriptions = {
+            "theme_tree": lambda: tree.drop("path"),
+            "themes": lambda: tree.where(F.col("level") == depth).drop("level"),
+            "scores": lambda: one_row(change.spark, score_labelling(assigned, seed), SCORES_SCHEMA),
+        }
+        _write_all(change, descriptions | _model_tables(embedding) | _phrase_tables(assigned, seed))
+    themes = change.read("themes").select("cluster", "path", "cluster_size", "top_terms")
+    return lookup(assigned, themes, "cluster", spread="doc_id")
+
+
 def assign_to_stored_themes(documents: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Give new (doc_id, text) rows the nearest of the themes that `find_themes` stored, without fitting again.
 
@@ -124,21 +148,44 @@ def _write_themes(documents: DataFrame, change: Change, method: Method, k: int |
     points = embedding.points()
     model = method.fit(points, k or method.k, seed)
 
-    def themes() -> DataFrame:
-        centres = model.centres(change.spark)
-        listed = "array_join(sort_array(collect_list(struct(rank, term))).term, ' ') AS top_terms"
-        terms = embedding.model.top_terms(centres).groupBy("cluster").agg(F.expr(listed))
-        return centres.join(terms, "cluster", "left").fillna({"top_terms": ""})
-
     def assignments_and_phrases() -> None:
         change.replace("assignments", model.assign(points.rows))
         _write_all(change, _phrase_tables(change.read("assignments"), seed))
 
-    summaries = {"themes": themes, "scores": lambda: score_models(points, [model], seed).select(*SCORES)}
-    summaries |= _model_tables(embedding)
+    summaries = {
+        "themes": lambda: _with_top_terms(model.centres(change.spark), embedding.model),
+        "scores": lambda: score_models(points, [model], seed).select(*SCORES),
+        **_model_tables(embedding),
+    }
     side_by_side(change.spark, [assignments_and_phrases, lambda: _write_all(change, summaries)])
 
 
+def _with_top_terms(centres: DataFrame, model: LsaModel) -> DataFrame:
+    """Add the heaviest terms of each `centre`, joined by spaces, to a model-sized table."""
+    numbered = centres.withColumn("place", F.monotonically_increasing_id().cast("int"))
+    terms = model.top_terms(numbered.selectExpr("place AS cluster", "centre")).groupBy(F.col("cluster").alias("place"))
+    listed = terms.agg(F.expr("array_join(sort_array(collect_list(struct(rank, term))).term, ' ') AS top_terms"))
+    return numbered.join(listed, "place", "left").drop("place").fillna({"top_terms": ""})
+
+
+def _theme_tree(centres: DataFrame, depth: int) -> DataFrame:
+    """The groups at each level above at most `depth` themes. Their means and sizes decide all further merges."""
+    themes, groups = sorted(centres.select("cluster", "cluster_size", "centre").collect()), []
+    if themes:
+        _, sizes, means = map(np.array, zip(*themes))
+        cuts = ward.broader_cuts(means, sizes)
+        paths = cuts[np.minimum(np.arange(depth), len(cuts) - 1)].T
+        for level in range(1, depth + 1):
+            for cluster in range(min(level, len(themes))):
+                members = paths[:, level - 1] == cluster
+                path = paths[members.argmax(), :level].tolist()
+                centre = np.average(means[members], axis=0, weights=sizes[members]).tolist()
+                groups.append((level, cluster, path[-2] if level > 1 else None, path, sizes[members].sum(), centre))
+    schema = arrow_schema("level int, cluster int, parent int, path array<int>, cluster_size bigint, centre array<double>")
+    table = pa.Table.from_pylist([dict(zip(schema.names, group)) for group in groups], schema)
+    return small_table(centres.sparkSession, dict(zip(schema.names, table.columns)))
+
+
 def _model_tables(embedding: Embedding) -> _Outputs:
     return {
         "lsa_model": lambda: embedding.model.to_table(embedding.documents.sparkSession),

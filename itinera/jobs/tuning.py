@@ -1,5 +1,6 @@
 """Choosing a clustering method and its settings."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,13 +12,14 @@ from itinera.operators.sampling import SEED
 from itinera.operators.text.lsa import fit_embedding
 from itinera.operators.vectors import profiles
 from itinera.operators.vectors.bisecting import fit_bisection
-from itinera.operators.vectors.dbscan import dbscan
+from itinera.operators.vectors.dbscan import MIN_NEIGHBOURS, dbscan
 from itinera.operators.vectors.kmeans import fit_kmeans_range
 from itinera.operators.vectors.neighbours import distance_curve
 from itinera.operators.vectors.points import Points
 from itinera.operators.vectors.scores import SCORES_SCHEMA, score_labelling
-from itinera.operators.vectors.selection import bend, score_models
+from itinera.operators.vectors.selection import bend, dense_limit, score_models
 from itinera.session import side_by_side
+from itinera.sources.scratch import staged
 from itinera.sources.warehouse import Warehouse
 
 SWEEP_ITERATIONS = 100
@@ -39,13 +41,18 @@ def sweep_cluster_counts(documents: DataFrame, method: str = "kmeans", seed: int
 
 
 def recommend_settings(documents: DataFrame, seed: int = SEED) -> DataFrame:
-    """One row with the settings at the bends of the two curves that people otherwise read by eye.
+    """One row with the settings that people otherwise read off two curves by eye.
 
-    `k` and its `inertia` are at the elbow of the k-means inertia curve. `radius` is where the distances to the nearest
-    other document start to climb, and `share_within_radius` of the documents have a neighbour that near.
+    `k` and its `inertia` are at the elbow of the k-means inertia curve, furthest below its chord. `radius` parts the
+    whole curve of distances to the nearest other document into a dense and a sparse class, see `dense_limit`, and
+    `share_within_radius` of the documents have a neighbour that near.
     """
-    spark = documents.sparkSession
-    points, ks = _points_and_candidates(documents, seed)
+    return recommend_for_points(*_points_and_candidates(documents, seed), seed)
+
+
+def recommend_for_points(points: Points, ks: Sequence[int], seed: int = SEED) -> DataFrame:
+    """As `recommend_settings`, for any vectors and numbers of clusters."""
+    spark = points.rows.sparkSession
 
     def elbow() -> tuple:
         models = fit_kmeans_range(points, ks, seed, SWEEP_ITERATIONS)
@@ -53,16 +60,36 @@ def recommend_settings(documents: DataFrame, seed: int = SEED) -> DataFrame:
         return bend(small_table(spark, curve), "k", "inertia") if ks else (None, None)
 
     def knee() -> tuple:
-        # Twins would put the bend at 0 and outliers near the very end, so it is sought in the nearer half of the rest.
-        apart = distance_curve(points).where("distance > 0")
-        found = bend(apart.where(f"rank <= {points.weight - apart.count() // 2}"), "rank", "distance")
-        return (found.distance, found.rank / points.weight) if found else (None, None)
+        found = dense_limit(distance_curve(points))
+        return (found[0], found[1] / points.weight) if found else (None, None)
 
     by_inertia, by_density = side_by_side(spark, [elbow, knee])
     schema = "k int, inertia double, radius double, share_within_radius double"
     return one_row(spark, (*by_inertia, *by_density), schema)
 
 
+def sweep_radii(
+    points: Points, radii: Sequence[float], min_neighbours: int = MIN_NEIGHBOURS, seed: int = SEED
+) -> DataFrame:
+    """Cluster by density at each radius, and score each clustering as if its noise were absent.
+
+    One row per `step` from 1, with the numbers of clusters and of core, border and noise points. A small radius scores
+    well by leaving most points out, so read the scores beside `noise_points`. They are null under two clusters.
+    """
+    kinds = ("core", "border", "noise")
+    counted = ", ".join(f"{kind}_points bigint" for kind in kinds)
+    schema = f"step int, radius double, clusters bigint, {counted}, {SCORES_SCHEMA}"
+
+    def trial(step: int, radius: float) -> DataFrame:
+        assigned = staged(dbscan(points, radius, min_neighbours))
+        counts = assigned.selectExpr("coalesce(max(cluster) + 1, 0)", *(f"count_if(kind = '{kind}')" for kind in kinds))
+        figures = step, radius, *counts.first(), *score_labelling(assigned, seed, include_noise=False)
+        return one_row(assigned.sparkSession, figures, schema).drop("inertia")
+
+    trials = [partial(trial, step, radius) for step, radius in enumerate(radii, 1)]
+    return union_all(side_by_side(points.rows.sparkSession, trials))
+
+
 def compare_methods(points: Points, warehouse: Warehouse, seed: int = SEED) -> DataFrame:
     """Run the four methods on the same points, commit `<method>_assignments`, and score each; noise is a cluster."""
     with warehouse.change() as change:

@@ -14,6 +14,7 @@ from itinera.operators.blocks import Block, Columns, grouped_lists, with_compute
 from itinera.operators.components import connected_components, local_components
 from itinera.operators.joins import lookup
 from itinera.operators.ranking import with_sequence
+from itinera.operators.sizing import is_small
 from itinera.operators.vectors.cells import Cells, sample_pivots, visit_cells
 from itinera.operators.vectors.distances import Ruler, where
 from itinera.operators.vectors.points import Points
@@ -69,8 +70,10 @@ def dbscan(points: Points, radius: float = RADIUS, min_neighbours: int = MIN_NEI
     A border point, within `radius` of a core point, takes the lowest such cluster and links none. Noise has -1.
     """
     counts = neighbour_counts(points, radius, enough=min_neighbours)
-    flags = counts.selectExpr("id", f"neighbours >= {min_neighbours} AS is_core")
-    flagged = checkpointed(points.distinct.join(flags.hint("merge"), "id"))
+    core_ids = staged(counts.where(F.col("neighbours") >= min_neighbours).selectExpr("id", "true AS is_core"))
+    flagged = points.distinct.join(core_ids, "id", "left").fillna({"is_core": False})
+    # Few ids are broadcast for each pass. Only a join that shuffles the vectors is worth storing them again for.
+    flagged = flagged if is_small(core_ids) else checkpointed(flagged)
     cores = flagged.where("is_core")
     count, weight = cores.selectExpr("count(*)", "sum(weight)").first()
     if not count:

@@ -10,6 +10,7 @@ from itinera.operators.joins import lookup
 from itinera.operators.sampling import SEED
 from itinera.operators.sizing import measured
 from itinera.operators.vectors.centres import cluster_centres
+from itinera.operators.vectors.dbscan import NOISE
 from itinera.operators.vectors.distances import Ruler
 from itinera.operators.vectors.points import Points
 from itinera.operators.vectors.silhouette import estimate_silhouette
@@ -80,8 +81,12 @@ class Spread:
         return worst.withColumn("score", F.lit(worst.selectExpr("avg(worst_ratio)").first()[0]))
 
 
-def score_labelling(rows: DataFrame, seed: int = SEED) -> tuple[float, float | None, float | None, float | None]:
-    """Inertia, estimated silhouette, Calinski-Harabasz and Davies-Bouldin, as in `SCORES_SCHEMA`."""
+def score_labelling(rows: DataFrame, seed: int = SEED, include_noise: bool = True) -> tuple[float | None, ...]:
+    """Inertia, estimated silhouette, Calinski-Harabasz and Davies-Bouldin, as in `SCORES_SCHEMA`.
+
+    Noise is one more cluster or, without `include_noise`, is treated as absent.
+    """
+    rows = rows if include_noise else rows.where(F.col("cluster") != NOISE)
 
     def centre_based() -> tuple[float, float | None, float | None]:
         spread = Spread(rows)

@@ -105,6 +105,12 @@ def ward_themes(spark: SparkSession, folder: str, target: str | None = None) ->
     return _themes(spark, folder, target, "ward")
 
 
+def ward_theme_tree(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The whole corpus in 57 themes by exact Ward linkage, each document with its path. The tree is stored."""
+    assigned = themes.find_theme_tree(read_documents(spark, folder), Warehouse(spark, target))
+    return assigned.select("doc_id", "vector", "path", "cluster", "cluster_size", "top_terms")
+
+
 def dbscan_themes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The dense groups of near-identical justifications, with the rest as noise. Profiles and scores are stored."""
     assigned = themes.find_dense_themes(read_documents(spark, folder), Warehouse(spark, target))
@@ -137,6 +143,11 @@ def bisecting_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return tuning.sweep_cluster_counts(read_documents(spark, folder), "bisecting")
 
 
+def dbscan_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """The clusters, points left out and scores without noise at six density radii up to 0.15."""
+    return tuning.sweep_radii(read_points(spark, folder), [step / 40 for step in range(1, 7)])
+
+
 def choose_elbow_and_radius(spark: SparkSession, folder: str) -> DataFrame:
     """The number of clusters and the density radius that the corpus's own curves suggest."""
     return tuning.recommend_settings(read_documents(spark, folder))

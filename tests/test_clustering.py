@@ -101,6 +101,40 @@ def test_a_few_remote_points_are_found_among_a_crowd(spark, fit):
     assert np.bincount(fit(points_of(spark, vectors), 5).predict(vectors)).tolist() == [20_000, 1, 1, 1, 1]
 
 
+@pytest.mark.parametrize("scales", [{1: 20, 0.05: 20}, {30: 14, 1: 14, 0.03: 14}])
+@pytest.mark.parametrize(("fit", "k"), [(kmeans.fit_kmeans, 52), (ward.fit_approximate_ward, 57)])
+def test_far_outliers_do_not_hide_nearer_ones_in_a_crowd(spark, scales, fit, k):
+    rng = np.random.default_rng(1)
+    offsets = [distance * brute_force.unit_rows(rng.normal(size=(count, 50))) for distance, count in scales.items()]
+    vectors = np.eye(50)[0] + np.vstack([rng.normal(0, 1e-5, (20_000, 50)), *offsets])
+    sizes = np.bincount(labels := fit(points_of(spark, vectors), k).predict(vectors))
+    assert (sizes[labels[20_000:]] == 1).all()
+    assert brute_force.inertia(vectors, labels) <= brute_force.inertia(vectors[:20_000])
+
+
+def test_the_listed_hierarchy_has_the_costs_of_one_merge_at_a_time(spark, small_folder):
+    vectors = column(clustering.read_points(spark, small_folder).rows, "vector")
+    merges = clustering.ward_hierarchy(spark, small_folder)
+    np.testing.assert_allclose(column(merges, "cost", "cost"), brute_force.ward(vectors, 1)[1], atol=1e-12)
+    assert column(merges, "size", "cost")[-1] == len(vectors)
+
+
+def test_the_radius_sweep_counts_and_scores_each_clustering_without_its_noise(spark, medium_folder, vectors):
+    rows = sorted(clustering.dbscan_sweep(spark, medium_folder).collect())
+    assert [(row.step, row.radius) for row in rows] == [(step, step / 40) for step in range(1, 7)]
+    assert any(row.clusters > 1 for row in rows)
+    for row in rows:
+        labels, _ = brute_force.dbscan(vectors, row.radius, 99)
+        cores, kept = ((brute_force.distances(vectors, vectors) <= row.radius).sum(axis=1) >= 99).sum(), labels >= 0
+        assert row[2:6] == (labels.max() + 1, cores, kept.sum() - cores, (~kept).sum())
+        if row.clusters < 2:
+            assert row[6:] == (None, None, None)
+            continue
+        assert row.silhouette == pytest.approx(brute_force.silhouettes(vectors[kept], labels[kept]).mean(), abs=0.02)
+        for name in ("calinski_harabasz", "davies_bouldin"):
+            assert row[name] == pytest.approx(getattr(brute_force, name)(vectors[kept], labels[kept]))
+
+
 def test_a_kmeans_cluster_that_loses_its_points_starts_again(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "starting_centres", lambda *_: np.array([[0.0], [1000.0], [2000.0]]))
     assert kmeans.fit_kmeans(points_of(spark, np.c_[[0, 1, 10, 11, 20, 21]]), 3).k == 3

@@ -1,17 +1,19 @@
 """The jobs that go all the way from text to described clusters."""
 
 import re
+from functools import partial
 
 import numpy as np
 import pytest
 
-from itinera.jobs.themes import find_dense_themes
+from itinera.jobs.themes import find_dense_themes, find_theme_tree
+from itinera.jobs.tuning import recommend_for_points
 from itinera.plans import clustering
 from itinera.plans.clustering_sql import PRICED_TEXTS_SQL
 from itinera.plans.features import estimate_k_range, lsa_vectors, read_documents, read_new_phrases
 from tests import brute_force
 from tests.comparison import assert_matches_sql
-from tests.rows import column, tuples
+from tests.rows import column, frame, points_of, tuples
 
 
 def assert_scores_describe(row, vectors: np.ndarray, labels: np.ndarray) -> None:
@@ -21,12 +23,20 @@ def assert_scores_describe(row, vectors: np.ndarray, labels: np.ndarray) -> None
 
 
 @pytest.mark.parametrize(
-    ("query", "k"), [(clustering.kmeans_themes, 52), (clustering.bisecting_themes, 42), (clustering.ward_themes, 57)]
+    ("query", "k", "plain_inertia"),
+    [
+        (clustering.kmeans_themes, 52, partial(brute_force.typical_inertia, brute_force.kmeans)),
+        (clustering.bisecting_themes, 42, partial(brute_force.typical_inertia, brute_force.bisecting)),
+        (clustering.ward_themes, 57, lambda vectors, k: brute_force.inertia(vectors, brute_force.ward(vectors, k)[0])),
+    ],
 )
-def test_themes_are_sized_described_and_scored(spark, small_folder, warehouse, query, k):
+def test_themes_are_tight_sized_described_and_scored(spark, small_folder, warehouse, query, k, plain_inertia):
     _, vectors, labels, sizes, top_terms = map(np.array, zip(*tuples(query(spark, small_folder, warehouse.root))))
     assert (labels == brute_force.numbered(labels)).all() and labels.max() == k - 1
     assert (sizes == np.bincount(labels)[labels]).all()
+    assert brute_force.inertia(vectors, labels) <= 1.1 * plain_inertia(vectors, k)
+    if query is clustering.kmeans_themes:
+        assert (brute_force.distances(vectors, brute_force.means(vectors, labels)).argmin(axis=1) == labels).mean() >= 0.99
     assert_scores_describe(warehouse.read("scores").first(), vectors, labels)
 
     texts = column(read_documents(spark, small_folder), "text")
@@ -90,6 +100,40 @@ def test_recommended_settings_lie_on_their_curves(spark, small_folder):
     assert advice.share_within_radius == pytest.approx((nearest <= advice.radius + 1e-12).mean())
 
 
+@pytest.mark.parametrize(("outliers", "k"), [(10, 6), (400, 7)])
+def test_a_planted_radius_and_k_are_recovered_whatever_the_shares_of_twins_and_outliers(spark, outliers, k):
+    """There are six crowds, and many outliers make a seventh, loose group around the origin."""
+    rng = np.random.default_rng(1)
+    crowds = np.repeat(np.eye(20)[:6], 40, axis=0) + rng.normal(0, 0.002, (240, 20))
+    vectors = np.vstack([crowds, *[crowds[:1]] * 500, rng.normal(0, 0.2, (outliers, 20))])
+    advice = recommend_for_points(points_of(spark, vectors), range(2, 16)).first()
+    assert advice.radius == pytest.approx(np.sort(brute_force.distances(crowds, crowds))[1:, 1].max())
+    assert advice.k == k and advice.share_within_radius == 740 / len(vectors)
+
+
+def test_every_level_of_the_theme_tree_is_a_cut_of_the_exact_hierarchy(spark, small_folder, warehouse):
+    rows = tuples(clustering.ward_theme_tree(spark, small_folder, warehouse.root))
+    _, vectors, paths, labels, sizes, top_terms = map(np.array, zip(*rows))
+    for k in (1, 2, 9, 30, 57):
+        assert (paths[:, k - 1] == brute_force.ward(vectors, k)[0]).all()
+    assert (labels == paths[:, -1]).all() and (sizes == np.bincount(labels)[labels]).all()
+    assert_scores_describe(warehouse.read("scores").first(), vectors, labels)
+    tree = warehouse.read("theme_tree").collect()
+    assert len(tree) == 57 * 58 // 2 and set(top_terms) == {node.top_terms for node in tree if node.level == 57}
+    for node in tree:
+        members = paths[:, node.level - 1] == node.cluster
+        assert node.cluster_size == members.sum() and len(node.top_terms.split()) == 10
+        assert {node.parent} == (set(paths[members, node.level - 2]) if node.level > 1 else {None})
+        np.testing.assert_allclose(node.centre, vectors[members].mean(axis=0), atol=1e-12)
+
+
+def test_the_finest_cut_of_the_theme_tree_repeats_when_texts_run_out(spark, warehouse):
+    documents = frame(spark, doc_id=[1, 2, 3, 4], text=["aa bb", "cc dd", "aa bb", "aa ee"])
+    paths = column(find_theme_tree(documents, warehouse, k=4), "path")
+    assert paths.tolist() == [[0, 0, 0, 0], [0, 1, 1, 1], [0, 0, 0, 0], [0, 0, 2, 2]]
+    assert find_theme_tree(documents.limit(0), warehouse).count() == 0
+
+
 def test_compared_scores_describe_the_stored_assignments(spark, medium_folder, warehouse):
     rows = clustering.compare_clusterings(spark, medium_folder, warehouse.root).collect()
     vectors = column(clustering.read_points(spark, medium_folder).rows, "vector")
