@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itinera.functions import csv
-from itinera.operators.joins import Link, lookup_all
+from itinera.operators.joins import Link, lookup, lookup_all
 from itinera.operators.ranking import last_per_key, with_sequence
 from itinera.sources.scratch import staged
 
@@ -22,9 +22,15 @@ _EARLIER_BLOCKS = "OVER (PARTITION BY file ORDER BY block ROWS BETWEEN UNBOUNDED
 # A position is the number of the file, in order of name from 0, times this, plus the number of the line from 1.
 LINES_PER_FILE = 10**12
 
+# A record of several lines that is longer than this stems from a quote that was never closed.
+MAX_RECORD_CHARACTERS = 2**19
+
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """(position, record) for every record of the Latin-1 files at `path`, except empty lines and each file's header."""
+    """(position, record, runaway) for every record of the Latin-1 files at `path`, except empty lines and headers.
+
+    Beyond `MAX_RECORD_CHARACTERS`, the lines of a record are not brought together. Each is a `runaway` row of its own.
+    """
     lines = staged(_lines(spark, path))
     located = lookup_all(lines, [Link(staged(_blocks(lines)), _BLOCK)], ["line"]).selectExpr(
         *_BLOCK,
@@ -34,10 +40,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         "pmod(coalesce(settled_before, starts_inside) + flips - flip, 2) = 1 AS continues",
         "pmod(coalesce(settled, starts_inside) + flips, 2) = 1 AS stays_open",
     )
-    whole = located.where("NOT continues AND NOT stays_open").select("position", "header", "text")
+    single = located.where("NOT continues AND NOT stays_open")
+    whole = single.selectExpr("position", "header", "text", "false AS runaway")
     records = whole.unionByName(_joined(located.where("continues OR stays_open"))).where("position > header")
     record = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text) AS record"
-    return records.selectExpr("position", record).where("record <> ''")
+    return records.selectExpr("position", record, "runaway").where("record <> '' OR runaway")
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -94,6 +101,11 @@ def _joined(pieces: DataFrame) -> DataFrame:
     per_block = pieces.groupBy(*_BLOCK).agg(F.expr(f"{beginning} AS last_beginning"))
     carried = per_block.selectExpr(*_BLOCK, f"max(last_beginning) {_EARLIER_BLOCKS} AS carried")
     owner = f"coalesce({beginning} OVER (PARTITION BY file, block ORDER BY position), carried) AS owner"
-    owned = pieces.join(carried, _BLOCK).selectExpr("*", owner)
+    # One record may reach over very many blocks, so its length is known before any of its lines are collected.
+    owned = staged(pieces.join(carried, _BLOCK).selectExpr(*_BLOCK, "position", "header", "text", owner))
+    lengths = owned.groupBy("owner").agg(F.sum(F.length("text") + 1).alias("length"))
+    runaways = staged(lengths.where(F.col("length") > MAX_RECORD_CHARACTERS).selectExpr("owner", "true AS runaway"))
+    judged = lookup(owned, runaways, "owner", spread="position")
     text = F.expr(r"array_join(sort_array(collect_list(struct(position, text))).text, '\n') AS text")
-    return owned.groupBy("owner", "header").agg(text).withColumnRenamed("owner", "position")
+    joined = judged.where("runaway IS NULL").groupBy("owner", "header").agg(text).withColumn("runaway", F.lit(False))
+    return judged.where("runaway").select("position", "header", "text", "runaway").union(joined)
