@@ -183,7 +183,7 @@ def _block_members(sets: DataFrame, bounds: _Bounds) -> DataFrame:
     pairs = pairs.join(crowded.drop("leaders"), ["id", "size"], "left")
     pairs = pairs.where(F.expr("overlap + coalesce(in_long, 0)") >= bounds.least_probe_overlap(size, other))
 
-    # Linked sets share at least the smaller one's slack of their probes. If none of it is in a short column, all is here.
+    # Linked sets share at least the smaller one's slack of their probes, and all of that may lie in long columns.
     dependent = crowded.where(F.col("in_long") >= bounds.slack(bounds.smallest_partner(size)))
     members = pairs.select(F.explode(F.array("id", "other_id")).alias("id"), "leader")
     members = members.union(dependent.select("id", F.explode("leaders")))
@@ -194,7 +194,8 @@ def _block_members(sets: DataFrame, bounds: _Bounds) -> DataFrame:
 def _multiply_blocks(members: DataFrame, texts: DataFrame, words: int, bounds: _Bounds) -> DataFrame:
     """Cut every block into strips and multiply each pair of them. Only the texts of members are shuffled."""
     places = members.withColumn("leader", F.explode("leaders"))
-    strips = F.ceil(F.greatest(F.count("*") / STRIP_ROWS, F.sum(F.least("size", F.lit(STRIP_SHINGLES))) / STRIP_SHINGLES))
+    shingles = F.sum(F.least("size", F.lit(STRIP_SHINGLES)))
+    strips = F.ceil(F.greatest(F.count("*") / STRIP_ROWS, shingles / STRIP_SHINGLES))
     blocks = places.groupBy("leader").agg(strips.alias("strips"), F.count("*").alias("rows")).where("rows > 1")
     places = staged(lookup(places, staged(blocks.drop("rows")), "leader", "id", "inner"))
     rows = sparse_lookup(texts, places, "id", "inner").withColumn("strip", F.expr("pmod(xxhash64(id, leader), strips)"))
@@ -215,7 +216,8 @@ def _multiply_tile(tile: pa.Table, words: int, bounds: _Bounds) -> pa.Table:
     rows = rows[np.unique(fingerprints.dictionary_encode().indices.to_numpy()[rows], return_index=True)[1]]
     left, right = rows[strips[rows] == low], rows[strips[rows] == high]
 
-    linked = sets.take(left).overlaps(sets.take(right)) >= bounds.least_overlap(sets.sizes[left, None], sets.sizes[right])
+    needed = bounds.least_overlap(sets.sizes[left, None], sets.sizes[right])
+    linked = sets.take(left).overlaps(sets.take(right)) >= needed
     if low == high:
         linked = np.triu(linked, 1)
     # Two rows may meet in several blocks, and count only in the first.

@@ -25,7 +25,8 @@ def scan(values: str, step: str) -> str:
     """The n + 1 running results over an array of n ints, from 0. `step` is an expression in `so_far` and `next`."""
     advanced = let("so_far", "element_at(results, -1)", step)
     block = f"slice(scanned, block * {_SCAN_BLOCK} + 1, {_SCAN_BLOCK})"
-    seeded = f"aggregate({block}, slice(element_at(done, -1), -1, 1), (results, next) -> concat(results, array({advanced})))"
+    appended = f"(results, next) -> concat(results, array({advanced}))"
+    seeded = f"aggregate({block}, slice(element_at(done, -1), -1, 1), {appended})"
     extended = f"(done, block) -> concat(done, array(slice({seeded}, 2, {_SCAN_BLOCK})))"
     blocks = f"sequence(0, int(size(scanned) div {_SCAN_BLOCK}))"
     return let("scanned", values, f"flatten(aggregate({blocks}, array(array(0)), {extended}))")
@@ -40,7 +41,8 @@ def spans_of(kind: str, pattern: str, score: str) -> str:
     literal = pattern_literal(pattern)
     ends = scan("transform(hits, (found, place) -> length(gaps[place]) + length(found))", "so_far + next")
     scored = let("before", "gaps[place]", let("after", "gaps[place + 1]", f"double({score})"))
-    span = f"named_struct('start', ends[place + 1] - length(found), 'end', ends[place + 1], 'kind', '{kind}', 'score', {scored})"
+    bounds = "'start', ends[place + 1] - length(found), 'end', ends[place + 1]"
+    span = f"named_struct({bounds}, 'kind', '{kind}', 'score', {scored})"
     kept = f"filter(transform(hits, (found, place) -> {span}), span -> span['score'] IS NOT NULL)"
     located = let("gaps", f"split(text, {literal}, -1)", let("ends", ends, kept))
     return let("hits", f"regexp_extract_all(text, {literal}, 0)", f"IF(size(hits) > 0, {located}, {NO_SPANS})")

@@ -141,7 +141,7 @@ RECOGNISERS = CORE_RECOGNISERS + FURTHER_RECOGNISERS
 def find_personal_data(
     docs: DataFrame, recognisers: Sequence[Recogniser] = RECOGNISERS, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Add `spans` (start, end, kind, score) in order of position, and `redacted`, the text with `<KIND>` in their place.
+    """Add `spans` (start, end, kind, score) by position, and `redacted`, the text with `<KIND>` in their place.
 
     Within a kind, matches are leftmost and do not overlap, and one that fails its check is dropped without a second
     try. Kinds may overlap. A null or empty text has no spans and stays as it is.

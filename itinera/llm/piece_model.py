@@ -22,7 +22,7 @@ _MEMO_BITS = 21
 
 @dataclass(frozen=True)
 class ModelFile:
-    """What a model file says: the ids of its `normal` pieces, and by id every piece, its score and its decoded bytes."""
+    """What a model file says: the ids of its `normal` pieces, and by id each piece, its score and its bytes."""
 
     content: bytes
     is_bpe: bool
@@ -119,12 +119,12 @@ class MergeOrder:
         for piece, number in ids.items():
             self._record(piece, number, ids, score_of)
             halves = ((piece[:cut], piece[cut:]) for cut in range(1, len(piece)))
-            joins += [(ids[left] * self._size + ids[right], number) for left, right in halves if {left, right} <= ids.keys()]
+            joins += [(ids[a] * self._size + ids[b], number) for a, b in halves if a in ids and b in ids]
         pairs, joined = np.array(joins, np.uint64).reshape(-1, 2).T
         self._joins, self._join_scores = HashSet(mix(pairs)), scores[joined[np.argsort(mix(pairs))]]
 
     def stay_apart(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-        """The test for each pair of ids. Answers are remembered in a table of fixed size, as twice the pair plus one bit."""
+        """The test for each pair of ids. A table of fixed size remembers answers, as twice the pair plus one bit."""
         pairs = lefts.astype(np.int64) * self._size + rights
         cells = (pairs.view(np.uint64) * GOLDEN >> (64 - _MEMO_BITS)).view(np.int64)
         answers = self._memo[cells]
@@ -162,5 +162,6 @@ class MergeOrder:
             # Of merges with equal scores, the leftmost comes first.
             apart[open_pairs[joinable[(across > on_left[joinable]) & (across >= on_right[joinable])]]] = False
             going, left_next = apart[open_pairs] & (np.maximum(on_left, on_right) > -np.inf), on_left >= on_right
-            open_pairs, left_at, right_at = open_pairs[going], (left_at + left_next)[going], (right_at + ~left_next)[going]
+            open_pairs = open_pairs[going]
+            left_at, right_at = (left_at + left_next)[going], (right_at + ~left_next)[going]
         return apart

@@ -1,4 +1,4 @@
-"""Each operator with its production settings, on a folder that holds `documents`, `labels` and `benchmark` as Parquet."""
+"""Each operator with its production settings, on a folder with `documents`, `labels` and `benchmark` as Parquet."""
 
 from collections.abc import Sequence
 
@@ -33,14 +33,16 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: five measures, whether it is too short or too repetitive (`base_failed`), and whether it is `kept`."""
+    """Per document: five measures, whether it is too short or repetitive (`base_failed`), and whether it is `kept`."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     base_failed = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed"
     judged = check_quality(read_corpus_table(spark, folder), report=measures)
     return judged.selectExpr("doc_id", *measures, base_failed, "kept")
 
 
-def token_shards(spark: SparkSession, folder: str, target: str | None = None, tokenizers: str | None = None) -> DataFrame:
+def token_shards(
+    spark: SparkSession, folder: str, target: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
     """Write all documents to a token store, fetch each by its key, and give its place, length and checksum."""
     docs, target = read_corpus_table(spark, folder), target or new_folder(spark, "tokens")
     write_token_store(docs, target, tokenizer_file(BYTE_VOCABULARY, tokenizers), END_ID)
@@ -48,7 +50,7 @@ def token_shards(spark: SparkSession, folder: str, target: str | None = None, to
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its words, those within 13 words of a benchmark item, the items as a count and digest, the verdict."""
+    """Per document: its words, those in passages of benchmark items, the items' count and digest, and the verdict."""
     found = find_contamination(read_corpus_table(spark, folder), read_corpus_table(spark, folder, "benchmark"))
     items = "bigint(size(item_ids)) AS n_items", "sha2(array_join(item_ids, ','), 256) AS items_sha256"
     return found.selectExpr("doc_id", "n_words", "n_hit", *items, "contaminated")
@@ -90,19 +92,19 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: how many of its lines repeat earlier ones of the corpus, exactly or nearly, and its text without."""
+    """Per document: how many of its lines repeat earlier ones, exactly or nearly, and its text without them."""
     return drop_repeated_lines(read_corpus_table(spark, folder)).select("doc_id", "n_removed", "text")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: counts and a digest of its assigned secrets, access keys and hex keys, and all spans, by position."""
+    """Per document: counts and a digest of its assigned secrets, access keys and hex keys, and all its spans."""
     docs = read_corpus_table(spark, folder)
     found = find_secrets(docs, fit_character_model(labelled_samples(docs)))
     return _span_report(found, [*PATTERNS, "random"], len(PATTERNS), order=("start", "rank"))
 
 
 def _span_report(found: DataFrame, kinds: Sequence[str], base_kinds: int, order: Sequence[str]) -> DataFrame:
-    """Spans as `kind:start:end`, in an `order` of their start and the rank of their kind; the first kinds are counted."""
+    """Spans as `kind:start:end`, in an `order` of their start and their kind's rank. The first kinds are counted."""
 
     def listed(span: Column) -> Column:
         keys = {"start": span["start"], "rank": F.array_position(F.lit(list(kinds)), span["kind"])}
@@ -110,6 +112,7 @@ def _span_report(found: DataFrame, kinds: Sequence[str], base_kinds: int, order:
         return F.struct(*(keys[name].alias(name) for name in order), label.alias("label"))
 
     ordered = found.select("doc_id", F.sort_array(F.transform("spans", listed)).alias("listed"))
-    counts = (f"bigint(size(filter(listed, x -> x.rank = {n}))) AS n_{kind}" for n, kind in enumerate(kinds[:base_kinds], 1))
+    ranks = enumerate(kinds[:base_kinds], 1)
+    counts = (f"bigint(size(filter(listed, x -> x.rank = {rank}))) AS n_{kind}" for rank, kind in ranks)
     digest = f"sha2(array_join(filter(listed, x -> x.rank <= {base_kinds}).label, ','), 256) AS base_sha256"
     return ordered.selectExpr("doc_id", *counts, digest, "array_join(listed.label, ',') AS spans")

@@ -67,9 +67,10 @@ def fit_character_model(samples: DataFrame) -> CharacterModel:
     Rows with a null, and steps to or from characters outside the alphabet, are ignored. A chain without samples is
     uniform, so with none at all the model flags nothing.
     """
-    characters = samples.where("is_secret IS NOT NULL").selectExpr("boolean(is_secret) AS random", "split(text, '') AS c")
+    labelled = samples.where("is_secret IS NOT NULL")
+    characters = labelled.selectExpr("boolean(is_secret) AS random", "split(text, '') AS c")
     steps = characters.selectExpr("random", "c", "posexplode(c) AS (place, this)")
-    codes = (f"instr('{ALPHABET}', {symbol}) - 1 AS {name}" for symbol, name in (("this", "a"), ("get(c, place + 1)", "b")))
+    codes = f"instr('{ALPHABET}', this) - 1 AS a", f"instr('{ALPHABET}', get(c, place + 1)) - 1 AS b"
     seen = steps.selectExpr("random", *codes, "1D AS n").where("a >= 0 AND b >= 0")
     size = len(ALPHABET)
     every_step = samples.sparkSession.range(0, 2 * size**2, 1, 1)
@@ -92,34 +93,39 @@ def labelled_samples(docs: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFra
     Words of the corpus and of programs are joined in the usual styles of naming, and a hash of each such identifier is
     written in the usual alphabets of keys.
     """
-    words = sample_texts(docs, sample_size).selectExpr(r"regexp_extract_all(lower(text), r'\b[a-z]{2,14}\b', 0) AS words")
+    texts = sample_texts(docs, sample_size)
+    words = texts.selectExpr(r"regexp_extract_all(lower(text), r'\b[a-z]{2,14}\b', 0) AS words")
     pairs = words.selectExpr("words", "posexplode(words) AS (place, word)").where("place % 8 = 1")
-    seeded = pairs.selectExpr("word", "words[place - 1] AS other", "xxhash64(word, words[place - 1], place) >>> 8 AS seed")
-    known = [f"{word_array(_PROGRAMMING_WORDS)}[int((seed >> {shift}) % {len(_PROGRAMMING_WORDS)})]" for shift in (8, 24)]
+    seeded = pairs.selectExpr("word", "words[place - 1] AS other", "xxhash64(word, other, place) >>> 8 AS seed")
+    listed, choices = word_array(_PROGRAMMING_WORDS), len(_PROGRAMMING_WORDS)
+    known = [f"{listed}[int((seed >> {shift}) % {choices})]" for shift in (8, 24)]
     number = "IF((seed >> 40) % 4 = 0, (seed >> 42) % IF(seed % 7 < 4, 10, 2100), NULL)"
     phrases = seeded.selectExpr("seed", f"concat_ws(' ', {known[0]}, other, {number}, {known[1]}, word) AS phrase")
     digest = "sha2(concat(phrase, seed), 256)"
     key = f"left(base64(unhex({digest})), 40)"
     plain_key = f"translate({key}, '+/', '')"
-    names = [f"replace({words}, ' ', '{mark}')" for words in ("phrase", "initcap(phrase)") for mark in ("", "_", "-", "/")]
+    marks = "", "_", "-", "/"
+    names = [f"replace({cased}, ' ', '{mark}')" for cased in ("phrase", "initcap(phrase)") for mark in marks]
     names += ["replace(initcap(phrase), ' ', '')", "replace(upper(phrase), ' ', '_')"]
     keys = [key, f"translate({key}, '+/', '-_')", plain_key, f"upper({plain_key})", f"lower({plain_key})"]
     keys += [f"left({digest}, 20)"]
     styled = ", ".join(f"elt(int(seed % {len(styles)}) + 1, {', '.join(styles)})" for styles in (names, keys))
-    return phrases.selectExpr(f"posexplode(array({styled})) AS (label, text)").selectExpr("text", "label = 1 AS is_secret")
+    both = phrases.selectExpr(f"posexplode(array({styled})) AS (label, text)")
+    return both.selectExpr("text", "label = 1 AS is_secret")
 
 
 def find_secrets(
     docs: DataFrame, model: CharacterModel, min_length: int = MIN_LENGTH, min_log_ratio: float = MIN_LOG_RATIO
 ) -> DataFrame:
-    """Add `spans` (start, end, kind, score) in order of position, and `redacted`, the text with `<KIND>` in their place.
+    """Add `spans` (start, end, kind, score) by position, and `redacted`, the text with `<KIND>` in their place.
 
     The matches of `PATTERNS` score 1. A run of at least `min_length` characters of the alphabet is of the kind `random`
     if its log-likelihood ratio reaches `min_log_ratio`; its score is its chance of being random at even prior odds.
     Kinds may overlap. A null or empty text has no spans and stays as it is.
     """
     fixed = f"concat({', '.join(spans_of(kind, *rule) for kind, rule in PATTERNS.items())})"
-    chance = let("ratio", model.log_ratio("found"), f"IF(ratio >= {float(min_log_ratio)}D, 1 / (1 + exp(-ratio)), NULL)")
+    if_likely = f"IF(ratio >= {float(min_log_ratio)}D, 1 / (1 + exp(-ratio)), NULL)"
+    chance = let("ratio", model.log_ratio("found"), if_likely)
     tokens = spans_of("random", f"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{{{max(int(min_length), 2)},}}+", chance)
     spans = F.expr(f"sort_array(concat({fixed}, {tokens}))")
     return docs.withColumn("spans", spans).withColumn("redacted", F.expr(redacted("spans")))

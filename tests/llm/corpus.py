@@ -28,9 +28,9 @@ ODD_TEXTS = [
 
 # Names that the operators use for results, working columns and SQL variables.
 CLASHING = """
-    a after before block codes component_id contaminated digits ends found gaps gone hits id ids item_ids kept key length
-    licences line lines lossless low matches n_hit n_removed n_tokens n_words p part passages place redacted score seen
-    size span spans start toxic version words
+    a after before block codes component_id contaminated digits ends found gaps gone hits id ids item_ids kept key
+    length licences line lines lossless low matches n_hit n_removed n_tokens n_words p part passages place redacted
+    score seen size span spans start toxic version words
 """.split()
 
 

@@ -20,7 +20,8 @@ from tests.llm.corpus import CLASHING, documents, prose
 
 
 def stored_and_fetched(docs):
-    return write_token_store(docs, new_folder(docs.sparkSession, "tokens"), tokenizer_file(BYTE_VOCABULARY), 2).fetch(docs)
+    folder = new_folder(docs.sparkSession, "tokens")
+    return write_token_store(docs, folder, tokenizer_file(BYTE_VOCABULARY), 2).fetch(docs)
 
 
 # Each operator, the columns that it adds, and whether it keeps the others.

@@ -24,7 +24,8 @@ def plain_search(texts, items, window: int) -> list[tuple[int, int, list[str]]]:
             sources[tuple(parts[at : at + window])].add(item_id)
     results, lengths = [], {len(pattern) for pattern in sources}
     for parts in map(plain_words, texts):
-        spans = [(at, at + n) for n in lengths for at in range(len(parts) - n + 1) if tuple(parts[at : at + n]) in sources]
+        windows = ((at, at + n) for n in lengths for at in range(len(parts) - n + 1))
+        spans = [(start, end) for start, end in windows if tuple(parts[start:end]) in sources]
         named = {item for start, end in spans for item in sources[tuple(parts[start:end])]} - {None}
         results.append((len(parts), len({at for span in spans for at in range(*span)}), sorted(map(str, named))))
     return results
@@ -37,8 +38,8 @@ def benchmark_of(spark, items):
 @pytest.mark.parametrize("bytes_per_pass", [10**6, 250])
 def test_the_search_equals_brute_force_in_one_pass_or_several(spark, no_broadcast, bytes_per_pass):
     pieces = ["a ", "B ", "c-", "é, ", "É "]
-    items = [*enumerate(garbled(24, pieces, 16, seed=5)), (30, None), (31, "!"), (32, "Word"), (32, "word"), (None, "la la")]
-    items = [item for item in items if item[0] is None or item[0] >= 30 or len(plain_words(item[1])) > 2]
+    items = [item for item in enumerate(garbled(24, pieces, 16, seed=5)) if len(plain_words(item[1])) > 2]
+    items += [(30, None), (31, "!"), (32, "Word"), (32, "word"), (None, "la la")]
     texts = [*ODD_TEXTS, *garbled(150, pieces, 400)]
     found = in_order(find_contamination(documents(spark, texts), benchmark_of(spark, items), 6, 20, bytes_per_pass))
     assert [(row["n_words"], row["n_hit"], row["item_ids"]) for row in found] == plain_search(texts, items, 6)

@@ -46,23 +46,25 @@ def test_the_join_equals_all_pairs_when_columns_are_long_and_blocks_are_tiled(
     boilerplate = [f"{prose(80, 3)} {prose(seed % 15, seed)}" for seed in range(100, 140)]
     texts = [*ODD_TEXTS, *chain, *crowd, *small_groups, *boilerplate, *garbled(60, ["a ", "B ", "b ", "c\n"], 14)]
     random.Random(1).shuffle(texts)
-    assert tuples(similarity_groups(documents(spark, texts), width, float(threshold))) == all_pairs(texts, width, threshold)
+    found = similarity_groups(documents(spark, texts), width, float(threshold))
+    assert tuples(found) == all_pairs(texts, width, threshold)
 
 
 def test_the_threshold_is_inclusive_and_the_end_of_a_long_text_counts(spark):
     numbers = [" ".join(map(str, range(start, start + count))) for start, count in ((0, 100), (0, 90), (11, 89))]
     long = " ".join(f"w{n}" for n in range(200_000))
     texts = [*numbers, long, f"{long} more", " ".join([long, *(f"v{n}" for n in range(30_000))])]
-    assert [row["component_id"] for row in in_order(similarity_groups(documents(spark, texts), 1, 0.9))] == [0, 0, 2, 3, 3, 5]
+    found = in_order(similarity_groups(documents(spark, texts), 1, 0.9))
+    assert [row["component_id"] for row in found] == [0, 0, 2, 3, 3, 5]
 
 
 def test_repeated_and_missing_ids(spark):
     a, b, c = (prose(100, seed) for seed in range(3))
     rows = [(1, a), (1, a), (2, edited(a, 1, 1)), (None, a), (3, b), (4, b), (4, c), (5, c), (6, None), (6, None)]
     docs = documents(spark, [text for _, text in rows], [key for key, _ in rows])
-    assert tuples(similarity_groups(docs).drop("n_shingles")) == [
-        (None, None, 0), (1, 1, 2), (1, 1, 2), (2, 1, 2), (3, 3, 1), (4, 3, 1), (4, 3, 1), (5, 3, 1), (6, 6, 0), (6, 6, 0)
-    ]
+    ids, _, components, links = zip(*tuples(similarity_groups(docs)))
+    assert ids == (None, 1, 1, 2, 3, 4, 4, 5, 6, 6)
+    assert components == (None, 1, 1, 1, 3, 3, 3, 3, 6, 6) and links == (0, 2, 2, 2, 1, 1, 1, 1, 0, 0)
     assert tuples(drop_near_duplicates(docs)) == [(None, a), (1, a), (3, b), (6, None), (6, None)]
 
 

@@ -38,7 +38,7 @@ def test_licences_are_found_in_comments_sentences_and_at_the_end_of_long_texts(s
         f"© 2021 Ação. All rights reserved. {prose(40, 4)}": ["All-Rights-Reserved"],
         f"{prose(300_000, 5)}\nRELEASED under the “MIT” licence!": ["MIT"],
         "Licensed under CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
-        "The driver was released under the terms of a licence.": [],
+        "The prisoner was released under the terms of a licence.": [],
         **dict.fromkeys(ODD_TEXTS, []),
     }
     found = in_order(scan_licences(documents(spark, list(cases))))
@@ -55,8 +55,14 @@ def test_ties_go_to_the_first_identifier_and_useless_templates_match_nothing():
 
 
 def test_the_query_finds_the_notices_of_the_corpus(spark, medium_folder):
-    hints = {"All-Rights-Reserved": "reserved", "Apache-2.0": "apache", "CC-BY-NC-4.0": "by-nc", "GPL-3.0": "gnu general"}
-    hints["MIT"] = "mit license"
+    hints = {
+        "All-Rights-Reserved": "reserved",
+        "Apache-2.0": "apache",
+        "CC-BY-NC-4.0": "by-nc",
+        "GPL-3.0": "gnu general",
+        "MIT": "mit license",
+    }
     texts = [doc["text"].lower() for doc in stored_rows(medium_folder)]
     expected = [[licence for licence, hint in hints.items() if hint in text] for text in texts]
-    assert [row["licences"] for row in in_order(queries.licence_matches(spark, medium_folder))] == expected and any(expected)
+    found = in_order(queries.licence_matches(spark, medium_folder))
+    assert [row["licences"] for row in found] == expected and any(expected)

@@ -41,7 +41,8 @@ def plain_dedup(texts, similarity: str = "0.85") -> list[str | None]:
         apart, allowed = hashes[i] ^ hashes[j], (1 - Fraction(similarity)) * max(len(lines[i]), len(lines[j]))
         return not all(apart & mask for mask in masks) and edit_distance(lines[i], lines[j]) <= allowed
 
-    near = ((i, j) for i, j in combinations(range(len(lines)), 2) if (hashes[i] ^ hashes[j]).bit_count() <= MAX_DISTANCE)
+    pairs = combinations(range(len(lines)), 2)
+    near = ((i, j) for i, j in pairs if (hashes[i] ^ hashes[j]).bit_count() <= MAX_DISTANCE)
     group_of, seen = dict(zip(lines, smallest_reachable(len(lines), [pair for pair in near if linked(*pair)]))), set()
 
     def stays(line: str) -> bool:
@@ -89,4 +90,5 @@ def test_repeated_and_missing_ids(spark):
 
 def test_the_query_equals_comparing_all_pairs(spark, small_folder):
     texts = [doc["text"] for doc in stored_rows(small_folder)]
-    assert [row["text"] for row in in_order(queries.deduplicated_lines(spark, small_folder))] == plain_dedup(texts) != texts
+    found = in_order(queries.deduplicated_lines(spark, small_folder))
+    assert [row["text"] for row in found] == plain_dedup(texts) != texts

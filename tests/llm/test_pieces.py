@@ -56,7 +56,8 @@ def test_encoding_equals_the_library(model_path, tmp_path, change):
 
 
 def test_decoding_any_ids_equals_the_library(model_path):
-    codec, library, rng = PieceCodec(read_model(model_path)), SentencePieceProcessor(model_file=model_path), random.Random(1)
+    codec, library = PieceCodec(read_model(model_path)), SentencePieceProcessor(model_file=model_path)
+    rng = random.Random(1)
     likely = [0, 1, 2, *library.encode("  a 🦩é\n"), *library.piece_to_id(["▁", "<0x20>", "<0xE2>", "<0x82>"])]
     lists = [rng.choices([*likely, rng.randrange(32_000)], k=rng.randrange(7)) for _ in range(3000)]
     assert codec.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [library.decode(ids) for ids in lists]
@@ -75,4 +76,5 @@ def test_texts_come_back_from_their_ids(spark, model_path):
 def test_the_query_equals_the_library(spark, medium_folder, model_path):
     expected = SentencePieceProcessor(model_file=model_path).encode([doc["text"] for doc in stored_rows(medium_folder)])
     found = in_order(queries.piece_ids(spark, medium_folder))
-    assert [(row["ids"], row["n_tokens"], row["lossless"]) for row in found] == [(ids, len(ids), True) for ids in expected]
+    assert [row["ids"] for row in found] == expected
+    assert all(row["lossless"] and row["n_tokens"] == len(row["ids"]) for row in found)

@@ -18,7 +18,7 @@ def test_pairs_of_terms_are_learnt_where_additive_weights_fail(spark):
     # Made-up insults, each harmless about a thing and toxic about a made-up people, or the other way round.
     rng = random.Random(1)
     cases = [(rng.choice(["rotten", "disposable"]), rng.choice(["zorbians", "apples"])) for _ in range(800)]
-    docs = documents(spark, [f"{prose(8, n, 50)} {quality} {prose(5, -n, 50)} {noun}" for n, (quality, noun) in enumerate(cases)])
+    docs = documents(spark, [f"{prose(8, n, 50)} {a} {prose(5, -n, 50)} {b}" for n, (a, b) in enumerate(cases)])
     toxic = np.array([(quality == "rotten") == (noun == "zorbians") for quality, noun in cases])
     labels = frame(spark, doc_id=range(600), toxic=toxic[:600].astype(int))
     with_pairs, additive = (
@@ -31,7 +31,8 @@ def test_pairs_of_terms_are_learnt_where_additive_weights_fail(spark):
 def test_a_bounded_sample_gives_one_model_however_rows_are_split_and_the_end_of_a_text_counts(spark):
     # "Grobnik" is a made-up insult.
     texts = [f"{prose(30, n)} grobnik{'aeiou'[n % 5]}" if n % 4 == 0 else prose(30, n) for n in range(400)]
-    labels = frame(spark, doc_id=[*range(400), 0, None, 999], toxic=[*(int(n % 4 == 0) for n in range(400)), None, 1, 1])
+    marks = [int(n % 4 == 0) for n in range(400)]
+    labels = frame(spark, doc_id=[*range(400), 0, None, 999], toxic=[*marks, None, 1, 1])
     docs, training = documents(spark, texts), Training(max_examples=160)
     probes = documents(spark, [*ODD_TEXTS, prose(5000, 1), f"{prose(5000, 1)} {'GROBNIKS! ' * 60}"])
     first, second = (scores(probes, fit_toxicity(rows, labels, training)) for rows in (docs, docs.repartition(7)))
@@ -41,7 +42,8 @@ def test_a_bounded_sample_gives_one_model_however_rows_are_split_and_the_end_of_
 
 @pytest.mark.parametrize("marks", [[], [0, 0], [1, 1]])
 def test_without_both_classes_every_text_scores_alike(spark, marks):
-    docs, labels = documents(spark, ["one", "two", None]), spark.createDataFrame(enumerate(marks), "doc_id long, toxic int")
+    docs = documents(spark, ["one", "two", None])
+    labels = spark.createDataFrame(enumerate(marks), "doc_id long, toxic int")
     [score] = set(scores(docs, fit_toxicity(docs, labels)))
     assert (score >= 0.5) == (1 in marks)
 
