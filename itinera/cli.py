@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from itinera.jobs import maintenance, mining, themes, tuning
+from itinera.jobs.export import export_tables
 from itinera.jobs.load import FINDINGS_TABLE, load_extracts, table_totals
+from itinera.jobs.merge import after_stored_rows, merge_into
 from itinera.jobs.publish import publish_reports
 from itinera.layouts import LEG, PAYMENT, TICKET, TRIP, Layout
-from itinera.operators.joins import union_all
 from itinera.operators.sampling import SEED, exact_samples
 from itinera.operators.text.cleaning import Lexicon
 from itinera.operators.text.stopwords import default_stop_lists
@@ -18,9 +19,9 @@ from itinera.operators.text.tfidf import documents_of
 from itinera.operators.travel import views
 from itinera.operators.travel.tables import TravelTables
 from itinera.operators.vectors.dbscan import MIN_NEIGHBOURS, RADIUS
-from itinera.schema import TABLES
 from itinera.session import build_session, side_by_side
 from itinera.sources.csv_files import read_corpus, read_extract_csv
+from itinera.sources.folder import files_digest
 from itinera.sources.jdbc import Database
 from itinera.sources.warehouse import Warehouse
 
@@ -39,21 +40,23 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse, extracts = Warehouse(spark, options.target), dict(zip(_LOAD_ORDER, side_by_side(spark, reads)))
     if options.write_rules:
         maintenance.enable_write_rules(warehouse)
-    label = " ".join([options.payments, options.tickets, options.legs, options.trips])
+    label = files_digest(spark, [options.payments, options.tickets, options.legs, options.trips])
     tables = load_extracts(extracts, warehouse, label=label, serial_ids=options.serial_ids)
     warehouse.read(FINDINGS_TABLE).where("violations > 0").show(100, truncate=False)
     return table_totals(tables)
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Merge a later trip extract into the loaded trips."""
-    warehouse, delivery = Warehouse(spark, options.warehouse), _extract(spark, options, TRIP)
-    if options.format == "csv":
-        # Positions start anew in every file, and a later delivery has to come after all that is stored.
-        earlier = union_all(warehouse.read(name).select("row_id") for name in ("viagem", TRIP.quarantine_table))
-        last_stored = earlier.selectExpr("coalesce(max(row_id), 0)").first()[0]
-        delivery = delivery.withColumn("row_id", delivery.row_id + last_stored)
-    return maintenance.merge_trips(warehouse, delivery).groupBy("outcome").count()
+    """Merge a later delivery of trips, tickets, legs or payments into the loaded tables; twice is the same as once."""
+    given = [layout for layout in _LOAD_ORDER if getattr(options, f"{layout.kind}s")]
+    if not given:
+        raise SystemExit("Name at least one extract to merge.")
+    with Warehouse(spark, options.warehouse).change() as change:
+        delivery = {layout: _extract(spark, options, layout) for layout in given}
+        if options.format == "csv":
+            labels = {layout: files_digest(spark, [getattr(options, f"{layout.kind}s")]) for layout in given}
+            delivery = {layout: after_stored_rows(change, delivery[layout], layout, labels[layout]) for layout in given}
+        return merge_into(change, delivery).groupBy("outcome").count()
 
 
 def _delete(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -77,12 +80,9 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Append the ten loaded tables to a relational database."""
+    """Deliver the ten tables to a relational database under their rules, and list the keys that have orphans."""
     tables = TravelTables(Warehouse(spark, options.warehouse).snapshot().read)
-    database = Database(spark, options.url)
-    for table in TABLES.values():
-        database.append(table.name, tables[table.name], table.key)
-    return table_totals(tables)
+    return export_tables(tables, Database(spark, options.url))
 
 
 def _mine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -102,6 +102,8 @@ def _themes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.method == "dbscan":
         density = options.radius, options.min_neighbours
         themes.find_dense_themes(documents, warehouse, *density, options.seed, options.curve_recall)
+    elif options.method == "ward-tree":
+        themes.find_theme_tree(documents, warehouse, options.k, options.seed)
     else:
         themes.find_themes(documents, warehouse, options.method, options.k, options.seed)
     warehouse.read("scores").show()
@@ -163,7 +165,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_report, "warehouse").add_argument("--corrected", action="store_true", help="drop the classic counting")
     command(_export, "warehouse", "url")
     command(_sql, "warehouse", "query")
-    merge = command(_merge, "trips", "warehouse")
+    merge = command(_merge)
+    merge.add_argument("trips", nargs="?")
+    merge.add_argument("warehouse")
+    for layout in (TICKET, LEG, PAYMENT):
+        merge.add_argument(f"--{layout.kind}s")
     command(_delete, "requests", "warehouse")
     command(_fees, "requests", "warehouse")
 
@@ -173,7 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     mine.add_argument("--thorough", action="store_true", help="also drop links, mentions and entities")
 
     find, sweep = command(_themes, "corpus", "target"), command(_sweep, "corpus")
-    find.add_argument("--method", choices=[*themes.METHODS, "dbscan"], default="kmeans")
+    find.add_argument("--method", choices=[*themes.METHODS, "ward-tree", "dbscan"], default="kmeans")
     find.add_argument("--k", type=int, help="the number of themes, if not the method's usual one")
     find.add_argument("--radius", type=float, default=RADIUS)
     find.add_argument("--min-neighbours", type=int, default=MIN_NEIGHBOURS)

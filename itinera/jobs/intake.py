@@ -1,18 +1,30 @@
 """Taking in delivered extract files: a table per layout, a quarantine for malformed records and a log of the files."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from itinera.layouts import LAYOUTS, Layout
+from itinera.jobs.merge import merge_into
+from itinera.layouts import LAYOUTS, TRIP, Layout
+from itinera.operators.joins import lookup
+from itinera.operators.ranking import with_sequence
+from itinera.operators.travel.records import PROCESS
 from itinera.session import side_by_side
 from itinera.sources import deliveries
-from itinera.sources.scratch import staged
+from itinera.sources.scratch import cached
 from itinera.sources.warehouse import Change, Warehouse
 
 LOG_TABLE = "file_log"
 MALFORMED_TABLE = "malformed_records"
 
+# For each stored trip's `process`, the `origin` of its record.
+TRIP_SOURCES_TABLE = "trip_sources"
+NEXT_ROW_MARK = "next record"
+_ORIGIN = ["received_at", "file_id", "record_no"]
+
 
 def records_table(layout: Layout) -> str:
     """The table that holds the well-formed records of a layout."""
@@ -26,14 +38,44 @@ def take_in_files(files: DataFrame, warehouse: Warehouse) -> None:
 
 
 def append_new_files(delivered: DataFrame, change: Change) -> None:
-    """Add one copy of each file that the log does not list yet."""
+    """Add the records of each new file to the table of its layout."""
+    with _new_records(delivered, change) as records:
+        tables = {records_table(layout): deliveries.named_fields(records, layout) for layout in LAYOUTS}
+        side_by_side(change.spark, [partial(change.append, name, rows) for name, rows in tables.items()])
+
+
+def merge_new_files(delivered: DataFrame, change: Change) -> None:
+    """Merge the records of each new file into the ten linked tables; see `merge_into`.
+
+    Of a trip's sound records, the last by time of receipt, file and number wins, in whatever order they come. So every
+    record gets the next `row_id`, and a trip record that is older than the stored one gets it negated, which loses.
+    """
+    with _new_records(delivered, change) as records:
+        times = delivered.groupBy("file_id").agg(F.min("received_at").alias("received_at"))
+        timed = lookup(records.where("well_formed"), times, "file_id", "record_no")
+        start = change.marks.get(NEXT_ROW_MARK, 1)
+        numbered = with_sequence(timed, _ORIGIN, "row_id", start)
+    change.marks[NEXT_ROW_MARK] = start + numbered.count()
+    extracts = {layout: deliveries.named_fields(numbered, layout, "received_at", "row_id") for layout in LAYOUTS}
+
+    trips = extracts[TRIP].selectExpr("*", f"{PROCESS} AS process")
+    origins = trips.select("process", F.struct(*_ORIGIN).alias("origin"))
+    change.create(TRIP_SOURCES_TABLE, origins.schema, by=["process"])
+    dated = lookup(trips, change.read(TRIP_SOURCES_TABLE, trips), "process", "row_id")
+    is_late = F.struct(*_ORIGIN) < F.col("origin")
+    with cached(dated.withColumn("row_id", F.when(is_late, -F.col("row_id")).otherwise(F.col("row_id")))) as ranked:
+        newer = ranked.where(f"row_id > 0 AND {TRIP.is_sound}").groupBy("process")
+        change.upsert(TRIP_SOURCES_TABLE, newer.agg(F.max(F.struct(*_ORIGIN)).alias("origin")), ["process"])
+        merge_into(change, extracts | {TRIP: ranked.drop("process", "origin")})
+
+
+@contextmanager
+def _new_records(delivered: DataFrame, change: Change) -> Iterator[DataFrame]:
+    """The records of one copy of each file that the log does not list yet. The log and the quarantine are kept here."""
     files = delivered.select("file_id", "layout", "content").dropDuplicates(["file_id"])
     if LOG_TABLE in change.tables:
-        files = files.join(change.read(LOG_TABLE), "file_id", "left_anti")
-    records = staged(deliveries.split_records(files))
-    additions = {
-        **{records_table(layout): deliveries.named_fields(records, layout) for layout in LAYOUTS},
-        MALFORMED_TABLE: deliveries.malformed_records(records),
-        LOG_TABLE: deliveries.file_log(files, records),
-    }
-    side_by_side(change.spark, [partial(change.append, name, rows) for name, rows in additions.items()])
+        files = files.join(change.read(LOG_TABLE, delivered), "file_id", "left_anti")
+    with cached(deliveries.split_records(files)) as records:
+        change.append(LOG_TABLE, deliveries.file_log(files, records), by=["file_id"])
+        change.append(MALFORMED_TABLE, deliveries.malformed_records(records))
+        yield records

@@ -5,22 +5,24 @@ alone, so the tables can then be written side by side. They are committed in thr
 warehouse carries on after the last stage that was committed.
 """
 
-from collections.abc import Collection, Mapping
+from collections import ChainMap
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itinera.layouts import TRIP, Layout
+from itinera.layouts import LAYOUTS, TRIP, Layout
 from itinera.operators.joins import Link, lookup_all, union_all
 from itinera.operators.ranking import with_sequence
-from itinera.operators.sizing import measured
+from itinera.operators.sizing import file_bytes, measured
 from itinera.operators.travel import agencies, quality, screening, storage
 from itinera.operators.travel.records import SOURCE_LAYOUTS
 from itinera.operators.travel.tables import DraftTables, TravelTables
 from itinera.schema import AGENCIES, PARENT_AGENCIES, PLACES, POSTS, ROLES, SERVANTS, TABLES, TRIP_PARTS, TRIPS, Table
 from itinera.session import in_background, side_by_side
+from itinera.sources.folder import files_digest, read_extracts
 from itinera.sources.scratch import staged
 from itinera.sources.warehouse import Change, Warehouse
 
@@ -57,7 +59,7 @@ def load_extracts(
     earlier = [marks[stage] for stage in STAGES if stage in marks]
     run = earlier[0] if earlier else {"request": request, "loaded_at": datetime.now().isoformat()}
     if run["request"] != request:
-        raise ValueError(f"{warehouse.root} already holds a different load: {run['request']}")
+        raise ValueError(f"{warehouse.root} already holds a different load, {run['request']}; merge later deliveries")
 
     wanted = {stage: [table for table in members if table in tables] for stage, members in STAGES.items()}
     due = {stage: members for stage, members in wanted.items() if members and stage not in marks}
@@ -75,6 +77,22 @@ def load_extracts(
     return TravelTables(warehouse.snapshot().read)
 
 
+def load_folder(
+    folder: str, warehouse: Warehouse, layouts: Sequence[Layout] = LAYOUTS, tables: Collection[Table] | None = None
+) -> TravelTables:
+    """Load all tables, or some without validation, from a folder. Changed files are not taken for a restart."""
+    spark = warehouse.spark
+    label = files_digest(spark, [f"{folder}/{layout.table}.parquet" for layout in layouts])
+    extracts = read_extracts(spark, folder, *layouts)
+    return load_extracts(extracts, warehouse, tables or TABLES.values(), label=label, validate=tables is None)
+
+
+def load_time(warehouse: Warehouse) -> datetime:
+    """When the warehouse's load began, which is the creation time of all its rows and of no row merged in later."""
+    marks = warehouse.snapshot().marks
+    return datetime.fromisoformat(next(marks[stage]["loaded_at"] for stage in STAGES if stage in marks))
+
+
 def table_totals(tables: TravelTables) -> DataFrame:
     """For each of the ten tables, its number of rows and, if it has a `valor`, the exact sum of that."""
 
@@ -104,7 +122,15 @@ class _TableWriter:
         self._loaded_at = loaded_at
         involved = {table.name for table in tables} | {key.target for table in tables for key in table.foreign_keys}
         numbered = [name for name in (*_LOOKUP_TABLES, TRIPS.name) if name in involved]
-        self._ids = dict(zip(numbered, side_by_side(draft.spark, [partial(self._number, name) for name in numbered])))
+        of_servants = [name for name in numbered if name in (POSTS.name, ROLES.name, SERVANTS.name)]
+
+        def number(names: list[str]) -> dict[str, DataFrame]:
+            if len(names) > 1:
+                draft.condense_servants()
+            return dict(zip(names, side_by_side(draft.spark, [partial(self._number, name) for name in names])))
+
+        groups = [of_servants, *([name] for name in numbered if name not in of_servants)]
+        self._ids = ChainMap(*side_by_side(draft.spark, [partial(number, names) for names in groups]))
 
     def write(self, change: Change, tables: list[Table]) -> None:
         """Write the tables of one stage, with their quarantines and conflicts."""
@@ -136,11 +162,12 @@ class _TableWriter:
         accepted, rejected = screening.split(self._draft.extracts[layout], layout, self._ids[TRIPS.name])
         if self._draft.serial_ids and table in TRIP_PARTS:
             accepted = with_sequence(accepted, ["row_id"], "id")
-        store = partial(self._insert, change, table, accepted)
-        side_by_side(change.spark, [store, partial(change.append, layout.quarantine_table, rejected)])
+        storage.create(change, table, expected_bytes=file_bytes(self._draft.extracts[layout]))
+        store = partial(self._insert, change, table, accepted, None if layout is TRIP else self._draft[table.name])
+        side_by_side(change.spark, [store, partial(change.append, layout.quarantine_table, rejected, ["process"])])
 
-    def _insert(self, change: Change, table: Table, rows: DataFrame) -> None:
+    def _insert(self, change: Change, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
         targets = {key.name: self._ids[key.target] for key in table.foreign_keys if key.target in _LOOKUP_TABLES}
         links = [Link(ids.selectExpr(f"id AS {key}", f"number AS _{key}"), [key]) for key, ids in targets.items()]
-        linked = lookup_all(rows, links, ["row_id"]).withColumns({key: F.col(f"_{key}") for key in targets})
+        linked = lookup_all(rows, links, ["row_id"], keys).withColumns({key: F.col(f"_{key}") for key in targets})
         storage.insert(change, table, linked, self._loaded_at)

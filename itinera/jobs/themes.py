@@ -26,6 +26,7 @@ from itinera.sources.scratch import staged
 from itinera.sources.warehouse import Change, Warehouse
 
 SCORES = ("inertia", "silhouette", "calinski_harabasz", "davies_bouldin")
+_TREE = "level int, cluster int, parent int, path array<int>, cluster_size bigint, centre array<double>"
 
 # Tables by name, each as a function that works it out.
 _Outputs = dict[str, Callable[[], DataFrame]]
@@ -181,7 +182,7 @@ def _theme_tree(centres: DataFrame, depth: int) -> DataFrame:
                 path = paths[members.argmax(), :level].tolist()
                 centre = np.average(means[members], axis=0, weights=sizes[members]).tolist()
                 groups.append((level, cluster, path[-2] if level > 1 else None, path, sizes[members].sum(), centre))
-    schema = arrow_schema("level int, cluster int, parent int, path array<int>, cluster_size bigint, centre array<double>")
+    schema = arrow_schema(_TREE)
     table = pa.Table.from_pylist([dict(zip(schema.names, group)) for group in groups], schema)
     return small_table(centres.sparkSession, dict(zip(schema.names, table.columns)))
 

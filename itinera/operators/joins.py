@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,23 +36,32 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread: str, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, spread: str | None, how: str = "left") -> DataFrame:
     """Join `rows` to one `table` on one column; see `lookup_all`."""
-    return lookup_all(rows, [Link(table, [key], how)], [spread])
+    return lookup_all(rows, [Link(table, [key], how)], [spread] if spread else [])
 
 
-def lookup_all(rows: DataFrame, links: Sequence[Link], spread: Sequence[str]) -> DataFrame:
+def lookup_all(
+    rows: DataFrame, links: Sequence[Link], spread: Sequence[str], keys: DataFrame | None = None
+) -> DataFrame:
     """Join `rows` to each linked table. The `spread` columns tell the rows of one key apart.
 
     A small table is broadcast, so `rows` is not shuffled for it. For the larger ones, a single pass over the keys
     finds the hot values, null among them. Their rows get a salt derived from `spread`, which a retried task repeats,
     and only their rows of the table are copied to every salt. Struct keys compare null fields as equal.
+
+    That pass runs at once. If `rows` stem from another join, give as `keys` the plain table behind them. Without
+    `spread` there is no pass and no salt, and it is left to adaptive execution to split the partitions of hot keys.
     """
     small = [is_small(link.table, link.size) for link in links]
     large = [link for link, fits in zip(links, small) if not fits]
     salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    for link, hot in zip(large, _hot_keys(rows, large, 1 / salts)):
-        rows = _salted_join(rows, link, hot, spread, salts)
+    hot_keys = _hot_keys(rows if keys is None else keys, large, 1 / salts) if spread else []
+    for link, hot in zip_longest(large, hot_keys):
+        if spread:
+            rows = _salted_join(rows, link, hot, spread, salts)
+        else:
+            rows = rows.join(link.table, list(link.key), link.how)
     for link, fits in zip(links, small):
         if fits:
             rows = rows.join(F.broadcast(link.table), list(link.key), link.how)
@@ -61,7 +71,7 @@ def lookup_all(rows: DataFrame, links: Sequence[Link], spread: Sequence[str]) ->
 def split_by_keys(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Without shuffling `rows`, part them into those whose `key` may be in `table` and those whose key surely is not.
 
-    The test is a blocked Bloom filter of fixed size. With very many keys it fills up and puts all rows in the first part.
+    The test is a blocked Bloom filter of fixed size. Very many keys fill it up, which puts all rows in the first part.
     """
     word, bits = (f"{name}_{uuid.uuid4().hex}" for name in ("word", "bits"))
     digest = f"xxhash64(`{key}`)"

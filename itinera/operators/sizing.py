@@ -14,6 +14,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def file_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` are read from, which no join inflates; 0 if they come from elsewhere."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(number) for number in range(leaves.size()))
+    relations = (leaf.relation() for leaf in sources if leaf.nodeName() == "LogicalRelation")
+    return sum(each.sizeInBytes() for each in relations if each.getClass().getSimpleName() == "HadoopFsRelation")
+
+
 def is_small(rows: DataFrame, size: int | None = None) -> bool:
     """Whether `rows`, by their known `size` or else the estimated one, are within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -25,8 +25,8 @@ DIMENSIONS = 50
 # A pass multiplies XᵀX by as many directions as make this many numbers, but by at least twice as many as are wanted.
 NUMBERS_PER_PASS = 2**22
 
-# An axis has settled when its residual is this small beside its eigenvalue. That leaves dot products of documents within
-# a thousandth of the exact ones, unless the last eigenvalue and the next are equal to about four digits.
+# An axis has settled when its residual is this small beside its eigenvalue. That leaves dot products of documents
+# within a thousandth of the exact ones, unless the last eigenvalue and the next are equal to about four digits.
 RESIDUAL = 1e-7
 
 # Relative to the largest, a singular value below the first is noise. A length or weight below the second is zero.

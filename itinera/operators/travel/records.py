@@ -57,6 +57,11 @@ def with_servant(trip_extract: DataFrame) -> DataFrame:
     return with_agency.selectExpr("*", f"{servant} AS servidor_id").drop("_agency")
 
 
+def fingerprint(servant: str) -> str:
+    """SQL for a digest of a servant's natural key, by which later deliveries find the stored row."""
+    return f"md5(to_json({servant}))"
+
+
 def typed_trips(sound_rows: DataFrame, *extra: str) -> DataFrame:
     """Trip rows that are known to be sound, with any `extra` SQL columns."""
     return with_servant(sound_rows).selectExpr(

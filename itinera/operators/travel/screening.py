@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera.layouts import TRIP, Layout
-from itinera.operators.joins import lookup
+from itinera.operators.joins import lookup, split_by_keys
 from itinera.operators.ranking import with_sequence
 from itinera.operators.sizing import is_small
-from itinera.operators.travel.records import PROCESS, typed_parts, typed_trips
+from itinera.operators.travel.records import PROCESS, sound_parts, typed_parts, typed_trips
 from itinera.sources.scratch import staged
 
 
@@ -58,7 +58,20 @@ def unsound_rows(extract: DataFrame, layout: Layout) -> DataFrame:
 
 
 def split(extract: DataFrame, layout: Layout, processes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The `accepted_rows` and the `rejected_rows`. If screening takes a shuffle, it is done once for both."""
-    screened = screen(extract, layout, processes)
-    screened = screened if is_small(processes) else staged(screened)
-    return accepted_rows(screened, layout), rejected_rows(screened)
+    """The `accepted_rows` and the `rejected_rows`.
+
+    If the index is too large to broadcast, raw rows are not shuffled for a trip part: accepted ones are typed first,
+    and only the few of processes without a trip are screened.
+    """
+    if is_small(processes) or layout is TRIP:
+        screened = screen(extract, layout, processes)
+        screened = screened if is_small(processes) else staged(screened)
+        return accepted_rows(screened, layout), rejected_rows(screened)
+    trips = processes.where("trip_row IS NOT NULL").select("process", "viagem_id")
+    typed = sound_parts(extract, layout).withColumnRenamed("viagem_id", "process")
+    strays = staged(typed.select("process").distinct().join(trips, "process", "left_anti"))
+    sound = extract.where(layout.is_sound).selectExpr("*", f"{PROCESS} AS process")
+    suspects, _ = split_by_keys(sound, strays, "process")
+    homeless = rejected_rows(screen(staged(suspects.drop("process")), layout, processes))
+    accepted = lookup(typed, trips, "process", "row_id", "inner").drop("process")
+    return accepted, unsound_rows(extract, layout).union(homeless)

@@ -7,6 +7,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from itinera.functions.cells import UNKNOWN_PLACE
 from itinera.functions.money import at_least_zero
@@ -61,11 +62,16 @@ def storable(change: Change, table: Table, rows: DataFrame, loaded_at: datetime
     return with_write_rules(complete, table) if change.marks.get(RULES_MARK) else complete
 
 
+def create(change: Change, table: Table, expected_bytes: int = 0) -> None:
+    """Declare the table, empty and typed, unless it exists."""
+    change.create(table.name, StructType.fromDDL(table.ddl), table.by, expected_bytes)
+
+
 def insert(change: Change, table: Table, rows: DataFrame, loaded_at: datetime | None = None) -> None:
     """Add rows to the table."""
-    change.append(table.name, storable(change, table, rows, loaded_at))
+    change.append(table.name, storable(change, table, rows, loaded_at), table.by)
 
 
 def update(change: Change, table: Table, rows: DataFrame) -> None:
     """Put whole rows in place of those with the same primary key."""
-    change.upsert(table.name, storable(change, table, rows), [table.key])
+    change.upsert(table.name, storable(change, table, rows), [table.key], table.by)

@@ -38,16 +38,16 @@ class TravelTables:
             self._frames[name] = self._read(name)
         return self._frames[name]
 
-    def follow(self, rows: DataFrame, target: str, spread: str, **keys: str) -> DataFrame:
+    def follow(self, rows: DataFrame, target: str, spread: str | None, *also: Link, **keys: str) -> DataFrame:
         """For each `name=key`, add a struct `name` that describes the row of `target` which `key` points to, or null.
 
-        `spread` is a column that differs between rows with the same key.
+        For `spread`, see `lookup`. Tables that are to be joined `also` share the one search for hot keys.
         """
         table, primary_key = self[target], "codigo" if target == AGENCIES.name else "id"
         description = f"struct({', '.join(DESCRIPTIONS[target])})"
         links = [Link(table.selectExpr(f"{primary_key} AS _{n}", f"{description} AS {n}"), [f"_{n}"]) for n in keys]
         keyed = rows.selectExpr("*", *(f"{key} AS _{name}" for name, key in keys.items()))
-        return lookup_all(keyed, links, [spread]).drop(*(f"_{name}" for name in keys))
+        return lookup_all(keyed, [*also, *links], [spread] if spread else []).drop(*(f"_{name}" for name in keys))
 
     def numbered(self, name: str) -> DataFrame:
         """The table with each row's surrogate id as `number`."""
@@ -69,11 +69,13 @@ class DraftTables(TravelTables):
         self.extracts = extracts
         self.spark = next(iter(extracts.values())).sparkSession
         self.serial_ids = serial_ids
+        self._condensed_servants: DataFrame | None = None
 
-    def follow(self, rows: DataFrame, target: str, spread: str, **keys: str) -> DataFrame:
+    def follow(self, rows: DataFrame, target: str, spread: str | None, *also: Link, **keys: str) -> DataFrame:
         if target == AGENCIES.name:
-            return super().follow(rows, target, spread, **keys)
-        return rows.selectExpr("*", *(f"{key} AS {name}" for name, key in keys.items()))
+            return super().follow(rows, target, spread, *also, **keys)
+        described = rows.selectExpr("*", *(f"{key} AS {name}" for name, key in keys.items()))
+        return lookup_all(described, also, [spread] if spread else [])
 
     def numbered(self, name: str) -> DataFrame:
         if self.serial_ids or name == PLACES.name:
@@ -85,6 +87,10 @@ class DraftTables(TravelTables):
         copies = side_by_side(self.spark, [lambda name=name: staged(self[name].drop(*without)) for name in names])
         self._frames.update(zip(names, copies))
 
+    def condense_servants(self) -> None:
+        """Let posts, roles and servants share one pass over the trip extract."""
+        self._condensed_servants = staged(_first_appearances(self._servant_mentions()).select("id", "row_id"))
+
     def _derive(self, name: str) -> DataFrame:
         match name:
             case PLACES.name:
@@ -96,7 +102,8 @@ class DraftTables(TravelTables):
             case POSTS.name | ROLES.name:
                 return _first_appearances(self._servant_mentions().selectExpr(f"id.{name}_id AS id", "row_id"))
             case SERVANTS.name:
-                return _first_appearances(self._servant_mentions().where("id.nome IS NOT NULL"))
+                named = _first_appearances(self._servant_mentions().where("id.nome IS NOT NULL"))
+                return named.withColumn("fingerprint", F.expr(records.fingerprint("id")))
             case TRIPS.name:
                 versions = records.trip_versions(self.extracts[TRIP])
                 return last_per_key(versions, ["id_processo"], "row_id").selectExpr("id_processo AS id", "*")
@@ -111,6 +118,8 @@ class DraftTables(TravelTables):
         )
 
     def _servant_mentions(self) -> DataFrame:
+        if self._condensed_servants is not None:
+            return self._condensed_servants
         return records.with_servant(self.extracts[TRIP]).selectExpr("servidor_id AS id", "row_id")
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from itinera.functions.money import percent_of
 from itinera.jobs import maintenance
-from itinera.jobs.load import load_extracts
+from itinera.jobs.load import load_folder, load_time
+from itinera.jobs.merge import merge_places
 from itinera.layouts import LEG, PAYMENT, TICKET, TRIP
 from itinera.operators.joins import union_all
 from itinera.operators.ranking import with_sequence
@@ -29,7 +30,7 @@ def assign_serial_ids(spark: SparkSession, folder: str) -> DataFrame:
 def cascade_delete_trips(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Delete the requested trips with their tickets, legs and payments, and list every row that remains."""
     warehouse = Warehouse(spark, target)
-    load_extracts(read_extracts(spark, folder), warehouse, [TRIPS, *TRIP_PARTS], validate=False)
+    load_folder(folder, warehouse, tables=[TRIPS, *TRIP_PARTS])
     maintenance.delete_trips(warehouse, read_table(spark, folder, "delete_requests"))
     tables = TravelTables(warehouse.snapshot().read)
     parts = [tables[t.name].selectExpr(f"'{t.name}' AS table_name", "row_id", "id", "viagem_id") for t in TRIP_PARTS]
@@ -40,7 +41,7 @@ def cascade_delete_trips(spark: SparkSession, folder: str, target: str | None =
 def set_service_fees(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Set the requested fees by the classic whole-multiples rule, and show beside each the true percentage."""
     warehouse, requests = Warehouse(spark, target), read_table(spark, folder, "fee_requests")
-    load_extracts(read_extracts(spark, folder, TRIP, TICKET), warehouse, [TICKETS], validate=False)
+    load_folder(folder, warehouse, [TRIP, TICKET], [TICKETS])
     maintenance.set_service_fees(warehouse, requests, whole_multiples=True)
     winners = maintenance.winning_fee_requests(requests).selectExpr("id_passagem AS row_id", "percentual")
     tickets = warehouse.read(TICKETS.name).join(winners, "row_id", "left")
@@ -51,9 +52,9 @@ def set_service_fees(spark: SparkSession, folder: str, target: str | None = None
 
 def clamp_negative_amounts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load tickets and payments under the write-time rules, which turn negative amounts into zero."""
-    warehouse, extracts = Warehouse(spark, target), read_extracts(spark, folder, TRIP, TICKET, PAYMENT)
+    warehouse = Warehouse(spark, target)
     maintenance.enable_write_rules(warehouse)
-    tables = load_extracts(extracts, warehouse, [TICKETS, PAYMENTS], validate=False)
+    tables = load_folder(folder, warehouse, [TRIP, TICKET, PAYMENT], [TICKETS, PAYMENTS])
     return union_all(
         tables[name].selectExpr(
             f"'{name}' AS table_name", "row_id", "double(valor) AS valor", f"double({fee}) AS taxa_servico", "changed"
@@ -65,7 +66,7 @@ def clamp_negative_amounts(spark: SparkSession, folder: str, target: str | None
 def nullify_unknown_places(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the places, then switch on the write-time rule that turns "no information" into null."""
     warehouse = Warehouse(spark, target)
-    load_extracts(read_extracts(spark, folder, TICKET, LEG), warehouse, [PLACES], validate=False)
+    load_folder(folder, warehouse, [TICKET, LEG], [PLACES])
     maintenance.enable_write_rules(warehouse)
     return warehouse.read(PLACES.name).select("id", "cidade", "estado", "pais", "changed")
 
@@ -73,6 +74,7 @@ def nullify_unknown_places(spark: SparkSession, folder: str, target: str | None
 def merge_new_places(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the places of the tickets, then add those of the legs without renumbering or doubling any."""
     warehouse = Warehouse(spark, target)
-    load_extracts(read_extracts(spark, folder, TICKET), warehouse, [PLACES], validate=False)
-    first_new_id = maintenance.merge_places(warehouse, read_extracts(spark, folder, LEG))
-    return warehouse.read(PLACES.name).selectExpr("id", "cidade", "estado", "pais", f"id >= {first_new_id} AS is_new")
+    load_folder(folder, warehouse, [TICKET], [PLACES])
+    merge_places(warehouse, read_extracts(spark, folder, LEG))
+    is_new = f"data_hora_criacao <> TIMESTAMP_NTZ '{load_time(warehouse)}' AS is_new"
+    return warehouse.read(PLACES.name).selectExpr("id", "cidade", "estado", "pais", is_new)

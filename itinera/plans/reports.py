@@ -6,7 +6,7 @@ Where a report comes twice, the plain name keeps the classic counting rules of t
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itinera.jobs.load import load_extracts
+from itinera.jobs.load import load_folder
 from itinera.jobs.publish import publish_reports
 from itinera.layouts import PAYMENT, TICKET, TRIP, Layout
 from itinera.operators.travel import reports, views
@@ -27,7 +27,7 @@ def publish_travel_reports(spark: SparkSession, folder: str, target: str | None
 def load_and_publish_reports(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The same reports from the ten stored tables, which are loaded first unless `target` already holds them."""
     warehouse = Warehouse(spark, target)
-    return publish_reports(load_extracts(read_extracts(spark, folder), warehouse, label=folder), warehouse)
+    return publish_reports(load_folder(folder, warehouse), warehouse)
 
 
 def top_agencies_by_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,12 +85,12 @@ def trip_payments(spark: SparkSession, folder: str) -> DataFrame:
 def trip_details(spark: SparkSession, folder: str) -> DataFrame:
     """The classic ticket detail view, quirks included, registered as `viagens_servidores`."""
     tables = DraftTables(read_extracts(spark, folder, TRIP, TICKET, PAYMENT), serial_ids=True)
-    return views.register_trip_details(tables, classic=True)
+    return views.register_trip_details(tables, classic=True, salted=True)
 
 
 def trip_details_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """Every ticket with its trip, traveller, agency and places, registered as `viagens_servidores_corrigida`."""
-    return views.register_trip_details(_tables(spark, folder, TRIP, TICKET, PAYMENT))
+    return views.register_trip_details(_tables(spark, folder, TRIP, TICKET, PAYMENT), salted=True)
 
 
 def trip_cost_summary(spark: SparkSession, folder: str) -> DataFrame:

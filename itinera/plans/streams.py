@@ -5,16 +5,18 @@ Called again with the same `target`, a query takes in only the files that have a
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itinera.jobs.intake import LOG_TABLE
-from itinera.jobs.load import load_extracts
+from itinera.jobs.intake import LOG_TABLE, TRIP_SOURCES_TABLE
+from itinera.jobs.load import load_folder
 from itinera.jobs.maintenance import winning_fee_requests
 from itinera.layouts import PAYMENT, TICKET, TRIP
 from itinera.operators.text.stopwords import merge_stop_lists
+from itinera.operators.travel.tables import TravelTables
+from itinera.operators.travel.views import trip_inventory
 from itinera.operators.vectors.points import with_valid_vector
 from itinera.plans.evaluation import CENTRES_TABLE, store_theme_centres
 from itinera.schema import TICKETS
 from itinera.session import side_by_side
-from itinera.sources.folder import read_extracts, read_table, stream_table
+from itinera.sources.folder import read_table, stream_table
 from itinera.sources.warehouse import Warehouse
 from itinera.streaming import text, travel
 from itinera.streaming.sink import Sink
@@ -29,6 +31,15 @@ def stream_extract_files(spark: SparkSession, folder: str, target: str | None =
     return warehouse.read(LOG_TABLE)
 
 
+def stream_files_to_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Keep the ten linked tables current from delivered files, and show each trip's source, traveller and totals."""
+    warehouse = Warehouse(spark, target)
+    travel.keep_tables_current(stream_table(spark, folder, "extract_files"), Sink(warehouse)).awaitTermination()
+    tables = TravelTables(warehouse.snapshot().read)
+    sources = tables[TRIP_SOURCES_TABLE].selectExpr("process AS id_processo", "origin.file_id", "origin.record_no")
+    return sources.join(trip_inventory(tables), "id_processo")
+
+
 def stream_upsert_trips(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep the trips current while new and republished ones arrive, and quarantine the unsound rows."""
     sink, trips = Sink(Warehouse(spark, target)), stream_table(spark, folder, TRIP.table)
@@ -64,7 +75,7 @@ def stream_fee_requests(spark: SparkSession, folder: str, target: str | None = N
     """Apply arriving fee requests to the stored tickets, and show the tickets that had one."""
     warehouse = Warehouse(spark, target)
     if TICKETS.name not in warehouse.snapshot().tables:
-        load_extracts(read_extracts(spark, folder, TRIP, TICKET), warehouse, [TICKETS], validate=False)
+        load_folder(folder, warehouse, [TRIP, TICKET], [TICKETS])
     travel.apply_fee_requests(stream_table(spark, folder, "fee_requests"), Sink(warehouse)).awaitTermination()
     stored = warehouse.snapshot()
     fees = stored.read(TICKETS.name).selectExpr("row_id AS id_passagem", "double(taxa_servico) AS taxa_servico")

@@ -65,10 +65,11 @@ class Attribute:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Its first attribute is its primary key."""
+    """A stored table. Its first attribute is its primary key, and it is partitioned by a hash of the `by` columns."""
 
     name: str
     attributes: tuple[Attribute, ...]
+    by: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -120,7 +121,10 @@ SERVANTS = Table(
         _NAME,
         Attribute("cargo_id", "bigint", target="cargo"),
         Attribute("funcao_id", "bigint", target="funcao"),
+        # A digest of all that tells servants apart, which includes their agency.
+        Attribute("fingerprint", "string"),
     ),
+    by=("fingerprint",),
 )
 TRIPS = Table(
     "viagem",
@@ -139,6 +143,7 @@ TRIPS = Table(
         *(Attribute(name, AMOUNT_TYPE) for name in DECLARED_TOTALS),
         _SOURCE_ROW,
     ),
+    by=("id_processo",),
 )
 TICKETS = Table(
     "passagem",
@@ -157,6 +162,7 @@ TICKETS = Table(
         _SOURCE_ROW,
         _CHANGED,
     ),
+    by=("viagem_id",),
 )
 LEGS = Table(
     "trecho",
@@ -173,6 +179,7 @@ LEGS = Table(
         Attribute("missao", "boolean", required=True, default="false"),
         _SOURCE_ROW,
     ),
+    by=("viagem_id",),
 )
 PAYMENTS = Table(
     "pagamento",
@@ -186,6 +193,7 @@ PAYMENTS = Table(
         _SOURCE_ROW,
         _CHANGED,
     ),
+    by=("viagem_id",),
 )
 
 # In dependency order: a table only points to earlier ones.

@@ -32,11 +32,11 @@ def known_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("layout").isin([layout.kind for layout in LAYOUTS]))
 
 
-def named_fields(records: DataFrame, layout: Layout) -> DataFrame:
-    """The well-formed records of one layout, with a string column per field."""
+def named_fields(records: DataFrame, layout: Layout, *kept: str) -> DataFrame:
+    """The well-formed records of one layout, with any `kept` columns and a string column per field."""
     chosen = records.where(f"well_formed AND layout = '{layout.kind}'")
     columns = (f"{cells.text(f'fields[{position}]')} AS {name}" for position, name in enumerate(layout.names))
-    return chosen.selectExpr("file_id", "record_no", *columns)
+    return chosen.selectExpr("file_id", "record_no", *kept, *columns)
 
 
 def malformed_records(records: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Input tables that lie side by side in one folder, each as `<name>.parquet`: a file or a folder of files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from itinera.layouts import LAYOUTS, Layout
@@ -27,6 +29,14 @@ def read_extracts(spark: SparkSession, folder: str, *layouts: Layout) -> dict[La
     return {layout: read_table(spark, folder, layout.table) for layout in layouts or LAYOUTS}
 
 
+def files_digest(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short text that changes when a file under these paths is added, removed or rewritten. No file is opened."""
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    summary = "count(*)", "sum(length)", "bit_xor(xxhash64(path, length, modificationTime))"
+    count, size, digest = files.selectExpr(*summary).first()
+    return f"{count} files of {size or 0} bytes, digest {digest}"
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The named table as a stream of its files, present and future."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)

@@ -1,33 +1,43 @@
 """Named Parquet tables under one root folder, several of which can be changed in one step.
 
-Spark writes every change to a new folder. A commit then adds a small JSON listing of the folders that make up each
-table, and readers follow the newest listing. A job that stops anywhere therefore leaves all of its change or none,
-and replacing a table removes no file. One application writes to a warehouse at a time; within it, changes to
-different tables may overlap.
+A table is plain Parquet in some folders. Spark writes every change to a new folder, and a commit then points to the
+current ones in a small JSON file. A job that stops anywhere therefore leaves all of its change or none, and no file is
+ever removed. One application writes to a warehouse at a time; within it, changes to different tables may overlap.
+
+A table may be partitioned `by` some columns, into as many hash buckets as its size needs. Jobs then read and replace
+only the buckets that their rows fall into.
 """
 
 import json
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from itinera.operators.ranking import last_per_key
-from itinera.sources.scratch import new_folder
+from itinera.sources.scratch import cached, new_folder
+
+BUCKET_BYTES = 2**28
 
-# Upserts are kept beside the table they change, and are folded into one when there are more than this.
-MAX_UPSERT_FOLDERS = 16
+# A bucket that appends have left with more folders than this has its small ones written as one.
+MAX_FOLDERS = 8
 
+_BUCKET = "hash_bucket"
 _COMMITTING = threading.Lock()
 
 
+class _Folder(NamedTuple):
+    path: str
+    bucket: int
+    size: int
+
+
 class Snapshot:
     """The tables, and the progress marks of restartable jobs, as one commit left them."""
 
@@ -37,17 +47,11 @@ class Snapshot:
         self.tables: dict[str, dict[str, Any]] = listing["tables"]
         self.marks: dict[str, Any] = listing["marks"]
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows, with its upserts applied."""
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows; with `near`, which has its partitioning columns, only the buckets of those values."""
         if name not in self.tables:
             raise KeyError(f"{self.root} has no table {name}, only {sorted(self.tables)}")
-        entry = self.tables[name]
-        rows = self._scan(entry, entry["folders"])
-        if not entry["upserts"]:
-            return rows
-        newest = self._newest_upserts(entry)
-        replaced = newest.select(F.struct(*entry["key"]).alias("_key"))
-        return rows.join(replaced, F.struct(*entry["key"]) == F.col("_key"), "left_anti").unionByName(newest)
+        return self._scan(name, self._folders(name, near))
 
     def register_views(self) -> None:
         """Make every table available to Spark SQL under its name."""
@@ -55,21 +59,30 @@ class Snapshot:
             self.read(name).createOrReplaceTempView(name)
 
     def paths(self, name: str) -> list[str]:
-        """Where the files of a table or export lie, for other tools. Upserts are not among them."""
-        return [f"{self.root}/{folder}" for folder in self.tables[name]["folders"]]
+        """Where the files of a table or export lie, for other tools."""
+        return [f"{self.root}/{folder.path}" for folder in self._folders(name)]
+
+    def _folders(self, name: str, near: DataFrame | None = None) -> list[_Folder]:
+        folders = [_Folder(*folder) for folder in self.tables[name]["folders"]]
+        if near is None or self.tables[name]["buckets"] == 1:
+            return folders
+        buckets = {row[0] for row in self._conformed(name, near).select(self._bucket(name)).distinct().collect()}
+        return [folder for folder in folders if folder.bucket in buckets]
 
-    def _scan(self, entry: dict[str, Any], folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(entry["schema"])
+    def _bucket(self, name: str) -> Column:
+        return F.pmod(F.xxhash64(*self.tables[name]["by"]), self.tables[name]["buckets"])
+
+    def _scan(self, name: str, folders: Sequence[_Folder]) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+            return self._conformed(name, self.spark.range(0).select())
+        reader = self.spark.read.schema(StructType.fromJson(self.tables[name]["schema"]))
+        return reader.parquet(*(f"{self.root}/{folder.path}" for folder in folders), recursiveFileLookup=True)
 
-    def _newest_upserts(self, entry: dict[str, Any]) -> DataFrame:
-        layers = [self._scan(entry, [folder]) for folder in entry["upserts"]]
-        if len(layers) == 1:
-            return layers[0]
-        stacked = reduce(DataFrame.union, (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)))
-        return last_per_key(stacked, entry["key"], "_layer").drop("_layer")
+    def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
+        """`rows` with the table's columns and types; a column that they lack is null."""
+        given = {column: f"`{column}`" for column in rows.columns}
+        types = {f.name: f.dataType.simpleString() for f in StructType.fromJson(self.tables[name]["schema"])}
+        return rows.selectExpr(*(f"CAST({given.get(c, 'NULL')} AS {kind}) AS `{c}`" for c, kind in types.items()))
 
 
 class Change(Snapshot):
@@ -79,34 +92,43 @@ class Change(Snapshot):
         super().__init__(spark, root, deepcopy(listing))
         self._base = listing
 
-    def create(self, name: str, schema: StructType) -> None:
+    def create(self, name: str, schema: StructType, by: Sequence[str] = (), expected_bytes: int = 0) -> None:
         """Declare an empty table, unless there is one of that name."""
-        self.tables.setdefault(name, {"schema": schema.jsonValue(), "folders": [], "upserts": []})
+        buckets = 2 ** (expected_bytes // BUCKET_BYTES).bit_length() if by else 1
+        self.tables.setdefault(name, {"schema": schema.jsonValue(), "by": list(by), "buckets": buckets, "folders": []})
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        folder = self._write(name, rows.write.parquet)
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": [folder], "upserts": []}
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add `rows` to the table, which is created if need be."""
+        """Make `rows` the whole table, in one bucket."""
+        self.tables.pop(name, None)
         self.create(name, rows.schema)
-        self.tables[name]["folders"].append(self._write(name, self._conformed(name, rows).write.parquet))
+        self._exchange(name, [], rows)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add `rows`, one per key, in place of stored rows with the same key. Only these rows are written."""
-        self.create(name, rows.schema)
-        entry = self.tables[name]
-        if entry.setdefault("key", list(key)) != list(key):
-            raise ValueError(f"{name} is keyed by {entry['key']}, not by {list(key)}")
-        folder = self._write(name, self._conformed(name, rows).write.parquet)
-        entry["upserts" if entry["folders"] else "folders"].append(folder)
-        if len(entry["upserts"]) > MAX_UPSERT_FOLDERS:
-            entry["upserts"] = [self._write(name, self._newest_upserts(entry).write.parquet)]
+    def append(self, name: str, rows: DataFrame, by: Sequence[str] = ()) -> None:
+        """Add `rows` to the table, which is created if need be."""
+        self.create(name, rows.schema, by)
+        self._exchange(name, [], self._conformed(name, rows))
+        if small := _small_folders(self._folders(name)):
+            self._exchange(name, small, self._scan(name, small))
+
+    def edit(self, name: str, near: DataFrame | None, edited: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the buckets that `near` falls into, or all, by what `edited` makes of their rows."""
+        folders = self._folders(name, near)
+        self._exchange(name, folders, self._conformed(name, edited(self._scan(name, folders))))
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> None:
+        """Put `rows` in place of stored ones with the same key, which must have the same partitioning values."""
+        self.create(name, rows.schema, by or key)
+        if not self.tables[name]["folders"]:
+            return self.append(name, rows)
+        with cached(self._conformed(name, rows)) as new:
+            keys, matches = new.select(F.struct(*key).alias("_key")), F.struct(*key) == F.col("_key")
+            self.edit(name, new, lambda stored: stored.join(keys, matches, "left_anti").union(new))
 
     def export(self, name: str, write: Callable[[str], None]) -> None:
         """Publish files of another format, which `write` puts into the folder it is given, in place of earlier ones."""
-        self.tables[name] = {"folders": [self._write(name, write)], "upserts": []}
+        folder = f"{name}/{uuid.uuid4().hex}"
+        write(f"{self.root}/{folder}")
+        self.tables[name] = {"folders": [[folder, 0, 0]]}
 
     def applied_to(self, listing: dict[str, Any]) -> dict[str, Any]:
         """The listing that follows `listing` once this change is made."""
@@ -118,16 +140,25 @@ class Change(Snapshot):
                 following[section][name] = entries[name]
         return following
 
-    def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
-        """`rows` with the table's columns and types; a column that they lack is null."""
-        given = {column: f"`{column}`" for column in rows.columns}
-        types = {f.name: f.dataType.simpleString() for f in StructType.fromJson(self.tables[name]["schema"])}
-        return rows.selectExpr(*(f"CAST({given.get(c, 'NULL')} AS {kind}) AS `{c}`" for c, kind in types.items()))
-
-    def _write(self, name: str, write: Callable[[str], None]) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        write(f"{self.root}/{folder}")
-        return folder
+    def _exchange(self, name: str, old: Sequence[_Folder], rows: DataFrame, regrown: bool = False) -> None:
+        """Write `rows` in place of some folders. A table that has outgrown its buckets twice over is dealt out anew."""
+        entry, folder, gone = self.tables[name], f"{name}/{uuid.uuid4().hex}", {each.path for each in old}
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}")
+        files = target.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if entry["buckets"] == 1:
+            rows.write.parquet(f"{self.root}/{folder}")
+            written = [(folder, 0, target)]
+        else:
+            dealt = rows.withColumn(_BUCKET, self._bucket(name)).hint("rebalance", _BUCKET)
+            dealt.write.parquet(f"{self.root}/{folder}", partitionBy=_BUCKET)
+            parts = [status.getPath() for status in files.listStatus(target) if status.isDirectory()]
+            written = [(f"{folder}/{part.getName()}", int(part.getName().split("=")[1]), part) for part in parts]
+        entry["folders"] = [kept for kept in entry["folders"] if kept[0] not in gone]
+        entry["folders"] += [[path, bucket, files.getContentSummary(at).getLength()] for path, bucket, at in written]
+        needed = 2 ** (sum(size for _, _, size in entry["folders"]) // BUCKET_BYTES).bit_length()
+        if entry["by"] and needed > 2 * entry["buckets"] and not regrown:
+            entry["buckets"] = needed
+            self._exchange(name, self._folders(name), self.read(name), regrown=True)
 
 
 class Warehouse:
@@ -164,19 +195,6 @@ class Warehouse:
         yield change
         self.commit(change)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that has grown by many appends or upserts as one folder."""
-        with self.change() as change:
-            change.replace(name, change.read(name))
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced tables and of stopped jobs, which can go once nothing reads or writes them any more."""
-        entries = self.snapshot().tables.values()
-        used = {folder for entry in entries for folder in entry["folders"] + entry["upserts"]}
-        found = (status.getPath() for status in self._files.globStatus(self._path(f"{self.root}/[^_]*/{'?' * 32}")))
-        folders = {f"{path.getParent().getName()}/{path.getName()}" for path in found}
-        return sorted(f"{self.root}/{folder}" for folder in folders - used)
-
     def _listing_path(self, version: int) -> Any:
         return self._path(f"{self.root}/_commits/{version:012d}.json")
 
@@ -207,3 +225,15 @@ class Warehouse:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise RuntimeError(f"Another application is writing to {self.root}; nothing was committed.")
+
+
+def _small_folders(folders: Sequence[_Folder]) -> list[_Folder]:
+    """In each crowded bucket, all folders but those that outweigh the smaller ones together, so few rows move twice."""
+    by_bucket, small = defaultdict(list), []
+    for folder in sorted(folders, key=lambda folder: folder.size):
+        by_bucket[folder.bucket].append(folder)
+    for crowd in (crowd for crowd in by_bucket.values() if len(crowd) > MAX_FOLDERS):
+        while len(crowd) > 2 and 2 * crowd[-1].size > sum(folder.size for folder in crowd):
+            crowd.pop()
+        small += crowd
+    return small

@@ -1,9 +1,10 @@
 """Writing a stream into a warehouse exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +12,9 @@ from itinera.sources.warehouse import Change, Warehouse
 
 BatchWriter = Callable[[DataFrame, Change], None]
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -38,15 +42,31 @@ class Sink:
 
         writer = stream.writeStream.foreachBatch(commit).outputMode(mode)
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.warehouse.root}/_streams/{name}").start()
+        with _state_on_disk(stream.sparkSession):
+            return writer.option("checkpointLocation", f"{self.warehouse.root}/_streams/{name}").start()
 
     def mirror(self, table: str, groups: DataFrame, key: Sequence[str]) -> StreamingQuery:
-        """Keep a streaming aggregation in a table, writing only the groups that each batch changes."""
+        """Keep a streaming aggregation in a table, writing only the buckets that each batch changes."""
         return self.start(table, groups, lambda changed, change: change.upsert(table, changed, key), "update")
 
 
 def add_to_totals(change: Change, table: str, increments: DataFrame, key: Sequence[str]) -> None:
-    """Add `increments` to a small table of sums, one row per `key`, in the same commit as the rows they stem from."""
-    rows = increments.unionByName(change.read(table)) if table in change.tables else increments
+    """Add `increments` to a table of sums, one row per `key`, in the same commit as the rows they stem from.
+
+    The table is partitioned by the first column of the key.
+    """
     sums = [F.sum(name).alias(name) for name in increments.columns if name not in key]
-    change.replace(table, rows.groupBy(*key).agg(*sums))
+    change.create(table, increments.groupBy(*key).agg(*sums).schema, by=key[:1])
+    change.edit(table, increments, lambda stored: stored.unionByName(increments).groupBy(*key).agg(*sums))
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start queries with their state in RocksDB rather than on the heap, unless the session has chosen a store."""
+    chosen = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, chosen or ROCKSDB)
+    try:
+        yield
+    finally:
+        if not chosen:
+            spark.conf.unset(STATE_STORE)

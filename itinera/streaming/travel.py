@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from itinera.functions.money import at_least_zero
-from itinera.jobs.intake import append_new_files
-from itinera.jobs.maintenance import TRACKED_TRIP_COLUMNS, apply_fees, winning_fee_requests
+from itinera.jobs.intake import append_new_files, merge_new_files
+from itinera.jobs.maintenance import apply_fees, winning_fee_requests
+from itinera.jobs.merge import TRACKED_TRIP_COLUMNS
 from itinera.layouts import PAYMENT, TICKET, Layout
 from itinera.operators.joins import lookup
 from itinera.operators.ranking import last_per_key
@@ -20,7 +21,7 @@ from itinera.operators.travel.records import sound_parts, trip_versions
 from itinera.operators.travel.storage import with_write_rules
 from itinera.schema import TICKETS
 from itinera.session import side_by_side
-from itinera.sources.scratch import staged
+from itinera.sources.scratch import cached
 from itinera.sources.warehouse import Change
 from itinera.streaming.sink import Sink, add_to_totals
 
@@ -39,8 +40,13 @@ def take_in_files(files: DataFrame, sink: Sink) -> StreamingQuery:
     return sink.start("files", files, append_new_files)
 
 
+def keep_tables_current(files: DataFrame, sink: Sink) -> StreamingQuery:
+    """Merge delivered files into the ten linked tables, whichever of a trip's files comes first."""
+    return sink.start("tables", files, merge_new_files)
+
+
 def keep_trips_current(trip_extract: DataFrame, sink: Sink) -> StreamingQuery:
-    """Keep each process's last sound row and its number of sound `versions`. A batch writes just the trips it has."""
+    """Keep each process's last sound row and its number of sound `versions`."""
     versions = trip_versions(trip_extract).select("id_processo", "row_id", *TRACKED_TRIP_COLUMNS)
     current = last_per_key(versions, ["id_processo"], "row_id", F.count("*").alias("versions"))
     return sink.mirror(CURRENT_TRIPS, current, ["id_processo"])
@@ -101,7 +107,8 @@ def total_urgent_spend(trip_extract: DataFrame, payment_extract: DataFrame, sink
             F.count("*").alias("payments"),
             F.sum("valor").alias("paid"),
         )
-        _update_urgent_spend(change, staged(condensed))
+        with cached(condensed):
+            _update_urgent_spend(change, condensed)
 
     return sink.start(URGENT_SPEND, trips.unionByName(payments, allowMissingColumns=True), write)
 
@@ -110,9 +117,9 @@ def apply_fee_requests(requests: DataFrame, sink: Sink) -> StreamingQuery:
     """Set the fees of the warehouse's stored tickets by their latest request, ignoring requests that come again."""
 
     def write(batch: DataFrame, change: Change) -> None:
-        change.upsert(FEE_REQUESTS, batch.distinct(), ["request_id"])
+        change.upsert(FEE_REQUESTS, batch.distinct(), ["request_id"], by=["id_passagem"])
         touched = batch.select("id_passagem").distinct()
-        competing = lookup(change.read(FEE_REQUESTS), touched, "id_passagem", spread="request_id", how="inner")
+        competing = lookup(change.read(FEE_REQUESTS, touched), touched, "id_passagem", "request_id", "inner")
         apply_fees(change, winning_fee_requests(competing))
 
     return sink.start(FEE_REQUESTS, requests, write)
@@ -121,11 +128,10 @@ def apply_fee_requests(requests: DataFrame, sink: Sink) -> StreamingQuery:
 def _update_urgent_spend(change: Change, batch: DataFrame) -> None:
     trips = batch.where("orgao_pagador_id IS NULL").select("viagem_id", "row_id", "urgent")
     sums = batch.where("orgao_pagador_id IS NOT NULL").drop("row_id", "urgent")
-    change.create(TRIP_URGENCY, trips.schema)
-    change.create(HELD_PAYMENTS, sums.schema)
-    # The stored tables are cut down to the batch's trips first. For a small batch, that takes no shuffle of them.
-    known = change.read(TRIP_URGENCY).join(batch.select("viagem_id").distinct(), "viagem_id", "left_semi")
-    held = change.read(HELD_PAYMENTS).join(trips.select("viagem_id"), "viagem_id", "left_semi")
+    change.create(TRIP_URGENCY, trips.schema, by=["viagem_id"])
+    # Only the buckets of the batch's trips are read. However many payments a trip has, it holds one row per agency.
+    known = change.read(TRIP_URGENCY, batch).join(batch.select("viagem_id").distinct(), "viagem_id", "left_semi")
+    held = change.read(HELD_PAYMENTS, trips) if HELD_PAYMENTS in change.tables else sums.limit(0)
 
     earlier = known.toDF("viagem_id", "earlier_row", "was_urgent")
     newer = trips.join(earlier, "viagem_id", "left").where("earlier_row IS NULL OR row_id > earlier_row")
@@ -135,7 +141,7 @@ def _update_urgent_spend(change: Change, batch: DataFrame) -> None:
     increments = effects.selectExpr("orgao_pagador_id", "factor * payments AS payments", "factor * paid AS total_valor")
     writes = [
         lambda: change.upsert(TRIP_URGENCY, newer, ["viagem_id"]),
-        lambda: change.append(HELD_PAYMENTS, sums),
+        lambda: add_to_totals(change, HELD_PAYMENTS, sums, ["viagem_id", "orgao_pagador_id"]),
         lambda: add_to_totals(change, URGENT_SPEND, increments, ["orgao_pagador_id"]),
     ]
     side_by_side(change.spark, writes)

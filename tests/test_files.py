@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -7,7 +8,8 @@ import pytest
 
 from itinera.jobs import intake
 from itinera.layouts import LAYOUTS, PAYMENT
-from itinera.plans.loading import read_extract_files
+from itinera.plans.loading import export_travel_database, read_extract_files
+from itinera.schema import TABLES
 from itinera.sources.csv_files import CORPUS_HEADER, read_corpus, read_corpus_texts, read_extract_csv, write_corpus
 from itinera.sources.csv_records import LINES_PER_FILE
 from itinera.sources.jdbc import Database
@@ -78,6 +80,14 @@ def test_extract_files_are_read_alike_however_they_are_cut_into_blocks(spark, co
     assert rows[-1][0] == (len(contents) - 1) * LINES_PER_FILE + 2
 
 
+def test_after_an_unclosed_quote_every_line_is_quarantined_whole_and_on_its_own(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "200000")
+    lines = ['1;"stray', *(f"{n};a;b;c;d;e;f;g;h;i" for n in range(50_000))]
+    (tmp_path / "0.csv").write_text("\n".join(["header", lines[1], *lines]))
+    rows = read_extract_csv(spark, str(tmp_path), PAYMENT).toArrow().sort_by("row_id")
+    assert rows["malformed_record"].to_pylist() == [None, *lines] and rows["id_processo"].null_count == len(lines)
+
+
 def test_a_corpus_from_elsewhere_may_be_unquoted_but_must_have_one_column(spark, tmp_path):
     (tmp_path / "good.csv").write_bytes(b"texto\r\nprazo curto\r\nnan\r\nreuniao\r\n")
     assert tuples(read_corpus(spark, str(tmp_path / "good.csv"))) == [(2, "prazo curto"), (4, "reuniao")]
@@ -115,3 +125,21 @@ def test_a_repeated_export_doubles_no_row_and_keeps_types(spark, database):
     database.append("local", rows.limit(1), "id")
     database.append("local", rows.union(rows), "id")
     assert tuples(database.read("local", rows.columns, "id")) == tuples(rows)
+
+
+def test_the_database_gets_all_rows_and_enforces_the_declared_rules(spark, odd_folder, database, warehouse):
+    first, again = (tuples(export_travel_database(spark, odd_folder, database.url, warehouse.root)) for _ in range(2))
+    assert first == again
+    kinds = {"primary": 10, "unique": 1, "cascade": 3, "foreign": 10, "default": 15, "not_null": 28}
+    assert Counter(kind for _, _, kind, _ in first) == kinds
+    stored = {name: warehouse.read(name).toArrow() for name in TABLES}
+    assert all(filled == len(stored[table][name].drop_null()) for table, name, _, filled in first)
+    dangling = {"cargo": "orgao_id", "orgao_subordinado": "orgao_superior", "pagamento": "orgao_pagador_id"}
+    undeclared = [(table, name, 1) for table, name in dangling.items()]
+    assert tuples(warehouse.read("undeclared_keys")) == undeclared
+    broken = {"situacao": "'TALVEZ'", "motivo": f"'{'x' * 1001}'", "servidor_id": "-1", "data_fim": "NULL"}
+    for name, value in broken.items():
+        with pytest.raises(Exception, match="SQLIntegrityConstraintViolationException"):
+            database.execute(f'UPDATE "viagem" SET "{name}" = {value}')
+    database.execute('DELETE FROM "viagem"')
+    assert database.read("pagamento", ["id"], "id").count() == 0

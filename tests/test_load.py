@@ -1,15 +1,17 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from itinera.jobs.load import CONFLICTS_TABLE, FINDINGS_TABLE, load_extracts
-from itinera.layouts import PAYMENT
+from itinera.layouts import PAYMENT, TRIP
 from itinera.operators.travel import quality, reports, views
 from itinera.operators.travel.records import SOURCE_LAYOUTS
 from itinera.operators.travel.tables import DraftTables, TravelTables
-from itinera.schema import PAYMENTS, TABLES, TRIPS
+from itinera.plans.loading import load_posts_and_roles
+from itinera.schema import PAYMENTS, POSTS, ROLES, SERVANTS, TABLES, TRIPS
 from itinera.sources.folder import read_extracts
 from itinera.sources.warehouse import Warehouse
-from tests.rows import tuples
+from tests.rows import extract_table, trip, tuples
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +26,12 @@ def loaded(spark, extracts) -> Warehouse:
     return warehouse
 
 
+def counting_reads(rows):
+    """The same rows, and a counter of how many have been read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+    return rows.mapInArrow(lambda batches: (reads.add(len(batch)) or batch for batch in batches), rows.schema), reads
+
+
 def test_every_extract_row_is_either_stored_or_quarantined(extracts, loaded):
     for table, layout in SOURCE_LAYOUTS.items():
         quarantined = loaded.read(layout.quarantine_table)
@@ -92,6 +100,37 @@ def test_other_extracts_are_not_mistaken_for_a_restart(extracts, loaded):
         load_extracts(extracts, loaded, label="next year", serial_ids=True)
 
 
+def test_a_file_added_to_the_same_folder_is_not_mistaken_for_a_restart(spark, tmp_path, warehouse):
+    (tmp_path / "trip_extract.parquet").mkdir()
+    pq.write_table(extract_table(TRIP, [trip("1")]), tmp_path / "trip_extract.parquet" / "0.parquet")
+    assert [load_posts_and_roles(spark, str(tmp_path), warehouse.root).count() for _ in range(2)] == [1, 1]
+    pq.write_table(extract_table(TRIP, [trip("2", cargo="Outro")], 9), tmp_path / "trip_extract.parquet" / "1.parquet")
+    with pytest.raises(ValueError, match="different load"):
+        load_posts_and_roles(spark, str(tmp_path), warehouse.root)
+
+
+def test_posts_roles_and_servants_share_one_scan(spark, extracts, warehouse, no_broadcast):
+    trips, reads = counting_reads(extracts[TRIP])
+    load_extracts({TRIP: trips}, warehouse, [POSTS, ROLES, SERVANTS], validate=False)
+    assert reads.value == extracts[TRIP].count()
+
+
+def test_trip_details_join_tickets_to_trips_once_and_naming_the_view_runs_nothing(loaded, no_broadcast):
+    trips, trip_reads = counting_reads(loaded.read("viagem"))
+    tickets, ticket_reads = counting_reads(loaded.read("passagem"))
+    tables = TravelTables(lambda name: {"viagem": trips, "passagem": tickets}.get(name, loaded.read(name)))
+    views.register_trip_details(tables)
+    assert (trip_reads.value, ticket_reads.value) == (0, 0)
+    views.trip_details(tables).collect()
+    assert trip_reads.value == loaded.read("viagem").count()
+
+
+def test_the_named_payment_lookup_knows_only_loaded_trips(spark, extracts):
+    views.register_trip_payments(tables := DraftTables(extracts))
+    strays = tables["pagamento"].select("viagem_id").subtract(tables["viagem"].select("id"))
+    assert spark.sql(f"SELECT * FROM pagamentos_viagem('{strays.first()[0]}')").count() == 0
+
+
 @pytest.mark.parametrize(
     "report",
     [

@@ -1,15 +1,19 @@
 import shutil
 from datetime import datetime
+from functools import reduce
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from itinera.jobs import maintenance
-from itinera.jobs.load import load_extracts
+from itinera.jobs.load import load_extracts, load_folder
+from itinera.jobs.merge import merge_delivery, merge_places
 from itinera.layouts import LEG, PAYMENT, TICKET, TRIP
 from itinera.operators.travel import quality
 from itinera.operators.travel.tables import TravelTables
-from itinera.schema import TABLES, TICKETS
+from itinera.plans.maintenance import merge_new_places
+from itinera.schema import TABLES, TICKETS, TRIP_PARTS, TRIPS
 from itinera.sources.warehouse import Change, Warehouse
 from tests.rows import BRASILIA, LISBON, UNKNOWN, extract, frame, leg, payment, ticket, trip, tuples
 
@@ -60,9 +64,21 @@ def test_deleting_cascades_and_twice_is_once(spark, stored):
         assert counts(stored) == [2, 1, 1, 2]
 
 
+def test_deleting_a_trip_writes_one_bucket_of_each_table(spark, small_folder, warehouse, monkeypatch):
+    monkeypatch.setattr("itinera.sources.warehouse.BUCKET_BYTES", 12_000)
+    load_folder(small_folder, warehouse, tables=[TRIPS, *TRIP_PARTS])
+    monkeypatch.undo()
+    before, sizes = warehouse.snapshot(), counts(warehouse)
+    owners = reduce(DataFrame.intersect, (before.read(table.name).select("viagem_id") for table in TRIP_PARTS))
+    maintenance.delete_trips(warehouse, before.read("viagem").where(f"id = {owners.first()[0]}"))
+    for name in ("viagem", "passagem", "trecho", "pagamento"):
+        assert len(before.paths(name)) > 1 and len(set(before.paths(name)) - set(warehouse.snapshot().paths(name))) == 1
+    assert all(now < then for now, then in zip(counts(warehouse), sizes))
+
+
 def test_a_deletion_that_stops_midway_leaves_no_orphans(spark, stored, monkeypatch):
-    replace = Change.replace
-    monkeypatch.setattr(Change, "replace", lambda *call: 1 / 0 if call[1] == "pagamento" else replace(*call))
+    edit = Change.edit
+    monkeypatch.setattr(Change, "edit", lambda *call: 1 / 0 if call[1] == "pagamento" else edit(*call))
     with pytest.raises(ZeroDivisionError):
         maintenance.delete_trips(stored, frame(spark, id_processo=["1"]))
     assert counts(stored) == [3, 3, 2, 3]
@@ -92,16 +108,21 @@ def test_merging_places_keeps_ids_and_adds_each_new_place_once(spark, stored, wr
         maintenance.enable_write_rules(stored)
     before = tuples(stored.read("local"))
     legs = extract(spark, LEG, [leg("1", (LISBON, ("Faro", None, "Portugal"))), leg("1", (UNKNOWN, BRASILIA))] * 2)
-    assert [maintenance.merge_places(stored, {LEG: legs}) for _ in range(2)] == [5, 6]
+    assert [merge_places(stored, {LEG: legs}) for _ in range(2)] == [5, 6]
     after = tuples(stored.read("local"))
     assert after[:4] == before and [(row[0], row[2]) for row in after[4:]] == [(5, "Faro")]
 
 
+def test_merged_places_are_still_new_on_a_second_run(spark, small_folder, warehouse):
+    first, second = (tuples(merge_new_places(spark, small_folder, warehouse.root)) for _ in range(2))
+    assert first == second and any(row[-1] for row in second)
+
+
 def test_merging_trips_keeps_ids_links_new_servants_and_twice_is_once(spark, stored):
     newcomer = trip("4", nome="Caio", cargo="Técnico", orgao_solicitante="12", nome_orgao_solicitante="Órgão B")
     rows = [trip("01", urgente="SIM"), trip("2", nome="Bruno"), newcomer, trip("5", pcdp=None)]
     delivery = extract(spark, TRIP, [*rows, {**trip("3", urgente="SIM"), "row_id": 2}], first_row_id=101)
-    outcomes = maintenance.merge_trips(stored, delivery)
+    outcomes = merge_delivery(stored, {TRIP: delivery})
     assert tuples(outcomes) == [("1", "updated"), ("2", "unchanged"), ("4", "inserted")]
 
     tables = TravelTables(stored.snapshot().read)
@@ -115,5 +136,5 @@ def test_merging_trips_keeps_ids_links_new_servants_and_twice_is_once(spark, sto
     ]
     assert quality.findings(tables, list(TABLES.values())).where("violations > 0").collect() == []
 
-    assert maintenance.merge_trips(stored, delivery).count() == 0
+    assert merge_delivery(stored, {TRIP: delivery}).count() == 0
     assert all(tuples(stored.read(name)) == tuples(tables[name]) for name in TABLES)

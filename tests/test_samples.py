@@ -21,7 +21,7 @@ def test_corpus_samples_have_their_exact_sizes_and_repeat(spark, medium_folder):
 def test_each_theme_shows_up_to_twenty_of_its_own_distinct_phrases(spark, medium_folder):
     phrases, shown = defaultdict(set), defaultdict(list)
     for row in pq.read_table(f"{medium_folder}/phrase_vectors.parquet").to_pylist():
-        if row["theme"] is not None and row["theme"] >= 0 and row["phrase"] is not None and row["phrase"] not in MISSING:
+        if row["theme"] not in (None, -1) and row["phrase"] not in (None, *MISSING):
             phrases[row["theme"]].add(row["phrase"])
     for row in cluster_sample_phrases(spark, medium_folder).collect():
         shown[row.theme].append(row.phrase)

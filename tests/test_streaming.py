@@ -77,3 +77,10 @@ def test_a_republished_trip_adds_and_withdraws_earlier_payments(spark, tmp_path,
         deliver(tmp_path, TRIP.table, number, extract_table(TRIP, trips))
         deliver(tmp_path, PAYMENT.table, number, extract_table(PAYMENT, payments, first_row_id=10 * number))
         assert tuples(streams.stream_urgent_payments(spark, str(tmp_path), warehouse.root)) == expected
+    assert warehouse.read("held_payments").count() == 2
+
+
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, odd_folder, warehouse):
+    streams.stream_upsert_trips(spark, odd_folder, warehouse.root)
+    assert "RocksDBStateStoreProvider" in Path(warehouse.root, "_streams", "current_trips", "offsets", "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")

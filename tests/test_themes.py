@@ -36,7 +36,8 @@ def test_themes_are_tight_sized_described_and_scored(spark, small_folder, wareho
     assert (sizes == np.bincount(labels)[labels]).all()
     assert brute_force.inertia(vectors, labels) <= 1.1 * plain_inertia(vectors, k)
     if query is clustering.kmeans_themes:
-        assert (brute_force.distances(vectors, brute_force.means(vectors, labels)).argmin(axis=1) == labels).mean() >= 0.99
+        nearest = brute_force.distances(vectors, brute_force.means(vectors, labels)).argmin(axis=1)
+        assert (nearest == labels).mean() >= 0.99
     assert_scores_describe(warehouse.read("scores").first(), vectors, labels)
 
     texts = column(read_documents(spark, small_folder), "text")

@@ -18,7 +18,6 @@ def test_a_failed_change_leaves_no_table_changed(spark, warehouse):
         raise ZeroDivisionError
     reopened = Warehouse(spark, warehouse.root)
     assert list(reopened.snapshot().tables) == ["a"] and reopened.read("a").count() == 1
-    assert len(reopened.unused_folders()) == 2
 
 
 def test_replacing_a_table_keeps_the_files_of_earlier_readers(spark, warehouse):
@@ -27,11 +26,12 @@ def test_replacing_a_table_keeps_the_files_of_earlier_readers(spark, warehouse):
         with warehouse.change() as change:
             change.replace("a", spark.range(size))
     assert (earlier.read("a").count(), warehouse.read("a").count()) == (2, 3)
-    assert warehouse.unused_folders() == earlier.paths("a") and Path(*earlier.paths("a")).is_dir()
+    assert warehouse.snapshot().paths("a") != earlier.paths("a") and Path(*earlier.paths("a")).is_dir()
 
 
-def test_the_newest_upsert_wins_before_and_after_folding(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouses, "MAX_UPSERT_FOLDERS", 2)
+@pytest.mark.parametrize("bucket_bytes", [300, warehouses.BUCKET_BYTES])
+def test_the_newest_upsert_wins_and_the_folders_are_plain_parquet(spark, warehouse, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(warehouses, "BUCKET_BYTES", bucket_bytes)
     expected = {}
     for version, keys in enumerate((["a", "b", None], ["b", None], ["b", "c"], ["c"], ["d", None])):
         with warehouse.change() as change:
@@ -39,10 +39,30 @@ def test_the_newest_upsert_wins_before_and_after_folding(spark, warehouse, monke
         expected |= dict.fromkeys(keys, version)
         stored = warehouse.read("t").collect()
         assert dict(stored) == expected and len(stored) == len(expected)
-    warehouse.compact("t")
     assert dict(spark.read.parquet(*warehouse.snapshot().paths("t")).collect()) == expected
 
 
+def test_a_grown_table_is_partitioned_and_a_small_change_writes_only_its_bucket(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouses, "BUCKET_BYTES", 20_000)
+    with warehouse.change() as change:
+        change.append("t", spark.range(10_000).selectExpr("id", "xxhash64(id) AS value"), by=["id"])
+    before = set(warehouse.snapshot().paths("t"))
+    with warehouse.change() as change:
+        change.upsert("t", spark.range(7, 8).selectExpr("int(id) AS id", "0 AS value"), ["id"])
+    after = set(warehouse.snapshot().paths("t"))
+    assert len(before) == len(after) == 8 and len(after - before) == 1
+    assert warehouse.read("t").count() == 10_000 and tuples(warehouse.read("t").where("id = 7")) == [(7, 0)]
+    assert warehouse.snapshot().read("t", near=spark.range(7, 8)).count() < 1500
+
+
+def test_the_folders_stay_few_over_many_appends(spark, warehouse):
+    for batch in range(50):
+        with warehouse.change() as change:
+            change.append("log", spark.range(batch, batch + 1, 1, 1))
+        assert len(warehouse.snapshot().paths("log")) <= warehouses.MAX_FOLDERS
+    assert tuples(warehouse.read("log")) == [(batch,) for batch in range(50)]
+
+
 def test_overlapping_changes_conflict_only_on_the_same_table(spark, warehouse):
     first, other, rival = (warehouse.begin() for _ in range(3))
     for change, table, size in ((first, "a", 1), (other, "b", 2), (rival, "a", 3)):
