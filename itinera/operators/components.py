@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera.operators.joins import lookup
+from itinera.operators.sizing import estimated_bytes
 from itinera.sources.scratch import staged
 
 # A task contracts this many Arrow batches of edges at a time, a million edges by default.
 BATCHES_AT_ONCE = 100
 
+# The star passes are many and short, so they use no more tasks than the edges fill.
+EDGE_BYTES_PER_TASK = 2**22
+
 
 def local_components(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For edges held in memory: every node that is not the smallest of its component, and that smallest node."""
@@ -57,7 +61,8 @@ def _oriented(edges: DataFrame) -> DataFrame:
 
 
 def _stored(edges: DataFrame) -> DataFrame:
-    return staged(_oriented(edges).distinct())
+    stored = staged(_oriented(edges).distinct())
+    return stored.coalesce(estimated_bytes(stored) // EDGE_BYTES_PER_TASK + 1)
 
 
 def _are_stars(edges: DataFrame) -> bool:

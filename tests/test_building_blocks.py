@@ -67,7 +67,7 @@ def test_samples_are_exact_even_and_repeatable(spark):
 
 @pytest.mark.parametrize("filter_words", [1, 2**18])
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_sparse_lookup_equals_a_join_even_when_its_filter_is_full(spark, no_broadcast, monkeypatch, filter_words, how):
+def test_a_sparse_lookup_equals_a_join_even_with_a_full_filter(spark, no_broadcast, monkeypatch, filter_words, how):
     monkeypatch.setattr("itinera.operators.joins.FILTER_WORDS", filter_words)
     rows = spark.range(3000).selectExpr("nullif(id, 7) AS key", "id AS word")
     table = spark.range(0, 4000, 20).selectExpr("id AS key", "-id AS bits")
@@ -80,7 +80,8 @@ def test_the_key_filter_lets_few_strangers_through(spark):
 
 
 @pytest.mark.parametrize("find", [components.connected_components, components.star_components])
-def test_components_of_chains_and_stars_that_lie_in_many_partitions(spark, configure, find):
+def test_components_of_chains_and_stars_that_lie_in_many_partitions(spark, configure, monkeypatch, find):
+    monkeypatch.setattr(components, "EDGE_BYTES_PER_TASK", 1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     chain = np.random.default_rng(1).permutation(60).tolist()
     edges = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 200)), (-5, 300), (300, -5), (400, 400)]
