@@ -8,13 +8,16 @@
 3. What remains forms blocks of rows, each named after its leader, the first row of a shared column. Every block is
    multiplied in full, in tiles of bounded size. A tile reports how many links each row has and what it is connected to,
    so the pairs of a large group of near copies are never rows of a DataFrame.
+4. Where only the groups are wanted, a large block first multiplies neighbouring strips. Rows that this connects are not
+   multiplied with each other again, which makes a crowd of near copies cost linear time.
 
 The order of shingles only decides how much work there is. No link depends on it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +47,7 @@ STRIP_SHINGLES = 2**19
 MAX_PAGES = 64
 PAGE_COUNTERS = 2**16
 
+_DRAW = "xxhash64(id, leader)"
 _TILE_LINKS = "id bigint, fingerprint binary, root bigint, n_links bigint"
 
 
@@ -80,6 +84,22 @@ def similarity_groups(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: fl
     by 64-bit hashes. A text without words, null too, is linked with nothing, and so is a row without an id, whose
     component is null. Rows that share an id are compared each on its own and are in the same component.
     """
+    return _join(docs, words, threshold, _all_links)
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+    """Of each group of `similarity_groups` keep the document with the smallest id, once, with all its columns.
+
+    Rows that are linked with nothing all stay. `docs` is read several times, so it should be a stored table.
+    """
+    linked = _join(docs, words, threshold, _connecting_links).where("n_links > 0")
+    verdicts = linked.selectExpr("doc_id AS key", "doc_id = component_id AS stays").distinct()
+    marked, verdict = with_lookup(docs, F.col("doc_id").cast("bigint"), verdicts)
+    firsts = marked.where(F.col(verdict)["stays"]).dropDuplicates(["doc_id", "text"])
+    return marked.where(F.col(verdict).isNull()).union(firsts).drop(verdict)
+
+
+def _join(docs: DataFrame, words: int, threshold: float, find_links: Callable[..., DataFrame]) -> DataFrame:
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1")
     bounds = _Bounds(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
@@ -87,7 +107,8 @@ def similarity_groups(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: fl
     described = staged(_with_probes(texts, words, bounds).drop("text"))
     first_of_set = F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("probe").alias("probe")
     sets = staged(described.where("size > 0 AND id IS NOT NULL").groupBy("fingerprint", "size").agg(*first_of_set))
-    links = staged(_multiply_blocks(_block_members(sets, bounds), texts, words, bounds))
+    multiply = partial(_multiply_strips, texts=texts, words=words, bounds=bounds)
+    links = find_links(_in_blocks(_block_members(sets, bounds)), multiply)
 
     partners = links.groupBy("fingerprint").agg(F.sum("n_links").alias("partners"))
     linked = sets.join(partners, "fingerprint", "left")
@@ -103,18 +124,6 @@ def similarity_groups(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: fl
     )
 
 
-def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
-    """Of each group of `similarity_groups` keep the document with the smallest id, once, with all its columns.
-
-    Rows that are linked with nothing all stay. `docs` is read several times, so it should be a stored table.
-    """
-    linked = similarity_groups(docs, words, threshold).where("n_links > 0")
-    verdicts = linked.selectExpr("doc_id AS key", "doc_id = component_id AS stays").distinct()
-    marked, verdict = with_lookup(docs, F.col("doc_id").cast("bigint"), verdicts)
-    firsts = marked.where(F.col(verdict)["stays"]).dropDuplicates(["doc_id", "text"])
-    return marked.where(F.col(verdict).isNull()).union(firsts).drop(verdict)
-
-
 def _quotient(dividend: Column | np.ndarray, divisor: int) -> Column | np.ndarray:
     return F.call_function("div", dividend, F.lit(divisor)) if isinstance(dividend, Column) else dividend // divisor
 
@@ -191,18 +200,51 @@ def _block_members(sets: DataFrame, bounds: _Bounds) -> DataFrame:
     return staged(members.join(sets.drop("probe"), "id"))
 
 
-def _multiply_blocks(members: DataFrame, texts: DataFrame, words: int, bounds: _Bounds) -> DataFrame:
-    """Cut every block into strips and multiply each pair of them. Only the texts of members are shuffled."""
+def _strip_count(counted: str = "true") -> Column:
+    """An aggregate: how many strips the `counted` rows of a block fill."""
+    shingles = f"sum(IF({counted}, least(size, {STRIP_SHINGLES}), 0))"
+    return F.expr(f"ceil(greatest(count_if({counted}) / {STRIP_ROWS}, {shingles} / {STRIP_SHINGLES}))")
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Each member once for each of its blocks that has company, with the block's `leader` and number of `strips`."""
     places = members.withColumn("leader", F.explode("leaders"))
-    shingles = F.sum(F.least("size", F.lit(STRIP_SHINGLES)))
-    strips = F.ceil(F.greatest(F.count("*") / STRIP_ROWS, shingles / STRIP_SHINGLES))
-    blocks = places.groupBy("leader").agg(strips.alias("strips"), F.count("*").alias("rows")).where("rows > 1")
-    places = staged(lookup(places, staged(blocks.drop("rows")), "leader", "id", "inner"))
-    rows = sparse_lookup(texts, places, "id", "inner").withColumn("strip", F.expr("pmod(xxhash64(id, leader), strips)"))
-    rows = rows.withColumn("facing", F.expr("explode(sequence(0, strips - 1))"))
-    rows = rows.withColumns({"low": F.least("strip", "facing"), "high": F.greatest("strip", "facing")})
-    tiles = rows.drop("strips", "facing").groupBy("leader", "low", "high")
-    return tiles.applyInArrow(lambda tile: _multiply_tile(tile, words, bounds), _TILE_LINKS)
+    blocks = places.groupBy("leader").agg(_strip_count().alias("strips"), F.count("*").alias("rows")).where("rows > 1")
+    return staged(lookup(places, staged(blocks.drop("rows")), "leader", "id", "inner"))
+
+
+def _all_links(places: DataFrame, multiply: Callable[..., DataFrame]) -> DataFrame:
+    return multiply(places, f"pmod({_DRAW}, strips)", "0", "strips - 1")
+
+
+def _connecting_links(places: DataFrame, multiply: Callable[..., DataFrame]) -> DataFrame:
+    """Enough links to connect the same groups. Some are found several times, so their numbers say little."""
+    places = places.withColumn("leaders", F.array("leader"))
+    nearby = multiply(places, f"pmod({_DRAW}, strips)", "greatest(strip - 1, 0)", "least(strip + 1, strips - 1)")
+    unfinished = places.where("strips > 2").drop("strips")
+    if unfinished.isEmpty():
+        return nearby
+    known = connected_components(nearby.select("id", "root")).withColumnRenamed("node", "id")
+    unfinished = staged(unfinished.join(known, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    sizes = unfinished.groupBy("leader", "component").count().groupBy("leader")
+    largest = staged(sizes.agg(F.expr("max(struct(count, component)).component AS largest")))
+    sided = staged(lookup(unfinished, largest, "leader", "id").withColumn("inside", F.expr("component = largest")))
+    strips = sided.groupBy("leader").agg(_strip_count("inside").alias("core"), _strip_count("NOT inside").alias("rest"))
+    sided = staged(lookup(sided, staged(strips.where("rest > 0")), "leader", "id", "inner"))
+    strip = f"IF(inside, rest + pmod({_DRAW}, core), pmod({_DRAW}, rest))"
+    return nearby.union(multiply(sided, strip, "0", "rest + IF(inside, 0, core) - 1"))
+
+
+def _multiply_strips(
+    places: DataFrame, strip: str, first: str, last: str, texts: DataFrame, words: int, bounds: _Bounds
+) -> DataFrame:
+    """Multiply each `strip` with those from `first` to `last`, all given as SQL. Only members' texts are shuffled."""
+    rows = sparse_lookup(texts, places, "id", "inner").withColumn("strip", F.expr(strip))
+    rows = rows.withColumn("facing", F.expr(f"explode(sequence({first}, {last}))"))
+    tile = "leader", F.least("strip", "facing").alias("low"), F.greatest("strip", "facing").alias("high")
+    rows = rows.select(*tile, "strip", "id", "text", "fingerprint", "copies", "leaders")
+    tiles = rows.groupBy("leader", "low", "high")
+    return staged(tiles.applyInArrow(lambda members: _multiply_tile(members, words, bounds), _TILE_LINKS))
 
 
 def _multiply_tile(tile: pa.Table, words: int, bounds: _Bounds) -> pa.Table:

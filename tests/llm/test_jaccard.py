@@ -50,6 +50,14 @@ def test_the_join_equals_all_pairs_when_columns_are_long_and_blocks_are_tiled(
     assert tuples(found) == all_pairs(texts, width, threshold)
 
 
+def test_dropping_needs_not_all_links_of_a_crowd_but_finds_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr("itinera.llm.jaccard.STRIP_ROWS", 12)
+    crowd = [edited(prose(300, 1), 1 + seed % 9, seed) for seed in range(130)]
+    texts = [*crowd, *(edited(text, 1, 1) for text in crowd[::3])]
+    expected = [(number,) for number, _, component, _ in all_pairs(texts, 5, "0.8") if number == component]
+    assert tuples(drop_near_duplicates(documents(spark, texts)).select("doc_id")) == expected and len(expected) > 5
+
+
 def test_the_threshold_is_inclusive_and_the_end_of_a_long_text_counts(spark):
     numbers = [" ".join(map(str, range(start, start + count))) for start, count in ((0, 100), (0, 90), (11, 89))]
     long = " ".join(f"w{n}" for n in range(200_000))
