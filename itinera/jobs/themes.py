@@ -195,9 +195,10 @@ def _model_tables(embedding: Embedding) -> _Outputs:
 
 
 def _phrase_tables(assigned: DataFrame, seed: int) -> _Outputs:
+    distinct = staged(profiles.without_repeats(assigned))
     return {
-        "first_phrases": lambda: profiles.first_phrases(assigned),
-        "sample_phrases": lambda: profiles.sample_phrases(assigned, seed=seed),
+        "first_phrases": lambda: profiles.first_phrases(distinct),
+        "sample_phrases": lambda: profiles.sample_phrases(distinct, seed=seed),
     }
 
 

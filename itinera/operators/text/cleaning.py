@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from itinera.functions import cells
 from itinera.functions.text import plain_words
 from itinera.operators.joins import Link, lookup, lookup_all
-from itinera.operators.sizing import fanned_out
+from itinera.operators.sizing import estimated_bytes, fanned_out
 from itinera.operators.travel.records import IS_URGENT
 
 # A stop list up to this long becomes a set inside the query plan; a longer one is joined.
@@ -60,9 +60,11 @@ def without_stopwords(documents: DataFrame, key: str, stopwords: DataFrame) -> D
 def with_lemmas(tokens: DataFrame, key: str, lexicon: Lexicon) -> DataFrame:
     """Add each token's `word_class`, and its `lemma` in that class or else the token itself."""
     by_letter = " ".join(f"WHEN '{letter}' THEN '{name}'" for letter, name in WORD_CLASSES.items())
-    classes = lexicon.tags.selectExpr("token", f"CASE left(tag, 1) {by_letter} END AS word_class")
-    classed = lookup_all(tokens, [Link(classes, ["token"])], [key, "word_no"]).fillna({"word_class": "noun"})
-    found = lookup_all(classed, [Link(lexicon.lemmas, ["token", "word_class"])], [key, "word_no"])
+    classes = lexicon.tags.selectExpr("token", f"CASE left(tag, 1) {by_letter} ELSE 'noun' END AS word_class")
+    untagged = lexicon.lemmas.where("word_class = 'noun'").join(classes, "token", "left_anti")
+    resolved = classes.join(lexicon.lemmas, ["token", "word_class"], "left").unionByName(untagged)
+    size = estimated_bytes(lexicon.tags) + estimated_bytes(lexicon.lemmas)
+    found = lookup_all(tokens, [Link(resolved, ["token"], size=size)], [key, "word_no"]).fillna({"word_class": "noun"})
     return found.selectExpr(*tokens.columns, "word_class", "coalesce(lemma, token) AS lemma")
 
 
