@@ -1,5 +1,6 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from itinera.operators.sizing import is_small
 
-# At most this many keys count as hot, and each is spread over at most this many shuffle keys.
+# Hot keys share about this many salts at most, each in proportion to its rows.
 MAX_SALTS = 1024
 
 # A key filter has at most this many 64-bit words, some 8 MB as a broadcast table, however many keys it holds.
@@ -56,10 +57,10 @@ def lookup_all(
     small = [is_small(link.table, link.size) for link in links]
     large = [link for link, fits in zip(links, small) if not fits]
     salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    hot_keys = _hot_keys(rows if keys is None else keys, large, 1 / salts) if spread else []
+    hot_keys = _hot_keys(rows if keys is None else keys, large, salts) if spread else []
     for link, hot in zip_longest(large, hot_keys):
         if spread:
-            rows = _salted_join(rows, link, hot, spread, salts)
+            rows = _salted_join(rows, link, hot, spread)
         else:
             rows = rows.join(link.table, list(link.key), link.how)
     for link, fits in zip(links, small):
@@ -99,19 +100,21 @@ def _key_hash(link: Link) -> str:
     return f"xxhash64({', '.join(f'`{name}`' for name in link.key)})"
 
 
-def _hot_keys(rows: DataFrame, links: Sequence[Link], share: float) -> Sequence[list[int]]:
-    """For each link, up to 1 / `share` key hashes, among them all that hold more than `share` of the rows."""
+def _hot_keys(rows: DataFrame, links: Sequence[Link], salts: int) -> list[dict[int, int]]:
+    """For each link, the hashes of the keys whose share of the rows earns them several of the `salts`, and how many."""
     if not links:
         return []
-    hashes = rows.selectExpr(*(f"{_key_hash(link)} AS key_{n}" for n, link in enumerate(links)))
-    return hashes.freqItems(hashes.columns, share).first()
+    sketches = (f"approx_top_k({_key_hash(link)}, {salts}, {2 * MAX_SALTS})" for link in links)
+    total, *tops = rows.selectExpr("count(*)", *sketches).first()
+    return [{key: math.ceil(n * salts / total) for key, n in top or () if n * salts > total} for top in tops]
 
 
-def _salted_join(rows: DataFrame, link: Link, hot: list[int], spread: Sequence[str], salts: int) -> DataFrame:
+def _salted_join(rows: DataFrame, link: Link, hot: dict[int, int], spread: Sequence[str]) -> DataFrame:
     for name in link.key:
         if rows.schema[name].dataType.simpleString() != link.table.schema[name].dataType.simpleString():
             raise TypeError(f"The key {name} must have the same type on both sides of a lookup")
-    width = F.expr(f"IF({_key_hash(link)} IN ({', '.join(f'{key}L' for key in hot)}), {salts}, 1)" if hot else "1")
+    widths = ", ".join(f"{key}L, {salts}" for key, salts in hot.items())
+    width = F.expr(f"coalesce(try_element_at(map({widths}), {_key_hash(link)}), 1)" if hot else "1")
     spread_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), width).cast("int"))
     copies = link.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1)))
     return spread_rows.join(copies, [*link.key, "_salt"], link.how).drop("_salt")
