@@ -1,0 +1,147 @@
+"""The costly steps of `itinera.llm.line_dedup` on Arrow batches, for clusters that run Python.
+
+The method is the same. Words are hashed by another function, so the near copies that are a matter of chance differ.
+"""
+
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from itinera.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, run_starts, run_sums
+from itinera.llm.documents import chunks
+from itinera.llm.line_dedup import LOOKAHEAD_WORDS, MAX_DISTANCE, Kernels, versions
+from itinera.llm.texts import ALPHANUMERIC, Texts, byte_class
+from itinera.operators.blocks import Columns
+from itinera.operators.components import connected_components
+
+# Buckets are counted in parts of about this many entries, and a task counts this many batches before it sends them.
+ENTRIES_PER_PART = 2**20
+BATCHES_AT_ONCE = 10
+
+# A line's distinct words are told apart by this many bits of their hashes, which leaves room for the line's number.
+_VOTER_BITS = 36
+_LINE_FEED, _WORD_CHARACTER = byte_class(rb"\n"), byte_class(rb"[0-9A-Za-z\xC0-\xFF]")
+
+
+def describe_lines(strings: pa.Array) -> tuple[np.ndarray, Columns]:
+    """For every line with a word: the number of its text, and its `line_no`, `line` hash, `length` and `simhash`."""
+    lowered = pa.array([(text or "").lower() for text in strings.to_pylist()], pa.large_string())
+    texts = Texts(pc.replace_substring_regex(lowered, r"[^\x00-\x7F\p{L}\p{M}\p{N}]", " "))
+    words, ends = texts.runs(ALPHANUMERIC), np.flatnonzero(texts.flags(_LINE_FEED))
+    counts = np.diff(np.searchsorted(words.starts, ends), prepend=0)
+    worded, hashes = np.flatnonzero(counts), words.hashes()
+    counts, owners = counts[worded], np.searchsorted(texts.offsets, ends[worded], "right") - 1
+    return owners, {
+        "line_no": (worded - np.searchsorted(ends, texts.offsets)[owners]).astype(np.int32),
+        "line": run_sums(mix(hashes + ranges(0, counts).view(np.uint64) * GOLDEN), offsets_of(counts)).view(np.int64),
+        "length": (run_sums(texts.flags(_WORD_CHARACTER), np.append(0, ends))[worded] + counts - 1).astype(np.int32),
+        "simhash": _simhashes(hashes, counts),
+    }
+
+
+def edit_distance(left: str, right: str) -> int:
+    """Levenshtein's distance by the bit-parallel method of Myers (1999), with a whole column in one integer."""
+    places, every = dict.fromkeys(left + right, 0), (1 << len(left)) - 1
+    for place, symbol in enumerate(left):
+        places[symbol] |= 1 << place
+    rises, falls = every, 0
+    for symbol in right:
+        level = (((places[symbol] & rises) + rises) ^ rises | places[symbol] | falls) & every
+        ups, downs = (falls | every ^ (level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (downs | every ^ (level | ups)) & every, ups & level
+    return len(right) + rises.bit_count() - falls.bit_count()
+
+
+def greedy_edits(left: str, right: str) -> int:
+    """The cost of one way to edit a line into another, word by word, which bounds the edit distance from above."""
+    xs, ys, i, j, cost = left.split(" "), right.split(" "), 0, 0, 0
+
+    def ahead(word: str, words: list[str]) -> int:
+        return words.index(word) if word in words else LOOKAHEAD_WORDS
+
+    while i < len(xs) and j < len(ys):
+        x, y, nearer = xs[i], ys[j], 0
+        if x != y:
+            nearer = ahead(y, xs[i : i + LOOKAHEAD_WORDS]) - ahead(x, ys[j : j + LOOKAHEAD_WORDS])
+            cost += len(x if nearer < 0 else y) + 1 if nearer else max(len(x), len(y))
+        i, j = i + (nearer <= 0), j + (nearer >= 0)
+    return cost + sum(len(word) + 1 for word in xs[i:] + ys[j:])
+
+
+def _simhashes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The majority of the distinct words of each line for each bit. Up to 255 votes at a time add up in byte lanes."""
+    ballots = np.sort(owners_of(counts).view(np.uint64) << _VOTER_BITS | hashes >> (64 - _VOTER_BITS))
+    ballots = ballots[run_starts(ballots)]
+    votes, opens = mix(ballots & (2**_VOTER_BITS - 1)), run_starts(ballots >> _VOTER_BITS)
+    firsts = np.flatnonzero(opens)
+    opens[::255] = True
+    pieces = np.flatnonzero(opens)
+    lanes = np.stack([np.add.reduceat(votes >> bit & 0x0101010101010101, pieces) for bit in range(8)], axis=1)
+    by_bit = lanes.view(np.uint8).reshape(-1, 8, 8).transpose(0, 2, 1).reshape(-1, 64)
+    ayes = np.add.reduceat(by_bit, np.searchsorted(pieces, firsts), dtype=np.int32)
+    majorities = 2 * ayes > np.diff(firsts, append=len(votes))[:, None]
+    return np.packbits(majorities, bitorder="little").view("<i8")
+
+
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for strings in chunks(batch["text"], 2**21):
+                owners, columns = describe_lines(strings)
+                places = {name: batch[name].take(done + owners) for name in ("doc_id", "version")}
+                yield pa.record_batch(places | columns)
+                done += len(strings)
+
+    schema = "doc_id bigint, version bigint, line_no int, line bigint, length int, simhash bigint"
+    return versions(docs).mapInArrow(hash_all, schema)
+
+
+def _shared_buckets(lines: DataFrame, keys: list[tuple[int, int]]) -> DataFrame:
+    """Tasks count their own lines first, and the counts travel in arrays rather than as a row each."""
+    masks, tags = np.array(keys).T
+    parts = lines.count() * len(keys) // ENTRIES_PER_PART + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, BATCHES_AT_ONCE):
+            hashes = pa.Table.from_batches(some)["simhash"].to_numpy()
+            buckets = (hashes[:, None] & masks ^ tags).ravel()
+            tallies = _tallied(buckets, np.ones(len(buckets), np.int64), np.repeat(hashes, len(keys)))
+            homes = (mix(tallies[:, 0].view(np.uint64)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+            order = np.argsort(homes, kind="stable")
+            firsts = np.flatnonzero(run_starts(homes[order]))
+            packs = [pack.tobytes() for pack in np.split(tallies[order], firsts)[1:]]
+            yield pa.record_batch({"part": homes[order[firsts]].astype(np.int64), "pack": pa.array(packs, pa.binary())})
+
+    def add_up(packs: pa.Table) -> pa.Table:
+        tallies = np.frombuffer(b"".join(packs["pack"].to_pylist()), np.int64).reshape(-1, 3)
+        buckets, sizes, apart = _tallied(*tallies.T).T
+        shared = (sizes > 2) | (sizes == 2) & (np.bitwise_count(apart.view(np.uint64)) <= MAX_DISTANCE)
+        return pa.table({"bucket": buckets[shared], "size": sizes[shared]})
+
+    packed = lines.select("simhash").mapInArrow(count, "part bigint, pack binary")
+    return packed.groupBy("part").applyInArrow(add_up, "bucket bigint, size bigint")
+
+
+def _tallied(buckets: np.ndarray, sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """One row per distinct bucket, with the sum of its sizes and the exclusive or of its hashes."""
+    order = np.argsort(buckets)
+    firsts = np.flatnonzero(run_starts(buckets[order]))
+    totals = np.add.reduceat(sizes[order], firsts), np.bitwise_xor.reduceat(hashes[order], firsts)
+    return np.stack([buckets[order[firsts]], *totals], axis=1)
+
+
+def _within_edits(left: str, right: str, edits: str) -> Column:
+    def compare(lefts: pa.Array, rights: pa.Array, limits: pa.Array) -> pa.Array:
+        rows = zip(lefts.to_pylist(), rights.to_pylist(), limits.to_pylist())
+        return pa.array([greedy_edits(a, b) <= most or edit_distance(a, b) <= most for a, b, most in rows], pa.bool_())
+
+    return F.arrow_udf(compare, "boolean")(left, right, edits)
+
+
+ARROW = Kernels(_hashed_lines, _shared_buckets, _within_edits, connected_components)

@@ -9,6 +9,7 @@ from itinera.llm.decontamination import find_contamination
 from itinera.llm.jaccard import similarity_groups
 from itinera.llm.licences import scan_licences
 from itinera.llm.line_dedup import drop_repeated_lines
+from itinera.llm.line_kernels import ARROW
 from itinera.llm.personal_data import CORE_RECOGNISERS, RECOGNISERS, find_personal_data
 from itinera.llm.pieces import encode_pieces
 from itinera.llm.quality import check_quality
@@ -93,7 +94,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many of its lines repeat earlier ones, exactly or nearly, and its text without them."""
-    return drop_repeated_lines(read_corpus_table(spark, folder)).select("doc_id", "n_removed", "text")
+    return drop_repeated_lines(read_corpus_table(spark, folder), kernels=ARROW).select("doc_id", "n_removed", "text")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

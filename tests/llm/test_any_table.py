@@ -1,5 +1,7 @@
 """What all operators promise about empty tables, nulls, repeated rows and other columns."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from itinera.llm.decontamination import find_contamination
 from itinera.llm.jaccard import similarity_groups
 from itinera.llm.licences import scan_licences
 from itinera.llm.line_dedup import drop_repeated_lines
+from itinera.llm.line_kernels import ARROW
 from itinera.llm.personal_data import find_personal_data
 from itinera.llm.pieces import encode_pieces
 from itinera.llm.quality import check_quality
@@ -42,7 +45,7 @@ OPERATORS = {
     "jaccard": (similarity_groups, "n_shingles component_id n_links", False),
     "licences": (scan_licences, "matches licences", True),
     "personal data": (find_personal_data, "spans redacted", True),
-    "lines": (drop_repeated_lines, "n_removed", True),
+    "lines": (partial(drop_repeated_lines, kernels=ARROW), "n_removed", True),
     "secrets": (lambda docs: find_secrets(docs, fit_character_model(labelled_samples(docs))), "spans redacted", True),
 }
 

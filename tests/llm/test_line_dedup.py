@@ -1,15 +1,16 @@
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import xxhash
 
-from itinera.llm import queries
+from itinera.llm import line_kernels, queries
 from itinera.llm.line_dedup import MAX_DISTANCE, block_masks, drop_repeated_lines, hashed_lines
-from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, prose, stored_rows, words
+from tests.llm.corpus import ODD_TEXTS, documents, edited, garbled, in_order, prose, stored_rows, words
 from tests.llm.graphs import smallest_reachable
 from tests.rows import tuples
 
@@ -23,6 +24,10 @@ def simhash(line: str) -> int:
     return sum(1 << bit for bit in range(64) if 2 * (votes >> bit & 1).sum() > len(votes))
 
 
+def arrow_simhash(line: str) -> int:
+    return int(line_kernels.describe_lines(pa.array([line]))[1]["simhash"][0]) % 2**64
+
+
 def edit_distance(left: str, right: str) -> int:
     symbols, steps = np.array(list(right)), np.arange(len(right) + 1)
     row = steps
@@ -32,10 +37,10 @@ def edit_distance(left: str, right: str) -> int:
     return int(row[-1])
 
 
-def plain_dedup(texts, similarity: str = "0.85") -> list[str | None]:
+def plain_dedup(texts, similarity: str = "0.85", hashed=simhash) -> list[str | None]:
     """Compares all pairs of distinct lines."""
     lines = list(dict.fromkeys(filter(None, (normalised(line) for text in texts for line in (text or "").split("\n")))))
-    hashes, masks = list(map(simhash, lines)), block_masks()
+    hashes, masks = list(map(hashed, lines)), block_masks()
 
     def linked(i: int, j: int) -> bool:
         apart, allowed = hashes[i] ^ hashes[j], (1 - Fraction(similarity)) * max(len(lines[i]), len(lines[j]))
@@ -65,7 +70,28 @@ def test_three_differing_bits_leave_some_blocks_whole(blocks):
     assert all(any(not mask & sum(1 << bit for bit in bits) for mask in masks) for bits in combinations(range(64), 3))
 
 
-def test_the_result_equals_comparing_all_pairs(spark, no_broadcast):
+def test_the_arrow_hash_is_the_majority_of_the_hashes_of_single_words():
+    texts = [*ODD_TEXTS, *(prose(count, count, 10**6) for count in (1, 2, 3, 40, 700)), "B a\n\n--\nb, A!\na b"]
+    split = [map(normalised, (text or "").split("\n")) for text in texts]
+    lines = [(n, at, plain) for n, parts in enumerate(split) for at, plain in enumerate(parts) if plain]
+    owners, found = line_kernels.describe_lines(pa.array(texts))
+    assert list(zip(owners, found["line_no"], found["length"])) == [(n, at, len(plain)) for n, at, plain in lines]
+    plains = [plain for _, _, plain in lines]
+    assert len(set(zip(found["line"], plains))) == len(set(plains)) == len(set(found["line"]))
+    for plain, whole in zip(plains, found["simhash"]):
+        votes = line_kernels.describe_lines(pa.array(set(plain.split())))[1]["simhash"]
+        assert [whole >> bit & 1 for bit in range(64)] == [(votes >> bit & 1).mean() > 0.5 for bit in range(64)]
+    assert len(line_kernels.describe_lines(pa.array([None, "!"]))[0]) == 0
+
+
+def test_the_bit_parallel_distance_is_exact_and_the_greedy_one_never_lower():
+    for left, right in pairwise(garbled(400, ["a", "b ", "é ", "ab "], 60)):
+        exact = edit_distance(left, right)
+        assert line_kernels.edit_distance(left, right) == exact <= line_kernels.greedy_edits(left, right)
+
+
+@pytest.mark.parametrize(("kernels", "hashed"), [(None, simhash), (line_kernels.ARROW, arrow_simhash)])
+def test_the_result_equals_comparing_all_pairs(spark, no_broadcast, kernels, hashed):
     rng, chain = random.Random(1), [prose(70, 1, 10**6)]
     for step in range(25):
         chain.append(edited(chain[-1], 1, step))
@@ -76,14 +102,20 @@ def test_the_result_equals_comparing_all_pairs(spark, no_broadcast):
     lines = [*chain, *crowd, *reordered, *(prose(12, seed) for seed in range(60)), *["", "---", "Share!", "share"] * 8]
     rng.shuffle(lines)
     texts = [*ODD_TEXTS, *("\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4))]
-    found, expected = in_order(drop_repeated_lines(documents(spark, texts), 0.95)), plain_dedup(texts, "0.95")
-    assert [row["text"] for row in found] == expected != plain_dedup(texts, "1")
+    found = in_order(drop_repeated_lines(documents(spark, texts), 0.95, kernels=kernels))
+    assert [row["text"] for row in found] == plain_dedup(texts, "0.95", hashed) != plain_dedup(texts, "1")
+
+
+def test_a_much_repeated_row_has_the_hash_of_a_single_one(spark):
+    repeated = spark.range(40_000).selectExpr("1L AS doc_id", "'one line again' AS text")
+    assert [row.simhash % 2**64 for row in hashed_lines(repeated).distinct().collect()] == [simhash("one line again")]
 
 
-def test_repeated_and_missing_ids(spark):
+@pytest.mark.parametrize("kernels", [None, line_kernels.ARROW])
+def test_repeated_and_missing_ids(spark, kernels):
     rows = [(None, "a\nb"), (1, "a\nA.\nb"), (1, "a\nA.\nb"), (2, "b\nc"), (2, "d\n\na\n"), (3, "b"), (4, None)]
     docs = documents(spark, [text for _, text in rows], [key for key, _ in rows])
-    assert tuples(drop_repeated_lines(docs)) == [
+    assert tuples(drop_repeated_lines(docs, kernels=kernels)) == [
         (None, "a\nb", 0), (1, "a\nb", 1), (1, "a\nb", 1), (2, "c", 1), (2, "d\n\n", 1), (3, "", 1), (4, None, 0)
     ]
 
@@ -91,4 +123,4 @@ def test_repeated_and_missing_ids(spark):
 def test_the_query_equals_comparing_all_pairs(spark, small_folder):
     texts = [doc["text"] for doc in stored_rows(small_folder)]
     found = in_order(queries.deduplicated_lines(spark, small_folder))
-    assert [row["text"] for row in found] == plain_dedup(texts) != texts
+    assert [row["text"] for row in found] == plain_dedup(texts, hashed=arrow_simhash) != texts
