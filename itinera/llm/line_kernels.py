@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from itinera.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, run_starts, run_sums
 from itinera.llm.documents import chunks
-from itinera.llm.line_dedup import LOOKAHEAD_WORDS, MAX_DISTANCE, Kernels, versions
+from itinera.llm.line_dedup import MAX_DISTANCE, Kernels, versions
 from itinera.llm.texts import ALPHANUMERIC, Texts, byte_class
 from itinera.operators.blocks import Columns
 from itinera.operators.components import connected_components
@@ -23,6 +23,9 @@ from itinera.operators.components import connected_components
 ENTRIES_PER_PART = 2**20
 BATCHES_AT_ONCE = 10
 
+# The greedy alignment looks this far for the other line's word.
+LOOKAHEAD_WORDS = 16
+
 # A line's distinct words are told apart by this many bits of their hashes, which leaves room for the line's number.
 _VOTER_BITS = 36
 _LINE_FEED, _WORD_CHARACTER = byte_class(rb"\n"), byte_class(rb"[0-9A-Za-z\xC0-\xFF]")
