@@ -9,7 +9,14 @@ import regex
 import xxhash
 
 from itinera.llm import line_kernels, queries
-from itinera.llm.line_dedup import MAX_DISTANCE, block_masks, drop_repeated_lines, hashed_lines
+from itinera.llm.line_dedup import (
+    MAX_DISTANCE,
+    anchored_edits,
+    block_masks,
+    drop_repeated_lines,
+    hashed_lines,
+    without_common_ends,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, edited, garbled, in_order, prose, stored_rows, words
 from tests.llm.graphs import smallest_reachable
 from tests.rows import tuples
@@ -64,6 +71,24 @@ def test_hashes_equal_a_plain_vote_for_lines_of_any_length(spark):
     assert [row["length"] for row in found] == [len(normalised(text)) for text in texts]
 
 
+def test_hashes_are_right_around_the_counters_capacity_and_for_any_punctuation(spark):
+    counted = [" ".join(map(str, range(count))) for count in (32, 33, 126, 127, 128, 129, 254, 255)]
+    texts = [*counted, *garbled(400, ["a", "B", "É", "½", "汉", "😀", " ", ". ", ", ", ".", "_", "×", "\r", "\x85"], 8)]
+    plains = list(filter(None, map(normalised, texts)))
+    found = in_order(hashed_lines(documents(spark, texts)))
+    assert [(row["simhash"] % 2**64, row["length"]) for row in found] == [(simhash(x), len(x)) for x in plains]
+    assert len({row["line"] for row in found}) == len(set(plains))
+
+
+def test_common_ends_leave_the_distance_as_it_is_and_anchors_never_understate_it(spark):
+    pairs = [("", ""), ("", "a"), ("aaa", "aaaaa"), ("same", "same"), ("la " * 90 + "x", "x" + "la " * 80)]
+    pairs += pairwise(garbled(150, ["a", "b ", "é ", "😀"], 60))
+    pairs += [(prose(80, seed), edited(prose(80, seed), seed % 9, seed)) for seed in range(40)]
+    measures = without_common_ends("a", "b", "levenshtein(x, y)"), anchored_edits("a", "b")
+    rows = spark.createDataFrame(pairs, "a string, b string").selectExpr("*", *measures)
+    assert all(exact == edit_distance(a, b) <= bound for a, b, exact, bound in rows.collect())
+
+
 @pytest.mark.parametrize("blocks", [4, 5, 6])
 def test_three_differing_bits_leave_some_blocks_whole(blocks):
     masks = block_masks(blocks, blocks - 3)
