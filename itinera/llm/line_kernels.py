@@ -1,6 +1,6 @@
 """The costly steps of `itinera.llm.line_dedup` on Arrow batches, for clusters that run Python.
 
-The method is the same. Words are hashed by another function, so the near copies that are a matter of chance differ.
+The method and the result are the same, although words are hashed by another function.
 """
 
 from collections.abc import Iterator

@@ -10,13 +10,14 @@ import xxhash
 
 from itinera.llm import line_kernels, queries
 from itinera.llm.line_dedup import (
-    MAX_DISTANCE,
     anchored_edits,
     block_masks,
     drop_repeated_lines,
     hashed_lines,
     without_common_ends,
 )
+from itinera.llm.line_segments import segment_candidates
+from itinera.sources.scratch import staged
 from tests.llm.corpus import ODD_TEXTS, documents, edited, garbled, in_order, prose, stored_rows, words
 from tests.llm.graphs import smallest_reachable
 from tests.rows import tuples
@@ -31,10 +32,6 @@ def simhash(line: str) -> int:
     return sum(1 << bit for bit in range(64) if 2 * (votes >> bit & 1).sum() > len(votes))
 
 
-def arrow_simhash(line: str) -> int:
-    return int(line_kernels.describe_lines(pa.array([line]))[1]["simhash"][0]) % 2**64
-
-
 def edit_distance(left: str, right: str) -> int:
     symbols, steps = np.array(list(right)), np.arange(len(right) + 1)
     row = steps
@@ -44,18 +41,23 @@ def edit_distance(left: str, right: str) -> int:
     return int(row[-1])
 
 
-def plain_dedup(texts, similarity: str = "0.85", hashed=simhash) -> list[str | None]:
-    """Compares all pairs of distinct lines."""
-    lines = list(dict.fromkeys(filter(None, (normalised(line) for text in texts for line in (text or "").split("\n")))))
-    hashes, masks = list(map(hashed, lines)), block_masks()
+def similar_pairs(lines: list[str], similarity: str) -> list[tuple[int, int]]:
+    """By edit distance alone. An edit spoils at most three trigrams, which spares most pairs the full measure."""
+    allowed = [int((1 - Fraction(similarity)) * len(line)) for line in lines]
+    trigrams = [{line[at : at + 3] for at in range(len(line) - 2)} for line in lines]
 
     def linked(i: int, j: int) -> bool:
-        apart, allowed = hashes[i] ^ hashes[j], (1 - Fraction(similarity)) * max(len(lines[i]), len(lines[j]))
-        return not all(apart & mask for mask in masks) and edit_distance(lines[i], lines[j]) <= allowed
+        most = max(allowed[i], allowed[j])
+        possible = abs(len(lines[i]) - len(lines[j])) <= most and len(trigrams[i] - trigrams[j]) <= 3 * most
+        return possible and line_kernels.edit_distance(lines[i], lines[j]) <= most
+
+    return [pair for pair in combinations(range(len(lines)), 2) if linked(*pair)]
+
 
-    pairs = combinations(range(len(lines)), 2)
-    near = ((i, j) for i, j in pairs if (hashes[i] ^ hashes[j]).bit_count() <= MAX_DISTANCE)
-    group_of, seen = dict(zip(lines, smallest_reachable(len(lines), [pair for pair in near if linked(*pair)]))), set()
+def plain_dedup(texts, similarity: str = "0.85") -> list[str | None]:
+    """Compares all pairs of distinct lines."""
+    lines = list(dict.fromkeys(filter(None, (normalised(line) for text in texts for line in (text or "").split("\n")))))
+    group_of, seen = dict(zip(lines, smallest_reachable(len(lines), similar_pairs(lines, similarity)))), set()
 
     def stays(line: str) -> bool:
         group = group_of.get(normalised(line))
@@ -115,8 +117,8 @@ def test_the_bit_parallel_distance_is_exact_and_the_greedy_one_never_lower():
         assert line_kernels.edit_distance(left, right) == exact <= line_kernels.greedy_edits(left, right)
 
 
-@pytest.mark.parametrize(("kernels", "hashed"), [(None, simhash), (line_kernels.ARROW, arrow_simhash)])
-def test_the_result_equals_comparing_all_pairs(spark, no_broadcast, kernels, hashed):
+@pytest.mark.parametrize("kernels", [None, line_kernels.ARROW])
+def test_the_result_equals_comparing_all_pairs(spark, no_broadcast, kernels):
     rng, chain = random.Random(1), [prose(70, 1, 10**6)]
     for step in range(25):
         chain.append(edited(chain[-1], 1, step))
@@ -128,7 +130,37 @@ def test_the_result_equals_comparing_all_pairs(spark, no_broadcast, kernels, has
     rng.shuffle(lines)
     texts = [*ODD_TEXTS, *("\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4))]
     found = in_order(drop_repeated_lines(documents(spark, texts), 0.95, kernels=kernels))
-    assert [row["text"] for row in found] == plain_dedup(texts, "0.95", hashed) != plain_dedup(texts, "1")
+    assert [row["text"] for row in found] == plain_dedup(texts, "0.95") != plain_dedup(texts, "1")
+
+
+@pytest.mark.parametrize("kernels", [None, line_kernels.ARROW])
+def test_near_copies_of_any_length_are_found_up_to_the_last_allowed_edit(spark, kernels):
+    # The lines and their evenly spread typos are made up for the test.
+    texts = []
+    for seed, count in enumerate([3, 5, 12, 30, 50, 110, 400] * 6):
+        line = prose(count, seed, 10**6)
+        letters, typos = list(line), len(line) * 15 // 100 + seed % 2
+        for at in (n * len(line) // typos for n in range(typos)):
+            letters[at] = ["", "é", letters[at] + "𝔲"][seed % 3]
+        texts += [line, "".join(letters), edited(line, 1, seed)]
+    found = in_order(drop_repeated_lines(documents(spark, texts), kernels=kernels))
+    assert [row["text"] for row in found] == plain_dedup(texts)
+    assert {row["n_removed"] for row in found[1::3]} == {0, 1}
+
+
+@pytest.mark.parametrize("similarity", ["0.4", "0.85"])
+def test_segments_lose_no_pair_when_sought_in_many_passes(spark, monkeypatch, similarity):
+    monkeypatch.setattr("itinera.llm.line_segments.SEGMENTS_PER_PASS", 700)
+    # Made-up strings, cut or shifted at either end so that their segments move as far as they can.
+    rng = random.Random(1)
+    stems = ["".join(rng.choices("abcdé𝔲", k=length)) for length in [*range(2, 70, 3), *[20] * 25]]
+    cuts = [(stem, int((1 - Fraction(similarity)) * len(stem))) for stem in stems]
+    forms = [(x, x[n:], x[: len(x) - n], x[n // 2 :] + "z" * (n // 2), "z" * n + x, x + "z" * n) for x, n in cuts]
+    lines = sorted({line for some in forms for line in some})
+    rows = [(n, line, len(line), n) for n, line in enumerate(lines)]
+    texts = staged(spark.createDataFrame(rows, "line bigint, plain string, length int, component bigint"))
+    found = segment_candidates(texts, 1 - Fraction(similarity)).select("line", "other").collect()
+    assert {tuple(sorted(pair)) for pair in found} >= set(similar_pairs(lines, similarity)) != set()
 
 
 def test_a_much_repeated_row_has_the_hash_of_a_single_one(spark):
@@ -148,4 +180,4 @@ def test_repeated_and_missing_ids(spark, kernels):
 def test_the_query_equals_comparing_all_pairs(spark, small_folder):
     texts = [doc["text"] for doc in stored_rows(small_folder)]
     found = in_order(queries.deduplicated_lines(spark, small_folder))
-    assert [row["text"] for row in found] == plain_dedup(texts, hashed=arrow_simhash) != texts
+    assert [row["text"] for row in found] == plain_dedup(texts) != texts
