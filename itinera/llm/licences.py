@@ -1,11 +1,12 @@
 """Recognising licences by the Dice coefficient between sets of word bigrams: 2 |A & B| / (|A| + |B|).
 
 Case, punctuation, comment marks, line wrapping and the spelling of "licence" do not count. A notice is seldom all of a
-document, so the whole text, each line, each sentence and each run of lines that sound like a licence are compared.
-Sets of very different sizes cannot be similar, so a passage meets only the templates within its size bounds.
+document, so every range of words that begins and ends with a bigram of the templates is compared, whatever its line and
+sentence breaks. Only ranges with too many bigrams, or too few known ones, to resemble any template are passed over.
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,11 @@ from itinera.llm.arrays import (
     ranges,
     records,
     run_starts,
-    run_sums,
     window_hashes,
 )
 from itinera.llm.documents import with_results
 from itinera.llm.licence_templates import TEMPLATES
-from itinera.llm.texts import ALPHANUMERIC, Texts, byte_class
+from itinera.llm.texts import ALPHANUMERIC, Texts
 from itinera.operators.blocks import Columns, grouped_lists
 
 MIN_DICE = 0.8
@@ -36,8 +36,6 @@ MIN_DICE = 0.8
 MAX_TEMPLATE_CHARACTERS = 2**25
 POSTINGS_AT_ONCE = 2**20
 
-_LINE_FEED, _STOP, _SPACE = byte_class(rb"\n"), byte_class(rb"[.!?]"), byte_class(rb" ")
-
 
 class _Bigrams:
     """The normalised words of a batch, and the hash of the bigram that begins at each word but the last."""
@@ -53,11 +51,13 @@ class _Bigrams:
         counts = np.maximum(ends - firsts - 1, 0)
         return as_sets(self.hashes[ranges(firsts, counts)], offsets_of(counts))
 
-    def cut_at(self, marks: np.ndarray) -> np.ndarray:
-        """The ranges of words between the marked bytes, as a row of firsts and a row of ends."""
-        cuts = np.append(0, np.searchsorted(self.words.starts, np.flatnonzero(marks)))
-        cuts = cuts[run_starts(cuts)]
-        return np.stack([cuts[:-1], cuts[1:]])
+    def recurrences(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each bigram last stood, or -1, and where it stands next, or the number of bigrams."""
+        order = np.argsort(self.hashes, kind="stable")
+        again = np.flatnonzero(~run_starts(self.hashes[order]))
+        previous, following = np.full(len(order), -1), np.full(len(order), len(order))
+        previous[order[again]], following[order[again - 1]] = order[again - 1], order[again]
+        return previous, following
 
 
 class LicenceIndex:
@@ -84,58 +84,79 @@ class LicenceIndex:
         """For each text its matches in order of position. Of overlapping ones, that with most shared bigrams stays."""
         bigrams = _Bigrams(strings)
         words = bigrams.words
-        firsts, ends = self._passages(bigrams)
-        hashes, offsets = bigrams.sets(firsts, ends)
-        found = np.concatenate([np.empty((3, 0), np.int64), *self._overlaps(hashes, offsets)], axis=1)
-        passages, templates, shared = found
-        dice = 2 * shared / (np.diff(offsets)[passages] + self.sizes[templates])
-        by_passage = np.lexsort([templates, -dice, passages])
-        best = by_passage[run_starts(passages[by_passage])]
-        firsts, ends, taken, chosen = firsts[passages], ends[passages], np.zeros(len(words), bool), []
-        for match in best[np.lexsort([-dice[best], -shared[best]])]:
-            if not taken[firsts[match] : ends[match]].any():
-                taken[firsts[match] : ends[match]] = True
-                chosen.append(match)
-        chosen = np.array(sorted(chosen, key=firsts.__getitem__), np.int64)
-        owners = words.owners[firsts[chosen]]
+        taken, chosen = np.zeros(len(words), bool), []
+        for owner, passages in groupby(self._passages(bigrams), lambda passage: words.owners[passage[0, 0]]):
+            found = np.concatenate([self._similar(*passage) for passage in passages], axis=1)
+            firsts, _, templates, shared, totals = found
+            for first, end, *match in found[:, np.lexsort([firsts, templates, totals, -shared])].T.tolist():
+                if not taken[first:end].any():
+                    # Bigrams that a passage repeats at its edges leave its set as it is, and belong to it.
+                    held, (low, high) = bigrams.hashes[first : end - 1], words.offsets[owner : owner + 2]
+                    while first > low and not taken[first - 1] and bigrams.hashes[first - 1] in held:
+                        first -= 1
+                    while end < high and not taken[end] and bigrams.hashes[end - 1] in held:
+                        end += 1
+                    taken[first:end] = True
+                    chosen.append((first, end, *match))
+        firsts, ends, templates, shared, totals = np.array(sorted(chosen), np.int64).reshape(-1, 5).T
+        owners = words.owners[firsts]
         matches = {
-            "licence": self.licences.take(templates[chosen]),
-            "dice": dice[chosen],
-            "start": bigrams.texts.code_points(owners, words.starts[firsts[chosen]]),
-            "end": bigrams.texts.code_points(owners, words.ends[ends[chosen] - 1]),
+            "licence": self.licences.take(templates),
+            "dice": 2 * shared / totals,
+            "start": bigrams.texts.code_points(owners, words.starts[firsts]),
+            "end": bigrams.texts.code_points(owners, words.ends[ends - 1]),
         }
         return {"matches": grouped_lists(owners, records(matches), len(strings))}
 
-    def _passages(self, bigrams: _Bigrams) -> np.ndarray:
-        """The distinct ranges of words to compare, less those with too few bigrams of any template."""
-        known = np.zeros(len(bigrams.words), bool)
-        known[self.known.find(bigrams.hashes)[0]] = True
-        known_before, offsets, flags = offsets_of(known), bigrams.words.offsets, bigrams.texts.flags
-        lines = bigrams.cut_at(flags(_LINE_FEED))
-        sentences = bigrams.cut_at(flags(_LINE_FEED)[:-1] | flags(_STOP)[:-1] & flags(_SPACE)[1:])
-        familiar = np.flatnonzero(2 * (known_before[lines[1] - 1] - known_before[lines[0]]) >= lines[1] - lines[0] - 1)
-        opens = run_starts(familiar - np.arange(len(familiar)), bigrams.words.owners[lines[0, familiar]])
-        runs = np.stack([lines[0, familiar[opens]], lines[1, familiar[np.roll(opens, -1)]]])
-        passages = np.concatenate([np.stack([offsets[:-1], offsets[1:]]), lines, sentences, runs], axis=1)
-        passages = passages[:, passages[1] > passages[0]]
-        least = max(self.min_ratio * self.sizes[:1].sum(), 1)
-        return np.unique(passages[:, known_before[passages[1] - 1] - known_before[passages[0]] >= least], axis=1)
-
-    def _overlaps(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-        """Rows of passages, templates and numbers of shared bigrams, for the pairs that are similar enough."""
-        sizes = np.diff(offsets)
-        smallest = np.searchsorted(self.sizes, sizes * self.min_ratio)
-        beyond = np.searchsorted(self.sizes, sizes / self.min_ratio, "right")
-        positions, bigrams = self.known.find(hashes)
-        passages, firsts = owners_of(sizes)[positions], np.searchsorted(positions, offsets)
-        starts = np.searchsorted(self.postings, (bigrams << 32) + smallest[passages])
-        counts = np.searchsorted(self.postings, (bigrams << 32) + beyond[passages]) - starts
-        for group in bounded_slices(run_sums(counts, firsts), POSTINGS_AT_ONCE):
-            part = slice(firsts[group.start], firsts[group.stop])
-            met = self.postings[ranges(starts[part], counts[part])] % 2**32
-            pairs, shared = np.unique((np.repeat(passages[part], counts[part]) << 32) + met, return_counts=True)
-            left, right = np.divmod(pairs, 2**32)
-            yield np.stack([left, right, shared])[:, 2 * shared / (sizes[left] + self.sizes[right]) >= self.min_dice]
+    def _passages(self, bigrams: _Bigrams) -> Iterator[np.ndarray]:
+        """For each start of a possible match, in order: the places of the distinct known bigrams from there on, which
+        they are, and the size of the passage's set up to each.
+
+        A passage stops before its first bigram comes again, because the next start then has the same set.
+        """
+        starts, members = self.known.find(bigrams.hashes)
+        if not len(starts):
+            return
+        known, words = np.full(len(bigrams.hashes), -1), bigrams.words
+        known[starts] = members
+        previous, following = bigrams.recurrences()
+        room = np.minimum(following[starts], words.offsets[words.owners[starts] + 1] - 1) - starts
+        least, most = self.min_ratio * self.sizes[0], int(self.sizes[-1] / self.min_ratio)
+
+        def scan(starts: np.ndarray, room: np.ndarray, reach: int) -> Iterator[np.ndarray]:
+            for group in bounded_slices(np.minimum(room, reach), POSTINGS_AT_ONCE):
+                firsts, lengths = starts[group], np.minimum(room[group], reach)
+                places, owners, offsets = ranges(firsts, lengths), owners_of(lengths), offsets_of(lengths)
+                fresh = previous[places] < firsts[owners]
+                hit = fresh & (known[places] >= 0)
+                sizes, hits = (sums[1:] - sums[offsets[owners]] for sums in map(offsets_of, (fresh, hit)))
+                possible = hit & (sizes <= most) & (hits >= np.maximum(self.min_ratio * sizes, least))
+                # Repetitive text may not have filled its set yet, and is read further.
+                unfinished = (lengths < room[group]) & (sizes[offsets[1:] - 1] < most)
+                for n in np.union1d(owners[possible], np.flatnonzero(unfinished)).tolist():
+                    if unfinished[n]:
+                        yield from scan(firsts[n : n + 1], room[group][n : n + 1], 4 * reach)
+                    else:
+                        own = slice(offsets[n], offsets[n + 1])
+                        at = own.start + np.flatnonzero(hit[own][: np.flatnonzero(possible[own])[-1] + 1])
+                        yield np.stack([places[at], known[places[at]], sizes[at]])
+
+        yield from scan(starts[room > 0], room[room > 0], 2 * most)
+
+    def _similar(self, places: np.ndarray, members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Rows of firsts, ends, best templates, shared bigrams and summed sizes, for the matches from one start.
+
+        A passage whose first or last bigram is not in its template is left out, since a shorter one is more similar.
+        """
+        starts, ends = np.searchsorted(self.postings, [members << 32, (members + 1) << 32])
+        templates, columns = np.unique(self.postings[ranges(starts, ends - starts)] % 2**32, return_inverse=True)
+        holds = np.zeros((len(places), len(templates)), bool)
+        holds[owners_of(ends - starts), columns] = True
+        shared, totals = holds.cumsum(axis=0), sizes[:, None] + self.sizes[templates]
+        rows, best = np.arange(len(places)), (shared / totals).argmax(axis=1)
+        shared, totals = shared[rows, best], totals[rows, best]
+        found = np.stack([np.full(len(places), places[0]), places + 2, templates[best], shared, totals])
+        return found[:, (2 * shared / totals >= self.min_dice) & holds[0, best] & holds[rows, best]]
 
 
 def scan_licences(

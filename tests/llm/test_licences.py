@@ -1,6 +1,6 @@
 import random
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
@@ -13,9 +13,28 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, prose, stor
 LONGEST = dict(sorted(TEMPLATES, key=lambda template: len(template[1])))
 
 
-def dice(left: str, right: str) -> float:
-    a, b = (set(pairwise(text.split())) for text in (left, right))
-    return 2 * len(a & b) / max(len(a) + len(b), 1)
+def plain_matches(text: str, templates: list[tuple[str, str]], least: float) -> list[tuple[str, float]]:
+    """Compares every range of words with every template."""
+    sets = sorted(((name, set(pairwise(wording.split()))) for name, wording in templates), key=lambda t: (len(t[1]), t))
+    words, found, chosen = text.split(), [], []
+    for first, last in combinations(range(len(words)), 2):
+        pairs = list(pairwise(words[first : last + 1]))
+        own = set(pairs)
+        scores = [2 * len(own & held) / (len(own) + len(held)) for _, held in sets]
+        best = scores.index(max(scores))
+        name, held = sets[best]
+        if scores[best] >= least and all(edge in held and pairs.count(edge) == 1 for edge in (pairs[0], pairs[-1])):
+            found.append((-len(own & held), -scores[best], best, first, last, name))
+    for _, score, _, first, last, name in sorted(found):
+        if all(last < low or high < first for low, high, *_ in chosen):
+            own, free = set(pairwise(words[first : last + 1])), set(range(len(words)))
+            free -= {at for low, high, *_ in chosen for at in range(low, high + 1)}
+            while first - 1 in free and (words[first - 1], words[first]) in own:
+                first -= 1
+            while last + 1 in free and (words[last], words[last + 1]) in own:
+                last += 1
+            chosen.append((first, last, name, -score))
+    return [match[2:] for match in sorted(chosen)]
 
 
 @pytest.mark.parametrize("least", [0.3, 0.8, 1.0])
@@ -24,8 +43,8 @@ def test_size_bounds_lose_no_match(monkeypatch, least):
     rng, templates = random.Random(1), [(f"L{n}", prose(1 + 2 * n, n, 40)) for n in range(40)]
     texts = [edited(f"{rng.choice(templates)[1]} {prose(n % 5, n, 40)}".strip(), n % 2, n) for n in range(500)]
     found = LicenceIndex(templates, least).matches(pa.array(texts))["matches"].to_pylist()
-    best = [max(dice(text, wording) for _, wording in templates) for text in texts]
-    assert [[match["dice"] for match in matches] for matches in found] == [[top] * (top >= least) for top in best]
+    expected = [plain_matches(text, templates, least) for text in texts]
+    assert [[(match["licence"], match["dice"]) for match in matches] for matches in found] == expected
     assert any(found) and not all(found)
 
 
@@ -47,6 +66,23 @@ def test_licences_are_found_in_comments_sentences_and_at_the_end_of_long_texts(s
     assert found[3]["text"][match["start"] : match["end"]] == "All rights reserved"
 
 
+def test_every_template_is_found_whole_within_a_longer_sentence():
+    texts = [f"{prose(150, 1)} {' '.join(text.split()).rstrip('.')} {prose(150, 2)}" for _, text in TEMPLATES]
+    index = LicenceIndex(TEMPLATES, 0.8)
+    for (licence, _), text, matches in zip(TEMPLATES, texts, index.matches(pa.array(texts))["matches"].to_pylist()):
+        end = len(text.removesuffix(prose(150, 2)).rstrip(" /"))
+        assert matches == [{"licence": licence, "dice": 1.0, "start": len(prose(150, 1)) + 1, "end": end}]
+    found = index.matches(pa.array(["This project is licensed under the MIT License.", "All rights", "reserved"]))
+    assert found["matches"].to_pylist() == [[{"licence": "MIT", "dice": 1.0, "start": 16, "end": 46}], [], []]
+
+
+def test_a_licence_is_followed_across_a_long_run_of_one_word():
+    # The interruption is made up for the test.
+    text = LONGEST["MIT"].strip().replace("The above", "la " * 5000 + "The above")
+    [[match]] = LicenceIndex(TEMPLATES, 0.8).matches(pa.array([f"{text} {prose(300, 1)}"]))["matches"].to_pylist()
+    assert (match["licence"], match["start"], match["end"]) == ("MIT", 0, len(text) - 1)
+
+
 def test_ties_go_to_the_first_identifier_and_useless_templates_match_nothing():
     templates = [("B", "use it freely"), ("A", "Use it, freely."), ("C", "use"), ("D", None), (None, "use it")]
     found = LicenceIndex(templates, 0.8).matches(pa.array(["use it freely", "use"]))["matches"].to_pylist()
