@@ -1,10 +1,11 @@
-"""Each operator with its production settings, on a folder with `documents`, `labels` and `benchmark` as Parquet."""
+"""Each operator with its production settings, on a folder of Parquet tables such as `documents` and `labels`."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from itinera.llm.collocations import find_collocations
 from itinera.llm.decontamination import find_contamination
 from itinera.llm.jaccard import similarity_groups
 from itinera.llm.licences import scan_licences
@@ -16,6 +17,7 @@ from itinera.llm.quality import check_quality
 from itinera.llm.secrets import PATTERNS, find_secrets, fit_character_model, labelled_samples
 from itinera.llm.token_store import TokenStore, write_token_store
 from itinera.llm.tokens import tokenizer_file
+from itinera.llm.top_k_search import quantised, top_inner_products
 from itinera.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from itinera.sources.scratch import new_folder
 
@@ -104,6 +106,17 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return _span_report(found, [*PATTERNS, "random"], len(PATTERNS), order=("start", "rank"))
 
 
+def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding whose id is divisible by 50, the five others with the highest inner product in 256ths."""
+    vectors = quantised(read_corpus_table(spark, folder, "embeddings"), scale=256)
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, the 2000 phrases of two to five words that hold together best, with the counts behind the score."""
+    return find_collocations(read_corpus_table(spark, folder))
+
+
 def _span_report(found: DataFrame, kinds: Sequence[str], base_kinds: int, order: Sequence[str]) -> DataFrame:
     """Spans as `kind:start:end`, in an `order` of their start and their kind's rank. The first kinds are counted."""
 

@@ -45,3 +45,41 @@ SELECT doc_id,
     min(other) AS component_id,
     (SELECT count(*) FROM links WHERE links.doc_id = reach.doc_id) AS n_links
 FROM reach GROUP BY doc_id"""
+
+BEST_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON c.vec_id <> q.vec_id WHERE q.vec_id % 50 = 0)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank, vec_id, score
+FROM scores QUALIFY rank <= 5"""
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(string_split_regex(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')),
+        '[^\x20\x09]+') AS words
+    FROM documents),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+counts AS MATERIALIZED (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f FROM (
+        SELECT lang, unnest([array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
+            AS phrase
+        FROM pieces, range(1, 6) sizes(size))
+    GROUP BY lang, phrase HAVING f >= 100),
+cuts AS (
+    SELECT c.lang, c.phrase, c.f AS a, head.f AS l, tail.f AS r, n,
+        (1000::HUGEINT * c.f * n // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) c JOIN totals USING (lang)
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[: k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1 :]
+    WHERE NOT EXISTS (
+        SELECT 1 FROM counts longer
+        WHERE longer.lang = c.lang AND len(longer.words) > len(c.words) AND longer.f >= c.f
+            AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' '))
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM cuts QUALIFY rank <= 2000"""

@@ -6,6 +6,8 @@ from tests.comparison import assert_matches_sql
 QUERIES = [
     (queries.quality_verdicts, queries_sql.QUALITY_VERDICTS_SQL),
     (queries.near_duplicate_groups, queries_sql.NEAR_DUPLICATE_GROUPS_SQL),
+    (queries.best_inner_products, queries_sql.BEST_INNER_PRODUCTS_SQL),
+    (queries.phrase_collocations, queries_sql.PHRASE_COLLOCATIONS_SQL),
 ]
 
 
