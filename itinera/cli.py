@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from itinera.jobs import maintenance, mining, themes, tuning
+from itinera.jobs.catalog import DATABASE, create_database, object_totals
 from itinera.jobs.export import export_tables
 from itinera.jobs.load import FINDINGS_TABLE, load_extracts, table_totals
 from itinera.jobs.merge import after_stored_rows, merge_into
@@ -17,12 +18,14 @@ from itinera.operators.text.cleaning import Lexicon
 from itinera.operators.text.stopwords import default_stop_lists
 from itinera.operators.text.tfidf import documents_of
 from itinera.operators.travel import views
-from itinera.operators.travel.tables import TravelTables
+from itinera.operators.travel.arrangement import Arrangement
+from itinera.operators.travel.tables import StoredTables
 from itinera.operators.vectors.dbscan import MIN_NEIGHBOURS, RADIUS
 from itinera.session import build_session, side_by_side
 from itinera.sources.csv_files import read_corpus, read_extract_csv
 from itinera.sources.folder import files_digest
 from itinera.sources.jdbc import Database
+from itinera.sources.partitioning import RANGE_SIZE
 from itinera.sources.warehouse import Warehouse
 
 _LOAD_ORDER = (PAYMENT, TICKET, LEG, TRIP)
@@ -38,6 +41,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the four extracts into ten linked tables; run again to carry on after a stop."""
     reads = [partial(_extract, spark, options, layout) for layout in _LOAD_ORDER]
     warehouse, extracts = Warehouse(spark, options.target), dict(zip(_LOAD_ORDER, side_by_side(spark, reads)))
+    Arrangement(options.range_size, options.buckets, options.serial_ids).settled_in(warehouse)
     if options.write_rules:
         maintenance.enable_write_rules(warehouse)
     label = files_digest(spark, [options.payments, options.tickets, options.legs, options.trips])
@@ -63,7 +67,7 @@ def _delete(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Delete the trips that a Parquet table names in id_processo, with their tickets, legs and payments."""
     warehouse = Warehouse(spark, options.warehouse)
     maintenance.delete_trips(warehouse, spark.read.parquet(options.requests))
-    return table_totals(TravelTables(warehouse.snapshot().read))
+    return table_totals(StoredTables(warehouse.snapshot()))
 
 
 def _fees(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -73,15 +77,21 @@ def _fees(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return warehouse.read("passagem").selectExpr("count(*) AS tickets", "sum(taxa_servico) AS total_fees")
 
 
+def _catalog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Name the ten tables, the detail views and the payment routine in the catalog, where they follow every change."""
+    create_database(Warehouse(spark, options.warehouse), options.database)
+    return object_totals(spark, options.database)
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish the five standard reports on the loaded tables."""
     warehouse = Warehouse(spark, options.warehouse)
-    return publish_reports(TravelTables(warehouse.snapshot().read), warehouse, classic=not options.corrected)
+    return publish_reports(StoredTables(warehouse.snapshot()), warehouse, classic=not options.corrected)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Deliver the ten tables to a relational database under their rules, and list the keys that have orphans."""
-    tables = TravelTables(Warehouse(spark, options.warehouse).snapshot().read)
+    tables = StoredTables(Warehouse(spark, options.warehouse).snapshot())
     return export_tables(tables, Database(spark, options.url))
 
 
@@ -119,7 +129,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a Spark SQL query over the stored tables, the two trip detail views and the payment lookup."""
     stored = Warehouse(spark, options.warehouse).snapshot()
     stored.register_views()
-    tables = TravelTables(stored.read)
+    tables = StoredTables(stored)
     routines = {
         views.CLASSIC_DETAILS_VIEW: partial(views.register_trip_details, classic=True),
         views.DETAILS_VIEW: views.register_trip_details,
@@ -161,7 +171,10 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load, *(f"{layout.kind}s" for layout in _LOAD_ORDER), "target")
     load.add_argument("--serial-ids", action="store_true", help="number rows 1 to n, at the cost of a sort per table")
     load.add_argument("--write-rules", action="store_true", help="zero negative amounts and null unknown places")
+    load.add_argument("--range-size", type=int, default=RANGE_SIZE, help="the most trips in a partition")
+    load.add_argument("--buckets", type=int, default=0, help="bucket each partition by trip, for SQL by name")
 
+    command(_catalog, "warehouse").add_argument("--database", default=DATABASE)
     command(_report, "warehouse").add_argument("--corrected", action="store_true", help="drop the classic counting")
     command(_export, "warehouse", "url")
     command(_sql, "warehouse", "query")

@@ -1,34 +1,36 @@
-"""Stored values as reports show them."""
+"""Stored values as reports show them. Each function maps SQL to SQL, so that views in the catalog can use it too."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def place_label(place: str) -> Column:
+def place_label(place: str) -> str:
     """A (cidade, estado, pais) struct as `city - state - country`. A null part is empty and both separators stay."""
-    return F.expr(f"array_join(array({place}.cidade, {place}.estado, {place}.pais), ' - ', '')")
+    return f"array_join(array({place}.cidade, {place}.estado, {place}.pais), ' - ', '')"
+
+
+def optional_place_label(place: str) -> str:
+    """The same, but null for no place at all."""
+    return f"IF({place} IS NULL, NULL, {place_label(place)})"
 
 
-def status_label(status: str) -> Column:
+def status_label(status: str) -> str:
     """`REALIZADA` for a trip that took place and `NÃO REALIZADA` for any other."""
-    return F.when(F.col(status) == "REALIZADA", "REALIZADA").otherwise("NÃO REALIZADA")
+    return f"IF({status} = 'REALIZADA', 'REALIZADA', 'NÃO REALIZADA')"
 
 
-def yes_no_label(flag: str) -> Column:
+def yes_no_label(flag: str) -> str:
     """`SIM` for true and `NÃO` for false or null."""
-    return F.when(F.col(flag), "SIM").otherwise("NÃO")
+    return f"IF({flag}, 'SIM', 'NÃO')"
 
 
-def date_label(day: str) -> Column:
+def date_label(day: str) -> str:
     """A date as dd/mm/yyyy."""
-    return F.date_format(day, "dd/MM/yyyy")
+    return f"date_format({day}, 'dd/MM/yyyy')"
 
 
-def timestamp_label(moment: str, twelve_hour: bool = False) -> Column:
+def timestamp_label(moment: str, twelve_hour: bool = False) -> str:
     """A wall-clock timestamp as dd/mm/yyyy hh:mm:ss; the twelve-hour clock shows no AM or PM.
 
     `date_format` would pass through the session's time zone and move times that fall into a daylight-saving gap.
     """
-    hour = (F.hour(moment) + 11) % 12 + 1 if twelve_hour else F.hour(moment)
-    clock = [F.lpad(part.cast("string"), 2, "0") for part in (hour, F.minute(moment), F.second(moment))]
-    return F.concat(F.date_format(F.to_date(moment), "dd/MM/yyyy "), F.concat_ws(":", *clock))
+    hour = f"(hour({moment}) + 11) % 12 + 1" if twelve_hour else f"hour({moment})"
+    clock = (f"lpad(string({part}), 2, '0')" for part in (hour, f"minute({moment})", f"second({moment})"))
+    return f"concat({date_label(f'date({moment})')}, ' ', concat_ws(':', {', '.join(clock)}))"

@@ -14,6 +14,7 @@ from itinera.operators.ranking import with_sequence
 from itinera.operators.travel.records import PROCESS
 from itinera.session import side_by_side
 from itinera.sources import deliveries
+from itinera.sources.partitioning import ranges_of
 from itinera.sources.scratch import cached
 from itinera.sources.warehouse import Change, Warehouse
 
@@ -24,6 +25,7 @@ MALFORMED_TABLE = "malformed_records"
 TRIP_SOURCES_TABLE = "trip_sources"
 NEXT_ROW_MARK = "next record"
 _ORIGIN = ["received_at", "file_id", "record_no"]
+_BY_FILES = ranges_of("file_id", 1024)
 
 
 def records_table(layout: Layout) -> str:
@@ -41,7 +43,7 @@ def append_new_files(delivered: DataFrame, change: Change) -> None:
     """Add the records of each new file to the table of its layout."""
     with _new_records(delivered, change) as records:
         tables = {records_table(layout): deliveries.named_fields(records, layout) for layout in LAYOUTS}
-        side_by_side(change.spark, [partial(change.append, name, rows) for name, rows in tables.items()])
+        side_by_side(change.spark, [partial(change.append, name, rows, _BY_FILES) for name, rows in tables.items()])
 
 
 def merge_new_files(delivered: DataFrame, change: Change) -> None:
@@ -60,7 +62,7 @@ def merge_new_files(delivered: DataFrame, change: Change) -> None:
 
     trips = extracts[TRIP].selectExpr("*", f"{PROCESS} AS process")
     origins = trips.select("process", F.struct(*_ORIGIN).alias("origin"))
-    change.create(TRIP_SOURCES_TABLE, origins.schema, by=["process"])
+    change.create(TRIP_SOURCES_TABLE, origins.schema, ranges_of("process"))
     dated = lookup(trips, change.read(TRIP_SOURCES_TABLE, trips), "process", "row_id")
     is_late = F.struct(*_ORIGIN) < F.col("origin")
     with cached(dated.withColumn("row_id", F.when(is_late, -F.col("row_id")).otherwise(F.col("row_id")))) as ranked:
@@ -76,6 +78,6 @@ def _new_records(delivered: DataFrame, change: Change) -> Iterator[DataFrame]:
     if LOG_TABLE in change.tables:
         files = files.join(change.read(LOG_TABLE, delivered), "file_id", "left_anti")
     with cached(deliveries.split_records(files)) as records:
-        change.append(LOG_TABLE, deliveries.file_log(files, records), by=["file_id"])
-        change.append(MALFORMED_TABLE, deliveries.malformed_records(records))
+        change.append(LOG_TABLE, deliveries.file_log(files, records), ranges_of("file_id"))
+        change.append(MALFORMED_TABLE, deliveries.malformed_records(records), _BY_FILES)
         yield records

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from itinera.layouts import LAYOUTS, TRIP, Layout
 from itinera.operators.joins import Link, lookup_all, union_all
 from itinera.operators.ranking import with_sequence
-from itinera.operators.sizing import file_bytes, measured
+from itinera.operators.sizing import measured
 from itinera.operators.travel import agencies, quality, screening, storage
+from itinera.operators.travel.arrangement import Arrangement
 from itinera.operators.travel.records import SOURCE_LAYOUTS
-from itinera.operators.travel.tables import DraftTables, TravelTables
+from itinera.operators.travel.tables import DraftTables, StoredTables, TravelTables
 from itinera.schema import AGENCIES, PARENT_AGENCIES, PLACES, POSTS, ROLES, SERVANTS, TABLES, TRIP_PARTS, TRIPS, Table
 from itinera.session import in_background, side_by_side
 from itinera.sources.folder import files_digest, read_extracts
@@ -47,12 +48,12 @@ def load_extracts(
     label: str = "",
     serial_ids: bool = False,
     validate: bool = True,
-) -> TravelTables:
+) -> StoredTables:
     """Store `tables`, by default all ten, and return them as stored.
 
     Beside them go a quarantine table per extract, the agency codes that had several names or parents and, with
     `validate`, the findings of every constraint. Findings stop nothing. `label` names the input, so that other
-    extracts are not mistaken for a restart. For `serial_ids`, see `DraftTables`.
+    extracts are not mistaken for a restart. For `serial_ids`, see `DraftTables`, and for trips `Arrangement`.
     """
     request = {"label": label, "serial_ids": serial_ids, "tables": sorted(table.name for table in tables)}
     marks = warehouse.snapshot().marks
@@ -60,12 +61,16 @@ def load_extracts(
     run = earlier[0] if earlier else {"request": request, "loaded_at": datetime.now().isoformat()}
     if run["request"] != request:
         raise ValueError(f"{warehouse.root} already holds a different load, {run['request']}; merge later deliveries")
+    arrangement = Arrangement(serial_ids=serial_ids).settled_in(warehouse)
+    if arrangement.serial_ids != serial_ids:
+        raise ValueError(f"{warehouse.root} was created with other ids: {arrangement}")
 
     wanted = {stage: [table for table in members if table in tables] for stage, members in STAGES.items()}
     due = {stage: members for stage, members in wanted.items() if members and stage not in marks}
     changes = {stage: warehouse.begin() for stage in due}
     pending = [table for members in due.values() for table in members]
-    writer = _TableWriter(DraftTables(extracts, serial_ids), pending, datetime.fromisoformat(run["loaded_at"]))
+    loaded_at = datetime.fromisoformat(run["loaded_at"])
+    writer = _TableWriter(DraftTables(extracts, serial_ids), pending, loaded_at, arrangement)
     writes = [partial(writer.write, changes[stage], due[stage]) for stage in due]
     with in_background(warehouse.spark, writes) as running:
         for stage, write in zip(due, running):
@@ -74,12 +79,12 @@ def load_extracts(
                 _validate(warehouse, changes[stage], due[stage], tables)
             changes[stage].marks[stage] = run
             warehouse.commit(changes[stage])
-    return TravelTables(warehouse.snapshot().read)
+    return StoredTables(warehouse.snapshot())
 
 
 def load_folder(
     folder: str, warehouse: Warehouse, layouts: Sequence[Layout] = LAYOUTS, tables: Collection[Table] | None = None
-) -> TravelTables:
+) -> StoredTables:
     """Load all tables, or some without validation, from a folder. Changed files are not taken for a restart."""
     spark = warehouse.spark
     label = files_digest(spark, [f"{folder}/{layout.table}.parquet" for layout in layouts])
@@ -117,8 +122,9 @@ def _validate(warehouse: Warehouse, last: Change, uncommitted: list[Table], tabl
 class _TableWriter:
     """Writes draft `tables` as stored ones, with ids in place of natural keys."""
 
-    def __init__(self, draft: DraftTables, tables: list[Table], loaded_at: datetime):
+    def __init__(self, draft: DraftTables, tables: list[Table], loaded_at: datetime, arrangement: Arrangement):
         self._draft = draft
+        self._arrangement = arrangement
         self._loaded_at = loaded_at
         involved = {table.name for table in tables} | {key.target for table in tables for key in table.foreign_keys}
         numbered = [name for name in (*_LOOKUP_TABLES, TRIPS.name) if name in involved]
@@ -141,7 +147,7 @@ class _TableWriter:
 
     def _number(self, name: str) -> DataFrame:
         if name == TRIPS.name:
-            return screening.process_index(self._draft.extracts[TRIP], self._draft.serial_ids)
+            return screening.process_index(self._draft.extracts[TRIP], self._arrangement)
         return measured(self._draft.numbered(name))
 
     def _write_table(self, change: Change, table: Table) -> None:
@@ -162,9 +168,8 @@ class _TableWriter:
         accepted, rejected = screening.split(self._draft.extracts[layout], layout, self._ids[TRIPS.name])
         if self._draft.serial_ids and table in TRIP_PARTS:
             accepted = with_sequence(accepted, ["row_id"], "id")
-        storage.create(change, table, expected_bytes=file_bytes(self._draft.extracts[layout]))
         store = partial(self._insert, change, table, accepted, None if layout is TRIP else self._draft[table.name])
-        side_by_side(change.spark, [store, partial(change.append, layout.quarantine_table, rejected, ["process"])])
+        side_by_side(change.spark, [store, partial(screening.quarantine, change, layout, rejected)])
 
     def _insert(self, change: Change, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
         targets = {key.name: self._ids[key.target] for key in table.foreign_keys if key.target in _LOOKUP_TABLES}

@@ -3,26 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itinera.functions import cells
 from itinera.layouts import TRIP, Layout
 from itinera.operators.joins import lookup, split_by_keys
 from itinera.operators.ranking import with_sequence
 from itinera.operators.sizing import is_small
+from itinera.operators.travel.arrangement import Arrangement
 from itinera.operators.travel.records import PROCESS, sound_parts, typed_parts, typed_trips
+from itinera.sources.partitioning import ranges_of
 from itinera.sources.scratch import staged
+from itinera.sources.warehouse import Change
 
 
-def process_index(trip_extract: DataFrame, serial_ids: bool = False) -> DataFrame:
-    """One row per `process` of the trip extract: `trip_row`, its last sound row if it has one, and its `viagem_id`."""
+def process_index(trip_extract: DataFrame, arrangement: Arrangement | None = None) -> DataFrame:
+    """One row per `process` of the trip extract: `trip_row`, its last sound row if it has one, and its `viagem_id`.
+
+    That is the id which the `arrangement` gives it or, for trips that are not going to be stored, just the row.
+    """
     processes = (
-        trip_extract.selectExpr(f"{PROCESS} AS process", f"IF({TRIP.is_sound}, row_id, NULL) AS sound_row")
+        trip_extract.selectExpr(f"{PROCESS} AS process", f"IF({TRIP.is_sound}, row_id, NULL) AS row", "data_inicio")
         .where("process IS NOT NULL")
         .groupBy("process")
-        .agg(F.max("sound_row").alias("trip_row"))
+        .agg(F.max("row").alias("trip_row"), F.expr(f"max_by({cells.date.convert('data_inicio')}, row) AS first_day"))
     )
-    if not serial_ids:
-        return staged(processes.selectExpr("*", "trip_row AS viagem_id"))
-    numbered = with_sequence(processes, [F.asc_nulls_last("trip_row"), "process"], "number")
-    return staged(numbered.selectExpr("process", "trip_row", "IF(trip_row IS NULL, NULL, number) AS viagem_id"))
+    if arrangement is None:
+        return staged(processes.selectExpr("process", "trip_row", "trip_row AS viagem_id"))
+    order = ["trip_row"] if arrangement.serial_ids else ["first_day", "trip_row"]
+    numbered = with_sequence(processes, [*map(F.asc_nulls_last, order), "process"], "number")
+    trip_id = f"IF(trip_row IS NULL, NULL, {arrangement.trip_id('number', 'first_day')}) AS viagem_id"
+    return staged(numbered.selectExpr("process", "trip_row", trip_id))
+
+
+def quarantine(change: Change, layout: Layout, rejected: DataFrame) -> None:
+    """Add `rejected_rows` to the extract's quarantine, in which those of one process lie together."""
+    change.append(layout.quarantine_table, rejected, ranges_of("process"))
 
 
 def screen(extract: DataFrame, layout: Layout, processes: DataFrame) -> DataFrame:

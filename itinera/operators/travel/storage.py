@@ -1,6 +1,6 @@
-"""What happens to rows on their way into a stored table: defaults, types and, where enabled, the write-time rules."""
+"""Storing rows and finding them again: ids, defaults, types, directories and, where enabled, the write-time rules."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -11,10 +11,15 @@ from pyspark.sql.types import StructType
 
 from itinera.functions.cells import UNKNOWN_PLACE
 from itinera.functions.money import at_least_zero
-from itinera.schema import LOAD_TIME, PAYMENTS, PLACES, TICKETS, Table
-from itinera.sources.warehouse import Change
-
-# The warehouse mark that switches the write-time rules on.
+from itinera.operators.joins import sparse_lookup
+from itinera.operators.ranking import with_sequence
+from itinera.operators.sizing import measured
+from itinera.operators.travel.arrangement import Arrangement
+from itinera.schema import LOAD_TIME, PAYMENTS, PLACES, TICKETS, TRIPS, Table
+from itinera.sources.partitioning import ranges_of
+from itinera.sources.warehouse import Change, Snapshot
+
+# The warehouse mark that lists the tables whose write-time rules are on.
 RULES_MARK = "write_rules"
 
 
@@ -56,22 +61,78 @@ def with_write_rules(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns({**values, "changed": changed})
 
 
+def rules_in_force(stored: Snapshot, table: Table) -> dict[str, Callable[[str], Column]]:
+    """The table's write-time rules, if this warehouse has them on."""
+    return WRITE_RULES[table.name] if table.name in stored.marks.get(RULES_MARK, ()) else {}
+
+
 def storable(change: Change, table: Table, rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """`rows` as this warehouse would store them."""
     complete = with_defaults(rows, table, loaded_at or datetime.now())
-    return with_write_rules(complete, table) if change.marks.get(RULES_MARK) else complete
+    return with_write_rules(complete, table) if rules_in_force(change, table) else complete
 
 
-def create(change: Change, table: Table, expected_bytes: int = 0) -> None:
-    """Declare the table, empty and typed, unless it exists."""
-    change.create(table.name, StructType.fromDDL(table.ddl), table.by, expected_bytes)
+def create(change: Change, table: Table) -> None:
+    """Declare the table and its directory, empty and typed, unless they exist."""
+    if table.name in change.tables:
+        return
+    schema, arrangement = StructType.fromDDL(table.ddl), Arrangement.of(change)
+    if table.found_by:
+        listed = StructType([schema[table.found_by], schema[table.trip_key]])
+        change.create(table.directory, listed, ranges_of(table.found_by, arrangement.range_size))
+    change.create(table.name, schema, arrangement.partitioning(table))
 
 
 def insert(change: Change, table: Table, rows: DataFrame, loaded_at: datetime | None = None) -> None:
-    """Add rows to the table."""
-    change.append(table.name, storable(change, table, rows, loaded_at), table.by)
+    """Add rows to the table and to its directory."""
+    create(change, table)
+    was_empty, new = not change.paths(table.name), storable(change, table, rows, loaded_at)
+    change.append(table.name, new)
+    if table.found_by:
+        change.append(table.directory, change.read(table.name) if was_empty else new)
 
 
 def update(change: Change, table: Table, rows: DataFrame) -> None:
-    """Put whole rows in place of those with the same primary key."""
-    change.upsert(table.name, storable(change, table, rows), [table.key], table.by)
+    """Put whole rows in place of those with the same primary key. A row must stay with its trip."""
+    change.upsert(table.name, storable(change, table, rows), [table.key])
+
+
+def find(stored: Snapshot, table: Table, keys: DataFrame) -> DataFrame:
+    """The stored rows whose `found_by` column has one of the distinct values in `keys`, joined to these.
+
+    Only the ranges of the directory that the keys fall into are read, and then only the partitions that it names.
+    """
+    keys = measured(keys)
+    listed = sparse_lookup(stored.read(table.directory, keys), keys.select(table.found_by), table.found_by, "inner")
+    return sparse_lookup(stored.read(table.name, listed), keys, table.found_by, "inner")
+
+
+def with_new_ids(change: Change, table: Table, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Give `rows`, in this order, `id`s above all that the table has ever held."""
+    arrangement, last = Arrangement.of(change), last_id(change, table)
+    numbered = with_sequence(rows, order, "id", (arrangement.trip_number(last) if table is TRIPS else last) + 1)
+    if table is TRIPS:
+        numbered = numbered.withColumn("id", F.expr(arrangement.trip_id("id", "data_inicio")))
+    reserve_ids(change, table, numbered)
+    return numbered
+
+
+def last_id(change: Change, table: Table) -> int:
+    """The largest id that the table has ever held. It is sought once, and from then on travels with the commits."""
+    mark = _id_mark(table)
+    if mark not in change.marks:
+        change.marks[mark] = _largest_id(change.read(table.name))
+    return change.marks[mark]
+
+
+def reserve_ids(change: Change, table: Table, rows: DataFrame) -> None:
+    """Keep the `id`s of these rows from being given out again."""
+    change.marks[_id_mark(table)] = max(last_id(change, table), _largest_id(rows))
+
+
+def _id_mark(table: Table) -> str:
+    return f"last id of {table.name}"
+
+
+def _largest_id(rows: DataFrame) -> int:
+    return rows.selectExpr("coalesce(max(bigint(id)), 0)").first()[0]

@@ -15,6 +15,7 @@ from itinera.operators.travel.agencies import agencies, parent_agencies
 from itinera.schema import AGENCIES, PARENT_AGENCIES, PLACES, POSTS, ROLES, SERVANTS, TRIPS
 from itinera.session import side_by_side
 from itinera.sources.scratch import staged
+from itinera.sources.warehouse import Snapshot
 
 # The columns that say what a row of each lookup table is.
 DESCRIPTIONS = {
@@ -54,6 +55,14 @@ class TravelTables:
         return self[name].withColumn("number", F.col("id"))
 
 
+class StoredTables(TravelTables):
+    """The tables of one commit, with what is known of their partitions."""
+
+    def __init__(self, snapshot: Snapshot):
+        super().__init__(snapshot.read)
+        self.snapshot = snapshot
+
+
 class DraftTables(TravelTables):
     """The same tables as lazy views of the extracts, with natural keys in place of ids.
 

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from itinera.functions.money import percent_of
 from itinera.jobs import maintenance
+from itinera.jobs.catalog import DATABASE, create_database, object_totals
 from itinera.jobs.load import load_folder, load_time
 from itinera.jobs.merge import merge_places
 from itinera.layouts import LEG, PAYMENT, TICKET, TRIP
 from itinera.operators.joins import union_all
 from itinera.operators.ranking import with_sequence
 from itinera.operators.travel import screening
+from itinera.operators.travel.arrangement import Arrangement
 from itinera.operators.travel.tables import TravelTables
 from itinera.operators.travel.views import with_trip
 from itinera.schema import PAYMENTS, PLACES, TICKETS, TRIP_PARTS, TRIPS
@@ -22,7 +24,8 @@ from itinera.sources.warehouse import Warehouse
 def assign_serial_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Number trips and payments 1 to n in file order, as a database would, and link them by these numbers."""
     extracts = read_extracts(spark, folder, TRIP, PAYMENT)
-    screened = screening.screen(extracts[PAYMENT], PAYMENT, screening.process_index(extracts[TRIP], serial_ids=True))
+    processes = screening.process_index(extracts[TRIP], Arrangement(serial_ids=True))
+    screened = screening.screen(extracts[PAYMENT], PAYMENT, processes)
     payments = checkpointed(screening.accepted_rows(screened, PAYMENT).select("row_id", "viagem_id"))
     return with_sequence(payments, ["row_id"], "id").select("row_id", "id", "viagem_id")
 
@@ -38,6 +41,28 @@ def cascade_delete_trips(spark: SparkSession, folder: str, target: str | None =
     return trips.unionByName(with_trip(tables, union_all(parts), "id_processo").select(trips.columns))
 
 
+def publish_travel_catalog(
+    spark: SparkSession, folder: str, database: str = DATABASE, target: str | None = None
+) -> DataFrame:
+    """Create and load a database by name, and measure its objects from a new session before and after the deletions.
+
+    The measurements are stored too, so a second run on the same `target` gives the same rows.
+    """
+    warehouse = Warehouse(spark, target)
+
+    def measure(moment: str) -> DataFrame:
+        if f"totals_{moment}" not in warehouse.snapshot().tables:
+            with warehouse.change() as change:
+                change.replace(f"totals_{moment}", object_totals(spark, database))
+        return warehouse.read(f"totals_{moment}").selectExpr(f"'{moment}' AS moment", "*")
+
+    create_database(warehouse, database)
+    load_folder(folder, warehouse)
+    loaded = measure("loaded")
+    maintenance.delete_trips(warehouse, read_table(spark, folder, "delete_requests"))
+    return loaded.union(measure("after_delete"))
+
+
 def set_service_fees(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Set the requested fees by the classic whole-multiples rule, and show beside each the true percentage."""
     warehouse, requests = Warehouse(spark, target), read_table(spark, folder, "fee_requests")

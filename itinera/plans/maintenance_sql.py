@@ -10,7 +10,9 @@ from itinera.plans.common_sql import (
     TICKET_PLACES,
     TICKETS,
     TRIPS,
+    label,
 )
+from itinera.plans.loading_sql import TABLE_TOTALS_SQL
 
 SERIAL_IDS_SQL = f"""
 WITH {TRIPS}, {PAYMENTS}
@@ -51,3 +53,26 @@ SELECT row_number() OVER (ORDER BY min(row_id) NULLS LAST, cidade, estado NULLS
     cidade, estado, pais, min(row_id) IS NULL AS is_new
 FROM ({TICKET_PLACES} UNION ALL SELECT NULL, cidade, estado, pais FROM ({LEG_PLACES}))
 GROUP BY cidade, estado, pais"""
+
+NAMED_OBJECT_TOTALS_SQL = f"""
+WITH {TRIPS}, {TICKETS}, {LEGS}, {PAYMENTS},
+moments AS (SELECT unnest(['loaded', 'after_delete']) AS moment),
+objects(object_name, kind, source, priced) AS (VALUES
+    ('viagem', 'table', 'trips', false), ('passagem', 'table', 'tickets', true), ('trecho', 'table', 'legs', false),
+    ('pagamento', 'table', 'payments', true), ('viagens_servidores', 'view', 'details', true),
+    ('pagamentos_viagem', 'routine', 'payments', true)),
+members AS (
+    SELECT 'trips' AS source, process, 0 AS amount FROM trips
+    UNION ALL SELECT 'tickets', process, fare FROM tickets
+    UNION ALL SELECT 'legs', process, 0 FROM legs
+    UNION ALL SELECT 'payments', process, paid FROM payments
+    UNION ALL SELECT 'details', process, fare FROM tickets WHERE {label("origem_ida")} IS NOT NULL),
+present AS (
+    SELECT 'loaded' AS moment, * FROM members
+    UNION ALL SELECT 'after_delete', * FROM members
+    ANTI JOIN (SELECT {PROCESS} AS process FROM delete_requests) USING (process))
+SELECT moment, object_name, kind, count(process) AS row_count,
+    if(priced, coalesce(sum(amount), 0), NULL)::DOUBLE AS total_valor
+FROM (FROM moments, objects) LEFT JOIN present USING (moment, source) GROUP BY moment, object_name, kind, priced
+UNION ALL SELECT moment, table_name, 'table', row_count, total_valor
+FROM moments, ({TABLE_TOTALS_SQL}) WHERE table_name NOT IN (SELECT object_name FROM objects)"""

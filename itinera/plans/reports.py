@@ -11,7 +11,7 @@ from itinera.jobs.publish import publish_reports
 from itinera.layouts import PAYMENT, TICKET, TRIP, Layout
 from itinera.operators.travel import reports, views
 from itinera.operators.travel.tables import DraftTables
-from itinera.schema import DECLARED_TOTALS
+from itinera.schema import DECLARED_TOTALS, PAYMENTS, TRIPS
 from itinera.sources.folder import read_extracts, read_table
 from itinera.sources.warehouse import Warehouse
 
@@ -75,9 +75,9 @@ def fares_by_destination_and_urgency(spark: SparkSession, folder: str) -> DataFr
     return reports.fares_by_destination_and_urgency(_tables(spark, folder, TRIP, TICKET))
 
 
-def trip_payments(spark: SparkSession, folder: str) -> DataFrame:
-    """The payments of every urgent trip. Also registers the lookup as the SQL function `pagamentos_viagem`."""
-    tables = _tables(spark, folder, TRIP, PAYMENT)
+def trip_payments(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The stored payments of every urgent trip. Also registers the lookup as the SQL function `pagamentos_viagem`."""
+    tables = load_folder(folder, Warehouse(spark, target), [TRIP, PAYMENT], [TRIPS, PAYMENTS])
     views.register_trip_payments(tables)
     return views.trip_payments(tables, tables["viagem"].where("urgente").select("id", "id_processo")).drop("id")
 
@@ -103,6 +103,11 @@ def reconcile_trip_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.unreconciled_totals(_tables(spark, folder, TRIP, PAYMENT))
 
 
+def monthly_spend_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's spending and its urgent part, per paying agency, per parent agency and in total."""
+    return reports.monthly_spend(_tables(spark, folder, TRIP, PAYMENT))
+
+
 def approx_agency_travellers(spark: SparkSession, folder: str) -> DataFrame:
     """About how many different people travelled for each agency, and for all together."""
     return reports.estimated_travellers(read_table(spark, folder, TRIP.table))

@@ -3,6 +3,7 @@
 from itinera.plans.common_sql import (
     AGENCIES,
     LEGS,
+    PARENTS,
     PAYMENTS,
     POSTS_AND_SERVANTS,
     TICKETS,
@@ -133,3 +134,15 @@ compared AS (
 SELECT process AS id_processo, kind AS tipo_pagamento, total::DOUBLE AS declared, booked::DOUBLE AS paid,
     (booked - total)::DOUBLE AS difference
 FROM compared WHERE total IS NULL OR total <> booked"""
+
+MONTHLY_SPEND_SQL = f"""{_TABLES}, {PARENTS},
+parents AS (SELECT codigo AS orgao_superior, min(nome) AS parent_name FROM named_parents GROUP BY codigo)
+SELECT level, date_trunc('month', first_day)::DATE AS month,
+    if(level = 'total', NULL, a.orgao_superior) AS orgao_superior, if(level = 'agency', payer, NULL) AS orgao_id,
+    CASE level WHEN 'agency' THEN a.nome WHEN 'parent' THEN parent_name END AS nome,
+    count(DISTINCT process) AS trips, count(DISTINCT process) FILTER (urgent) AS urgent_trips,
+    sum(paid)::DOUBLE AS paid, sum(if(urgent, paid, 0))::DOUBLE AS urgent_paid
+FROM (SELECT process, payer, paid, unnest(['agency', 'parent', 'total']) AS level FROM payments)
+JOIN (SELECT process, first_day, urgent FROM trips) USING (process)
+LEFT JOIN agencies a ON a.codigo = payer LEFT JOIN parents USING (orgao_superior)
+GROUP BY ALL"""

@@ -65,16 +65,26 @@ class Attribute:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Its first attribute is its primary key, and it is partitioned by a hash of the `by` columns."""
+    """A stored table, whose first attribute is its primary key.
+
+    It is partitioned by the trip that its `trip_key` holds or else, if it `grows` with the data, by ranges of its key.
+    Where requests name rows by another column, `found_by`, a directory table leads from that to the trip.
+    """
 
     name: str
     attributes: tuple[Attribute, ...]
-    by: tuple[str, ...] = ()
+    trip_key: str | None = None
+    found_by: str | None = None
+    grows: bool = False
 
     @property
     def key(self) -> str:
         return self.attributes[0].name
 
+    @property
+    def directory(self) -> str:
+        return f"{self.name}_directory"
+
     @property
     def foreign_keys(self) -> list[Attribute]:
         return [attribute for attribute in self.attributes if attribute.target]
@@ -124,7 +134,7 @@ SERVANTS = Table(
         # A digest of all that tells servants apart, which includes their agency.
         Attribute("fingerprint", "string"),
     ),
-    by=("fingerprint",),
+    grows=True,
 )
 TRIPS = Table(
     "viagem",
@@ -143,7 +153,8 @@ TRIPS = Table(
         *(Attribute(name, AMOUNT_TYPE) for name in DECLARED_TOTALS),
         _SOURCE_ROW,
     ),
-    by=("id_processo",),
+    trip_key="id",
+    found_by="id_processo",
 )
 TICKETS = Table(
     "passagem",
@@ -162,7 +173,8 @@ TICKETS = Table(
         _SOURCE_ROW,
         _CHANGED,
     ),
-    by=("viagem_id",),
+    trip_key="viagem_id",
+    found_by="row_id",
 )
 LEGS = Table(
     "trecho",
@@ -179,7 +191,7 @@ LEGS = Table(
         Attribute("missao", "boolean", required=True, default="false"),
         _SOURCE_ROW,
     ),
-    by=("viagem_id",),
+    trip_key="viagem_id",
 )
 PAYMENTS = Table(
     "pagamento",
@@ -193,7 +205,7 @@ PAYMENTS = Table(
         _SOURCE_ROW,
         _CHANGED,
     ),
-    by=("viagem_id",),
+    trip_key="viagem_id",
 )
 
 # In dependency order: a table only points to earlier ones.

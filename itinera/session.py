@@ -30,6 +30,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def fresh_session(spark: SparkSession) -> SparkSession:
+    """A session that shares only the catalog with `spark`, which stays the active one."""
+    fresh = spark.newSession()
+    # PySpark makes every session that it constructs the active one.
+    SparkSession(spark.sparkContext, spark._jsparkSession)
+    return fresh
+
+
 @contextmanager
 def in_background(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Iterator[list[Future[T]]]:
     """Start a handful of independent Spark actions at once. The block is only left when all of them have ended."""

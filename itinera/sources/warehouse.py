@@ -1,134 +1,138 @@
 """Named Parquet tables under one root folder, several of which can be changed in one step.
 
-A table is plain Parquet in some folders. Spark writes every change to a new folder, and a commit then points to the
-current ones in a small JSON file. A job that stops anywhere therefore leaves all of its change or none, and no file is
-ever removed. One application writes to a warehouse at a time; within it, changes to different tables may overlap.
-
-A table may be partitioned `by` some columns, into as many hash buckets as its size needs. Jobs then read and replace
-only the buckets that their rows fall into.
+Spark writes every changed partition to a new folder, and a commit then points to the current folders in a small JSON
+file. A job that stops anywhere therefore leaves all of its change or none, and no file is ever removed. One application
+writes to a warehouse at a time; within it, changes to different tables may overlap.
 """
 
 import json
 import threading
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from typing import Any, NamedTuple
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from itinera.sources import catalog
+from itinera.sources.partitioning import PARTITION, WHOLE, Partitioning
 from itinera.sources.scratch import cached, new_folder
 
-BUCKET_BYTES = 2**28
-
-# A bucket that appends have left with more folders than this has its small ones written as one.
-MAX_FOLDERS = 8
-
-_BUCKET = "hash_bucket"
 _COMMITTING = threading.Lock()
 
 
-class _Folder(NamedTuple):
-    path: str
-    bucket: int
-    size: int
-
-
 class Snapshot:
     """The tables, and the progress marks of restartable jobs, as one commit left them."""
 
     def __init__(self, spark: SparkSession, root: str, listing: dict[str, Any]):
         self.spark = spark
         self.root = root
+        self.version: int = listing["version"]
         self.tables: dict[str, dict[str, Any]] = listing["tables"]
         self.marks: dict[str, Any] = listing["marks"]
 
     def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
-        """The table's rows; with `near`, which has its partitioning columns, only the buckets of those values."""
+        """The table's rows; with `near`, only those of the partitions into which the rows of `near` would fall."""
         if name not in self.tables:
             raise KeyError(f"{self.root} has no table {name}, only {sorted(self.tables)}")
-        return self._scan(name, self._folders(name, near))
+        return self._scan(name, self._partitions(name, near))
+
+    def read_partitioned(self, name: str) -> DataFrame:
+        """The table with its `PARTITION` column, by which Spark itself passes over folders."""
+        by, paths = self.partitioning(name).by, self.paths(name)
+        if not by or not paths:
+            return self.read(name).withColumn(PARTITION, F.expr(f"bigint({by or 0})"))
+        reader = self.spark.read.schema(self.schema(name).add("write", "string").add(PARTITION, "long"))
+        return reader.option("basePath", f"{self.root}/{name}").parquet(*paths).drop("write")
 
     def register_views(self) -> None:
-        """Make every table available to Spark SQL under its name."""
+        """Make every table available to this session's SQL under its name."""
         for name in (name for name, entry in self.tables.items() if "schema" in entry):
             self.read(name).createOrReplaceTempView(name)
 
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.tables[name]["schema"])
+
+    def partitioning(self, name: str) -> Partitioning:
+        return Partitioning(*self.tables[name]["partitioning"])
+
+    def folders(self, name: str) -> dict[str, str]:
+        """Where each partition of a table lies."""
+        return {partition: f"{self.root}/{folder}" for partition, folder in self.tables[name]["folders"].items()}
+
     def paths(self, name: str) -> list[str]:
         """Where the files of a table or export lie, for other tools."""
-        return [f"{self.root}/{folder.path}" for folder in self._folders(name)]
-
-    def _folders(self, name: str, near: DataFrame | None = None) -> list[_Folder]:
-        folders = [_Folder(*folder) for folder in self.tables[name]["folders"]]
-        if near is None or self.tables[name]["buckets"] == 1:
-            return folders
-        buckets = {row[0] for row in self._conformed(name, near).select(self._bucket(name)).distinct().collect()}
-        return [folder for folder in folders if folder.bucket in buckets]
+        return list(self.folders(name).values())
 
-    def _bucket(self, name: str) -> Column:
-        return F.pmod(F.xxhash64(*self.tables[name]["by"]), self.tables[name]["buckets"])
+    def _partitions(self, name: str, near: DataFrame | None) -> set[str]:
+        stored, by = set(self.tables[name]["folders"]), self.partitioning(name).by
+        if near is None or by is None or not stored:
+            return stored
+        return stored & {str(row[0]) for row in self._conformed(name, near).selectExpr(by).distinct().collect()}
 
-    def _scan(self, name: str, folders: Sequence[_Folder]) -> DataFrame:
-        if not folders:
-            return self._conformed(name, self.spark.range(0).select())
-        reader = self.spark.read.schema(StructType.fromJson(self.tables[name]["schema"]))
-        return reader.parquet(*(f"{self.root}/{folder.path}" for folder in folders), recursiveFileLookup=True)
+    def _scan(self, name: str, partitions: Iterable[str]) -> DataFrame:
+        if paths := list(map(self.folders(name).get, sorted(partitions))):
+            return self.spark.read.schema(self.schema(name)).parquet(*paths, recursiveFileLookup=True)
+        return self._conformed(name, self.spark.range(0).select())
 
     def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
         """`rows` with the table's columns and types; a column that they lack is null."""
         given = {column: f"`{column}`" for column in rows.columns}
-        types = {f.name: f.dataType.simpleString() for f in StructType.fromJson(self.tables[name]["schema"])}
+        types = {field.name: field.dataType.simpleString() for field in self.schema(name)}
         return rows.selectExpr(*(f"CAST({given.get(c, 'NULL')} AS {kind}) AS `{c}`" for c, kind in types.items()))
 
 
 class Change(Snapshot):
-    """A commit in the making. It reads its own writes, and different tables may be written side by side."""
+    """A commit in the making. It reads its own writes, and different tables may be written side by side.
+
+    A change that takes rows away along with the rows that refer to them sets `cascades`; see `catalog.follow`.
+    """
 
     def __init__(self, spark: SparkSession, root: str, listing: dict[str, Any]):
         super().__init__(spark, root, deepcopy(listing))
+        self.cascades = False
         self._base = listing
 
-    def create(self, name: str, schema: StructType, by: Sequence[str] = (), expected_bytes: int = 0) -> None:
+    def create(self, name: str, schema: StructType, partitioning: Partitioning = WHOLE) -> None:
         """Declare an empty table, unless there is one of that name."""
-        buckets = 2 ** (expected_bytes // BUCKET_BYTES).bit_length() if by else 1
-        self.tables.setdefault(name, {"schema": schema.jsonValue(), "by": list(by), "buckets": buckets, "folders": []})
+        self.tables.setdefault(name, {"schema": schema.jsonValue(), "partitioning": list(partitioning), "folders": {}})
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Make `rows` the whole table, in one bucket."""
+        """Make `rows` the whole table, in one partition."""
         self.tables.pop(name, None)
-        self.create(name, rows.schema)
-        self._exchange(name, [], rows)
-
-    def append(self, name: str, rows: DataFrame, by: Sequence[str] = ()) -> None:
-        """Add `rows` to the table, which is created if need be."""
-        self.create(name, rows.schema, by)
-        self._exchange(name, [], self._conformed(name, rows))
-        if small := _small_folders(self._folders(name)):
-            self._exchange(name, small, self._scan(name, small))
+        self.append(name, rows)
 
     def edit(self, name: str, near: DataFrame | None, edited: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the buckets that `near` falls into, or all, by what `edited` makes of their rows."""
-        folders = self._folders(name, near)
-        self._exchange(name, folders, self._conformed(name, edited(self._scan(name, folders))))
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> None:
-        """Put `rows` in place of stored ones with the same key, which must have the same partitioning values."""
-        self.create(name, rows.schema, by or key)
+        """Replace the partitions that `near` falls into, or all, by what `edited` makes of their rows."""
+        touched, entry = self._partitions(name, near), self.tables[name]
+        rows = self._conformed(name, edited(self._scan(name, touched)))
+        written = self.partitioning(name).write(rows, self.root, _new_write(name))
+        kept = {partition: folder for partition, folder in entry["folders"].items() if partition not in touched}
+        if kept.keys() & written.keys():
+            raise ValueError(f"An edit of {name} moved rows into a partition that it had not read")
+        entry["folders"] = kept | written
+
+    def append(self, name: str, rows: DataFrame, partitioning: Partitioning = WHOLE) -> None:
+        """Add `rows` to the table, which is created if need be. A table that keeps growing should be partitioned."""
+        self.upsert(name, rows, (), partitioning)
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], partitioning: Partitioning = WHOLE) -> None:
+        """Add `rows` in place of any stored ones with the same key, which must lie in the same partition."""
+        self.create(name, rows.schema, partitioning)
         if not self.tables[name]["folders"]:
-            return self.append(name, rows)
+            return self.edit(name, None, lambda _: rows)
         with cached(self._conformed(name, rows)) as new:
             keys, matches = new.select(F.struct(*key).alias("_key")), F.struct(*key) == F.col("_key")
-            self.edit(name, new, lambda stored: stored.join(keys, matches, "left_anti").union(new))
+            self.edit(name, new, lambda stored: (stored.join(keys, matches, "left_anti") if key else stored).union(new))
 
     def export(self, name: str, write: Callable[[str], None]) -> None:
         """Publish files of another format, which `write` puts into the folder it is given, in place of earlier ones."""
-        folder = f"{name}/{uuid.uuid4().hex}"
+        folder = _new_write(name)
         write(f"{self.root}/{folder}")
-        self.tables[name] = {"folders": [[folder, 0, 0]]}
+        self.tables[name] = {"folders": {"0": folder}}
 
     def applied_to(self, listing: dict[str, Any]) -> dict[str, Any]:
         """The listing that follows `listing` once this change is made."""
@@ -140,40 +144,22 @@ class Change(Snapshot):
                 following[section][name] = entries[name]
         return following
 
-    def _exchange(self, name: str, old: Sequence[_Folder], rows: DataFrame, regrown: bool = False) -> None:
-        """Write `rows` in place of some folders. A table that has outgrown its buckets twice over is dealt out anew."""
-        entry, folder, gone = self.tables[name], f"{name}/{uuid.uuid4().hex}", {each.path for each in old}
-        target = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}")
-        files = target.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if entry["buckets"] == 1:
-            rows.write.parquet(f"{self.root}/{folder}")
-            written = [(folder, 0, target)]
-        else:
-            dealt = rows.withColumn(_BUCKET, self._bucket(name)).hint("rebalance", _BUCKET)
-            dealt.write.parquet(f"{self.root}/{folder}", partitionBy=_BUCKET)
-            parts = [status.getPath() for status in files.listStatus(target) if status.isDirectory()]
-            written = [(f"{folder}/{part.getName()}", int(part.getName().split("=")[1]), part) for part in parts]
-        entry["folders"] = [kept for kept in entry["folders"] if kept[0] not in gone]
-        entry["folders"] += [[path, bucket, files.getContentSummary(at).getLength()] for path, bucket, at in written]
-        needed = 2 ** (sum(size for _, _, size in entry["folders"]) // BUCKET_BYTES).bit_length()
-        if entry["by"] and needed > 2 * entry["buckets"] and not regrown:
-            entry["buckets"] = needed
-            self._exchange(name, self._folders(name), self.read(name), regrown=True)
-
 
 class Warehouse:
     """The tables under `root`, on any file system that Spark can write; by default, a new shared scratch folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/") if root else new_folder(spark, "warehouse")
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._path(root or new_folder(spark, "warehouse"))
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        # The catalog would take a relative path to lie under its own folder.
+        self.root: str = (given if given.isAbsolute() else self._files.makeQualified(given)).toString()
         self._seen_version: int | None = None
 
-    def snapshot(self) -> Snapshot:
-        """The newest commit. Tables read from one snapshot agree with each other."""
-        return Snapshot(self.spark, self.root, self._newest_listing())
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The newest commit, or an earlier one. Tables read from one snapshot agree with each other."""
+        return Snapshot(self.spark, self.root, self._listing(version))
 
     def read(self, name: str) -> DataFrame:
         """The named table as of the newest commit."""
@@ -181,12 +167,13 @@ class Warehouse:
 
     def begin(self) -> Change:
         """Start a change on top of the newest commit. Nothing of it is visible until it is committed."""
-        return Change(self.spark, self.root, self._newest_listing())
+        return Change(self.spark, self.root, self._listing())
 
     def commit(self, change: Change) -> None:
         """Make a change visible, unless one of the tables or marks that it sets has been changed since it began."""
         with _COMMITTING:
-            self._add_listing(change.applied_to(self._newest_listing()))
+            self._add_listing(change.applied_to(self._listing()))
+            catalog.follow(self.snapshot, backwards=change.cascades)
 
     @contextmanager
     def change(self) -> Iterator[Change]:
@@ -198,7 +185,7 @@ class Warehouse:
     def _listing_path(self, version: int) -> Any:
         return self._path(f"{self.root}/_commits/{version:012d}.json")
 
-    def _newest_listing(self) -> dict[str, Any]:
+    def _newest_version(self) -> int:
         # A stream commits for years, so the folder is listed only once and then followed from the last version seen.
         version = self._seen_version
         if version is None:
@@ -207,7 +194,10 @@ class Warehouse:
         while self._files.exists(self._listing_path(version + 1)):
             version += 1
         self._seen_version = version
-        if not version:
+        return version
+
+    def _listing(self, version: int | None = None) -> dict[str, Any]:
+        if not (version := self._newest_version() if version is None else version):
             return {"version": 0, "tables": {}, "marks": {}}
         stream = self._files.open(self._listing_path(version))
         try:
@@ -227,13 +217,5 @@ class Warehouse:
             raise RuntimeError(f"Another application is writing to {self.root}; nothing was committed.")
 
 
-def _small_folders(folders: Sequence[_Folder]) -> list[_Folder]:
-    """In each crowded bucket, all folders but those that outweigh the smaller ones together, so few rows move twice."""
-    by_bucket, small = defaultdict(list), []
-    for folder in sorted(folders, key=lambda folder: folder.size):
-        by_bucket[folder.bucket].append(folder)
-    for crowd in (crowd for crowd in by_bucket.values() if len(crowd) > MAX_FOLDERS):
-        while len(crowd) > 2 and 2 * crowd[-1].size > sum(folder.size for folder in crowd):
-            crowd.pop()
-        small += crowd
-    return small
+def _new_write(name: str) -> str:
+    return f"{name}/write={uuid.uuid4().hex}"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from itinera.sources.partitioning import WHOLE, Partitioning
 from itinera.sources.warehouse import Change, Warehouse
 
 BatchWriter = Callable[[DataFrame, Change], None]
@@ -45,18 +46,17 @@ class Sink:
         with _state_on_disk(stream.sparkSession):
             return writer.option("checkpointLocation", f"{self.warehouse.root}/_streams/{name}").start()
 
-    def mirror(self, table: str, groups: DataFrame, key: Sequence[str]) -> StreamingQuery:
-        """Keep a streaming aggregation in a table, writing only the buckets that each batch changes."""
-        return self.start(table, groups, lambda changed, change: change.upsert(table, changed, key), "update")
+    def mirror(self, table: str, groups: DataFrame, key: Sequence[str], by: Partitioning = WHOLE) -> StreamingQuery:
+        """Keep a streaming aggregation in a table, writing only the partitions that each batch changes."""
+        return self.start(table, groups, lambda changed, change: change.upsert(table, changed, key, by), "update")
 
 
-def add_to_totals(change: Change, table: str, increments: DataFrame, key: Sequence[str]) -> None:
-    """Add `increments` to a table of sums, one row per `key`, in the same commit as the rows they stem from.
-
-    The table is partitioned by the first column of the key.
-    """
+def add_to_totals(
+    change: Change, table: str, increments: DataFrame, key: Sequence[str], by: Partitioning = WHOLE
+) -> None:
+    """Add `increments` to a table of sums, one row per `key`, in the same commit as the rows they stem from."""
     sums = [F.sum(name).alias(name) for name in increments.columns if name not in key]
-    change.create(table, increments.groupBy(*key).agg(*sums).schema, by=key[:1])
+    change.create(table, increments.groupBy(*key).agg(*sums).schema, by)
     change.edit(table, increments, lambda stored: stored.unionByName(increments).groupBy(*key).agg(*sums))
 
 

@@ -7,6 +7,7 @@ from itinera.operators.text.cleaning import urgent_words
 from itinera.operators.text.frequencies import word_counts
 from itinera.operators.vectors.centres import nearest_centre
 from itinera.session import side_by_side
+from itinera.sources.partitioning import ranges_of
 from itinera.sources.scratch import cached
 from itinera.sources.warehouse import Change
 from itinera.streaming.sink import Sink, add_to_totals
@@ -39,7 +40,7 @@ def assign_themes(points: DataFrame, centres: DataFrame, sink: Sink) -> Streamin
                 "cluster", "1L AS points", "distance AS total_distance", "bigint(theme <=> cluster) AS agreeing"
             )
             writes = [
-                lambda: change.append(THEME_ASSIGNMENTS, assigned),
+                lambda: change.append(THEME_ASSIGNMENTS, assigned, ranges_of("doc_id")),
                 lambda: add_to_totals(change, THEME_TOTALS, increments, ["cluster"]),
             ]
             side_by_side(change.spark, writes)

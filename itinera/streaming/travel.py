@@ -21,6 +21,7 @@ from itinera.operators.travel.records import sound_parts, trip_versions
 from itinera.operators.travel.storage import with_write_rules
 from itinera.schema import TICKETS
 from itinera.session import side_by_side
+from itinera.sources.partitioning import ranges_of
 from itinera.sources.scratch import cached
 from itinera.sources.warehouse import Change
 from itinera.streaming.sink import Sink, add_to_totals
@@ -49,13 +50,13 @@ def keep_trips_current(trip_extract: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep each process's last sound row and its number of sound `versions`."""
     versions = trip_versions(trip_extract).select("id_processo", "row_id", *TRACKED_TRIP_COLUMNS)
     current = last_per_key(versions, ["id_processo"], "row_id", F.count("*").alias("versions"))
-    return sink.mirror(CURRENT_TRIPS, current, ["id_processo"])
+    return sink.mirror(CURRENT_TRIPS, current, ["id_processo"], ranges_of("id_processo"))
 
 
 def quarantine_unsound_rows(extract: DataFrame, layout: Layout, sink: Sink) -> StreamingQuery:
     """Append the rows that the other streams pass over to the extract's quarantine."""
-    table = layout.quarantine_table
-    return sink.start(table, screening.unsound_rows(extract, layout), lambda rows, change: change.append(table, rows))
+    unsound = screening.unsound_rows(extract, layout)
+    return sink.start(layout.quarantine_table, unsound, lambda rows, change: screening.quarantine(change, layout, rows))
 
 
 def load_tickets(ticket_extract: DataFrame, trip_extract: DataFrame, sink: Sink) -> StreamingQuery:
@@ -68,8 +69,8 @@ def load_tickets(ticket_extract: DataFrame, trip_extract: DataFrame, sink: Sink)
         amounts = "valor AS total_valor", "taxa_servico AS total_taxa"
         daily = tickets.selectExpr("date(data_hora_emissao) AS issue_date", "1L AS tickets", *amounts)
         writes = [
-            lambda: change.append(ACCEPTED_TICKETS, tickets),
-            lambda: change.append(TICKET.quarantine_table, rejected),
+            lambda: change.append(ACCEPTED_TICKETS, tickets, ranges_of("row_id")),
+            lambda: screening.quarantine(change, TICKET, rejected),
             lambda: add_to_totals(change, DAILY_TICKET_TOTALS, daily, ["issue_date"]),
         ]
         side_by_side(change.spark, writes)
@@ -117,7 +118,7 @@ def apply_fee_requests(requests: DataFrame, sink: Sink) -> StreamingQuery:
     """Set the fees of the warehouse's stored tickets by their latest request, ignoring requests that come again."""
 
     def write(batch: DataFrame, change: Change) -> None:
-        change.upsert(FEE_REQUESTS, batch.distinct(), ["request_id"], by=["id_passagem"])
+        change.upsert(FEE_REQUESTS, batch.distinct(), ["request_id"], ranges_of("id_passagem"))
         touched = batch.select("id_passagem").distinct()
         competing = lookup(change.read(FEE_REQUESTS, touched), touched, "id_passagem", "request_id", "inner")
         apply_fees(change, winning_fee_requests(competing))
@@ -128,8 +129,8 @@ def apply_fee_requests(requests: DataFrame, sink: Sink) -> StreamingQuery:
 def _update_urgent_spend(change: Change, batch: DataFrame) -> None:
     trips = batch.where("orgao_pagador_id IS NULL").select("viagem_id", "row_id", "urgent")
     sums = batch.where("orgao_pagador_id IS NOT NULL").drop("row_id", "urgent")
-    change.create(TRIP_URGENCY, trips.schema, by=["viagem_id"])
-    # Only the buckets of the batch's trips are read. However many payments a trip has, it holds one row per agency.
+    change.create(TRIP_URGENCY, trips.schema, ranges_of("viagem_id"))
+    # Only the ranges of the batch's trips are read. However many payments a trip has, it holds one row per agency.
     known = change.read(TRIP_URGENCY, batch).join(batch.select("viagem_id").distinct(), "viagem_id", "left_semi")
     held = change.read(HELD_PAYMENTS, trips) if HELD_PAYMENTS in change.tables else sums.limit(0)
 
@@ -141,7 +142,7 @@ def _update_urgent_spend(change: Change, batch: DataFrame) -> None:
     increments = effects.selectExpr("orgao_pagador_id", "factor * payments AS payments", "factor * paid AS total_valor")
     writes = [
         lambda: change.upsert(TRIP_URGENCY, newer, ["viagem_id"]),
-        lambda: add_to_totals(change, HELD_PAYMENTS, sums, ["viagem_id", "orgao_pagador_id"]),
+        lambda: add_to_totals(change, HELD_PAYMENTS, sums, ["viagem_id", "orgao_pagador_id"], ranges_of("viagem_id")),
         lambda: add_to_totals(change, URGENT_SPEND, increments, ["orgao_pagador_id"]),
     ]
     side_by_side(change.spark, writes)

@@ -71,7 +71,7 @@ def test_a_time_in_a_daylight_saving_gap_is_read_and_shown_as_written(spark, con
     configure("spark.sql.session.timeZone", "America/Sao_Paulo")
     issued = frame(spark, day=["4/11/2018", "4/11/2018", "NA"], time=["0:30", "15:07", "15:07"])
     moments = issued.selectExpr(f"{cells.timestamp('day', 'time')} AS at")
-    shown = moments.select("at", display.timestamp_label("at"), display.timestamp_label("at", twelve_hour=True))
+    shown = moments.selectExpr("at", display.timestamp_label("at"), display.timestamp_label("at", twelve_hour=True))
     assert list(map(tuple, shown.collect())) == [
         (datetime(2018, 11, 4, 0, 30), "04/11/2018 00:30:00", "04/11/2018 12:30:00"),
         (datetime(2018, 11, 4, 15, 7), "04/11/2018 15:07:00", "04/11/2018 03:07:00"),

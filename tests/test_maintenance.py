@@ -1,20 +1,23 @@
 import shutil
 from datetime import datetime
 from functools import reduce
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from itinera.jobs import maintenance
+from itinera.jobs import lifecycle, maintenance
 from itinera.jobs.load import load_extracts, load_folder
 from itinera.jobs.merge import merge_delivery, merge_places
 from itinera.layouts import LEG, PAYMENT, TICKET, TRIP
 from itinera.operators.travel import quality
+from itinera.operators.travel.arrangement import Arrangement
 from itinera.operators.travel.tables import TravelTables
 from itinera.plans.maintenance import merge_new_places
 from itinera.schema import TABLES, TICKETS, TRIP_PARTS, TRIPS
-from itinera.sources.warehouse import Change, Warehouse
+from itinera.sources.folder import read_extracts
+from itinera.sources.warehouse import Change, Snapshot, Warehouse
 from tests.rows import BRASILIA, LISBON, UNKNOWN, extract, frame, leg, payment, ticket, trip, tuples
 
 NEW_YEAR = datetime(2023, 1, 1)
@@ -64,10 +67,12 @@ def test_deleting_cascades_and_twice_is_once(spark, stored):
         assert counts(stored) == [2, 1, 1, 2]
 
 
-def test_deleting_a_trip_writes_one_bucket_of_each_table(spark, small_folder, warehouse, monkeypatch):
-    monkeypatch.setattr("itinera.sources.warehouse.BUCKET_BYTES", 12_000)
+def stored_bytes(paths) -> int:
+    return sum(file.stat().st_size for path in paths for file in Path(path).glob("*.parquet"))
+
+
+def test_deleting_a_trip_writes_one_partition_of_each_table(spark, small_folder, warehouse):
     load_folder(small_folder, warehouse, tables=[TRIPS, *TRIP_PARTS])
-    monkeypatch.undo()
     before, sizes = warehouse.snapshot(), counts(warehouse)
     owners = reduce(DataFrame.intersect, (before.read(table.name).select("viagem_id") for table in TRIP_PARTS))
     maintenance.delete_trips(warehouse, before.read("viagem").where(f"id = {owners.first()[0]}"))
@@ -76,6 +81,74 @@ def test_deleting_a_trip_writes_one_bucket_of_each_table(spark, small_folder, wa
     assert all(now < then for now, then in zip(counts(warehouse), sizes))
 
 
+def test_changing_the_busiest_month_rewrites_under_a_fifth_of_the_year(spark, medium_folder, warehouse):
+    def folders() -> set[str]:
+        return {path for table in (TRIPS, *TRIP_PARTS) for path in warehouse.snapshot().paths(table.name)}
+
+    tables = load_folder(medium_folder, warehouse, tables=list(TABLES.values()))
+    august, loaded = tables["viagem"].where("month(data_inicio) = 8"), folders()
+    maintenance.delete_trips(warehouse, august.where("row_id % 3 = 0"))
+    thinned, processes = folders(), august.select("id_processo")
+    again = {kind: rows.join(processes, "id_processo") for kind, rows in read_extracts(spark, medium_folder).items()}
+    merge_delivery(warehouse, {kind: rows.withColumn("row_id", rows.row_id + 10**5) for kind, rows in again.items()})
+    assert 0 < stored_bytes(thinned - loaded) < stored_bytes(folders() - thinned) < stored_bytes(loaded) / 5
+
+
+def test_a_fee_request_reads_no_more_of_a_larger_table(spark, tmp_path, monkeypatch):
+    read, scan = [], Snapshot._scan
+
+    def noting_scan(snapshot, name, partitions):
+        read[-1].update(snapshot.folders(name)[partition] for partition in partitions)
+        return scan(snapshot, name, partitions)
+
+    for size in (120, 600):
+        rows = {TRIP: [trip(str(n)) for n in range(size)], TICKET: [ticket(str(n)) for n in range(size)]}
+        warehouse = Warehouse(spark, str(tmp_path / str(size)))
+        Arrangement(range_size=50).settled_in(warehouse)
+        load_extracts({kind: extract(spark, kind, rows[kind]) for kind in rows}, warehouse, [TICKETS], validate=False)
+        read.append(set())
+        with monkeypatch.context() as patch:
+            patch.setattr(Snapshot, "_scan", noting_scan)
+            maintenance.set_service_fees(warehouse, fee_request(spark, 131, 20))
+        assert tuples(warehouse.read("passagem").where("taxa_servico = 20").select("row_id")) == [(131,)]
+    assert len(read[1]) == 2 and stored_bytes(read[1]) < 1.05 * stored_bytes(read[0])
+
+
+@pytest.mark.parametrize("deleted", [["3"], ["1", "2", "3"]])
+def test_deleted_rows_never_return_and_their_ids_are_not_given_again(spark, stored, deleted):
+    before = {name: {row.id for row in stored.read(name).collect()} for name in ("viagem", "pagamento")}
+    maintenance.delete_trips(stored, frame(spark, id_processo=deleted))
+    # The first row of each extract was loaded before.
+    rows = {TRIP: [trip("3"), trip("4")], PAYMENT: [payment("3"), payment("4"), payment("3")]}
+    reopened = Warehouse(spark, stored.root)
+    merge_delivery(reopened, {layout: extract(spark, layout, rows[layout], first_row_id=15) for layout in rows})
+    for name, ids in before.items():
+        [new] = reopened.read(name).where("row_id >= 15").collect()
+        assert new.row_id == 17 and new.id > max(ids)
+    assert tuples(reopened.read("payment_quarantine").select("row_id", "reason")) == [(19, "unknown_trip")]
+
+
+def test_a_series_of_changes_carries_on_after_a_stop_and_deletes_no_later_trip(spark, warehouse, monkeypatch):
+    def delivery(first_row_id: int, trips: list, tickets: list) -> dict:
+        rows = {TRIP: trips, TICKET: tickets, LEG: [], PAYMENT: []}
+        return {layout: extract(spark, layout, rows[layout], first_row_id) for layout in rows}
+
+    first = delivery(1, [trip("1"), trip("2")], [ticket("1", valor_passagem="-5"), ticket("2")])
+    later = delivery(11, [trip("2")], [ticket("2")])
+    inputs = warehouse, first, frame(spark, id_processo=["2"]), later, fee_request(spark, 11, -300)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(lifecycle, "apply_fees", lambda *_, **__: 1 / 0)
+        lifecycle.maintain_database(*inputs)
+    assert tuples(lifecycle.maintain_database(*inputs)) == [
+        ("passagem", 1, 1, "1", 103, 1, False, 0, 5),
+        ("passagem", 3, 3, "2", 203, 1, True, 100, 5),
+        ("passagem", 11, 4, "2", 303, 2, False, 100, 0),
+        ("viagem", 1, 103, "1", None, 1, False, None, None),
+        ("viagem", 3, 203, "2", None, 1, True, None, None),
+        ("viagem", 11, 303, "2", None, 2, False, None, None),
+    ]
+
+
 def test_a_deletion_that_stops_midway_leaves_no_orphans(spark, stored, monkeypatch):
     edit = Change.edit
     monkeypatch.setattr(Change, "edit", lambda *call: 1 / 0 if call[1] == "pagamento" else edit(*call))
@@ -129,10 +202,10 @@ def test_merging_trips_keeps_ids_links_new_servants_and_twice_is_once(spark, sto
     people = tables.follow(tables["viagem"], "servidor", "id", servant="servidor_id")
     trips = tables.follow(people, "cargo", "id", post="servant.cargo_id")
     assert tuples(trips.select("id", "id_processo", "row_id", "urgente", "servant.nome", "post.orgao_id")) == [
-        (11, "1", 101, True, "Ana", 11),
-        (13, "2", 103, False, "Bruno", 11),
-        (15, "3", 15, False, "Ana", 11),
-        (16, "4", 105, False, "Caio", 12),
+        (103, "1", 101, True, "Ana", 11),
+        (203, "2", 103, False, "Bruno", 11),
+        (303, "3", 15, False, "Ana", 11),
+        (403, "4", 105, False, "Caio", 12),
     ]
     assert quality.findings(tables, list(TABLES.values())).where("violations > 0").collect() == []
 

@@ -12,6 +12,7 @@ from itinera.jobs.load import load_extracts
 from itinera.jobs.merge import merge_delivery
 from itinera.jobs.publish import publish_reports
 from itinera.layouts import LEG, PAYMENT, TICKET, TRIP
+from itinera.operators.travel.arrangement import Arrangement
 from itinera.operators.travel.records import SOURCE_LAYOUTS
 from itinera.operators.travel.tables import TravelTables
 from itinera.plans.streams import stream_files_to_tables
@@ -44,7 +45,8 @@ def reasons(warehouse: Warehouse) -> list:
 def test_deliveries_give_the_tables_of_one_load_keep_ids_and_may_be_repeated(spark, odd_folder, warehouse, monkeypatch):
     extracts, whole = read_extracts(spark, odd_folder), Warehouse(spark)
     load_extracts(extracts, whole, validate=False)
-    monkeypatch.setattr("itinera.sources.warehouse.BUCKET_BYTES", 4000)
+    monkeypatch.setattr("itinera.sources.partitioning.RANGE_SIZE", 4)
+    Arrangement(range_size=4).settled_in(warehouse)
     first, second = ({kind: rows.where(f"row_id div 2 % 2 = {n}") for kind, rows in extracts.items()} for n in (0, 1))
     load_extracts(first, warehouse, validate=False)
     loaded = contents(warehouse)

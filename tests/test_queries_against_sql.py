@@ -65,6 +65,7 @@ QUERIES = [
     (reports.trip_details_corrected, reports_sql.TRIP_DETAILS_SQL),
     (reports.trip_cost_summary, reports_sql.TRIP_COSTS_SQL),
     (reports.reconcile_trip_totals, reports_sql.UNRECONCILED_TOTALS_SQL),
+    (reports.monthly_spend_rollup, reports_sql.MONTHLY_SPEND_SQL),
     (text.mine_urgent_justifications, text_sql.URGENT_CORPUS_SQL),
     (text.clean_justifications, text_sql.PLAIN_JUSTIFICATIONS_SQL),
     (text.clean_justifications_corrected, text_sql.CONTENT_JUSTIFICATIONS_SQL),

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from itinera.sources import warehouse as warehouses
+from itinera.sources.partitioning import WHOLE, ranges_of
 from itinera.sources.scratch import shared_folder
 from itinera.sources.warehouse import Warehouse
 from tests.rows import frame, tuples
@@ -29,38 +29,38 @@ def test_replacing_a_table_keeps_the_files_of_earlier_readers(spark, warehouse):
     assert warehouse.snapshot().paths("a") != earlier.paths("a") and Path(*earlier.paths("a")).is_dir()
 
 
-@pytest.mark.parametrize("bucket_bytes", [300, warehouses.BUCKET_BYTES])
-def test_the_newest_upsert_wins_and_the_folders_are_plain_parquet(spark, warehouse, monkeypatch, bucket_bytes):
-    monkeypatch.setattr(warehouses, "BUCKET_BYTES", bucket_bytes)
+@pytest.mark.parametrize("by", [WHOLE, ranges_of("key", 2)])
+def test_the_newest_upsert_wins_and_the_folders_are_plain_parquet(spark, warehouse, by):
     expected = {}
-    for version, keys in enumerate((["a", "b", None], ["b", None], ["b", "c"], ["c"], ["d", None])):
+    for version, keys in enumerate((["1", "2", None], ["2", None], ["2", "c"], ["c"], ["-9", None])):
         with warehouse.change() as change:
-            change.upsert("t", frame(spark, key=keys, value=[version] * len(keys)), ["key"])
+            change.upsert("t", frame(spark, key=keys, value=[version] * len(keys)), ["key"], by)
         expected |= dict.fromkeys(keys, version)
         stored = warehouse.read("t").collect()
         assert dict(stored) == expected and len(stored) == len(expected)
     assert dict(spark.read.parquet(*warehouse.snapshot().paths("t")).collect()) == expected
 
 
-def test_a_grown_table_is_partitioned_and_a_small_change_writes_only_its_bucket(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouses, "BUCKET_BYTES", 20_000)
+def test_a_small_change_reads_and_writes_only_its_partition(spark, warehouse):
     with warehouse.change() as change:
-        change.append("t", spark.range(10_000).selectExpr("id", "xxhash64(id) AS value"), by=["id"])
+        change.append("t", spark.range(10_000).selectExpr("id", "xxhash64(id) AS value"), ranges_of("id", 1250))
     before = set(warehouse.snapshot().paths("t"))
     with warehouse.change() as change:
-        change.upsert("t", spark.range(7, 8).selectExpr("int(id) AS id", "0 AS value"), ["id"])
+        change.upsert("t", spark.range(7, 900).selectExpr("int(id) AS id", "0 AS value"), ["id"])
     after = set(warehouse.snapshot().paths("t"))
     assert len(before) == len(after) == 8 and len(after - before) == 1
     assert warehouse.read("t").count() == 10_000 and tuples(warehouse.read("t").where("id = 7")) == [(7, 0)]
-    assert warehouse.snapshot().read("t", near=spark.range(7, 8)).count() < 1500
+    assert warehouse.snapshot().read("t", near=spark.range(7, 8)).count() == 1250
+    with pytest.raises(ValueError, match="not read"), warehouse.change() as change:
+        change.edit("t", spark.range(1), lambda rows: rows.selectExpr("id + 1 AS id", "value"))
 
 
 def test_the_folders_stay_few_over_many_appends(spark, warehouse):
-    for batch in range(50):
+    for batch in range(20):
         with warehouse.change() as change:
-            change.append("log", spark.range(batch, batch + 1, 1, 1))
-        assert len(warehouse.snapshot().paths("log")) <= warehouses.MAX_FOLDERS
-    assert tuples(warehouse.read("log")) == [(batch,) for batch in range(50)]
+            change.append("log", spark.range(batch, batch + 1, 1, 1), ranges_of("id", 8))
+        assert len(warehouse.snapshot().paths("log")) == batch // 8 + 1
+    assert tuples(warehouse.read("log")) == [(batch,) for batch in range(20)]
 
 
 def test_overlapping_changes_conflict_only_on_the_same_table(spark, warehouse):
@@ -78,7 +78,8 @@ def test_scratch_space_is_under_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in Warehouse(spark).root
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
