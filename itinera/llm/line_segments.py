@@ -92,7 +92,7 @@ def _widened(lines: DataFrame) -> DataFrame:
 def _segments(sized: DataFrame, part: _Pass) -> DataFrame:
     """The segments of a pass, keyed by their text and their zone of `edits` characters within the line."""
     lines = sized.where(f"width = {part.width} AND length BETWEEN {part.shortest} AND {part.longest}")
-    lines = _widened(lines.where(f"pmod(line, {part.shares}) = {part.share}").repartition("component", "length"))
+    lines = _widened(lines.where(f"pmod(line, {part.shares}) = {part.share}").repartition("line"))
     numbered = lines.selectExpr("*", f"explode(sequence(0, int(length(wide) div {4 * part.width}) - 1)) AS number")
     key = _key(f"number * {part.width}", f"number * {part.width} div {part.edits}", part.width)
     segments = numbered.selectExpr(key, "component AS other", "length", "edits", "number")

@@ -3,19 +3,13 @@ from fractions import Fraction
 from itertools import combinations, pairwise
 
 import numpy as np
-import pyarrow as pa
 import pytest
 import regex
 import xxhash
 
-from itinera.llm import line_kernels, queries
-from itinera.llm.line_dedup import (
-    anchored_edits,
-    block_masks,
-    drop_repeated_lines,
-    hashed_lines,
-    without_common_ends,
-)
+from itinera.llm import queries
+from itinera.llm.line_dedup import anchored_edits, drop_repeated_lines, without_common_ends
+from itinera.llm.line_hashes import hashed_lines
 from itinera.llm.line_segments import segment_candidates
 from itinera.sources.scratch import staged
 from tests.llm.corpus import ODD_TEXTS, documents, edited, garbled, in_order, prose, stored_rows, words
@@ -27,18 +21,32 @@ def normalised(line: str) -> str:
     return " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
 
-def simhash(line: str) -> int:
-    votes = np.array([xxhash.xxh64_intdigest(word.encode(), 42) for word in set(line.split())], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * (votes >> bit & 1).sum() > len(votes))
+def simhashes(line: str) -> list[list[int]]:
+    """The blocks of the line's fingerprint in each of its bands."""
+    trigrams, parts = [f" {line} "[at : at + 3] for at in range(len(line))], line.split()
+    bands = [trigrams] * (len(line) < 64 or len(line) // 16 > len(parts)) + [parts] * (len(line) >= 54)
+
+    def blocks(features: list[str]) -> list[int]:
+        hashes = np.array([xxhash.xxh64_intdigest(feature.encode(), 42) for feature in features], np.uint64)
+        votes = np.unique(hashes.view(np.int64))
+        firsts = np.searchsorted(votes, [2**61 * arc for arc in range(-4, 4)])
+        voters = [votes.take(range(first, first + 5), mode="wrap") for first in firsts]
+        return [sum(1 << bit for bit in range(64) if (five >> bit & 1).sum() > 2) for five in voters]
+
+    return list(map(blocks, bands))
 
 
 def edit_distance(left: str, right: str) -> int:
-    symbols, steps = np.array(list(right)), np.arange(len(right) + 1)
-    row = steps
-    for symbol in left:
-        offers = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (symbols != symbol)))
-        row = np.minimum.accumulate(offers - steps) + steps
-    return int(row[-1])
+    """By the bit-parallel method of Myers (1999), with a whole column in one integer."""
+    places, every = dict.fromkeys(left + right, 0), (1 << len(left)) - 1
+    for place, symbol in enumerate(left):
+        places[symbol] |= 1 << place
+    rises, falls = every, 0
+    for symbol in right:
+        level = (((places[symbol] & rises) + rises) ^ rises | places[symbol] | falls) & every
+        ups, downs = (falls | every ^ (level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (downs | every ^ (level | ups)) & every, ups & level
+    return len(right) + rises.bit_count() - falls.bit_count()
 
 
 def similar_pairs(lines: list[str], similarity: str) -> list[tuple[int, int]]:
@@ -49,7 +57,7 @@ def similar_pairs(lines: list[str], similarity: str) -> list[tuple[int, int]]:
     def linked(i: int, j: int) -> bool:
         most = max(allowed[i], allowed[j])
         possible = abs(len(lines[i]) - len(lines[j])) <= most and len(trigrams[i] - trigrams[j]) <= 3 * most
-        return possible and line_kernels.edit_distance(lines[i], lines[j]) <= most
+        return possible and edit_distance(lines[i], lines[j]) <= most
 
     return [pair for pair in combinations(range(len(lines)), 2) if linked(*pair)]
 
@@ -66,20 +74,15 @@ def plain_dedup(texts, similarity: str = "0.85") -> list[str | None]:
     return [text and "\n".join(filter(stays, text.split("\n"))) for text in texts]
 
 
-def test_hashes_equal_a_plain_vote_for_lines_of_any_length(spark):
+def test_fingerprints_equal_a_plain_vote_for_any_length_and_punctuation(spark):
     texts = [*(prose(count, count) for count in range(1, 60)), "Ünï, ÜNÏ… 汉字 x_1", " ".join(map(str, range(150_000)))]
-    found = in_order(hashed_lines(documents(spark, texts)))
-    assert [row["simhash"] % 2**64 for row in found] == [simhash(normalised(text)) for text in texts]
-    assert [row["length"] for row in found] == [len(normalised(text)) for text in texts]
-
-
-def test_hashes_are_right_around_the_counters_capacity_and_for_any_punctuation(spark):
-    counted = [" ".join(map(str, range(count))) for count in (32, 33, 126, 127, 128, 129, 254, 255)]
-    texts = [*counted, *garbled(400, ["a", "B", "É", "½", "汉", "😀", " ", ". ", ", ", ".", "_", "×", "\r", "\x85"], 8)]
+    texts += ["汉字没有空格" * 30, "la " * 50]
+    texts += garbled(400, ["a", "B", "É", "½", "汉", "😀", "𝔲", " ", ". ", ", ", ".", "_", "×", "\r", "\x85"], 8)
     plains = list(filter(None, map(normalised, texts)))
-    found = in_order(hashed_lines(documents(spark, texts)))
-    assert [(row["simhash"] % 2**64, row["length"]) for row in found] == [(simhash(x), len(x)) for x in plains]
-    assert len({row["line"] for row in found}) == len(set(plains))
+    found = sorted(hashed_lines(documents(spark, texts)).collect())
+    expected = [(blocks, len(plain)) for plain in plains for blocks in simhashes(plain)]
+    assert [([block % 2**64 for block in row.simhash], row.length) for row in found] == expected
+    assert len({row.line for row in found}) == len(set(plains))
 
 
 def test_common_ends_leave_the_distance_as_it_is_and_anchors_never_understate_it(spark):
@@ -91,34 +94,7 @@ def test_common_ends_leave_the_distance_as_it_is_and_anchors_never_understate_it
     assert all(exact == edit_distance(a, b) <= bound for a, b, exact, bound in rows.collect())
 
 
-@pytest.mark.parametrize("blocks", [4, 5, 6])
-def test_three_differing_bits_leave_some_blocks_whole(blocks):
-    masks = block_masks(blocks, blocks - 3)
-    assert all(any(not mask & sum(1 << bit for bit in bits) for mask in masks) for bits in combinations(range(64), 3))
-
-
-def test_the_arrow_hash_is_the_majority_of_the_hashes_of_single_words():
-    texts = [*ODD_TEXTS, *(prose(count, count, 10**6) for count in (1, 2, 3, 40, 700)), "B a\n\n--\nb, A!\na b"]
-    split = [map(normalised, (text or "").split("\n")) for text in texts]
-    lines = [(n, at, plain) for n, parts in enumerate(split) for at, plain in enumerate(parts) if plain]
-    owners, found = line_kernels.describe_lines(pa.array(texts))
-    assert list(zip(owners, found["line_no"], found["length"])) == [(n, at, len(plain)) for n, at, plain in lines]
-    plains = [plain for _, _, plain in lines]
-    assert len(set(zip(found["line"], plains))) == len(set(plains)) == len(set(found["line"]))
-    for plain, whole in zip(plains, found["simhash"]):
-        votes = line_kernels.describe_lines(pa.array(set(plain.split())))[1]["simhash"]
-        assert [whole >> bit & 1 for bit in range(64)] == [(votes >> bit & 1).mean() > 0.5 for bit in range(64)]
-    assert len(line_kernels.describe_lines(pa.array([None, "!"]))[0]) == 0
-
-
-def test_the_bit_parallel_distance_is_exact_and_the_greedy_one_never_lower():
-    for left, right in pairwise(garbled(400, ["a", "b ", "é ", "ab "], 60)):
-        exact = edit_distance(left, right)
-        assert line_kernels.edit_distance(left, right) == exact <= line_kernels.greedy_edits(left, right)
-
-
-@pytest.mark.parametrize("kernels", [None, line_kernels.ARROW])
-def test_the_result_equals_comparing_all_pairs(spark, no_broadcast, kernels):
+def test_the_exact_result_equals_comparing_all_pairs(spark, no_broadcast):
     rng, chain = random.Random(1), [prose(70, 1, 10**6)]
     for step in range(25):
         chain.append(edited(chain[-1], 1, step))
@@ -129,12 +105,11 @@ def test_the_result_equals_comparing_all_pairs(spark, no_broadcast, kernels):
     lines = [*chain, *crowd, *reordered, *(prose(12, seed) for seed in range(60)), *["", "---", "Share!", "share"] * 8]
     rng.shuffle(lines)
     texts = [*ODD_TEXTS, *("\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4))]
-    found = in_order(drop_repeated_lines(documents(spark, texts), 0.95, kernels=kernels))
+    found = in_order(drop_repeated_lines(documents(spark, texts), 0.95, exact=True))
     assert [row["text"] for row in found] == plain_dedup(texts, "0.95") != plain_dedup(texts, "1")
 
 
-@pytest.mark.parametrize("kernels", [None, line_kernels.ARROW])
-def test_near_copies_of_any_length_are_found_up_to_the_last_allowed_edit(spark, kernels):
+def test_near_copies_of_any_length_are_found_up_to_the_last_allowed_edit(spark):
     # The lines and their evenly spread typos are made up for the test.
     texts = []
     for seed, count in enumerate([3, 5, 12, 30, 50, 110, 400] * 6):
@@ -143,7 +118,7 @@ def test_near_copies_of_any_length_are_found_up_to_the_last_allowed_edit(spark,
         for at in (n * len(line) // typos for n in range(typos)):
             letters[at] = ["", "é", letters[at] + "𝔲"][seed % 3]
         texts += [line, "".join(letters), edited(line, 1, seed)]
-    found = in_order(drop_repeated_lines(documents(spark, texts), kernels=kernels))
+    found = in_order(drop_repeated_lines(documents(spark, texts), exact=True))
     assert [row["text"] for row in found] == plain_dedup(texts)
     assert {row["n_removed"] for row in found[1::3]} == {0, 1}
 
@@ -163,21 +138,37 @@ def test_segments_lose_no_pair_when_sought_in_many_passes(spark, monkeypatch, si
     assert {tuple(sorted(pair)) for pair in found} >= set(similar_pairs(lines, similarity)) != set()
 
 
-def test_a_much_repeated_row_has_the_hash_of_a_single_one(spark):
-    repeated = spark.range(40_000).selectExpr("1L AS doc_id", "'one line again' AS text")
-    assert [row.simhash % 2**64 for row in hashed_lines(repeated).distinct().collect()] == [simhash("one line again")]
+def test_fingerprints_alone_find_nearly_all_edited_lines_and_link_no_others(spark, no_broadcast):
+    lines = [prose(count, seed, 10**6) for seed, count in enumerate([6, 12, 25, 50, 110, 400] * 25)]
+    copies = [edited(line, 1 + line.count(" ") // 20, 1) for line in lines]
+    texts = [*lines, *copies, prose(30_000, 1), edited(prose(30_000, 1), 3, 1)]
+    found = [row["n_removed"] for row in in_order(drop_repeated_lines(documents(spark, texts)))]
+    expected = np.array([not text for text in plain_dedup(texts[:-2])])
+    assert found[-2:] == [0, 1] and (found[:-2] <= expected).all() and sum(found[:-2]) >= 0.95 * expected.sum() > 100
+
+
+def test_crowds_are_linked_through_leaders_and_equal_fingerprints_are_told_apart(spark):
+    rng, crowd = random.Random(1), [edited(prose(60, 2, 10**6), 2, seed) for seed in range(300)]
+    orders = [" ".join(rng.sample(words(40, 3, 10**6), 40)) for _ in range(8)]
+    texts = [*crowd, *(f"{order} {extra}" for order in orders for extra in order.split()[:2])]
+    assert [row["text"] for row in in_order(drop_repeated_lines(documents(spark, texts)))] == plain_dedup(texts)
 
 
-@pytest.mark.parametrize("kernels", [None, line_kernels.ARROW])
-def test_repeated_and_missing_ids(spark, kernels):
+def test_repeated_and_missing_ids(spark):
     rows = [(None, "a\nb"), (1, "a\nA.\nb"), (1, "a\nA.\nb"), (2, "b\nc"), (2, "d\n\na\n"), (3, "b"), (4, None)]
     docs = documents(spark, [text for _, text in rows], [key for key, _ in rows])
-    assert tuples(drop_repeated_lines(docs, kernels=kernels)) == [
+    assert tuples(drop_repeated_lines(docs)) == [
         (None, "a\nb", 0), (1, "a\nb", 1), (1, "a\nb", 1), (2, "c", 1), (2, "d\n\n", 1), (3, "", 1), (4, None, 0)
     ]
 
 
-def test_the_query_equals_comparing_all_pairs(spark, small_folder):
+def test_the_query_removes_nearly_all_that_comparing_all_pairs_does_and_nothing_else(spark, small_folder):
     texts = [doc["text"] for doc in stored_rows(small_folder)]
-    found = in_order(queries.deduplicated_lines(spark, small_folder))
-    assert [row["text"] for row in found] == plain_dedup(texts) != texts
+    exact = drop_repeated_lines(queries.read_corpus_table(spark, small_folder), exact=True)
+    assert [row["text"] for row in in_order(exact)] == (expected := plain_dedup(texts))
+    found = [row["text"] for row in in_order(queries.deduplicated_lines(spark, small_folder))]
+    left, least, most = (
+        {(number, line) for number, text in enumerate(result) for line in text.split("\n") if line}
+        for result in (found, expected, plain_dedup(texts, "1"))
+    )
+    assert least <= left < most and len(left - least) <= 0.05 * len(most - least)
