@@ -73,8 +73,9 @@ def test_the_payment_routine_reads_one_partition_for_one_trip(spark, named, othe
     expected = tuples(views.trip_payments(named, frame(spark, id=[trip_id])).drop("id"))
     configure("spark.sql.adaptive.enabled", "false")
     views.register_trip_payments(named)
-    for session, routine in ((other, "named.pagamentos_viagem"), (spark, "pagamentos_viagem")):
-        found = session.sql(f"SELECT * FROM {routine}({trip_id})")
+    other.sql("USE named")
+    for session in (other, spark):
+        found = session.sql(f"SELECT * FROM pagamentos_viagem({trip_id})")
         assert tuples(found) == expected != []
         assert plan_of(found).collectLeaves().head().metrics().apply("numPartitions").value() == 1
     assert len(named.snapshot.paths("pagamento")) == 12
