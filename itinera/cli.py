@@ -15,8 +15,9 @@ from itinera.jobs.publish import publish_reports
 from itinera.layouts import LEG, PAYMENT, TICKET, TRIP, Layout
 from itinera.operators.sampling import SEED, exact_samples
 from itinera.operators.text.cleaning import Lexicon
+from itinera.operators.text.lsa import DIMENSIONS, Features
 from itinera.operators.text.stopwords import default_stop_lists
-from itinera.operators.text.tfidf import documents_of
+from itinera.operators.text.tfidf import SHARES, documents_of
 from itinera.operators.travel import views
 from itinera.operators.travel.arrangement import Arrangement
 from itinera.operators.travel.tables import StoredTables
@@ -111,18 +112,24 @@ def _themes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     documents, warehouse = _documents(spark, options), Warehouse(spark, options.target)
     if options.method == "dbscan":
         density = options.radius, options.min_neighbours
-        themes.find_dense_themes(documents, warehouse, *density, options.seed, options.curve_recall)
+        themes.find_dense_themes(documents, warehouse, *density, options.seed, options.curve_recall, _features(options))
     elif options.method == "ward-tree":
-        themes.find_theme_tree(documents, warehouse, options.k, options.seed)
+        themes.find_theme_tree(documents, warehouse, options.k, options.seed, _features(options))
     else:
-        themes.find_themes(documents, warehouse, options.method, options.k, options.seed)
+        themes.find_themes(documents, warehouse, options.method, options.k, options.seed, _features(options))
     warehouse.read("scores").show()
     return warehouse.read("themes").drop("centre").orderBy("cluster_size", ascending=False)
 
 
 def _sweep(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Score every number of clusters worth trying on a cleaned corpus."""
-    return tuning.sweep_cluster_counts(_documents(spark, options), options.method, options.seed)
+    return tuning.sweep_cluster_counts(_documents(spark, options), options.method, options.seed, _features(options))
+
+
+def _settings(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Score the themes of a cleaned corpus under several frequency bounds and vector widths."""
+    documents, warehouse = _documents(spark, options), Warehouse(spark, options.target)
+    return tuning.sweep_theme_settings(documents, warehouse, widths=options.widths, seed=options.seed)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -156,6 +163,10 @@ def _documents(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return documents
 
 
+def _features(options: argparse.Namespace) -> Features:
+    return Features(options.width, (options.min_share, options.max_share), options.max_terms)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="itinera")
     parser.add_argument("--rows", type=int, default=100, help="how many rows of the result to print")
@@ -198,9 +209,16 @@ def _parser() -> argparse.ArgumentParser:
     find.add_argument("--min-neighbours", type=int, default=MIN_NEIGHBOURS)
     find.add_argument("--curve-recall", type=float, help="approximate the distance curve of dbscan, such as 0.99")
     sweep.add_argument("--method", choices=["kmeans", "bisecting"], default="kmeans")
-    for clustering in (find, sweep):
+    settings = command(_settings, "corpus", "target")
+    settings.add_argument("--widths", type=int, nargs="+", default=tuning.WIDTHS)
+    for embedding in (find, sweep):
+        embedding.add_argument("--width", type=int, default=DIMENSIONS, help="the number of latent components")
+        embedding.add_argument("--min-share", type=float, default=SHARES[0], help="of documents that must hold a term")
+        embedding.add_argument("--max-share", type=float, default=SHARES[1], help="of documents that may hold a term")
+        embedding.add_argument("--max-terms", type=int, help="keep only so many terms, those in most documents")
+    for clustering in (find, sweep, settings):
         clustering.add_argument("--sample", type=int, help="use only this many random documents")
         clustering.add_argument("--seed", type=int, default=SEED)
-    for reader in (load, merge, mine, find, sweep):
+    for reader in (load, merge, mine, find, sweep, settings):
         reader.add_argument("--format", choices=["csv", "parquet"], default="csv")
     return parser

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from itinera.functions.literals import arrow_schema, one_row, small_table
 from itinera.operators.joins import lookup
 from itinera.operators.sampling import SEED
-from itinera.operators.text.lsa import Embedding, LsaModel, fit_embedding
+from itinera.operators.text.lsa import Embedding, Features, LsaModel, fit_embedding, load_model
+from itinera.operators.text.term_tables import LsaTable
 from itinera.operators.travel.tables import TravelTables
 from itinera.operators.vectors import bisecting, kmeans, profiles, ward
 from itinera.operators.vectors.centres import cluster_centres, nearest_centre
@@ -48,7 +49,12 @@ METHODS = {
 
 
 def find_themes(
-    documents: DataFrame, warehouse: Warehouse, method: str = "kmeans", k: int | None = None, seed: int = SEED
+    documents: DataFrame,
+    warehouse: Warehouse,
+    method: str = "kmeans",
+    k: int | None = None,
+    seed: int = SEED,
+    features: Features = Features(),
 ) -> DataFrame:
     """Group all (doc_id, text) rows into `k` themes; returns them with vector, cluster, cluster_size and top_terms.
 
@@ -56,7 +62,7 @@ def find_themes(
     `first_phrases`, `sample_phrases` and `scores`.
     """
     with warehouse.change() as change:
-        _write_themes(documents, change, METHODS[method], k, seed)
+        _write_themes(fit_embedding(documents, features, seed), change, METHODS[method], k, seed)
     themes = change.read("themes").select("cluster", "cluster_size", "top_terms")
     return lookup(change.read("assignments"), themes, "cluster", spread="doc_id")
 
@@ -68,6 +74,7 @@ def find_dense_themes(
     min_neighbours: int = MIN_NEIGHBOURS,
     seed: int = SEED,
     curve_recall: float | None = None,
+    features: Features = Features(),
 ) -> DataFrame:
     """Find the dense groups of near-identical texts; returns all rows with vector, cluster, kind and cluster_size.
 
@@ -75,7 +82,7 @@ def find_dense_themes(
     `first_phrases`, `sample_phrases` and `scores`, for which noise is one more cluster. The curve is the one step
     whose time can grow quadratically; `curve_recall` makes it approximate and leaves the clusters exact.
     """
-    embedding = fit_embedding(documents, seed=seed)
+    embedding = fit_embedding(documents, features, seed)
     points = embedding.points()
     with warehouse.change() as change:
         searches = {
@@ -93,14 +100,16 @@ def find_dense_themes(
     return lookup(assigned, change.read("themes"), "cluster", spread="doc_id")
 
 
-def find_theme_tree(documents: DataFrame, warehouse: Warehouse, k: int | None = None, seed: int = SEED) -> DataFrame:
+def find_theme_tree(
+    documents: DataFrame, warehouse: Warehouse, k: int | None = None, seed: int = SEED, features: Features = Features()
+) -> DataFrame:
     """Group all (doc_id, text) rows into `k` themes by exact Ward linkage, with every broader grouping above them.
 
     Returns what `find_themes` does and `path`, a document's group when 1, 2, ... `k` are left; if distinct vectors run
     out, the finest cut repeats. Commits the same tables and `theme_tree`, which for each `level` from 1 lists every
     group with its `parent` one level up, its size, centre and top terms.
     """
-    embedding, depth = fit_embedding(documents, seed=seed), k or ward.CLUSTERS
+    embedding, depth = fit_embedding(documents, features, seed), k or ward.CLUSTERS
     with warehouse.change() as change:
         change.replace("assignments", ward.ward(embedding.points(), depth))
         assigned = change.read("assignments")
@@ -122,7 +131,7 @@ def assign_to_stored_themes(documents: DataFrame, warehouse: Warehouse) -> DataF
     """
     stored = warehouse.snapshot()
     themes = stored.read("themes")
-    assigned = nearest_centre(LsaModel.from_table(stored.read("lsa_model")).embed(documents), themes)
+    assigned = nearest_centre(load_model(stored.read("lsa_model")).embed(documents), themes)
     return lookup(assigned, themes.select("cluster", "top_terms"), "cluster", spread="doc_id")
 
 
@@ -135,7 +144,7 @@ def price_urgency_themes(tables: TravelTables, corpus: DataFrame, warehouse: War
     trips = tables["viagem"].select("id", "id_processo", "row_id").join(paid, "id", "left").join(corpus, "row_id")
     documents = staged(trips.selectExpr("row_id AS doc_id", "id_processo", "text", "coalesce(paid, 0) AS paid"))
     with warehouse.change() as change:
-        _write_themes(documents, change, METHODS["kmeans"], None, seed)
+        _write_themes(fit_embedding(documents, seed=seed), change, METHODS["kmeans"], None, seed)
         assigned, themes = change.read("assignments"), change.read("themes")
         spend = assigned.groupBy("cluster").agg(F.sum("paid").alias("cluster_paid"))
         change.replace("theme_spend", themes.select("cluster", "cluster_size", "top_terms").join(spend, "cluster"))
@@ -144,8 +153,7 @@ def price_urgency_themes(tables: TravelTables, corpus: DataFrame, warehouse: War
     )
 
 
-def _write_themes(documents: DataFrame, change: Change, method: Method, k: int | None, seed: int) -> None:
-    embedding = fit_embedding(documents, seed=seed)
+def _write_themes(embedding: Embedding, change: Change, method: Method, k: int | None, seed: int) -> None:
     points = embedding.points()
     model = method.fit(points, k or method.k, seed)
 
@@ -161,7 +169,7 @@ def _write_themes(documents: DataFrame, change: Change, method: Method, k: int |
     side_by_side(change.spark, [assignments_and_phrases, lambda: _write_all(change, summaries)])
 
 
-def _with_top_terms(centres: DataFrame, model: LsaModel) -> DataFrame:
+def _with_top_terms(centres: DataFrame, model: LsaModel | LsaTable) -> DataFrame:
     """Add the heaviest terms of each `centre`, joined by spaces, to a model-sized table."""
     numbered = centres.withColumn("place", F.monotonically_increasing_id().cast("int"))
     terms = model.top_terms(numbered.selectExpr("place AS cluster", "centre")).groupBy(F.col("cluster").alias("place"))

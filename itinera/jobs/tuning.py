@@ -1,6 +1,6 @@
 """Choosing a clustering method and its settings."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,11 +9,12 @@ from itinera.functions.literals import one_row, small_table
 from itinera.jobs.themes import METHODS, SCORES, Method
 from itinera.operators.joins import union_all
 from itinera.operators.sampling import SEED
-from itinera.operators.text.lsa import fit_embedding
+from itinera.operators.text.lsa import Embedding, Features, fit_embedding
+from itinera.operators.text.tfidf import SHARES
 from itinera.operators.vectors import profiles
 from itinera.operators.vectors.bisecting import fit_bisection
-from itinera.operators.vectors.dbscan import MIN_NEIGHBOURS, dbscan
-from itinera.operators.vectors.kmeans import fit_kmeans_range
+from itinera.operators.vectors.dbscan import MIN_NEIGHBOURS, DensityForest, dbscan
+from itinera.operators.vectors.kmeans import CLUSTERS, fit_kmeans, fit_kmeans_range
 from itinera.operators.vectors.neighbours import distance_curve
 from itinera.operators.vectors.points import Points
 from itinera.operators.vectors.scores import SCORES_SCHEMA, score_labelling
@@ -24,10 +25,16 @@ from itinera.sources.warehouse import Warehouse
 
 SWEEP_ITERATIONS = 100
 
+# The settings that are tried by default: named bounds on the share of documents that hold a term, and vector widths.
+BOUNDS = {"standard": SHARES, "wide": (0.001, 0.9), "none": (0, 1)}
+WIDTHS = (25, 50, 100)
 
-def sweep_cluster_counts(documents: DataFrame, method: str = "kmeans", seed: int = SEED) -> DataFrame:
+
+def sweep_cluster_counts(
+    documents: DataFrame, method: str = "kmeans", seed: int = SEED, features: Features = Features()
+) -> DataFrame:
     """Fit `kmeans` or `bisecting` for every number of clusters worth trying, and score the fits; see `score_models`."""
-    points, ks = _points_and_candidates(documents, seed)
+    points, ks = _points_and_candidates(fit_embedding(documents, features, seed))
     if method == "kmeans":
         models = fit_kmeans_range(points, ks, seed, SWEEP_ITERATIONS)
     elif method == "bisecting":
@@ -40,14 +47,50 @@ def sweep_cluster_counts(documents: DataFrame, method: str = "kmeans", seed: int
     return score_models(points, models, seed)
 
 
-def recommend_settings(documents: DataFrame, seed: int = SEED) -> DataFrame:
+def sweep_theme_settings(
+    documents: DataFrame,
+    warehouse: Warehouse,
+    bounds: Mapping[str, tuple[float, float]] = BOUNDS,
+    widths: Sequence[int] = WIDTHS,
+    k: int = CLUSTERS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Go from texts to `k` themes under each of the `bounds` at each of the `widths`, and score every fit.
+
+    A row also has the number of `terms`, of `empty_documents` without any, and the share of variance that the width
+    keeps. The scores are null unless there are 2 to n - 1 `clusters`. Commits `assignments_<bounds>_<width>`. One
+    decomposition serves all widths of the same bounds.
+    """
+    spark = warehouse.spark
+    sizes = "terms bigint, empty_documents bigint, explained_variance double, clusters int"
+
+    def trial(name: str, width: int, embedding: Embedding, empty: int) -> DataFrame:
+        points = embedding.points()
+        model = fit_kmeans(points, k, seed)
+        change.replace(f"assignments_{name}_{width}", model.assign(points.rows).select("doc_id", "cluster", "distance"))
+        explained = embedding.explained_variance.selectExpr("max_by(cumulative_ratio, component)").first()[0]
+        is_scored = 2 <= model.k < points.weight
+        scores = score_models(points, [model], seed).select(*SCORES).first() if is_scored else [None] * len(SCORES)
+        figures = name, width, embedding.shape.n_terms, empty, explained, model.k, *scores
+        return one_row(spark, figures, f"bounds string, width int, {sizes}, {SCORES_SCHEMA}")
+
+    def trials(name: str) -> DataFrame:
+        widest = fit_embedding(documents, Features(max(widths), bounds[name]), seed)
+        empty = widest.weighted.where("size(weights) = 0").count()
+        return union_all(side_by_side(spark, [partial(trial, name, n, widest.narrowed(n), empty) for n in widths]))
+
+    with warehouse.change() as change:
+        return union_all(side_by_side(spark, [partial(trials, name) for name in bounds]))
+
+
+def recommend_settings(documents: DataFrame, seed: int = SEED, features: Features = Features()) -> DataFrame:
     """One row with the settings that people otherwise read off two curves by eye.
 
     `k` and its `inertia` are at the elbow of the k-means inertia curve, furthest below its chord. `radius` parts the
     whole curve of distances to the nearest other document into a dense and a sparse class, see `dense_limit`, and
     `share_within_radius` of the documents have a neighbour that near.
     """
-    return recommend_for_points(*_points_and_candidates(documents, seed), seed)
+    return recommend_for_points(*_points_and_candidates(fit_embedding(documents, features, seed)), seed)
 
 
 def recommend_for_points(points: Points, ks: Sequence[int], seed: int = SEED) -> DataFrame:
@@ -71,17 +114,17 @@ def recommend_for_points(points: Points, ks: Sequence[int], seed: int = SEED) ->
 def sweep_radii(
     points: Points, radii: Sequence[float], min_neighbours: int = MIN_NEIGHBOURS, seed: int = SEED
 ) -> DataFrame:
-    """Cluster by density at each radius, and score each clustering as if its noise were absent.
+    """Cluster by density at each radius, all from one search, and score each clustering as if its noise were absent.
 
     One row per `step` from 1, with the numbers of clusters and of core, border and noise points. A small radius scores
     well by leaving most points out, so read the scores beside `noise_points`. They are null under two clusters.
     """
-    kinds = ("core", "border", "noise")
+    forest, kinds = DensityForest.grow(points, radii, min_neighbours), ("core", "border", "noise")
     counted = ", ".join(f"{kind}_points bigint" for kind in kinds)
     schema = f"step int, radius double, clusters bigint, {counted}, {SCORES_SCHEMA}"
 
     def trial(step: int, radius: float) -> DataFrame:
-        assigned = staged(dbscan(points, radius, min_neighbours))
+        assigned = staged(forest.cut(radius))
         counts = assigned.selectExpr("coalesce(max(cluster) + 1, 0)", *(f"count_if(kind = '{kind}')" for kind in kinds))
         figures = step, radius, *counts.first(), *score_labelling(assigned, seed, include_noise=False)
         return one_row(assigned.sparkSession, figures, schema).drop("inertia")
@@ -111,8 +154,7 @@ def compare_methods(points: Points, warehouse: Warehouse, seed: int = SEED) -> D
         return union_all(side_by_side(warehouse.spark, [*fits, density_based]))
 
 
-def _points_and_candidates(documents: DataFrame, seed: int) -> tuple[Points, list[int]]:
+def _points_and_candidates(embedding: Embedding) -> tuple[Points, list[int]]:
     """The embedded documents, and the numbers of clusters worth trying: at least 2 and below the distinct vectors."""
-    embedding = fit_embedding(documents, seed=seed)
     points, (_, least, most) = embedding.points(), embedding.shape.cluster_counts()
     return points, list(range(max(least, 2), min(most + 1, points.count))) if most else []

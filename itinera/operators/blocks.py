@@ -86,13 +86,21 @@ def fold(
     Returns None if there are no rows.
     """
 
-    def packed(part: int, summary: tuple) -> Columns:
-        return {"part": [part], "summary": [pickle.dumps(tuple(summary))]}
-
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summaries = map(summarise, filter(len, batches))
         if (first := next(summaries, None)) is not None:
-            yield pa.record_batch(packed(TaskContext.get().partitionId(), reduce(combine, summaries, first)))
+            yield pa.record_batch(_packed(TaskContext.get().partitionId(), reduce(combine, summaries, first)))
+
+    return combine_parts(rows.mapInArrow(per_task, _PARTIALS), rows.rdd.getNumPartitions(), combine, finish)
+
+
+def combine_parts(
+    partials: DataFrame,
+    width: int,
+    combine: Callable[[tuple, tuple], tuple],
+    finish: Callable[[tuple], tuple] | None = None,
+) -> tuple | None:
+    """The tree of `fold`, over rows of a pickled `summary` and its `part`, a number below `width`."""
 
     def combined(parts: Iterable[tuple[int, bytes]]) -> tuple:
         return reduce(combine, (pickle.loads(summary) for _, summary in sorted(parts)))
@@ -100,12 +108,11 @@ def fold(
     def merge_level(partials: DataFrame, last: bool) -> DataFrame:
         def merge(group: pa.Table) -> pa.Table:
             total = combined(zip(group["part"].to_pylist(), group["summary"].to_pylist()))
-            return pa.table(packed(group["parent"][0].as_py(), finish(total) if last else total))
+            return pa.table(_packed(group["parent"][0].as_py(), finish(total) if last else total))
 
         siblings = partials.withColumn("parent", F.expr(f"part div {FAN_IN}")).groupBy("parent")
         return siblings.applyInArrow(merge, _PARTIALS)
 
-    partials, width = rows.mapInArrow(per_task, _PARTIALS), rows.rdd.getNumPartitions()
     while width > FAN_IN:
         partials, width = merge_level(partials, last=False), -(-width // FAN_IN)
     parts = (merge_level(partials, last=True) if finish else partials).collect()
@@ -115,3 +122,7 @@ def fold(
 def added_up(left: tuple, right: tuple) -> tuple:
     """Combine summaries whose members are all sums."""
     return tuple(a + b for a, b in zip(left, right))
+
+
+def _packed(part: int, summary: tuple) -> Columns:
+    return {"part": [part], "summary": [pickle.dumps(tuple(summary))]}

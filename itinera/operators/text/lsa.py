@@ -1,11 +1,14 @@
 """Latent semantic analysis: the strongest right singular vectors of the uncentred TF-IDF matrix X.
 
-They are the leading eigenvectors of XᵀX, which is a sum over documents and has one row per term. Executors add it up,
-and only that term-sized problem is solved in one place.
+They are the leading eigenvectors of XᵀX, which is a sum over documents and has one row per term. For few terms,
+executors add it up in one pass. For more they multiply it by a few directions at a time, and for a vocabulary that is
+too large to send around, these directions and the model stay on the executors too.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,22 +19,29 @@ from itinera.functions.literals import small_table
 from itinera.operators.blocks import added_up, as_lists, as_matrix, fold, row_slices
 from itinera.operators.sampling import SEED
 from itinera.operators.sizing import fanned_out
-from itinera.operators.text.tfidf import Shape, TfidfModel
+from itinera.operators.text.eigen import SPARE_DIRECTIONS, Sparse, leading_eigenpairs
+from itinera.operators.text.spread_basis import SpreadBasis
+from itinera.operators.text.term_tables import NEGLIGIBLE, LsaTable, TfidfTable
+from itinera.operators.text.tfidf import SHARES, Shape, TfidfModel, fit_tfidf, load_tfidf
 from itinera.operators.vectors.points import Points
-from itinera.sources.scratch import checkpointed
+from itinera.session import side_by_side
+from itinera.sources.scratch import checkpointed, staged
 
 DIMENSIONS = 50
 
-# A pass multiplies XᵀX by as many directions as make this many numbers, but by at least twice as many as are wanted.
+# XᵀX is added up as a whole if it has no more than this many numbers.
 NUMBERS_PER_PASS = 2**22
 
-# An axis has settled when its residual is this small beside its eigenvalue. That leaves dot products of documents
-# within a thousandth of the exact ones, unless the last eigenvalue and the next are equal to about four digits.
-RESIDUAL = 1e-7
-
-# Relative to the largest, a singular value below the first is noise. A length or weight below the second is zero.
+# Relative to the largest, a singular value below this is noise.
 NEGLIGIBLE_SINGULAR_VALUE = 1e-6
-NEGLIGIBLE = 1e-9
+
+
+class Features(NamedTuple):
+    """How texts become vectors: their width, and the bounds of the `vocabulary`."""
+
+    dimensions: int = DIMENSIONS
+    shares: tuple[float, float] = SHARES
+    max_terms: int | None = None
 
 
 @dataclass(frozen=True)
@@ -41,12 +51,9 @@ class LsaModel:
     tfidf: TfidfModel
     components: np.ndarray
 
-    @classmethod
-    def from_table(cls, table: DataFrame) -> "LsaModel":
-        """The model in a table of (term, factor, loadings)."""
-        tfidf = TfidfModel.from_table(table)
-        loadings = dict(table.select("term", "loadings").collect())
-        return cls(tfidf, np.array([loadings[term] for term in tfidf.terms]) if loadings else np.zeros((0, DIMENSIONS)))
+    def narrowed(self, dimensions: int) -> "LsaModel":
+        """The model of just the strongest axes."""
+        return LsaModel(self.tfidf, self.components[:, :dimensions])
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as a table of (term, factor, loadings), to be stored."""
@@ -62,7 +69,7 @@ class LsaModel:
 
         @F.arrow_udf("array<double>")
         def vector_of(term_indices: pa.Array, weights: pa.Array) -> pa.Array:
-            rows, columns, values = _entries(term_indices, weights)
+            rows, columns, values = Sparse.of(term_indices, weights)
             # Each row is summed on its own and in term order, so equal texts get equal vectors to the last bit.
             vectors = np.column_stack([np.bincount(rows, values * axis[columns], len(weights)) for axis in axes])
             lengths = np.sqrt(np.square(vectors).sum(axis=1, keepdims=True))
@@ -97,12 +104,12 @@ class LsaModel:
 class Embedding:
     """A model, and the corpus it was fitted on: its sparse `weighted` rows, `shape` and `explained_variance`."""
 
-    model: LsaModel
+    model: LsaModel | LsaTable
     weighted: DataFrame
     shape: Shape
     explained_variance: DataFrame
 
-    @property
+    @cached_property
     def documents(self) -> DataFrame:
         """The documents with their `vector`."""
         return self.model.project(self.weighted)
@@ -110,81 +117,127 @@ class Embedding:
     def points(self) -> Points:
         """The documents as points. Copies are collapsed while they are still sparse, a fraction of a vector's size."""
         copies = self.weighted.groupBy("term_indices", "weights")
-        groups = copies.agg(F.expr("min(doc_id) AS id"), F.expr("count(*) AS weight"))
-        return Points.of_groups(self.documents, self.model.project(groups))
+        groups = copies.agg(F.expr("min(doc_id) AS doc_id"), F.expr("count(*) AS weight"))
+        return Points.of_groups(self.documents, self.model.project(groups).withColumnRenamed("doc_id", "id"))
+
+    def narrowed(self, dimensions: int) -> "Embedding":
+        """What a fit with fewer dimensions would have given."""
+        explained = self.explained_variance.where(F.col("component") <= dimensions)
+        return replace(self, model=self.model.narrowed(dimensions), explained_variance=explained)
+
+
+class _Fit(NamedTuple):
+    """A model; for its strong axes the sums and the summed squares of X along them; and three totals of X."""
 
+    model: LsaModel | LsaTable
+    sums: np.ndarray
+    squares: np.ndarray
+    squared_column_sums: float
+    square_sum: float
+    non_zeros: int
 
-def fit_embedding(documents: DataFrame, dimensions: int = DIMENSIONS, seed: int = SEED) -> Embedding:
-    """Fit TF-IDF and LSA on all of `documents`, which have a `doc_id` and a `text`, and embed them."""
+
+def fit_embedding(documents: DataFrame, features: Features = Features(), seed: int = SEED) -> Embedding:
+    """Fit TF-IDF and LSA on all of `documents`, which have a `doc_id` and a `text`, and embed them.
+
+    If the documents do not differ in their terms, the ratios of explained variance are null.
+    """
     documents = fanned_out(documents, "doc_id")
-    tfidf = TfidfModel.fit(documents)
+    tfidf = fit_tfidf(documents, features.shares, features.max_terms)
     weighted = checkpointed(tfidf.transform(documents))
-    width = len(tfidf.terms)
-    components = np.zeros((width, dimensions))
-    if width:
-        sparse = weighted.select("term_indices", "weights")
-        squares, axes, (column_sums, square_sum, n, non_zeros) = _leading_eigenpairs(sparse, width, dimensions, seed)
-        strong = squares >= squares[0] * NEGLIGIBLE_SINGULAR_VALUE**2
-        squares, axes = squares[strong], axes[:, strong]
-        signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(squares))])
-        components[:, : len(squares)] = axes * signs
-        mean = column_sums / n
-        ratios = (squares / n - (mean @ axes) ** 2) / (square_sum / n - mean @ mean)
-    else:
-        squares, ratios, n, non_zeros = np.zeros(0), np.zeros(0), weighted.count(), 0
+    fit_axes = _fit_table if isinstance(tfidf, TfidfTable) else _fit_model
+    n, fit = side_by_side(documents.sparkSession, [weighted.count, lambda: fit_axes(weighted, tfidf, features, seed)])
+    scatter = fit.square_sum - fit.squared_column_sums / max(n, 1)
+    ratios = (fit.squares - fit.sums**2 / max(n, 1)) / (scatter if scatter > 1e-12 * fit.square_sum else np.nan)
     explained = {
         "component": np.arange(1, len(ratios) + 1, dtype=np.int32),
-        "singular_value": np.sqrt(squares),
-        "variance_ratio": ratios,
-        "cumulative_ratio": ratios.cumsum(),
+        "singular_value": np.sqrt(fit.squares),
+        "variance_ratio": pa.array(ratios, from_pandas=True),
+        "cumulative_ratio": pa.array(ratios.cumsum(), from_pandas=True),
     }
-    model, shape = LsaModel(tfidf, components), Shape(n, width, non_zeros)
-    return Embedding(model, weighted, shape, small_table(documents.sparkSession, explained))
+    shape = Shape(n, tfidf.width, fit.non_zeros)
+    return Embedding(fit.model, weighted, shape, small_table(documents.sparkSession, explained))
+
+
+def load_model(table: DataFrame) -> LsaModel | LsaTable:
+    """The model in a table of (term, factor, loadings)."""
+    tfidf = load_tfidf(table)
+    if isinstance(tfidf, TfidfTable):
+        return LsaTable(tfidf, len(table.first().loadings))
+    loadings = dict(table.select("term", "loadings").collect())
+    return LsaModel(tfidf, np.array([*map(loadings.get, tfidf.terms)]) if loadings else np.zeros((0, DIMENSIONS)))
+
+
+def _fit_model(weighted: DataFrame, tfidf: TfidfModel, features: Features, seed: int) -> _Fit:
+    width, count = tfidf.width, features.dimensions
+    if not width:
+        return _Fit(LsaModel(tfidf, np.zeros((0, count))), np.zeros(0), np.zeros(0), 0, 0, 0)
+    if width**2 <= NUMBERS_PER_PASS:
+        gram, column_sums, *totals = _gram_times(weighted, width, None)
+        squares, axes = np.linalg.eigh(gram)
+        squares, axes = squares[::-1][:count], axes[:, ::-1][:, :count]
+    else:
+        basis = _ShippedBasis(weighted, np.random.default_rng(seed).standard_normal((width, count + SPARE_DIRECTIONS)))
+        squares, mixtures = leading_eigenpairs(basis, count)
+        axes, (column_sums, *totals) = basis.directions @ mixtures, basis.totals
+    squares, axes = _strong(squares, axes * np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(squares))]), count)
+    sums = column_sums @ axes[:, : len(squares)]
+    return _Fit(LsaModel(tfidf, axes), sums, squares, column_sums @ column_sums, *totals)
 
 
-def _leading_eigenpairs(sparse: DataFrame, width: int, count: int, seed: int) -> tuple[np.ndarray, np.ndarray, list]:
-    """The largest eigenvalues of XᵀX, their eigenvectors as columns, and the totals of `_gram_times`.
+def _fit_table(weighted: DataFrame, tfidf: TfidfTable, features: Features, seed: int) -> _Fit:
+    count = features.dimensions
+    basis = SpreadBasis(weighted.select("term_indices", "weights"), tfidf.width, count + SPARE_DIRECTIONS, seed)
+    squares, mixtures = _strong(*leading_eigenpairs(basis, count), count)
+    table = staged(tfidf.table.join(basis.mixed(mixtures), "term_index"))
 
-    This is block Lanczos with thick restarts (Wu and Simon, 2000): each pass widens the basis by the residuals of its
-    best vectors. The wanted eigenvalues can only grow and are bounded, so stopping also when they grow no more makes
-    it end on any spectrum. For a small vocabulary the first block spans all directions, and one pass is exact.
-    """
-    block = min(max(NUMBERS_PER_PASS // width, 2 * count), width)
-    directions = np.random.default_rng(seed).standard_normal((width, block))
-    basis, image, captured = np.empty((width, 0)), np.empty((width, 0)), 0.0
-    while True:
-        fresh = np.linalg.qr(np.hstack([basis, directions])).Q[:, basis.shape[1] :]
-        product, *totals = _gram_times(sparse, fresh)
-        basis, image = np.hstack([basis, fresh]), np.hstack([image, product])
-        values, rotation = np.linalg.eigh(basis.T @ image)
-        values, rotation = values[::-1][: 2 * block], rotation[:, ::-1][:, : 2 * block]
-        basis, image = basis @ rotation, image @ rotation
-        directions, wanted = (image - basis * values)[:, :block], values[:count]
-        settled = np.linalg.norm(directions[:, :count], axis=0) <= RESIDUAL * wanted + 1e-13 * values[0]
-        if settled.all() or wanted.sum() <= captured:
-            return wanted, basis[:, :count], totals
-        captured = wanted.sum()
-
-
-def _gram_times(sparse: DataFrame, basis: np.ndarray) -> tuple:
-    """One pass for XᵀX times `basis`, and for the column sums, sum of squares, rows and non-zeros of X."""
-    width = len(basis)
+    def summarise(batch: pa.RecordBatch) -> tuple:
+        sums, square_sums, sizes = (batch[name].to_numpy() for name in ("sum", "square_sum", "size"))
+        return sums @ as_matrix(batch["loadings"])[:, : len(squares)], sums @ sums, square_sums.sum(), int(sizes.sum())
+
+    entries = weighted.selectExpr("inline(arrays_zip(term_indices, weights)) AS (term_index, x)").groupBy("term_index")
+    columns = entries.agg(*map(F.expr, ("sum(x) AS sum", "sum(x * x) AS square_sum", "count(*) AS size")))
+    sums, *totals = fold(checkpointed(columns.join(table, "term_index")), summarise, added_up)
+    return _Fit(LsaTable(TfidfTable(table, tfidf.width), count), sums, squares, *totals)
+
+
+def _strong(squares: np.ndarray, axes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenvalues that are not noise, and their axes filled up with zeros to `count` columns."""
+    rank = np.count_nonzero(squares >= squares[0] * NEGLIGIBLE_SINGULAR_VALUE**2)
+    return squares[:rank], np.pad(axes[:, :rank], ((0, 0), (0, count - rank)))
+
+
+class _ShippedBasis:
+    """A basis that is small enough to be held in one place and sent to every task."""
+
+    def __init__(self, weighted: DataFrame, directions: np.ndarray):
+        self._weighted, self.directions = weighted, directions
+        self._image, *self.totals = _gram_times(weighted, len(directions), directions)
+
+    def triangle(self) -> np.ndarray:
+        return np.linalg.qr(np.hstack([self.directions, self._image]), "r")
+
+    def advance(self, kept: np.ndarray, fresh: np.ndarray) -> None:
+        new = np.hstack([self.directions, self._image]) @ fresh
+        self._image = np.hstack([self._image @ kept, _gram_times(self._weighted, len(new), new)[0]])
+        self.directions = np.hstack([self.directions @ kept, new])
+
+
+def _gram_times(weighted: DataFrame, width: int, directions: np.ndarray | None) -> tuple:
+    """One pass for XᵀX, or its product with `directions`, and the column sums, sum of squares and non-zeros of X."""
+
+    def whole(batch: pa.RecordBatch) -> np.ndarray:
+        rows, columns, values = Sparse.of(*batch.columns)
+        dense = np.zeros((len(batch), width))
+        dense[rows, columns] = values
+        return dense.T @ dense
 
     def summarise(batch: pa.RecordBatch) -> tuple:
-        product = np.zeros(basis.shape)
-        # Every term is in a fixed share of the documents, so X is dense enough for matrix products to pay.
-        for piece in (batch[rows] for rows in row_slices(len(batch), width)):
-            rows, columns, values = _entries(piece["term_indices"], piece["weights"])
-            dense = np.zeros((len(piece), width))
-            dense[rows, columns] = values
-            product += np.linalg.multi_dot([dense.T, dense, basis])
-        _, columns, values = _entries(batch["term_indices"], batch["weights"])
-        return product, np.bincount(columns, values, width), values @ values, len(batch), len(values)
-
-    return fold(sparse, summarise, added_up)
-
-
-def _entries(term_indices: pa.Array, weights: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, column and value of every non-zero entry in a batch."""
-    rows = np.repeat(np.arange(len(weights)), weights.value_lengths().to_numpy())
-    return rows, term_indices.flatten().to_numpy(), weights.flatten().to_numpy()
+        x = Sparse.of(*batch.columns)
+        if directions is None:
+            product = sum(whole(batch[rows]) for rows in row_slices(len(batch), width))
+        else:
+            product = x.gram_times(directions)
+        return product, np.bincount(x.columns, x.values, width), x.values @ x.values, len(x.values)
+
+    return fold(weighted.select("term_indices", "weights"), summarise, added_up)

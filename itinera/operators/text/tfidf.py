@@ -8,19 +8,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itinera.functions import cells
 from itinera.functions.literals import small_table, word_array
 from itinera.functions.text import terms
+from itinera.operators.ranking import with_sequence
 from itinera.operators.text.frequencies import word_counts
+from itinera.operators.text.term_tables import TfidfTable
 
 # A term is kept if the share of the documents that hold it lies in this range, both ends included.
 SHARES = (0.01, 0.9)
 
-# At most 100 times the mean number of distinct terms per document can qualify, however many documents there are.
-MAX_TERMS = 2**18
+# A vocabulary of up to this many terms travels to every task. A larger one stays a table and is joined.
+MAX_SHIPPED_TERMS = 2**14
 
 
 def documents_of(rows: DataFrame, column: str = "text") -> DataFrame:
@@ -28,14 +30,27 @@ def documents_of(rows: DataFrame, column: str = "text") -> DataFrame:
     return rows.where(cells.is_present(column)).withColumnRenamed(column, "text")
 
 
-def vocabulary(documents: DataFrame, n_documents: int, shares: tuple[float, float] = SHARES) -> DataFrame:
-    """(term, term_index, df, occurrences) of the terms that are neither too rare nor too common, indexed from 0."""
+def vocabulary(
+    documents: DataFrame, n_documents: int, shares: tuple[float, float] = SHARES, max_terms: int | None = None
+) -> DataFrame:
+    """(term, term_index, df, occurrences) of the terms that are neither too rare nor too common, indexed from 0.
+
+    With `max_terms`, only that many stay: those that most documents hold, and of equally common ones the first.
+    """
+    indexed = with_sequence(_kept_terms(documents, n_documents, shares, max_terms), ["term"], "term_index", start=0)
+    return indexed.selectExpr("term", "int(term_index) AS term_index", "df", "occurrences")
+
+
+def _kept_terms(
+    documents: DataFrame, n_documents: int, shares: tuple[float, float] = SHARES, max_terms: int | None = None
+) -> DataFrame:
     fewest, most = (Fraction(str(share)) * n_documents for share in shares)
     counts = word_counts(documents.select(terms("text").alias("words")))
     kept = counts.where(f"texts BETWEEN {math.ceil(fewest)}L AND {math.floor(most)}L")
-    # Only the kept terms are sorted in one task, and their number does not grow with the corpus.
-    indexed = kept.withColumn("term_index", F.row_number().over(Window.orderBy("word")) - 1)
-    return indexed.selectExpr("word AS term", "term_index", "texts AS df", "occurrences")
+    kept = kept.selectExpr("word AS term", "texts AS df", "occurrences")
+    if max_terms is None:
+        return kept
+    return with_sequence(kept, [F.desc("df"), "term"], "rank").where(F.col("rank") <= max_terms).drop("rank")
 
 
 class Shape(NamedTuple):
@@ -48,7 +63,7 @@ class Shape(NamedTuple):
     @classmethod
     def of(cls, documents: DataFrame) -> "Shape":
         n_documents = documents.count()
-        return cls(n_documents, *vocabulary(documents, n_documents).selectExpr("count(*)", "nvl(sum(df), 0)").first())
+        return cls(n_documents, *_kept_terms(documents, n_documents).selectExpr("count(*)", "nvl(sum(df), 0)").first())
 
     def cluster_counts(self) -> tuple[int, int, int] | tuple[None, None, None]:
         """The likely number of clusters t, and the least and most worth trying: t / 2 and 3 t.
@@ -68,19 +83,9 @@ class TfidfModel:
     terms: list[str]
     factors: np.ndarray
 
-    @classmethod
-    def fit(cls, documents: DataFrame, shares: tuple[float, float] = SHARES) -> "TfidfModel":
-        n_documents = documents.count()
-        kept = vocabulary(documents, n_documents, shares)
-        return cls.from_table(kept.selectExpr("term", f"ln({n_documents + 1}D / (df + 1)) + 1 AS factor"))
-
-    @classmethod
-    def from_table(cls, table: DataFrame) -> "TfidfModel":
-        """The model in a table of (term, factor)."""
-        fitted = sorted(table.select("term", "factor").limit(MAX_TERMS + 1).collect())
-        if len(fitted) > MAX_TERMS:
-            raise ValueError(f"More than {MAX_TERMS} terms qualify; raise the least share of documents.")
-        return cls([term for term, _ in fitted], np.array([factor for _, factor in fitted], dtype=float))
+    @property
+    def width(self) -> int:
+        return len(self.terms)
 
     def columns(self) -> dict[str, pa.Array]:
         return {"term": pa.array(self.terms, pa.string()), "factor": pa.array(self.factors)}
@@ -117,3 +122,20 @@ class TfidfModel:
     def _never_empty(self) -> tuple[list[str], np.ndarray]:
         """MLlib refuses an empty vocabulary, so a dash, which is never a term, stands in for it."""
         return (self.terms, self.factors) if self.terms else (["-"], np.ones(1))
+
+
+def fit_tfidf(
+    documents: DataFrame, shares: tuple[float, float] = SHARES, max_terms: int | None = None
+) -> TfidfModel | TfidfTable:
+    """The model of the documents' `vocabulary`, however many terms that has."""
+    n_documents = documents.count()
+    kept = _kept_terms(documents, n_documents, shares, max_terms)
+    return load_tfidf(kept.selectExpr("term", f"ln({n_documents + 1}D / (df + 1)) + 1 AS factor"))
+
+
+def load_tfidf(table: DataFrame) -> TfidfModel | TfidfTable:
+    """The model in a table of (term, factor)."""
+    fitted = sorted(table.select("term", "factor").limit(MAX_SHIPPED_TERMS + 1).collect())
+    if len(fitted) > MAX_SHIPPED_TERMS:
+        return TfidfTable.of(table)
+    return TfidfModel([term for term, _ in fitted], np.array([factor for _, factor in fitted], dtype=float))

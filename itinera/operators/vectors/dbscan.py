@@ -1,20 +1,25 @@
-"""Exact density-based clustering (Ester et al., 1996).
+"""Exact density-based clustering (Ester et al., 1996), at one radius or at several from one search.
 
-A crowd of near-identical vectors would make quadratically many neighbour pairs. It gathers in the inner ring of one
+The search finds core distances and a minimum spanning forest of mutual reachability (Campello et al., 2013), with every
+distance rounded up to the next of the radii, whose number is its `level`. The clusters at a radius are the components
+of the forest's edges up to that level. Points are routed once, for both counting and linking.
+
+A crowd of near-identical vectors would make quadratically many neighbour pairs. It gathers in the inner rings of one
 pivot instead, where it is counted as a whole and is known to be connected without comparing its points.
 """
 
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itinera.functions.literals import long_array
 from itinera.operators.blocks import Block, Columns, grouped_lists, with_computed
 from itinera.operators.components import connected_components, local_components
 from itinera.operators.joins import lookup
 from itinera.operators.ranking import with_sequence
-from itinera.operators.sizing import is_small
 from itinera.operators.vectors.cells import Cells, sample_pivots, visit_cells
 from itinera.operators.vectors.distances import Ruler, where
 from itinera.operators.vectors.points import Points
@@ -27,39 +32,50 @@ NOISE = -1
 # The least mean number of points per pivot.
 CELL_SIZE = 128
 
+# The edges of the inner rings, as shares of the smallest radius.
+_INNER_EDGES = (0.25, 0.5, 1)
+
 
-def neighbour_counts(points: Points, radius: float = RADIUS, enough: int | None = None) -> DataFrame:
-    """(id, neighbours): for each point, the number of rows within `radius`, itself and its twins included.
+@dataclass(frozen=True)
+class DensityForest:
+    """What one search tells of all `radii`. `links` is None if there is no core point at any of them.
 
-    With `enough`, counting may stop at any number that is at least that large.
+    A link (id, node, level, core_level) holds from its level on. Those with `is_edge` are the forest; the others put
+    point `id` in, or on the border of, the cluster of the core point `node`.
     """
-    if not points.count:
-        return points.distinct.selectExpr("id", "weight AS neighbours")
-    pivots = sample_pivots(points, CELL_SIZE, separation=2 * radius)
-    cells = Cells.measure(points.distinct, pivots, edges=(radius / 4, radius / 2, 2 * radius))
-
-    def route(block: Block) -> Columns:
-        size = len(block.id)
-        rows, visits, farthest = cells.in_reach(block.vector, np.full(size, radius))
-        covered, counted = farthest <= radius, np.zeros(size, dtype=np.int64)
-        np.add.at(counted, rows[covered], cells.weights[visits[covered]])
-        due = ~covered if enough is None else ~covered & (counted[rows] < enough)
-        home = cells.rings.locate(block.vector)[0]
-        return {"cell": home, "visits": grouped_lists(rows[due], visits[due], size), "neighbours": counted}
-
-    def count_in_tile(visitors: Block, members: Block, ruler: Ruler) -> Columns:
-        found = (ruler.within(visitors.vector, radius) @ members.weight.astype(float)).astype(np.int64)
-        return {"id": visitors.id[found > 0], "neighbours": found[found > 0]}
-
-    routed = checkpointed(with_computed(points.distinct, route, "cell bigint, visits array<bigint>, neighbours bigint"))
-    visitors, members = routed.select("id", "vector", "visits"), routed.select("id", "vector", "weight", "cell")
-    counts = visit_cells(cells, visitors, members, count_in_tile, "id bigint, neighbours bigint")
-    return counts.union(routed.select("id", "neighbours")).groupBy("id").agg(F.sum("neighbours").alias("neighbours"))
+
+    points: Points
+    radii: list[float]
+    links: DataFrame | None
+
+    @classmethod
+    def grow(cls, points: Points, radii: Sequence[float], min_neighbours: int = MIN_NEIGHBOURS) -> "DensityForest":
+        radii = sorted(set(radii))
+        if not points.count:
+            return cls(points, radii, None)
+        search = _Search(points, radii, enough=min_neighbours)
+        too_few = " + ".join(f"int({name} < {min_neighbours})" for name in search.count_names)
+        levels = search.counts().selectExpr("id", f"{too_few} AS core_level").where(f"core_level < {len(radii)}")
+        return cls(points, radii, search.links(staged(levels)))
+
+    def cut(self, radius: float) -> DataFrame:
+        """The result of `dbscan` at one of the radii."""
+        level, rows = self.radii.index(radius), self.points.rows
+        if self.links is None:
+            return rows.selectExpr("*", f"{NOISE} AS cluster", "'noise' AS kind")
+        links = self.links.where(f"level <= {level} AND (core_level = level OR core_level > {level})")
+        numbered = _numbered_clusters(links.withColumn("is_core", F.col("core_level") <= level))
+        return self.points.label_rows(numbered).selectExpr(
+            *rows.columns,
+            f"coalesce(cluster, {NOISE}) AS cluster",
+            "CASE WHEN is_core THEN 'core' WHEN NOT is_core THEN 'border' ELSE 'noise' END AS kind",
+        )
 
 
 def core_points(points: Points, radius: float = RADIUS, min_neighbours: int = MIN_NEIGHBOURS) -> DataFrame:
     """The rows with their exact number of `neighbours`, and `is_core` if these are at least `min_neighbours`."""
-    counted = points.label_rows(neighbour_counts(points, radius))
+    counts = _Search(points, [radius]).counts() if points.count else points.distinct.select("id", "weight")
+    counted = points.label_rows(counts.toDF("id", "neighbours"))
     return counted.withColumn("is_core", F.col("neighbours") >= min_neighbours)
 
 
@@ -69,59 +85,110 @@ def dbscan(points: Points, radius: float = RADIUS, min_neighbours: int = MIN_NEI
     Core points that a chain of steps within `radius` links form a cluster, numbered from 0 by smallest core `doc_id`.
     A border point, within `radius` of a core point, takes the lowest such cluster and links none. Noise has -1.
     """
-    counts = neighbour_counts(points, radius, enough=min_neighbours)
-    core_ids = staged(counts.where(F.col("neighbours") >= min_neighbours).selectExpr("id", "true AS is_core"))
-    flagged = points.distinct.join(core_ids, "id", "left").fillna({"is_core": False})
-    # Few ids are broadcast for each pass. Only a join that shuffles the vectors is worth storing them again for.
-    flagged = flagged if is_small(core_ids) else checkpointed(flagged)
-    cores = flagged.where("is_core")
-    count, weight = cores.selectExpr("count(*)", "sum(weight)").first()
-    if not count:
-        return points.rows.selectExpr("*", f"{NOISE} AS cluster", "'noise' AS kind")
-
-    links = staged(_links(flagged, replace(points, distinct=cores, count=count, weight=weight), radius))
-    return points.label_rows(_numbered_clusters(links)).selectExpr(
-        *points.rows.columns,
-        f"coalesce(cluster, {NOISE}) AS cluster",
-        "CASE WHEN is_core THEN 'core' WHEN NOT is_core THEN 'border' ELSE 'noise' END AS kind",
-    )
-
-
-def _links(flagged: DataFrame, cores: Points, radius: float) -> DataFrame:
-    """(id, is_core, node, is_edge): point `id` is in, or on the border of, the cluster of the core point `node`.
-
-    Core points within `radius` of a pivot, which is a core point itself, are connected, and all go by one node. The
-    rows with `is_edge`, a spanning forest of each tile, tell which nodes share a cluster.
-    """
-    cells = Cells.measure(cores.distinct, sample_pivots(cores, CELL_SIZE, separation=radius), edges=(radius,))
+    return DensityForest.grow(points, [radius], min_neighbours).cut(radius)
+
+
+class _Search:
+    """The points with the cells that they have to visit. A point with `enough` near neighbours counts no further."""
+
+    def __init__(self, points: Points, radii: list[float], enough: float = np.inf):
+        least, most = radii[0], radii[-1]
+        edges = (*(share * least for share in _INNER_EDGES), 2 * most)
+        cells = Cells.measure(points.distinct, sample_pivots(points, CELL_SIZE, separation=2 * least), edges)
+
+        def route(block: Block) -> Columns:
+            size = len(block.id)
+            rows, visits, farthest = cells.in_reach(block.vector, np.full(size, most))
+            covered, counted = farthest <= least, np.zeros(size, dtype=np.int64)
+            np.add.at(counted, rows[covered], cells.weights[visits[covered]])
+            due, (home, offset) = ~covered & (counted[rows] < enough), cells.rings.locate(block.vector)
+            lists = {"visits": grouped_lists(rows, visits, size), "due": grouped_lists(rows[due], visits[due], size)}
+            return {"cell": home, "is_pivot": offset == 0, "counted": counted, **lists}
+
+        added = "cell bigint, is_pivot boolean, counted bigint, visits array<bigint>, due array<bigint>"
+        self._routed = checkpointed(with_computed(points.distinct, route, added))
+        self._cells, self._radii = cells, radii
+        self.count_names = [f"within_{level}" for level in range(len(radii))]
+
+    def counts(self) -> DataFrame:
+        """For each `id`, the number of rows within each radius, its own and its twins included."""
+        radii, names = self._radii, self.count_names
+
+        def count_in_tile(visitors: Block, members: Block, ruler: Ruler) -> Columns:
+            weights = members.weight.astype(float)
+            found = [(near @ weights).astype(np.int64) for near in ruler.within_each(visitors.vector, radii)]
+            return {name: column[found[-1] > 0] for name, column in zip(["id", *names], [visitors.id, *found])}
+
+        visitors = self._routed.selectExpr("id", "vector", "due AS visits")
+        members = self._routed.select("id", "vector", "weight", "cell")
+        schema = ", ".join(f"{name} bigint" for name in ["id", *names])
+        counts = visit_cells(self._cells.sizes, visitors, members, count_in_tile, schema)
+        counts = counts.union(self._routed.select("id", *["counted"] * len(names)))
+        return counts.groupBy("id").agg(*(F.sum(name).alias(name) for name in names))
+
+    def links(self, core_levels: DataFrame) -> DataFrame | None:
+        """The links of a `DensityForest`, given the (id, core_level) of the points that are core at some radius.
+
+        If a pivot is core at the smallest radius, the like points of its inner rings are `anchored`: they are connected
+        through it, and all go by one node. Each pivot has one cell for these and one for its other core points.
+        """
+        radii, rings, inner = self._radii, self._cells.rings.per_pivot, len(_INNER_EDGES)
+        flagged = self._routed.join(core_levels, "id", "left").fillna({"core_level": len(radii)})
+        close = f"core_level = 0 AND cell % {rings} < {inner} AS close"
+        flagged = flagged.selectExpr("*", f"int(cell div {rings}) AS pivot", close)
+        groups = flagged.where(f"core_level < {len(radii)}").groupBy("pivot", "close")
+        pivots = len(self._cells.rings.pivots.targets)
+        sizes, nodes = np.zeros((pivots, 2), np.int64), np.zeros(pivots, np.int64)
+        totals = F.expr("max(close AND is_pivot)"), F.count("*"), F.min("id")
+        for pivot, _, anchored, size, first in groups.agg(*totals).collect():
+            if anchored:
+                sizes[pivot, 0], nodes[pivot] = size, first
+            else:
+                sizes[pivot, 1] += size
+        if not sizes.any():
+            return None
 
-    def route(block: Block) -> Columns:
-        size = len(block.id)
-        home = cells.rings.locate(block.vector)[0]
-        anchored = block.is_core & (home % 2 == 0)
-        rows, visits, _ = cells.in_reach(block.vector, np.full(size, radius))
         # A link is found from either end, so an anchored point only seeks those to the anchored of earlier pivots.
-        due = ~anchored[rows] | ((visits % 2 == 0) & (visits < home[rows]))
-        node = np.where(anchored, cells.first_ids[home], block.id)
-        return {"cell": home, "node": node, "visits": grouped_lists(rows[due], visits[due], size)}
-
-    def link_in_tile(visitors: Block, members: Block, ruler: Ruler) -> Columns:
-        near, nodes = ruler.within(visitors.vector, radius), members.node
-        if (nodes == nodes[0]).all():
-            near, nodes = near.any(axis=1, keepdims=True), nodes[:1]
-        rows, columns = where(near)
-        linking = visitors.is_core[rows]
-        joined, roots = local_components(visitors.node[rows[linking]], nodes[columns[linking]])
-        # A point that is not core has few neighbours by definition, so all of its links can be listed.
-        borders, bordered = visitors.id[rows[~linking]], nodes[columns[~linking]]
-        is_core = np.repeat([True, False], [len(joined), len(borders)])
-        return {"id": np.concatenate([joined, borders]), "is_core": is_core, "node": np.concatenate([roots, bordered])}
-
-    routed = checkpointed(with_computed(flagged, route, "cell bigint, node bigint, visits array<bigint>"))
-    members = routed.where("is_core").select("id", "vector", "cell", "node")
-    found = visit_cells(cells, routed.drop("weight"), members, link_in_tile, "id bigint, is_core boolean, node bigint")
-    own_nodes = members.selectExpr("id", "true", "node", "false")
-    return found.distinct().selectExpr("*", "is_core AS is_edge").union(own_nodes)
+        to_anchored = f"filter(visits, c -> c % {rings} < {inner} AND (NOT anchored OR c div {rings} < pivot))"
+        to_others = f"IF(anchored, array(), transform(visits, c -> 2 * (c div {rings}) + 1))"
+        placed = flagged.withColumn("anchored", F.expr(f"close AND {long_array(sizes[:, 0])}[pivot] > 0")).selectExpr(
+            "id",
+            "vector",
+            "core_level",
+            f"IF(anchored, {long_array(nodes)}[pivot], id) AS node",
+            "2L * pivot + int(NOT anchored) AS cell",
+            f"array_union(transform({to_anchored}, c -> 2 * (c div {rings})), {to_others}) AS visits",
+        )
+        members = placed.where(f"core_level < {len(radii)}").drop("visits")
+        schema = "id bigint, node bigint, level int, core_level int"
+        found = visit_cells(sizes.ravel(), placed, members, lambda *tile: _links_in_tile(*tile, radii), schema)
+        own_nodes = members.selectExpr("id", "node", "core_level", "core_level", "false")
+        return staged(found.distinct().selectExpr("*", "level = core_level AS is_edge").union(own_nodes))
+
+
+def _links_in_tile(visitors: Block, members: Block, ruler: Ruler, radii: list[float]) -> Columns:
+    """The tile's minimum spanning forest, level by level, and the links of points that are not core yet."""
+    reach = np.full((len(visitors.id), len(members.id)), len(radii), np.int16)
+    for near in ruler.within_each(visitors.vector, radii):
+        reach -= near
+    reach, nodes = np.maximum(reach, members.core_level.astype(np.int16)), members.node
+    if (nodes == nodes[0]).all():
+        reach, nodes = reach.min(axis=1, keepdims=True), nodes[:1]
+    rows, columns = where(reach < len(radii))
+    reach, own = reach[rows, columns], visitors.core_level[rows]
+    # Until it is core, a point has few neighbours by definition, so all of its links can be listed.
+    early = reach < own
+    found = [(visitors.id[rows[early]], nodes[columns[early]], reach[early], own[early])]
+
+    names, ends = np.unique(np.concatenate([visitors.node, nodes]), return_inverse=True)
+    left, right, mutual = ends[rows], ends[len(visitors.id) + columns], np.maximum(reach, own)
+    roots = np.arange(len(names))
+    for level in range(len(radii)):
+        joined, into = local_components(roots[left[mutual == level]], roots[right[mutual == level]])
+        roots[joined] = into
+        roots = roots[roots]
+        found.append((names[joined], names[into], *np.full((2, len(joined)), level)))
+    return dict(zip(("id", "node", "level", "core_level"), map(np.concatenate, zip(*found))))
 
 
 def _numbered_clusters(links: DataFrame) -> DataFrame:

@@ -5,10 +5,53 @@ change a decision, such as a tie or a point on the radius, the few pairs in doub
 therefore do not depend on which rows happen to share a block.
 """
 
+from collections.abc import Sequence
+from functools import cached_property
+
 import numpy as np
 
 from itinera.operators.blocks import row_slices
 
+# Lower bounds use as many principal axes as hold this share of the variance.
+LEADING_VARIANCE = 0.95
+
+
+class LeadingAxes:
+    """Cheap lower bounds on the distances to some targets, in single precision.
+
+    Two vectors are at least as far apart as their coordinates along the targets' leading principal axes, together with
+    the lengths of what these leave out.
+    """
+
+    def __init__(self, targets: np.ndarray):
+        self._mean = targets.mean(axis=0)
+        centred = targets - self._mean
+        self._unit = np.abs(centred).max() or 1.0
+        variances, self._axes = np.linalg.eigh(centred.T / self._unit @ (centred / self._unit))
+        self._minor = np.searchsorted(variances.cumsum(), (1 - LEADING_VARIANCE) * variances.sum())
+        self._targets, self._norms = self._reduced(targets)
+
+    def may_reach(
+        self, vectors: np.ndarray, limits: np.ndarray, spreads: np.ndarray, target_spreads: np.ndarray
+    ) -> np.ndarray:
+        """False where a pair's squared distance surely exceeds the vector's limit times the sum of their spreads."""
+        with np.errstate(over="ignore", invalid="ignore"):
+            reduced, norms = self._reduced(vectors)
+            margin = 8 * (reduced.shape[1] + 3) * float(np.finfo(np.float32).eps)
+            limits = limits / self._unit / self._unit * (1 + margin)
+            own = norms * (1 - margin) - limits * spreads - np.finfo(np.float32).tiny
+            left = np.column_stack([-2 * reduced, own, np.full(len(norms), 1 - margin), -limits])
+            right = np.column_stack([self._targets, np.ones(len(self._norms)), self._norms, target_spreads])
+            bounds = left.astype(np.float32) @ right.astype(np.float32).T
+        # What single precision cannot hold rules nothing out.
+        bounds[~(np.abs(left).max(axis=1) < 1e30)] = 0
+        return bounds <= 0
+
+    def _reduced(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        turned = (vectors - self._mean) / self._unit @ self._axes
+        reduced = np.column_stack([np.linalg.norm(turned[:, : self._minor], axis=1), turned[:, self._minor :]])
+        return reduced, np.einsum("ij,ij->i", reduced, reduced)
+
 
 class Ruler:
     """Measures from any vectors to a fixed set of `targets`."""
@@ -22,6 +65,10 @@ class Ruler:
         self._factor = np.column_stack([-2 * shifted, norms, np.ones(len(targets))]).T
         self._largest_norm = norms.max()
 
+    @cached_property
+    def leading_axes(self) -> LeadingAxes:
+        return LeadingAxes(self.targets)
+
     def squares(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All squared distances, a row per vector, and for each row a `slack` that exceeds twice their error."""
         shifted = vectors - self._origin
@@ -43,16 +90,44 @@ class Ruler:
 
     def within(self, vectors: np.ndarray, radius: float) -> np.ndarray:
         """Whether each target is within `radius` of each vector, the radius included."""
+        return self.within_each(vectors, [radius])[0]
+
+    def within_each(self, vectors: np.ndarray, radii: Sequence[float]) -> list[np.ndarray]:
+        """`within` for several radii, from one product."""
         squares, slack = self.squares(vectors)
-        inside = squares <= radius**2 + slack
-        rows, columns = where(inside & (squares >= radius**2 - slack))
-        inside[rows, columns] = self.exact(vectors, rows, columns) <= radius
-        return inside
+        insides = [squares <= radius**2 + slack for radius in radii]
+        for radius, inside in zip(radii, insides):
+            rows, columns = where(inside & (squares >= radius**2 - slack))
+            inside[rows, columns] = self.exact(vectors, rows, columns) <= radius
+        return insides
 
     def nearest(self, vectors: np.ndarray) -> np.ndarray:
         """The index of each vector's nearest target; of equally near ones, the first."""
         return np.concatenate([self._nearest(vectors[rows]) for rows in row_slices(len(vectors), len(self.targets))])
 
+    def nearest_with_margin(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The `nearest` targets, and how much further away all others are at least."""
+        labels, margins = np.empty(len(vectors), np.intp), np.empty(len(vectors))
+        for rows in row_slices(len(vectors), len(self.targets)):
+            squares, slack = self.squares(vectors[rows])
+            labels[rows] = squares.argmin(axis=1)
+            own = np.arange(len(squares)), labels[rows]
+            least, squares[own] = squares[own], np.inf
+            margins[rows] = np.sqrt((squares.min(axis=1) - slack[:, 0]).clip(min=0)) - np.sqrt(least + slack[:, 0])
+        if len(close := np.flatnonzero(margins <= 0)):
+            labels[close] = self.nearest(vectors[close])
+        return labels, margins
+
+    def few_nearest(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        """The indices of each vector's `count` nearest targets, in order."""
+
+        def choose(some: np.ndarray) -> np.ndarray:
+            squares, slack = self.squares(some)
+            rows, columns = where(squares <= np.partition(squares, count - 1)[:, [count - 1]] + slack)
+            return columns[smallest_per_row(rows, self.exact(some, rows, columns), columns, count)].reshape(-1, count)
+
+        return np.vstack([choose(vectors[rows]) for rows in row_slices(len(vectors), len(self.targets))])
+
     def _nearest(self, vectors: np.ndarray) -> np.ndarray:
         squares, slack = self.squares(vectors)
         rows, columns = where(squares <= squares.min(axis=1, keepdims=True) + slack)

@@ -4,23 +4,18 @@ MLlib's `KMeans` ignores weights when it seeds and reads the data anew for every
 sketch, and each pass of Lloyd's algorithm over the data serves every k that has not settled yet.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from numpy.random import Generator, default_rng
+from pyspark.sql import SparkSession
 
-from itinera.operators.blocks import as_matrix
+from itinera.operators.blocks import as_lists, as_matrix
 from itinera.operators.sampling import SEED
-from itinera.operators.vectors.clustering import (
-    Clustering,
-    Moments,
-    group_means,
-    reassign,
-    sketch,
-    spread_seeds,
-    with_gap,
-)
+from itinera.operators.vectors.clustering import Clustering, Moments, group_means, sketch, spread_seeds, with_gap
 from itinera.operators.vectors.distances import Ruler
+from itinera.operators.vectors.lloyd import Labels
 from itinera.operators.vectors.points import Points
 from itinera.sources.scratch import cached
 
@@ -45,25 +40,41 @@ def fit_kmeans_range(
         return [Clustering.empty() for _ in ks]
     with cached(points.distinct):
         small = sketch(points, max(SKETCH_SIZE, 8 * max(ks)), max(ks), seed).moments
-        centres = {k: starting_centres(small.mean, small.weight, k, default_rng([seed, k]), starts) for k in ks}
-        fits = _lloyd(points, centres, max_iterations)
+        fits = _lloyd(points, _starts(points.rows.sparkSession, small, ks, seed, starts), max_iterations)
     return [fits[k] for k in ks]
 
 
+def _starts(spark: SparkSession, small: Moments, ks: Sequence[int], seed: int, starts: int) -> dict[int, np.ndarray]:
+    """The starting centres for each k. Those of several are worked out by tasks."""
+
+    def start(k: int) -> np.ndarray:
+        return starting_centres(small.mean, small.weight, k, default_rng([seed, k]), starts)
+
+    def start_some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for k in (k for batch in batches for task in batch["id"].to_pylist() for k in distinct[task::tasks]):
+            centres = start(k)
+            yield pa.record_batch({"k": np.full(len(centres), k), "centre": as_lists(centres)})
+
+    distinct = sorted(set(ks))
+    if len(distinct) == 1:
+        return {ks[0]: start(ks[0])}
+    tasks = min(len(distinct), spark.sparkContext.defaultParallelism)
+    found = spark.range(0, tasks, 1, tasks).mapInArrow(start_some, "k bigint, centre array<double>").toArrow()
+    centres, owners = as_matrix(found["centre"]), found["k"].to_numpy()
+    return {k: centres[owners == k] for k in distinct}
+
+
 def _lloyd(points: Points, centres: dict[int, np.ndarray], max_iterations: int) -> dict[int, Clustering]:
     """Run all models on all points. A fit is final once the pass after it shows that it has settled."""
     rulers = {k: Ruler(start) for k, start in centres.items()}
     fits: dict[int, Clustering] = {}
-    for _ in range(max_iterations):
-        steps = [(fits[k].rule if k in fits else None, each.nearest, len(each.targets)) for k, each in rulers.items()]
-        for (k, ruler), (moments, moved) in zip(list(rulers.items()), reassign(points, steps)):
-            if moved <= TOLERANCE and fits[k].k == len(ruler.targets):
-                del rulers[k]
-            else:
-                fits[k] = Clustering.of(ruler.nearest, moments)
-                rulers[k] = Ruler(_next_centres(points, moments))
-        if not rulers:
-            break
+    with Labels(points) as labels:
+        while rulers and labels.passes < max_iterations:
+            for k, (moments, moved) in labels.reassign(dict(rulers)).items():
+                ruler = rulers.pop(k)
+                if moved > TOLERANCE or fits[k].k < len(ruler.targets):
+                    fits[k] = Clustering.of(ruler.nearest, moments)
+                    rulers[k] = Ruler(_next_centres(points, moments))
     return fits
 
 

@@ -1,40 +1,34 @@
 """Nearest neighbours, exact and approximate.
 
-Each distinct vector is searched for once. The neighbours in its own cell give it a radius, and it then visits only the
-cells within that radius. For a point in a dense region these are few; for an isolated point in many dimensions they
-can be all. The approximate search caps the visits instead.
+Each distinct vector is searched for once; see `itinera.operators.vectors.search`. The approximate search visits only
+the cells of a point's nearest pivots.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itinera.operators.blocks import Block, Columns, as_block, fold, grouped_lists, row_slices
+from itinera.operators.blocks import as_block, fold
 from itinera.operators.ranking import top_k_per_group, with_sequence
 from itinera.operators.sampling import SEED
-from itinera.operators.vectors.cells import Cells, route_from_home, sample_pivots, visit_cells, wide_cells
-from itinera.operators.vectors.clustering import moments_under
-from itinera.operators.vectors.distances import Ruler, smallest_per_row, where
+from itinera.operators.vectors.cells import Cells, centred, sample_pivots, wide_cells
+from itinera.operators.vectors.distances import Ruler
 from itinera.operators.vectors.points import FINGERPRINT, Points, draw
+from itinera.operators.vectors.search import LISTS, Effort, nearest_lists
 from itinera.sources.scratch import checkpointed
 
 NEIGHBOURS = 99
 
 # The least mean number of points per cell of the approximate search.
 APPROXIMATE_CELL_SIZE = 1024
-# One task merges the lists of about this many points at once.
-MERGE_GROUP_SIZE = 2048
 # The number of points, with and without twins, on which the approximate search measures its recall.
 TRIAL_POINTS = 256
 
-_LISTS = "id bigint, neighbour_ids array<bigint>, distances array<double>"
-
 
-def nearest_neighbours(points: Points, k: int = NEIGHBOURS, recall: float | None = None, seed: int = SEED) -> DataFrame:
+def nearest_neighbours(
+    points: Points, k: int = NEIGHBOURS, recall: float | None = None, seed: int = SEED, effort: Effort | None = None
+) -> DataFrame:
     """(doc_id, rank, neighbour_id, distance) for the `k` nearest rows of each row, ties going to the smaller id.
 
     A row is its own candidate like any other. With `recall`, such as 0.95, each point visits just as many cells as a
@@ -44,13 +38,15 @@ def nearest_neighbours(points: Points, k: int = NEIGHBOURS, recall: float | None
     twins = top_k_per_group(points.rows.selectExpr("doc_id", "vector", FINGERPRINT), "_twins", ["doc_id"], k)
     members = checkpointed(twins.selectExpr("doc_id AS id", "vector", "1L AS weight", "rank = 1 AS searches"))
     return (
-        points.label_rows(_neighbour_lists(points, members, k, recall, seed), label_bytes=16 * k)
+        points.label_rows(_neighbour_lists(points, members, k, recall, seed, effort), label_bytes=16 * k)
         .selectExpr("doc_id", "posexplode(arrays_zip(neighbour_ids, distances)) AS (place, entry)")
         .selectExpr("doc_id", "place + 1 AS rank", "entry.neighbour_ids AS neighbour_id", "entry.distances AS distance")
     )
 
 
-def distance_curve(points: Points, neighbour: int = 1, recall: float | None = None) -> DataFrame:
+def distance_curve(
+    points: Points, neighbour: int = 1, recall: float | None = None, effort: Effort | None = None
+) -> DataFrame:
     """(rank, distance): for all rows in ascending order, the distance to their `neighbour`-th nearest other row.
 
     With `recall`, the search is that of `nearest_neighbours`, and some distances come out too large.
@@ -58,109 +54,24 @@ def distance_curve(points: Points, neighbour: int = 1, recall: float | None = No
     k = neighbour + 1
     copies = points.distinct.selectExpr("*", f"explode(sequence(1L, least(weight, {k}))) AS copy")
     members = copies.selectExpr("id", "vector", "1L AS weight", f"copy = 1 AND weight < {k} AS searches")
-    lists = points.distinct.join(_neighbour_lists(points, members, k, recall, SEED), "id", "left")
+    lists = points.distinct.join(_neighbour_lists(points, members, k, recall, SEED, effort), "id", "left")
     distances = lists.selectExpr("id", f"IF(weight < {k}, get(distances, {neighbour}), 0D) AS distance")
     rows = points.label_rows(distances).select("distance", "doc_id").dropna()
     return with_sequence(checkpointed(rows), ["distance", "doc_id"], "rank").select("rank", "distance")
 
 
-def _neighbour_lists(points: Points, members: DataFrame, k: int, recall: float | None, seed: int) -> DataFrame:
+def _neighbour_lists(
+    points: Points, members: DataFrame, k: int, recall: float | None, seed: int, effort: Effort | None
+) -> DataFrame:
     """The sorted lists of the `k` nearest `members` for those among them that have `searches` set."""
     if not points.count:
-        return members.sparkSession.createDataFrame([], _LISTS)
+        return members.sparkSession.createDataFrame([], LISTS)
     if recall is None:
         cells, max_pivots = wide_cells(members, points, seed), None
     else:
-        cells = Cells.measure(members, _centred(points, sample_pivots(points, APPROXIMATE_CELL_SIZE, seed=seed)))
+        cells = Cells.measure(members, centred(points, sample_pivots(points, APPROXIMATE_CELL_SIZE, seed=seed)))
         max_pivots = _pivots_for_recall(points, members, cells, k, recall, seed)
-    routed = route_from_home(members, cells, partial(_route, cells=cells, k=k, max_pivots=max_pivots))
-    visitors, hosts = routed.select("id", "vector", "radius", "visits"), routed.select("cell", "id", "vector")
-    candidates = visit_cells(cells, visitors, hosts, partial(_candidates_in_tile, k=k), _LISTS)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch(_merged_lists(batches, k))
-
-    groups = max(points.count // MERGE_GROUP_SIZE, members.sparkSession.sparkContext.defaultParallelism)
-    return candidates.withColumn("group", F.pmod(F.xxhash64("id"), groups)).groupBy("group").applyInArrow(merge, _LISTS)
-
-
-def _route(block: Block, cells: Cells, k: int, max_pivots: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Give each searching point a radius that holds at least `k` members, and the cells within it."""
-    searching, radii = np.flatnonzero(block.searches), np.full(len(block.id), np.inf)
-    if not len(searching):
-        return radii, searching, searching
-    vectors = block.vector[searching]
-    if len(block.id) >= k:
-        radii[searching] = _kth_distance(vectors, Ruler(block.vector), k)
-    elif max_pivots is None:
-        # There are too few cellmates, but any cell with enough members bounds the radius too.
-        rows, visited, farthest = cells.in_reach(vectors, radii[searching])
-        np.minimum.at(radii, searching[rows], np.where(cells.sizes[visited] >= k, farthest, np.inf))
-    else:
-        max_pivots = max(max_pivots, _pivots_holding(cells, vectors, k))
-    rows, visited, _ = cells.in_reach(vectors, radii[searching], max_pivots)
-    return radii, searching[rows], visited
-
-
-def _candidates_in_tile(visitors: Block, members: Block, ruler: Ruler, k: int) -> Columns:
-    """Each visitor's nearest `k` members within its radius, and any that tie with the last, in no order."""
-    squares, slack = ruler.squares(visitors.vector)
-    limits = visitors.radius[:, None] ** 2
-    rows, columns = where(squares <= limits + slack)
-    crowded = np.bincount(rows, minlength=len(limits)) > k
-    if crowded.any():
-        limits[crowded] = np.partition(squares[crowded], k - 1, axis=1)[:, [k - 1]]
-        rows, columns = where(squares <= limits + slack)
-    return _as_lists(visitors.id, rows, members.id[columns], ruler.exact(visitors.vector, rows, columns))
-
-
-def _merged_lists(batches: Iterator[pa.RecordBatch], k: int) -> Columns:
-    """The best `k` of all candidates of each point. Only one batch and the best so far are held at a time."""
-    ids, neighbour_ids, distances = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0)
-    for batch in batches:
-        ids = np.append(ids, np.repeat(batch["id"].to_numpy(), batch["distances"].value_lengths().to_numpy()))
-        neighbour_ids = np.append(neighbour_ids, batch["neighbour_ids"].flatten().to_numpy())
-        distances = np.append(distances, batch["distances"].flatten().to_numpy())
-        order = np.argsort(ids, kind="stable")
-        per_point = np.split(order, np.flatnonzero(ids[order[1:]] != ids[order[:-1]]) + 1)
-        kept = np.concatenate([own[_up_to_kth(distances[own], k)] for own in per_point])
-        ids, neighbour_ids, distances = ids[kept], neighbour_ids[kept], distances[kept]
-    best = smallest_per_row(ids, distances, neighbour_ids, k)
-    return _as_lists(*np.unique(ids[best], return_inverse=True), neighbour_ids[best], distances[best])
-
-
-def _up_to_kth(values: np.ndarray, k: int) -> np.ndarray:
-    return values <= (np.partition(values, k - 1)[k - 1] if len(values) > k else np.inf)
-
-
-def _as_lists(ids: np.ndarray, rows: np.ndarray, neighbour_ids: np.ndarray, distances: np.ndarray) -> Columns:
-    """Entries that are sorted by row as one pair of lists per row that has any."""
-    used, rows = np.unique(rows, return_inverse=True)
-    return {
-        "id": ids[used],
-        "neighbour_ids": grouped_lists(rows, neighbour_ids, len(used)),
-        "distances": grouped_lists(rows, distances, len(used)),
-    }
-
-
-def _kth_distance(vectors: np.ndarray, ruler: Ruler, k: int) -> np.ndarray:
-    """An upper bound on each vector's distance to its `k`-th nearest target."""
-    pieces = (ruler.squares(vectors[rows]) for rows in row_slices(len(vectors), len(ruler.targets)))
-    return np.sqrt(np.concatenate([np.partition(squares, k - 1)[:, k - 1] + slack[:, 0] for squares, slack in pieces]))
-
-
-def _pivots_holding(cells: Cells, vectors: np.ndarray, k: int) -> int:
-    """How many of its nearest pivots each of these vectors needs at most, to find `k` members."""
-    by_distance = np.argsort(cells.rings.pivots.squares(vectors)[0], axis=1)
-    return int((cells.sizes[by_distance].cumsum(axis=1) < k).sum(axis=1).max()) + 1
-
-
-def _centred(points: Points, pivots: np.ndarray, passes: int = 2) -> np.ndarray:
-    """Move pivots to the means of their cells, where their distance says more about the points around them."""
-    for _ in range(passes):
-        moments = moments_under(points, Ruler(pivots).nearest, len(pivots))
-        pivots = moments.mean[moments.weight > 0]
-    return pivots
+    return nearest_lists(members.withColumn("spread", F.lit(0.5)), cells, k, 0.5, max_pivots, effort)
 
 
 def _pivots_for_recall(points: Points, members: DataFrame, cells: Cells, k: int, recall: float, seed: int) -> int:

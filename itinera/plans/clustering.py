@@ -11,6 +11,7 @@ from itinera.operators.vectors import bisecting, dbscan, neighbours, profiles, w
 from itinera.operators.vectors.clustering import Clustering
 from itinera.operators.vectors.kmeans import fit_kmeans
 from itinera.operators.vectors.points import Points, with_valid_vector
+from itinera.operators.vectors.ward_graph import ward_merges
 from itinera.plans.features import read_documents, read_new_phrases
 from itinera.plans.text import read_lexicon
 from itinera.sources.folder import read_extracts, read_table
@@ -74,7 +75,7 @@ def ward_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def ward_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Every merge of exact Ward linkage with its cost and size: the dendrogram, which can be cut anywhere."""
-    return ward.ward_merges(read_points(spark, folder))
+    return ward_merges(read_points(spark, folder))
 
 
 def approx_ward(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,6 +144,11 @@ def bisecting_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return tuning.sweep_cluster_counts(read_documents(spark, folder), "bisecting")
 
 
+def theme_settings_sweep(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The corpus's 52 themes scored under three frequency bounds at three vector widths. Assignments are stored."""
+    return tuning.sweep_theme_settings(read_documents(spark, folder), Warehouse(spark, target))
+
+
 def dbscan_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The clusters, points left out and scores without noise at six density radii up to 0.15."""
     return tuning.sweep_radii(read_points(spark, folder), [step / 40 for step in range(1, 7)])

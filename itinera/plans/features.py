@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from itinera.functions.literals import one_row
 from itinera.operators.text import tfidf as weighting
 from itinera.operators.text.lsa import fit_embedding
-from itinera.operators.text.tfidf import TfidfModel, documents_of
+from itinera.operators.text.tfidf import documents_of, fit_tfidf, load_tfidf
 from itinera.sources.folder import read_table
 from itinera.sources.warehouse import Warehouse
 
@@ -36,14 +36,14 @@ def estimate_k_range(spark: SparkSession, folder: str) -> DataFrame:
 def tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """The document-term matrix, as counts and as unit-length TF-IDF weights."""
     documents = read_documents(spark, folder)
-    return TfidfModel.fit(documents).matrix(documents)
+    return fit_tfidf(documents).matrix(documents)
 
 
 def tfidf_new_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store a fit on the corpus, and weight the phrases of the vector table with the stored fit."""
     with Warehouse(spark, target).change() as change:
-        change.replace("tfidf_model", TfidfModel.fit(read_documents(spark, folder)).to_table(spark))
-    return TfidfModel.from_table(change.read("tfidf_model")).matrix(read_new_phrases(spark, folder)).drop("term_count")
+        change.replace("tfidf_model", fit_tfidf(read_documents(spark, folder)).to_table(spark))
+    return load_tfidf(change.read("tfidf_model")).matrix(read_new_phrases(spark, folder)).drop("term_count")
 
 
 def lsa_vectors(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -1,8 +1,12 @@
+from unittest import mock
+
 import numpy as np
 import pytest
 
-from itinera.operators.vectors import kmeans, ward
+from itinera.operators.vectors import dbscan, kmeans, ward, ward_graph
 from itinera.operators.vectors.bisecting import fit_bisection
+from itinera.operators.vectors.distances import Ruler
+from itinera.operators.vectors.lloyd import Labels
 from itinera.operators.vectors.points import Points
 from itinera.plans import clustering
 from tests import brute_force
@@ -69,17 +73,30 @@ def test_exact_and_approximate_ward_against_one_merge_at_a_time(spark, medium_fo
 
 
 def test_ward_in_many_blocks_builds_the_same_hierarchy(spark, small_tiles, monkeypatch):
-    monkeypatch.setattr(ward, "BLOCK_SIZE", 60)
+    monkeypatch.setattr(ward_graph, "BLOCK_SIZE", 60)
     vectors = crowds()
     points = points_of(spark, vectors)
-    np.testing.assert_allclose(column(ward.ward_merges(points), "cost", "cost"), brute_force.ward(vectors, 1)[1])
+    np.testing.assert_allclose(column(ward_graph.ward_merges(points), "cost", "cost"), brute_force.ward(vectors, 1)[1])
     assert (column(ward.ward(points, 150), "cluster") == brute_force.ward(vectors, 150)[0]).all()
 
 
+def test_ward_keeps_its_candidates_between_passes_and_writes_only_merged_clusters(spark, monkeypatch):
+    monkeypatch.setattr(ward_graph, "BLOCK_SIZE", 60)
+    vectors = np.random.default_rng(3).normal(size=(400, 5))
+    graph = ward_graph._Graph(points_of(spark, vectors))
+    graph.search("true")
+    merged = [graph.merge_certified() for _ in range(3)]
+    written = [outcome.where("vector IS NOT NULL").count() for outcome in graph.outcomes]
+    assert min(merged) > 30 and all(0 < count <= merges for count, merges in zip(written, merged))
+    graph.merge_last_block()
+    costs = [row.height for outcome in graph.outcomes for row in outcome.where("absorbed IS NOT NULL").collect()]
+    np.testing.assert_allclose(sorted(costs), brute_force.ward(vectors, 1)[1])
+
+
 def test_ward_among_equal_costs_still_accounts_for_all_inertia(spark, small_tiles, monkeypatch):
-    monkeypatch.setattr(ward, "BLOCK_SIZE", 80)
+    monkeypatch.setattr(ward_graph, "BLOCK_SIZE", 80)
     points = points_of(spark, grid())
-    costs = column(ward.ward_merges(points), "cost", "cost")
+    costs = column(ward_graph.ward_merges(points), "cost", "cost")
     assert len(costs) == points.count - 1 and costs.sum() == pytest.approx(brute_force.inertia(grid()))
 
 
@@ -120,7 +137,9 @@ def test_the_listed_hierarchy_has_the_costs_of_one_merge_at_a_time(spark, small_
 
 
 def test_the_radius_sweep_counts_and_scores_each_clustering_without_its_noise(spark, medium_folder, vectors):
-    rows = sorted(clustering.dbscan_sweep(spark, medium_folder).collect())
+    with mock.patch.object(dbscan, "sample_pivots", wraps=dbscan.sample_pivots) as searches:
+        rows = sorted(clustering.dbscan_sweep(spark, medium_folder).collect())
+    assert searches.call_count == 1
     assert [(row.step, row.radius) for row in rows] == [(step, step / 40) for step in range(1, 7)]
     assert any(row.clusters > 1 for row in rows)
     for row in rows:
@@ -135,6 +154,16 @@ def test_the_radius_sweep_counts_and_scores_each_clustering_without_its_noise(sp
             assert row[name] == pytest.approx(getattr(brute_force, name)(vectors[kept], labels[kept]))
 
 
+def test_margins_spare_distances_and_change_no_label(points, vectors):
+    distinct, ruler = np.unique(vectors, axis=0), Ruler(np.unique(vectors, axis=0)[::40])
+    with Labels(points) as labels:
+        for _ in range(12):
+            moments, _ = labels.reassign({0: ruler})[0]
+            np.testing.assert_allclose(moments.mean, brute_force.means(vectors, ruler.nearest(vectors)), atol=1e-12)
+            ruler = Ruler(moments.mean)
+    assert labels.distances < 0.85 * labels.passes * len(distinct) * len(ruler.targets)
+
+
 def test_a_kmeans_cluster_that_loses_its_points_starts_again(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "starting_centres", lambda *_: np.array([[0.0], [1000.0], [2000.0]]))
     assert kmeans.fit_kmeans(points_of(spark, np.c_[[0, 1, 10, 11, 20, 21]]), 3).k == 3

@@ -2,12 +2,15 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from itinera.operators.text import lsa
-from itinera.operators.text.lsa import LsaModel, fit_embedding
-from itinera.operators.text.tfidf import Shape, TfidfModel, vocabulary
+from itinera.operators.text import lsa, spread_basis, tfidf
+from itinera.operators.text.lsa import Features, fit_embedding, load_model
+from itinera.operators.text.term_tables import LsaTable
+from itinera.operators.text.tfidf import Shape, fit_tfidf, vocabulary
+from itinera.plans.clustering import theme_settings_sweep
 from itinera.plans.evaluation import cluster_top_terms
 from itinera.plans.features import lsa_explained_variance, lsa_vectors, read_documents
 from tests import brute_force
+from tests.comparison import assert_same_rows
 from tests.rows import column, frame, tuples
 
 
@@ -17,7 +20,7 @@ def corpus(spark, texts):
 
 def test_weights_worked_out_by_hand(spark):
     documents = corpus(spark, ["aa bb BB", "aa bb", "aa cc bb", "aa cc dd"])
-    model = TfidfModel.fit(documents, shares=(0.5, 0.75))
+    model = fit_tfidf(documents, shares=(0.5, 0.75))
     assert model.terms == ["bb", "cc"] and model.factors == pytest.approx([1.223144, 1.510826], abs=1e-6)
     weights = tuples(model.matrix(documents).selectExpr("doc_id", "term", "term_count", "round(weight, 6)"))
     mixed = [(2, "bb", 1, 0.629228), (2, "cc", 1, 0.777221)]
@@ -30,6 +33,51 @@ def test_both_frequency_bounds_are_inclusive_and_exact(spark):
     assert tuples(vocabulary(corpus(spark, texts), 700)) == [("least", 0, 7, 7), ("most", 1, 630, 630)]
 
 
+def test_the_most_common_terms_stay_when_their_number_is_limited(spark):
+    documents = corpus(spark, ["zz bb cc", "zz cc bb aa", "zz"])
+    assert tuples(vocabulary(documents, 3, (0, 1), max_terms=2)) == [("bb", 0, 2, 2), ("zz", 1, 3, 3)]
+    assert fit_embedding(documents, Features(4, (0, 1), 2)).model.components.shape == (2, 4)
+
+
+def test_a_vocabulary_that_stays_on_the_executors_gives_the_same_model(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    texts = [" ".join(f"t{60 * int(n**0.5 // 2) + term}" for term in rng.zipf(1.5, 30) % 90) for n in range(200)]
+    documents, features = corpus(spark, [*texts, texts[0], "?"]).coalesce(2), Features(6, (0, 1))
+    shipped = fit_embedding(documents, features)
+    monkeypatch.setattr(tfidf, "MAX_SHIPPED_TERMS", 100)
+    monkeypatch.setattr(spread_basis, "STRIP_TERMS", 150)
+    spread = fit_embedding(documents, features)
+    assert isinstance(spread.model, LsaTable) and spread.shape == shipped.shape
+    assert_same_rows(*(each.model.tfidf.matrix(documents).toArrow() for each in (spread, shipped)))
+    np.testing.assert_allclose(tuples(spread.explained_variance), tuples(shipped.explained_variance), atol=1e-7)
+    vectors, expected = (column(each.documents, "vector") for each in (spread, shipped))
+    np.testing.assert_allclose(vectors @ vectors.T, expected @ expected.T, atol=1e-5)
+    reloaded = load_model(spread.model.to_table(spark))
+    assert (column(reloaded.embed(documents), "vector") == vectors).all() and (vectors[0] == vectors[-2]).all()
+
+    def described(embedding) -> list[tuple]:
+        centres = embedding.documents.where("doc_id % 50 = 49").selectExpr("int(doc_id) cluster", "vector centre")
+        return tuples(embedding.model.top_terms(centres, 3).drop("weight"))
+
+    assert described(spread) == described(shipped) and spread.points().weight == len(vectors)
+
+
+def test_the_settings_sweep_describes_each_embedding_and_its_stored_themes(spark, small_folder, warehouse):
+    texts = column(read_documents(spark, small_folder), "text")
+    rows = theme_settings_sweep(spark, small_folder, warehouse.root).collect()
+    bounds = {"standard": (0.01, 0.9), "wide": (0.001, 0.9), "none": (0, 1)}
+    assert sorted(row[:2] for row in rows) == sorted((name, width) for name in bounds for width in (25, 50, 100))
+    for row in rows:
+        terms, matrix = brute_force.tfidf(texts, *bounds[row.bounds])
+        projected = matrix @ np.linalg.svd(matrix, full_matrices=False).Vh[: row.width].T
+        assert (row.terms, row.empty_documents, row.clusters) == (len(terms), (~matrix.any(axis=1)).sum(), 52)
+        assert row.explained_variance == pytest.approx(projected.var(axis=0).sum() / matrix.var(axis=0).sum(), abs=1e-3)
+        fit = brute_force.unit_rows(projected), column(warehouse.read(f"assignments_{row[0]}_{row[1]}"), "cluster")
+        assert row.silhouette == pytest.approx(brute_force.silhouettes(*fit).mean(), abs=0.02)
+        for name in ("inertia", "calinski_harabasz", "davies_bouldin"):
+            assert row[name] == pytest.approx(getattr(brute_force, name)(*fit), rel=1e-3)
+
+
 def test_the_solver_ends_on_many_terms_with_a_flat_spectrum(spark):
     rng = np.random.default_rng(1)
     texts = [" ".join(f"t{term}" for term in rng.choice(2600, 200, replace=False)) for _ in range(400)]
@@ -52,7 +100,7 @@ def test_vectors_agree_with_a_full_svd(spark, medium_folder, warehouse, monkeypa
     vectors = column(lsa_vectors(spark, medium_folder, warehouse.root), "vector")
     np.testing.assert_allclose(vectors @ vectors.T, expected @ expected.T, atol=1e-5)
     assert len({(text, *vector) for text, vector in zip(texts, vectors)}) == len(set(texts))
-    reloaded = LsaModel.from_table(warehouse.read("lsa_model"))
+    reloaded = load_model(warehouse.read("lsa_model"))
     assert (column(reloaded.embed(documents.repartition(3)), "vector") == vectors).all()
 
 

@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 from itinera.operators.vectors.cells import Cells
-from itinera.operators.vectors.dbscan import core_points, dbscan
+from itinera.operators.vectors.dbscan import DensityForest, core_points, dbscan
+from itinera.operators.vectors.distances import LeadingAxes
 from itinera.operators.vectors.neighbours import distance_curve, nearest_neighbours
+from itinera.operators.vectors.search import Effort
 from itinera.operators.vectors.tiles import compare_all
 from itinera.plans.clustering import approx_nearest_neighbours, read_points
 from tests import brute_force
@@ -103,6 +105,37 @@ def test_density_clusters_equal_a_sequential_scan(spark, shape, radius, least):
     assert tuples(dbscan(points, radius, least).drop("vector")) == list(zip(range(len(vectors)), labels, kinds))
 
 
+def test_one_forest_gives_the_clusters_of_every_radius(spark):
+    vectors, radii = np.vstack([spirals(), crowds(dimensions=2) + 20]), [0.02, 0.4, 0.7, 1.5]
+    forest = DensityForest.grow(points_of(spark, vectors), radii, 5)
+    for radius in radii:
+        labels, counts = brute_force.dbscan(vectors, radius, 5)
+        found = tuples(forest.cut(radius).selectExpr("doc_id", "cluster", "kind = 'core'"))
+        assert found == list(zip(range(len(vectors)), labels, counts >= 5))
+
+
+@pytest.mark.parametrize("scale", [1e-30, 1, 1e30])
+def test_leading_axes_rule_out_most_pairs_and_none_within_reach(scale):
+    rng = np.random.default_rng(0)
+    vectors, targets = (rng.normal(size=(2, 300, 50)) * 0.8 ** np.arange(50) + 1000) * scale
+    vectors[0], spreads = vectors[0] * 1e25, rng.uniform(0.01, 1, (2, 300))
+    squares = brute_force.distances(vectors, targets) ** 2 / np.add.outer(*spreads)
+    limits = np.append(np.sort(squares)[:-1, 2], np.inf)
+    passing = LeadingAxes(targets).may_reach(vectors, limits, *spreads)
+    assert passing[squares <= limits[:, None]].all() and passing.mean() < 0.05
+
+
+def test_isolated_points_measure_few_of_the_pairs_that_they_meet(spark, monkeypatch):
+    monkeypatch.undo()
+    monkeypatch.setattr("itinera.operators.vectors.cells.WIDE_CELL_SIZE", 150)
+    vectors = np.random.default_rng(0).normal(size=(6000, 50)) * 0.9 ** np.arange(50)
+    effort = Effort.counted_in(spark)
+    curve = column(distance_curve(points_of(spark, vectors), effort=effort), "distance", "rank")
+    squares = np.add.outer(*[(vectors**2).sum(axis=1)] * 2) - 2 * vectors @ vectors.T
+    np.testing.assert_allclose(curve, np.sort(np.sqrt(np.partition(squares, 1)[:, 1])))
+    assert effort.measured.value < 0.25 * effort.bounded.value
+
+
 def test_a_border_point_takes_the_lowest_cluster_and_links_none(spark):
     line = [2, 1, 2, 2, 0, -1, -2, -2, -2, 20]
     assigned = dbscan(points_of(spark, np.c_[line]), radius=1, min_neighbours=4)
