@@ -89,7 +89,7 @@ def test_common_ends_leave_the_distance_as_it_is_and_anchors_never_understate_it
     pairs = [("", ""), ("", "a"), ("aaa", "aaaaa"), ("same", "same"), ("la " * 90 + "x", "x" + "la " * 80)]
     pairs += pairwise(garbled(150, ["a", "b ", "é ", "😀"], 60))
     pairs += [(prose(80, seed), edited(prose(80, seed), seed % 9, seed)) for seed in range(40)]
-    measures = without_common_ends("a", "b", "levenshtein(x, y)"), anchored_edits("a", "b")
+    measures = without_common_ends("a", "b", "levenshtein(x, y)"), anchored_edits("a", "b", "96")
     rows = spark.createDataFrame(pairs, "a string, b string").selectExpr("*", *measures)
     assert all(exact == edit_distance(a, b) <= bound for a, b, exact, bound in rows.collect())
 
