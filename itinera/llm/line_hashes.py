@@ -17,6 +17,9 @@ BLOCKS = 8
 # two bands. Trigrams also vote where words are longer than the third on average, as in scripts without spaces.
 SPELT_BELOW, WORDED_FROM, LONG_WORD = 64, 54, 16
 
+# Unrelated lines share many words of at most this many bytes, so such a word votes together with the next.
+SHORT_WORD = 4
+
 PLACE = ("doc_id", "version", "line_no")
 
 # A run of anything but letters, marks and numbers. One quick test passes over letters and digits. The spelt-out number
@@ -30,7 +33,7 @@ _VOTERS = "abcde"
 _ARC_STARTS = [block * 2**64 // BLOCKS - 2**63 for block in range(BLOCKS)]
 
 # Votes are counted for this many blocks to a method, which keeps each small enough for the JIT compiler.
-_BLOCKS_AT_ONCE = 4
+_BLOCKS_AT_ONCE = 2
 
 
 def version_key() -> Column:
@@ -66,8 +69,9 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
     lines = normalised(raw_lines(docs)).selectExpr("*", measures)
     lines = lines.selectExpr("*", f"posexplode({bands}) AS (band, spelt)")
     trigrams = (f"regexp_extract_all(substr(concat(' ', plain, ' '), {start}), '...', 0)" for start in (1, 2, 3))
-    features = f"IF(spelt, concat({', '.join(trigrams)}), words)"
-    votes = f"sort_array(array_distinct(transform({features}, feature -> xxhash64(feature)))) AS votes"
+    by_trigrams = f"transform(concat({', '.join(trigrams)}), trigram -> xxhash64(trigram))"
+    by_words = f"transform(words, (x, at) -> xxhash64(x, IF(octet_length(x) > {SHORT_WORD}, NULL, get(words, at + 1))))"
+    votes = f"sort_array(array_distinct(IF(spelt, {by_trigrams}, {by_words}))) AS votes"
     return _with_simhash(lines.selectExpr(*PLACE, "line", "length", "band", votes))
 
 

@@ -1,5 +1,6 @@
 import random
 from fractions import Fraction
+from functools import reduce
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -23,11 +24,17 @@ def normalised(line: str) -> str:
 
 def simhashes(line: str) -> list[list[int]]:
     """The blocks of the line's fingerprint in each of its bands."""
-    trigrams, parts = [f" {line} "[at : at + 3] for at in range(len(line))], line.split()
-    bands = [trigrams] * (len(line) < 64 or len(line) // 16 > len(parts)) + [parts] * (len(line) >= 54)
 
-    def blocks(features: list[str]) -> list[int]:
-        hashes = np.array([xxhash.xxh64_intdigest(feature.encode(), 42) for feature in features], np.uint64)
+    def digest(*parts: str) -> int:
+        return reduce(lambda seed, part: xxhash.xxh64_intdigest(part.encode(), seed), parts, 42)
+
+    parts, padded = line.split(), f" {line} "
+    trigrams = [digest(padded[at : at + 3]) for at in range(len(line))]
+    worded = [digest(*parts[at : at + 1 + (len(word.encode()) <= 4)]) for at, word in enumerate(parts)]
+    bands = [trigrams] * (len(line) < 64 or len(line) // 16 > len(parts)) + [worded] * (len(line) >= 54)
+
+    def blocks(features: list[int]) -> list[int]:
+        hashes = np.array(features, np.uint64)
         votes = np.unique(hashes.view(np.int64))
         firsts = np.searchsorted(votes, [2**61 * arc for arc in range(-4, 4)])
         voters = [votes.take(range(first, first + 5), mode="wrap") for first in firsts]
