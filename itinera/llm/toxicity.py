@@ -1,15 +1,12 @@
-"""A toxicity classifier: a second-order factorization machine (Rendle, 2010) over hashed terms.
+"""A toxicity classifier: the factorization machine of `itinera.llm.factorization` over hashed terms.
 
-Each term has a weight and a short vector, and every pair of terms in a text adds the product of their vectors. So the
-model can learn that an insult and the name of a group are toxic together although each is harmless alone.
-
-Terms are lower-cased words and their beginnings, which inflected forms share. Spark counts the terms of the training
-sample, and only the most telling and the most common get parameters; that keeps the model small and rare words from
-being learnt by heart. Counts are scaled by each term's own log odds (Wang and Manning, 2012), which helps most when
-labels are few. Scoring is one pass without a shuffle.
+The model can learn that an insult and the name of a group are toxic together although each is harmless alone. Terms are
+lower-cased words and their beginnings, which inflected forms share, and all of them are hashed into a table of fixed
+size. One task trains it on a bounded sample, and scoring is one pass without a shuffle.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,90 +15,49 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itinera.llm.arrays import HashSet, as_sets, mix, offsets_of, owners_of, ranges
+from itinera.llm.arrays import mix
 from itinera.llm.documents import with_results
-from itinera.llm.texts import ALPHANUMERIC, Spans, Texts
-from itinera.operators.blocks import Columns, grouped_lists
+from itinera.llm.factorization import SLOTS, Batch, Features, Machine, fit_machine
+from itinera.llm.texts import ALPHANUMERIC, Texts
+from itinera.operators.blocks import Columns
 from itinera.operators.joins import union_all
 from itinera.operators.sampling import SEED, uniform
 from itinera.sources.scratch import staged
 
 # The beginnings of a word that count as terms, by their length in bytes.
 STEM_LENGTHS = (4, 5, 6, 7, 8)
+MIN_BATCHES = 10
 
-# A term's log odds are smoothed with this many average texts. The least scale keeps neutral terms available for pairs.
-PRIOR_TEXTS = 10
-MIN_SCALE = 0.2
+_ENTRY = np.dtype([("slot", np.int32), ("value", np.float32)])
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. The fit sees at most `max_examples` rows of `telling_terms + common_terms` numbers."""
+    """How a model is fitted: on at most `max_examples` labelled texts, with at most so many `factors`."""
 
     max_examples: int = 20_000
-    telling_terms: int = 2_000
-    common_terms: int = 200
     factors: int = 4
-    steps: int = 600
     batch_size: int = 256
-    learning_rate: float = 0.1
-    weight_penalty: float = 0.03
-    factor_penalty: float = 1.0
     seed: int = SEED
 
 
-@dataclass(frozen=True)
-class Features:
-    """The non-zero entries of a matrix with one row for each of `size` texts and one column per term, row by row."""
-
-    size: int
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-
-    def row_sums(self, entries: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, entries, self.size)
-
-
-@dataclass(frozen=True)
-class Terms:
-    """The hashed terms that a model knows, and the scale of each."""
-
-    hashes: HashSet
-    scales: np.ndarray
-
-    def features(self, strings: pa.Array) -> Features:
-        """Damped counts, damped again by the length of the text, so that chance hits do not add up in a long one."""
-        words, hashes, sources = _hashed_terms(strings)
-        positions, columns = self.hashes.find(hashes)
-        cells, counts = np.unique((words.owners[sources[positions]] << 32) + columns, return_counts=True)
-        rows, columns = np.divmod(cells, 2**32)
-        values = self.scales[columns] * np.sqrt(counts) / (words.counts[rows] + 20) ** 0.25
-        return Features(len(strings), rows, columns, values)
-
-
-@dataclass
-class ToxicityModel:
-    """A bias, and for each term a weight and a column of `factors`."""
-
-    terms: Terms
-    bias: float
-    weights: np.ndarray
-    factors: np.ndarray
-
-    def logits(self, x: Features) -> np.ndarray:
-        """All pairs cost one pass per factor: their sum is half the squared total less the squares."""
-        logits = self.bias + x.row_sums(self.weights[x.columns] * x.values)
-        for factor in self.factors:
-            parts = factor[x.columns] * x.values
-            logits += (x.row_sums(parts) ** 2 - x.row_sums(parts**2)) / 2
-        return logits
-
-    def scores(self, x: Features) -> np.ndarray:
-        return (1 + np.tanh(self.logits(x) / 2)) / 2
+def term_features(strings: pa.Array) -> Features:
+    """Damped counts, damped again by the length of the text, so that chance hits do not add up in a long one."""
+    words = Texts(pc.utf8_lower(strings)).runs(ALPHANUMERIC)
+    heads, lengths = words.heads(), words.ends - words.starts
+    hashes, owners = [words.hashes()], [words.owners]
+    for length in STEM_LENGTHS:
+        long = np.flatnonzero(lengths >= length)
+        hashes.append(mix(heads[long] << (64 - 8 * length)))
+        owners.append(words.owners[long])
+    slots = np.concatenate(hashes).view(np.int64) & (SLOTS - 1)
+    cells, counts = np.unique(np.concatenate(owners) * SLOTS + slots, return_counts=True)
+    sizes = np.diff(np.searchsorted(cells, np.arange(len(strings) + 1) * SLOTS))
+    values = np.sqrt(counts) / np.repeat((words.counts + 20) ** 0.25, sizes)
+    return Features(sizes, cells & (SLOTS - 1), values.astype(np.float32))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Machine:
     """Learn from the documents that `labels` (doc_id, toxic) marks with 0 or 1.
 
     Each class gives a random sample of at most half of `max_examples`, and the bias is corrected for that. Null labels
@@ -116,96 +72,38 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     examples = staged(examples.groupBy("text").agg(F.max("toxic").alias("toxic")))
     clean, toxic = examples.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first()
     if not clean or not toxic:
-        no_terms = Terms(HashSet(np.empty(0, np.uint64)), np.empty(0))
-        return ToxicityModel(no_terms, math.log((toxic + 0.5) / (clean + 1)), np.empty(0), np.empty((0, 0)))
-    terms = _choose_terms(examples, clean, toxic, training)
-    model = _descend(terms, *_feature_matrix(examples, terms), training)
+        return Machine.of_bias(math.log((toxic + 0.5) / (clean + 1)))
+    model = _trained(examples, training)
     model.bias += math.log(max(labelled[1] / quota, 1) / max(labelled[0] / quota, 1))
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: Machine) -> DataFrame:
     """Add `score`, the chance from 0 to 1 that the text is toxic. A null or empty text gets that of the bias alone."""
-    return with_results(docs, lambda strings: {"score": model.scores(model.terms.features(strings))}, "score double")
-
-
-def _hashed_terms(strings: pa.Array) -> tuple[Spans, np.ndarray, np.ndarray]:
-    """The words of a batch, the hashes of all their terms, and the word that each of these comes from."""
-    words = Texts(pc.utf8_lower(strings)).runs(ALPHANUMERIC)
-    heads, lengths = words.heads(), words.ends - words.starts
-    hashes, sources = [words.hashes()], [np.arange(len(words))]
-    for length in STEM_LENGTHS:
-        sources.append(np.flatnonzero(lengths >= length))
-        hashes.append(mix(heads[sources[-1]] << (64 - 8 * length)))
-    return words, np.concatenate(hashes), np.concatenate(sources)
-
-
-def _choose_terms(examples: DataFrame, clean: int, toxic: int, training: Training) -> Terms:
-    """The terms with the largest chi-squared, and the most common ones, which may matter only in company."""
-
-    def distinct_terms(strings: pa.Array) -> Columns:
-        words, hashes, sources = _hashed_terms(strings)
-        owners = words.owners[sources]
-        offsets = offsets_of(np.bincount(owners, minlength=len(strings)))
-        hashes, offsets = as_sets(hashes[np.argsort(owners, kind="stable")], offsets)
-        return {"terms": pa.ListArray.from_arrays(offsets, hashes.view(np.int64))}
-
-    mentions = with_results(examples, distinct_terms, "terms array<bigint>").select("toxic", F.explode("terms"))
-    counts = mentions.toDF("toxic", "term").groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
-    counts, total = staged(counts.where("n > 1")), clean + toxic
-    chi_squared = (F.col("toxic") - F.col("n") * (toxic / total)) ** 2 / (F.col("n") * (total + 1 - F.col("n")))
-    telling = counts.orderBy(chi_squared.desc(), "term").limit(training.telling_terms)
-    common = counts.orderBy(F.desc("n"), "term").limit(training.common_terms)
-    chosen = np.array(telling.union(common).collect(), np.int64).reshape(-1, 3)
-    hashes, firsts = np.unique(chosen[:, 0].view(np.uint64), return_index=True)
-    shares = (chosen[firsts, 2] + PRIOR_TEXTS * toxic / total) / (chosen[firsts, 1] + PRIOR_TEXTS)
-    return Terms(HashSet(hashes), np.maximum(np.abs(np.log(shares / (1 - shares) * clean / toxic)), MIN_SCALE))
-
-
-def _feature_matrix(examples: DataFrame, terms: Terms) -> tuple[Features, np.ndarray]:
-    """The features and labels of the bounded sample, in an order that depends on the texts alone."""
-
-    def sparse_rows(strings: pa.Array) -> Columns:
-        x = terms.features(strings)
-        return {"terms": grouped_lists(x.rows, x.columns, x.size), "values": grouped_lists(x.rows, x.values, x.size)}
-
-    rows = with_results(examples, sparse_rows, "terms array<int>, values array<double>")
-    table = rows.select(F.xxhash64("text").alias("place"), "toxic", "terms", "values").toArrow().sort_by("place")
-    owners = owners_of(pc.list_value_length(table["terms"]).to_numpy())
-    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "values"))
-    return Features(len(table), owners, columns, values), table["toxic"].to_numpy()
-
-
-def _descend(terms: Terms, x: Features, labels: np.ndarray, training: Training) -> ToxicityModel:
-    """Minimise the log loss with Adam on random mini-batches, under an L1 penalty on weights and L2 on factors."""
-    random, width = np.random.default_rng(training.seed), len(terms.scales)
-    parameters = np.zeros(1 + width * (1 + training.factors))
-    parameters[0] = math.log(labels.mean() / (1 - labels.mean()))
-    weights, factors = parameters[1 : 1 + width], parameters[1 + width :].reshape(training.factors, width)
-    factors[:] = random.normal(0, 0.01, factors.shape)
-    offsets = np.searchsorted(x.rows, np.arange(x.size + 1))
-    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(1, training.steps + 1):
-        chosen = random.choice(x.size, min(training.batch_size, x.size), replace=False)
-        lengths = offsets[chosen + 1] - offsets[chosen]
-        entries = ranges(offsets[chosen], lengths)
-        batch = Features(len(chosen), owners_of(lengths), x.columns[entries].astype(np.intp), x.values[entries])
-        slope = _gradient(ToxicityModel(terms, parameters[0], weights, factors), batch, labels[chosen])
-        slope[1 : 1 + width] += training.weight_penalty * np.sign(weights) / x.size
-        slope[1 + width :] += training.factor_penalty * factors.ravel() / x.size
-        mean += 0.1 * (slope - mean)
-        square += 0.01 * (slope**2 - square)
-        rate = training.learning_rate * (1 - step / (training.steps + 1))
-        parameters -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
-    return ToxicityModel(terms, float(parameters[0]), weights, factors)
-
-
-def _gradient(model: ToxicityModel, x: Features, labels: np.ndarray) -> np.ndarray:
-    """The slope of the mean log loss in the bias, the weights and each factor, end to end."""
-    errors, width = (model.scores(x) - labels) / x.size, len(model.weights)
-    pulls = errors[x.rows] * x.values
-    slopes = [[errors.sum()], np.bincount(x.columns, pulls, width)]
-    for factor in model.factors:
-        parts = factor[x.columns] * x.values
-        slopes.append(np.bincount(x.columns, pulls * (x.row_sums(parts)[x.rows] - parts), width))
-    return np.concatenate(slopes)
+    return with_results(docs, lambda strings: {"score": model.scores(term_features(strings))}, "score double")
+
+
+def _trained(examples: DataFrame, training: Training) -> Machine:
+    """All tasks turn texts into features, and one fits the model, in an order that depends on the texts alone."""
+
+    def packed(strings: pa.Array) -> Columns:
+        x = term_features(strings)
+        entries = np.rec.fromarrays([x.slots, x.values], _ENTRY)
+        return {"entries": [row.tobytes() for row in np.split(entries, x.lengths.cumsum()[:-1])]}
+
+    def train(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(tuple(row.values()) for batch in arrived for row in batch.to_pylist())
+        count, batches = min(max(len(rows) // training.batch_size, MIN_BATCHES), len(rows)), []
+        # Rows are dealt in turn, which gives every batch its share of both classes, and are freed as they go.
+        for left in range(count, 0, -1):
+            labels, _, packs = zip(*rows[::left])
+            del rows[::left]
+            entries, sizes = np.frombuffer(b"".join(packs), _ENTRY), np.array(list(map(len, packs))) // _ENTRY.itemsize
+            batches.append(Batch(Features(sizes, entries["slot"].copy(), entries["value"].copy()), np.array(labels)))
+        model = fit_machine(batches, training.factors, training.seed)
+        yield pa.record_batch({"bias": [model.bias], "tables": [np.vstack([model.weights, model.factors]).tobytes()]})
+
+    sample = with_results(examples, packed, "entries binary").select("toxic", F.xxhash64("text"), "entries")
+    [(bias, tables)] = sample.repartition(1).mapInArrow(train, "bias double, tables binary").collect()
+    tables = np.frombuffer(tables, np.float32).reshape(-1, SLOTS)
+    return Machine(bias, tables[0], tables[1:])

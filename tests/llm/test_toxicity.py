@@ -1,11 +1,14 @@
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from itinera.llm import queries
-from itinera.llm.toxicity import Training, fit_toxicity, score_toxicity
+from itinera.llm.factorization import SLOTS, Batch, Machine
+from itinera.llm.toxicity import Training, fit_toxicity, score_toxicity, term_features
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, stored_rows
 from tests.rows import frame
 
@@ -28,6 +31,37 @@ def test_pairs_of_terms_are_learnt_where_additive_weights_fail(spark):
     assert with_pairs > 0.97 and additive < 0.65
 
 
+def test_forty_words_that_matter_only_in_pairs_are_found_in_a_large_vocabulary(spark):
+    # Made-up adjectives and nouns, toxic by their pairing alone.
+    rng = random.Random(1)
+    invented = ["".join(rng.choices("bcdfgklmpvz", k=7)) for _ in range(40)]
+    pairs = np.array([(rng.randrange(20), rng.randrange(20, 40)) for _ in range(8000)])
+    docs = documents(spark, [f"{prose(60, n, 10**5)} {invented[a]} {invented[b]}" for n, (a, b) in enumerate(pairs)])
+    toxic = pairs.sum(axis=1) % 2
+    model = fit_toxicity(docs, frame(spark, doc_id=range(6400), toxic=toxic[:6400]))
+    assert ((scores(docs, model) >= 0.5) == toxic)[6400:].mean() > 0.95
+
+
+def test_logits_equal_a_sum_over_pairs_and_slopes_equal_differences_of_the_loss():
+    rng, labels = np.random.default_rng(1), np.array([1, 0, 0, 1])
+    x = term_features(pa.array([prose(12, 1), None, prose(9, 2), "word"]))
+    model = Machine(0.3, rng.normal(size=SLOTS), rng.normal(0, 0.3, (2, SLOTS)))
+    rows = np.split(np.arange(len(x.slots)), x.lengths.cumsum()[:-1])
+    vectors = model.factors[:, x.slots].T * x.values[:, None]
+    pairs = [sum(vectors[i] @ vectors[j] for i, j in combinations(row, 2)) for row in rows]
+    singles = [model.weights[x.slots[row]] @ x.values[row] for row in rows]
+    np.testing.assert_allclose(model.logits(x), 0.3 + np.add(singles, pairs))
+
+    def loss() -> float:
+        return (np.logaddexp(0, model.logits(x)) - model.logits(x) * labels).sum()
+
+    for table, entries in zip([model.weights, *model.factors], model.slopes(Batch(x, labels))[1]):
+        for slot in x.slots[::7]:
+            before = loss()
+            table[slot] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(entries[x.slots == slot].sum(), abs=1e-4)
+
+
 def test_a_bounded_sample_gives_one_model_however_rows_are_split_and_the_end_of_a_text_counts(spark):
     # "Grobnik" is a made-up insult.
     texts = [f"{prose(30, n)} grobnik{'aeiou'[n % 5]}" if n % 4 == 0 else prose(30, n) for n in range(400)]
