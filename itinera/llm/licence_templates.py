@@ -79,18 +79,31 @@ _BSD_DISCLAIMER = """
     WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
     OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-TEMPLATES: tuple[tuple[str, str], ...] = (
+_GNU_LICENCES = {
+    "AGPL-3.0": ("GNU Affero General Public License", 3),
+    "GPL-2.0": ("GNU General Public License", 2),
+    "GPL-3.0": ("GNU General Public License", 3),
+    "LGPL-2.1": ("GNU Lesser General Public License", 2.1),
+    "LGPL-3.0": ("GNU Lesser General Public License", 3),
+}
+
+# Each is an identifier, a wording, and the phrases without which a similar text is not of that licence.
+TEMPLATES: tuple[tuple[str, ...], ...] = (
     ("All-Rights-Reserved", "All rights reserved."),
-    *((licence, f"{opening} {name}") for licence, names in _NAMES.items() for name in names for opening in _OPENINGS),
-    *((licence, f"SPDX-License-Identifier: {licence}") for licence in _NAMES),
-    ("Apache-2.0", _APACHE_HEADER),
-    ("AGPL-3.0", _GNU_HEADER.format(name="GNU Affero General Public License", version=3)),
-    ("GPL-2.0", _GNU_HEADER.format(name="GNU General Public License", version=2)),
-    ("GPL-3.0", _GNU_HEADER.format(name="GNU General Public License", version=3)),
-    ("LGPL-2.1", _GNU_HEADER.format(name="GNU Lesser General Public License", version=2.1)),
-    ("LGPL-3.0", _GNU_HEADER.format(name="GNU Lesser General Public License", version=3)),
-    ("MPL-2.0", _MOZILLA_HEADER),
+    *(
+        (licence, f"{opening} {name}", name.removeprefix("the ").removeprefix("a "))
+        for licence, names in _NAMES.items()
+        for name in names
+        for opening in _OPENINGS
+    ),
+    *((licence, f"SPDX-License-Identifier: {licence}", f"Identifier: {licence}") for licence in _NAMES),
+    *(
+        (licence, _GNU_HEADER.format(name=name, version=version), name, f"version {version} of")
+        for licence, (name, version) in _GNU_LICENCES.items()
+    ),
+    ("Apache-2.0", _APACHE_HEADER, "Apache License, Version 2.0"),
+    ("MPL-2.0", _MOZILLA_HEADER, "Mozilla Public License, v. 2.0"),
     ("MIT", _MIT),
     ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
-    ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_THIRD_CONDITION + _BSD_DISCLAIMER),
+    ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_THIRD_CONDITION + _BSD_DISCLAIMER, "endorse or promote"),
 )

@@ -2,11 +2,17 @@
 
 Case, punctuation, comment marks, line wrapping and the spelling of "licence" do not count. A notice is seldom all of a
 document, so every range of words that begins and ends with a bigram of the templates is compared, whatever its line and
-sentence breaks. Only ranges with too many bigrams, or too few known ones, to resemble any template are passed over.
+sentence breaks. Sets can only be similar if their sizes and overlap are, which rules out most starts and templates.
+The other starts are tried in order of the most that they could share, so one good match settles all that lie within it.
+
+Notices of different licences differ in few words. A template can therefore have phrases that name its licence and
+version, and a passage that resembles it without these is reported as `UNKNOWN`.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from functools import cached_property
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +37,7 @@ from itinera.llm.texts import ALPHANUMERIC, Texts
 from itinera.operators.blocks import Columns, grouped_lists
 
 MIN_DICE = 0.8
+UNKNOWN = "unknown"
 
 # Templates travel to every task. This is several times the size of all licences on the SPDX list.
 MAX_TEMPLATE_CHARACTERS = 2**25
@@ -51,6 +58,7 @@ class _Bigrams:
         counts = np.maximum(ends - firsts - 1, 0)
         return as_sets(self.hashes[ranges(firsts, counts)], offsets_of(counts))
 
+    @cached_property
     def recurrences(self) -> tuple[np.ndarray, np.ndarray]:
         """Where each bigram last stood, or -1, and where it stands next, or the number of bigrams."""
         order = np.argsort(self.hashes, kind="stable")
@@ -63,43 +71,37 @@ class _Bigrams:
 class LicenceIndex:
     """Templates in order of size, and for each of their bigrams the templates that hold it, in that order."""
 
-    def __init__(self, templates: Iterable[tuple[str, str]], min_dice: float):
-        templates = sorted({(licence, text) for licence, text in templates if licence and text})
-        if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
+    def __init__(self, templates: Iterable[tuple[str, ...]], min_dice: float):
+        templates = sorted({tuple(template) for template in templates if all(template)})
+        if sum(len(template[1]) for template in templates) > MAX_TEMPLATE_CHARACTERS:
             raise ValueError(f"The templates may hold {MAX_TEMPLATE_CHARACTERS} characters together")
         if not 0 < min_dice <= 1:
             raise ValueError("min_dice must be above 0 and at most 1")
-        bigrams = _Bigrams(pa.array([text for _, text in templates], pa.string()))
-        hashes, offsets = bigrams.sets(bigrams.words.offsets[:-1], bigrams.words.offsets[1:])
-        order = np.argsort(np.diff(offsets), kind="stable")
-        self.sizes = np.diff(offsets)[order]
-        self.licences = pa.array([licence for licence, _ in templates], pa.string()).take(order)
+        hashes, owners = _bigram_sets([template[1] for template in templates])
+        sizes = np.bincount(owners, minlength=len(templates))
+        order = np.argsort(sizes, kind="stable")
+        self.sizes, numbers = sizes[order], np.argsort(order)
+        self.licences = pa.array([*(templates[n][0] for n in order), UNKNOWN], pa.string())
         self.known = HashSet(hashes)
-        self.postings = np.sort((self.known.find(hashes)[1] << 32) + np.argsort(order)[owners_of(np.diff(offsets))])
+        self.postings = np.sort((self.known.find(hashes)[1] << 32) + numbers[owners])
+
+        hashes, phrases = _bigram_sets([phrase for template in templates for phrase in template[2:]])
+        found, members = self.known.find(hashes)
+        named = np.repeat(numbers, np.array([len(template) - 2 for template in templates], int))[phrases[found]]
+        self.is_naming = np.isin(self.postings, (members << 32) + named)
+        self.naming_sizes = np.bincount(self.postings[self.is_naming] % 2**32, minlength=len(templates))
         self.min_dice = min_dice
         # The least ratio of the smaller set to the larger, and of the overlap to either; rounded down for safety.
         self.min_ratio = min_dice / (2 - min_dice) * (1 - 1e-12)
 
     def matches(self, strings: pa.Array) -> Columns:
-        """For each text its matches in order of position. Of overlapping ones, that with most shared bigrams stays."""
+        """For each text its matches in order of position.
+
+        Of overlapping ones a known licence stays, and then the one with most shared bigrams.
+        """
         bigrams = _Bigrams(strings)
-        words = bigrams.words
-        taken, chosen = np.zeros(len(words), bool), []
-        for owner, passages in groupby(self._passages(bigrams), lambda passage: words.owners[passage[0, 0]]):
-            found = np.concatenate([self._similar(*passage) for passage in passages], axis=1)
-            firsts, _, templates, shared, totals = found
-            for first, end, *match in found[:, np.lexsort([firsts, templates, totals, -shared])].T.tolist():
-                if not taken[first:end].any():
-                    # Bigrams that a passage repeats at its edges leave its set as it is, and belong to it.
-                    held, (low, high) = bigrams.hashes[first : end - 1], words.offsets[owner : owner + 2]
-                    while first > low and not taken[first - 1] and bigrams.hashes[first - 1] in held:
-                        first -= 1
-                    while end < high and not taken[end] and bigrams.hashes[end - 1] in held:
-                        end += 1
-                    taken[first:end] = True
-                    chosen.append((first, end, *match))
-        firsts, ends, templates, shared, totals = np.array(sorted(chosen), np.int64).reshape(-1, 5).T
-        owners = words.owners[firsts]
+        firsts, ends, templates, shared, totals = np.array(sorted(self._chosen(bigrams)), np.int64).reshape(-1, 5).T
+        words, owners = bigrams.words, bigrams.words.owners[firsts]
         matches = {
             "licence": self.licences.take(templates),
             "dice": 2 * shared / totals,
@@ -108,18 +110,72 @@ class LicenceIndex:
         }
         return {"matches": grouped_lists(owners, records(matches), len(strings))}
 
-    def _passages(self, bigrams: _Bigrams) -> Iterator[np.ndarray]:
-        """For each start of a possible match, in order: the places of the distinct known bigrams from there on, which
-        they are, and the size of the passage's set up to each.
+    def _chosen(self, bigrams: _Bigrams) -> Iterator[tuple[int, ...]]:
+        """Try each text's most promising starts, ever more at a time, and take the matches that no other can beat."""
+        words, (starts, members) = bigrams.words, self.known.find(bigrams.hashes)
+        known, taken = np.full(len(bigrams.hashes), -1), np.zeros(len(words), bool)
+        known[starts] = members
+        bounds = self._most_shared(words.owners[starts], members)
+        order = np.lexsort([-bounds, words.owners[starts]])
+        starts, bounds = starts[order[bounds[order] > 0]], bounds[order[bounds[order] > 0]]
+        waiting, tried_at_once = defaultdict(list), 1
+        while len(starts):
+            owners = words.owners[starts]
+            now = np.arange(len(starts)) - np.searchsorted(owners, owners) < tried_at_once
+            for passage in self._passages(bigrams, known, starts[now]):
+                for match in self._similar(*passage).T.tolist():
+                    heappush(waiting[words.owners[passage[0, 0]]], match)
+            to_beat = np.zeros(len(bigrams.texts), np.int64)
+            np.maximum.at(to_beat, owners[~now], bounds[~now])
+            for owner, found in waiting.items():
+                yield from self._take(found, to_beat[owner], bigrams, taken)
+            left = ~(now | taken[starts] | taken[starts + 1])
+            starts, bounds, tried_at_once = starts[left], bounds[left], 2 * tried_at_once
+        for found in waiting.values():
+            yield from self._take(found, 0, bigrams, taken)
+
+    def _take(self, found: list[list[int]], to_beat: int, bigrams: _Bigrams, taken: np.ndarray) -> Iterator[tuple]:
+        while found and (not to_beat or found[0][:2] < [0, -to_beat]):
+            is_unknown, negated, total, template, first, end = heappop(found)
+            if not taken[first] and not taken[first:end].any():
+                # Bigrams that a passage repeats at its edges leave its set as it is, and belong to it.
+                owner, held = bigrams.words.owners[first], bigrams.hashes[first : end - 1]
+                low, high = bigrams.words.offsets[owner : owner + 2]
+                while first > low and not taken[first - 1] and bigrams.hashes[first - 1] in held:
+                    first -= 1
+                while end < high and not taken[end] and bigrams.hashes[end - 1] in held:
+                    end += 1
+                taken[first:end] = True
+                yield first, end, len(self.sizes) if is_unknown else template, -negated, total
+
+    def _most_shared(self, owners: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """For each known bigram, the most that the rest of its text shares with a template that it could then match."""
+        is_last, bounds = np.zeros((2, len(members)), np.int64)
+        is_last[len(members) - 1 - np.unique(((owners << 32) + members)[::-1], return_index=True)[1]] = 1
+        groups = self._posting_lists(members, 0, len(self.sizes))[1].sum() // POSTINGS_AT_ONCE + 1
+        step = max(len(self.sizes) // groups, 1)
+        for first in range(0, len(self.sizes), step):
+            starts, counts = self._posting_lists(members, first, first + step)
+            places, templates = owners_of(counts), self.postings[ranges(starts, counts)] % 2**32
+            backwards = np.argsort(templates, kind="stable")[::-1]
+            places, templates = places[backwards], templates[backwards]
+            opens, sums = run_starts(templates, owners[places]), offsets_of(is_last[places])
+            shared = sums[1:] - sums[:-1][opens][opens.cumsum() - 1]
+            np.maximum.at(bounds, places, np.where(shared >= self.min_ratio * self.sizes[templates], shared, 0))
+        return bounds
+
+    def _posting_lists(self, members: np.ndarray, first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the postings of these bigrams for a range of templates start, and how many there are."""
+        starts, ends = np.searchsorted(self.postings, [(members << 32) + first, (members << 32) + end])
+        return starts, ends - starts
+
+    def _passages(self, bigrams: _Bigrams, known: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """For each of the starts that may match: the places of the distinct known bigrams from there on, which they
+        are, and the size of the passage's set up to each.
 
         A passage stops before its first bigram comes again, because the next start then has the same set.
         """
-        starts, members = self.known.find(bigrams.hashes)
-        if not len(starts):
-            return
-        known, words = np.full(len(bigrams.hashes), -1), bigrams.words
-        known[starts] = members
-        previous, following = bigrams.recurrences()
+        words, (previous, following) = bigrams.words, bigrams.recurrences
         room = np.minimum(following[starts], words.offsets[words.owners[starts] + 1] - 1) - starts
         least, most = self.min_ratio * self.sizes[0], int(self.sizes[-1] / self.min_ratio)
 
@@ -144,25 +200,39 @@ class LicenceIndex:
         yield from scan(starts[room > 0], room[room > 0], 2 * most)
 
     def _similar(self, places: np.ndarray, members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Rows of firsts, ends, best templates, shared bigrams and summed sizes, for the matches from one start.
+        """The matches from one start as columns that sort best first: whether unknown, shared bigrams negated, summed
+        sizes, best template, first word and end.
 
         A passage whose first or last bigram is not in its template is left out, since a shorter one is more similar.
         """
-        starts, ends = np.searchsorted(self.postings, [members << 32, (members + 1) << 32])
-        templates, columns = np.unique(self.postings[ranges(starts, ends - starts)] % 2**32, return_inverse=True)
-        holds = np.zeros((len(places), len(templates)), bool)
-        holds[owners_of(ends - starts), columns] = True
+        small_enough = np.searchsorted(self.sizes, len(places) / self.min_ratio, "right")
+        starts, counts = self._posting_lists(members, 0, small_enough)
+        entries, rows = ranges(starts, counts), np.arange(len(places))
+        templates, columns = np.unique(self.postings[entries] % 2**32, return_inverse=True)
+        if not len(templates):
+            return np.zeros((6, 0), np.int64)
+        holds, names = np.zeros((2, len(places), len(templates)), bool)
+        holds[owners_of(counts), columns], names[owners_of(counts), columns] = True, self.is_naming[entries]
         shared, totals = holds.cumsum(axis=0), sizes[:, None] + self.sizes[templates]
-        rows, best = np.arange(len(places)), (shared / totals).argmax(axis=1)
-        shared, totals = shared[rows, best], totals[rows, best]
-        found = np.stack([np.full(len(places), places[0]), places + 2, templates[best], shared, totals])
-        return found[:, (2 * shared / totals >= self.min_dice) & holds[0, best] & holds[rows, best]]
+        dice = 2 * shared / totals
+        is_named = (names.cumsum(axis=0) == self.naming_sizes[templates]) & (dice >= self.min_dice)
+        best = rows, (dice + is_named).argmax(axis=1)
+        ends = np.full(len(places), places[0]), places + 2
+        found = np.stack([~is_named[best], -shared[best], totals[best], templates[best[1]], *ends])
+        return found[:, (dice[best] >= self.min_dice) & holds[0, best[1]] & holds[best]]
+
+
+def _bigram_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct bigrams of each text, and the number of the text that each is of."""
+    bigrams = _Bigrams(pa.array(texts, pa.string()))
+    hashes, offsets = bigrams.sets(bigrams.words.offsets[:-1], bigrams.words.offsets[1:])
+    return hashes, owners_of(np.diff(offsets))
 
 
 def scan_licences(
-    docs: DataFrame, templates: Iterable[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE
+    docs: DataFrame, templates: Iterable[tuple[str, ...]] = TEMPLATES, min_dice: float = MIN_DICE
 ) -> DataFrame:
-    """Compare all documents with `templates`, pairs of a licence's identifier and one of its wordings.
+    """Compare all documents with `templates`: a licence's identifier, one of its wordings, and any naming phrases.
 
     Adds `matches` (licence, dice, start, end), with character positions and exclusive ends, and `licences`, their
     distinct identifiers in order. Both are empty for a null or empty text. Of equally similar templates the shorter

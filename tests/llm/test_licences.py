@@ -1,6 +1,7 @@
 import random
 import textwrap
 from itertools import combinations, pairwise
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,7 @@ from itinera.llm.licence_templates import TEMPLATES
 from itinera.llm.licences import LicenceIndex, scan_licences
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, prose, stored_rows
 
-LONGEST = dict(sorted(TEMPLATES, key=lambda template: len(template[1])))
+LONGEST = dict(template[:2] for template in sorted(TEMPLATES, key=lambda template: len(template[1])))
 
 
 def plain_matches(text: str, templates: list[tuple[str, str]], least: float) -> list[tuple[str, float]]:
@@ -67,15 +68,39 @@ def test_licences_are_found_in_comments_sentences_and_at_the_end_of_long_texts(s
 
 
 def test_every_template_is_found_whole_within_a_longer_sentence():
-    texts = [f"{prose(150, 1)} {' '.join(text.split()).rstrip('.')} {prose(150, 2)}" for _, text in TEMPLATES]
+    texts = [f"{prose(150, 1)} {' '.join(text.split()).rstrip('.')} {prose(150, 2)}" for _, text, *_ in TEMPLATES]
     index = LicenceIndex(TEMPLATES, 0.8)
-    for (licence, _), text, matches in zip(TEMPLATES, texts, index.matches(pa.array(texts))["matches"].to_pylist()):
+    for (licence, *_), text, matches in zip(TEMPLATES, texts, index.matches(pa.array(texts))["matches"].to_pylist()):
         end = len(text.removesuffix(prose(150, 2)).rstrip(" /"))
         assert matches == [{"licence": licence, "dice": 1.0, "start": len(prose(150, 1)) + 1, "end": end}]
     found = index.matches(pa.array(["This project is licensed under the MIT License.", "All rights", "reserved"]))
     assert found["matches"].to_pylist() == [[{"licence": "MIT", "dice": 1.0, "start": 16, "end": 46}], [], []]
 
 
+@pytest.mark.parametrize(
+    "notice",
+    [
+        *(f"SPDX-License-Identifier: {name}" for name in ("LicenseRef-Proprietary", "UNLICENSED", "SSPL-1.0")),
+        "SPDX-License-Identifier: EPL-2.0",
+        "This work is licensed under the terms of a paid commercial agreement.",
+        "Licensed under the Apache License, Version 1.1",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License",
+        LONGEST["GPL-2.0"].replace("version 2", "version 1"),
+    ],
+    ids=lambda notice: notice[-24:],
+)
+def test_a_notice_that_lacks_the_name_or_version_of_every_template_is_unknown(notice):
+    [matches] = LicenceIndex(TEMPLATES, 0.8).matches(pa.array([notice]))["matches"].to_pylist()
+    assert [match["licence"] for match in matches] == ["unknown"]
+
+
+def test_a_quoted_licence_is_settled_from_its_first_word():
+    index, names = LicenceIndex(TEMPLATES, 0.8), ["MIT", "BSD-3-Clause", "Apache-2.0"]
+    with mock.patch.object(index, "_similar", wraps=index._similar) as comparisons:
+        found = index.matches(pa.array([f"{prose(20, 1)} {LONGEST[name]} {prose(20, 2)}" for name in names]))
+    assert [match["licence"] for [match] in found["matches"].to_pylist()] == names and comparisons.call_count == 3
+
+
 def test_a_licence_is_followed_across_a_long_run_of_one_word():
     # The interruption is made up for the test.
     text = LONGEST["MIT"].strip().replace("The above", "la " * 5000 + "The above")
