@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from itinera.llm.arrays import offsets_of, ranges
+from itinera.llm.arrays import covered, offsets_of, ranges
 from itinera.llm.documents import chunks, with_results
 from itinera.llm.piece_model import SPACE_MARK, PieceModel, read_model
 from itinera.llm.suffix_array import SuffixArray
@@ -24,6 +24,7 @@ from itinera.operators.blocks import Columns
 
 ENCODE_BYTES = 2**22
 INDEX_BYTES = 2**19
+LONG_WORD_BYTES = 2**11
 
 
 @dataclass(frozen=True)
@@ -68,15 +69,31 @@ class PieceCodec:
         return pa.array(["".join(_as_text(raw[low:high]) for low, high in pairwise(row)) for row in cuts], pa.string())
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        return pa.concat_arrays([self._segment(part) for part in chunks(words, INDEX_BYTES)])
+        return pa.concat_arrays([self._segment_in_parts(part) for part in chunks(words, INDEX_BYTES)])
+
+    def _segment_in_parts(self, words: pa.Array) -> pa.ListArray:
+        """Every path passes the places that no edge spans, so long words are cut there and relaxed side by side."""
+        if pc.max(pc.binary_length(words)).as_py() <= LONG_WORD_BYTES:
+            return self._segment(words)
+        _, lengths, text = self._symbols(words)
+        edges = self._edges(text)
+        spanned = covered(edges.starts + 1, edges.ends, len(text))
+        spanned[1:] |= (text[1:] == 1) & (text[:-1] == 1)
+        raw, opens = laid_end_to_end(words)[0], ~spanned[text > 0]
+        cuts = np.append(np.flatnonzero(np.frombuffer(raw, np.uint8) >> 6 != 2)[opens], len(raw))
+        parts = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(raw)])
+        ids = self._segment(parts)
+        return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(opens)[offsets_of(lengths)]), ids.values)
+
+    def _symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words' code points, their lengths, and their symbols with a 0 after each word, which no piece holds."""
+        code_points = np.frombuffer(laid_end_to_end(words)[0].decode().encode("utf-32-le"), "<u4")
+        lengths, symbols = pc.utf8_length(words).to_numpy(), self.model.symbols.take(code_points, mode="clip")
+        return code_points, lengths, np.insert(symbols, np.cumsum(lengths), 0)
 
     def _segment(self, words: pa.Array) -> pa.ListArray:
-        model, lengths = self.model, pc.utf8_length(words).to_numpy()
-        raw, _ = laid_end_to_end(words)
-        code_points = np.frombuffer(raw.decode().encode("utf-32-le"), "<u4")
-        # Every word is followed by the symbol 0, so that no piece is found across two of them.
+        model, (code_points, lengths, text) = self.model, self._symbols(words)
         word_starts, places = offsets_of(lengths + 1), ranges(0, lengths + 1)
-        text = np.insert(model.symbols.take(code_points, mode="clip"), np.cumsum(lengths), 0)
         columns = self._lattice(text, places.astype(np.min_scalar_type(lengths.max())))
         winners = (self._relax_by_merges if model.merge_order else self._relax_by_scores)(columns, len(text))
 
@@ -97,18 +114,21 @@ class PieceCodec:
         ids[ids == model.unknown_id] = model.byte_ids[np.frombuffer(spelt.tobytes().decode("utf-32-le").encode(), "u1")]
         return pa.ListArray.from_arrays(offsets_of(counts)[word_starts], ids)
 
-    def _lattice(self, text: np.ndarray, places: np.ndarray) -> Iterator[_Edges]:
-        """The edges that end one character into their word, then those that end two characters in, and so on."""
+    def _edges(self, text: np.ndarray) -> _Edges:
         model = self.model
         index = SuffixArray(text, model.spellings.shape[1])
         firsts, counts = index.search(model.spellings)
         unknown = np.flatnonzero(text == 1)
         starts = np.concatenate([index.suffixes[ranges(firsts, counts)], unknown])
         pieces = np.repeat(np.append(model.normal_ids, np.int32(model.unknown_id)), np.append(counts, len(unknown)))
-        ends = starts + model.lengths[pieces]
-        depths = places[ends]
+        return _Edges(starts, starts + model.lengths[pieces], pieces)
+
+    def _lattice(self, text: np.ndarray, places: np.ndarray) -> Iterator[_Edges]:
+        """The edges that end one character into their word, then those that end two characters in, and so on."""
+        edges = self._edges(text)
+        depths = places[edges.ends]
         for column in np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[1:-1]):
-            yield _Edges(starts[column], ends[column], pieces[column])
+            yield _Edges(edges.starts[column], edges.ends[column], edges.pieces[column])
 
     def _relax_by_merges(self, columns: Iterator[_Edges], size: int) -> np.ndarray:
         """For every position, the last piece in the encoding of its word up to there."""
@@ -137,6 +157,7 @@ def encode_pieces(docs: DataFrame, model_path: str, verify: bool = False) -> Dat
 
     With `verify`, the ids are decoded again on the spot, and `lossless` says whether that gives back the text. It does
     not where the model normalises text or lacks a character, or where the text holds the model's own mark for a space.
+    A long run that pieces bridge at every place, such as one of a single letter, takes a step for each character.
     """
     codec = PieceCodec(read_model(model_path))
 

@@ -1,9 +1,11 @@
+import base64
 import random
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
@@ -12,7 +14,7 @@ from itinera.llm.piece_model import read_model
 from itinera.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from itinera.llm.suffix_array import SuffixArray
 from itinera.llm.tokens import tokenizer_file
-from tests.llm.corpus import ODD_TEXTS, documents, garbled, in_order, prose, stored_rows
+from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, garbled, in_order, prose, stored_rows
 
 AWKWARD = [*"aaeeinrst  .-=*0\n\tè汉𝔘🦩▁", "    ", "the", "ing", "----", "<s>"]
 
@@ -51,10 +53,27 @@ def test_a_suffix_array_finds_every_occurrence():
 def test_encoding_equals_the_library(model_path, tmp_path, change):
     path = altered_model(model_path, tmp_path, change) if change else model_path
     codec, library = PieceCodec(read_model(path)), SentencePieceProcessor(model_file=path)
-    for texts in ([None], ODD_TEXTS, garbled(2000, AWKWARD, 40)):
+    unspaced = garbled(5, [piece for piece in AWKWARD if piece.strip(" ▁")], 4000)
+    for texts in ([None], ODD_TEXTS, garbled(2000, AWKWARD, 40), unspaced):
         assert codec.encode(pa.array(texts, pa.string())).to_pylist() == library.encode([text or "" for text in texts])
 
 
+def test_a_megabyte_without_spaces_is_cut_into_short_parts_with_the_same_ids(model_path, monkeypatch):
+    text, codec = base64.b64encode(random.Random(1).randbytes(750_000)).decode(), PieceCodec(read_model(model_path))
+    longest, lattice = [], codec._lattice
+    monkeypatch.setattr(codec, "_lattice", lambda text, places: longest.append(places.max()) or lattice(text, places))
+    assert codec.encode(pa.array([text])).to_pylist() == SentencePieceProcessor(model_path).encode([text])
+    assert max(longest) < 100
+
+
+def test_decoding_takes_an_empty_table_and_keeps_clashing_columns(spark, model_path):
+    rows = spark.createDataFrame([([],), (None,)], "ids array<int>")
+    others = dict.fromkeys(sorted(set(CLASHING) - {"ids"}), "mine")
+    crowded = rows.withColumns({name: F.lit(value) for name, value in {**others, "text": "old"}.items()})
+    assert decode_pieces(crowded, model_path).drop("ids").toArrow().to_pylist() == [{**others, "text": ""}] * 2
+    assert decode_pieces(rows.limit(0), model_path).collect() == []
+
+
 def test_decoding_any_ids_equals_the_library(model_path):
     codec, library = PieceCodec(read_model(model_path)), SentencePieceProcessor(model_file=model_path)
     rng = random.Random(1)
