@@ -43,6 +43,9 @@ SHORT_COLUMN_ROWS = 16
 STRIP_ROWS = 1024
 STRIP_SHINGLES = 2**19
 
+# Strips that meet only their neighbours have this many times fewer rows, which costs no further shuffle.
+NEARBY_NARROWING = 8
+
 # Shingles are counted in up to this many pages of hashed counters.
 MAX_PAGES = 64
 PAGE_COUNTERS = 2**16
@@ -76,15 +79,21 @@ class _Bounds:
         return self.least_overlap(size, other) + F.least(self.probe_size(size) - size, self.probe_size(other) - other)
 
 
-def similarity_groups(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def similarity_groups(
+    docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, count_links: bool = True
+) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard similarity of at least `threshold`.
 
     Returns, for each row and without its other columns: `doc_id`; `n_shingles`; `component_id`, the smallest id that
     links lead to, its own included; and `n_links`, the number of other rows it is linked with. Shingles are told apart
     by 64-bit hashes. A text without words, null too, is linked with nothing, and so is a row without an id, whose
     component is null. Rows that share an id are compared each on its own and are in the same component.
+
+    Counting the links of a crowd of different near copies takes quadratic time. Without `count_links`, `n_links` is
+    left out, and the same components are found in linear time.
     """
-    return _join(docs, words, threshold, _all_links)
+    groups = _join(docs, words, threshold, _all_links if count_links else _connecting_links)
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
@@ -108,7 +117,7 @@ def _join(docs: DataFrame, words: int, threshold: float, find_links: Callable[..
     first_of_set = F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("probe").alias("probe")
     sets = staged(described.where("size > 0 AND id IS NOT NULL").groupBy("fingerprint", "size").agg(*first_of_set))
     multiply = partial(_multiply_strips, texts=texts, words=words, bounds=bounds)
-    links = find_links(_in_blocks(_block_members(sets, bounds)), multiply)
+    links = find_links(_block_members(sets, bounds), multiply)
 
     partners = links.groupBy("fingerprint").agg(F.sum("n_links").alias("partners"))
     linked = sets.join(partners, "fingerprint", "left")
@@ -200,26 +209,27 @@ def _block_members(sets: DataFrame, bounds: _Bounds) -> DataFrame:
     return staged(members.join(sets.drop("probe"), "id"))
 
 
-def _strip_count(counted: str = "true") -> Column:
+def _strip_count(counted: str = "true", narrowing: int = 1) -> Column:
     """An aggregate: how many strips the `counted` rows of a block fill."""
     shingles = f"sum(IF({counted}, least(size, {STRIP_SHINGLES}), 0))"
-    return F.expr(f"ceil(greatest(count_if({counted}) / {STRIP_ROWS}, {shingles} / {STRIP_SHINGLES}))")
+    return F.expr(f"ceil(greatest({narrowing} * count_if({counted}) / {STRIP_ROWS}, {shingles} / {STRIP_SHINGLES}))")
 
 
-def _in_blocks(members: DataFrame) -> DataFrame:
+def _in_blocks(members: DataFrame, narrowing: int = 1) -> DataFrame:
     """Each member once for each of its blocks that has company, with the block's `leader` and number of `strips`."""
     places = members.withColumn("leader", F.explode("leaders"))
-    blocks = places.groupBy("leader").agg(_strip_count().alias("strips"), F.count("*").alias("rows")).where("rows > 1")
+    totals = _strip_count(narrowing=narrowing).alias("strips"), F.count("*").alias("rows")
+    blocks = places.groupBy("leader").agg(*totals).where("rows > 1")
     return staged(lookup(places, staged(blocks.drop("rows")), "leader", "id", "inner"))
 
 
-def _all_links(places: DataFrame, multiply: Callable[..., DataFrame]) -> DataFrame:
-    return multiply(places, f"pmod({_DRAW}, strips)", "0", "strips - 1")
+def _all_links(members: DataFrame, multiply: Callable[..., DataFrame]) -> DataFrame:
+    return multiply(_in_blocks(members), f"pmod({_DRAW}, strips)", "0", "strips - 1")
 
 
-def _connecting_links(places: DataFrame, multiply: Callable[..., DataFrame]) -> DataFrame:
+def _connecting_links(members: DataFrame, multiply: Callable[..., DataFrame]) -> DataFrame:
     """Enough links to connect the same groups. Some are found several times, so their numbers say little."""
-    places = places.withColumn("leaders", F.array("leader"))
+    places = _in_blocks(members, NEARBY_NARROWING).withColumn("leaders", F.array("leader"))
     nearby = multiply(places, f"pmod({_DRAW}, strips)", "greatest(strip - 1, 0)", "least(strip + 1, strips - 1)")
     unfinished = places.where("strips > 2").drop("strips")
     if unfinished.isEmpty():

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from itinera.llm.collocations import find_collocations
 from itinera.llm.decontamination import find_contamination
+from itinera.llm.factorization import Machine
 from itinera.llm.jaccard import similarity_groups
 from itinera.llm.licences import scan_licences
 from itinera.llm.line_dedup import drop_repeated_lines
@@ -17,7 +18,7 @@ from itinera.llm.secrets import PATTERNS, find_secrets, fit_character_model, lab
 from itinera.llm.token_store import TokenStore, write_token_store
 from itinera.llm.tokens import tokenizer_file
 from itinera.llm.top_k_search import quantised, top_inner_products
-from itinera.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from itinera.llm.toxicity import fit_toxicity, score_toxicity
 from itinera.sources.scratch import new_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -58,7 +59,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.selectExpr("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
-def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+def toxicity_model(spark: SparkSession, folder: str) -> Machine:
     """The classifier for the folder's documents, fitted on all labels that are not held out."""
     labels = read_corpus_table(spark, folder, "labels").where(f"NOT {_HELD_OUT}")
     return fit_toxicity(read_corpus_table(spark, folder), labels)
@@ -77,8 +78,8 @@ def piece_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its number of three-word shingles, and its group and links at a Jaccard similarity of 0.9."""
-    return similarity_groups(read_corpus_table(spark, folder), words=3, threshold=0.9)
+    """Per document: its number of three-word shingles, and its group at a Jaccard similarity of 0.9."""
+    return similarity_groups(read_corpus_table(spark, folder), words=3, threshold=0.9, count_links=False)
 
 
 def licence_matches(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,8 +42,7 @@ reach(doc_id, other) AS (
     UNION SELECT reach.doc_id, links.other FROM reach JOIN links ON links.doc_id = reach.other)
 SELECT doc_id,
     (SELECT count(*) FROM shingles WHERE shingles.doc_id = reach.doc_id) AS n_shingles,
-    min(other) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = reach.doc_id) AS n_links
+    min(other) AS component_id
 FROM reach GROUP BY doc_id"""
 
 BEST_INNER_PRODUCTS_SQL = """

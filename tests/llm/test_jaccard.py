@@ -78,4 +78,4 @@ def test_repeated_and_missing_ids(spark):
 
 def test_the_query_equals_all_pairs(spark, small_folder):
     texts = [doc["text"] for doc in stored_rows(small_folder)]
-    assert tuples(queries.near_duplicate_groups(spark, small_folder)) == all_pairs(texts, 3, "0.9")
+    assert tuples(queries.near_duplicate_groups(spark, small_folder)) == [row[:3] for row in all_pairs(texts, 3, "0.9")]
