@@ -21,6 +21,7 @@ ALPHABET = "".join(_CLASSES)
 MIN_LENGTH = 16
 MIN_LOG_RATIO = 8.0
 SAMPLE_SIZE = 2_000
+WORDS_PER_SAMPLE = 8
 
 # This much of a transition's probability comes from the classes of its characters, which carries over to new languages.
 CLASS_SHARE = 0.25
@@ -87,15 +88,16 @@ def fit_character_model(samples: DataFrame) -> CharacterModel:
     return CharacterModel(tuple(ratio for _, _, ratio in sorted(signed.groupBy("a", "b").agg(F.sum("log")).collect())))
 
 
-def labelled_samples(docs: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+def labelled_samples(docs: DataFrame, sample_size: int = SAMPLE_SIZE, stride: int = WORDS_PER_SAMPLE) -> DataFrame:
     """Training rows (text, is_secret) for those who have none, made from about `sample_size` documents.
 
-    Words of the corpus and of programs are joined in the usual styles of naming, and a hash of each such identifier is
-    written in the usual alphabets of keys.
+    After every `stride` words, two of them are joined with words of programs in the usual styles of naming, and a hash
+    of each such identifier is written in the usual alphabets of keys.
     """
     texts = sample_texts(docs, sample_size)
     words = texts.selectExpr(r"regexp_extract_all(lower(text), r'\b[a-z]{2,14}\b', 0) AS words")
-    pairs = words.selectExpr("words", "posexplode(words) AS (place, word)").where("place % 8 = 1")
+    pairs = words.selectExpr("words", "posexplode(words) AS (place, word)")
+    pairs = pairs.where(f"place > 0 AND (place - 1) % {int(stride)} = 0")
     seeded = pairs.selectExpr("word", "words[place - 1] AS other", "xxhash64(word, other, place) >>> 8 AS seed")
     listed, choices = word_array(_PROGRAMMING_WORDS), len(_PROGRAMMING_WORDS)
     known = [f"{listed}[int((seed >> {shift}) % {choices})]" for shift in (8, 24)]

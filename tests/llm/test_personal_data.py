@@ -4,7 +4,7 @@ import hashlib
 import re
 
 from itinera.llm import queries
-from itinera.llm.personal_data import CORE_RECOGNISERS, find_personal_data
+from itinera.llm.personal_data import CORE_RECOGNISERS, FURTHER_RECOGNISERS, find_personal_data
 from tests.llm.corpus import ODD_TEXTS, documents, executed_plan, garbled, in_order, stored_rows
 
 
@@ -12,10 +12,10 @@ def digits(match: str) -> list[int]:
     return [int(digit) for digit in re.findall("[0-9]", match)]
 
 
-def is_card(match: str) -> bool:
+def is_card(match: str, shortest: int = 16, longest: int = 19) -> bool:
     backwards = digits(match)[::-1]
     total = sum(backwards[0::2]) + sum(sum(divmod(2 * digit, 10)) for digit in backwards[1::2])
-    return 16 <= len(backwards) <= 19 and total % 10 == 0
+    return shortest <= len(backwards) <= longest and total % 10 == 0
 
 
 PLAIN_RULES = {
@@ -42,6 +42,44 @@ def test_core_spans_equal_plain_regular_expressions(spark):
     assert [row["redacted"] for row in found[: len(ODD_TEXTS)]] == ODD_TEXTS
 
 
+def is_iban(match: str) -> bool:
+    compact = match.replace(" ", "")
+    return 15 <= len(compact) <= 34 and int("".join(str(int(x, 36)) for x in compact[4:] + compact[:4])) % 97 == 1
+
+
+def is_cpf(match: str) -> bool:
+    own = digits(match)
+    rests = (sum(digit * weight for digit, weight in zip(own, range(size + 1, 1, -1))) % 11 for size in (9, 10))
+    return len(set(own)) > 1 and own[9:] == [11 - rest if rest > 1 else 0 for rest in rests]
+
+
+def test_further_spans_equal_plain_checksums_and_context(spark):
+    checks = {
+        "iban": is_iban,
+        "cpf": is_cpf,
+        "short_card": lambda match: is_card(match, 13, 15),
+        "ssn": lambda match: all(map(int, match.split("-"))) and not match.startswith("666"),
+        "local_phone": bool,
+    }
+
+    def plain(text: str):
+        for rule in FURTHER_RECOGNISERS:
+            gaps = re.split(rule.pattern, text)
+            for match, before, after in zip(re.finditer(rule.pattern, text), gaps, gaps[1:]):
+                nearby = set(re.findall(r"\w+", f"{before[-48:]} {after[:24]}".lower()))
+                score = rule.score + 0.35 * bool(nearby & set(rule.context)) - 0.2 * ("order" in nearby)
+                if checks[rule.kind](match[0]) and round(score, 2) >= 0.5:
+                    yield *match.span(), rule.kind
+
+    numbers = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "529.982.247-25", "378282246310005"]
+    numbers += ["078-05-1120", "666-05-1120", "(61) 3333-4444"]
+    pieces = [*numbers, *(number[:-1] + "1" for number in numbers), *[" ", "; "] * 9, "Card", "ssn", "tel", "order"]
+    texts = garbled(600, pieces, 14)
+    found = in_order(find_personal_data(documents(spark, texts), FURTHER_RECOGNISERS))
+    spans = [sorted((span["start"], span["end"], span["kind"]) for span in row["spans"]) for row in found]
+    assert spans == [sorted(plain(text)) for text in texts] and {x[2] for row in spans for x in row} == set(checks)
+
+
 def test_checksums_and_context_decide_the_further_kinds(spark):
     cases = {
         "to GB82 WEST 1234 5698 7654 32, or DE89370400440532013000.": "to <IBAN>, or <IBAN>.",

@@ -74,3 +74,19 @@ def test_the_query_equals_plain_regular_expressions_and_scans_in_one_native_pass
         assert [row[f"n_{kind}"] for kind, *_ in PLAIN_RULES] == [listed.count(kind) for kind, *_ in PLAIN_RULES]
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
         assert ",".join(span for span in row["spans"].split(",") if not span.startswith("random")) == listed
+
+
+def test_the_spans_of_the_model_equal_a_plain_sum_of_log_ratios(spark, medium_folder):
+    docs = queries.read_corpus_table(spark, medium_folder)
+    own = fit_character_model(labelled_samples(docs))
+    ratios = np.round(own.log_ratios, 4).reshape(len(ALPHABET), -1)
+
+    def is_random(token: str) -> bool:
+        codes = [ALPHABET.index(symbol) for symbol in token]
+        return ratios[codes[:-1], codes[1:]].sum() >= 8
+
+    tokens = (re.finditer("[A-Za-z0-9+/=_-]{16,}", doc["text"]) for doc in stored_rows(medium_folder))
+    expected = [[match.span() for match in matches if is_random(match[0])] for matches in tokens]
+    found = (row["spans"] for row in in_order(find_secrets(docs, own)))
+    assert [[(x["start"], x["end"]) for x in spans if x["kind"] == "random"] for spans in found] == expected
+    assert any(expected)
