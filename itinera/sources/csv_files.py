@@ -21,7 +21,7 @@ def read_extract_csv(spark: SparkSession, path: str, layout: Layout) -> DataFram
     A record with too few or too many fields, or cut off inside quotes, keeps its text in `malformed_record` and has no
     values, so the load quarantines it; after a runaway quote, each line is such a row. The text is parsed only once.
     """
-    split = read_records(spark, path).selectExpr("*", f"{csv.fields('record')} AS fields")
+    split = read_records(spark, path, len(layout.fields)).selectExpr("*", f"{csv.fields('record')} AS fields")
     fits = f"NOT runaway AND size(fields) = {len(layout.fields)}"
     judged = split.selectExpr("position", f"IF({fits}, fields, NULL) AS fields", f"IF({fits}, NULL, record) AS record")
     columns = (f"{cells.text(f'fields[{n}]')} AS {name}" for n, name in enumerate(layout.names))

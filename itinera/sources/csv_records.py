@@ -22,14 +22,18 @@ _EARLIER_BLOCKS = "OVER (PARTITION BY file ORDER BY block ROWS BETWEEN UNBOUNDED
 # A position is the number of the file, in order of name from 0, times this, plus the number of the line from 1.
 LINES_PER_FILE = 10**12
 
-# A record of several lines that is longer than this stems from a quote that was never closed.
-MAX_RECORD_CHARACTERS = 2**19
+# A record of several lines that is longer than this is put together only once it is known to be well formed.
+LONG_RECORD_CHARACTERS = 2**19
 
+# No string in Spark holds more.
+MAX_RECORD_CHARACTERS = 2**30 - 16
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+
+def read_records(spark: SparkSession, path: str, field_count: int) -> DataFrame:
     """(position, record, runaway) for every record of the Latin-1 files at `path`, except empty lines and headers.
 
-    Beyond `MAX_RECORD_CHARACTERS`, the lines of a record are not brought together. Each is a `runaway` row of its own.
+    The lines of a long record that is never closed, or does not have `field_count` fields, stem from a stray quote.
+    They are not brought together, and each is a `runaway` row of its own.
     """
     lines = staged(_lines(spark, path))
     located = lookup_all(lines, [Link(staged(_blocks(lines)), _BLOCK)], ["line"]).selectExpr(
@@ -42,7 +46,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     )
     single = located.where("NOT continues AND NOT stays_open")
     whole = single.selectExpr("position", "header", "text", "false AS runaway")
-    records = whole.unionByName(_joined(located.where("continues OR stays_open"))).where("position > header")
+    joined = _joined(located.where("continues OR stays_open"), field_count)
+    records = whole.unionByName(joined).where("position > header")
     record = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text) AS record"
     return records.selectExpr("position", record, "runaway").where("record <> '' OR runaway")
 
@@ -95,16 +100,19 @@ def _blocks(lines: DataFrame) -> DataFrame:
     )
 
 
-def _joined(pieces: DataFrame) -> DataFrame:
+def _joined(pieces: DataFrame, field_count: int) -> DataFrame:
     """Put together the lines of the records that have several, also where they began in an earlier block."""
     beginning = "max(IF(continues, NULL, position))"
     per_block = pieces.groupBy(*_BLOCK).agg(F.expr(f"{beginning} AS last_beginning"))
     carried = per_block.selectExpr(*_BLOCK, f"max(last_beginning) {_EARLIER_BLOCKS} AS carried")
     owner = f"coalesce({beginning} OVER (PARTITION BY file, block ORDER BY position), carried) AS owner"
-    # One record may reach over very many blocks, so its length is known before any of its lines are collected.
-    owned = staged(pieces.join(carried, _BLOCK).selectExpr(*_BLOCK, "position", "header", "text", owner))
-    lengths = owned.groupBy("owner").agg(F.sum(F.length("text") + 1).alias("length"))
-    runaways = staged(lengths.where(F.col("length") > MAX_RECORD_CHARACTERS).selectExpr("owner", "true AS runaway"))
+    requoted = """concat(IF(continues, '"', ''), text, IF(stays_open, '"', '')) AS requoted"""
+    owned = pieces.join(carried, _BLOCK).selectExpr("position", "header", "text", "stays_open", owner, requoted)
+    owned = staged(owned.selectExpr("* EXCEPT (requoted)", f"size({csv.fields('requoted')}) - 1 AS separators"))
+    # One record may reach over very many blocks, so it is judged before any of its lines are collected.
+    length, fits = "sum(length(text) + 1)", f"NOT bool_and(stays_open) AND sum(separators) = {field_count - 1}"
+    runaway = F.expr(f"{length} > IF({fits}, {MAX_RECORD_CHARACTERS}, {LONG_RECORD_CHARACTERS}) AS runaway")
+    runaways = staged(owned.groupBy("owner").agg(runaway).where("runaway"))
     judged = lookup(owned, runaways, "owner", spread="position")
     text = F.expr(r"array_join(sort_array(collect_list(struct(position, text))).text, '\n') AS text")
     joined = judged.where("runaway IS NULL").groupBy("owner", "header").agg(text).withColumn("runaway", F.lit(False))

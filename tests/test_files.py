@@ -88,6 +88,16 @@ def test_after_an_unclosed_quote_every_line_is_quarantined_whole_and_on_its_own(
     assert rows["malformed_record"].to_pylist() == [None, *lines] and rows["id_processo"].null_count == len(lines)
 
 
+def test_a_long_record_is_read_whole_only_with_the_right_number_of_fields(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "200000")
+    long = 'a;"b"\n' * 100_000
+    field = '"' + long.replace('"', '""') + '"'
+    (tmp_path / "0.csv").write_text(f"header\n1;{field};;;;;;;;9\r\n2;{field};;\n3;;;;;;;;;\n")
+    rows = read_extract_csv(spark, str(tmp_path), PAYMENT)
+    assert tuples(rows.where("malformed_record IS NULL").select("id_processo", "pcdp")) == [("1", long), ("3", None)]
+    assert rows.where("length(malformed_record) < 20").count() == 100_001
+
+
 def test_a_corpus_from_elsewhere_may_be_unquoted_but_must_have_one_column(spark, tmp_path):
     (tmp_path / "good.csv").write_bytes(b"texto\r\nprazo curto\r\nnan\r\nreuniao\r\n")
     assert tuples(read_corpus(spark, str(tmp_path / "good.csv"))) == [(2, "prazo curto"), (4, "reuniao")]
@@ -98,7 +108,7 @@ def test_a_corpus_from_elsewhere_may_be_unquoted_but_must_have_one_column(spark,
 
 def test_the_corpus_file_loses_nothing(spark, tmp_path):
     kept = [" a ", " ", '"', 'a""b', "x;y", "a\nb", "a\r\nb", "\r", "\n", "\\", '\\"', "#c", "ação", "\t"]
-    kept += [CORPUS_HEADER, "a\x00b", "palavra " * 20_000]
+    kept += [CORPUS_HEADER, "a\x00b", "palavra " * 20_000, "x" * 300_000 + "\n" + "y" * 300_000]
     write_corpus(frame(spark, text=[*kept, "€😀", "nan", "", None]).coalesce(1), str(tmp_path / "corpus"))
     assert [text for _, text in tuples(read_corpus(spark, str(tmp_path / "corpus")))] == [*kept, "??"]
     assert [row.text for row in read_corpus_texts(spark, str(tmp_path / "corpus")).collect()] == [*kept, "??"]
@@ -127,6 +137,11 @@ def test_a_repeated_export_doubles_no_row_and_keeps_types(spark, database):
     assert tuples(database.read("local", rows.columns, "id")) == tuples(rows)
 
 
+def test_a_text_that_would_be_cut_short_is_refused(spark, database):
+    with pytest.raises(ValueError, match="wider text_type"):
+        database.append("notes", frame(spark, id=[1], note=["x" * 32_001]), "id")
+
+
 def test_the_database_gets_all_rows_and_enforces_the_declared_rules(spark, odd_folder, database, warehouse):
     first, again = (tuples(export_travel_database(spark, odd_folder, database.url, warehouse.root)) for _ in range(2))
     assert first == again
