@@ -12,7 +12,7 @@ checks their counts by the words themselves.
 """
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -41,13 +41,15 @@ MIN_CELLS, MAX_CELLS = 2**18, 2**27
 # Counters are added up in buckets, one for about this many stored bytes. A task sorts so many occurrences at a time.
 BYTES_PER_BUCKET, BUCKETS_PER_TASK = 2**22, 32
 OCCURRENCES_AT_ONCE = 2**22
-SPELLING_BYTES = 2**22
+SPELLING_BYTES, SPELLING_BYTES_PER_TASK = 2**22, 2**24
 
 _ENDS_PIECE = byte_class(rb"[.,;:!?\x0A-\x0D]")
 _IN_WORD = byte_class(rb"[^.,;:!?\x09-\x0D\x20]")
 
-# A counter's key has 31 bits of the hash, and this bit if no longer phrase builds on it.
-_LONGEST = 1 << 31
+# Within its bucket, a counter's key has the bits of the hash below this one, and this if no longer phrase builds on it.
+_LONGEST = 1 << 26
+_COUNT = 2**32 - 1
+_PACKS = "bucket bigint, size bigint, pack binary"
 
 
 class _Occurrences(NamedTuple):
@@ -107,35 +109,40 @@ class _Cycle:
                     keys = hashes // self.buckets & (_LONGEST - 1) | _LONGEST * (length == self.longest)
                     waiting.append((hashes & (self.buckets - 1)) << 32 | keys)
                 if sum(map(len, waiting)) >= OCCURRENCES_AT_ONCE:
-                    yield _packed(np.concatenate(waiting))
+                    yield _tallied(np.concatenate(waiting))
                     waiting = []
             if waiting:
-                yield _packed(np.concatenate(waiting))
+                yield _tallied(np.concatenate(waiting))
 
-        return shard.mapInArrow(scan, "bucket bigint, size bigint, pack binary")
+        return shard.mapInArrow(scan, _PACKS)
 
-    def newly_frequent(self, counts: DataFrame, shared: Broadcast) -> tuple[np.ndarray, bool]:
-        """The cells that these counts bring to the threshold, and whether longer phrases may build on any of them.
+    def add_up(self, fresh: DataFrame, earlier: Iterable[DataFrame], shared: Broadcast) -> DataFrame:
+        """A row per bucket: this step's counts as one pack, and the `cells` that they bring to the threshold.
 
-        Each cell is reported once in a whole run, so no more is ever collected than the table holds.
+        `extends` says whether longer phrases may build on any of these. Each cell is reported once in a whole run, so
+        there are never more than the table holds.
         """
 
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table = self.table(shared)
-            for bucket, packs in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("bucket")):
-                counters = np.sort(np.concatenate([_unpacked(row["pack"], row["size"]) for row in packs]))
-                firsts = np.flatnonzero(run_starts(counters >> 32))
-                keys = counters[firsts[np.add.reduceat(counters & (2**32 - 1), firsts) >= self.min_count]] >> 32
+            for bucket, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("bucket")):
+                old, new = ages = [], [np.zeros(0, np.uint64)]
+                for row in rows:
+                    ages[row["is_fresh"]].append(_unpacked(row["pack"], row["size"]))
+                own = _summed(new)
+                totals = _summed([own, *old])
+                keys = totals[totals & _COUNT >= min(self.min_count, _COUNT)] >> 32
                 cells = ((keys * self.buckets + bucket) & (self.cells - 1)).astype(np.int32)
-                if (new := table[cells] == 0).any():
-                    extends = bool((keys[new] < _LONGEST).any())
-                    yield pa.record_batch({"cells": [np.unique(cells[new]).tobytes()], "extends": [extends]})
+                reached = table[cells] == 0
+                found = {"cells": np.unique(cells[reached]).tobytes(), "extends": bool(any(keys[reached] < _LONGEST))}
+                counts = {"bucket": bucket, "size": len(own), "pack": _pack(own >> 32, own & _COUNT)}
+                yield pa.RecordBatch.from_pylist([counts | found])
 
-        cores = counts.sparkSession.sparkContext.defaultParallelism
+        marked = [rows.select(*fresh.columns, F.lit(rows is fresh).alias("is_fresh")) for rows in (fresh, *earlier)]
+        cores = fresh.sparkSession.sparkContext.defaultParallelism
         tasks = max(self.buckets // BUCKETS_PER_TASK, min(self.buckets, cores))
-        by_bucket = counts.repartitionById(tasks, F.col("bucket").cast("int")).sortWithinPartitions("bucket")
-        rows = by_bucket.mapInArrow(add_up, "cells binary, extends boolean").collect()
-        return np.frombuffer(b"".join(row.cells for row in rows), np.int32), any(row.extends for row in rows)
+        by_bucket = union_all(marked).repartitionById(tasks, F.col("bucket").cast("int")).sortWithinPartitions("bucket")
+        return staged(by_bucket.mapInArrow(merge, f"{_PACKS}, cells binary, extends boolean"))
 
     def spelt_out(self, texts: DataFrame, shared: Broadcast) -> DataFrame:
         """Partial counts, by the words themselves, of the phrases that seem frequent and of all words."""
@@ -172,7 +179,7 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int, shards: int
     spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "shards")
     shard = f"int(pmod(xxhash64(doc_id, text), {shards})) AS shard"
     dealt = docs.selectExpr("coalesce(string(lang), 'und') AS lang", "text", shard)
-    dealt.write.parquet(folder, partitionBy="shard")
+    dealt.write.parquet(folder, partitionBy="shard", compression="zstd")
     texts = spark.read.schema(dealt.schema).parquet(folder).withColumn("seed", F.xxhash64("lang"))
 
     size = file_bytes(texts)
@@ -184,18 +191,22 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int, shards: int
         return spark.sparkContext.broadcast(pa.compress(table, "zstd", asbytes=True))
 
     # A phrase is counted in consecutive steps, so the counts of the last cycle add up to its running total.
-    recent, step, end = deque(maxlen=shards), 0, shards
+    earlier, step, end = deque(maxlen=shards - 1), 0, shards
     while step < end:
         shared = share()
-        recent.append(staged(cycle.count(texts.where(F.col("shard") == step % shards), step, shared)))
-        reached, activates = cycle.newly_frequent(union_all(recent), shared)
+        counted = cycle.add_up(cycle.count(texts.where(F.col("shard") == step % shards), step, shared), earlier, shared)
         shared.destroy()
+        earlier.append(counted)
         step += 1
-        table[reached] = step
-        if activates:
-            end = min(step + shards, longest * shards)
-
-    totals = cycle.spelt_out(texts, share()).groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
+        for reached, activates in counted.where("length(cells) > 0").select("cells", "extends").collect():
+            table[np.frombuffer(reached, np.int32)] = step
+            if activates:
+                end = min(step + shards, longest * shards)
+
+    # Every task reports most frequent phrases, so none is given less text than is worth that.
+    tasks = max(size // SPELLING_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    spelt = cycle.spelt_out(texts.coalesce(tasks), share())
+    totals = spelt.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
     return staged(totals.where(f"count >= {min_count} OR words = 0"))
 
 
@@ -207,27 +218,35 @@ def _batches(batches: Iterator[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Ite
             done += len(strings)
 
 
-def _packed(occurrences: np.ndarray) -> pa.RecordBatch:
-    """Count (bucket, key) pairs, and compress each bucket's steps from key to key together with their counts."""
+def _tallied(occurrences: np.ndarray) -> pa.RecordBatch:
+    """Count (bucket, key) pairs, and pack the counters of each bucket."""
     counters, counts = np.unique(occurrences, return_counts=True)
     firsts = np.flatnonzero(run_starts(counters >> 32))
-    parts = zip(*(np.split(column.astype(np.uint32), firsts)[1:] for column in (counters, counts)))
-    packs = [np.concatenate([keys[:1], np.diff(keys), tallies]) for keys, tallies in parts]
-    return pa.record_batch(
-        {
-            "bucket": (counters[firsts] >> 32).view(np.int64),
-            "size": np.diff(firsts, append=len(counters)),
-            "pack": pa.array([pa.compress(pack, "zstd", asbytes=True) for pack in packs], pa.binary()),
-        }
-    )
+    packs = map(_pack, *(np.split(column, firsts)[1:] for column in (counters & _COUNT, counts)))
+    sizes = {"bucket": (counters[firsts] >> 32).view(np.int64), "size": np.diff(firsts, append=len(counters))}
+    return pa.record_batch(sizes | {"pack": pa.array(packs, pa.binary())})
+
+
+def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """The steps between ascending keys, and their counts. Bytes of like significance compress best side by side."""
+    numbers = np.stack([np.diff(keys.astype(np.int64), prepend=0), counts.astype(np.int64)]).astype(np.uint32)
+    return pa.compress(numbers.view(np.uint8).reshape(2, len(keys), 4).swapaxes(1, 2).tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(pack: bytes, size: int) -> np.ndarray:
     """The counters of a pack, each with its key in the upper half and its count in the lower."""
-    steps, counts = np.frombuffer(pa.decompress(pack, 8 * size, "zstd"), np.uint32).reshape(2, -1)
+    planes = np.frombuffer(pa.decompress(pack, 8 * size, "zstd"), np.uint8).reshape(2, 4, size)
+    steps, counts = np.frombuffer(planes.swapaxes(1, 2).tobytes(), np.uint32).reshape(2, size)
     return steps.cumsum(dtype=np.uint64) << 32 | counts
 
 
+def _summed(parts: list[np.ndarray]) -> np.ndarray:
+    """One counter for each key of the parts. A count stops at the most that it can hold."""
+    counters = np.sort(np.concatenate(parts))
+    firsts = np.flatnonzero(run_starts(counters >> 32))
+    return counters[firsts] >> 32 << 32 | np.minimum(np.add.reduceat(counters & _COUNT, firsts), _COUNT)
+
+
 def _count_rows(languages: pa.Array, phrases: pa.Array, words: int, counts: np.ndarray) -> pa.RecordBatch:
     lengths = np.full(len(counts), words, np.int32)
     return pa.record_batch({"lang": languages, "phrase": phrases.cast(pa.string()), "words": lengths, "count": counts})
