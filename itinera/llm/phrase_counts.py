@@ -14,7 +14,7 @@ checks their counts by the words themselves.
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -41,7 +41,10 @@ MIN_CELLS, MAX_CELLS = 2**18, 2**27
 # Counters are added up in buckets, one for about this many stored bytes. A task sorts so many occurrences at a time.
 BYTES_PER_BUCKET, BUCKETS_PER_TASK = 2**22, 32
 OCCURRENCES_AT_ONCE = 2**22
-SPELLING_BYTES, SPELLING_BYTES_PER_TASK = 2**22, 2**24
+
+# Phrases are spelt out in chunks of this size, and a task adds up so many chunks before it sends their counts on.
+SPELLING_BYTES, SPELLINGS_AT_ONCE = 2**22, 16
+SPELLING_BYTES_PER_TASK = 2**24
 
 _ENDS_PIECE = byte_class(rb"[.,;:!?\x0A-\x0D]")
 _IN_WORD = byte_class(rb"[^.,;:!?\x09-\x0D\x20]")
@@ -83,6 +86,28 @@ class _Batch:
             starts, since = starts[both], np.maximum(since[:-1], since[1:])[both]
             hashes = mix(hashes[both] * GOLDEN + self._hashes[starts + length])
 
+    def spelt_out(self, table: np.ndarray, longest: int) -> pa.Table:
+        """(lang, phrase, words, hash, count) of the phrases that seem frequent, and of each text's empty phrase."""
+
+        def rows(langs: pa.Array, phrases: pa.Array, words: int, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
+            columns = langs, phrases.cast(pa.string()), np.full(len(counts), words, np.int32), hashes, counts
+            return pa.table(list(columns), ["lang", "phrase", "words", "hash", "count"])
+
+        size, codes, owners = len(self.languages), self.words.codes(), self.words.owners
+        parts = [rows(self.languages, pa.repeat("", size), 0, np.zeros(size, np.uint64), self.words.counts)]
+        names = self.languages.dictionary_encode().indices.to_numpy().astype(np.int64)[owners]
+        for length, found in enumerate(self.activated(table, longest), 1):
+            starts, hashes = found.starts[found.frequent], found.hashes[found.frequent]
+            # A phrase is named by the name of all but its last word, and that word.
+            named = pa.array(names[starts] << 32 | codes[starts + length - 1]).dictionary_encode()
+            names[starts], examples = named.indices, np.zeros(len(named.dictionary), np.int64)
+            examples[names[starts]] = np.arange(len(starts))
+            words = (self.words.contents(starts[examples] + place) for place in range(length))
+            phrases = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary()))
+            languages = self.languages.take(owners[starts[examples]])
+            parts.append(rows(languages, phrases, length, hashes[examples], np.bincount(names[starts])))
+        return pa.concat_tables(parts)
+
 
 @dataclass(frozen=True)
 class _Cycle:
@@ -139,32 +164,33 @@ class _Cycle:
                 yield pa.RecordBatch.from_pylist([counts | found])
 
         marked = [rows.select(*fresh.columns, F.lit(rows is fresh).alias("is_fresh")) for rows in (fresh, *earlier)]
-        cores = fresh.sparkSession.sparkContext.defaultParallelism
-        tasks = max(self.buckets // BUCKETS_PER_TASK, min(self.buckets, cores))
-        by_bucket = union_all(marked).repartitionById(tasks, F.col("bucket").cast("int")).sortWithinPartitions("bucket")
+        by_bucket = self._by_bucket(union_all(marked)).sortWithinPartitions("bucket")
         return staged(by_bucket.mapInArrow(merge, f"{_PACKS}, cells binary, extends boolean"))
 
     def spelt_out(self, texts: DataFrame, shared: Broadcast) -> DataFrame:
-        """Partial counts, by the words themselves, of the phrases that seem frequent and of all words."""
+        """The phrases that seem frequent and are so by their words, and the number of all words."""
 
         def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table = self.table(shared)
-            for batch in _batches(batches, SPELLING_BYTES):
-                yield _count_rows(batch.languages, pa.repeat("", len(batch.languages)), 0, batch.words.counts)
-                codes, owners = batch.words.codes(), batch.words.owners
-                names = batch.languages.dictionary_encode().indices.to_numpy().astype(np.int64)[owners]
-                for length, found in enumerate(batch.activated(table, self.longest), 1):
-                    starts = found.starts[found.frequent]
-                    # A phrase is named by the name of all but its last word, and that word.
-                    named = pa.array(names[starts] << 32 | codes[starts + length - 1]).dictionary_encode()
-                    names[starts], examples = named.indices, np.zeros(len(named.dictionary), np.int64)
-                    examples[names[starts]] = starts
-                    words = (batch.words.contents(examples + place) for place in range(length))
-                    phrases = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary()))
-                    languages = batch.languages.take(owners[examples])
-                    yield _count_rows(languages, phrases, length, np.bincount(names[starts]))
-
-        return texts.mapInArrow(spell, "lang string, phrase string, words int, count bigint")
+            found = (batch.spelt_out(table, self.longest) for batch in _batches(batches, SPELLING_BYTES))
+            for some in batched(found, SPELLINGS_AT_ONCE):
+                totals = _phrase_totals(some, "hash")
+                buckets = totals["hash"].to_numpy().view(np.int64) & (self.buckets - 1)
+                totals = totals.drop_columns("hash").take(np.argsort(buckets, kind="stable"))
+                for bucket, first, size in zip(*np.unique(np.sort(buckets), return_index=True, return_counts=True)):
+                    yield pa.record_batch({"bucket": [bucket], "pack": [_serialised(totals.slice(first, size))]})
+
+        def check(packs: pa.Table) -> pa.Table:
+            totals = _phrase_totals(pa.ipc.open_stream(pack).read_all() for pack in packs["pack"].to_pylist())
+            return totals.filter((pc.field("count") >= self.min_count) | (pc.field("words") == 0))
+
+        by_bucket = self._by_bucket(texts.mapInArrow(spell, "bucket bigint, pack binary")).groupBy("bucket")
+        return by_bucket.applyInArrow(check, "lang string, phrase string, words int, count bigint")
+
+    def _by_bucket(self, packs: DataFrame) -> DataFrame:
+        cores = packs.sparkSession.sparkContext.defaultParallelism
+        tasks = max(self.buckets // BUCKETS_PER_TASK, min(self.buckets, cores))
+        return packs.withColumn("bucket", F.col("bucket").cast("int")).repartitionById(tasks, "bucket")
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, longest: int, shards: int = SHARDS) -> DataFrame:
@@ -205,9 +231,7 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int, shards: int
 
     # Every task reports most frequent phrases, so none is given less text than is worth that.
     tasks = max(size // SPELLING_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    spelt = cycle.spelt_out(texts.coalesce(tasks), share())
-    totals = spelt.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
-    return staged(totals.where(f"count >= {min_count} OR words = 0"))
+    return staged(cycle.spelt_out(texts.coalesce(tasks), share()))
 
 
 def _batches(batches: Iterator[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[_Batch]:
@@ -247,6 +271,13 @@ def _summed(parts: list[np.ndarray]) -> np.ndarray:
     return counters[firsts] >> 32 << 32 | np.minimum(np.add.reduceat(counters & _COUNT, firsts), _COUNT)
 
 
-def _count_rows(languages: pa.Array, phrases: pa.Array, words: int, counts: np.ndarray) -> pa.RecordBatch:
-    lengths = np.full(len(counts), words, np.int32)
-    return pa.record_batch({"lang": languages, "phrase": phrases.cast(pa.string()), "words": lengths, "count": counts})
+def _phrase_totals(parts: Iterable[pa.Table], *carried: str) -> pa.Table:
+    groups = pa.concat_tables(parts).group_by(["lang", "phrase", "words", *carried], use_threads=False)
+    return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+
+
+def _serialised(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
