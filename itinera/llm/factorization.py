@@ -29,9 +29,8 @@ POWER_STEPS, STRENGTHS = 20, [4.0**power for power in range(-10, 3)]
 # Slots in more than this share of the examples occur together with everything, and would drown the others' pairs.
 COMMON_SHARE = 0.1
 
-# Every so many batches, one is set aside. Training ends when its loss has not fallen by a share for some epochs.
-VALIDATE_EVERY, MIN_GAIN, PATIENCE = 5, 0.01, 3
-SMALL_LOSS = 0.02
+# Every so many batches, one is set aside. Training ends when its loss has not fallen by so much for some epochs.
+VALIDATE_EVERY, MIN_GAIN, PATIENCE = 5, 0.002, 3
 
 
 class Features(NamedTuple):
@@ -192,7 +191,7 @@ class _Trainer:
 
 
 def _is_gain(loss: float, before: float) -> bool:
-    return loss < before - MIN_GAIN * max(before, SMALL_LOSS)
+    return loss < before - MIN_GAIN
 
 
 def _loss(logits: np.ndarray, batches: Sequence[Batch]) -> float:
