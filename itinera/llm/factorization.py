@@ -50,12 +50,12 @@ class Features(NamedTuple):
 
     def pair_sums(self, factor: np.ndarray) -> np.ndarray:
         """All pairs cost one pass: their sum is half the squared total less the squares."""
-        parts = factor[self.slots] * self.values
+        parts = factor.take(self.slots) * self.values
         return (self.row_sums(parts) ** 2 - self.row_sums(parts**2)) / 2
 
     def pair_slopes(self, factor: np.ndarray) -> np.ndarray:
         """For each entry, the slope of its row's `pair_sums` in that slot's share of the factor."""
-        parts = factor[self.slots] * self.values
+        parts = factor.take(self.slots) * self.values
         return self.values * (self.spread(self.row_sums(parts)) - parts)
 
 
@@ -77,7 +77,7 @@ class Machine:
         return cls(bias, np.zeros(SLOTS, np.float32), np.zeros((0, SLOTS), np.float32))
 
     def logits(self, x: Features) -> np.ndarray:
-        return self.bias + x.row_sums(self.weights[x.slots] * x.values) + sum(map(x.pair_sums, self.factors))
+        return self.bias + x.row_sums(self.weights.take(x.slots) * x.values) + sum(map(x.pair_sums, self.factors))
 
     def scores(self, x: Features) -> np.ndarray:
         return (1 + np.tanh(self.logits(x) / 2)) / 2
@@ -135,11 +135,12 @@ class _Trainer:
         tables += [(factor, self._factor_scales, FACTOR_RATE) for factor in machine.factors]
         for _ in range(epochs):
             for batch in (self._batches[n] for n in self._random.permutation(len(self._batches))):
-                (bias_slope, entries), slots = machine.slopes(batch), batch.x.slots.astype(np.intp)
+                bias_slope, entries = machine.slopes(batch)
                 self._bias_history += bias_slope**2
                 machine.bias -= bias_slope / math.sqrt(self._bias_history)
                 for number, ((table, scales, rate), own) in enumerate(zip(tables, entries)):
-                    np.add.at(sums, slots, own)
+                    np.add.at(sums, batch.x.slots, own)
+                    slots = np.flatnonzero(sums != 0)
                     history, scale = self._histories[number], scales[slots]
                     slopes, sums[slots] = sums[slots] * scale, 0
                     history[slots] = grown = history[slots] + slopes**2
@@ -150,7 +151,8 @@ class _Trainer:
     def descend_until_settled(self, held: Sequence[Batch]) -> int:
         """Go back to the machine with the least loss on the `held` batches, and return the epochs that led to it."""
         best, least, best_epoch, epoch = deepcopy(self.machine), self._loss_to_beat(held), 0, 0
-        while epoch < best_epoch + PATIENCE:
+        # Once even a loss of zero would be no gain, no further epoch could be kept.
+        while epoch < best_epoch + PATIENCE and _is_gain(0, least):
             self.descend(1)
             epoch += 1
             if _is_gain(loss := _loss(self._logits(held), held), least):

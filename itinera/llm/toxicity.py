@@ -99,7 +99,9 @@ def _trained(examples: DataFrame, training: Training) -> Machine:
             labels, _, packs = zip(*rows[::left])
             del rows[::left]
             entries, sizes = np.frombuffer(b"".join(packs), _ENTRY), np.array(list(map(len, packs))) // _ENTRY.itemsize
-            batches.append(Batch(Features(sizes, entries["slot"].copy(), entries["value"].copy()), np.array(labels)))
+            # A plain copy would keep the types that were pickled with the task, for which `np.add.at` has no fast path.
+            x = Features(sizes, entries["slot"].astype(np.int32), entries["value"].astype(np.float32))
+            batches.append(Batch(x, np.array(labels)))
         model = fit_machine(batches, training.factors, training.seed)
         yield pa.record_batch({"bias": [model.bias], "tables": [np.vstack([model.weights, model.factors]).tobytes()]})
 
