@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,26 @@ def chunks(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     return (values[part] for part in bounded_slices(lengths.fill_null(0).to_numpy() + np.int64(1), limit))
 
 
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Let Arrow share NumPy's allocator within the block, and give freed memory back before and after it.
+
+    A Python worker outlives its tasks, and would otherwise hold on to the peak of each of the two allocators.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+
+    def switch_to(pool: pa.MemoryPool) -> None:
+        pa.set_memory_pool(pool)
+        usual.release_unused()
+        shared.release_unused()
+
+    switch_to(shared)
+    try:
+        yield
+    finally:
+        switch_to(usual)
+
+
 def unused_name(label: str) -> str:
     """A name for a working column that cannot clash with any of the caller's."""
     return f"{label}_{uuid.uuid4().hex}"
@@ -53,8 +74,8 @@ def with_results(
     fields = list(arrow_schema(added))
 
     def compute_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for chunk in chunks(batch, chunk_bytes):
+        with returning_memory():
+            for chunk in (chunk for batch in batches for chunk in chunks(batch, chunk_bytes)):
                 found = pa.record_batch(dict(compute(chunk)))
                 yield pa.StructArray.from_arrays([found[f.name].cast(f.type) for f in fields], fields=fields)
 
