@@ -4,6 +4,7 @@ MLlib's `BisectingKMeans` splits level by level and by size, which gives other c
 another would read the data hundreds of times. But how a cluster splits depends on its own points alone, so a whole
 tree of likely splits is started on a sketch and then fitted to all points at once. The exact inertias decide
 afterwards which splits the one-at-a-time process takes, and the tree grows on wherever that process needs more.
+A point walks down the tree again only when the splits on its way have moved by more than its margin.
 """
 
 import heapq
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 
 from itinera.operators.blocks import Block, Columns, with_computed
 from itinera.operators.sampling import SEED
-from itinera.operators.vectors.clustering import Clustering, Moments, reassign, sketch
+from itinera.operators.vectors.clustering import Clustering, Moments, sketch
 from itinera.operators.vectors.distances import Ruler, paired_distances
 from itinera.operators.vectors.kmeans import MAX_ITERATIONS, starting_centres
+from itinera.operators.vectors.lloyd import Centres, Labels
 from itinera.operators.vectors.points import Points, draw
 from itinera.sources.scratch import cached
 
@@ -42,18 +44,32 @@ class Tree:
     def __init__(self, splits: dict[str, Ruler]):
         self.splits = splits
         self.leaves = sorted({"", *(path + side for path in splits for side in "01")} - splits.keys())
+        self.size = len(self.leaves)
 
     def leaf_of(self, vectors: np.ndarray) -> np.ndarray:
         """Follow the nearer centre at each split; returns indices into `leaves`."""
-        members = {"": np.arange(len(vectors))}
+        return self.place(vectors)[0]
+
+    def place(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """Each vector's leaf, its least margin at the splits on the way, and the number of distances measured."""
+        members, margins, distances = {"": np.arange(len(vectors))}, np.full(len(vectors), np.inf), 0
         for path in sorted(self.splits):
             rows = members.pop(path)
-            sides = self.splits[path].nearest(vectors[rows]) if len(rows) else rows
+            sides, gaps = self.splits[path].nearest_with_margin(vectors[rows])
             members[path + "0"], members[path + "1"] = rows[sides == 0], rows[sides == 1]
+            margins[rows], distances = np.minimum(margins[rows], gaps), distances + 2 * len(rows)
         labels = np.empty(len(vectors), dtype=np.int64)
         for index, path in enumerate(self.leaves):
             labels[members[path]] = index
-        return labels
+        return labels, margins, distances
+
+    def margin_losses(self, before: "Tree") -> np.ndarray:
+        """For each leaf, the most that any split above it has cost a margin since the tree `before`, of equal shape."""
+        losses = {"": 0.0}
+        for path in sorted(self.splits):
+            here = Centres(self.splits[path]).margin_losses(Centres(before.splits[path]))
+            losses[path + "0"], losses[path + "1"] = np.maximum(here, losses.pop(path))
+        return np.array([losses[path] for path in self.leaves])
 
     def node_moments(self, leaf_moments: Moments) -> Nodes:
         """The moments of every cluster in the tree, from those of the leaves."""
@@ -156,13 +172,14 @@ def _start_splits(samples: Samples, wanted: int, seed: int) -> dict[str, Ruler]:
 def _fit_splits(points: Points, settled: Tree, started: dict[str, Ruler], max_iterations: int) -> tuple[Tree, Nodes]:
     """Run 2-means on all points for all `started` splits at once. Splits that leave a side empty are dropped."""
     tree, nodes, proposal = None, {}, Tree(settled.splits | started)
-    for _ in range(max_iterations):
-        [(moments, moved)] = reassign(points, [(tree and tree.leaf_of, proposal.leaf_of, len(proposal.leaves))])
-        if moved <= TOLERANCE:
-            break
-        tree, nodes = proposal, proposal.node_moments(moments)
-        sides = {path: _sides(nodes, path) for path in started}
-        proposal = Tree(tree.splits | {path: Ruler(pair.mean) for path, pair in sides.items() if pair.weight.all()})
+    with Labels(points) as labels:
+        while labels.passes < max_iterations:
+            moments, moved = labels.reassign({0: proposal})[0]
+            if moved <= TOLERANCE:
+                break
+            tree, nodes = proposal, proposal.node_moments(moments)
+            sides = {path: _sides(nodes, path) for path in started}
+            proposal = Tree(tree.splits | {path: Ruler(pair.mean) for path, pair in sides.items() if pair.weight.all()})
     futile = tuple(path for path in started if not _sides(nodes, path).weight.all())
     return Tree({path: centres for path, centres in tree.splits.items() if not path.startswith(futile)}), nodes
 

@@ -83,29 +83,6 @@ def moments_under(points: Points, rule: Rule, count: int) -> Moments:
     return Moments(*fold(points.distinct, summarise, combine_moments))
 
 
-def reassign(points: Points, steps: list[tuple[Rule | None, Rule, int]]) -> list[tuple[Moments, float]]:
-    """One pass of Lloyd's algorithm for several models at once, each given as (previous rule, rule, group count).
-
-    Returns for each the moments under its rule, and the share of the rows that the previous rule placed differently.
-    """
-
-    def summarise(batch: pa.RecordBatch) -> tuple:
-        block = as_block(batch)
-        singles, moments, moved = Moments.of_points(block), [], []
-        for previous, rule, count in steps:
-            labels = rule(block.vector)
-            moments.append(singles.pooled(labels, count))
-            moved.append(block.weight.sum(where=True if previous is None else previous(block.vector) != labels))
-        return *map(np.concatenate, zip(*moments)), np.array(moved)
-
-    *columns, moved = fold(points.distinct, summarise, lambda a, b: (*combine_moments(a[:-1], b[:-1]), a[-1] + b[-1]))
-    ends = np.cumsum([count for _, _, count in steps])
-    return [
-        (Moments(*columns).pick(slice(end - count, end)), rows / points.weight)
-        for (_, _, count), end, rows in zip(steps, ends, moved)
-    ]
-
-
 @dataclass(frozen=True)
 class Clustering:
     """A fitted model. Clusters are numbered from 0 by smallest `doc_id`; `numbers` maps the rule's groups to them."""

@@ -15,7 +15,7 @@ from itinera.operators.blocks import as_lists, as_matrix
 from itinera.operators.sampling import SEED
 from itinera.operators.vectors.clustering import Clustering, Moments, group_means, sketch, spread_seeds, with_gap
 from itinera.operators.vectors.distances import Ruler
-from itinera.operators.vectors.lloyd import Labels
+from itinera.operators.vectors.lloyd import Centres, Labels
 from itinera.operators.vectors.points import Points
 from itinera.sources.scratch import cached
 
@@ -70,7 +70,7 @@ def _lloyd(points: Points, centres: dict[int, np.ndarray], max_iterations: int)
     fits: dict[int, Clustering] = {}
     with Labels(points) as labels:
         while rulers and labels.passes < max_iterations:
-            for k, (moments, moved) in labels.reassign(dict(rulers)).items():
+            for k, (moments, moved) in labels.reassign({k: Centres(ruler) for k, ruler in rulers.items()}).items():
                 ruler = rulers.pop(k)
                 if moved > TOLERANCE or fits[k].k < len(ruler.targets):
                     fits[k] = Clustering.of(ruler.nearest, moments)

@@ -7,7 +7,9 @@ label stands. Labels and margins are cached beside the vectors, from which they
 
 import pickle
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from functools import reduce
+from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +24,45 @@ from itinera.sources.scratch import checkpointed
 PASSES_PER_CHECKPOINT = 8
 
 
+class Model(Protocol):
+    """A way to put points into `size` clusters that can also say how safely they lie there."""
+
+    size: int
+
+    def place(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """Each vector's label and margin, and the number of distances that this took."""
+
+    def margin_losses(self, before: Self) -> np.ndarray:
+        """For each cluster, the most that its points can have lost of their margins under the model `before`."""
+
+
+@dataclass(frozen=True)
+class Centres:
+    """The model of k-means: a point belongs to the nearest of the ruler's targets."""
+
+    ruler: Ruler
+
+    @property
+    def size(self) -> int:
+        return len(self.ruler.targets)
+
+    def place(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        return *self.ruler.nearest_with_margin(vectors), len(vectors) * self.size
+
+    def margin_losses(self, before: Self) -> np.ndarray:
+        """How far a cluster's own centre has moved, plus the furthest that any other has."""
+        shifts = paired_distances(before.ruler.targets, self.ruler.targets) * (1 + 1e-12)
+        second, first = np.sort(np.append(shifts, 0))[-2:]
+        return shifts + np.where(shifts == first, second, first)
+
+
 class Labels:
     """The points with their labels and margins, while the block of a `with` runs. `distances` counts those measured."""
 
     def __init__(self, points: Points):
         self._state, self._total = points.distinct, points.weight
         self._tasks = points.distinct.rdd.getNumPartitions()
-        self._centres: dict[int, np.ndarray] = {}
+        self._models: dict[int, Model] = {}
         self.passes = self.distances = 0
 
     def __enter__(self) -> "Labels":
@@ -38,24 +72,25 @@ class Labels:
         if self.passes:
             self._state.unpersist()
 
-    def reassign(self, rulers: Mapping[int, Ruler]) -> dict[int, tuple[Moments, float]]:
+    def reassign(self, models: Mapping[int, Model]) -> dict[int, tuple[Moments, float]]:
         """For each model's new centres, the moments of their clusters and the share of the rows that moved."""
-        losses = {k: _margin_losses(self._centres[k], rulers[k].targets) for k in rulers if self.passes}
+        losses = {k: model.margin_losses(self._models[k]) for k, model in models.items() if self.passes}
 
         def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total, part = [], TaskContext.get().partitionId()
             for block, labelled in _unpacked(batches):
                 singles, moments, moved, measured = Moments.of_points(block), [], [], 0
-                for k, ruler in rulers.items():
+                for k, model in models.items():
                     before, margins = labelled.get(k) or (np.full(len(block.id), -1, np.int32), np.zeros(len(block.id)))
                     labels, margins = before.copy(), margins - (losses[k][before] if losses else 0)
                     if len(doubtful := np.flatnonzero(margins <= 0)):
-                        labels[doubtful], margins[doubtful] = ruler.nearest_with_margin(block.vector[doubtful])
-                    labelled[k], measured = (labels, margins), measured + len(doubtful) * len(ruler.targets)
-                    moments.append(singles.pooled(labels.astype(np.intp), len(ruler.targets)))
+                        labels[doubtful], margins[doubtful], distances = model.place(block.vector[doubtful])
+                        measured += distances
+                    labelled[k] = labels, margins
+                    moments.append(singles.pooled(labels.astype(np.intp), model.size))
                     moved.append(block.weight.sum(where=labels != before))
                 total = [reduce(_combined, total, (*map(np.concatenate, zip(*moments)), np.array([*moved, measured])))]
-                yield _row(part, (block, {k: labelled[k] for k in rulers}), False)
+                yield _row(part, (block, {k: labelled[k] for k in models}), False)
             yield from (_row(part, summary, True) for summary in total)
 
         earlier = self._state
@@ -67,21 +102,14 @@ class Labels:
         *columns, (*moved, measured) = combine_parts(summaries, self._tasks, _combined)
         if self.passes > 1:
             earlier.unpersist()
-        self._centres, self.distances = {k: ruler.targets for k, ruler in rulers.items()}, self.distances + measured
-        ends = np.cumsum([len(ruler.targets) for ruler in rulers.values()])
+        self._models, self.distances = dict(models), self.distances + measured
+        ends = np.cumsum([model.size for model in models.values()])
         return {
-            k: (Moments(*columns).pick(slice(end - len(rulers[k].targets), end)), rows / self._total)
-            for k, end, rows in zip(rulers, ends, moved)
+            k: (Moments(*columns).pick(slice(end - models[k].size, end)), rows / self._total)
+            for k, end, rows in zip(models, ends, moved)
         }
 
 
-def _margin_losses(old: np.ndarray, new: np.ndarray) -> np.ndarray:
-    """For the points of each cluster: how far its own centre has moved, plus the furthest that any other has."""
-    shifts = paired_distances(old, new) * (1 + 1e-12)
-    second, first = np.sort(np.append(shifts, 0))[-2:]
-    return shifts + np.where(shifts == first, second, first)
-
-
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in filter(len, batches):
         if "pack" in batch.column_names:

@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 
 from itinera.operators.vectors import dbscan, kmeans, ward, ward_graph
-from itinera.operators.vectors.bisecting import fit_bisection
+from itinera.operators.vectors.bisecting import Tree, fit_bisection
 from itinera.operators.vectors.distances import Ruler
-from itinera.operators.vectors.lloyd import Labels
+from itinera.operators.vectors.lloyd import Centres, Labels
 from itinera.operators.vectors.points import Points
 from itinera.plans import clustering
 from tests import brute_force
@@ -158,12 +158,33 @@ def test_margins_spare_distances_and_change_no_label(points, vectors):
     distinct, ruler = np.unique(vectors, axis=0), Ruler(np.unique(vectors, axis=0)[::40])
     with Labels(points) as labels:
         for _ in range(12):
-            moments, _ = labels.reassign({0: ruler})[0]
+            moments, _ = labels.reassign({0: Centres(ruler)})[0]
             np.testing.assert_allclose(moments.mean, brute_force.means(vectors, ruler.nearest(vectors)), atol=1e-12)
             ruler = Ruler(moments.mean)
     assert labels.distances < 0.85 * labels.passes * len(distinct) * len(ruler.targets)
 
 
+def test_margins_spare_walks_down_a_tree_and_change_no_leaf(points, vectors):
+    def plain_path(vector: np.ndarray, tree: Tree, path: str = "") -> str:
+        while path in tree.splits:
+            path += str(np.linalg.norm(tree.splits[path].targets - vector, axis=1).argmin())
+        return path
+
+    def nudged(centres: Ruler, step: float) -> Ruler:
+        return Ruler(centres.targets + rng.normal(0, step, centres.targets.shape))
+
+    rng, tree, counts = np.random.default_rng(2), fit_bisection(points, 12).tree, [0]
+    with Labels(points) as labels:
+        for step in (0, 3e-2, 3e-3, 3e-4, 3e-5, 0):
+            tree = Tree({path: nudged(centres, step) for path, centres in tree.splits.items()})
+            moments, _ = labels.reassign({0: tree})[0]
+            paths = [plain_path(vector, tree) for vector in vectors]
+            assert moments.weight.tolist() == [paths.count(leaf) for leaf in tree.leaves]
+            counts.append(labels.distances)
+    whole, *_, slight, still = np.diff(counts)
+    assert slight < whole / 10 and still == 0
+
+
 def test_a_kmeans_cluster_that_loses_its_points_starts_again(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "starting_centres", lambda *_: np.array([[0.0], [1000.0], [2000.0]]))
     assert kmeans.fit_kmeans(points_of(spark, np.c_[[0, 1, 10, 11, 20, 21]]), 3).k == 3
