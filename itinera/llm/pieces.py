@@ -22,7 +22,9 @@ from itinera.llm.suffix_array import SuffixArray
 from itinera.llm.word_cache import WordCache, laid_end_to_end
 from itinera.operators.blocks import Columns
 
-ENCODE_BYTES = 2**22
+# Sizes of a batch, the cache of words and one suffix array. They trade memory for time, and no id depends on them.
+ENCODE_BYTES = 2**21
+CACHE_BYTES = 2**23
 INDEX_BYTES = 2**19
 LONG_WORD_BYTES = 2**11
 
@@ -41,7 +43,7 @@ class PieceCodec:
 
     def __init__(self, model: PieceModel):
         self.model = model
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_words, CACHE_BYTES)
 
     def encode(self, strings: pa.Array) -> pa.ListArray:
         """The ids of each text; none for a null."""

@@ -12,8 +12,8 @@ MAX_CACHE_BYTES = 2**25
 class WordCache:
     """Remembers what `encode` returns for words: one list of 32-bit ids for each."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], max_bytes: int = MAX_CACHE_BYTES):
+        self._encode, self._max_bytes = encode, max_bytes
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     def encode_texts(self, raw: bytes, offsets: np.ndarray, begins_word: np.ndarray) -> pa.ListArray:
@@ -33,7 +33,7 @@ class WordCache:
         if len(self._words) > known:
             self._ids = pa.concat_arrays([self._ids, self._encode(self._words[known:])])
         ids = self._ids.take(places)
-        if self._words.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
+        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             recent = places.unique()
             self._words, self._ids = self._words.take(recent), self._ids.take(recent)
         return ids

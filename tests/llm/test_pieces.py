@@ -97,3 +97,10 @@ def test_the_query_equals_the_library(spark, medium_folder, model_path):
     found = in_order(queries.piece_ids(spark, medium_folder))
     assert [row["ids"] for row in found] == expected
     assert all(row["lossless"] and row["n_tokens"] == len(row["ids"]) for row in found)
+
+
+def test_ids_stay_the_same_when_the_cache_overflows(model_path, monkeypatch):
+    monkeypatch.setattr("itinera.llm.pieces.CACHE_BYTES", 2000)
+    codec, library = PieceCodec(read_model(model_path)), SentencePieceProcessor(model_file=model_path)
+    for texts in ([prose(size, seed) for seed in range(3)] for size in (5, 300, 20, 600, 5)):
+        assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
