@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera.llm.arrays import mix
-from itinera.llm.documents import with_results
+from itinera.llm.documents import returning_memory, with_results
 from itinera.llm.factorization import SLOTS, Batch, Features, Machine, fit_machine
 from itinera.llm.texts import ALPHANUMERIC, Texts
 from itinera.operators.blocks import Columns
@@ -102,7 +102,9 @@ def _trained(examples: DataFrame, training: Training) -> Machine:
             # A plain copy would keep the types that were pickled with the task, for which `np.add.at` has no fast path.
             x = Features(sizes, entries["slot"].astype(np.int32), entries["value"].astype(np.float32))
             batches.append(Batch(x, np.array(labels)))
-        model = fit_machine(batches, training.factors, training.seed)
+        with returning_memory():
+            model = fit_machine(batches, training.factors, training.seed)
+            batches.clear()
         yield pa.record_batch({"bias": [model.bias], "tables": [np.vstack([model.weights, model.factors]).tobytes()]})
 
     sample = with_results(examples, packed, "entries binary").select("toxic", F.xxhash64("text"), "entries")
