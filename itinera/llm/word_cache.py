@@ -5,14 +5,14 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-# A cache that has grown beyond this keeps only the words of its latest batch.
+# A cache that has grown beyond this, or its own `max_bytes`, keeps only the words of its latest batch.
 MAX_CACHE_BYTES = 2**25
 
 
 class WordCache:
     """Remembers what `encode` returns for words: one list of 32-bit ids for each."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], max_bytes: int = MAX_CACHE_BYTES):
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], max_bytes: int | None = None):
         self._encode, self._max_bytes = encode, max_bytes
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
@@ -33,7 +33,7 @@ class WordCache:
         if len(self._words) > known:
             self._ids = pa.concat_arrays([self._ids, self._encode(self._words[known:])])
         ids = self._ids.take(places)
-        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
+        if self._words.nbytes + self._ids.nbytes > (self._max_bytes or MAX_CACHE_BYTES):
             recent = places.unique()
             self._words, self._ids = self._words.take(recent), self._ids.take(recent)
         return ids
