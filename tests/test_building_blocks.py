@@ -7,6 +7,7 @@ from itinera.operators.joins import lookup, sparse_lookup, split_by_keys
 from itinera.operators.ranking import last_per_key, top_k, top_k_per_group, with_sequence
 from itinera.operators.sampling import exact_samples
 from itinera.session import side_by_side
+from itinera.sources.scratch import staged
 from tests.rows import frame, tuples
 
 
@@ -101,3 +102,11 @@ def test_a_failing_action_is_raised_after_the_others_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, [lambda: 1 / 0, lambda: ended.append(spark.range(3).count())])
     assert ended == [3]
+
+
+@pytest.mark.parametrize("join", [sparse_lookup, lambda rows, table, key: lookup(rows, table, key, "id")])
+def test_many_keys_in_a_small_file_are_not_broadcast(spark, configure, skewed, capsys, join):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1m")
+    joined = join(skewed, staged(spark.range(150_000).toDF("key")), "key")
+    joined.explain()
+    assert "BroadcastHashJoin [key" not in capsys.readouterr().out and joined.count() == 6000
