@@ -116,8 +116,8 @@ class Embedding:
 
     def points(self) -> Points:
         """The documents as points. Copies are collapsed while they are still sparse, a fraction of a vector's size."""
-        copies = self.weighted.groupBy("term_indices", "weights")
-        groups = copies.agg(F.expr("min(doc_id) AS doc_id"), F.expr("count(*) AS weight"))
+        groups = _without_copies(self.weighted)
+        groups = staged(groups) if isinstance(self.model, LsaTable) else groups
         return Points.of_groups(self.documents, self.model.project(groups).withColumnRenamed("doc_id", "id"))
 
     def narrowed(self, dimensions: int) -> "Embedding":
@@ -168,6 +168,12 @@ def load_model(table: DataFrame) -> LsaModel | LsaTable:
     return LsaModel(tfidf, np.array([*map(loadings.get, tfidf.terms)]) if loadings else np.zeros((0, DIMENSIONS)))
 
 
+def _without_copies(weighted: DataFrame) -> DataFrame:
+    """Each distinct sparse row once, with its smallest `doc_id` and its number of documents as `weight`."""
+    copies = weighted.groupBy("term_indices", "weights")
+    return copies.agg(F.expr("min(doc_id) AS doc_id"), F.expr("count(*) AS weight"))
+
+
 def _fit_model(weighted: DataFrame, tfidf: TfidfModel, features: Features, seed: int) -> _Fit:
     width, count = tfidf.width, features.dimensions
     if not width:
@@ -187,7 +193,10 @@ def _fit_model(weighted: DataFrame, tfidf: TfidfModel, features: Features, seed:
 
 def _fit_table(weighted: DataFrame, tfidf: TfidfTable, features: Features, seed: int) -> _Fit:
     count = features.dimensions
-    basis = SpreadBasis(weighted.select("term_indices", "weights"), tfidf.width, count + SPARE_DIRECTIONS, seed)
+    # One row times the root of their number adds as much to XᵀX as all of its copies.
+    distinct = _without_copies(weighted).sortWithinPartitions("doc_id")
+    sparse = distinct.selectExpr("term_indices", "transform(weights, x -> x * sqrt(weight)) AS weights")
+    basis = SpreadBasis(sparse, tfidf.width, count + SPARE_DIRECTIONS, seed)
     squares, mixtures = _strong(*leading_eigenpairs(basis, count), count)
     table = staged(tfidf.table.join(basis.mixed(mixtures), "term_index"))
 

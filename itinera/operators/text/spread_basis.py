@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from itinera.operators.blocks import as_lists, fold
 from itinera.operators.text.eigen import Sparse
-from itinera.sources.scratch import checkpointed
+from itinera.sources.scratch import Steps, checkpointed
 
 STRIP_TERMS, STRIPS_PER_TASK = 2048, 8
 
@@ -33,7 +33,7 @@ class SpreadBasis:
     def __init__(self, sparse: DataFrame, width: int, columns: int, seed: int):
         spark, size = sparse.sparkSession, STRIP_TERMS
         strips = -(-width // size)
-        self._size = size
+        self._size, self._steps = size, Steps()
         self._tasks = max(strips // STRIPS_PER_TASK, min(strips, spark.sparkContext.defaultParallelism))
 
         def pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,7 +41,7 @@ class SpreadBasis:
                 rows, indices, values = Sparse.of(*pa.concat_batches(some).columns)
                 terms, places = np.unique(indices, return_inverse=True)
                 if len(terms):
-                    yield from _packs([(0, 0, (terms, rows, places, values))]).to_batches()
+                    yield from _packs([(0, 0, (terms, np.int32(rows), np.int32(places), values))]).to_batches()
 
         def list_needs(block: int, _: int, documents: tuple) -> list[tuple]:
             owners, firsts = np.unique(documents[0] // size, return_index=True)
@@ -112,7 +112,7 @@ class SpreadBasis:
         products = self._documents.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(multiply, _PACKS)
         both = strips.withColumn("block", F.lit(-1)).union(products)
         in_order = both.repartitionById(self._tasks, F.col("strip").cast("int")).sortWithinPartitions("strip", "block")
-        return checkpointed(in_order.mapInArrow(add_up, _PACKS))
+        return self._steps.checkpointed(in_order.mapInArrow(add_up, _PACKS))
 
 
 def _mapped(packs: DataFrame, change: Callable[..., list[tuple]]) -> DataFrame:

@@ -7,16 +7,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from itinera.functions.text import terms
-from itinera.operators.blocks import as_matrix, row_slices
+from itinera.operators.blocks import as_lists, as_matrix, row_slices
 from itinera.operators.joins import lookup
 from itinera.operators.ranking import top_k_per_group, with_sequence
+from itinera.operators.text.eigen import Sparse
 from itinera.sources.scratch import staged
 
 # A length or a weight below this is zero.
 NEGLIGIBLE = 1e-9
 
+# A task turns about this many documents into vectors at once.
+BLOCK_DOCUMENTS = 2**15
+
 
 @dataclass(frozen=True)
 class TfidfTable:
@@ -67,16 +73,21 @@ class LsaTable:
         return self.project(staged(self.tfidf.transform(documents)))
 
     def project(self, weighted: DataFrame) -> DataFrame:
-        entries = weighted.selectExpr("doc_id", "inline(arrays_zip(term_indices, weights)) AS (term_index, weight)")
-        loaded = lookup(entries, self._terms().select("term_index", "loadings"), "term_index", "doc_id", "inner")
-        # Each row is summed in term order, so equal texts get equal vectors to the last bit.
-        in_order = "sort_array(collect_list(struct(term_index, weight, loadings)))"
-        zeros, added = f"array_repeat(0D, {self.dimensions})", "zip_with(sums, x.loadings, (a, b) -> a + x.weight * b)"
-        sums = loaded.groupBy("doc_id").agg(F.expr(f"aggregate({in_order}, {zeros}, (sums, x) -> {added}) AS sums"))
-        measured = _with_length(sums, "sums").where(f"length >= {NEGLIGIBLE}")
-        vectors = measured.selectExpr("doc_id", "transform(sums, x -> rint(x / length * 1e12) / 1e12 + 0D) AS vector")
-        projected = weighted.drop("term_indices", "term_counts", "weights").join(vectors, "doc_id", "left")
-        return staged(projected.withColumn("vector", F.expr(f"coalesce(vector, {zeros})")))
+        """As `LsaModel.project`. A term's loadings go once to each block of documents, not to each that holds it."""
+        blocks = max(-(-weighted.count() // BLOCK_DOCUMENTS), 1)
+        placed = weighted.withColumn("_block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+        needs = staged(placed.selectExpr("_block", "explode(term_indices) AS term_index").distinct())
+        sent = lookup(needs, self._terms().select("term_index", "loadings"), "term_index", None, "inner")
+        others, dimensions = weighted.drop("term_indices", "term_counts", "weights", "vector").schema, self.dimensions
+        schema = StructType([*others, StructField("vector", ArrayType(DoubleType()))])
+        reported = to_arrow_schema(schema)
+
+        def project_block(documents: pa.Table, known: pa.Table) -> pa.Table:
+            vectors = as_lists(_unit_vectors(documents, known.sort_by("term_index"), dimensions))
+            return documents.select(others.names).append_column("vector", vectors).cast(reported)
+
+        left, right = (rows.repartition(blocks, "_block").groupBy("_block") for rows in (placed, sent))
+        return staged(left.cogroup(right).applyInArrow(project_block, schema))
 
     def top_terms(self, centres: DataFrame, k: int = 10, positive_only: bool = False) -> DataFrame:
         """As `LsaModel.top_terms`, for the centres of a fitted model, which go to the terms."""
@@ -99,6 +110,18 @@ class LsaTable:
         return self.tfidf.table.withColumn("loadings", F.slice("loadings", 1, self.dimensions))
 
 
+def _unit_vectors(documents: pa.Table, known: pa.Table, dimensions: int) -> np.ndarray:
+    """The vectors of sparse `documents`, from the loadings of their `known` terms in order of `term_index`."""
+    if not len(known):
+        return np.zeros((len(documents), dimensions))
+    rows, indices, values = Sparse.of(*(documents[name].combine_chunks() for name in ("term_indices", "weights")))
+    places, axes = np.searchsorted(known["term_index"].to_numpy(), indices), as_matrix(known["loadings"]).T.copy()
+    # Each row is summed in term order, so equal texts get equal vectors to the last bit.
+    sums = np.column_stack([np.bincount(rows, values * axis[places], len(documents)) for axis in axes])
+    lengths = np.sqrt(np.square(sums).cumsum(axis=1)[:, -1:])
+    return (sums / np.where(lengths < NEGLIGIBLE, np.inf, lengths)).round(12) + 0.0
+
+
 def _with_length(rows: DataFrame, vector: str) -> DataFrame:
     """Add `length` by a generator, which unlike a projection is not worked out again for each component."""
     return rows.selectExpr("*", f"explode(array(sqrt(aggregate({vector}, 0D, (sum, x) -> sum + x * x)))) AS length")

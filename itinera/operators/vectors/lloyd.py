@@ -19,7 +19,7 @@ from itinera.operators.blocks import as_block, combine_parts
 from itinera.operators.vectors.clustering import Moments, combine_moments
 from itinera.operators.vectors.distances import Ruler, paired_distances
 from itinera.operators.vectors.points import Points
-from itinera.sources.scratch import checkpointed
+from itinera.sources.scratch import Steps
 
 PASSES_PER_CHECKPOINT = 8
 
@@ -63,6 +63,7 @@ class Labels:
         self._state, self._total = points.distinct, points.weight
         self._tasks = points.distinct.rdd.getNumPartitions()
         self._models: dict[int, Model] = {}
+        self._steps = Steps()
         self.passes = self.distances = 0
 
     def __enter__(self) -> "Labels":
@@ -71,6 +72,7 @@ class Labels:
     def __exit__(self, *_: object) -> None:
         if self.passes:
             self._state.unpersist()
+        self._steps.discard()
 
     def reassign(self, models: Mapping[int, Model]) -> dict[int, tuple[Moments, float]]:
         """For each model's new centres, the moments of their clusters and the share of the rows that moved."""
@@ -95,9 +97,9 @@ class Labels:
 
         earlier = self._state
         packs = earlier.where("NOT is_summary") if self.passes else earlier
-        self._state = packs.mapInArrow(advance, "part bigint, pack binary, is_summary boolean")
+        state = packs.mapInArrow(advance, "part bigint, pack binary, is_summary boolean")
         self.passes += 1
-        self._state = self._state.persist() if self.passes % PASSES_PER_CHECKPOINT else checkpointed(self._state)
+        self._state = state.persist() if self.passes % PASSES_PER_CHECKPOINT else self._steps.checkpointed(state)
         summaries = self._state.where("is_summary").selectExpr("part", "pack AS summary")
         *columns, (*moved, measured) = combine_parts(summaries, self._tasks, _combined)
         if self.passes > 1:

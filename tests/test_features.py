@@ -1,17 +1,23 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from itinera.operators.text import lsa, spread_basis, tfidf
+from itinera.operators.text import lsa, spread_basis, term_tables, tfidf
 from itinera.operators.text.lsa import Features, fit_embedding, load_model
 from itinera.operators.text.term_tables import LsaTable
 from itinera.operators.text.tfidf import Shape, fit_tfidf, vocabulary
+from itinera.operators.vectors import lloyd
+from itinera.operators.vectors.distances import Ruler
 from itinera.plans.clustering import theme_settings_sweep
 from itinera.plans.evaluation import cluster_top_terms
 from itinera.plans.features import lsa_explained_variance, lsa_vectors, read_documents
+from itinera.sources.scratch import shared_folder
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from tests.rows import column, frame, tuples
+from tests.rows import column, frame, points_of, tuples
 
 
 def corpus(spark, texts):
@@ -138,3 +144,36 @@ def test_top_terms_are_those_of_the_projected_centres(spark, medium_folder):
         heaviest = sorted(zip(-projected[themes == theme].mean(axis=0).round(9), terms))[:10]
         expected += [(theme, n + 1, term, pytest.approx(-w, abs=2e-9)) for n, (w, term) in enumerate(heaviest) if w < 0]
     assert tuples(cluster_top_terms(spark, medium_folder)) == expected
+
+
+def checkpoints(spark) -> set[Path]:
+    return set(Path(urlparse(shared_folder(spark)).path).glob("rdd-*"))
+
+
+def test_a_spread_basis_keeps_only_its_newest_step_on_disk(spark):
+    basis = spread_basis.SpreadBasis(frame(spark, term_indices=[[0], [1]], weights=[[1.0], [2.0]]).coalesce(1), 2, 1, 0)
+    before = checkpoints(spark)
+    for _ in range(3):
+        basis.advance(np.zeros((1, 0)), np.array([[0.0], [1.0]]))
+    assert len(checkpoints(spark) - before) == 1
+    start = np.random.default_rng([0, 0]).standard_normal((2, 1))
+    np.testing.assert_allclose(column(basis.mixed(np.eye(1)), "loadings", "term_index"), start * [[1], [4**3]])
+
+
+def test_passes_of_k_means_leave_no_copies_of_the_vectors(spark, monkeypatch):
+    monkeypatch.setattr(lloyd, "PASSES_PER_CHECKPOINT", 2)
+    points, before = points_of(spark, np.c_[[0.0, 1, 9]]), checkpoints(spark)
+    with lloyd.Labels(points) as labels:
+        for _ in range(5):
+            moments, _ = labels.reassign({2: lloyd.Centres(Ruler(np.c_[[0.0, 9]]))})[2]
+        assert len(checkpoints(spark) - before) == 1 and moments.weight.tolist() == [2, 1]
+    assert checkpoints(spark) <= before and points.distinct.count() == 3
+
+
+def test_projection_in_blocks_equals_the_product_of_the_matrices(spark, monkeypatch):
+    monkeypatch.setattr(term_tables, "BLOCK_DOCUMENTS", 1)
+    terms = frame(spark, term_index=[0, 1, 2], loadings=[[3.0, 0, 1], [0, 4, 1], [0, 0, 1]])
+    sparse = {"term_indices": [[0, 1], [], [1], [2]], "weights": [[1.0, 1], [], [0.5], [1]]}
+    rows = frame(spark, doc_id=range(4), note=["a", None, "c", "d"], **sparse)
+    found = LsaTable(term_tables.TfidfTable(terms, 3), 2).project(rows)
+    assert tuples(found) == [(0, "a", [0.6, 0.8]), (1, None, [0, 0]), (2, "c", [0, 1]), (3, "d", [0, 0])]
