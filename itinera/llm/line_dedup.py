@@ -6,8 +6,8 @@ connected group the first occurrence stays.
 Candidates come from the SimHash fingerprints of `line_hashes`. Two that differ in fewer places than they have blocks
 agree on a whole block, by the pigeonhole principle, so lines are joined on each block and no further limit is put on
 their distance. Only a small bucket is expanded into pairs. In a crowded one, every line is compared with one leader,
-and the key is then widened by further blocks. Lines that still crowd one bucket when all blocks agree, and yet are not
-linked, go to the exact search of `line_segments`. So the work grows in proportion to the number of lines.
+which links a crowd of near copies in linear time. If that leaves a bucket with several groups, all its lines go to the
+exact search of `line_segments`. So similar lines that share a block always end in one group, however full it is.
 """
 
 from fractions import Fraction
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera.llm.documents import with_lookup
-from itinera.llm.line_hashes import BLOCKS, PLACE, hashed_lines, normalised, raw_lines, version_key
+from itinera.llm.line_hashes import PLACE, hashed_lines, normalised, raw_lines, version_key
 from itinera.llm.line_segments import allowed_edits, segment_candidates
 from itinera.llm.matches import let
 from itinera.operators.components import star_components
@@ -145,23 +145,16 @@ def _similar_groups(suspects: DataFrame, docs: DataFrame, allowance: Fraction) -
 
 
 def _candidates(suspects: DataFrame, allowance: Fraction) -> tuple[DataFrame, DataFrame]:
-    """The pairs (a, b, edits) to verify, and the (bucket, line) of those that are crowded even by all their blocks."""
-    entries = suspects.selectExpr("line", "length", "simhash", f"explode(sequence(1, {BLOCKS})) AS start")
-    found = []
-    for width in (2**power for power in range(BLOCKS.bit_length())):
-        key = F.expr(f"xxhash64(start, slice(concat(simhash, simhash), start, {width}))")
-        met = _in_shared_buckets(entries.withColumn("bucket", key))
-        followers = met.where(f"size BETWEEN 3 AND {SMALL_BUCKET} AND line <> other").select("bucket", "line", "length")
-        mates = followers.join(followers.toDF("bucket", "other", "other_length"), "bucket")
-        found += [rows.select("line", "length", "other", "other_length") for rows in (met, mates)]
-        crowded = met.where(f"size > {SMALL_BUCKET}")
-        if crowded.isEmpty():
-            break
-        entries = crowded.select(entries.columns)
+    """The pairs (a, b, edits) to verify, and every (bucket, line) of the buckets whose pairs are not all among them."""
+    blocks = suspects.selectExpr("line", "length", "posexplode(simhash) AS (number, block)")
+    met = _in_shared_buckets(blocks.selectExpr("line", "length", "xxhash64(number, block) AS bucket"))
+    followers = met.where(f"size BETWEEN 3 AND {SMALL_BUCKET} AND line <> other").select("bucket", "line", "length")
+    mates = followers.join(followers.toDF("bucket", "other", "other_length"), "bucket")
+    found = union_all(rows.select("line", "length", "other", "other_length") for rows in (met, mates))
     edits = allowed_edits("greatest(length, other_length)", allowance)
-    fitting = union_all(found).where(f"other < line AND {edits} >= greatest(abs(length - other_length), 1)")
+    fitting = found.where(f"other < line AND {edits} >= greatest(abs(length - other_length), 1)")
     pairs = fitting.selectExpr("other AS a", "line AS b", f"{edits} AS edits").distinct()
-    return staged(pairs), crowded.select("bucket", "line")
+    return staged(pairs), met.where(f"size > {SMALL_BUCKET}").select("bucket", "line")
 
 
 def _in_shared_buckets(entries: DataFrame) -> DataFrame:

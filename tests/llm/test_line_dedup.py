@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 import regex
 import xxhash
+from pyspark.sql import functions as F
 
-from itinera.llm import queries
+from itinera.llm import line_dedup, queries
 from itinera.llm.line_dedup import anchored_edits, drop_repeated_lines, without_common_ends
 from itinera.llm.line_hashes import hashed_lines
 from itinera.llm.line_segments import segment_candidates
@@ -179,3 +180,17 @@ def test_the_query_removes_nearly_all_that_comparing_all_pairs_does_and_nothing_
         for result in (found, expected, plain_dedup(texts, "1"))
     )
     assert least <= left < most and len(left - least) <= 0.05 * len(most - least)
+
+
+@pytest.fixture
+def crowded_pairs(monkeypatch) -> list[str]:
+    """Ten unrelated lines and a near copy of each, with made-up fingerprints that all agree in just one block."""
+    blocks = F.expr("transform(sequence(0, 7), n -> IF(n = 0, 1L, xxhash64(line, n)))")
+    monkeypatch.setattr(line_dedup, "hashed_lines", lambda docs: hashed_lines(docs).withColumn("simhash", blocks))
+    lines = [prose(30, seed, 10**6) for seed in range(10)]
+    return [*lines, *(edited(line, 1, 1) for line in lines)]
+
+
+def test_lines_that_share_only_a_crowded_block_are_linked(spark, crowded_pairs):
+    found = [row["text"] for row in in_order(drop_repeated_lines(documents(spark, crowded_pairs)))]
+    assert found == plain_dedup(crowded_pairs) == [*crowded_pairs[:10], *[""] * 10]
