@@ -9,6 +9,7 @@ import regex
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import remove_repeated_lines
 from itinera.llm import line_dedup, queries
 from itinera.llm.line_dedup import anchored_edits, drop_repeated_lines, without_common_ends
 from itinera.llm.line_hashes import hashed_lines
@@ -194,3 +195,8 @@ def crowded_pairs(monkeypatch) -> list[str]:
 def test_lines_that_share_only_a_crowded_block_are_linked(spark, crowded_pairs):
     found = [row["text"] for row in in_order(drop_repeated_lines(documents(spark, crowded_pairs)))]
     assert found == plain_dedup(crowded_pairs) == [*crowded_pairs[:10], *[""] * 10]
+
+
+def test_the_pipeline_drops_near_copies_that_share_only_a_crowded_block(spark, crowded_pairs):
+    kept = remove_repeated_lines(spark, documents(spark, crowded_pairs), "")
+    assert [row["text"] for row in in_order(kept)] == crowded_pairs[:10]
