@@ -13,6 +13,7 @@ from itinera.plans.clustering import approx_nearest_neighbours, read_points
 from tests import brute_force
 from tests.rows import column, points_of, tuples
 from tests.shapes import crowds, grid, spirals
+from tests.traffic import traffic
 
 pytestmark = pytest.mark.usefixtures("small_tiles")
 
@@ -140,3 +141,9 @@ def test_a_border_point_takes_the_lowest_cluster_and_links_none(spark):
     line = [2, 1, 2, 2, 0, -1, -2, -2, -2, 20]
     assigned = dbscan(points_of(spark, np.c_[line]), radius=1, min_neighbours=4)
     assert column(assigned, "cluster").tolist() == [0, 0, 0, 0, 0, 1, 1, 1, 1, -1]
+
+
+def test_isolated_points_are_not_shuffled_to_every_cell(spark):
+    vectors = np.random.default_rng(0).normal(size=(500, 50))
+    points = points_of(spark, vectors)
+    assert vectors.nbytes < traffic(spark, lambda: nearest_neighbours(points, k=3).collect()) < 10 * vectors.nbytes
