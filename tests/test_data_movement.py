@@ -1,9 +1,13 @@
 """What jobs shuffle, store and send to the driver."""
 
+import numpy as np
+
 from itinera.layouts import PAYMENT
 from itinera.operators.travel import history
+from itinera.operators.vectors import ward_graph
 from itinera.schema import PAYMENTS
-from tests.rows import extract, payment, tuples
+from tests.rows import extract, payment, points_of, tuples
+from tests.traffic import traffic
 
 
 def plan_of(rows) -> str:
@@ -18,3 +22,12 @@ def test_a_long_history_of_deletions_is_not_broadcast(spark, warehouse, configur
         change.replace(history.DELETED_TABLE, deleted)
     kept = history.without_deleted(warehouse.snapshot(), PAYMENTS, extract(spark, PAYMENT, [payment("1")] * 3))
     assert "Broadcast" not in plan_of(kept) and tuples(kept.select("row_id")) == [(1,)]
+
+
+def test_a_ward_pass_does_not_shuffle_a_vector_for_each_candidate(spark, configure, monkeypatch):
+    monkeypatch.setattr(ward_graph, "BLOCK_SIZE", 150)
+    vectors = np.random.default_rng(0).normal(size=(400, 3)) @ np.random.default_rng(1).normal(size=(3, 400))
+    graph = ward_graph._Graph(points_of(spark, vectors))
+    graph.search("true")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert traffic(spark, graph.merge_certified) < 6 * vectors.nbytes and graph.count < 400
