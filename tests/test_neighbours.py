@@ -147,3 +147,12 @@ def test_isolated_points_are_not_shuffled_to_every_cell(spark):
     vectors = np.random.default_rng(0).normal(size=(500, 50))
     points = points_of(spark, vectors)
     assert vectors.nbytes < traffic(spark, lambda: nearest_neighbours(points, k=3).collect()) < 10 * vectors.nbytes
+
+
+def test_the_curve_is_exact_across_bundles_and_shuffles_each_point_a_few_times(spark, monkeypatch):
+    monkeypatch.setattr("itinera.operators.vectors.tiles.MAX_BUNDLE", 90)
+    vectors, found = np.random.default_rng(1).normal(size=(400, 50)), []
+    points = points_of(spark, vectors)
+    shuffled = traffic(spark, lambda: found.extend(column(distance_curve(points), "distance", "rank")))
+    np.testing.assert_allclose(found, np.sort(np.sort(brute_force.distances(vectors, vectors))[:, 1]))
+    assert shuffled < 8 * vectors.nbytes
