@@ -34,9 +34,9 @@ def process_index(trip_extract: DataFrame, arrangement: Arrangement | None = Non
     return staged(numbered.selectExpr("process", "trip_row", trip_id))
 
 
-def quarantine(change: Change, layout: Layout, rejected: DataFrame) -> None:
+def quarantine(change: Change, layout: Layout, rows: DataFrame) -> None:
     """Add `rejected_rows` to the extract's quarantine, in which those of one process lie together."""
-    change.append(layout.quarantine_table, rejected, ranges_of("process"))
+    change.append(layout.quarantine_table, rows, ranges_of("process"))
 
 
 def screen(extract: DataFrame, layout: Layout, processes: DataFrame) -> DataFrame:
@@ -71,21 +71,34 @@ def unsound_rows(extract: DataFrame, layout: Layout) -> DataFrame:
     return extract.where(f"NOT {layout.is_sound}").selectExpr("*", f"{PROCESS} AS process", "'unsound' AS reason")
 
 
-def split(extract: DataFrame, layout: Layout, processes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The `accepted_rows` and the `rejected_rows`.
+def rejected(extract: DataFrame, layout: Layout, processes: DataFrame) -> DataFrame:
+    """The `rejected_rows` of an extract.
 
-    If the index is too large to broadcast, raw rows are not shuffled for a trip part: accepted ones are typed first,
-    and only the few of processes without a trip are screened.
+    If the index is too large to broadcast, only keys are screened, and just the few raw rows that they name are moved.
     """
-    if is_small(processes) or layout is TRIP:
-        screened = screen(extract, layout, processes)
-        screened = screened if is_small(processes) else staged(screened)
-        return accepted_rows(screened, layout), rejected_rows(screened)
-    trips = processes.where("trip_row IS NOT NULL").select("process", "viagem_id")
-    typed = sound_parts(extract, layout).withColumnRenamed("viagem_id", "process")
-    strays = staged(typed.select("process").distinct().join(trips, "process", "left_anti"))
+    if is_small(processes):
+        return rejected_rows(screen(extract, layout, processes))
     sound = extract.where(layout.is_sound).selectExpr("*", f"{PROCESS} AS process")
-    suspects, _ = split_by_keys(sound, strays, "process")
-    homeless = rejected_rows(screen(staged(suspects.drop("process")), layout, processes))
-    accepted = lookup(typed, trips, "process", "row_id", "inner").drop("process")
-    return accepted, unsound_rows(extract, layout).union(homeless)
+    listed = processes.selectExpr("process", "trip_row", "true AS listed")
+    if layout is TRIP:
+        versions = lookup(sound.select("row_id", "process"), listed, "process", "row_id", "inner")
+        key, strays = "row_id", versions.where("row_id < trip_row").withColumn("reason", F.lit("superseded"))
+    else:
+        named = lookup(sound.select("process").distinct(), listed, "process", None).where("trip_row IS NULL")
+        key, strays = "process", named.withColumn("reason", F.expr("IF(listed, 'rejected_trip', 'unknown_trip')"))
+    strays = staged(strays.select(key, "reason"))
+    suspects = sound if is_small(strays) else staged(split_by_keys(sound, strays, key)[0])
+    return unsound_rows(extract, layout).unionByName(lookup(suspects, strays, key, "row_id", "inner"))
+
+
+def of_stored_trips(parts: DataFrame, processes: DataFrame) -> DataFrame:
+    """Those of `sound_parts` whose process has a trip, with its id in place of the process as `viagem_id`."""
+    trips = processes.where("trip_row IS NOT NULL").select("process", "viagem_id")
+    return lookup(parts.withColumnRenamed("viagem_id", "process"), trips, "process", "row_id", "inner").drop("process")
+
+
+def split(extract: DataFrame, layout: Layout, processes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `accepted_rows` and the `rejected_rows`. Tickets, legs and payments are typed before they are shuffled."""
+    if layout is TRIP:
+        return accepted_rows(screen(extract, layout, processes), layout), rejected(extract, layout, processes)
+    return of_stored_trips(sound_parts(extract, layout), processes), rejected(extract, layout, processes)

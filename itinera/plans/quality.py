@@ -46,8 +46,7 @@ def quarantine_rejected_rows(spark: SparkSession, folder: str, target: str | Non
     with Warehouse(spark, target).change() as change:
 
         def quarantine(layout: Layout) -> DataFrame:
-            rejected = screening.rejected_rows(screening.screen(extracts[layout], layout, processes))
-            change.replace(layout.quarantine_table, rejected)
+            change.replace(layout.quarantine_table, screening.rejected(extracts[layout], layout, processes))
             stored = change.read(layout.quarantine_table)
             return stored.selectExpr(f"'{layout.table}' AS table_name", "row_id", "process AS id_processo", "reason")
 

@@ -1,14 +1,33 @@
 """What jobs shuffle, store and send to the driver."""
 
+import random
+
 import numpy as np
+import pytest
 
-from itinera.layouts import PAYMENT
+from itinera.layouts import LEG, PAYMENT, TICKET, TRIP
 from itinera.operators.travel import history
 from itinera.operators.vectors import ward_graph
+from itinera.plans.quality import quarantine_rejected_rows
 from itinera.schema import PAYMENTS
-from tests.rows import extract, payment, points_of, tuples
+from tests.rows import extract, extract_table, leg, payment, points_of, ticket, trip, tuples, write_tables
 from tests.traffic import traffic
 
+TEXT_BYTES = 1_000_000
+
+
+@pytest.fixture(scope="module")
+def wordy_folder(tmp_path_factory) -> str:
+    """A thousand trips whose reasons take `TEXT_BYTES`, one of them published again, and a few parts."""
+    # The reasons are made up for the test, from random digits that do not compress.
+    rng = random.Random(0)
+    days = [{"data_inicio": f"01/{month}/2022", "data_fim": f"02/{month}/2022"} for month in (3, 9)]
+    trips = [trip(str(n), motivo=rng.randbytes(500).hex(), **days[n % 2]) for n in range(1000)]
+    rows = {TRIP: [*trips, trip("0"), trip("x", nome=None)], TICKET: [ticket("1")], LEG: [leg("1"), leg("x")]}
+    rows[PAYMENT] = [payment("1"), payment("y")]
+    tables = {layout.table: extract_table(layout, rows[layout]) for layout in rows}
+    return write_tables(tmp_path_factory.mktemp("wordy"), tables)
+
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -31,3 +50,14 @@ def test_a_ward_pass_does_not_shuffle_a_vector_for_each_candidate(spark, configu
     graph.search("true")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert traffic(spark, graph.merge_certified) < 6 * vectors.nbytes and graph.count < 400
+
+
+def test_rows_are_rejected_without_shuffling_the_sound_ones(spark, wordy_folder, no_broadcast):
+    found = []
+    assert traffic(spark, lambda: found.extend(tuples(quarantine_rejected_rows(spark, wordy_folder)))) < TEXT_BYTES / 2
+    assert sorted(found) == [
+        ("leg_extract", 3, "x", "rejected_trip"),
+        ("payment_extract", 3, "y", "unknown_trip"),
+        ("trip_extract", 1, "0", "superseded"),
+        ("trip_extract", 2003, "x", "unsound"),
+    ]
