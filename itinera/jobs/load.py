@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera.layouts import LAYOUTS, TRIP, Layout
-from itinera.operators.joins import Link, lookup_all, union_all
+from itinera.operators.joins import Link, lookup, lookup_all, union_all
 from itinera.operators.ranking import with_sequence
-from itinera.operators.sizing import measured
+from itinera.operators.sizing import is_small, measured
 from itinera.operators.travel import agencies, quality, screening, storage
 from itinera.operators.travel.arrangement import Arrangement
-from itinera.operators.travel.records import SOURCE_LAYOUTS
+from itinera.operators.travel.records import SOURCE_LAYOUTS, trip_versions, with_servant
 from itinera.operators.travel.tables import DraftTables, StoredTables, TravelTables
 from itinera.schema import AGENCIES, PARENT_AGENCIES, PLACES, POSTS, ROLES, SERVANTS, TABLES, TRIP_PARTS, TRIPS, Table
 from itinera.session import in_background, side_by_side
@@ -165,14 +165,34 @@ class _TableWriter:
         side_by_side(change.spark, [*writes, conflicts])
 
     def _write_screened(self, change: Change, table: Table, layout: Layout) -> None:
-        accepted, rejected = screening.split(self._draft.extracts[layout], layout, self._ids[TRIPS.name])
-        if self._draft.serial_ids and table in TRIP_PARTS:
-            accepted = with_sequence(accepted, ["row_id"], "id")
-        store = partial(self._insert, change, table, accepted, None if layout is TRIP else self._draft[table.name])
-        side_by_side(change.spark, [store, partial(screening.quarantine, change, layout, rejected)])
-
-    def _insert(self, change: Change, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        def store() -> None:
+            storage.insert(change, table, self._trips() if layout is TRIP else self._parts(table), self._loaded_at)
+
+        def quarantine() -> None:
+            rejected = screening.rejected(self._draft.extracts[layout], layout, self._ids[TRIPS.name])
+            screening.quarantine(change, layout, rejected)
+
+        side_by_side(change.spark, [store, quarantine])
+
+    def _trips(self) -> DataFrame:
+        """The linked trips. Ids that cannot be broadcast are found by keys alone, so the long texts are joined once."""
+        extract, processes = self._draft.extracts[TRIP], self._ids[TRIPS.name]
+        ids = processes.where("trip_row IS NOT NULL").selectExpr("trip_row AS row_id", "viagem_id AS id")
+        if is_small(self._ids[SERVANTS.name].select("id", "number")):
+            return lookup(self._linked(TRIPS, trip_versions(extract)), ids, "row_id", None, "inner")
+        servants = self._linked(TRIPS, with_servant(extract).select("row_id", "servidor_id"))
+        keys = lookup(servants, ids, "row_id", None, "inner")
+        return trip_versions(extract).drop("servidor_id").join(keys.hint("merge"), "row_id")
+
+    def _parts(self, table: Table) -> DataFrame:
+        """The linked tickets, legs or payments. Their places become ids first, which leaves less to shuffle."""
+        rows = screening.of_stored_trips(self._linked(table, self._draft[table.name]), self._ids[TRIPS.name])
+        return with_sequence(rows, ["row_id"], "id") if self._draft.serial_ids else rows.withColumn("id", rows.row_id)
+
+    def _insert(self, change: Change, table: Table, rows: DataFrame) -> None:
+        storage.insert(change, table, self._linked(table, rows), self._loaded_at)
+
+    def _linked(self, table: Table, rows: DataFrame) -> DataFrame:
         targets = {key.name: self._ids[key.target] for key in table.foreign_keys if key.target in _LOOKUP_TABLES}
         links = [Link(ids.selectExpr(f"id AS {key}", f"number AS _{key}"), [key]) for key, ids in targets.items()]
-        linked = lookup_all(rows, links, ["row_id"], keys).withColumns({key: F.col(f"_{key}") for key in targets})
-        storage.insert(change, table, linked, self._loaded_at)
+        return lookup_all(rows, links, ["row_id"]).drop(*targets).withColumnsRenamed({f"_{k}": k for k in targets})

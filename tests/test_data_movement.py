@@ -5,11 +5,12 @@ import random
 import numpy as np
 import pytest
 
+from itinera.jobs.load import load_folder
 from itinera.layouts import LEG, PAYMENT, TICKET, TRIP
 from itinera.operators.travel import history
 from itinera.operators.vectors import ward_graph
 from itinera.plans.quality import quarantine_rejected_rows
-from itinera.schema import PAYMENTS
+from itinera.schema import PAYMENTS, TRIPS
 from tests.rows import extract, extract_table, leg, payment, points_of, ticket, trip, tuples, write_tables
 from tests.traffic import traffic
 
@@ -61,3 +62,9 @@ def test_rows_are_rejected_without_shuffling_the_sound_ones(spark, wordy_folder,
         ("trip_extract", 1, "0", "superseded"),
         ("trip_extract", 2003, "x", "unsound"),
     ]
+
+
+def test_a_load_shuffles_the_texts_of_trips_only_to_link_and_to_file_them(spark, wordy_folder, warehouse, no_broadcast):
+    shuffled = traffic(spark, lambda: load_folder(wordy_folder, warehouse, [TRIP, PAYMENT], [TRIPS, PAYMENTS]))
+    assert shuffled < 2.8 * TEXT_BYTES
+    assert [warehouse.read(table.name).count() for table in (TRIPS, PAYMENTS)] == [1000, 1]
