@@ -9,6 +9,8 @@ from itinera.jobs.load import load_folder
 from itinera.layouts import LEG, PAYMENT, TICKET, TRIP
 from itinera.operators.travel import history
 from itinera.operators.vectors import ward_graph
+from itinera.operators.vectors.points import Points
+from itinera.operators.vectors.silhouette import estimate_silhouette
 from itinera.plans.quality import quarantine_rejected_rows
 from itinera.schema import PAYMENTS, TRIPS
 from tests.rows import extract, extract_table, leg, payment, points_of, ticket, trip, tuples, write_tables
@@ -68,3 +70,10 @@ def test_a_load_shuffles_the_texts_of_trips_only_to_link_and_to_file_them(spark,
     shuffled = traffic(spark, lambda: load_folder(wordy_folder, warehouse, [TRIP, PAYMENT], [TRIPS, PAYMENTS]))
     assert shuffled < 2.8 * TEXT_BYTES
     assert [warehouse.read(table.name).count() for table in (TRIPS, PAYMENTS)] == [1000, 1]
+
+
+def test_a_silhouette_estimate_keeps_its_distance_sums_off_the_driver(spark):
+    rows = spark.range(1000).selectExpr("id AS doc_id", "array(id div 2 * 1e6 + id) AS vector", "int(id / 2) cluster")
+    points, found = Points.of(rows, "cluster"), []
+    assert traffic(spark, lambda: found.append(estimate_silhouette(points)), "resultSize") < 1000 * 500
+    assert found == [pytest.approx(1, abs=1e-5)]
