@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from itinera.jobs.load import load_folder
+from itinera.jobs.merge import merge_delivery
 from itinera.layouts import LEG, PAYMENT, TICKET, TRIP
 from itinera.operators.travel import history
 from itinera.operators.vectors import ward_graph
@@ -77,3 +78,11 @@ def test_a_silhouette_estimate_keeps_its_distance_sums_off_the_driver(spark):
     points, found = Points.of(rows, "cluster"), []
     assert traffic(spark, lambda: found.append(estimate_silhouette(points)), "resultSize") < 1000 * 500
     assert found == [pytest.approx(1, abs=1e-5)]
+
+
+def test_a_merge_does_not_shuffle_the_cells_that_it_does_not_store(spark, warehouse, no_broadcast):
+    # The destinations are made up for the test, from random digits that do not compress.
+    rng = random.Random(0)
+    rows = [trip(str(n), destinos=rng.randbytes(TEXT_BYTES // 40).hex()) for n in range(20)]
+    assert traffic(spark, lambda: merge_delivery(warehouse, {TRIP: extract(spark, TRIP, rows)})) < TEXT_BYTES / 2
+    assert warehouse.read(TRIPS.name).count() == 20
