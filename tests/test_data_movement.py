@@ -11,10 +11,11 @@ from itinera.layouts import LEG, PAYMENT, TICKET, TRIP
 from itinera.operators.travel import history
 from itinera.operators.vectors import ward_graph
 from itinera.operators.vectors.points import Points
-from itinera.operators.vectors.silhouette import estimate_silhouette
+from itinera.operators.vectors.silhouette import estimate_silhouette, exact_silhouette
 from itinera.plans.quality import quarantine_rejected_rows
 from itinera.schema import PAYMENTS, TRIPS
-from tests.rows import extract, extract_table, leg, payment, points_of, ticket, trip, tuples, write_tables
+from tests import brute_force
+from tests.rows import extract, extract_table, leg, payment, points_of, ticket, trip, tuples, vector_rows, write_tables
 from tests.traffic import traffic
 
 TEXT_BYTES = 1_000_000
@@ -86,3 +87,10 @@ def test_a_merge_does_not_shuffle_the_cells_that_it_does_not_store(spark, wareho
     rows = [trip(str(n), destinos=rng.randbytes(TEXT_BYTES // 40).hex()) for n in range(20)]
     assert traffic(spark, lambda: merge_delivery(warehouse, {TRIP: extract(spark, TRIP, rows)})) < TEXT_BYTES / 2
     assert warehouse.read(TRIPS.name).count() == 20
+
+
+def test_the_exact_silhouette_does_not_shuffle_points_to_every_tile(spark, small_tiles):
+    vectors, labels = np.random.default_rng(0).normal(size=(400, 50)), np.arange(400, dtype=np.int32) % 3
+    points, found = Points.of(vector_rows(spark, vectors, cluster=labels), "cluster"), []
+    assert traffic(spark, lambda: found.append(exact_silhouette(points).first().overall)) < 5 * vectors.nbytes
+    assert found == [pytest.approx(brute_force.silhouettes(vectors, labels).mean(), rel=1e-9)]
