@@ -2,13 +2,14 @@
 
 Each stage takes the session, the documents that the stage before kept, and the folder of input tables. Its result is
 written as Parquet to the shared folder and read again, so no stage is computed twice, even if executors are lost.
+The stages that hand texts to Python limit the session's Arrow batches, see `bound_batches`; no result depends on that.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itinera.llm.decontamination import find_contamination
-from itinera.llm.documents import keeping_columns
+from itinera.llm.documents import bound_batches, keeping_columns
 from itinera.llm.jaccard import drop_near_duplicates
 from itinera.llm.line_dedup import drop_repeated_lines
 from itinera.llm.pieces import encode_pieces
@@ -24,6 +25,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Every row is judged by its whole text alone, a null one as if it were empty, so repeated rows share their fate.
     Other columns stay, whatever their names or nulls, and no rows give no rows.
     """
+    bound_batches(spark)
     model = toxicity_model(spark, sf_dir)
     return keeping_columns(docs, lambda rows: score_toxicity(rows, model).where(F.col("score") < TOXIC_FROM))
 
@@ -50,6 +52,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Of repeated rows one stays. Rows without words or without an id are linked with nothing and all stay. Texts of any
     length are compared whole. Other columns stay, whatever their names or nulls, and no rows give no rows.
     """
+    bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -59,6 +62,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Null and empty texts stay, long ones are searched whole, and repeated rows share their fate. Other columns stay,
     whatever their names or nulls, and no rows give no rows.
     """
+    bound_batches(spark)
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return keeping_columns(docs, lambda rows: find_contamination(rows, benchmark).where("NOT contaminated"))
 
@@ -69,6 +73,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text has no ids, a long one is encoded whole, and repeated rows get equal ids. Other columns stay,
     except those that have one of these three names, and no rows give no rows.
     """
+    bound_batches(spark)
     encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL), verify=True)
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint")).drop("text")
 

@@ -4,8 +4,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from itinera.llm.documents import BATCH_BYTES
 from itinera.llm.queries import PIECE_MODEL, read_corpus_table
 from itinera.llm.tokens import tokenizer_file
+from itinera.session import fresh_session
 from itinera.sources.scratch import staged
 from tests.llm.corpus import CLASHING, edited, in_order, prose
 from tests.rows import write_tables
@@ -65,3 +67,11 @@ def test_a_run_encodes_what_is_left(spark, folder):
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_a_stage_passes_an_empty_table_on(spark, folder, stage):
     assert stage(spark, read_corpus_table(spark, folder).select("doc_id", "text").limit(0), folder).collect() == []
+
+
+def test_texts_reach_python_in_bounded_batches(spark):
+    session = fresh_session(spark)
+    docs = session.range(0, 2000, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
+    corpus_pipeline.encode(session, docs, "")
+    sizes = docs.mapInArrow(lambda batches: (pa.record_batch({"n": [each.nbytes]}) for each in batches), "n bigint")
+    assert max(row.n for row in sizes.collect()) < 1.1 * BATCH_BYTES
