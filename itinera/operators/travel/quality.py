@@ -93,7 +93,7 @@ def foreign_key_findings(tables: TravelTables, checked: Sequence[Table]) -> Data
     names = [table.name for table in checked]
     keys = [_Key(t.name, key.name, key.target) for t in checked for key in t.foreign_keys if key.target in names]
     targets = [_Key(name, TABLES[name].key, name) for name in dict.fromkeys(key.target for key in keys)]
-    present = _value_counts(tables, targets)
+    present = {kind: values.hint("merge") for kind, values in _value_counts(tables, targets).items()}
     counts = [
         used.join(present[kind].selectExpr("target", "value", "true AS found"), ["target", "value"], "left")
         .withColumn("violations", F.expr("IF(found, 0, checked)"))

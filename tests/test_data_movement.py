@@ -12,7 +12,7 @@ from itinera.operators.travel import history
 from itinera.operators.vectors import ward_graph
 from itinera.operators.vectors.points import Points
 from itinera.operators.vectors.silhouette import estimate_silhouette, exact_silhouette
-from itinera.plans.quality import quarantine_rejected_rows
+from itinera.plans.quality import check_foreign_keys, quarantine_rejected_rows
 from itinera.schema import PAYMENTS, TRIPS
 from tests import brute_force
 from tests.rows import extract, extract_table, leg, payment, points_of, ticket, trip, tuples, vector_rows, write_tables
@@ -94,3 +94,8 @@ def test_the_exact_silhouette_does_not_shuffle_points_to_every_tile(spark, small
     points, found = Points.of(vector_rows(spark, vectors, cluster=labels), "cluster"), []
     assert traffic(spark, lambda: found.append(exact_silhouette(points).first().overall)) < 5 * vectors.nbytes
     assert found == [pytest.approx(brute_force.silhouettes(vectors, labels).mean(), rel=1e-9)]
+
+
+def test_foreign_keys_are_checked_without_broadcasting_their_targets(spark, wordy_folder):
+    plan = plan_of(check_foreign_keys(spark, wordy_folder))
+    assert "SortMergeJoin [target" in plan and "BroadcastHashJoin [target" not in plan
