@@ -5,26 +5,31 @@ connected group the first occurrence stays.
 
 Candidates come from the SimHash fingerprints of `line_hashes`. Two that differ in fewer places than they have blocks
 agree on a whole block, by the pigeonhole principle, so lines are joined on each block and no further limit is put on
-their distance. Only a small bucket is expanded into pairs. In a crowded one, every line is compared with one leader,
-which links a crowd of near copies in linear time. If that leaves a bucket with several groups, all its lines go to the
-exact search of `line_segments`. So similar lines that share a block always end in one group, however full it is.
+their distance. Every line is first compared with its bucket's leader, which links a crowd of near copies in linear time.
+All other pairs of the bucket are then measured too, unless they are in one group already or `line_crowds` proves them
+too far apart. So similar lines that share a block always end in one group, however full the bucket is.
 """
 
+import sys
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera.llm.documents import with_lookup
+from itinera.llm.line_crowds import open_pairs
 from itinera.llm.line_hashes import PLACE, hashed_lines, normalised, raw_lines, version_key
 from itinera.llm.line_segments import allowed_edits, segment_candidates
 from itinera.llm.matches import let
 from itinera.operators.components import star_components
-from itinera.operators.joins import Link, lookup, lookup_all, sparse_lookup, split_by_keys, union_all
+from itinera.operators.joins import Link, lookup, lookup_all, split_by_keys
 from itinera.sources.scratch import staged
 
 MIN_SIMILARITY = 0.85
-SMALL_BUCKET = 6
+
+# Neither of these changes a result. In a bucket of so many lines, distances from the leader are measured twice as far,
+# which rules out more pairs. And with each turn, so many times more of a crowd's strays have sought their partners.
+FULL_BUCKET, TURN_GROWTH = 6, 64
 
 # Two lines are aligned at pieces of this many characters. Texts up to the second length are measured outright.
 _ANCHOR_CHARACTERS, _SHORT = 24, 96
@@ -103,8 +108,16 @@ def anchored_edits(left: str, right: str, drift: str) -> str:
         return "named_struct('gap', {}, 'at', {}, 'cost', {})".format(*values)
 
     def bridged(other: str) -> str:
-        longer = f"greatest(length({gap}), length({other}))"
-        return f"{cost} + IF({longer} > {2 * _SHORT}, {longer}, levenshtein({gap}, {other}))"
+        # Both sides of a long gap are cut into equally many short shares, which are edited one by one.
+        def share(side: str) -> str:
+            start, end = (f"int({number} * length({side}) div shares)" for number in ("n", "(n + 1)"))
+            return f"substr({side}, {start} + 1, {end} - {start})"
+
+        step = f"(spent, n) -> spent + levenshtein({share(gap)}, {share('facing')})"
+        shared = f"aggregate(sequence(0L, shares - 1), 0, {step})"
+        shares = f"greatest(length({gap}), length(facing)) div {_SHORT} + 1"
+        edits = let("shares", shares, f"IF(shares > 2, {shared}, levenshtein({gap}, facing))")
+        return f"{cost} + {let('facing', other, edits)}"
 
     # The other line is read as bytes, in which any place is reached without a scan.
     ahead = f"string(substr(bytes, {at}, octet_length({gap}) + octet_length(piece) + {drift}))"
@@ -119,50 +132,118 @@ def anchored_edits(left: str, right: str, drift: str) -> str:
     return let("bytes", f"binary({right})", f"aggregate({pieces}, {start}, (walk, piece) -> {step}, walk -> {end})")
 
 
+def least_edits(left: str, right: str, reach: str) -> str:
+    """SQL for a lower bound on the edit distance of two lines, which is at most one more than `reach`.
+
+    Within that many edits, each piece of the shorter line is aligned inside a window of the longer. What it costs there
+    beyond deletions adds to the difference in length. This spares most lines that are not similar the exact measure.
+    """
+    width, sway = f"greatest({reach}, 1)", f"int(({reach} - surplus) div 2)"
+    start = f"greatest(at - {sway}, 0)"
+    beyond = "IF(contains(around, piece), 0, levenshtein(around, piece) - length(around) + length(piece))"
+    beyond = let("around", f"substr(longer, {start} + 1, at + {width} + surplus + {sway} - {start})", beyond)
+    step = f"IF(cost > {reach}, cost, cost + {let('piece', f'substr(briefer, at + 1, {width})', beyond)})"
+    total = f"least(aggregate(sequence(0, length(briefer), {width}), surplus, (cost, at) -> {step}), {reach} + 1)"
+    total = let("surplus", "length(longer) - length(briefer)", total)
+    for name, first, second in (("longer", left, right), ("briefer", right, left)):
+        total = let(name, f"IF(length({left}) > length({right}), {first}, {second})", total)
+    return total
+
+
+def distance_bounds(left: str, right: str, edits: str, reach: str) -> str:
+    """SQL for (low, high) around the edit distance of two lines, either both within `edits` or both beyond.
+
+    The cheapest measure that decides is taken. `low` is not raised any further once it exceeds `reach`.
+    """
+
+    def between(low: str, high: str) -> str:
+        return f"named_struct('low', {low}, 'high', {high})"
+
+    def exactly(distance: str, limit: str, most: str) -> str:
+        return let("found", distance, f"IF(found < 0, {between(f'{limit} + 1', most)}, {between('found', 'found')})")
+
+    bounds = exactly(without_common_ends(left, right, f"levenshtein(x, y, {edits})"), edits, "upper")
+    when_far, when_near = between("lower", "upper"), between(f"abs(length({left}) - length({right}))", "upper")
+    bounds = let("lower", least_edits(left, right, reach), f"IF(lower > {edits}, {when_far}, {bounds})")
+    bounds = let("upper", anchored_edits(left, right, f"2 * {edits}"), f"IF(upper <= {edits}, {when_near}, {bounds})")
+    outright = exactly(f"levenshtein({left}, {right}, {reach})", reach, f"greatest(length({left}), length({right}))")
+    return f"IF(octet_length({left}) < {_SHORT}, {outright}, {bounds})"
+
+
 def _suspects(hashed: DataFrame) -> DataFrame:
-    """The distinct lines that may share a block with another, and as `source` a hash of one place of each."""
-    entries = hashed.withColumn("block", F.explode("simhash"))
+    """(bucket, line, length, source, weight) for the blocks that a line may share with another.
+
+    `source` is a hash of one place of the line. `weight` grows with its copies and with the blocks that it shares.
+    """
+    entries = hashed.selectExpr("*", "posexplode(simhash) AS (number, block)")
     tags = entries.selectExpr("block", "int(line >> 32) AS tag").groupBy("block")
     shared = staged(tags.agg(F.expr("min(tag) <> max(tag) AS is_shared")).where("is_shared").select("block"))
     likely = split_by_keys(entries, shared, "block")[0]
-    return staged(likely.groupBy("line", "length", "simhash").agg(F.min(F.xxhash64("place")).alias("source")))
+    measures = "min(xxhash64(place)) AS source", "count(*) AS weight", "bit_or(1 << number) AS marks"
+    lines = staged(likely.groupBy("line", "length", "simhash").agg(*map(F.expr, measures)))
+    blocks = lines.selectExpr("*", "posexplode(simhash) AS (number, block)").where("getbit(marks, number) = 1")
+    return blocks.selectExpr("xxhash64(number, block) AS bucket", "line", "length", "source", "weight")
 
 
 def _similar_groups(suspects: DataFrame, docs: DataFrame, allowance: Fraction) -> DataFrame:
-    """(line, component) for all lines linked within a bucket but the smallest of each group, which names it."""
-    pairs, crowded = _candidates(suspects, allowance)
-    named = staged(pairs.selectExpr("explode(array(a, b)) AS line").union(crowded.select("line")).distinct())
+    """(line, component) for all lines linked within a crowd but the smallest of each group, which names it."""
+    followers = _with_leaders(suspects, allowance)
+    sources = followers.selectExpr("explode(array(source, leader.source)) AS source")
     lines = raw_lines(docs).withColumn("source", F.xxhash64(F.struct(*PLACE)))
-    texts = _texts(split_by_keys(lines, split_by_keys(suspects, named, "line")[0], "source")[0])
-    groups = star_components(_verified(pairs, texts)).toDF("line", "component")
+    texts = _texts(split_by_keys(lines, sources, "source")[0])
+    crowds = _measured_from_leaders(followers, texts)
+    groups = star_components(crowds.where("high <= edits").select("line", "leader")).toDF("line", "component")
+    return _settled_groups(groups, crowds.drop("edits"), texts, allowance)
 
-    crowded = staged(_regrouped(crowded.withColumn("component", F.col("line")), groups, "component"))
-    mixed = staged(crowded.groupBy("bucket").agg(F.expr("min(component) < max(component) AS mixed")).where("mixed"))
-    if mixed.isEmpty():
-        return groups
-    unsettled = staged(lookup(crowded, mixed, "bucket", "line", "inner").select("line").distinct())
-    return _completed_groups(groups, staged(sparse_lookup(texts, unsettled, "line", "inner")), allowance)
 
+def _with_leaders(suspects: DataFrame, allowance: Fraction) -> DataFrame:
+    """Every line with each `leader` of its buckets, the `edits` allowed them, and their fullest bucket's `size`.
 
-def _candidates(suspects: DataFrame, allowance: Fraction) -> tuple[DataFrame, DataFrame]:
-    """The pairs (a, b, edits) to verify, and every (bucket, line) of the buckets whose pairs are not all among them."""
-    blocks = suspects.selectExpr("line", "length", "posexplode(simhash) AS (number, block)")
-    met = _in_shared_buckets(blocks.selectExpr("line", "length", "xxhash64(number, block) AS bucket"))
-    followers = met.where(f"size BETWEEN 3 AND {SMALL_BUCKET} AND line <> other").select("bucket", "line", "length")
-    mates = followers.join(followers.toDF("bucket", "other", "other_length"), "bucket")
-    found = union_all(rows.select("line", "length", "other", "other_length") for rows in (met, mates))
-    edits = allowed_edits("greatest(length, other_length)", allowance)
-    fitting = found.where(f"other < line AND {edits} >= greatest(abs(length - other_length), 1)")
-    pairs = fitting.selectExpr("other AS a", "line AS b", f"{edits} AS edits").distinct()
-    return staged(pairs), met.where(f"size > {SMALL_BUCKET}").select("bucket", "line")
+    The heaviest line leads, since that is likely to be the original from which the others were made. Two lines that
+    are alone in a bucket, and whose lengths already differ by too much, are settled.
+    """
+    heaviest = F.max(F.struct("weight", "line", "length", "source")).dropFields("weight").alias("leader")
+    buckets = staged(suspects.groupBy("bucket").agg(F.count("*").alias("size"), heaviest).where("size > 1"))
+    met = lookup(suspects, buckets, "bucket", "line", "inner").where("line <> leader.line")
+    met = met.groupBy("leader", "line", "length", "source").agg(F.max("size").alias("size"))
+    met = met.withColumn("edits", F.expr(allowed_edits("greatest(length, leader.length)", allowance)))
+    return staged(met.where("size > 2 OR abs(length - leader.length) <= edits"))
+
+
+def _measured_from_leaders(followers: DataFrame, texts: DataFrame) -> DataFrame:
+    """(leader, line, length, edits, low, high) with bounds on the distance, and a short line's text as `plain`."""
+    pairs = followers.selectExpr("leader.line AS a", "line AS b", "length", "edits", "size")
+    bounds = distance_bounds("text_a", "text_b", "edits", f"IF(size < {FULL_BUCKET}, edits, 2 * edits)")
+    kept = "a AS leader", "b AS line", "length", "edits", f"IF(length < {_SHORT}, text_b, NULL) AS plain"
+    return staged(_with_texts(pairs, texts).selectExpr(*kept, f"inline(array({bounds}))"))
+
+
+def _settled_groups(groups: DataFrame, crowds: DataFrame, texts: DataFrame, allowance: Fraction) -> DataFrame:
+    """`groups`, joined by all links within `crowds`.
+
+    Strays seek their partners in ever larger turns until all have sought. If many are near copies of each other, the
+    first turn unites them, and they are not compared again.
+    """
 
+    def placed(rows: DataFrame) -> DataFrame:
+        named = _regrouped(rows, groups, "component", "home")
+        return staged(named.withColumn("is_stray", F.expr("component <> home")))
 
-def _in_shared_buckets(entries: DataFrame) -> DataFrame:
-    """The entries that have company, with their bucket's `size` and its leader as `other` and `other_length`."""
-    leader = F.min("line").alias("other"), F.min_by("length", "line").alias("other_length")
-    buckets = staged(entries.groupBy("bucket").agg(F.count("*").alias("size"), *leader).where("size > 1"))
-    likely = split_by_keys(entries, buckets, "bucket")[0]
-    return staged(lookup_all(likely, [Link(buckets, ["bucket"], "inner")], ["line"], keys=entries))
+    crowds = placed(crowds.selectExpr("*", "line AS component", "leader AS home"))
+    counts = crowds.groupBy("leader").agg(F.count("*").alias("size"), F.count_if("is_stray").alias("strays"))
+    unsettled = staged(counts.where("size > 1 AND strays > 0").drop("size"))
+    most, sought = unsettled.agg(F.max("strays")).first()[0], 0
+    if most is None:
+        return groups
+    crowds = lookup(crowds, unsettled, "leader", "line", "inner").withColumn("turn", F.pmod("line", "strays"))
+    while sought < most:
+        crowds = placed(crowds) if sought else staged(crowds)
+        first, sought = sought, max(sought, 1) * TURN_GROWTH
+        seekers = crowds.where(f"is_stray AND turn BETWEEN {first} AND {sought - 1}")
+        links = staged(_verified(staged(open_pairs(seekers, crowds.where(f"strays > {first}"), allowance)), texts))
+        if not links.isEmpty():
+            groups = star_components(groups.union(links)).toDF("line", "component")
+    return groups
 
 
 def _completed_groups(groups: DataFrame, texts: DataFrame, allowance: Fraction) -> DataFrame:
@@ -173,8 +254,7 @@ def _completed_groups(groups: DataFrame, texts: DataFrame, allowance: Fraction)
         pairs = staged(met.selectExpr("line AS a", "b", f"{allowed_edits('length', allowance)} AS edits"))
         if pairs.isEmpty():
             return known
-        needed = split_by_keys(texts, pairs.selectExpr("explode(array(a, b)) AS line"), "line")[0]
-        return star_components(known.union(_verified(pairs, staged(needed)))).toDF("line", "component")
+        return star_components(known.union(_verified(pairs, texts))).toDF("line", "component")
 
     texts = _regrouped(texts.selectExpr("*", "length(plain) AS length", "line AS component"), groups, "component")
     texts = staged(texts.sortWithinPartitions("length"))
@@ -196,9 +276,17 @@ def _texts(lines: DataFrame) -> DataFrame:
     return staged(normalised(lines.select("raw")).distinct().selectExpr("xxhash64(plain) AS line", "plain"))
 
 
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add `text_a` and `text_b` to stored `pairs`. Hardly any other texts are shuffled, and none is broadcast."""
+
+    def link(end: str) -> Link:
+        named = split_by_keys(texts.selectExpr(f"line AS {end}", f"plain AS text_{end}"), pairs, end)[0]
+        return Link(named, [end], "inner", size=sys.maxsize)
+
+    return lookup_all(pairs, [link("a"), link("b")], ["a", "b"])
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    links = [Link(texts.selectExpr(f"line AS {end}", f"plain AS text_{end}"), [end], "inner") for end in "ab"]
-    trimmed = without_common_ends("text_a", "text_b", "levenshtein(x, y, edits) >= 0")
-    when_long = f"{anchored_edits('text_a', 'text_b', '2 * edits')} <= edits OR {trimmed}"
-    similar = f"IF(octet_length(text_a) < {_SHORT}, levenshtein(text_a, text_b, edits) >= 0, {when_long})"
-    return lookup_all(pairs, links, ["a", "b"]).where(similar).select("a", "b")
+    bounds = distance_bounds("text_a", "text_b", "edits", "edits")
+    measured = _with_texts(pairs, texts).selectExpr("a", "b", "edits", f"inline(array({bounds}))")
+    return measured.where("high <= edits").select("a", "b")
