@@ -1,5 +1,6 @@
 """How much data an action moves, by Spark's own task metrics."""
 
+import random
 import uuid
 from collections.abc import Callable
 
@@ -18,3 +19,8 @@ def traffic(spark: SparkSession, action: Callable[[], object], metric: str = "sh
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     return sum(getattr(store.lastStageAttempt(stage), metric)() for stage in stages if tracker.getStageInfo(stage))
+
+
+def noise(size: int, seed: int) -> str:
+    """A text that is made up for tests, from `size` random digits that do not compress."""
+    return random.Random(seed).randbytes(size // 2).hex()
