@@ -19,7 +19,7 @@ from itinera.operators.ranking import with_sequence
 from itinera.operators.sizing import is_small, measured
 from itinera.operators.travel import agencies, quality, screening, storage
 from itinera.operators.travel.arrangement import Arrangement
-from itinera.operators.travel.records import SOURCE_LAYOUTS, trip_versions, with_servant
+from itinera.operators.travel.records import SOURCE_LAYOUTS, fingerprint, trip_versions, with_servant
 from itinera.operators.travel.tables import DraftTables, StoredTables, TravelTables
 from itinera.schema import AGENCIES, PARENT_AGENCIES, PLACES, POSTS, ROLES, SERVANTS, TABLES, TRIP_PARTS, TRIPS, Table
 from itinera.session import in_background, side_by_side
@@ -180,8 +180,9 @@ class _TableWriter:
         ids = processes.where("trip_row IS NOT NULL").selectExpr("trip_row AS row_id", "viagem_id AS id")
         if is_small(self._ids[SERVANTS.name].select("id", "number")):
             return lookup(self._linked(TRIPS, trip_versions(extract)), ids, "row_id", None, "inner")
-        servants = self._linked(TRIPS, with_servant(extract).select("row_id", "servidor_id"))
-        keys = lookup(servants, ids, "row_id", None, "inner")
+        known = self._ids[SERVANTS.name].selectExpr("unhex(fingerprint) AS servant", "number AS servidor_id")
+        named = with_servant(extract).selectExpr("row_id", f"unhex({fingerprint('servidor_id')}) AS servant")
+        keys = lookup(lookup(named, known, "servant", "row_id").drop("servant"), ids, "row_id", None, "inner")
         return trip_versions(extract).drop("servidor_id").join(keys.hint("merge"), "row_id")
 
     def _parts(self, table: Table) -> DataFrame:
