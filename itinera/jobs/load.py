@@ -187,7 +187,8 @@ class _TableWriter:
 
     def _parts(self, table: Table) -> DataFrame:
         """The linked tickets, legs or payments. Their places become ids first, which leaves less to shuffle."""
-        rows = screening.of_stored_trips(self._linked(table, self._draft[table.name]), self._ids[TRIPS.name])
+        parts = self._draft[table.name]
+        rows = screening.of_stored_trips(self._linked(table, parts), self._ids[TRIPS.name], parts)
         return with_sequence(rows, ["row_id"], "id") if self._draft.serial_ids else rows.withColumn("id", rows.row_id)
 
     def _insert(self, change: Change, table: Table, rows: DataFrame) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from itinera.functions import cells
 from itinera.layouts import TRIP, Layout
-from itinera.operators.joins import lookup, split_by_keys
+from itinera.operators.joins import Link, lookup, lookup_all, split_by_keys
 from itinera.operators.ranking import with_sequence
 from itinera.operators.sizing import is_small
 from itinera.operators.travel.arrangement import Arrangement
@@ -91,10 +91,14 @@ def rejected(extract: DataFrame, layout: Layout, processes: DataFrame) -> DataFr
     return unsound_rows(extract, layout).unionByName(lookup(suspects, strays, key, "row_id", "inner"))
 
 
-def of_stored_trips(parts: DataFrame, processes: DataFrame) -> DataFrame:
-    """Those of `sound_parts` whose process has a trip, with its id in place of the process as `viagem_id`."""
-    trips = processes.where("trip_row IS NOT NULL").select("process", "viagem_id")
-    return lookup(parts.withColumnRenamed("viagem_id", "process"), trips, "process", "row_id", "inner").drop("process")
+def of_stored_trips(parts: DataFrame, processes: DataFrame, unjoined: DataFrame | None = None) -> DataFrame:
+    """Those of `sound_parts` whose process has a trip, with its id in place of the process as `viagem_id`.
+
+    Where `parts` stem from other joins, give them `unjoined` too, so that the search for hot trips repeats no join.
+    """
+    trips = Link(processes.where("trip_row IS NOT NULL").select("process", "viagem_id"), ["process"], "inner")
+    keys = (parts if unjoined is None else unjoined).selectExpr("viagem_id AS process")
+    return lookup_all(parts.withColumnRenamed("viagem_id", "process"), [trips], ["row_id"], keys).drop("process")
 
 
 def split(extract: DataFrame, layout: Layout, processes: DataFrame) -> tuple[DataFrame, DataFrame]:

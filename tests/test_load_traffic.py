@@ -1,9 +1,9 @@
 """What a load shuffles when none of its lookup tables can be broadcast."""
 
 from itinera.jobs.load import load_extracts
-from itinera.layouts import PAYMENT, TRIP
-from itinera.schema import PAYMENTS, TRIPS
-from tests.rows import extract, payment, trip
+from itinera.layouts import LEG, PAYMENT, TRIP
+from itinera.schema import LEGS, PAYMENTS, TRIPS
+from tests.rows import extract, leg, payment, trip
 from tests.traffic import noise, traffic
 
 ROWS, NAME_BYTES = 300, 1000
@@ -15,3 +15,11 @@ def test_trips_meet_their_travellers_without_shuffling_the_names(spark, warehous
     shuffled = traffic(spark, lambda: load_extracts(extracts, warehouse, [TRIPS, PAYMENTS], validate=False))
     assert shuffled < 2.5 * ROWS * NAME_BYTES
     assert warehouse.read(TRIPS.name).where("servidor_id = row_id").count() == ROWS
+
+
+def test_legs_are_joined_to_their_places_once(spark, warehouse, no_broadcast):
+    legs = [leg("1", [(noise(NAME_BYTES, n), None, "Brasil"), ("Lisboa", None, "Portugal")]) for n in range(ROWS)]
+    extracts = {TRIP: extract(spark, TRIP, [trip("1")]), LEG: extract(spark, LEG, legs)}
+    shuffled = traffic(spark, lambda: load_extracts(extracts, warehouse, [LEGS], validate=False))
+    assert shuffled < 6.5 * ROWS * NAME_BYTES
+    assert warehouse.read(LEGS.name).select("local_origem_id").dropna().distinct().count() == ROWS
