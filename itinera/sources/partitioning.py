@@ -25,7 +25,7 @@ class Partitioning(NamedTuple):
     def write(self, rows: DataFrame, root: str, folder: str, gathered: bool = False) -> dict[str, str]:
         """Write `rows` into a new `folder` under `root`, and return the folder of each partition that got any.
 
-        Rows that are `gathered` already, so that each task holds few partitions, are shuffled only to fill buckets.
+        Rows that are `gathered` already, so that each task holds few partitions or buckets, are not shuffled.
         """
         spark, path = rows.sparkSession, f"{root}/{folder}"
         if self.by is None:
@@ -34,8 +34,8 @@ class Partitioning(NamedTuple):
         dealt = rows.withColumn(PARTITION, F.expr(self.by))
         # Rebalancing gathers the rows of a file in one task, but splits an outsized file, as of a hot key, over many.
         if self.buckets:
-            dealt = dealt.withColumn("_bucket", F.pmod(F.hash(self.bucket_by), self.buckets))
-            writer = dealt.hint("rebalance", PARTITION, "_bucket").drop("_bucket").write
+            bucketed = dealt.withColumn("_bucket", F.pmod(F.hash(self.bucket_by), self.buckets))
+            writer = (dealt if gathered else bucketed.hint("rebalance", PARTITION, "_bucket").drop("_bucket")).write
             # Spark writes buckets only for a table. This one is external, so its files outlive its name.
             name = f"writing_{uuid.uuid4().hex}"
             writer = writer.bucketBy(self.buckets, self.bucket_by).sortBy(self.bucket_by)

@@ -136,7 +136,7 @@ class Change(Snapshot):
             spared = spared.withColumn(PARTITION, F.expr(self.partitioning(name).by or "0"))
             return others.unionByName(spared.hint("rebalance", PARTITION).drop(PARTITION))
 
-        self.edit(name, keys, remaining, gathered=True)
+        self.edit(name, keys, remaining, True)
 
     def append(self, name: str, rows: DataFrame, partitioning: Partitioning = WHOLE) -> None:
         """Add `rows` to the table, which is created if need be. A table that keeps growing should be partitioned."""

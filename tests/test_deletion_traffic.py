@@ -1,5 +1,6 @@
 """What a deletion shuffles."""
 
+from itinera.jobs.catalog import create_database
 from itinera.jobs.load import load_extracts
 from itinera.jobs.maintenance import delete_trips
 from itinera.layouts import PAYMENT, TRIP
@@ -31,3 +32,12 @@ def test_a_deletion_spares_the_rows_that_a_full_key_filter_mistakes(spark, wareh
         change.replace("rows", spark.range(200).selectExpr("id", "nullif(id % 100, 99) AS owner"))
         change.delete("rows", spark.range(30).toDF("owner"), "owner", spread="id")
     assert sorted(row.id for row in warehouse.read("rows").collect()) == [n for n in range(200) if n % 100 >= 30]
+
+
+def test_a_deletion_keeps_the_buckets_of_named_tables_without_a_shuffle(spark, warehouse, no_broadcast):
+    create_database(warehouse, "thinned")
+    load_wordy_trips(spark, warehouse)
+    shuffled = traffic(spark, lambda: delete_trips(warehouse, frame(spark, id_processo=["1"])))
+    assert shuffled < TRIP_COUNT * REASON_BYTES / 4
+    paid = spark.sql("SELECT id_processo FROM thinned.viagem AS trip JOIN thinned.pagamento ON viagem_id = trip.id")
+    assert tuples(paid) == [("2",)] and spark.table("thinned.viagem").count() == TRIP_COUNT - 1
