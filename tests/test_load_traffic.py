@@ -1,9 +1,9 @@
 """What a load shuffles when none of its lookup tables can be broadcast."""
 
 from itinera.jobs.load import load_extracts
-from itinera.layouts import LEG, PAYMENT, TRIP
-from itinera.schema import LEGS, PAYMENTS, TRIPS
-from tests.rows import extract, leg, payment, trip
+from itinera.layouts import LEG, PAYMENT, TICKET, TRIP
+from itinera.schema import LEGS, PAYMENTS, TICKETS, TRIPS
+from tests.rows import extract, leg, payment, ticket, trip
 from tests.traffic import noise, traffic
 
 ROWS, NAME_BYTES = 300, 1000
@@ -23,3 +23,11 @@ def test_legs_are_joined_to_their_places_once(spark, warehouse, no_broadcast):
     shuffled = traffic(spark, lambda: load_extracts(extracts, warehouse, [LEGS], validate=False))
     assert shuffled < 6.5 * ROWS * NAME_BYTES
     assert warehouse.read(LEGS.name).select("local_origem_id").dropna().distinct().count() == ROWS
+
+
+def test_tickets_are_joined_to_their_places_once(spark, warehouse, no_broadcast):
+    tickets = [ticket("1", [(noise(NAME_BYTES, n), None, "Brasil"), ("Lisboa", None, "Portugal")]) for n in range(ROWS)]
+    extracts = {TRIP: extract(spark, TRIP, [trip("1")]), TICKET: extract(spark, TICKET, tickets)}
+    shuffled = traffic(spark, lambda: load_extracts(extracts, warehouse, [TICKETS], validate=False))
+    assert shuffled < 8.5 * ROWS * NAME_BYTES
+    assert warehouse.read(TICKETS.name).select("local_origem_ida_id").dropna().distinct().count() == ROWS
