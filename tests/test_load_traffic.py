@@ -2,8 +2,9 @@
 
 from itinera.jobs.load import load_extracts
 from itinera.layouts import LEG, PAYMENT, TICKET, TRIP
+from itinera.plans import reports
 from itinera.schema import LEGS, PAYMENTS, TICKETS, TRIPS
-from tests.rows import extract, leg, payment, ticket, trip
+from tests.rows import extract, extract_table, leg, payment, ticket, trip, tuples, write_tables
 from tests.traffic import noise, traffic
 
 ROWS, NAME_BYTES = 300, 1000
@@ -31,3 +32,16 @@ def test_tickets_are_joined_to_their_places_once(spark, warehouse, no_broadcast)
     shuffled = traffic(spark, lambda: load_extracts(extracts, warehouse, [TICKETS], validate=False))
     assert shuffled < 8.5 * ROWS * NAME_BYTES
     assert warehouse.read(TICKETS.name).select("local_origem_ida_id").dropna().distinct().count() == ROWS
+
+
+def folder_of_long_names(path) -> str:
+    trips = [trip(str(n), nome=noise(NAME_BYTES, n), urgente="SIM") for n in range(ROWS)]
+    rows = {TRIP: trips, TICKET: [ticket("1")], LEG: [leg("1")], PAYMENT: [payment("1")]}
+    return write_tables(path, {layout.table: extract_table(layout, rows[layout]) for layout in rows})
+
+
+def test_payments_of_urgent_trips_are_found_without_joining_on_names(spark, tmp_path, no_broadcast):
+    folder, found = folder_of_long_names(tmp_path), []
+    shuffled = traffic(spark, lambda: found.extend(tuples(reports.trip_payments(spark, folder))))
+    assert shuffled < 2.5 * ROWS * NAME_BYTES
+    assert found == [("1", "DIARIAS", 10.0)]
