@@ -45,3 +45,10 @@ def test_payments_of_urgent_trips_are_found_without_joining_on_names(spark, tmp_
     shuffled = traffic(spark, lambda: found.extend(tuples(reports.trip_payments(spark, folder))))
     assert shuffled < 2.5 * ROWS * NAME_BYTES
     assert found == [("1", "DIARIAS", 10.0)]
+
+
+def test_reports_are_published_without_joining_on_names(spark, tmp_path, no_broadcast):
+    folder, found = folder_of_long_names(tmp_path), []
+    shuffled = traffic(spark, lambda: found.extend(reports.load_and_publish_reports(spark, folder).collect()))
+    assert shuffled < 7.5 * ROWS * NAME_BYTES
+    assert [row.label for row in found if row.report == "top_travellers"] == [noise(NAME_BYTES, 1)]
