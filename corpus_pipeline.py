@@ -3,6 +3,7 @@
 Each stage takes the session, the documents that the stage before kept, and the folder of input tables. Its result is
 written as Parquet to the shared folder and read again, so no stage is computed twice, even if executors are lost.
 The stages that hand texts to Python limit the session's Arrow batches, see `bound_batches`; no result depends on that.
+Each begins by releasing the memory that the driver has freed, so that it does not carry the peaks of all stages at once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from itinera.llm.pieces import encode_pieces
 from itinera.llm.queries import PIECE_MODEL, TOXIC_FROM, read_corpus_table, toxicity_model
 from itinera.llm.tokens import tokenizer_file
 from itinera.llm.toxicity import score_toxicity
+from itinera.session import release_driver_memory
 from itinera.sources.scratch import staged
 
 
@@ -25,6 +27,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Every row is judged by its whole text alone, a null one as if it were empty, so repeated rows share their fate.
     Other columns stay, whatever their names or nulls, and no rows give no rows.
     """
+    release_driver_memory(spark)
     bound_batches(spark)
     model = toxicity_model(spark, sf_dir)
     return keeping_columns(docs, lambda rows: score_toxicity(rows, model).where(F.col("score") < TOXIC_FROM))
@@ -42,6 +45,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         kept = drop_repeated_lines(rows).where(r"n_removed = 0 OR text RLIKE r'\S'")
         return kept.withColumns({name: F.expr(f"IF(n_removed = 0, {name}, length(text))") for name in measured})
 
+    release_driver_memory(spark)
     measured = {"n_chars"} & set(docs.columns)
     return keeping_columns(docs, shorten, *measured)
 
@@ -52,6 +56,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Of repeated rows one stays. Rows without words or without an id are linked with nothing and all stay. Texts of any
     length are compared whole. Other columns stay, whatever their names or nulls, and no rows give no rows.
     """
+    release_driver_memory(spark)
     bound_batches(spark)
     return drop_near_duplicates(docs)
 
@@ -62,6 +67,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Null and empty texts stay, long ones are searched whole, and repeated rows share their fate. Other columns stay,
     whatever their names or nulls, and no rows give no rows.
     """
+    release_driver_memory(spark)
     bound_batches(spark)
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return keeping_columns(docs, lambda rows: find_contamination(rows, benchmark).where("NOT contaminated"))
@@ -73,6 +79,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text has no ids, a long one is encoded whole, and repeated rows get equal ids. Other columns stay,
     except those that have one of these three names, and no rows give no rows.
     """
+    release_driver_memory(spark)
     bound_batches(spark)
     encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL), verify=True)
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint")).drop("text")

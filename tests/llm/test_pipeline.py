@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ import corpus_pipeline
 from itinera.llm.documents import BATCH_BYTES
 from itinera.llm.queries import PIECE_MODEL, read_corpus_table
 from itinera.llm.tokens import tokenizer_file
-from itinera.session import fresh_session
+from itinera.session import fresh_session, release_driver_memory
 from itinera.sources.scratch import staged
 from tests.llm.corpus import CLASHING, edited, in_order, prose
 from tests.rows import write_tables
@@ -75,3 +77,18 @@ def test_texts_reach_python_in_bounded_batches(spark):
     corpus_pipeline.encode(session, docs, "")
     sizes = docs.mapInArrow(lambda batches: (pa.record_batch({"n": [each.nbytes]}) for each in batches), "n bigint")
     assert max(row.n for row in sizes.collect()) < 1.1 * BATCH_BYTES
+
+
+def test_a_stage_returns_the_memory_that_the_driver_has_freed(spark, folder):
+    def resident_kilobytes() -> int:
+        return int(Path("/proc/self/status").read_text().split("RssAnon:")[1].split()[0])
+
+    # The blocks that stay lie between the freed ones, so that the allocator cannot shrink by itself.
+    docs, blocks = read_corpus_table(spark, folder), [b"x" * size for size in [50_000] * 2000][::20]
+    before = resident_kilobytes()
+    corpus_pipeline.remove_contaminated(spark, docs, folder)
+    assert before - resident_kilobytes() > 50_000 and len(blocks) == 100
+
+
+def test_the_driver_jvm_returns_its_freed_memory_too(spark):
+    assert release_driver_memory(spark)

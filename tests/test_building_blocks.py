@@ -9,6 +9,7 @@ from itinera.operators.sampling import exact_samples
 from itinera.session import side_by_side
 from itinera.sources.scratch import staged
 from tests.rows import frame, tuples
+from tests.traffic import traffic
 
 
 @pytest.fixture
@@ -110,3 +111,10 @@ def test_many_keys_in_a_small_file_are_not_broadcast(spark, configure, skewed, c
     joined = join(skewed, staged(spark.range(150_000).toDF("key")), "key")
     joined.explain()
     assert "BroadcastHashJoin [key" not in capsys.readouterr().out and joined.count() == 6000
+
+
+def test_components_of_a_small_graph_take_few_tasks(spark, no_broadcast):
+    chain, found = np.random.default_rng(1).permutation(200).tolist(), []
+    edges = staged(frame(spark, a=[*chain[:-1], -5, 300, 400], b=[*chain[1:], 300, -5, 400]).coalesce(1))
+    assert traffic(spark, lambda: found.extend(tuples(components.star_components(edges))), "numCompleteTasks") < 16
+    assert found == [*((n, 0) for n in range(1, 200)), (300, -5)]
