@@ -34,6 +34,11 @@ FULL_BUCKET, TURN_GROWTH = 6, 64
 # Two lines are aligned at pieces of this many characters. Texts up to the second length are measured outright.
 _ANCHOR_CHARACTERS, _SHORT = 24, 96
 
+# Where a line's text is sought: a hash of its document's id, followed by the low bits of its number.
+_LINE_BITS = 20
+_DOCUMENT = f"shiftright(xxhash64(bigint(doc_id)), {_LINE_BITS})"
+_SOURCE = f"shiftleft({_DOCUMENT}, {_LINE_BITS}) + line_no % {2**_LINE_BITS}"
+
 
 def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, exact: bool = False) -> DataFrame:
     """(doc_id, version, line_no, first_doc_id, first_line_no) for every line that is not the first of its group.
@@ -55,8 +60,8 @@ def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, exac
     copied = occurrences.groupBy("line").count().where("count > 1").selectExpr("line", "line AS component")
     members = groups.selectExpr("explode(array(line, component)) AS line", "component").union(copied)
     recurring = staged(members.groupBy("line").agg(F.min("component").alias("component")))
-    placed = staged(split_by_keys(occurrences, recurring, "line")[0])
-    placed = staged(lookup(placed, recurring, "line", "place", "inner").drop("line"))
+    likely = split_by_keys(occurrences, recurring, "line")[0]
+    placed = staged(lookup_all(likely, [Link(recurring, ["line"], "inner")], ["place"], occurrences).drop("line"))
     firsts = staged(placed.groupBy("component").agg(F.min("place").alias("first")))
     later = lookup(placed, firsts, "component", "place", "inner").where("place <> first")
     return later.selectExpr("place.*", "first.doc_id AS first_doc_id", "first.line_no AS first_line_no")
@@ -71,8 +76,8 @@ def drop_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
     take time in the square of their length. `docs` is read several times, so it should be a stored table.
     """
     repeated = repeated_lines(docs, min_similarity, exact)
-    by_document = repeated.groupBy(F.struct("doc_id", "version").alias("key"))
-    numbers = by_document.agg(F.sort_array(F.collect_set("line_no")).alias("gone"))
+    gone = F.sort_array(F.collect_set("line_no")).alias("gone")
+    numbers = repeated.groupBy("doc_id", "version").agg(gone).selectExpr("struct(doc_id, version) AS key", "gone")
     marked, found = with_lookup(docs, version_key(), numbers)
     between = "(low, high) -> slice(lines, low + 2, high - low - 1)"
     kept = f"zip_with(concat(array(-1), {found}.gone), concat({found}.gone, array(size(lines))), {between})"
@@ -139,9 +144,10 @@ def least_edits(left: str, right: str, reach: str) -> str:
     beyond deletions adds to the difference in length. This spares most lines that are not similar the exact measure.
     """
     width, sway = f"greatest({reach}, 1)", f"int(({reach} - surplus) div 2)"
-    start = f"greatest(at - {sway}, 0)"
+    # Running ahead in the longer line must be made up for later, out of the edits that are not spent yet.
+    start, end = f"greatest(at - {sway}, 0)", f"at + {width} + surplus + int(({reach} - cost) div 2)"
     beyond = "IF(contains(around, piece), 0, levenshtein(around, piece) - length(around) + length(piece))"
-    beyond = let("around", f"substr(longer, {start} + 1, at + {width} + surplus + {sway} - {start})", beyond)
+    beyond = let("around", f"substr(longer, {start} + 1, {end} - {start})", beyond)
     step = f"IF(cost > {reach}, cost, cost + {let('piece', f'substr(briefer, at + 1, {width})', beyond)})"
     total = f"least(aggregate(sequence(0, length(briefer), {width}), surplus, (cost, at) -> {step}), {reach} + 1)"
     total = let("surplus", "length(longer) - length(briefer)", total)
@@ -170,16 +176,26 @@ def distance_bounds(left: str, right: str, edits: str, reach: str) -> str:
     return f"IF(octet_length({left}) < {_SHORT}, {outright}, {bounds})"
 
 
+def is_within(left: str, right: str, edits: str) -> str:
+    """SQL for whether two lines are at most `edits` apart. It first tries to show that they are not, as most are."""
+    exactly = without_common_ends(left, right, f"levenshtein(x, y, {edits})")
+    return f"""CASE
+        WHEN octet_length({left}) < {_SHORT} THEN levenshtein({left}, {right}, {edits}) >= 0
+        WHEN {least_edits(left, right, edits)} > {edits} THEN false
+        WHEN {anchored_edits(left, right, f"2 * {edits}")} <= {edits} THEN true
+        ELSE {exactly} >= 0 END"""
+
+
 def _suspects(hashed: DataFrame) -> DataFrame:
     """(bucket, line, length, source, weight) for the blocks that a line may share with another.
 
-    `source` is a hash of one place of the line. `weight` grows with its copies and with the blocks that it shares.
+    `source` names one place of the line. `weight` grows with its copies and with the blocks that it shares.
     """
     entries = hashed.selectExpr("*", "posexplode(simhash) AS (number, block)")
     tags = entries.selectExpr("block", "int(line >> 32) AS tag").groupBy("block")
-    shared = staged(tags.agg(F.expr("min(tag) <> max(tag) AS is_shared")).where("is_shared").select("block"))
+    shared = tags.agg(F.expr("min(tag) <> max(tag) AS is_shared")).where("is_shared")
     likely = split_by_keys(entries, shared, "block")[0]
-    measures = "min(xxhash64(place)) AS source", "count(*) AS weight", "bit_or(1 << number) AS marks"
+    measures = f"min({_SOURCE}) AS source", "count(*) AS weight", "bit_or(1 << number) AS marks"
     lines = staged(likely.groupBy("line", "length", "simhash").agg(*map(F.expr, measures)))
     blocks = lines.selectExpr("*", "posexplode(simhash) AS (number, block)").where("getbit(marks, number) = 1")
     return blocks.selectExpr("xxhash64(number, block) AS bucket", "line", "length", "source", "weight")
@@ -188,9 +204,7 @@ def _suspects(hashed: DataFrame) -> DataFrame:
 def _similar_groups(suspects: DataFrame, docs: DataFrame, allowance: Fraction) -> DataFrame:
     """(line, component) for all lines linked within a crowd but the smallest of each group, which names it."""
     followers = _with_leaders(suspects, allowance)
-    sources = followers.selectExpr("explode(array(source, leader.source)) AS source")
-    lines = raw_lines(docs).withColumn("source", F.xxhash64(F.struct(*PLACE)))
-    texts = _texts(split_by_keys(lines, sources, "source")[0])
+    texts = _texts(_lines_at(followers.selectExpr("explode(array(source, leader.source)) AS source"), docs))
     crowds = _measured_from_leaders(followers, texts)
     groups = star_components(crowds.where("high <= edits").select("line", "leader")).toDF("line", "component")
     return _settled_groups(groups, crowds.drop("edits"), texts, allowance)
@@ -237,10 +251,10 @@ def _settled_groups(groups: DataFrame, crowds: DataFrame, texts: DataFrame, allo
         return groups
     crowds = lookup(crowds, unsettled, "leader", "line", "inner").withColumn("turn", F.pmod("line", "strays"))
     while sought < most:
-        crowds = placed(crowds) if sought else staged(crowds)
+        crowds = placed(crowds.where(f"strays > {sought}")) if sought else staged(crowds)
         first, sought = sought, max(sought, 1) * TURN_GROWTH
         seekers = crowds.where(f"is_stray AND turn BETWEEN {first} AND {sought - 1}")
-        links = staged(_verified(staged(open_pairs(seekers, crowds.where(f"strays > {first}"), allowance)), texts))
+        links = staged(_verified(staged(open_pairs(seekers, crowds, allowance)), texts))
         if not links.isEmpty():
             groups = star_components(groups.union(links)).toDF("line", "component")
     return groups
@@ -272,6 +286,13 @@ def _regrouped(rows: DataFrame, groups: DataFrame, *columns: str) -> DataFrame:
     return named.withColumns({column: F.coalesce(f"new_{column}", column) for column in columns}).select(rows.columns)
 
 
+def _lines_at(sources: DataFrame, docs: DataFrame) -> DataFrame:
+    """The lines that `sources` name, and a few others. Hardly any document without such a line is split."""
+    named = sources.selectExpr(f"shiftright(source, {_LINE_BITS}) AS document")
+    likely = split_by_keys(docs.selectExpr("doc_id", "text", f"{_DOCUMENT} AS document"), named, "document")[0]
+    return split_by_keys(raw_lines(likely).selectExpr("raw", f"{_SOURCE} AS source"), sources, "source")[0]
+
+
 def _texts(lines: DataFrame) -> DataFrame:
     return staged(normalised(lines.select("raw")).distinct().selectExpr("xxhash64(plain) AS line", "plain"))
 
@@ -287,6 +308,5 @@ def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    bounds = distance_bounds("text_a", "text_b", "edits", "edits")
-    measured = _with_texts(pairs, texts).selectExpr("a", "b", "edits", f"inline(array({bounds}))")
-    return measured.where("high <= edits").select("a", "b")
+    verdict = f"explode(array({is_within('text_a', 'text_b', 'edits')})) AS is_similar"
+    return _with_texts(pairs, texts).selectExpr("a", "b", verdict).where("is_similar").select("a", "b")

@@ -11,6 +11,8 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itinera.llm.matches import let
+
 BLOCKS = 8
 
 # Trigrams vote in lines below the first length and words from the second on, so that similar lines share one of the
@@ -63,16 +65,17 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
 
     `line` is a 64-bit hash of the normalised line, `length` its number of characters, and `band` counts from 0.
     """
-    measures = _once("xxhash64(plain) AS line, length(plain) AS length, split(plain, ' ') AS words")
-    also_spelt = f"length < {SPELT_BELOW} OR length div {LONG_WORD} > size(words)"
-    bands = f"IF(length < {WORDED_FROM}, array(true), IF({also_spelt}, array(true, false), array(false)))"
-    lines = normalised(raw_lines(docs)).selectExpr("*", measures)
-    lines = lines.selectExpr("*", f"posexplode({bands}) AS (band, spelt)")
     trigrams = (f"regexp_extract_all(substr(concat(' ', plain, ' '), {start}), '...', 0)" for start in (1, 2, 3))
     by_trigrams = f"transform(concat({', '.join(trigrams)}), trigram -> xxhash64(trigram))"
-    by_words = f"transform(words, (x, at) -> xxhash64(x, IF(octet_length(x) > {SHORT_WORD}, NULL, get(words, at + 1))))"
-    votes = f"sort_array(array_distinct(IF(spelt, {by_trigrams}, {by_words}))) AS votes"
-    return _with_simhash(lines.selectExpr(*PLACE, "line", "length", "band", votes))
+    vote = f"(word, after) -> xxhash64(word, IF(octet_length(word) > {SHORT_WORD}, NULL, after))"
+    by_words = f"zip_with(words, slice(words, 2, size(words)), {vote})"
+    also_spelt = f"length < {SPELT_BELOW} OR length div {LONG_WORD} > size(words)"
+    # As a column, the words would be copied into a row and each taken out of it again.
+    worded = let("words", "split(plain, ' ')", f"IF({also_spelt}, array({by_trigrams}, {by_words}), array({by_words}))")
+    bands = f"posexplode(IF(length < {WORDED_FROM}, array({by_trigrams}), {worded})) AS (band, votes)"
+    lines = normalised(raw_lines(docs)).selectExpr("*", "xxhash64(plain) AS line", "length(plain) AS length")
+    voting = lines.selectExpr(*PLACE, "line", "length", bands)
+    return _with_simhash(voting.withColumn("votes", F.sort_array(F.array_distinct("votes"))))
 
 
 def _with_simhash(rows: DataFrame) -> DataFrame:
