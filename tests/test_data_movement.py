@@ -99,3 +99,16 @@ def test_the_exact_silhouette_does_not_shuffle_points_to_every_tile(spark, small
 def test_foreign_keys_are_checked_without_broadcasting_their_targets(spark, wordy_folder):
     plan = plan_of(check_foreign_keys(spark, wordy_folder))
     assert "SortMergeJoin [target" in plan and "BroadcastHashJoin [target" not in plan
+
+
+def test_a_ward_pass_shuffles_each_candidate_only_to_rename_it_and_back(spark, configure, monkeypatch):
+    monkeypatch.setattr(ward_graph, "BLOCK_SIZE", 150)
+    vectors = np.random.default_rng(0).normal(size=(400, 20))
+    graph = ward_graph._Graph(points_of(spark, vectors))
+    graph.search("true")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert traffic(spark, graph.merge_certified, "shuffleWriteRecords") < 3 * ward_graph.CANDIDATES * len(vectors)
+    graph.merge_certified()
+    graph.merge_last_block()
+    costs = [row.height for outcome in graph.outcomes for row in outcome.where("absorbed IS NOT NULL").collect()]
+    np.testing.assert_allclose(sorted(costs), brute_force.ward(vectors, 1)[1])
