@@ -1,8 +1,10 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from itinera.operators.vectors import search
 from itinera.operators.vectors.cells import Cells
 from itinera.operators.vectors.dbscan import DensityForest, core_points, dbscan
 from itinera.operators.vectors.distances import LeadingAxes
@@ -156,3 +158,21 @@ def test_the_curve_is_exact_across_bundles_and_shuffles_each_point_a_few_times(s
     shuffled = traffic(spark, lambda: found.extend(column(distance_curve(points), "distance", "rank")))
     np.testing.assert_allclose(found, np.sort(np.sort(brute_force.distances(vectors, vectors))[:, 1]))
     assert shuffled < 8 * vectors.nbytes
+
+
+def test_the_curve_does_not_shuffle_candidates_from_every_cell(spark):
+    vectors, found = np.random.default_rng(2).normal(size=(480, 50)), []
+    points = points_of(spark, vectors)
+
+    def measure() -> None:
+        found.extend(column(distance_curve(points, neighbour=12), "distance", "rank"))
+
+    assert traffic(spark, measure, "shuffleWriteRecords") < 25 * len(vectors)
+    np.testing.assert_allclose(found, np.sort(np.sort(brute_force.distances(vectors, vectors))[:, 12]))
+
+
+def test_sifting_candidates_on_the_way_keeps_the_best_with_ties_by_id(monkeypatch):
+    monkeypatch.setattr(search, "UNSIFTED_CANDIDATES", 3)
+    reports = ({"id": [2, 1], "neighbour_ids": [[n], [-n]], "distances": [[n % 4 / 2], [1.0]]} for n in range(9))
+    merged = pa.table(search._merged_lists(map(pa.record_batch, reports), 2)).to_pydict()
+    assert merged == {"id": [1, 2], "neighbour_ids": [[-8, -7], [0, 4]], "distances": [[1, 1], [0, 0]]}
