@@ -1,3 +1,4 @@
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -176,3 +177,14 @@ def test_sifting_candidates_on_the_way_keeps_the_best_with_ties_by_id(monkeypatc
     reports = ({"id": [2, 1], "neighbour_ids": [[n], [-n]], "distances": [[n % 4 / 2], [1.0]]} for n in range(9))
     merged = pa.table(search._merged_lists(map(pa.record_batch, reports), 2)).to_pydict()
     assert merged == {"id": [1, 2], "neighbour_ids": [[-8, -7], [0, 4]], "distances": [[1, 1], [0, 0]]}
+
+
+def test_bounds_do_not_copy_their_targets_and_follow_changing_spreads():
+    targets = np.random.default_rng(0).normal(size=(4000, 50))
+    axes, visitors = LeadingAxes(targets), (targets[:4], np.ones(4), np.ones(4))
+    assert axes.may_reach(*visitors, np.full(4000, 1e3)).all()
+    tracemalloc.start()
+    passing = axes.may_reach(*visitors, np.ones(4000))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < targets.nbytes / 4 and (passing == np.eye(4, 4000, dtype=bool)).all()
