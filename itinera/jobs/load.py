@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera.layouts import LAYOUTS, TRIP, Layout
-from itinera.operators.joins import Link, lookup, lookup_all, union_all
+from itinera.operators.joins import Link, lookup, lookup_all, lookup_in_ranges, union_all
 from itinera.operators.ranking import with_sequence
 from itinera.operators.sizing import is_small, measured
 from itinera.operators.travel import agencies, quality, screening, storage
@@ -166,7 +166,10 @@ class _TableWriter:
 
     def _write_screened(self, change: Change, table: Table, layout: Layout) -> None:
         def store() -> None:
-            storage.insert(change, table, self._trips() if layout is TRIP else self._parts(table), self._loaded_at)
+            if layout is TRIP:
+                self._insert_trips(change)
+            else:
+                storage.insert(change, table, self._parts(table), self._loaded_at)
 
         def quarantine() -> None:
             rejected = screening.rejected(self._draft.extracts[layout], layout, self._ids[TRIPS.name])
@@ -174,16 +177,27 @@ class _TableWriter:
 
         side_by_side(change.spark, [store, quarantine])
 
-    def _trips(self) -> DataFrame:
-        """The linked trips. Ids that cannot be broadcast are found by keys alone, so the long texts are joined once."""
+    def _insert_trips(self, change: Change) -> None:
+        """Store the linked trips, shuffling their long texts once.
+
+        Ids that cannot be broadcast are found by keys alone. They meet the texts in the order in which trips are
+        numbered, which is also that of their partitions.
+        """
         extract, processes = self._draft.extracts[TRIP], self._ids[TRIPS.name]
         ids = processes.where("trip_row IS NOT NULL").selectExpr("trip_row AS row_id", "viagem_id AS id")
-        if is_small(self._ids[SERVANTS.name].select("id", "number")):
-            return lookup(self._linked(TRIPS, trip_versions(extract)), ids, "row_id", None, "inner")
         known = self._ids[SERVANTS.name].selectExpr("unhex(fingerprint) AS servant", "number AS servidor_id")
-        named = with_servant(extract).selectExpr("row_id", f"unhex({fingerprint('servidor_id')}) AS servant")
-        keys = lookup(lookup(named, known, "servant", "row_id").drop("servant"), ids, "row_id", None, "inner")
-        return trip_versions(extract).drop("servidor_id").join(keys.hint("merge"), "row_id")
+
+        def linked(rows: DataFrame) -> DataFrame:
+            named = rows.withColumn("servant", F.unhex(F.expr(fingerprint("servidor_id")))).drop("servidor_id")
+            return lookup(lookup(named, known, "servant", "row_id").drop("servant"), ids, "row_id", None, "inner")
+
+        if is_small(ids) and is_small(known):
+            return storage.insert(change, TRIPS, linked(trip_versions(extract)), self._loaded_at)
+        order = ["row_id"] if self._arrangement.serial_ids else ["data_inicio", "row_id"]
+        dated = with_servant(extract).withColumn("data_inicio", F.expr(TRIP.value("data_inicio")))
+        keys = linked(dated.select(*order, "servidor_id"))
+        trips = lookup_in_ranges(trip_versions(extract).drop("servidor_id"), keys, order)
+        storage.insert(change, TRIPS, trips, self._loaded_at, not self._arrangement.buckets)
 
     def _parts(self, table: Table) -> DataFrame:
         """The linked tickets, legs or payments. Their places become ids first, which leaves less to shuffle."""

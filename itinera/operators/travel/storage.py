@@ -83,11 +83,13 @@ def create(change: Change, table: Table) -> None:
     change.create(table.name, schema, arrangement.partitioning(table))
 
 
-def insert(change: Change, table: Table, rows: DataFrame, loaded_at: datetime | None = None) -> None:
-    """Add rows to the table and to its directory."""
+def insert(
+    change: Change, table: Table, rows: DataFrame, loaded_at: datetime | None = None, gathered: bool = False
+) -> None:
+    """Add rows to the table and to its directory. For `gathered`, see `Partitioning.write`."""
     create(change, table)
     was_empty, new = not change.paths(table.name), storable(change, table, rows, loaded_at)
-    change.append(table.name, new)
+    change.append(table.name, new, gathered=gathered)
     if table.found_by:
         change.append(table.directory, change.read(table.name) if was_empty else new)
 

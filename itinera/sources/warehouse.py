@@ -138,15 +138,20 @@ class Change(Snapshot):
 
         self.edit(name, keys, remaining, True)
 
-    def append(self, name: str, rows: DataFrame, partitioning: Partitioning = WHOLE) -> None:
+    def append(self, name: str, rows: DataFrame, partitioning: Partitioning = WHOLE, gathered: bool = False) -> None:
         """Add `rows` to the table, which is created if need be. A table that keeps growing should be partitioned."""
-        self.upsert(name, rows, (), partitioning)
+        self.upsert(name, rows, (), partitioning, gathered)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], partitioning: Partitioning = WHOLE) -> None:
-        """Add `rows` in place of any stored ones with the same key, which must lie in the same partition."""
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], partitioning: Partitioning = WHOLE, gathered: bool = False
+    ) -> None:
+        """Add `rows` in place of any stored ones with the same key, which must lie in the same partition.
+
+        A table's first rows are not shuffled if they are `gathered`; see `Partitioning.write`.
+        """
         self.create(name, rows.schema, partitioning)
         if not self.tables[name]["folders"]:
-            return self.edit(name, None, lambda _: rows)
+            return self.edit(name, None, lambda _: rows, gathered)
         with cached(self._conformed(name, rows)) as new:
             keys, matches = new.select(F.struct(*key).alias("_key")), F.struct(*key) == F.col("_key")
 

@@ -1,9 +1,12 @@
 """What a load shuffles when none of its lookup tables can be broadcast."""
 
+import pytest
+
 from itinera.jobs.load import load_extracts
 from itinera.layouts import LEG, PAYMENT, TICKET, TRIP
 from itinera.plans import reports
 from itinera.schema import LEGS, PAYMENTS, TICKETS, TRIPS
+from itinera.sources.warehouse import Warehouse
 from tests.rows import extract, extract_table, leg, payment, ticket, trip, tuples, write_tables
 from tests.traffic import noise, traffic
 
@@ -52,3 +55,20 @@ def test_reports_are_published_without_joining_on_names(spark, tmp_path, no_broa
     shuffled = traffic(spark, lambda: found.extend(reports.load_and_publish_reports(spark, folder).collect()))
     assert shuffled < 7.5 * ROWS * NAME_BYTES
     assert [row.label for row in found if row.report == "top_travellers"] == [noise(NAME_BYTES, 1)]
+
+
+@pytest.mark.parametrize("serial_ids", [False, True])
+def test_the_texts_of_trips_are_shuffled_once_and_stored_as_with_broadcasts(spark, configure, serial_ids):
+    days = [dict.fromkeys(["data_inicio", "data_fim"], f"{n % 28 + 1}/{n % 3 + 1}/2022") for n in range(ROWS)]
+    trips = [trip(str(n), nome=f"Name {n % 7}", motivo=noise(NAME_BYTES, n), **days[n]) for n in range(ROWS)]
+    extracts = {TRIP: extract(spark, TRIP, [*trips, trip("0"), trip("1", data_inicio="never"), trip(None)])}
+    loads = []
+
+    def load() -> None:
+        loads.append(load_extracts(extracts, Warehouse(spark), [TRIPS], serial_ids=serial_ids, validate=False))
+
+    load()
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert traffic(spark, load) < 1.9 * ROWS * NAME_BYTES
+    broadcast, shuffled = (tuples(tables[TRIPS.name].drop("data_hora_criacao")) for tables in loads)
+    assert shuffled == broadcast and len(shuffled) == ROWS
