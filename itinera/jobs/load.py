@@ -126,6 +126,7 @@ class _TableWriter:
         self._draft = draft
         self._arrangement = arrangement
         self._loaded_at = loaded_at
+        self._stores_servants = SERVANTS in tables
         involved = {table.name for table in tables} | {key.target for table in tables for key in table.foreign_keys}
         numbered = [name for name in (*_LOOKUP_TABLES, TRIPS.name) if name in involved]
         of_servants = [name for name in numbered if name in (POSTS.name, ROLES.name, SERVANTS.name)]
@@ -148,6 +149,8 @@ class _TableWriter:
     def _number(self, name: str) -> DataFrame:
         if name == TRIPS.name:
             return screening.process_index(self._draft.extracts[TRIP], self._arrangement)
+        if name == SERVANTS.name and not self._stores_servants:
+            return measured(self._draft.servant_numbers())
         return measured(self._draft.numbered(name))
 
     def _write_table(self, change: Change, table: Table) -> None:

@@ -87,9 +87,16 @@ class DraftTables(TravelTables):
         return lookup_all(described, also, [spread] if spread else [])
 
     def numbered(self, name: str) -> DataFrame:
-        if self.serial_ids or name == PLACES.name:
-            return with_sequence(self[name], ["row_id", "id"] if name == PLACES.name else ["row_id"], "number")
-        return self[name].withColumn("number", F.col("row_id"))
+        if name == PLACES.name:
+            return with_sequence(self[name], ["row_id", "id"], "number")
+        return self._with_numbers(self[name])
+
+    def servant_numbers(self) -> DataFrame:
+        """Just `fingerprint` and `number` of the `numbered` servants, for which no name or post is shuffled."""
+        digest = F.unhex(F.expr(records.fingerprint("id"))).alias("digest")
+        named = self._servant_mentions().where("id.nome IS NOT NULL")
+        firsts = named.groupBy(digest).agg(F.min("row_id").alias("row_id"))
+        return self._with_numbers(firsts).selectExpr("lower(hex(digest)) AS fingerprint", "number")
 
     def stage(self, *names: str, without: Sequence[str] = ()) -> None:
         """Work these tables out once, `without` some columns, because several queries are going to read them."""
@@ -100,6 +107,9 @@ class DraftTables(TravelTables):
         """Let posts, roles and servants share one pass over the trip extract."""
         self._condensed_servants = staged(_first_appearances(self._servant_mentions()).select("id", "row_id"))
 
+    def _with_numbers(self, rows: DataFrame) -> DataFrame:
+        return with_sequence(rows, ["row_id"], "number") if self.serial_ids else rows.withColumn("number", rows.row_id)
+
     def _derive(self, name: str) -> DataFrame:
         match name:
             case PLACES.name:

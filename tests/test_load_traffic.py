@@ -4,7 +4,7 @@ import pytest
 
 from itinera.jobs.load import load_extracts
 from itinera.layouts import LEG, PAYMENT, TICKET, TRIP
-from itinera.plans import reports
+from itinera.plans import loading, reports
 from itinera.schema import LEGS, PAYMENTS, TICKETS, TRIPS
 from itinera.sources.warehouse import Warehouse
 from tests.rows import extract, extract_table, leg, payment, ticket, trip, tuples, write_tables
@@ -72,3 +72,10 @@ def test_the_texts_of_trips_are_shuffled_once_and_stored_as_with_broadcasts(spar
     assert traffic(spark, load) < 1.9 * ROWS * NAME_BYTES
     broadcast, shuffled = (tuples(tables[TRIPS.name].drop("data_hora_criacao")) for tables in loads)
     assert shuffled == broadcast and len(shuffled) == ROWS
+
+
+def test_tickets_are_loaded_without_shuffling_any_traveller_name(spark, tmp_path, no_broadcast):
+    folder, found = folder_of_long_names(tmp_path), []
+    shuffled = traffic(spark, lambda: found.extend(loading.load_tickets(spark, folder).collect()))
+    assert shuffled < 0.6 * ROWS * NAME_BYTES
+    assert [row.id_processo for row in found] == ["1"]
