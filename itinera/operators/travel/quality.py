@@ -81,7 +81,7 @@ def domain_findings(rows: DataFrame, table: Table) -> DataFrame:
 def unique_findings(tables: TravelTables, checked: Sequence[Table]) -> DataFrame:
     """Primary and unique keys. Every row beyond the first with the same value is a violation."""
     keys = [_Key(table.name, column.name) for table in checked for column in table.attributes if column.unique]
-    counts = [rows.withColumn("violations", F.col("checked") - 1) for rows in _value_counts(tables, keys).values()]
+    counts = [_repeats(values, kind) for kind, values in _key_values(tables, keys).items()]
     return _per_constraint(tables[checked[0].name].sparkSession, counts, keys, "unique")
 
 
@@ -108,8 +108,23 @@ class _Key(NamedTuple):
     target: str = ""
 
 
+def _repeats(values: DataFrame, kind: str) -> DataFrame:
+    """(position, checked, violations) for groups of `_key_values`. Whole numbers travel as bits, 64 to a row."""
+    word, bit = ("shiftright(value, 6)", "int(value & 63)") if kind in ("int", "bigint") else ("value", "0")
+    violations = F.expr(f"count(*) - bit_count(bit_or(shiftleft(1L, {bit}))) AS violations")
+    return values.groupBy("position", F.expr(word)).agg(F.count("*").alias("checked"), violations)
+
+
 def _value_counts(tables: TravelTables, keys: Sequence[_Key]) -> dict[str, DataFrame]:
     """(position, target, value, checked): how often each of `keys` has each value. Keys of one type share a shuffle."""
+    return {
+        kind: values.groupBy("position", "target", "value").agg(F.count("*").alias("checked"))
+        for kind, values in _key_values(tables, keys).items()
+    }
+
+
+def _key_values(tables: TravelTables, keys: Sequence[_Key]) -> dict[str, DataFrame]:
+    """For each type, (position, target, value) for every value of `keys` that is not null."""
     entries = defaultdict(lambda: defaultdict(list))
     for position, key in enumerate(keys):
         kind = dict(tables[key.table].dtypes)[key.column]
@@ -119,10 +134,7 @@ def _value_counts(tables: TravelTables, keys: Sequence[_Key]) -> dict[str, DataF
         return tables[table].selectExpr(f"stack({len(columns)}, {', '.join(columns)}) AS (position, target, value)")
 
     return {
-        kind: union_all(stacked(*entry) for entry in by_table.items())
-        .where("value IS NOT NULL")
-        .groupBy("position", "target", "value")
-        .agg(F.count("*").alias("checked"))
+        kind: union_all(stacked(*entry) for entry in by_table.items()).where("value IS NOT NULL")
         for kind, by_table in entries.items()
     }
 

@@ -4,6 +4,8 @@ import pytest
 
 from itinera.jobs.load import load_extracts
 from itinera.layouts import LEG, PAYMENT, TICKET, TRIP
+from itinera.operators.travel.quality import unique_findings
+from itinera.operators.travel.tables import TravelTables
 from itinera.plans import loading, reports
 from itinera.schema import LEGS, PAYMENTS, TICKETS, TRIPS
 from itinera.sources.warehouse import Warehouse
@@ -79,3 +81,11 @@ def test_tickets_are_loaded_without_shuffling_any_traveller_name(spark, tmp_path
     shuffled = traffic(spark, lambda: found.extend(loading.load_tickets(spark, folder).collect()))
     assert shuffled < 0.6 * ROWS * NAME_BYTES
     assert [row.id_processo for row in found] == ["1"]
+
+
+def test_repeated_ids_are_counted_exactly_without_shuffling_a_row_for_each(spark):
+    odd = [(key,) for key in (None, None, -65, -64, -1, 0, 63, 63, 64, -(2**63), 2**63 - 1, 2**63 - 1)]
+    ids, found = spark.range(-10_000, 10_000).union(spark.createDataFrame(odd, "id bigint")), []
+    findings = unique_findings(TravelTables(lambda _: ids), [PAYMENTS])
+    assert traffic(spark, lambda: found.extend(tuples(findings)), "shuffleWriteRecords") < 1000
+    assert found == [(PAYMENTS.name, "id", "unique", 20_010, 8)]
