@@ -3,7 +3,7 @@
 Each stage takes the session, the documents that the stage before kept, and the folder of input tables. Its result is
 written as Parquet to the shared folder and read again, so no stage is computed twice, even if executors are lost.
 The stages that hand texts to Python limit the session's Arrow batches, see `bound_batches`; no result depends on that.
-Each begins by releasing the memory that the driver has freed, so that it does not carry the peaks of all stages at once.
+Each begins by releasing the memory that the driver has freed, so that the peaks of the stages do not add up.
 """
 
 from pyspark.sql import DataFrame, SparkSession
