@@ -256,7 +256,7 @@ def _settled_groups(groups: DataFrame, crowds: DataFrame, texts: DataFrame, allo
         seekers = crowds.where(f"is_stray AND turn BETWEEN {first} AND {sought - 1}")
         links = staged(_verified(staged(open_pairs(seekers, crowds, allowance)), texts))
         if not links.isEmpty():
-            groups = star_components(groups.union(links)).toDF("line", "component")
+            groups = _united(groups, links)
     return groups
 
 
@@ -268,7 +268,7 @@ def _completed_groups(groups: DataFrame, texts: DataFrame, allowance: Fraction)
         pairs = staged(met.selectExpr("line AS a", "b", f"{allowed_edits('length', allowance)} AS edits"))
         if pairs.isEmpty():
             return known
-        return star_components(known.union(_verified(pairs, texts))).toDF("line", "component")
+        return _united(known, staged(_verified(pairs, texts)))
 
     texts = _regrouped(texts.selectExpr("*", "length(plain) AS length", "line AS component"), groups, "component")
     texts = staged(texts.sortWithinPartitions("length"))
@@ -280,6 +280,13 @@ def _completed_groups(groups: DataFrame, texts: DataFrame, allowance: Fraction)
     return joined(groups, staged(found.where("component <> partner")), members)
 
 
+def _united(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """`groups`, joined by stored `links`. A group enters the graph as one node, however many lines it has."""
+    between = _regrouped(links.selectExpr("a", "b", "xxhash64(a, b) AS line"), groups, "a", "b")
+    merged = star_components(between.select("a", "b")).toDF("line", "component")
+    return staged(_regrouped(groups, merged, "component").union(merged))
+
+
 def _regrouped(rows: DataFrame, groups: DataFrame, *columns: str) -> DataFrame:
     """`rows`, with the lines in `columns` replaced by the names of their groups."""
     named = lookup_all(rows, [Link(groups.toDF(column, f"new_{column}"), [column]) for column in columns], ["line"])

@@ -118,3 +118,14 @@ def test_components_of_a_small_graph_take_few_tasks(spark, no_broadcast):
     edges = staged(frame(spark, a=[*chain[:-1], -5, 300, 400], b=[*chain[1:], 300, -5, 400]).coalesce(1))
     assert traffic(spark, lambda: found.extend(tuples(components.star_components(edges))), "numCompleteTasks") < 16
     assert found == [*((n, 0) for n in range(1, 200)), (300, -5)]
+
+
+@pytest.mark.parametrize("step, bytes_per_task", [("_passes_in_one_task", 2**22), ("_large_star", 1)])
+def test_finished_stars_take_no_part_in_later_passes(spark, monkeypatch, step, bytes_per_task):
+    run, sizes = getattr(components, step), []
+    monkeypatch.setattr(components, "EDGE_BYTES_PER_TASK", bytes_per_task)
+    monkeypatch.setattr(components, step, lambda edges: sizes.append(edges.count()) or run(edges))
+    chain, stars = [(n + 1, n) for n in range(8)], [(n, n - n % 10) for n in range(100, 1100) if n % 10]
+    found = components.star_components(spark.createDataFrame([*chain, *stars], "a bigint, b bigint"))
+    assert tuples(found) == [*((n, 0) for n in range(1, 9)), *stars]
+    assert max(sizes) == len(chain)
