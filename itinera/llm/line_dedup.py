@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from itinera.llm.documents import with_lookup
 from itinera.llm.line_crowds import open_pairs
-from itinera.llm.line_hashes import PLACE, hashed_lines, normalised, raw_lines, version_key
+from itinera.llm.line_hashes import BLOCKS, PLACE, hashed_lines, normalised, raw_lines, version_key
 from itinera.llm.line_segments import allowed_edits, segment_candidates
 from itinera.llm.matches import let
 from itinera.operators.components import star_components
@@ -34,6 +34,9 @@ FULL_BUCKET, TURN_GROWTH = 6, 64
 # Two lines are aligned at pieces of this many characters. Texts up to the second length are measured outright.
 _ANCHOR_CHARACTERS, _SHORT = 24, 96
 
+# From this length on, a second alignment costs little against the exact measure that it may spare.
+_LONG = 1024
+
 # Where a line's text is sought: a hash of its document's id, followed by the low bits of its number.
 _LINE_BITS = 20
 _DOCUMENT = f"shiftright(xxhash64(bigint(doc_id)), {_LINE_BITS})"
@@ -51,18 +54,19 @@ def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, exac
     if not 0 < min_similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1")
     allowance = 1 - Fraction(min_similarity).limit_denominator(10**6)
-    hashed = staged(hashed_lines(docs)).withColumn("place", F.struct(*PLACE))
-    occurrences = hashed.where("band = 0").select("line", "place")
+    hashed = _stored_fingerprints(hashed_lines(docs))
+    occurrences = hashed.where("band = 0").select("line", *PLACE)
     groups = _similar_groups(_suspects(hashed), docs, allowance)
     if exact:
         groups = _completed_groups(groups, _texts(raw_lines(docs)), allowance)
 
     copied = occurrences.groupBy("line").count().where("count > 1").selectExpr("line", "line AS component")
     members = groups.selectExpr("explode(array(line, component)) AS line", "component").union(copied)
-    recurring = staged(members.groupBy("line").agg(F.min("component").alias("component")))
+    recurring = staged(members.groupBy("line").agg(F.min("component").alias("component")), dictionaries=False)
     likely = split_by_keys(occurrences, recurring, "line")[0]
-    placed = staged(lookup_all(likely, [Link(recurring, ["line"], "inner")], ["place"], occurrences).drop("line"))
-    firsts = staged(placed.groupBy("component").agg(F.min("place").alias("first")))
+    placed = lookup_all(likely, [Link(recurring, ["line"], "inner")], PLACE, occurrences).drop("line")
+    placed = staged(placed, dictionaries=False).select("component", F.struct(*PLACE).alias("place"))
+    firsts = staged(placed.groupBy("component").agg(F.min("place").alias("first")), dictionaries=False)
     later = lookup(placed, firsts, "component", "place", "inner").where("place <> first")
     return later.selectExpr("place.*", "first.doc_id AS first_doc_id", "first.line_no AS first_line_no")
 
@@ -104,8 +108,8 @@ def without_common_ends(left: str, right: str, body: str) -> str:
 def anchored_edits(left: str, right: str, drift: str) -> str:
     """SQL for the cost of one way to edit a line into another: keep the pieces found in both, and edit the gaps.
 
-    A piece is sought up to `drift` bytes beyond its expected place. The cost bounds the edit distance from above, and
-    so spares most near copies the quadratic, exact measure.
+    A piece is sought beyond its expected place by `drift` bytes, or by as many as the gap before it has. The cost
+    bounds the edit distance from above, and so spares most near copies the quadratic, exact measure.
     """
     gap, at, cost = "walk['gap']", "walk['at']", "walk['cost']"
 
@@ -125,7 +129,8 @@ def anchored_edits(left: str, right: str, drift: str) -> str:
         return f"{cost} + {let('facing', other, edits)}"
 
     # The other line is read as bytes, in which any place is reached without a scan.
-    ahead = f"string(substr(bytes, {at}, octet_length({gap}) + octet_length(piece) + {drift}))"
+    beyond = f"greatest({drift}, octet_length({gap}))"
+    ahead = f"string(substr(bytes, {at}, octet_length({gap}) + octet_length(piece) + {beyond}))"
     here = f"string(substr(bytes, {at}, octet_length(piece)))"
     in_step = state("''", f"{at} + octet_length(piece)", f"{cost} + length({gap})")
     found = state("''", f"{at} + octet_length(skipped) + octet_length(piece)", bridged("skipped"))
@@ -137,6 +142,18 @@ def anchored_edits(left: str, right: str, drift: str) -> str:
     return let("bytes", f"binary({right})", f"aggregate({pieces}, {start}, (walk, piece) -> {step}, walk -> {end})")
 
 
+def most_edits(left: str, right: str, edits: str) -> str:
+    """SQL for an upper bound on the edit distance of two lines, which is lowered only to get it within `edits`.
+
+    Pieces are first sought far ahead, across insertions. In lines that repeat themselves, that mistakes the next repeat
+    for an edited piece, so in long lines they are then sought close by.
+    """
+    is_settled = f"best <= {edits} OR abs(length({left}) - length({right})) > {edits}"
+    step = f"(best, drift) -> IF({is_settled}, best, least(best, {anchored_edits(left, right, 'drift')}))"
+    drifts = f"IF(octet_length({left}) < {_LONG}, array(2 * {edits}), array(2 * {edits}, 0))"
+    return f"aggregate({drifts}, greatest(length({left}), length({right})), {step})"
+
+
 def least_edits(left: str, right: str, reach: str) -> str:
     """SQL for a lower bound on the edit distance of two lines, which is at most one more than `reach`.
 
@@ -171,7 +188,7 @@ def distance_bounds(left: str, right: str, edits: str, reach: str) -> str:
     bounds = exactly(without_common_ends(left, right, f"levenshtein(x, y, {edits})"), edits, "upper")
     when_far, when_near = between("lower", "upper"), between(f"abs(length({left}) - length({right}))", "upper")
     bounds = let("lower", least_edits(left, right, reach), f"IF(lower > {edits}, {when_far}, {bounds})")
-    bounds = let("upper", anchored_edits(left, right, f"2 * {edits}"), f"IF(upper <= {edits}, {when_near}, {bounds})")
+    bounds = let("upper", most_edits(left, right, edits), f"IF(upper <= {edits}, {when_near}, {bounds})")
     outright = exactly(f"levenshtein({left}, {right}, {reach})", reach, f"greatest(length({left}), length({right}))")
     return f"IF(octet_length({left}) < {_SHORT}, {outright}, {bounds})"
 
@@ -182,10 +199,17 @@ def is_within(left: str, right: str, edits: str) -> str:
     return f"""CASE
         WHEN octet_length({left}) < {_SHORT} THEN levenshtein({left}, {right}, {edits}) >= 0
         WHEN {least_edits(left, right, edits)} > {edits} THEN false
-        WHEN {anchored_edits(left, right, f"2 * {edits}")} <= {edits} THEN true
+        WHEN {most_edits(left, right, edits)} <= {edits} THEN true
         ELSE {exactly} >= 0 END"""
 
 
+def _stored_fingerprints(hashed: DataFrame) -> DataFrame:
+    """`hashed`, computed once. Each block is stored as a column, which is written and read faster than an array."""
+    blocks = {f"block_{n}": F.col("simhash")[n] for n in range(BLOCKS)}
+    stored = staged(hashed.withColumns(blocks).drop("simhash"), dictionaries=False)
+    return stored.withColumn("simhash", F.array(*blocks)).drop(*blocks)
+
+
 def _suspects(hashed: DataFrame) -> DataFrame:
     """(bucket, line, length, source, weight) for the blocks that a line may share with another.
 
@@ -196,7 +220,7 @@ def _suspects(hashed: DataFrame) -> DataFrame:
     shared = tags.agg(F.expr("min(tag) <> max(tag) AS is_shared")).where("is_shared")
     likely = split_by_keys(entries, shared, "block")[0]
     measures = f"min({_SOURCE}) AS source", "count(*) AS weight", "bit_or(1 << number) AS marks"
-    lines = staged(likely.groupBy("line", "length", "simhash").agg(*map(F.expr, measures)))
+    lines = staged(likely.groupBy("line", "length", "simhash").agg(*map(F.expr, measures)), dictionaries=False)
     blocks = lines.selectExpr("*", "posexplode(simhash) AS (number, block)").where("getbit(marks, number) = 1")
     return blocks.selectExpr("xxhash64(number, block) AS bucket", "line", "length", "source", "weight")
 
@@ -217,7 +241,8 @@ def _with_leaders(suspects: DataFrame, allowance: Fraction) -> DataFrame:
     are alone in a bucket, and whose lengths already differ by too much, are settled.
     """
     heaviest = F.max(F.struct("weight", "line", "length", "source")).dropFields("weight").alias("leader")
-    buckets = staged(suspects.groupBy("bucket").agg(F.count("*").alias("size"), heaviest).where("size > 1"))
+    buckets = suspects.groupBy("bucket").agg(F.count("*").alias("size"), heaviest)
+    buckets = staged(buckets.where("size > 1"), dictionaries=False)
     met = lookup(suspects, buckets, "bucket", "line", "inner").where("line <> leader.line")
     met = met.groupBy("leader", "line", "length", "source").agg(F.max("size").alias("size"))
     met = met.withColumn("edits", F.expr(allowed_edits("greatest(length, leader.length)", allowance)))

@@ -67,7 +67,7 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
     """
     trigrams = (f"regexp_extract_all(substr(concat(' ', plain, ' '), {start}), '...', 0)" for start in (1, 2, 3))
     by_trigrams = f"transform(concat({', '.join(trigrams)}), trigram -> xxhash64(trigram))"
-    vote = f"(word, after) -> xxhash64(word, IF(octet_length(word) > {SHORT_WORD}, NULL, after))"
+    vote = f"(word, after) -> IF(octet_length(word) > {SHORT_WORD}, xxhash64(word), xxhash64(word, after))"
     by_words = f"zip_with(words, slice(words, 2, size(words)), {vote})"
     also_spelt = f"length < {SPELT_BELOW} OR length div {LONG_WORD} > size(words)"
     # As a column, the words would be copied into a row and each taken out of it again.

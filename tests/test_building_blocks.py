@@ -129,3 +129,10 @@ def test_finished_stars_take_no_part_in_later_passes(spark, monkeypatch, step, b
     found = components.star_components(spark.createDataFrame([*chain, *stars], "a bigint, b bigint"))
     assert tuples(found) == [*((n, 0) for n in range(1, 9)), *stars]
     assert max(sizes) == len(chain)
+
+
+def test_a_lookup_without_hot_keys_joins_on_the_key_alone(spark, no_broadcast, capsys):
+    rows, table = spark.range(5000).selectExpr("id", "id AS key"), spark.range(0, 5000, 2).toDF("key")
+    joined = lookup(rows, table, "key", "id", "inner")
+    joined.explain()
+    assert "_salt" not in capsys.readouterr().out and tuples(joined) == [(n, n) for n in range(0, 5000, 2)]
